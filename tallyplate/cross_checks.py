@@ -11,10 +11,11 @@ _PACKAGE = Path(__file__).parent
 
 def statements() -> dict[str, str]:
     """Self-contained SQL over the nine raw tables, by the name of the analysis."""
-    return {path.stem: with_definitions(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    paths = sorted(_PACKAGE.glob("*/sql/*.sql"))
+    return {path.stem: with_definitions(path.read_text(encoding="utf-8")) for path in paths}
 
 
-def with_definitions(path: Path) -> str:
-    """The statement in a file, preceded by the terms that all statements share."""
+def with_definitions(statement: str) -> str:
+    """A statement preceded by the terms that all statements share, such as `dispatches`."""
     definitions = (_PACKAGE / "sources" / "definitions.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"{definitions}SELECT * FROM (\n{statement}\n)"

@@ -49,17 +49,17 @@ def courier_activation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_minutes_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long pizzas wait for each courier on average."""
-    return waits.pickup_minutes_by_courier(_line_waits(Tables(spark, data_dir)))
+    return waits.pickup_minutes_by_courier(_waiting_lines(Tables(spark, data_dir)))
 
 
 def prep_time_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each delivered order and its seconds until pickup."""
-    return waits.prep_time_by_order(_line_waits(Tables(spark, data_dir)))
+    return waits.prep_time_by_order(_waiting_lines(Tables(spark, data_dir)))
 
 
 def prep_time_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders of each size take to prepare."""
-    return waits.prep_time_by_order_size(_line_waits(Tables(spark, data_dir)))
+    return waits.prep_time_by_order_size(_waiting_lines(Tables(spark, data_dir)))
 
 
 def prep_time_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,14 @@ def prep_time_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pickup_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst waits for a pickup at each hour of the day."""
-    return waits.approx_pickup_quantiles(_line_waits(Tables(spark, data_dir)))
+    return waits.approx_pickup_quantiles(_waiting_lines(Tables(spark, data_dir)))
 
 
 def distance_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each customer's orders travel on average."""
     raw = Tables(spark, data_dir)
-    return speed.distance_by_customer(raw.customer_orders, reports.dispatches(raw.runner_orders))
+    lines = reports.reported_lines(raw.customer_orders, reports.dispatches(raw.runner_orders))
+    return speed.distance_by_customer(lines)
 
 
 def duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +126,5 @@ def delivery_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.delivery_service_areas(raw.customer_orders, reports.deliveries(raw.runner_orders))
 
 
-def _line_waits(raw: Tables) -> DataFrame:
-    return reports.line_waits(raw.customer_orders, reports.deliveries(raw.runner_orders))
+def _waiting_lines(raw: Tables) -> DataFrame:
+    return reports.reported_lines(raw.customer_orders, reports.deliveries(raw.runner_orders))

@@ -62,11 +62,11 @@ def delivered_lines(customer_orders: DataFrame, runner_orders: DataFrame) -> Dat
     return join_many_to_one(customer_orders, delivered, "order_id", "left_semi")
 
 
-def line_waits(customer_orders: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The lines of the given `deliveries`, with their courier and `wait_seconds` until pickup.
+def reported_lines(customer_orders: DataFrame, typed_reports: DataFrame) -> DataFrame:
+    """The lines of the given dispatches or deliveries, each with its report and `wait_seconds`.
 
-    A wait is null if either time is missing or unreadable, and may be negative.
+    A wait runs from order to pickup. It may be negative, and is null if either time is unknown.
     """
-    pickups = delivered.select("order_id", "runner_id", "pickup_at")
-    lines = join_many_to_one(customer_orders, pickups, "order_id")
-    return lines.withColumn("wait_seconds", seconds_between(F.col("order_time"), F.col("pickup_at")))
+    lines = join_many_to_one(customer_orders, typed_reports, "order_id")
+    wait = seconds_between(F.col("order_time"), F.col("pickup_at"))
+    return lines.withColumn("wait_seconds", wait)

@@ -12,10 +12,9 @@ from tallyplate.sources import materialize
 _HOURS = range(24)
 
 
-def distance_by_customer(customer_orders: DataFrame, dispatches: DataFrame) -> DataFrame:
-    """The mean distance of each customer's dispatched orders, each order counted once."""
-    lines = customer_orders.select("customer_id", "order_id")
-    orders = join_many_to_one(lines, dispatches.select("order_id", "km"), "order_id").distinct()
+def distance_by_customer(reported_lines: DataFrame) -> DataFrame:
+    """The mean distance of each customer's reported orders, each order counted once."""
+    orders = reported_lines.dropDuplicates(["order_id", "customer_id"])
     return orders.groupBy("customer_id").agg(F.avg("km").alias("avg_km"))
 
 

@@ -1,4 +1,7 @@
-"""How long orders wait between being placed and being picked up."""
+"""How long orders wait between being placed and being picked up.
+
+`lines` are the delivered order lines with their waits, as `reports.reported_lines` gives them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,20 +11,20 @@ from tallyplate.functions import hour_of_day, rounded_ratio, seconds_between
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
-def pickup_minutes_by_courier(line_waits: DataFrame) -> DataFrame:
+def pickup_minutes_by_courier(lines: DataFrame) -> DataFrame:
     """Each courier's mean wait in minutes. The mean is over pizzas, so large orders weigh more."""
-    return line_waits.groupBy("runner_id").agg(_mean_minutes("wait_seconds"))
+    return lines.groupBy("runner_id").agg(_mean_minutes("wait_seconds"))
 
 
-def prep_time_by_order(line_waits: DataFrame) -> DataFrame:
+def prep_time_by_order(lines: DataFrame) -> DataFrame:
     """The number of pizzas per order and wait. Lines added later have a row of their own."""
-    batches = line_waits.groupBy("order_id", F.col("wait_seconds").alias("prep_seconds"))
+    batches = lines.groupBy("order_id", F.col("wait_seconds").alias("prep_seconds"))
     return batches.agg(F.count("*").alias("items"))
 
 
-def prep_time_by_order_size(line_waits: DataFrame) -> DataFrame:
+def prep_time_by_order_size(lines: DataFrame) -> DataFrame:
     """The mean wait in minutes by the number of pizzas that were prepared together."""
-    return prep_time_by_order(line_waits).groupBy("items").agg(_mean_minutes("prep_seconds"))
+    return prep_time_by_order(lines).groupBy("items").agg(_mean_minutes("prep_seconds"))
 
 
 def prep_time_relationship(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -41,11 +44,11 @@ def prep_time_relationship(orders: DataFrame, deliveries: DataFrame) -> DataFram
     )
 
 
-def approx_pickup_quantiles(line_waits: DataFrame, accuracy: int = 2000) -> DataFrame:
+def approx_pickup_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The median and tail waits per hour of ordering, each within 1 / `accuracy` in rank."""
     quantiles = F.percentile_approx("wait_seconds", list(_QUANTILES.values()), accuracy)
     hours = (
-        line_waits.where(F.col("wait_seconds").isNotNull())
+        lines.where(F.col("wait_seconds").isNotNull())
         .groupBy(hour_of_day(F.col("order_time")).alias("order_hour"))
         .agg(F.count("*").alias("items"), quantiles.alias("quantiles"))
     )

@@ -18,24 +18,23 @@ def id_list(text: Column) -> Column:
 
     Spaces around a piece are ignored, and pieces that are not 1 to 18 digits are skipped.
     """
-    return _pieces_like(text, _ID).cast("array<bigint>")
+    return _unless_blank(text, _pieces_like(text, _ID).cast("array<bigint>"))
 
 
 def digit_pieces(text: Column) -> Column:
     """Like `id_list` for pieces of any number of digits; one too large for an id becomes null."""
-    return _pieces_like(text, "[0-9]++").try_cast("array<bigint>")
+    return _unless_blank(text, _pieces_like(text, "[0-9]++").try_cast("array<bigint>"))
 
 
 def has_stray_piece(text: Column) -> Column:
     """Whether a list holds a piece that is neither an id, empty nor the text `null`."""
     stray = f"{_PIECE_START}(?!(?:{_ID}|{NULL_TEXT})?{_PIECE_END})"
-    return F.coalesce(text.rlike(stray), F.lit(False))
+    return ~is_blank(text) & text.rlike(stray)
 
 
 def verbatim_pieces(text: Column) -> Column:
     """The untrimmed text between separators of exactly `, `; a blank list has no pieces."""
-    no_pieces = F.array().cast("array<string>")
-    return F.when(is_blank(text), no_pieces).otherwise(F.split(text, LIST_SEPARATOR))
+    return _unless_blank(text, F.split(text, LIST_SEPARATOR))
 
 
 def sorted_set_text(values: Column) -> Column:
@@ -45,5 +44,9 @@ def sorted_set_text(values: Column) -> Column:
 
 
 def _pieces_like(text: Column, pattern: str) -> Column:
-    piece = F.lit(f"{_PIECE_START}({pattern}){_PIECE_END}")
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), piece, 1)
+    return F.regexp_extract_all(text, F.lit(f"{_PIECE_START}({pattern}){_PIECE_END}"), 1)
+
+
+def _unless_blank(text: Column, pieces: Column) -> Column:
+    """Most lists are blank, and those never reach a regular expression."""
+    return F.when(is_blank(text), F.array()).otherwise(pieces)

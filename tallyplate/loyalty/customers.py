@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyplate.functions import total
 from tallyplate.loyalty import items
-from tallyplate.loyalty.points import STANDARD_RULE, PointsRule
-from tallyplate.operators import cut_points, top_per_group
+from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
+from tallyplate.operators import cut_points, join_many_to_one, repeat_rows, top_per_group
 from tallyplate.sources import materialize
 
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """`total_spent` per customer at menu prices; null if none of their items has a price."""
-    by_customer = items.priced(purchases, menu).groupBy("customer_id")
-    return by_customer.agg(F.sum("amount").alias("total_spent"))
+    by_customer = items.menu_items(purchases, menu).groupBy("customer_id")
+    return by_customer.agg(F.sum("price").alias("total_spent"))
 
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:
@@ -23,9 +23,14 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
 
 def first_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu item of each customer's first day. Undated items count as the last day."""
-    bought = items.tally(items.on_menu(purchases, menu))
-    first_day = top_per_group(bought, ["customer_id"], F.asc_nulls_last("order_date"))
-    return items.itemised(first_day, menu).select("customer_id", "product_name")
+    by_customer = items.menu_items(purchases, menu).groupBy("customer_id")
+    first_days = materialize(by_customer.agg(F.min("order_date").alias("first_day")), "first-days")
+    # Items without a customer count as one customer's, whose null id no join would match.
+    anonymous = first_days.where(F.isnull("customer_id")).select("first_day").scalar()
+    first_day = F.when(F.isnull("customer_id"), anonymous).otherwise(F.col("first_day"))
+    bought = join_many_to_one(purchases, first_days, "customer_id", "left")
+    firsts = bought.where(F.col("order_date").eqNullSafe(first_day))
+    return items.menu_items(firsts, menu).select("customer_id", "product_name")
 
 
 def customer_favorites(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -33,8 +38,8 @@ def customer_favorites(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
     A nameless product is a favourite only for a customer who bought nothing with a name.
     """
-    by_name = items.priced(purchases, menu).groupBy("customer_id", "product_name")
-    counts = by_name.agg(items.named_quantity().alias("times"))
+    by_name = items.menu_items(purchases, menu).groupBy("customer_id", "product_name")
+    counts = by_name.agg(F.count("product_name").alias("times"))
     favorites = top_per_group(counts, ["customer_id"], F.desc("times"))
     return favorites.select("customer_id", "product_name")
 
@@ -46,30 +51,29 @@ def purchase_ranks(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     `position` is unique, going by product within a day. All three follow from running sums of
     tallied quantities, so single items never pass through a window.
     """
-    customer = Window.partitionBy("customer_id")
-    by_day = customer.orderBy(F.asc_nulls_last("order_date"))
-    by_product = customer.orderBy(F.asc_nulls_last("order_date"), "product_id")
-    first_position = F.sum("quantity").over(by_product) - F.col("quantity") + 1
-    opens_day = ~F.lag("order_date").over(by_product).eqNullSafe(F.col("order_date"))
-    day_position = F.when(F.col("opens_day"), F.col("first_position")).otherwise(1)
+    in_order = Window.partitionBy("customer_id").orderBy(
+        F.asc_nulls_last("order_date"), "product_id"
+    )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_items = F.sum("quantity").over(so_far) - F.col("quantity")
+    is_new_day = ~F.lag("order_date").over(in_order).eqNullSafe(F.col("order_date"))
+    day_offset = F.when(F.col("is_new_day") | (F.col("earlier_items") == 0), F.col("earlier_items"))
     ranked = (
-        items.tally(items.on_menu(purchases, menu))
-        .withColumns({"first_position": first_position, "opens_day": opens_day})
-        .withColumns(
-            {
-                "date_rank": F.max(day_position).over(by_day),
-                "day_number": F.dense_rank().over(by_day).cast("bigint"),
-            }
-        )
+        items.menu_items(purchases, menu)
+        .groupBy("customer_id", "order_date", "product_id")
+        .agg(F.count("*").alias("quantity"))
+        .withColumns({"earlier_items": earlier_items, "is_new_day": is_new_day})
+        .withColumn("date_rank", F.max(day_offset).over(so_far) + 1)
+        .withColumn("day_number", F.count(day_offset).over(so_far))
     )
-    return items.itemised(ranked, menu).select(
+    return items.menu_items(repeat_rows(ranked, "quantity"), menu).select(
         "customer_id",
         "order_date",
         "product_id",
         "product_name",
         "date_rank",
         "day_number",
-        (F.col("first_position") + F.col("copy")).alias("position"),
+        (F.col("earlier_items") + F.col("copy") + 1).alias("position"),
     )
 
 
@@ -131,11 +135,11 @@ def _grade(value: Column, cuts: list[int]) -> Column:
 
 def _menu_totals(purchases: DataFrame, menu: DataFrame, rule: PointsRule) -> DataFrame:
     by_name = (
-        items.priced(purchases, menu)
+        items.menu_items(purchases, menu)
         .groupBy("customer_id", "product_name")
         .agg(
-            F.sum("quantity").alias("items"),
-            F.sum("amount").alias("total_spent"),
+            F.count("*").alias("items"),
+            F.sum("price").alias("total_spent"),
             F.sum(rule.everyday_points()).alias("points"),
         )
     )

@@ -1,46 +1,21 @@
 """The forms of `purchases` that the loyalty analyses start from.
 
-A purchases row is one item. Every analysis also accepts rows with a `quantity`, as `tally` makes
-them, so a job that runs many analyses can reduce the raw table once.
-
-A walk-in counter account can hold a large share of all items. After tallying, even that account
-has at most one row per day and product, which makes windows and joins by customer safe.
+A purchases row is one item, and identical rows each count. A walk-in counter account can hold a
+large share of them. So single items never pass through a window: they are first reduced to days,
+or to days and products, of which even that account has few.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.functions import total
-from tallyplate.operators import join_catalogue, repeat_rows
-
-
-def with_quantity(purchases: DataFrame) -> DataFrame:
-    """Purchases with a `quantity` column, which is 1 for raw rows."""
-    if "quantity" in purchases.columns:
-        return purchases
-    return purchases.withColumn("quantity", F.lit(1).cast("bigint"))
-
-
-def tally(purchases: DataFrame) -> DataFrame:
-    """One row per customer, day and product, with the `quantity` bought."""
-    groups = with_quantity(purchases).groupBy("customer_id", "order_date", "product_id")
-    return groups.agg(F.sum("quantity").alias("quantity"))
-
-
-def itemised(tallied: DataFrame, menu: DataFrame) -> DataFrame:
-    """Tallied rows as one row per item again, with the menu's name and price."""
-    return join_catalogue(repeat_rows(tallied, "quantity"), menu, "product_id")
+from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
+from tallyplate.operators import join_catalogue
 
 
-def on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """The purchases of products that the menu lists."""
-    return join_catalogue(purchases, menu, "product_id", "left_semi")
-
-
-def priced(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Purchases on the menu with their `amount`, which is null where the price is."""
-    items = join_catalogue(with_quantity(purchases), menu, "product_id")
-    return items.withColumn("amount", F.col("price") * F.col("quantity"))
+def menu_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """The purchases of products that the menu lists, with their name and price."""
+    return join_catalogue(purchases, menu, "product_id")
 
 
 def attributable(purchases: DataFrame) -> DataFrame:
@@ -48,25 +23,41 @@ def attributable(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
 
 
-def named_quantity() -> Column:
-    """An aggregate: the number of items that have a product name."""
-    return total(F.when(F.col("product_name").isNotNull(), F.col("quantity")))
+def customer_days(
+    purchases: DataFrame, menu: DataFrame, rule: PointsRule = STANDARD_RULE
+) -> DataFrame:
+    """Per customer and day: menu `items`, `named_items`, what was `spent` and `everyday_points`.
+
+    The last two are null if no item of the day has a price.
+    """
+    return (
+        menu_items(purchases, menu)
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.count("*").alias("items"),
+            F.count("product_name").alias("named_items"),
+            F.sum("price").alias("spent"),
+            F.sum(rule.everyday_points()).alias("everyday_points"),
+        )
+    )
 
 
-def visits(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """One row per customer and day with a purchase from the menu, and what was `spent`."""
-    items = priced(attributable(purchases), menu)
-    return items.groupBy("customer_id", "order_date").agg(total("amount").alias("spent"))
+def member_days(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, rule: PointsRule = STANDARD_RULE
+) -> DataFrame:
+    """The `customer_days` of members, before joining too, with `join_date` and all `points`."""
+    days = customer_days(purchases, menu, rule).join(members, "customer_id")
+    return days.withColumn("points", rule.day_points())
 
 
 def customer_activity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Recency, frequency and spend per customer: `last_date`, `visit_days` and `total_spent`."""
     return (
-        visits(purchases, menu)
+        customer_days(attributable(purchases), menu)
         .groupBy("customer_id")
         .agg(
             F.max("order_date").alias("last_date"),
             F.count("*").alias("visit_days"),
-            F.sum("spent").alias("total_spent"),
+            total("spent").alias("total_spent"),
         )
     )

@@ -1,81 +1,71 @@
-"""Purchases seen from the day of joining, which is itself the first day of membership."""
+"""Purchases seen from the day of joining, which is itself the first day of membership.
 
-from pyspark.sql import Column, DataFrame, Window
+`member_days` are those of `items.member_days`.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplate.functions import total
 from tallyplate.loyalty import items
-from tallyplate.operators import top_per_group
+from tallyplate.operators import join_many_to_one
+from tallyplate.sources import materialize
 
 
 def first_purchases_as_member(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame
+    purchases: DataFrame, menu: DataFrame, member_days: DataFrame
 ) -> DataFrame:
     """Every item of each member's first day of purchases on or after joining."""
-    return _nearest_day(purchases, menu, members, _is_member(), F.asc("order_date"))
+    return _items_of_day(purchases, menu, member_days.where(_is_member()), F.min("order_date"))
 
 
 def last_purchases_before_joining(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame
+    purchases: DataFrame, menu: DataFrame, member_days: DataFrame
 ) -> DataFrame:
     """Every item of each member's last day of purchases before joining."""
-    return _nearest_day(purchases, menu, members, ~_is_member(), F.desc("order_date"))
+    return _items_of_day(purchases, menu, member_days.where(~_is_member()), F.max("order_date"))
 
 
-def spend_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def spend_before_joining(member_days: DataFrame) -> DataFrame:
     """Named `items` and `total_spent` before joining, for members who bought anything then."""
-    days = (
-        items.priced(purchases, menu)
-        .groupBy("customer_id", "order_date")
-        .agg(items.named_quantity().alias("items"), F.sum("amount").alias("spent"))
-    )
     return (
-        days.join(members, "customer_id")
-        .where(~_is_member())
+        member_days.where(~_is_member())
         .groupBy("customer_id")
-        .agg(F.sum("items").alias("items"), F.sum("spent").alias("total_spent"))
+        .agg(F.sum("named_items").alias("items"), F.sum("spent").alias("total_spent"))
     )
 
 
-def membership_timeline(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def membership_timeline(purchases: DataFrame, menu: DataFrame, member_days: DataFrame) -> DataFrame:
     """Every menu item, flagged `Y` if its buyer was a member that day and `N` otherwise.
 
-    `ranking` numbers a member's days of purchases since joining, and is null on `N` rows.
+    `ranking` numbers a member's days of purchases since joining, and is null on `N` rows. Each
+    item looks its day up in its buyer's sorted days, of which the calendar allows only so many.
     """
-    in_order = Window.partitionBy("customer_id", "member").orderBy("order_date")
-    ranking = F.when(F.col("member") == "Y", F.dense_rank().over(in_order).cast("bigint"))
-    ranked = (
-        items.tally(items.on_menu(purchases, menu))
-        .join(members, "customer_id", "left")
-        .withColumn("member", F.when(_is_member(), "Y").otherwise("N"))
-        .withColumn("ranking", ranking)
-    )
-    return items.itemised(ranked, menu).select(
-        "customer_id", "order_date", "product_name", "price", "member", "ranking"
+    days = F.sort_array(F.collect_list("order_date")).alias("days")
+    calendars = member_days.where(_is_member()).groupBy("customer_id").agg(days)
+    ranking = F.nullif(F.array_position("days", F.col("order_date")), F.lit(0))
+    bought = join_many_to_one(purchases, materialize(calendars, "calendars"), "customer_id", "left")
+    member = F.when(F.isnull("ranking"), "N").otherwise("Y").alias("member")
+    return items.menu_items(bought.withColumn("ranking", ranking), menu).select(
+        "customer_id", "order_date", "product_name", "price", member, "ranking"
     )
 
 
-def membership_spend_change(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame, days: int = 28
-) -> DataFrame:
+def membership_spend_change(member_days: DataFrame, members: DataFrame, days: int = 28) -> DataFrame:
     """Members' visits and spend in the `days` before and from joining, by month of joining."""
     offset = F.datediff("order_date", "join_date")
     before, after = offset.between(-days, -1), offset.between(0, days - 1)
-    per_member = (
-        _cohort_members(members)
-        .join(items.visits(purchases, menu), "customer_id", "left")
-        .groupBy("customer_id", "join_month")
+    figures = (
+        _with_cohort(member_days)
+        .groupBy("join_month")
         .agg(
             F.count_if(before).alias("visits_before"),
             F.count_if(after).alias("visits_after"),
-            total(F.when(before, F.col("spent"))).alias("spent_before"),
-            total(F.when(after, F.col("spent"))).alias("spent_after"),
+            F.sum(F.when(before, F.col("spent"))).alias("spent_before"),
+            F.sum(F.when(after, F.col("spent"))).alias("spent_after"),
         )
     )
-    figures = ("visits_before", "visits_after", "spent_before", "spent_after")
-    return per_member.groupBy("join_month").agg(
-        F.count("*").alias("members"), *[F.sum(figure).alias(figure) for figure in figures]
-    )
+    cohorts = _with_cohort(members).groupBy("join_month").agg(F.count("*").alias("members"))
+    return cohorts.join(figures, "join_month", "left").fillna(0)
 
 
 def member_cohort_retention(purchases: DataFrame, members: DataFrame) -> DataFrame:
@@ -83,7 +73,7 @@ def member_cohort_retention(purchases: DataFrame, members: DataFrame) -> DataFra
 
     Every cohort is followed to the month of the latest purchase overall, quiet months included.
     """
-    cohort_members = _cohort_members(members)
+    cohort_members = _with_cohort(members)
     month = F.trunc("order_date", "month").alias("month")
     active = (
         purchases.groupBy("customer_id", month)
@@ -111,17 +101,16 @@ def _is_member() -> Column:
     return F.col("order_date") >= F.col("join_date")
 
 
-def _nearest_day(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame, side: Column, nearest: Column
-) -> DataFrame:
-    """An as-of join that keeps ties: all items of the nearest day on one side of joining."""
-    bought = items.tally(items.on_menu(purchases, menu)).join(members, "customer_id").where(side)
-    day = top_per_group(bought, ["customer_id"], nearest)
-    return items.itemised(day, menu).select("customer_id", "order_date", "product_name")
+def _items_of_day(purchases: DataFrame, menu: DataFrame, days: DataFrame, pick: Column) -> DataFrame:
+    """An as-of join that keeps ties: all items of the one day that is picked for each member."""
+    picked = days.groupBy("customer_id").agg(pick.alias("picked_day"))
+    bought = join_many_to_one(purchases, materialize(picked, "picked-days"), "customer_id")
+    that_day = bought.where(F.col("order_date") == F.col("picked_day"))
+    return items.menu_items(that_day, menu).select("customer_id", "order_date", "product_name")
 
 
-def _cohort_members(members: DataFrame) -> DataFrame:
-    dated = members.where(F.col("join_date").isNotNull())
+def _with_cohort(rows: DataFrame) -> DataFrame:
+    dated = rows.where(F.col("join_date").isNotNull())
     return dated.withColumn("join_month", F.trunc("join_date", "month"))
 
 

@@ -1,94 +1,34 @@
-"""Loyalty points: the earning rule, and balances under it."""
+"""Balances of loyalty points. `member_days` are those of `items.member_days`."""
 
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.functions import total
 from tallyplate.loyalty import items
+from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
 
 PROMOTION_CUTOFF = date(2021, 2, 1)
 
 
-@dataclass(frozen=True)
-class PointsRule:
-    """How spending turns into points.
-
-    Each currency unit earns `rate` points. That is multiplied for the `bonus_products`, and for
-    everything during a member's first `promotion_days`. The two bonuses never stack.
-    """
-
-    rate: int = 10
-    multiplier: int = 2
-    bonus_products: tuple[str, ...] = ("sushi",)
-    promotion_days: int = 7
-
-    def everyday_points(self) -> Column:
-        """What a row of `items.priced` earns outside the promotion."""
-        is_bonus = F.col("product_name").isin(*self.bonus_products)
-        return F.col("amount") * self.rate * F.when(is_bonus, self.multiplier).otherwise(1)
-
-    def in_promotion(self) -> Column:
-        """Whether `order_date` lies in the promotion that starts on `join_date`."""
-        return F.datediff("order_date", "join_date").between(0, self.promotion_days - 1)
-
-
-STANDARD_RULE = PointsRule()
-
-
-def daily_points(
-    purchases: DataFrame,
-    menu: DataFrame,
-    members: DataFrame,
-    rule: PointsRule = STANDARD_RULE,
-    members_only: bool = True,
-) -> DataFrame:
-    """Per customer and day: `items`, `spent`, `everyday_points`, and `points` with the promotion.
-
-    Items are summed per day before they meet the members, so a busy account cannot skew the join.
-    """
-    days = (
-        items.priced(purchases, menu)
-        .groupBy("customer_id", "order_date")
-        .agg(
-            F.sum("quantity").alias("items"),
-            F.sum("amount").alias("spent"),
-            F.sum(rule.everyday_points()).alias("everyday_points"),
-        )
-    )
-    promoted = F.col("spent") * (rule.rate * rule.multiplier)
-    points = F.when(rule.in_promotion(), promoted).otherwise(F.col("everyday_points"))
-    how = "inner" if members_only else "left"
-    return days.join(members, "customer_id", how).withColumn("points", points)
-
-
 def loyalty_points(
     purchases: DataFrame, menu: DataFrame, rule: PointsRule = STANDARD_RULE
 ) -> DataFrame:
     """Every customer's points without the promotion; null if none of their items has a price."""
-    by_customer = items.priced(purchases, menu).groupBy("customer_id")
+    by_customer = items.menu_items(purchases, menu).groupBy("customer_id")
     return by_customer.agg(F.sum(rule.everyday_points()).alias("points"))
 
 
-def promotion_points(
-    purchases: DataFrame,
-    menu: DataFrame,
-    members: DataFrame,
-    before: date = PROMOTION_CUTOFF,
-    rule: PointsRule = STANDARD_RULE,
-) -> DataFrame:
+def promotion_points(member_days: DataFrame, before: date = PROMOTION_CUTOFF) -> DataFrame:
     """Members' points from all they bought before a date, including before they joined."""
-    days = daily_points(purchases.where(F.col("order_date") < before), menu, members, rule)
+    days = member_days.where(F.col("order_date") < before)
     return days.groupBy("customer_id").agg(F.sum("points").alias("points"))
 
 
-def points_ledger(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame, rule: PointsRule = STANDARD_RULE
-) -> DataFrame:
+def points_ledger(member_days: DataFrame) -> DataFrame:
     """A statement per member: each day's points and the running `balance`."""
-    days = daily_points(items.attributable(purchases), menu, members, rule).fillna({"points": 0})
+    days = items.attributable(member_days).fillna({"points": 0})
     balance = F.sum("points").over(Window.partitionBy("customer_id").orderBy("order_date"))
     return days.select("customer_id", "order_date", "points", balance.alias("balance"))
 
@@ -97,6 +37,9 @@ def points_earned(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, rule: PointsRule = STANDARD_RULE
 ) -> DataFrame:
     """`items` and `points` of every known customer, with the promotion for those who joined."""
-    known = purchases.where(F.col("customer_id").isNotNull())
-    by_customer = daily_points(known, menu, members, rule, members_only=False).groupBy("customer_id")
-    return by_customer.agg(F.sum("items").alias("items"), total("points").alias("points"))
+    return (
+        items.customer_days(purchases.where(F.col("customer_id").isNotNull()), menu, rule)
+        .join(members, "customer_id", "left")
+        .groupBy("customer_id")
+        .agg(F.sum("items").alias("items"), total(rule.day_points()).alias("points"))
+    )

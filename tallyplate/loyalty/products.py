@@ -14,40 +14,30 @@ def best_seller_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     The winner is picked from all purchases. If the menu lacks it, there are no rows.
     """
     winner = (
-        items.with_quantity(purchases)
-        .where(F.col("product_id").isNotNull())
+        purchases.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.sum("quantity").alias("sold"))
+        .agg(F.count("*").alias("sold"))
         .orderBy(F.desc("sold"), "product_id")
         .limit(1)
     )
     sales = purchases.join(F.broadcast(winner), "product_id", "left_semi")
-    by_customer = items.priced(sales, menu).groupBy("customer_id", "product_name")
-    return by_customer.agg(items.named_quantity().alias("purchases"))
+    by_customer = items.menu_items(sales, menu).groupBy("customer_id", "product_name")
+    return by_customer.agg(F.count("product_name").alias("purchases"))
 
 
 def monthly_top_products(purchases: DataFrame, menu: DataFrame, places: int = 3) -> DataFrame:
     """Each month's best-earning products, with ties, and their share of the month's revenue."""
     month = F.trunc("order_date", "month").alias("month_start")
-    sold = (
-        items.with_quantity(purchases.where(F.col("order_date").isNotNull()))
-        .groupBy(month, "product_id")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
+    dated = purchases.where(F.col("order_date").isNotNull())
+    sold = dated.groupBy(month, "product_id").agg(F.count("*").alias("items"))
     month_revenue = F.sum("revenue").over(Window.partitionBy("month_start"))
     earnings = (
-        items.priced(sold, menu)
-        .withColumn("revenue", F.coalesce("amount", F.lit(0)))
+        items.menu_items(sold, menu)
+        .withColumn("revenue", F.col("items") * F.zeroifnull("price"))
         .withColumn("revenue_share", F.try_divide("revenue", month_revenue))
     )
     return top_per_group(earnings, ["month_start"], F.desc("revenue"), places).select(
-        "month_start",
-        "product_id",
-        "product_name",
-        F.col("quantity").alias("items"),
-        "revenue",
-        "place",
-        "revenue_share",
+        "month_start", "product_id", "product_name", "items", "revenue", "place", "revenue_share"
     )
 
 
@@ -57,7 +47,7 @@ def product_affinity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     A lift above 1 means that the two meet more often than chance would have it.
     """
     baskets = (
-        items.on_menu(items.attributable(purchases), menu)
+        items.menu_items(items.attributable(purchases), menu)
         .groupBy("customer_id", "order_date")
         .agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
         .groupBy("basket")

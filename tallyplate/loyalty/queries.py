@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.loyalty import customers, membership, points, products
+from tallyplate.loyalty import customers, items, membership, points, products
 from tallyplate.sources import Tables
 
 
@@ -50,31 +50,30 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_purchases_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought first once they had joined."""
     raw = Tables(spark, data_dir)
-    return membership.first_purchases_as_member(raw.purchases, raw.menu, raw.members)
+    return membership.first_purchases_as_member(raw.purchases, raw.menu, _member_days(raw))
 
 
 def last_purchases_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought last before they joined."""
     raw = Tables(spark, data_dir)
-    return membership.last_purchases_before_joining(raw.purchases, raw.menu, raw.members)
+    return membership.last_purchases_before_joining(raw.purchases, raw.menu, _member_days(raw))
 
 
 def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each member had bought by the time they joined."""
-    raw = Tables(spark, data_dir)
-    return membership.spend_before_joining(raw.purchases, raw.menu, raw.members)
+    return membership.spend_before_joining(_member_days(Tables(spark, data_dir)))
 
 
 def membership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with its price, its buyer's membership that day, and the day's rank."""
     raw = Tables(spark, data_dir)
-    return membership.membership_timeline(raw.purchases, raw.menu, raw.members)
+    return membership.membership_timeline(raw.purchases, raw.menu, _member_days(raw))
 
 
 def membership_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and spend in the four weeks on either side of joining."""
     raw = Tables(spark, data_dir)
-    return membership.membership_spend_change(raw.purchases, raw.menu, raw.members)
+    return membership.membership_spend_change(_member_days(raw), raw.members)
 
 
 def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +90,12 @@ def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' points through January 2021, with the first-week promotion."""
-    raw = Tables(spark, data_dir)
-    return points.promotion_points(raw.purchases, raw.menu, raw.members)
+    return points.promotion_points(_member_days(Tables(spark, data_dir)))
 
 
 def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's points day by day, with the running balance."""
-    raw = Tables(spark, data_dir)
-    return points.points_ledger(raw.purchases, raw.menu, raw.members)
+    return points.points_ledger(_member_days(Tables(spark, data_dir)))
 
 
 def best_seller_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +114,7 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products are bought together, as ideas for set meals."""
     raw = Tables(spark, data_dir)
     return products.product_affinity(raw.purchases, raw.menu)
+
+
+def _member_days(raw: Tables) -> DataFrame:
+    return items.member_days(raw.purchases, raw.menu, raw.members)

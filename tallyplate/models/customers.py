@@ -26,7 +26,8 @@ def predict_customer_lapse(
     # Half a visit in a fortnight is added, to give one-time visitors a rate too.
     missed_visits = absence * (visits - 0.5) / (span + 14)
     features = [F.log(absence), F.log(visits), F.log1p(span), F.log1p(missed_visits)]
-    risk = fit_probability(histories.where(F.col("as_of") == rehearsal), features, F.col("lapsed"))
+    examples = histories.where(F.col("as_of") == rehearsal).drop("customer_id", "as_of")
+    risk = fit_probability(examples, features, "lapsed")
     current = histories.where(F.col("as_of") == cutoff)
     return current.select("customer_id", "days_since_visit", "lapsed", risk.alias("risk"))
 
@@ -44,7 +45,7 @@ def customer_segments(
 
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in customers.columns[1:]]
     scales = customers.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    scaled = [(log - mean) / spread if spread else F.lit(0) for log, (mean, spread) in zip(logs, scales)]
+    scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, scales)]
     points = customers.select("*", as_vector(scaled))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
     segment = F.col("prediction").cast("bigint").alias("segment")

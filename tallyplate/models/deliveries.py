@@ -40,7 +40,7 @@ def predict_delivery_minutes(trips: DataFrame, cutoff: date = TRAINING_CUTOFF) -
     trips = materialize(trips, "trips")
     past = trips.where("is_past")
     features = [F.col("log_km"), *hour_indicators(F.col("hour"))]
-    expected = fit_mean(past, features, F.col("log_minutes"))
+    expected = fit_mean(past.select("log_km", "hour", "log_minutes"), features, "log_minutes")
     slowness = F.sum(F.col("log_minutes") - expected) / (F.count("*") + _PRIOR_TRIPS)
     scored = _with_courier_correction(trips.where(~F.col("is_past")), past, slowness)
     predicted = F.exp(_clamped(expected + F.col("correction")))
@@ -60,14 +60,16 @@ def predict_failed_delivery(
         "order_id",
         "runner_id",
         "items",
+        F.isnull("runner_id").alias("unassigned"),
         (~F.col("delivered")).alias("failed"),
         F.hour("ordered_at").alias("hour"),
         (F.to_date("ordered_at") < cutoff).alias("is_past"),
     )
     dispatched = materialize(dispatched, "dispatched-orders")
     past = dispatched.where("is_past")
-    features = [F.log("items"), F.isnull("runner_id"), *hour_indicators(F.col("hour"))]
-    expected = fit_probability(past, features, F.col("failed"))
+    features = [F.log("items"), F.col("unassigned"), *hour_indicators(F.col("hour"))]
+    examples = past.select("items", "unassigned", "hour", "failed")
+    expected = fit_probability(examples, features, "failed")
     excess = (F.count_if("failed") + _PRIOR_FAILURES) / (F.sum(expected) + _PRIOR_FAILURES)
     scored = _with_courier_correction(dispatched.where(~F.col("is_past")), past, F.log(excess))
     risk = 1 - F.pow(1 - expected, F.exp("correction"))

@@ -1,4 +1,8 @@
-"""Linear models that MLlib fits and that then score rows as plain column expressions."""
+"""Linear models that MLlib fits and that then score rows as plain column expressions.
+
+`examples` hold a label and just the columns that the features are made of. Equal examples are
+merged into one weighted row, so a solver's passes read only the different ones.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -29,30 +33,28 @@ def hour_indicators(hour: Column) -> list[Column]:
     return [hour == value for value in range(24)]
 
 
-def fit_mean(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Ridge regression, solved in one pass. Returns the prediction; 0 without training rows."""
-    rows, lowest, highest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
+def fit_mean(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
+    """Ridge regression of `label`. Returns the prediction, which is 0 without any examples."""
+    inputs = [column for column in examples.columns if column != label]
+    merged = examples.groupBy(*inputs).agg(F.avg(label).alias("label"), F.count("*").alias("count"))
+    merged = materialize(merged, "examples")
+    rows, lowest, highest = merged.agg(total("count"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return F.lit(float(lowest or 0))
-    examples = training.select(as_vector(features), label.alias("label"))
-    model = LinearRegression(solver="normal", regParam=_PENALTY_ROWS / rows).fit(examples)
+    estimator = LinearRegression(weightCol="count", regParam=_PENALTY_ROWS / rows, solver="normal")
+    model = estimator.fit(merged.select("label", "count", as_vector(features)))
     return _linear(features, model.coefficients, model.intercept)
 
 
-def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Logistic regression. Returns the probability; a smoothed share if one outcome never occurs.
-
-    Equal examples are merged into one weighted row first, so the solver's many passes read only
-    the different ones.
-    """
-    values = F.array(*[feature.cast("double") for feature in features]).alias("values")
-    examples = training.groupBy(values, label.cast("int").alias("label")).count()
-    examples = materialize(examples, "examples")
-    rows, positives = examples.agg(total("count"), total(F.col("count") * F.col("label"))).first()
+def fit_probability(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
+    """Logistic regression of `label`. If one outcome never occurs, its smoothed share instead."""
+    merged = materialize(examples.groupBy(*examples.columns).count(), "examples")
+    rows, positives = merged.agg(total("count"), total(F.when(F.col(label), F.col("count")))).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     estimator = LogisticRegression(weightCol="count", regParam=_PENALTY_ROWS / rows, tol=1e-4)
-    model = estimator.fit(examples.withColumn("features", array_to_vector("values")))
+    outcome = F.col(label).cast("double").alias("label")
+    model = estimator.fit(merged.select(outcome, "count", as_vector(features)))
     return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
 
 

@@ -61,7 +61,7 @@ def _customer_weeks(
 ) -> DataFrame:
     """Each week in which a recently seen customer `joins`, or stays out for all weeks after it."""
     weekly = (
-        items.visits(purchases, menu)
+        items.customer_days(items.attributable(purchases), menu)
         .groupBy("customer_id", week_start(F.col("order_date"), _A_MONDAY).alias("visit_week"))
         .agg(F.count("*").alias("visits"), F.sum("spent").alias("spent"))
         .withColumn("first_week", F.min("visit_week").over(Window.partitionBy("customer_id")))

@@ -28,7 +28,7 @@ def recommend_products(
     toward each other one by the share of its buyers who bought that too, damped by the square
     root of the other's popularity. The highest summed pulls win; ties go to the lowest id.
     """
-    history = items.on_menu(items.attributable(purchases), menu).where(F.col("order_date") < cutoff)
+    history = items.menu_items(items.attributable(purchases), menu).where(F.col("order_date") < cutoff)
     basket = F.sort_array(F.collect_set("product_id")).alias("basket")
     tastes = materialize(history.groupBy("customer_id").agg(basket), "tastes")
     pulls = materialize(_pulls(tastes), "product-pulls")

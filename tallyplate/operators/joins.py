@@ -1,7 +1,13 @@
 """Many-to-one joins that broadcast only what is known to be small and never pile up a hot key."""
 
+import json
+import math
+import re
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 CATALOGUE_BYTES_SETTING = "spark.tallyplate.maxCatalogueBytes"
 _DEFAULT_CATALOGUE_BYTES = 4 << 20
@@ -9,15 +15,11 @@ _DEFAULT_CATALOGUE_BYTES = 4 << 20
 # Spark searches a map entry by entry, so a longer table is faster as a join.
 _MAX_INLINE_ENTRIES = 1000
 
+_MIN_PROBED_BYTES = 256 << 10
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
 _MIN_HOT_KEYS, _MAX_HOT_KEYS = 20, 10_000
-
-
-def is_small(catalogue: DataFrame) -> bool:
-    """Whether a catalogue is within the size up to which every executor may hold a copy."""
-    limit = catalogue.sparkSession.conf.get(CATALOGUE_BYTES_SETTING, str(_DEFAULT_CATALOGUE_BYTES))
-    return _estimated_bytes(catalogue) <= int(limit)
+_SALTS_PER_PARTITION = 8
 
 
 def join_catalogue(
@@ -27,7 +29,7 @@ def join_catalogue(
 
     A catalogue that turns out to be large is joined like any other table.
     """
-    if is_small(catalogue):
+    if _is_small(catalogue):
         return facts.join(F.broadcast(catalogue), key, how)
     return join_many_to_one(facts, catalogue, key, how)
 
@@ -37,28 +39,32 @@ def join_many_to_one(
 ) -> DataFrame:
     """Join facts to a table of any size that has at most one row per key.
 
-    Facts with a hot key stay where they are and meet a broadcast of just those keys' rows, so
-    at most `_MAX_HOT_KEYS` rows. All other facts take an ordinary shuffle. If Spark is going to
-    broadcast the whole lookup anyway, nothing can pile up and no keys are probed.
+    The facts of a hot key are dealt out over several salts, and only that key's lookup row is
+    repeated for each. Without hot keys this is a plain join, which keeps its partitioning by key.
+    If Spark is going to broadcast the lookup anyway, nothing can pile up and no keys are probed.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot be split by the facts' keys")
-    if _estimated_bytes(lookup) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return facts.join(lookup, key, how)
-    hot = hot_keys(facts, key)
-    if not hot:
+        raise ValueError(f"a {how} join would return the repeated lookup rows")
+    settings = facts.sparkSession._jconf
+    is_broadcast = _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+    shares = {} if is_broadcast else hot_keys(facts, key)
+    if not shares:
         return facts.join(lookup, key, how)
-    is_hot = _is_among(F.col(key), hot)
-    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return facts.where(~is_hot).join(lookup, key, how).unionByName(in_place)
+    salts = _salt_count(F.col(key), shares, settings.numShufflePartitions())
+    # Unlike a random salt, the input partition is the same when a lost task runs again.
+    dealt = facts.withColumn("salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "salt"], how).drop("salt")
 
 
-def hot_keys(facts: DataFrame, key: str) -> list:
-    """The keys, null included, that would each fill a shuffle partition on their own.
+def hot_keys(facts: DataFrame, key: str) -> dict[Any, float]:
+    """The keys, null included, that would each fill a shuffle partition, and their share of rows.
 
     They are estimated from a sample of the key column. The estimate only picks the route that a
     row takes through a join, never whether it gets there.
     """
+    if _estimated_bytes(facts) < _MIN_PROBED_BYTES:
+        return {}
     partitions = facts.sparkSession._jconf.numShufflePartitions()
     most = min(max(partitions, _MIN_HOT_KEYS), _MAX_HOT_KEYS)
     counts = (
@@ -70,7 +76,8 @@ def hot_keys(facts: DataFrame, key: str) -> list:
     )
     heaviest = counts.orderBy(F.desc("hits")).take(most + 1)
     sampled = max((row.hits for row in heaviest), default=0)
-    return [row[key] for row in heaviest if not row.is_total and row.hits * most >= sampled]
+    hot = (row for row in heaviest if not row.is_total and row.hits * most >= sampled)
+    return {row[key]: row.hits / sampled for row in hot}
 
 
 def within_range_of(batch: DataFrame, key: str) -> Column:
@@ -89,20 +96,25 @@ def look_up_each(rows: DataFrame, catalogue: DataFrame, *columns: str) -> DataFr
     catalogue becomes a map in the plan; a long one is joined once per different array.
     """
     entries = catalogue.toDF("key", "value").dropna()
-    listed = entries.take(_MAX_INLINE_ENTRIES + 1) if is_small(entries) else None
+    listed = entries.take(_MAX_INLINE_ENTRIES + 1) if _is_small(entries) else None
     if listed is None or len(listed) > _MAX_INLINE_ENTRIES:
         for column in columns:
             rows = _look_up_by_join(rows, entries, column)
         return rows
-    key_type, value_type = (kind for _, kind in entries.dtypes)
-    inline = F.create_map(*[F.lit(part) for entry in listed for part in entry])
-    inline = inline.cast(f"map<{key_type},{value_type}>")
+    as_text = json.dumps([entry.asDict(recursive=True) for entry in listed])
+    inline = F.map_from_entries(F.from_json(F.lit(as_text), ArrayType(entries.schema)))
     for column in columns:
         values = F.transform(column, lambda key: F.try_element_at(inline, key))
         rows = rows.withColumn(column, F.sort_array(F.array_compact(values)))
     return rows
 
 
+def shuffles(rows: DataFrame) -> bool:
+    """Whether Spark plans any shuffle for these rows, which would undo an earlier sort."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.search(r"\bExchange\b", plan) is not None
+
+
 def _look_up_by_join(rows: DataFrame, entries: DataFrame, column: str) -> DataFrame:
     tagged = rows.withColumn("spelling", F.to_json(column))
     keys = tagged.select("spelling", column).distinct()
@@ -115,9 +127,19 @@ def _look_up_by_join(rows: DataFrame, entries: DataFrame, column: str) -> DataFr
     return join_many_to_one(tagged.drop(column), values, "spelling", "left").select(*rows.columns)
 
 
-def _is_among(key: Column, values: list) -> Column:
-    listed = key.isNotNull() & key.isin([value for value in values if value is not None])
-    return listed | key.isNull() if None in values else listed
+def _salt_count(key: Column, shares: dict[Any, float], partitions: int) -> Column:
+    """Enough salts for each hot key that one holds a fraction of a partition; 1 for the others."""
+    needed = [
+        F.when(key.eqNullSafe(value), math.ceil(share * partitions * _SALTS_PER_PARTITION))
+        for value, share in shares.items()
+    ]
+    return F.coalesce(*needed, F.lit(1))
+
+
+def _is_small(catalogue: DataFrame) -> bool:
+    """Whether a catalogue is within the size up to which every executor may hold a copy."""
+    limit = catalogue.sparkSession.conf.get(CATALOGUE_BYTES_SETTING, str(_DEFAULT_CATALOGUE_BYTES))
+    return _estimated_bytes(catalogue) <= int(limit)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

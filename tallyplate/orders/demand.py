@@ -1,13 +1,17 @@
 """When orders come in, and from how many customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplate.functions import hour_of_day
+from tallyplate.functions import hour_of_day, total
 from tallyplate.orders.lines import timed
 
-# Indexed by `grouping_id(weekday, order_hour)`.
 _LEVELS = ["weekday_hour", "weekday", "hour", "total"]
+_WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+
+# A cell of the subtotals is a number with the decimal digits LWHH: level, weekday and hour.
+_LEVEL, _WEEKDAY = 1000, 100
+_NO_WEEKDAY, _NO_HOUR = 9 * _WEEKDAY, 99
 
 
 def volume_by_hour(lines: DataFrame) -> DataFrame:
@@ -25,30 +29,26 @@ def volume_by_weekday(lines: DataFrame) -> DataFrame:
 def demand_subtotals(lines: DataFrame) -> DataFrame:
     """Exact pizzas, orders and customers by weekday and hour, by each alone, and in total.
 
-    One cube with two distinct counts would copy every line twelve times ahead of the shuffle.
-    Here each count has its own narrow cube, and the few hundred cells are combined afterwards.
+    A cube with two distinct counts would copy every line twelve times ahead of the shuffle.
+    Instead each order and each customer is reduced to the set of hours of the week in which it
+    appears, at most 168, and only the different sets are spread over the cells that they touch.
     """
-    slots = lines.select(
-        "order_id",
-        "customer_id",
-        F.dayname("order_time").alias("weekday"),
-        hour_of_day(F.col("order_time")).alias("order_hour"),
-    )
-    cube = slots.cube("weekday", "order_hour")
-    level = F.lit(_LEVELS)[F.grouping_id().cast("int")].alias("level")
-    orders = cube.agg(
-        level, F.count("*").alias("items"), F.count_distinct("order_id").alias("orders")
-    )
-    customers = cube.agg(level, F.count_distinct("customer_id").alias("customers"))
-    total_even_if_empty = lines.sparkSession.range(0, 1, 1, 1).select(F.lit("total").alias("level"))
-    figures = ["items", "orders", "customers"]
-    return (
-        orders.unionByName(customers, allowMissingColumns=True)
-        .unionByName(total_even_if_empty, allowMissingColumns=True)
-        .groupBy("level", "weekday", "order_hour")
-        .agg(*[F.sum(figure).alias(figure) for figure in figures])
-        .fillna(0, figures)
-    )
+    slot = F.weekday("order_time") * _WEEKDAY + F.hour("order_time")
+    slot = F.coalesce(slot, F.lit(_NO_WEEKDAY + _NO_HOUR))
+    slots = F.sort_array(F.collect_set(slot)).alias("slots")
+    appearances = {
+        "items": lines.select(F.array(slot).alias("slots")),
+        "orders": lines.groupBy("order_id").agg(slots),
+        "customers": lines.dropna(subset="customer_id").groupBy("customer_id").agg(slots),
+    }
+    # Starting from the bare total keeps that row even if there are no lines.
+    counts = lines.sparkSession.range(1, numPartitions=1).select(_cells_of(F.lit(0))[3].alias("cell"))
+    for figure, rows in appearances.items():
+        patterns = rows.groupBy("slots").agg(F.count("*").alias(figure))
+        cell = F.explode(F.array_distinct(F.flatten(F.transform("slots", _cells_of)))).alias("cell")
+        counts = counts.unionByName(patterns.select(cell, figure), allowMissingColumns=True)
+    cells = counts.groupBy("cell").agg(*[total(figure).alias(figure) for figure in appearances])
+    return cells.select(*_cell_labels(F.col("cell")), *appearances)
 
 
 def daily_customer_sketches(lines: DataFrame, log2_buckets: int = 14) -> DataFrame:
@@ -75,3 +75,18 @@ def active_customers(daily_sketches: DataFrame, days: int = 28) -> DataFrame:
         )
         .where(F.col("items").isNotNull())
     )
+
+
+def _cells_of(slot: Column) -> Column:
+    """The cell on each of the `_LEVELS` that a weekday and hour belongs to."""
+    hour = slot % _WEEKDAY
+    cells = [slot, slot - hour + _NO_HOUR, hour + _NO_WEEKDAY, F.lit(_NO_WEEKDAY + _NO_HOUR)]
+    return F.array(*[cell + level * _LEVEL for level, cell in enumerate(cells)])
+
+
+def _cell_labels(cell: Column) -> list[Column]:
+    return [
+        F.get(F.lit(_LEVELS), (cell / _LEVEL).cast("int")).alias("level"),
+        F.get(F.lit(_WEEKDAYS), (cell % _LEVEL / _WEEKDAY).cast("int")).alias("weekday"),
+        F.nullif(cell % _WEEKDAY, F.lit(_NO_HOUR)).cast("bigint").alias("order_hour"),
+    ]

@@ -10,7 +10,8 @@ from tallyplate.plans.concurrency import for_each_name
 from tallyplate.quality import profiling, validation
 from tallyplate.sources import SCHEMAS, Tables, read_table, scratch_folder
 from tallyplate.sources.csv_exports import BAD_RECORD, read_csv
-from tallyplate.sources.files import child
+from tallyplate.sources.files import child, qualified
+from tallyplate.sources.tables import table_path
 
 
 class Sorted(NamedTuple):
@@ -25,18 +26,21 @@ def load_source_tables(
 ) -> DataFrame:
     """Load the nine raw tables unchanged into a database and report their missing values.
 
-    All are checked against their schemas before the first is replaced.
+    All are checked against their schemas before the first is replaced. The stored files are laid
+    out like the raw ones, so `output_dir` can serve as the `data_dir` of any analysis.
     """
     sources = for_each_name(spark, SCHEMAS, lambda name: read_table(spark, data_dir, name))
-    folder = output_dir or scratch_folder(spark, "source-tables")
+    folder = qualified(spark, output_dir or scratch_folder(spark, "source-tables"))
+    if folder == qualified(spark, data_dir):
+        raise ValueError(f"loading into {folder} would overwrite the raw tables")
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
-        {"database": database, "folder": str(folder)},
+        {"database": database, "folder": folder},
     )
 
     def load(name: str) -> DataFrame:
-        table = f"{database}.{name}"
-        sources[name].write.saveAsTable(table, "parquet", "overwrite", path=child(folder, name))
+        table, path = f"{database}.{name}", table_path(folder, name)
+        sources[name].write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
         return spark.table(table)
 
     return profiling.missing_values(for_each_name(spark, sources, load))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyplate.delivery.reports import dispatches
 from tallyplate.functions import total
 from tallyplate.loyalty import items
-from tallyplate.loyalty.points import STANDARD_RULE, PointsRule
+from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
 from tallyplate.operators.joins import within_range_of
 from tallyplate.orders.lines import order_summaries
 from tallyplate.sources import KeyedTable
@@ -39,10 +39,10 @@ class PointsBalances:
         """Add a batch to the balances. Returns False, changing nothing, if it is a replay."""
         batch = F.lit(batch_id).cast("bigint")
         earned = (
-            items.priced(purchases.where(F.col("customer_id").isNotNull()), menu)
+            items.menu_items(purchases.where(F.col("customer_id").isNotNull()), menu)
             .groupBy("customer_id")
             .agg(
-                F.sum("quantity").alias("items"),
+                F.count("*").alias("items"),
                 total(self._rule.everyday_points()).alias("points"),
                 F.max("order_date").alias("last_order_date"),
             )

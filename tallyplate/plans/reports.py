@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.delivery import couriers, speed, waits
-from tallyplate.delivery.reports import delivered_lines, deliveries, dispatches, line_waits
+from tallyplate.delivery.reports import delivered_lines, deliveries, dispatches, reported_lines
 from tallyplate.loyalty import customers, items, membership, points, products
 from tallyplate.orders import demand, metrics
 from tallyplate.plans.concurrency import for_each_name
@@ -29,31 +29,28 @@ class Result(NamedTuple):
 
 
 def loyalty_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the eleven customer and loyalty results, all from one tally of the purchases."""
+    """Store the eleven customer and loyalty results, summing members' days only once."""
     raw = Tables(spark, data_dir)
-    menu, members = raw.menu, raw.members
-    with cached(items.tally(raw.purchases).repartition("customer_id")) as bought:
-        sales, member_sales = (bought, menu), (bought, menu, members)
+    sales = raw.purchases, raw.menu
+    with cached(items.member_days(*sales, raw.members)) as days:
         results = {
-            "membership_timeline": Result(membership.membership_timeline(*member_sales), "ranking"),
+            "membership_timeline": Result(membership.membership_timeline(*sales, days), "ranking"),
             "customer_spend": Result(customers.customer_spend(*sales), "total_spent"),
-            "customer_visit_days": Result(customers.customer_visit_days(bought), "visit_days"),
+            "customer_visit_days": Result(
+                customers.customer_visit_days(raw.purchases), "visit_days"
+            ),
             "first_purchases": Result(customers.first_purchases(*sales)),
             "best_seller_by_customer": Result(
                 products.best_seller_by_customer(*sales), "purchases"
             ),
             "customer_favorites": Result(customers.customer_favorites(*sales)),
-            "first_purchases_as_member": Result(
-                membership.first_purchases_as_member(*member_sales)
-            ),
+            "first_purchases_as_member": Result(membership.first_purchases_as_member(*sales, days)),
             "last_purchases_before_joining": Result(
-                membership.last_purchases_before_joining(*member_sales)
-            ),
-            "spend_before_joining": Result(
-                membership.spend_before_joining(*member_sales), "total_spent"
+                membership.last_purchases_before_joining(*sales, days)
             ),
+            "spend_before_joining": Result(membership.spend_before_joining(days), "total_spent"),
             "loyalty_points": Result(points.loyalty_points(*sales), "points"),
-            "promotion_points": Result(points.promotion_points(*member_sales), "points"),
+            "promotion_points": Result(points.promotion_points(days), "points"),
         }
         return publish(spark, results, output_dir)
 
@@ -87,32 +84,28 @@ def order_metrics_report(
 
 
 def delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the eight courier and delivery results, parsing the free-text reports only once."""
+    """Store the eight delivery results, parsing the reports and joining the lines only once."""
     raw = Tables(spark, data_dir)
-    lines, runners = raw.customer_orders, raw.runners
-    with cached(dispatches(raw.runner_orders)) as dispatched:
-        delivered = dispatched.where("delivered")
-        waited = line_waits(lines, delivered).select("order_id", "runner_id", "wait_seconds")
-        with cached(waited):
-            results = {
-                "weekly_signups": Result(couriers.weekly_signups(runners), "signups"),
-                "pickup_minutes_by_courier": Result(
-                    waits.pickup_minutes_by_courier(waited), "avg_minutes"
-                ),
-                "prep_time_by_order": Result(waits.prep_time_by_order(waited), "prep_seconds"),
-                "prep_time_by_order_size": Result(
-                    waits.prep_time_by_order_size(waited), "avg_minutes"
-                ),
-                "distance_by_customer": Result(
-                    speed.distance_by_customer(lines, dispatched), "avg_km"
-                ),
-                "duration_range": Result(speed.duration_range(dispatched), "range_minutes"),
-                "delivery_speed": Result(speed.delivery_speed(delivered), "km_per_minute"),
-                "courier_success_rate": Result(
-                    couriers.courier_success_rate(dispatched), "delivered"
-                ),
-            }
-            return publish(spark, results, output_dir)
+    runners = raw.runners
+    needed = ["order_id", "customer_id", "runner_id", "delivered", "km", "wait_seconds"]
+    with (
+        cached(dispatches(raw.runner_orders)) as orders,
+        cached(reported_lines(raw.customer_orders, orders).select(*needed)) as lines,
+    ):
+        delivered, waited = orders.where("delivered"), lines.where("delivered")
+        results = {
+            "weekly_signups": Result(couriers.weekly_signups(runners), "signups"),
+            "pickup_minutes_by_courier": Result(
+                waits.pickup_minutes_by_courier(waited), "avg_minutes"
+            ),
+            "prep_time_by_order": Result(waits.prep_time_by_order(waited), "prep_seconds"),
+            "prep_time_by_order_size": Result(waits.prep_time_by_order_size(waited), "avg_minutes"),
+            "distance_by_customer": Result(speed.distance_by_customer(lines), "avg_km"),
+            "duration_range": Result(speed.duration_range(orders), "range_minutes"),
+            "delivery_speed": Result(speed.delivery_speed(delivered), "km_per_minute"),
+            "courier_success_rate": Result(couriers.courier_success_rate(orders), "delivered"),
+        }
+        return publish(spark, results, output_dir)
 
 
 def ingredient_report(

@@ -15,13 +15,9 @@ def sample_deliveries(runner_orders: DataFrame, size: int = 20, seed: int = 0) -
     """
     columns = ["order_id", "runner_id", "distance", "duration"]
     eligible = runner_orders.where(is_delivered() & F.col("runner_id").isNotNull())
+    orders = eligible.select(*columns).distinct()
     lot = Window.partitionBy("runner_id").orderBy(F.xxhash64(F.lit(seed), "order_id"), "order_id")
-    drawn = (
-        eligible.select(*columns)
-        .distinct()
-        .withColumn("draw", F.row_number().over(lot))
-        .where(F.col("draw") <= size)
-    )
-    totals = eligible.groupBy("runner_id").agg(F.count_distinct("order_id").alias("orders"))
+    drawn = orders.withColumn("draw", F.row_number().over(lot)).where(F.col("draw") <= size)
+    totals = orders.groupBy("runner_id").agg(F.count("*").alias("orders"))
     weight = F.col("orders") / F.least("orders", F.lit(size))
     return drawn.join(totals, "runner_id").select(*columns, weight.alias("weight"))

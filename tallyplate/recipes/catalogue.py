@@ -7,17 +7,19 @@ from tallyplate.functions import digit_pieces
 from tallyplate.operators import join_catalogue
 
 
-def with_recipe(rows: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
-    """Add each pizza's topping ids as `recipe`, an id per portion; empty if it has no recipe."""
-    recipes = pizza_recipes.select("pizza_id", digit_pieces(F.col("toppings")).alias("recipe"))
-    joined = join_catalogue(rows, recipes, "pizza_id", "left")
-    return joined.withColumn("recipe", F.coalesce("recipe", F.array()))
+def parsed_recipes(pizza_recipes: DataFrame) -> DataFrame:
+    """Each pizza's topping ids as the array `recipe`, an id per portion."""
+    return pizza_recipes.select("pizza_id", digit_pieces(F.col("toppings")).alias("recipe"))
+
+
+def named_toppings(pizza_toppings: DataFrame) -> DataFrame:
+    """The toppings that have a name. The others count as unknown wherever results go by name."""
+    return pizza_toppings.where(F.col("topping_name").isNotNull())
 
 
 def with_topping_name(rows: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Add `topping_name`, leaving out the rows whose topping is unknown or has no name."""
-    named = pizza_toppings.where(F.col("topping_name").isNotNull())
-    return join_catalogue(rows, named, "topping_id")
+    return join_catalogue(rows, named_toppings(pizza_toppings), "topping_id")
 
 
 def recipe_ingredients(

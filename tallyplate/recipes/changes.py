@@ -109,12 +109,12 @@ def approx_frequent_customizations(
         F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge_group"),
         F.concat_ws("|", "pizza_id", *ids).alias("request"),
     )
+    with_an_id = "FILTER (WHERE NOT endswith(request, '||'))"
     sketches = (
-        requests.where(~F.col("request").endswith("||"))
-        .groupBy("merge_group")
+        requests.groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(request, {tracked})").alias("sketch"),
-            F.count("*").alias("all_lines"),
+            F.expr(f"approx_top_k_accumulate(request, {tracked}) {with_an_id}").alias("sketch"),
+            F.expr(f"count(*) {with_an_id}").alias("all_lines"),
         )
         # Grouping by a constant gives no row for empty input, where there is no sketch to read.
         .groupBy(F.lit(True))

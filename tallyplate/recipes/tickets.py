@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyplate.functions import LIST_SEPARATOR, digit_pieces, sorted_set_text, verbatim_pieces
 from tallyplate.operators import join_catalogue, look_up_each, number_rows
-from tallyplate.operators.joins import is_small
-from tallyplate.recipes.catalogue import with_recipe
+from tallyplate.operators.joins import shuffles
+from tallyplate.recipes.catalogue import named_toppings, parsed_recipes
 
 _LISTS = ("exclusions", "extras")
 _LINE_ORDER = ("order_id", "pizza_id", *_LISTS)
@@ -48,15 +48,25 @@ def order_labels_as_written(
 def ingredient_lists(
     lines: DataFrame, pizza_recipes: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
-    """Every line, numbered and in order, with its ingredients: `Garden: Egg, 2xFig`."""
-    numbered = with_recipe(_numbered(lines, pizza_names), pizza_recipes)
+    """Every line, numbered and in order, with its ingredients: `Garden: Egg, 2xFig`.
+
+    Each recipe is named and written out once. Only a line with changes gets a text of its own.
+    """
+    standards = _standard_pizzas(pizza_recipes, pizza_toppings)
+    numbered = join_catalogue(_numbered(lines, pizza_names), standards, "pizza_id", "left")
     parsed = numbered.withColumns({column: digit_pieces(F.col(column)) for column in _LISTS})
-    kept = F.filter("recipe", lambda entry: F.array_position("exclusions", entry) == 0)
-    topped = parsed.withColumn("toppings", F.concat(kept, "extras"))
-    topped = _with_names(topped, pizza_toppings, "toppings")
-    listed = topped.withColumn("listing", _with_multipliers(F.col("toppings")))
+    recipe = F.coalesce("recipe", F.array())
+    kept = F.filter(recipe, lambda entry: F.array_position("exclusions", entry.topping_id) == 0)
+    has_changes = F.size("exclusions") + F.size("extras") > 0
+    own_toppings = F.when(has_changes, F.sort_array(F.concat(kept.topping_name, "extras")))
+    listing = F.coalesce(_with_multipliers(F.col("own_toppings")), "standard_listing", F.lit(""))
+    listed = (
+        _with_names(parsed, pizza_toppings, "extras")
+        .withColumn("own_toppings", own_toppings)
+        .withColumn("listing", listing)
+    )
     text = F.concat("pizza_name", _section(": ", F.col("listing")))
-    return _in_line_order(listed, text, pizza_recipes, pizza_names, pizza_toppings)
+    return _in_line_order(listed, text)
 
 
 def ingredient_lists_as_written(
@@ -82,7 +92,16 @@ def ingredient_lists_as_written(
     named = look_up_each(split, _spelt_toppings(pizza_toppings), "single", "double")
     entries = F.concat("single", F.transform("double", lambda name: F.concat(F.lit("2x "), name)))
     text = F.concat("pizza_name", F.lit(" - "), sorted_set_text(entries))
-    return _in_line_order(named, text, pizza_recipes, pizza_names, pizza_toppings)
+    return _in_line_order(named, text)
+
+
+def _standard_pizzas(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """Per pizza, its `recipe` as named entries in order of name, and those as text."""
+    entries = named_toppings(pizza_toppings).select(
+        "topping_id", F.struct("topping_name", "topping_id")
+    )
+    recipes = look_up_each(parsed_recipes(pizza_recipes), entries, "recipe")
+    return recipes.withColumn("standard_listing", _with_multipliers(F.col("recipe.topping_name")))
 
 
 def _with_names(rows: DataFrame, pizza_toppings: DataFrame, *columns: str) -> DataFrame:
@@ -112,8 +131,9 @@ def _with_multipliers(names: Column) -> Column:
     """Sorted names as text, a repeated one written once with its count: `Egg, 2xFig`."""
 
     def entry(name: Column) -> Column:
+        is_repeated = F.get(names, F.array_position(names, name).cast("int")) == name
         times = F.size(names) - F.size(F.array_remove(names, name))
-        return F.when(times > 1, F.concat(times.cast("string"), F.lit("x"), name)).otherwise(name)
+        return F.when(is_repeated, F.concat(times.cast("string"), F.lit("x"), name)).otherwise(name)
 
     different = F.array_distinct(names)
     entries = F.when(F.size(different) < F.size(names), F.transform(different, entry))
@@ -127,7 +147,7 @@ def _numbered(lines: DataFrame, pizza_names: DataFrame) -> DataFrame:
     return join_catalogue(numbered, pizza_names, "pizza_id", "left")
 
 
-def _in_line_order(rows: DataFrame, text: Column, *catalogues: DataFrame) -> DataFrame:
-    """Small catalogues leave the numbered lines in order; only large ones call for a new sort."""
+def _in_line_order(rows: DataFrame, text: Column) -> DataFrame:
+    """The numbered lines are still sorted, unless a large catalogue made a join shuffle them."""
     listed = rows.select("rn", "order_id", "pizza_id", text.alias("ingredient_list"))
-    return listed if all(map(is_small, catalogues)) else listed.orderBy("rn")
+    return listed.orderBy("rn") if shuffles(listed) else listed

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.functions import digit_pieces
+from tallyplate.operators import join_catalogue
 from tallyplate.orders.lines import timed
-from tallyplate.recipes.catalogue import with_recipe, with_topping_name
+from tallyplate.recipes.catalogue import parsed_recipes, with_topping_name
 
 _PIZZA, _EXCLUSION, _EXTRA = range(3)
 
@@ -29,7 +30,8 @@ def portions(
         .otherwise(F.array(topping))
     )
     change = F.when(kind == _EXCLUSION, -F.col("count")).otherwise(F.col("count"))
-    changes = with_recipe(_count_requests(lines, *by), pizza_recipes).select(
+    requests = _count_requests(lines, *by)
+    changes = join_catalogue(requests, parsed_recipes(pizza_recipes), "pizza_id", "left").select(
         *by, change.alias("change"), F.explode(affected).alias("topping_id")
     )
     return (

@@ -3,7 +3,7 @@
 from tallyplate.sources.batch_log import BatchLog
 from tallyplate.sources.keyed_table import KeyedTable
 from tallyplate.sources.schemas import SCHEMAS
-from tallyplate.sources.scratch import cached, materialize, scratch_folder
+from tallyplate.sources.scratch import cached, materialize, scratch_folder, staged
 from tallyplate.sources.tables import SourceError, Tables, read_table, store
 
 __all__ = [
@@ -16,5 +16,6 @@ __all__ = [
     "materialize",
     "read_table",
     "scratch_folder",
+    "staged",
     "store",
 ]

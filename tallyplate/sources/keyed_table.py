@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyplate.sources.batch_log import BatchLog
-from tallyplate.sources.scratch import cached
+from tallyplate.sources.scratch import staged
 
 REMOVED = "removed"
 
@@ -33,8 +33,15 @@ class KeyedTable:
         `among` filters the files before versions are compared, so that most are skipped. Once it
         holds for a key's row it must hold for all later ones, as any test of the key itself does.
         """
-        versions = self._log.read(self._live_versions())
-        return self._newest(versions if among is None else versions.where(among))
+        live = self._live_versions()
+        wanted = F.lit(True) if among is None else among
+        snapshot = self._log.read(live[:1]).where(wanted).select(*self._columns)
+        if len(live) <= 1:
+            return snapshot
+        # The snapshot is most of the table, and stays in place if few keys have changed since.
+        changes = self._log.read(live[1:]).where(wanted)
+        changed = self._newest(changes) if len(live) > 2 else self._unremoved(changes)
+        return changed.unionByName(snapshot.join(changes, self._keys, "left_anti"))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch has been applied."""
@@ -67,10 +74,10 @@ class KeyedTable:
             return False
         if not applied:
             return self.upsert(increments, batch_id)
-        with cached(increments):
-            known = self.read().join(increments, self._keys, "left_semi")
+        with staged(increments, "increments") as new:
+            versions = self._log.read(self._live_versions()).join(new, self._keys, "left_semi")
             folded = [fold(column).alias(column) for column, fold in combine.items()]
-            merged = known.unionByName(increments).groupBy(*self._keys).agg(*folded)
+            merged = self._newest(versions).unionByName(new).groupBy(*self._keys).agg(*folded)
             return self.upsert(merged, batch_id)
 
     def superseded_folders(self) -> list[str]:
@@ -83,5 +90,7 @@ class KeyedTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("version")))
-        newest = versions.withColumn("age", age).where(F.col("age") == 1)
-        return newest.where(~F.col(REMOVED)).select(*self._columns)
+        return self._unremoved(versions.withColumn("age", age).where(F.col("age") == 1))
+
+    def _unremoved(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(REMOVED)).select(*self._columns)

@@ -1,7 +1,6 @@
 """Working storage that outlives any executor, in the folder named by `spark.checkpoint.dir`."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,9 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until this Spark application exits."""
-    path = files.child(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-    files.create_temporary_folder(spark, path)
-    return path
+    return files.TemporaryFolder(spark, _shared_folder(spark), label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -29,6 +26,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, files.child(scratch_folder(rows.sparkSession, label), "rows"))
 
 
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize` for the length of a `with` block, so that a stream leaves nothing behind."""
+    folder = files.TemporaryFolder(rows.sparkSession, _shared_folder(rows.sparkSession), label)
+    try:
+        yield store(rows, files.child(folder.path, "rows"))
+    finally:
+        folder.discard()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for when the partitions and the order within them must stay fixed."""
     context = rows.sparkSession.sparkContext

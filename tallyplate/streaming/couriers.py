@@ -9,7 +9,7 @@ from tallyplate.delivery.couriers import courier_outcomes, with_success_rate
 from tallyplate.delivery.reports import typed_columns
 from tallyplate.functions import add_seconds, seconds_between
 from tallyplate.operators import merge_intervals
-from tallyplate.sources import KeyedTable, cached
+from tallyplate.sources import KeyedTable, staged
 from tallyplate.sources.keyed_table import REMOVED
 from tallyplate.streaming.feeds import first_sightings
 from tallyplate.streaming.live_job import LiveJob
@@ -49,7 +49,7 @@ def courier_shifts(
     def store_batch(batch: DataFrame, batch_id: int) -> bool:
         if table.has_batch(batch_id):
             return False
-        with cached(_spells(batch, gap_seconds)) as spells:
+        with staged(_spells(batch, gap_seconds), "spells") as spells:
             nearby = _shifts_near(spells, table, gap_seconds)
             return table.upsert(_shift_changes(nearby, spells, gap_seconds), batch_id)
 

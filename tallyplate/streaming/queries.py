@@ -1,54 +1,50 @@
 """Backfills: each live job run over the whole of a folder of raw tables, to its final result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.sources import Tables, scratch_folder
-from tallyplate.streaming import couriers, pickups, totals
-from tallyplate.streaming.feeds import replay
+from tallyplate.sources import scratch_folder
+from tallyplate.streaming import jobs
+from tallyplate.streaming.live_job import LiveJob
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pizzas ordered and customised in every clock hour."""
-    lines = replay(spark, data_dir, "customer_orders")
-    return totals.hourly_volume(lines, scratch_folder(spark, "hourly-volume")).catch_up()
+    return _backfill(jobs.hourly_volume, spark, data_dir)
 
 
 def stream_ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portions of each ingredient ordered in 24-hour windows that start every six hours."""
-    raw, output_dir = Tables(spark, data_dir), scratch_folder(spark, "ingredient-demand")
-    lines = replay(spark, data_dir, "customer_orders")
-    job = totals.ingredient_demand(lines, raw.pizza_recipes, raw.pizza_toppings, output_dir)
-    return job.catch_up()
+    return _backfill(jobs.ingredient_demand, spark, data_dir)
 
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's points balance, with the first-week promotion for members."""
-    raw, output_dir = Tables(spark, data_dir), scratch_folder(spark, "loyalty-points")
-    purchases = replay(spark, data_dir, "purchases")
-    return totals.loyalty_points(purchases, raw.menu, raw.members, output_dir).catch_up()
+    return _backfill(jobs.loyalty_points, spark, data_dir)
 
 
 def stream_courier_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every courier's success rate, each order counted once however often it is reported."""
-    reports = replay(spark, data_dir, "runner_orders")
-    return couriers.courier_success(reports, scratch_folder(spark, "courier-success")).catch_up()
+    return _backfill(jobs.courier_success, spark, data_dir)
 
 
 def stream_courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every courier's working shifts, which a pause of two hours separates."""
-    reports = replay(spark, data_dir, "runner_orders")
-    return couriers.courier_shifts(reports, scratch_folder(spark, "courier-shifts")).catch_up()
+    return _backfill(jobs.courier_shifts, spark, data_dir)
 
 
 def stream_order_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pizza that was picked up within three hours, with its courier and its wait."""
-    lines = replay(spark, data_dir, "customer_orders")
-    reports = replay(spark, data_dir, "runner_orders")
-    return pickups.order_pickups(lines, reports, scratch_folder(spark, "order-pickups")).catch_up()
+    return _backfill(jobs.order_pickups, spark, data_dir)
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order that was not picked up within 45 minutes, and why."""
-    lines = replay(spark, data_dir, "customer_orders")
-    reports = replay(spark, data_dir, "runner_orders")
-    return pickups.overdue_orders(lines, reports, scratch_folder(spark, "overdue")).catch_up()
+    return _backfill(jobs.overdue_orders, spark, data_dir)
+
+
+def _backfill(
+    job: Callable[[jobs.Sources, str], LiveJob], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    return job(jobs.replaying(spark, data_dir), scratch_folder(spark, job.__name__)).catch_up()

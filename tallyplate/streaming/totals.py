@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.functions import add_seconds, slot_start
-from tallyplate.loyalty.points import STANDARD_RULE, PointsRule, points_earned
+from tallyplate.loyalty.points import points_earned
+from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
 from tallyplate.orders.lines import is_changed, timed
 from tallyplate.recipes.usage import portions
 from tallyplate.sources import KeyedTable

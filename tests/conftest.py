@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyplate.operators.joins import CATALOGUE_BYTES_SETTING
+from tallyplate.sources import files
 from tests import samples
 from tests.support import write_tables
 
@@ -78,3 +79,20 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def power_cut(monkeypatch):
+    """Make the next stored batch fail, either just before or just after it is marked finished."""
+    create_marker = files.create_marker
+
+    def arm(after_commit):
+        def fail_once(spark, path):
+            monkeypatch.setattr(files, "create_marker", create_marker)
+            if after_commit:
+                create_marker(spark, path)
+            raise OSError("power cut")
+
+        monkeypatch.setattr(files, "create_marker", fail_once)
+
+    return arm

@@ -1,7 +1,9 @@
 """Building folders of raw tables, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,6 +56,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan, with the details of every operator."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered=False) -> None:
     """Compare two bags, or sequences, of rows. Fractions may differ in their last digits."""
     actual, expected = list(actual), list(expected)
