@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.delivery import reports
-from tallyplate.functions import add_seconds, first_whole_number, parse_timestamp
-from tallyplate.operators import connected_components, daily_peaks, join_many_to_one
+from tallyplate.functions import add_seconds, first_whole_number, parse_timestamp, seconds_between
+from tallyplate.operators import (
+    connected_components,
+    daily_peaks,
+    join_many_to_one,
+    merge_intervals,
+)
 from tallyplate.sources import materialize
 
 # A ride this long outlasts every four-digit year, and its end still fits in a timestamp.
@@ -17,17 +22,34 @@ def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
 
     A ride lasts its reported whole minutes, and counts on every day that it reaches into.
     """
-    rides = reports.one_per_order(
-        runner_orders.where(reports.is_delivered()),
-        parse_timestamp(F.col("pickup_time")).alias("pickup_at"),
-        first_whole_number(F.col("duration")).alias("minutes"),
-    ).where(F.col("pickup_at").isNotNull() & (F.col("minutes") > 0))
-    seconds = F.least("minutes", F.lit(_ENDLESS_MINUTES)).cast("bigint") * 60
-    spans = rides.withColumn("arrival_at", add_seconds(F.col("pickup_at"), seconds))
-    peaks = daily_peaks(spans, "pickup_at", "arrival_at")
+    peaks = daily_peaks(_rides(runner_orders), "pickup_at", "arrival_at")
     return peaks.withColumnsRenamed({"day": "pickup_date", "starts": "rides"})
 
 
+def courier_utilisation(runner_orders: DataFrame) -> DataFrame:
+    """Per courier and day of pickup: `rides`, time with any order on board, and time without.
+
+    Overlapping rides count once toward `busy_minutes`. `idle_minutes` are the gaps between the
+    day's first pickup and its last arrival.
+    """
+    keys = ["runner_id", "pickup_date"]
+    # Pickups have whole seconds, which bounds a courier's day however many orders it has.
+    departures = (
+        _rides(runner_orders.where(F.col("runner_id").isNotNull()))
+        .groupBy("runner_id", "pickup_at")
+        .agg(F.max("arrival_at").alias("arrival_at"), F.count("*").alias("rides"))
+        .withColumn("pickup_date", F.to_date("pickup_at"))
+    )
+    outings = merge_intervals(departures, keys, "pickup_at", "arrival_at", "rides", gap_seconds=0)
+    busy = F.sum(seconds_between(F.col("pickup_at"), F.col("arrival_at")))
+    on_duty = seconds_between(F.min("pickup_at"), F.max("arrival_at"))
+    return outings.groupBy(*keys).agg(
+        F.sum("rides").alias("rides"),
+        (busy / 60).alias("busy_minutes"),
+        ((on_duty - busy) / 60).alias("idle_minutes"),
+    )
+
+
 def delivery_service_areas(customer_orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Group couriers who share customers, directly or through other couriers, into areas.
 
@@ -60,3 +82,14 @@ def delivery_service_areas(customer_orders: DataFrame, deliveries: DataFrame) ->
     return join_many_to_one(couriers, areas, "component").select(
         "runner_id", "area_id", "area_couriers", "area_customers"
     )
+
+
+def _rides(runner_orders: DataFrame) -> DataFrame:
+    """Each order with a readable pickup and a minute or more on the road, and its `arrival_at`."""
+    rides = reports.one_per_order(
+        runner_orders.where(reports.is_delivered()),
+        parse_timestamp(F.col("pickup_time")).alias("pickup_at"),
+        first_whole_number(F.col("duration")).alias("minutes"),
+    ).where(F.col("pickup_at").isNotNull() & (F.col("minutes") > 0))
+    seconds = F.least("minutes", F.lit(_ENDLESS_MINUTES)).cast("bigint") * 60
+    return rides.withColumn("arrival_at", add_seconds(F.col("pickup_at"), seconds))

@@ -97,6 +97,11 @@ def delivery_speed_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed.delivery_speed_as_written(Tables(spark, data_dir).runner_orders)
 
 
+def speed_by_hour_and_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How speed varies with the time of day and the length of the ride."""
+    return speed.speed_by_hour_and_distance(reports.trips(Tables(spark, data_dir).runner_orders))
+
+
 def courier_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each courier speeds up from month to month."""
     raw = Tables(spark, data_dir)
@@ -120,6 +125,11 @@ def peak_deliveries_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.peak_deliveries_under_way(Tables(spark, data_dir).runner_orders)
 
 
+def courier_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each working day each courier spends on the road, and how much waiting."""
+    return fleet.courier_utilisation(Tables(spark, data_dir).runner_orders)
+
+
 def delivery_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of couriers that have no customer in common with any other group."""
     raw = Tables(spark, data_dir)

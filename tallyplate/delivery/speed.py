@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.delivery import reports
-from tallyplate.functions import all_digits
+from tallyplate.functions import all_digits, hour_of_day
 from tallyplate.operators import cut_points, join_many_to_one
 from tallyplate.sources import materialize
 
@@ -39,6 +39,18 @@ def delivery_speed_as_written(runner_orders: DataFrame) -> DataFrame:
     return delivery_speed(deliveries)
 
 
+def speed_by_hour_and_distance(trips: DataFrame) -> DataFrame:
+    """The typical speed by hour of pickup and by distance, in bands from 0, 1, 2, 4 km and so on.
+
+    It is the geometric mean, which one mistyped measure moves far less than the plain mean.
+    """
+    band = F.when(F.col("km") >= 1, F.pow(F.lit(2), F.floor(F.log2("km")))).otherwise(0.0)
+    hour = hour_of_day(F.col("pickup_at"))
+    return trips.groupBy(hour.alias("pickup_hour"), band.alias("from_km")).agg(
+        F.count("*").alias("trips"), F.exp(F.avg(F.log("km_per_minute"))).alias("km_per_minute")
+    )
+
+
 def courier_speed_trend(trips: DataFrame) -> DataFrame:
     """Each courier's speed per month, and its ratio to that of their previous month at work."""
     month = F.trunc(F.to_date("pickup_at"), "month").alias("month_start")

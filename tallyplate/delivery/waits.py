@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplate.functions import hour_of_day, rounded_ratio, seconds_between
+from tallyplate.functions import hour_of_day, merge_group, rounded_ratio, seconds_between
 
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -44,13 +44,22 @@ def prep_time_relationship(orders: DataFrame, deliveries: DataFrame) -> DataFram
     )
 
 
-def approx_pickup_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """The median and tail waits per hour of ordering, each within 1 / `accuracy` in rank."""
-    quantiles = F.percentile_approx("wait_seconds", list(_QUANTILES.values()), accuracy)
+def approx_pickup_quantiles(lines: DataFrame, sketch_size: int = 4000) -> DataFrame:
+    """The median and tail waits per hour of ordering, each one a wait that really occurred.
+
+    They come from KLL sketches, whose error in rank is about 0.1% at the default size.
+    """
+    hour = hour_of_day(F.col("order_time")).alias("order_hour")
+    sketch = F.kll_sketch_agg_bigint("wait_seconds", sketch_size)
+    merged = F.kll_merge_agg_bigint("sketch", sketch_size)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(_QUANTILES.values())))
     hours = (
         lines.where(F.col("wait_seconds").isNotNull())
-        .groupBy(hour_of_day(F.col("order_time")).alias("order_hour"))
-        .agg(F.count("*").alias("items"), quantiles.alias("quantiles"))
+        .select(hour, merge_group(), "wait_seconds")
+        .groupBy("order_hour", "merge_group")
+        .agg(F.count("*").alias("items"), sketch.alias("sketch"))
+        .groupBy("order_hour")
+        .agg(F.sum("items").alias("items"), quantiles.alias("quantiles"))
     )
     named = [F.col("quantiles")[at].alias(name) for at, name in enumerate(_QUANTILES)]
     return hours.select("order_hour", "items", *named)

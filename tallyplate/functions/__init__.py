@@ -1,4 +1,4 @@
-"""Column expressions that turn hand-entered text into typed values. None of them can raise."""
+"""Column expressions, chiefly for turning hand-entered text into typed values without failing."""
 
 from tallyplate.functions.lists import (
     LIST_SEPARATOR,
@@ -9,6 +9,7 @@ from tallyplate.functions.lists import (
     verbatim_pieces,
 )
 from tallyplate.functions.numbers import rounded_ratio, total
+from tallyplate.functions.sketches import merge_group
 from tallyplate.functions.text import (
     NULL_TEXT,
     all_digits,
@@ -37,6 +38,7 @@ __all__ = [
     "hour_of_day",
     "id_list",
     "is_blank",
+    "merge_group",
     "parse_timestamp",
     "rounded_ratio",
     "seconds_between",

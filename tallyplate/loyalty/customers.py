@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyplate.functions import total
 from tallyplate.loyalty import items
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
 from tallyplate.operators import cut_points, join_many_to_one, repeat_rows, top_per_group

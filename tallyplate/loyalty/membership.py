@@ -3,7 +3,7 @@
 `member_days` are those of `items.member_days`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.loyalty import items
@@ -50,7 +50,9 @@ def membership_timeline(purchases: DataFrame, menu: DataFrame, member_days: Data
     )
 
 
-def membership_spend_change(member_days: DataFrame, members: DataFrame, days: int = 28) -> DataFrame:
+def membership_spend_change(
+    member_days: DataFrame, members: DataFrame, days: int = 28
+) -> DataFrame:
     """Members' visits and spend in the `days` before and from joining, by month of joining."""
     offset = F.datediff("order_date", "join_date")
     before, after = offset.between(-days, -1), offset.between(0, days - 1)
@@ -96,12 +98,39 @@ def member_cohort_retention(purchases: DataFrame, members: DataFrame) -> DataFra
     return cells.select("join_month", "months_since", "cohort_size", "active", retention)
 
 
+def return_visit_curve(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """The share of visits that another has followed within so many `days`, for members and others.
+
+    This is a Kaplan-Meier curve. A customer's last visit counts as `waiting` for as long as the
+    data reach, so that recent visits are not mistaken for customers who never came back.
+    """
+    visits = items.attributable(purchases).select("customer_id", "order_date").distinct()
+    next_visit = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    until = F.coalesce("next_visit", purchases.agg(F.max("order_date")).scalar())
+    gaps = (
+        visits.withColumn("next_visit", next_visit)
+        .join(members, "customer_id", "left")
+        .withColumn("days", F.datediff(until, "order_date").cast("bigint"))
+        .groupBy(F.coalesce(_is_member(), F.lit(False)).alias("is_member"), "days")
+        .agg(F.count("*").alias("ended"), F.count("next_visit").alias("returns"))
+    )
+    group = Window.partitionBy("is_member")
+    still_away = F.product(1 - F.col("returns") / F.col("waiting")).over(group.orderBy("days"))
+    return (
+        gaps.withColumn("waiting", F.sum("ended").over(group.orderBy(F.desc("days"))))
+        .select("is_member", "days", "waiting", "returns", (1 - still_away).alias("returned_share"))
+        .where(F.col("returns") > 0)
+    )
+
+
 def _is_member() -> Column:
     """Null where either date is missing, so that neither this test nor its negation passes."""
     return F.col("order_date") >= F.col("join_date")
 
 
-def _items_of_day(purchases: DataFrame, menu: DataFrame, days: DataFrame, pick: Column) -> DataFrame:
+def _items_of_day(
+    purchases: DataFrame, menu: DataFrame, days: DataFrame, pick: Column
+) -> DataFrame:
     """An as-of join that keeps ties: all items of the one day that is picked for each member."""
     picked = days.groupBy("customer_id").agg(pick.alias("picked_day"))
     bought = join_many_to_one(purchases, materialize(picked, "picked-days"), "customer_id")

@@ -26,6 +26,20 @@ def promotion_points(member_days: DataFrame, before: date = PROMOTION_CUTOFF) ->
     return days.groupBy("customer_id").agg(F.sum("points").alias("points"))
 
 
+def promotion_cost(member_days: DataFrame, rule: PointsRule = STANDARD_RULE) -> DataFrame:
+    """Members' points per month, split into the base rate and what each bonus adds to it.
+
+    The promotion is charged only with what the bonus products would not have earned anyway.
+    """
+    base = F.col("spent") * rule.rate
+    month = F.trunc("order_date", "month").alias("month_start")
+    return member_days.groupBy(month).agg(
+        total(base).alias("base_points"),
+        total(F.col("everyday_points") - base).alias("product_bonus"),
+        total(F.col("points") - F.col("everyday_points")).alias("promotion_bonus"),
+    )
+
+
 def points_ledger(member_days: DataFrame) -> DataFrame:
     """A statement per member: each day's points and the running `balance`."""
     days = items.attributable(member_days).fillna({"points": 0})

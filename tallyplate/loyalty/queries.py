@@ -82,6 +82,12 @@ def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.member_cohort_retention(raw.purchases, raw.members)
 
 
+def return_visit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon members and other customers come back, to time reminders by."""
+    raw = Tables(spark, data_dir)
+    return membership.return_visit_curve(raw.purchases, raw.members)
+
+
 def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's points under the everyday rule."""
     raw = Tables(spark, data_dir)
@@ -93,6 +99,11 @@ def promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.promotion_points(_member_days(Tables(spark, data_dir)))
 
 
+def promotion_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the points that members earn each month are owed to each bonus."""
+    return points.promotion_cost(_member_days(Tables(spark, data_dir)))
+
+
 def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's points day by day, with the running balance."""
     return points.points_ledger(_member_days(Tables(spark, data_dir)))

@@ -49,7 +49,8 @@ def fit_mean(examples: DataFrame, features: Sequence[Column], label: str) -> Col
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
     """Logistic regression of `label`. If one outcome never occurs, its smoothed share instead."""
     merged = materialize(examples.groupBy(*examples.columns).count(), "examples")
-    rows, positives = merged.agg(total("count"), total(F.when(F.col(label), F.col("count")))).first()
+    positive_count = F.when(F.col(label), F.col("count"))
+    rows, positives = merged.agg(total("count"), total(positive_count)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     estimator = LogisticRegression(weightCol="count", regParam=_PENALTY_ROWS / rows, tol=1e-4)

@@ -21,7 +21,8 @@ def forecast_ingredient_demand(
     Each topping follows its own straight trend through the last `history_days`. The weekly
     rhythm is learned from all toppings together, since a rare one shows too little of it.
     """
-    days = _calendar(materialize(daily_portions, "daily-portions"), start, horizon_days, history_days)
+    daily = materialize(daily_portions, "daily-portions")
+    days = _calendar(daily, start, horizon_days, history_days)
     day = F.datediff("order_date", F.lit(start))
     seen = F.when(day < 0, F.col("portions"))
     topping = Window.partitionBy("topping_name")

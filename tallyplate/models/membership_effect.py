@@ -24,8 +24,8 @@ def membership_causal_effect(
     """Extra spend per member in the `weeks` after the week of joining, by matched differences.
 
     There is a row per month in which such a week starts, and one with a null `join_month` for
-    all. `members` counts those who visited in or shortly before that week and whose following
-    weeks lie within the data; `matched_members` are those with someone to compare to, and the
+    all. `members` counts those who visited in or shortly before that week and whose weeks on
+    both sides lie within the data; `matched_members` are those with someone to compare to, and the
     means are over them. `extra_spend` is their change in spend less that of their matches. Its
     `standard_error` takes each customer and week as independent.
     """
@@ -33,23 +33,25 @@ def membership_causal_effect(
     matched = F.when(F.col("others") > 0, F.col("joiners"))
 
     def per_member(value: Column | str) -> Column:
-        return F.try_divide(F.sum(matched * value), F.sum(matched))
+        return F.try_divide(F.sum(F.try_multiply(matched, value)), F.sum(matched))
 
-    effect = F.col("joiners_change") - F.col("others_change")
-    # The matched differences scatter by the noise of both sides, within and between strata.
+    own_change = F.col("joiners_after") - F.col("joiners_before")
+    effect = own_change - (F.col("others_after") - F.col("others_before"))
+    # Members' differences scatter within and between strata, and those of one stratum all share
+    # the error in the mean of its other customers.
     squares = F.col("joiners_variance") + effect**2
-    reuse = (F.col("joiners") - 1) * F.try_divide(F.zeroifnull("others_variance"), "others")
-    variance = per_member(squares + reuse) - per_member(effect) ** 2
+    shared_error = F.zeroifnull(F.try_divide("others_variance", F.col("others") - 1))
+    variance = per_member(squares + (matched - 1) * shared_error) - per_member(effect) ** 2
     return (
         strata.where(F.col("joiners") > 0)
         .rollup(F.trunc("week", "month").alias("join_month"))
         .agg(
             F.sum("joiners").alias("members"),
             total(matched).alias("matched_members"),
-            per_member(F.col("joiners_before")).alias("member_spend_before"),
-            per_member(F.col("others_before")).alias("matched_spend_before"),
-            per_member(F.col("joiners_before") + F.col("joiners_change")).alias("member_spend_after"),
-            per_member(F.col("others_before") + F.col("others_change")).alias("matched_spend_after"),
+            per_member("joiners_before").alias("member_spend_before"),
+            per_member("others_before").alias("matched_spend_before"),
+            per_member("joiners_after").alias("member_spend_after"),
+            per_member("others_after").alias("matched_spend_after"),
             per_member(effect).alias("extra_spend"),
             F.sqrt(F.try_divide(F.abs(variance), F.sum(matched) - 1)).alias("standard_error"),
         )
@@ -68,14 +70,16 @@ def _customer_weeks(
         .join(members.withColumn("enrolled", F.lit(True)), "customer_id", "left")
         .withColumn("join_week", week_start(F.col("join_date"), _A_MONDAY))
     )
-    offset, end = F.col("offset"), F.date_add("week", 7 * weeks + 6)
+    offset = F.col("offset")
+    start, end = F.date_sub("week", 7 * weeks), F.date_add("week", 7 * weeks + 6)
     joins = F.col("join_week").eqNullSafe(F.col("week"))
     stays_out = F.isnull("enrolled") | (F.col("join_date") > end)
-    last_day = purchases.agg(F.max("order_date")).scalar()
+    span = F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    trade = purchases.agg(span).scalar()
     return (
         weekly.withColumn("offset", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
         .withColumn("week", F.date_sub("visit_week", offset * 7))
-        .where((joins | stays_out) & (end <= last_day))
+        .where((joins | stays_out) & (start >= trade["first"]) & (end <= trade["last"]))
         .groupBy("customer_id", "week", "first_week", joins.alias("joins"))
         .agg(
             total(F.when(offset < 0, F.col("visits"))).alias("visits_before"),
@@ -97,17 +101,18 @@ def _strata(customer_weeks: DataFrame) -> DataFrame:
         (F.col("first_week") == F.col("week")).alias("is_new"),
     ]
     change = F.col("after") - F.col("before")
-    joiner, other = F.col("joins"), ~F.col("joins")
-    return customer_weeks.groupBy(*profile).agg(
-        F.count_if(joiner).alias("joiners"),
-        F.avg(F.when(joiner, F.col("before"))).alias("joiners_before"),
-        F.avg(F.when(joiner, change)).alias("joiners_change"),
-        F.var_pop(F.when(joiner, change)).alias("joiners_variance"),
-        F.count_if(other).alias("others"),
-        F.avg(F.when(other, F.col("before"))).alias("others_before"),
-        F.avg(F.when(other, change)).alias("others_change"),
-        F.var_samp(F.when(other, change)).alias("others_variance"),
-    )
+
+    def figures(side: str, is_on_side: Column) -> list[Column]:
+        return [
+            F.count_if(is_on_side).alias(side),
+            F.avg(F.when(is_on_side, F.col("before"))).alias(f"{side}_before"),
+            F.avg(F.when(is_on_side, F.col("after"))).alias(f"{side}_after"),
+            F.var_pop(F.when(is_on_side, change)).alias(f"{side}_variance"),
+        ]
+
+    joins = F.col("joins")
+    strata = customer_weeks.groupBy(*profile)
+    return strata.agg(*figures("joiners", joins), *figures("others", ~joins))
 
 
 def _band(amount: Column) -> Column:

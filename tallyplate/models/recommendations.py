@@ -4,7 +4,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.loyalty import items
@@ -28,7 +28,8 @@ def recommend_products(
     toward each other one by the share of its buyers who bought that too, damped by the square
     root of the other's popularity. The highest summed pulls win; ties go to the lowest id.
     """
-    history = items.menu_items(items.attributable(purchases), menu).where(F.col("order_date") < cutoff)
+    past = items.attributable(purchases).where(F.col("order_date") < cutoff)
+    history = items.menu_items(past, menu)
     basket = F.sort_array(F.collect_set("product_id")).alias("basket")
     tastes = materialize(history.groupBy("customer_id").agg(basket), "tastes")
     pulls = materialize(_pulls(tastes), "product-pulls")
@@ -43,7 +44,7 @@ def recommend_products(
 def _pulls(tastes: DataFrame) -> DataFrame:
     """The `pull` from each `owned` product to each `product_id` that shares a buyer with it."""
 
-    def toward(source: str, target: str):
+    def toward(source: str, target: str) -> Column:
         pull = F.col("together") / F.col(f"count_{source}") / F.sqrt(f"count_{target}")
         return F.struct(
             F.col(f"item_{source}").alias("owned"),

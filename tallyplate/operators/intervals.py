@@ -1,5 +1,7 @@
 """Operators on time intervals: how many overlap, and which belong together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,19 +43,19 @@ def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def merge_intervals(
-    intervals: DataFrame, key: str, start: str, end: str, weight: str, gap_seconds: int
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, weight: str, gap_seconds: int
 ) -> DataFrame:
     """Merge each key's intervals wherever less than the gap lies between them, adding weights.
 
     A key's intervals are swept in one task, so reduce raw events to a few per day first.
     """
-    in_order = Window.partitionBy(key).orderBy(start, end)
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col(start) >= add_seconds(reach, gap_seconds), F.lit(True))
     return (
         intervals.withColumn("opens", opens)
         .withColumn("stretch", F.count_if("opens").over(in_order))
-        .groupBy(key, "stretch")
+        .groupBy(*keys, "stretch")
         .agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(weight).alias(weight))
         .drop("stretch")
     )

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyplate.operators.joins import join_catalogue
 from tallyplate.sources.scratch import materialize
 
 
@@ -51,7 +52,7 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int) -> DataFrame:
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
         if frequent.count() <= len(levels):
             return reduce(DataFrame.unionByName, levels)
-        growing = grown.join(frequent, "itemset", "left_semi")
+        growing = join_catalogue(grown, frequent, "itemset", "left_semi")
 
 
 def _add_one_item(growing: DataFrame) -> DataFrame:

@@ -47,24 +47,24 @@ def join_many_to_one(
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     settings = facts.sparkSession._jconf
     is_broadcast = _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
-    shares = {} if is_broadcast else hot_keys(facts, key)
-    if not shares:
+    hot = [] if is_broadcast else hot_keys(facts, key)
+    if not hot:
         return facts.join(lookup, key, how)
-    salts = _salt_count(F.col(key), shares, settings.numShufflePartitions())
+    salts = _salt_count(F.col(key), hot, settings.numShufflePartitions())
     # Unlike a random salt, the input partition is the same when a lost task runs again.
     dealt = facts.withColumn("salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "salt"], how).drop("salt")
 
 
-def hot_keys(facts: DataFrame, key: str) -> dict[Any, float]:
+def hot_keys(facts: DataFrame, key: str) -> list[tuple[Any, float]]:
     """The keys, null included, that would each fill a shuffle partition, and their share of rows.
 
     They are estimated from a sample of the key column. The estimate only picks the route that a
     row takes through a join, never whether it gets there.
     """
     if _estimated_bytes(facts) < _MIN_PROBED_BYTES:
-        return {}
+        return []
     partitions = facts.sparkSession._jconf.numShufflePartitions()
     most = min(max(partitions, _MIN_HOT_KEYS), _MAX_HOT_KEYS)
     counts = (
@@ -77,7 +77,7 @@ def hot_keys(facts: DataFrame, key: str) -> dict[Any, float]:
     heaviest = counts.orderBy(F.desc("hits")).take(most + 1)
     sampled = max((row.hits for row in heaviest), default=0)
     hot = (row for row in heaviest if not row.is_total and row.hits * most >= sampled)
-    return {row[key]: row.hits / sampled for row in hot}
+    return [(row[key], row.hits / sampled) for row in hot]
 
 
 def within_range_of(batch: DataFrame, key: str) -> Column:
@@ -127,11 +127,11 @@ def _look_up_by_join(rows: DataFrame, entries: DataFrame, column: str) -> DataFr
     return join_many_to_one(tagged.drop(column), values, "spelling", "left").select(*rows.columns)
 
 
-def _salt_count(key: Column, shares: dict[Any, float], partitions: int) -> Column:
+def _salt_count(key: Column, hot: list[tuple[Any, float]], partitions: int) -> Column:
     """Enough salts for each hot key that one holds a fraction of a partition; 1 for the others."""
     needed = [
-        F.when(key.eqNullSafe(value), math.ceil(share * partitions * _SALTS_PER_PARTITION))
-        for value, share in shares.items()
+        F.when(key.eqNullSafe(F.lit(value)), math.ceil(share * partitions * _SALTS_PER_PARTITION))
+        for value, share in hot
     ]
     return F.coalesce(*needed, F.lit(1))
 

@@ -42,7 +42,8 @@ def demand_subtotals(lines: DataFrame) -> DataFrame:
         "customers": lines.dropna(subset="customer_id").groupBy("customer_id").agg(slots),
     }
     # Starting from the bare total keeps that row even if there are no lines.
-    counts = lines.sparkSession.range(1, numPartitions=1).select(_cells_of(F.lit(0))[3].alias("cell"))
+    grand_total = _cells_of(F.lit(0))[_LEVELS.index("total")]
+    counts = lines.sparkSession.range(1, numPartitions=1).select(grand_total.alias("cell"))
     for figure, rows in appearances.items():
         patterns = rows.groupBy("slots").agg(F.count("*").alias(figure))
         cell = F.explode(F.array_distinct(F.flatten(F.transform("slots", _cells_of)))).alias("cell")

@@ -1,10 +1,14 @@
 """What `customer_orders` rows mean. Each row is one pizza, and identical rows each count."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.functions import is_blank
 
+PICKUP_DEADLINE = timedelta(minutes=45)
+
 
 def is_changed() -> Column:
     """Whether a line asks for any exclusion or extra, even one that cannot be read."""

@@ -1,11 +1,13 @@
-"""Counts of pizzas and orders. Pass all lines, or only the delivered ones, as the question needs."""
+"""Counts of pizzas and orders. Pass all lines or only the delivered ones, as the question asks."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.functions import is_blank
 from tallyplate.operators import join_catalogue
-from tallyplate.orders.lines import is_changed
+from tallyplate.orders.lines import PICKUP_DEADLINE, is_changed
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -46,6 +48,23 @@ def items_with_both_changes(lines: DataFrame) -> DataFrame:
     return lines.agg(F.sum(both.cast("bigint")).alias("items"))
 
 
+def order_funnel(
+    orders: DataFrame, dispatches: DataFrame, deadline: timedelta = PICKUP_DEADLINE
+) -> DataFrame:
+    """Per day, the `order_summaries` placed, dispatched, delivered and picked up in time."""
+    in_time = F.col("pickup_at") <= F.col("ordered_at") + F.lit(deadline)
+    return (
+        orders.join(dispatches, "order_id", "left")
+        .groupBy(F.to_date("ordered_at").alias("order_date"))
+        .agg(
+            F.count("*").alias("placed"),
+            F.count("delivered").alias("dispatched"),
+            F.count_if("delivered").alias("delivered"),
+            F.count_if(in_time).alias("picked_up_in_time"),
+        )
+    )
+
+
 def _count_either_way(lines: DataFrame, changed: Column) -> DataFrame:
     return lines.groupBy("customer_id").agg(
         F.count_if(changed).alias("changed"), F.count_if(~changed).alias("unchanged")

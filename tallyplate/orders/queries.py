@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.delivery.reports import delivered_lines
+from tallyplate.delivery.reports import delivered_lines, dispatches
 from tallyplate.orders import demand, metrics
+from tallyplate.orders.lines import order_summaries
 from tallyplate.sources import Tables, scratch_folder, store
 from tallyplate.sources.files import child
 
@@ -50,6 +51,12 @@ def delivered_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.items_with_both_changes(_delivered(Tables(spark, data_dir)))
 
 
+def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each day's orders were lost between being placed and a timely pickup."""
+    raw = Tables(spark, data_dir)
+    return metrics.order_funnel(order_summaries(raw.customer_orders), dispatches(raw.runner_orders))
+
+
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which hours pizzas are ordered."""
     return demand.volume_by_hour(Tables(spark, data_dir).customer_orders)

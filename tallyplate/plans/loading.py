@@ -46,7 +46,9 @@ def load_source_tables(
     return profiling.missing_values(for_each_name(spark, sources, load))
 
 
-def load_order_lines_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> Sorted:
+def load_order_lines_csv(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+) -> Sorted:
     """Load CSV exports of order lines, setting aside the raw text of records that do not parse."""
     records = read_csv(spark, csv_dir, SCHEMAS["customer_orders"])
     folder = child(output_dir or scratch_folder(spark, "csv-load"), "order_lines")
@@ -65,7 +67,9 @@ def clean_order_lines(
     return _clean(lines, ["exclusions", "extras"], folder)
 
 
-def clean_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one typed report per order, quarantine the faulty ones, and return both."""
     reports = validation.validate_reports(Tables(spark, data_dir).runner_orders)
     folder = child(output_dir or scratch_folder(spark, "cleaning"), "typed_deliveries")
@@ -77,7 +81,9 @@ def _clean(validated: DataFrame, raw_text: Sequence[str], folder: str) -> DataFr
     return stored.clean.unionByName(stored.quarantine.drop(*raw_text))
 
 
-def _store_sorted(rows: DataFrame, is_clean: Column, raw_text: Sequence[str], folder: str) -> Sorted:
+def _store_sorted(
+    rows: DataFrame, is_clean: Column, raw_text: Sequence[str], folder: str
+) -> Sorted:
     """Write the folders `outcome=clean` and `outcome=quarantine`; only the latter keeps raw text.
 
     One partitioned write parses the input once and replaces both folders together, even if one

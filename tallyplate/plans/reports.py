@@ -121,7 +121,9 @@ def ingredient_report(
             tickets.ingredient_lists(lines, recipes, names, toppings), F.length("ingredient_list")
         ),
         "order_labels": Result(tickets.order_labels(lines, names, toppings), F.length("label")),
-        "ingredient_usage": Result(usage.ingredient_usage(delivered, recipes, toppings), "portions"),
+        "ingredient_usage": Result(
+            usage.ingredient_usage(delivered, recipes, toppings), "portions"
+        ),
         "top_extra": Result(changes.most_requested(lines, toppings, "extras"), "times"),
         "top_exclusion": Result(changes.most_requested(lines, toppings, "exclusions"), "times"),
         "recipe_ingredients": Result(
@@ -131,7 +133,9 @@ def ingredient_report(
     return publish(spark, results, output_dir)
 
 
-def publish(spark: SparkSession, results: Mapping[str, Result], output_dir: str | None) -> DataFrame:
+def publish(
+    spark: SparkSession, results: Mapping[str, Result], output_dir: str | None
+) -> DataFrame:
     """Store each result and return its `row_count` and `control_total`, read back from storage.
 
     The totals are whole numbers unless one of the report's controls has fractions.

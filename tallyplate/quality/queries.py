@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.quality import audit, profiling
+from tallyplate.quality import audit, profiling, restatements
 from tallyplate.sources import Tables
 
 
@@ -14,3 +14,8 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_deliveries_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty deliveries per courier, drawn at random but repeatably, with their weights."""
     return audit.sample_deliveries(Tables(spark, data_dir).runner_orders)
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many figures of earlier reports the corrected rules restate, and by how much."""
+    return restatements.rule_change_impact(Tables(spark, data_dir))

@@ -6,15 +6,21 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyplate.functions import digit_pieces, id_list, is_blank, sorted_set_text, total
+from tallyplate.functions import (
+    digit_pieces,
+    id_list,
+    is_blank,
+    merge_group,
+    sorted_set_text,
+    total,
+)
 from tallyplate.operators import frequent_itemsets, join_catalogue, look_up_each
 from tallyplate.orders.lines import is_changed
-from tallyplate.recipes.catalogue import with_topping_name
+from tallyplate.recipes.catalogue import parsed_recipes, with_topping_name
 from tallyplate.sources import materialize
 
 # A frequent-items sketch that tracks m items is off by at most 3.5 / m of all rows.
 _SKETCH_ERROR_FACTOR = 3.5
-_SKETCHES_PER_MERGE = 256
 
 
 def most_requested(
@@ -46,6 +52,24 @@ def order_line_changes(lines: DataFrame, pizza_toppings: DataFrame) -> DataFrame
     )
 
 
+def recipe_exclusion_rates(
+    lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
+) -> DataFrame:
+    """For each topping in the recipe of an ordered pizza, the share of lines that leave it off."""
+    left_off = F.explode(F.array_distinct(digit_pieces(F.col("exclusions")))).alias("topping_id")
+    standard = F.explode(F.array_distinct(F.array_compact("recipe"))).alias("topping_id")
+    keys = ["pizza_id", "topping_id"]
+    excluded = lines.select("pizza_id", left_off).groupBy(*keys).agg(F.count("*").alias("excluded"))
+    ordered = lines.groupBy("pizza_id").agg(F.count("*").alias("lines"))
+    offered = join_catalogue(ordered, parsed_recipes(pizza_recipes), "pizza_id")
+    return (
+        join_catalogue(offered.select("*", standard), pizza_toppings, "topping_id", "left")
+        .join(excluded, keys, "left")
+        .select(*keys, "topping_name", "lines", F.zeroifnull("excluded").alias("excluded"))
+        .withColumn("exclusion_rate", F.col("excluded") / F.col("lines"))
+    )
+
+
 def topping_swaps(lines: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """For each excluded topping, the `lines` that add each other one, and their `share`.
 
@@ -101,13 +125,12 @@ def approx_frequent_customizations(
 
     None that is rarer than `min_share - tolerance` is returned, and `items` is off by less than
     half the tolerance. Each task keeps a sketch of fixed size, so the many rare combinations
-    are never shuffled. Sketches are merged in two steps, lest one task receive them all.
+    are never shuffled.
     """
     tracked = math.ceil(2 * _SKETCH_ERROR_FACTOR / tolerance)
     ids = [sorted_set_text(id_list(F.col(column))) for column in ("exclusions", "extras")]
     requests = lines.where(F.col("pizza_id").isNotNull() & is_changed()).select(
-        F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge_group"),
-        F.concat_ws("|", "pizza_id", *ids).alias("request"),
+        merge_group(), F.concat_ws("|", "pizza_id", *ids).alias("request")
     )
     with_an_id = "FILTER (WHERE NOT endswith(request, '||'))"
     sketches = (

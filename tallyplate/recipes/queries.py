@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.delivery.reports import delivered_lines
+from tallyplate.delivery.reports import delivered_lines, dispatches, reported_lines
 from tallyplate.recipes import catalogue, changes, tickets, usage
 from tallyplate.sources import Tables
 
@@ -31,6 +31,14 @@ def order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.order_line_changes(raw.customer_orders, raw.pizza_toppings)
 
 
+def recipe_exclusion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which standard toppings customers turn down on each pizza, as a hint to change its recipe."""
+    raw = Tables(spark, data_dir)
+    return changes.recipe_exclusion_rates(
+        raw.customer_orders, raw.pizza_recipes, raw.pizza_toppings
+    )
+
+
 def topping_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers ask for in place of a topping that they leave off."""
     raw = Tables(spark, data_dir)
@@ -88,3 +96,10 @@ def daily_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Tables(spark, data_dir)
     delivered = delivered_lines(raw.customer_orders, raw.runner_orders)
     return usage.daily_ingredient_usage(delivered, raw.pizza_recipes, raw.pizza_toppings)
+
+
+def wasted_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each ingredient went into orders that were dispatched but never delivered."""
+    raw = Tables(spark, data_dir)
+    lines = reported_lines(raw.customer_orders, dispatches(raw.runner_orders))
+    return usage.wasted_ingredients(lines, raw.pizza_recipes, raw.pizza_toppings)

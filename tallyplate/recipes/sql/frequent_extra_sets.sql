@@ -9,7 +9,8 @@ WITH RECURSIVE held AS (
     SELECT rn, list_append(ids, topping_id)
     FROM occurrences JOIN held USING (rn)
     WHERE len(ids) = 0 OR topping_id > ids[-1]
-    QUALIFY count(*) OVER (PARTITION BY ids, topping_id) >= (SELECT greatest(10, n / 200) FROM baskets)
+    QUALIFY count(*) OVER (PARTITION BY ids, topping_id)
+        >= (SELECT greatest(10, n / 200) FROM baskets)
 )
 SELECT array_to_string(ids, ', ') AS topping_ids, len(ids) AS set_size, count(*) AS lines,
        count(*) / (SELECT n FROM baskets) AS support

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT rn, string_agg(if(times > 1, times || 'x', '') || topping_name, ', ' ORDER BY topping_name)
+    SELECT rn,
+           string_agg(if(times > 1, times || 'x', '') || topping_name, ', ' ORDER BY topping_name)
                AS listing
     FROM (SELECT rn, topping_name, count(*) AS times FROM line_portions GROUP BY ALL)
     GROUP BY rn

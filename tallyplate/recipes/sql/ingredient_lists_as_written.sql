@@ -2,7 +2,8 @@ WITH standard AS (
     SELECT pizza_id, unnest(string_split(toppings, ', ')) AS piece
     FROM pizza_recipes WHERE toppings NOT IN ('', 'null')
 ), entries AS (
-    SELECT rn, NOT (has_exclusions AND list_contains(string_split(exclusions, ', '), piece)) AS kept,
+    SELECT rn,
+           NOT (has_exclusions AND list_contains(string_split(exclusions, ', '), piece)) AS kept,
            if(list_contains(string_split(extras, ', '), piece), '2x ', '') || topping_name AS entry
     FROM lines JOIN standard USING (pizza_id)
     LEFT JOIN pizza_toppings ON piece = topping_id::VARCHAR

@@ -10,7 +10,8 @@ WITH merged AS (
             WHERE list_contains(added_pieces, topping_id::VARCHAR)) AS added
     FROM merged
 )
-SELECT order_id, pizza_id, pizza_name, coalesce(off, '') AS exclusions, coalesce(added, '') AS extras,
+SELECT order_id, pizza_id, pizza_name,
+       coalesce(off, '') AS exclusions, coalesce(added, '') AS extras,
        pizza_name || concat(' - Exlude ' || nullif(off, ''), ' - Extra ' || nullif(added, ''))
            AS label
 FROM listed LEFT JOIN pizza_names USING (pizza_id)

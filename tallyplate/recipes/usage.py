@@ -7,7 +7,7 @@ Exclusions apply to the recipe only, so a topping that is both excluded and adde
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyplate.functions import digit_pieces
+from tallyplate.functions import digit_pieces, total
 from tallyplate.operators import join_catalogue
 from tallyplate.orders.lines import timed
 from tallyplate.recipes.catalogue import parsed_recipes, with_topping_name
@@ -54,7 +54,8 @@ def ingredient_usage(
     lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
     """Total portions per topping name, the most used first."""
-    return portions(lines, pizza_recipes, pizza_toppings).orderBy(F.desc("portions"), "topping_name")
+    used = portions(lines, pizza_recipes, pizza_toppings)
+    return used.orderBy(F.desc("portions"), "topping_name")
 
 
 def daily_ingredient_usage(
@@ -70,6 +71,19 @@ def daily_ingredient_usage(
     return daily.withColumn(f"portions_{days}d", F.sum("portions").over(trailing))
 
 
+def wasted_ingredients(
+    dispatched_lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
+) -> DataFrame:
+    """Per topping name, the portions in dispatched orders and those `wasted` on failed ones."""
+    lost = total(F.when(~F.col("delivered"), F.col("portions")))
+    return (
+        portions(dispatched_lines, pizza_recipes, pizza_toppings, "delivered")
+        .groupBy("topping_name")
+        .agg(F.sum("portions").alias("portions"), lost.alias("wasted"))
+        .withColumn("wasted_share", F.col("wasted") / F.col("portions"))
+    )
+
+
 def _count_requests(lines: DataFrame, *by: str) -> DataFrame:
     """Per pizza, count its lines, the lines that exclude each topping, and each extra."""
     parsed = lines.select(

@@ -46,7 +46,9 @@ WITH items AS (
     SELECT * FROM requests JOIN pizza_toppings USING (topping_id) WHERE topping_name IS NOT NULL
 ), recipe_entries AS (
     SELECT pizza_id, try_cast(piece AS BIGINT) AS topping_id
-    FROM (SELECT pizza_id, trim(unnest(string_split(toppings, ',')), ' ') AS piece FROM pizza_recipes)
+    FROM (
+        SELECT pizza_id, trim(unnest(string_split(toppings, ',')), ' ') AS piece FROM pizza_recipes
+    )
     WHERE regexp_full_match(piece, '[0-9]+')
 ), line_portions AS (
     SELECT rn, topping_name

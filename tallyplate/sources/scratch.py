@@ -28,7 +28,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize` for the length of a `with` block, so that a stream leaves nothing behind."""
+    """Like `materialize` for the length of a `with` block, so that streams leave no litter."""
     folder = files.TemporaryFolder(rows.sparkSession, _shared_folder(rows.sparkSession), label)
     try:
         yield store(rows, files.child(folder.path, "rows"))

@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     mismatches = _mismatches(spark.read.parquet(path).schema, SCHEMAS[name])
     if mismatches:
         raise SourceError(f"table {name} at {path}: {'; '.join(mismatches)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].fieldNames())
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -98,7 +98,7 @@ def _shift_changes(stored: DataFrame, spells: DataFrame, gap_seconds: int) -> Da
     """The merged shifts, and a removal for each stored one that no longer opens a shift."""
     pieces = stored.unionByName(spells)
     shifts = merge_intervals(
-        pieces, "runner_id", "first_pickup", "last_pickup", "deliveries", gap_seconds
+        pieces, ["runner_id"], "first_pickup", "last_pickup", "deliveries", gap_seconds
     )
     return (
         shifts.withColumn(REMOVED, F.lit(False))

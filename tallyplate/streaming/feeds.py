@@ -19,7 +19,8 @@ def watch(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files of one raw table as they land in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark would skip a file that was written a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyplate.delivery.reports import typed_columns
 from tallyplate.functions import seconds_between
 from tallyplate.operators.joins import join_many_to_one, within_range_of
-from tallyplate.orders.lines import timed
+from tallyplate.orders.lines import PICKUP_DEADLINE, timed
 from tallyplate.sources import BatchLog, KeyedTable, cached
 from tallyplate.sources.keyed_table import REMOVED
 from tallyplate.streaming.live_job import LiveJob
@@ -59,7 +59,7 @@ def overdue_orders(
     lines: DataFrame,
     runner_orders: DataFrame,
     output_dir: str,
-    deadline: timedelta = timedelta(minutes=45),
+    deadline: timedelta = PICKUP_DEADLINE,
 ) -> LiveJob:
     """Keep an alert for every order that has no readable pickup within `deadline` of its start.
 

@@ -44,8 +44,8 @@ WORKED = {
 }
 
 _BLANKS = [None, "", "null"]
-_ODD_PIECES = ["", " ", "null", "NULL", "x2", '"half"', "-1", "+2", "1.5", "1 2", "007", "\t3", "4\n"]
-_ODD_PIECES += ["٣", "9" * 19, "1" * 19, "0" * 20 + "2", "\\N"]
+_ODD_PIECES = ["", " ", "null", "NULL", "x2", '"half"', "-1", "+2", "1.5", "1 2"]
+_ODD_PIECES += ["007", "\t3", "4\n", "٣", "9" * 19, "1" * 19, "0" * 20 + "2", "\\N"]
 _ODD_PICKUPS = [
     *_BLANKS,
     "NULL",
@@ -75,7 +75,9 @@ def awkward(seed: int = 0) -> dict[str, list[tuple]]:
 def _restaurant(draw: random.Random) -> dict[str, list[tuple]]:
     names = ["sushi", "sushi", "Sushi", "sushi ", "café", "café", None, None, "", "～", "🍜"]
     prices = [10, 12, 5, None, 0, 7, 3, None, -2, 4, 4]
-    days = [None, *(date(2021, 1, 25) + timedelta(n) for n in (-60, -29, -28, -1, 0, 6, 7, 27, 28, 99))]
+    usual_join_date = date(2021, 1, 25)
+    boundaries = (-60, -29, -28, -1, 0, 6, 7, 27, 28, 99)
+    days = [None, *(usual_join_date + timedelta(offset) for offset in boundaries)]
     customers = [None, -5, 0, 2**62, *range(1, 40)]
     weights = [1 / (1 + rank) for rank in range(len(customers))]
     purchases = [
@@ -83,17 +85,18 @@ def _restaurant(draw: random.Random) -> dict[str, list[tuple]]:
         for customer in draw.choices(customers, weights, k=400)
     ]
     joiners = [*draw.sample(customers[1:], 25), 500]
+    join_dates = [*days, *[usual_join_date] * 9]
     return {
         "menu": [(product, *entry) for product, entry in enumerate(zip(names, prices))],
         "purchases": [*purchases, *draw.choices(purchases, k=80), (100, None, 7), (100, None, 7)],
-        "members": [(customer, draw.choice([*days, *[days[5]] * 9])) for customer in joiners]
+        "members": [(customer, draw.choice(join_dates)) for customer in joiners]
         + [(501, date(2022, 1, 1))],
     }
 
 
 def _kitchen() -> dict[str, list[tuple]]:
     toppings = ["Egg", "Egg", "Egg ", "2x Egg", "fig", "Salt, Smoked", "3-Seed", None, "～", "🌶"]
-    recipes = ["1, 2, 3", "3,5,5", "4, 4, 8, 77", "10, 9, 6, 7", "1", None, "", "null", "2, 02, x, "]
+    recipes = ["1, 2, 3", "3,5,5", "4, 4, 8, 77", "10, 9, 6, 7", "1", *_BLANKS, "2, 02, x, "]
     return {
         "pizza_toppings": [*enumerate(toppings, 1), (-1, "Minus"), (int("1" * 19), "Long")],
         "pizza_recipes": [*enumerate(recipes, 1), (11, "1, " + "9" * 19)],
@@ -122,7 +125,8 @@ def _orders(draw: random.Random) -> dict[str, list[tuple]]:
         placed = draw.choice(nights) + timedelta(minutes=15 * draw.randrange(32))
         customer = area * 10 + draw.randrange(8)
         for _ in range(draw.choice([0, 1, 1, 2, 3, 6])):
-            time = usually(placed, [None, placed + timedelta(seconds=0.7), placed - timedelta(hours=1)])
+            other_times = [None, placed + timedelta(seconds=0.7), placed - timedelta(hours=1)]
+            time = usually(placed, other_times)
             pizza = usually(draw.randint(1, 5), [None, 99, *range(6, 12)])
             line = (order, usually(customer, [None]), pizza, some_list(), some_list(), time)
             lines += [line] * draw.choice([1, 1, 1, 2])
@@ -137,6 +141,7 @@ def _orders(draw: random.Random) -> dict[str, list[tuple]]:
         reports += [report] * draw.choice([0, 1, 1, 1, 1, 2, 3])
     draw.shuffle(lines)
     draw.shuffle(reports)
-    signups = [None, date(2020, 10, 25), date(2020, 12, 31), *(date(2021, 3, n) for n in (7, 8, 14))]
+    signups = [None, date(2020, 10, 25), date(2020, 12, 31)]
+    signups += [date(2021, 3, day) for day in (7, 8, 14)]
     runners = [(runner, draw.choice(signups)) for runner in range(1, 36)]
     return {"customer_orders": lines, "runner_orders": reports, "runners": runners}

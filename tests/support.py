@@ -47,7 +47,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        stored = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(stored)).create_view(name)
     return connection
 
 

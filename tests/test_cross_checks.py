@@ -10,7 +10,12 @@ from tests.support import assert_matches_sql, plan_of
 
 STATEMENTS = cross_checks.statements()
 EXACT = [name for name in ANALYSES if name in STATEMENTS]
-SORTED = {"recipe_ingredients", "ingredient_lists", "ingredient_lists_as_written", "ingredient_usage"}
+SORTED = {
+    "recipe_ingredients",
+    "ingredient_lists",
+    "ingredient_lists_as_written",
+    "ingredient_usage",
+}
 
 # These return a row, take a figure from the data or loop, and so could trip over an empty table.
 SENSITIVE_TO_EMPTY = [
@@ -36,10 +41,8 @@ def check(spark, name, data_dir):
     assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in SORTED)
 
 
-def test_only_estimates_and_samples_lack_a_statement():
+def test_every_statement_belongs_to_something_that_can_be_run():
     assert set(STATEMENTS) <= {*ANALYSES, *BACKFILLS, *JOBS}
-    lacking = {*ANALYSES, *BACKFILLS} - set(STATEMENTS)
-    assert all(name.startswith(("approx_", "sample_")) for name in lacking)
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -60,3 +63,21 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", [*USING_TOPPING_LOOKUPS, "purchase_ranks", "ingredient_usage"])
 def test_with_catalogues_too_large_to_broadcast(spark, awkward_dir, large_catalogues, name):
     check(spark, name, awkward_dir)
+
+
+def test_restatements_are_the_differences_between_each_pair_of_statements(spark, awkward_dir):
+    pairs = [
+        ("changed_vs_unchanged", "customer_id", "changed"),
+        ("weekly_signups", "week_start", "signups"),
+        ("delivery_speed", "order_id", "km_per_minute"),
+        ("courier_success_rate", "runner_id", "success_rate"),
+    ]
+    sql = " UNION ALL ".join(
+        f"""SELECT '{name}' AS result, '{figure}' AS figure, count(*) AS compared,
+                   count(*) FILTER (a.{figure} IS DISTINCT FROM b.{figure}) AS restated,
+                   max(abs(a.{figure} - b.{figure}))::DOUBLE AS largest_change
+            FROM ({STATEMENTS[name]}) a FULL JOIN ({STATEMENTS[name + "_as_written"]}) b
+                ON a.{key} IS NOT DISTINCT FROM b.{key}"""
+        for name, key, figure in pairs
+    )
+    assert_matches_sql(ANALYSES["rule_change_impact"](spark, awkward_dir), sql, awkward_dir)

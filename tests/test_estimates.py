@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyplate import cross_checks
+from tallyplate.functions import sketches
 from tallyplate.orders import demand
 from tallyplate.quality import audit
 from tallyplate.recipes import changes
@@ -57,7 +58,8 @@ def test_wait_quantiles_are_real_waits_of_nearly_the_right_rank(spark, data_dir)
     for hour, items, *quantiles in estimates:
         assert items == len(waits[hour]) and quantiles == sorted(quantiles)
         for share, wait in zip((0.5, 0.9, 0.99), quantiles):
-            lowest, highest = math.floor((share - 0.002) * items), math.ceil((share + 0.002) * items)
+            lowest = math.floor((share - 0.002) * items)
+            highest = math.ceil((share + 0.002) * items)
             assert wait in waits[hour][max(lowest - 1, 0) : highest]
 
 
@@ -85,7 +87,7 @@ def test_frequent_customizations(spark, data_dir):
 def test_frequent_customizations_among_more_rare_ones_than_a_sketch_holds(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(changes, "_SKETCHES_PER_MERGE", 2)
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
     extras = [str(rare) for rare in range(1000, 150_000)]
     extras += [str(common) for common in range(30) for _ in range(10 * common)]
     random.Random(0).shuffle(extras)

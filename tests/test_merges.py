@@ -30,7 +30,8 @@ def test_balances_survive_a_stop_and_ignore_a_replay(spark, worked_dir, tmp_path
 
 def test_statuses_are_the_same_whichever_side_comes_first(spark, worked_dir, tmp_path):
     raw = Tables(spark, worked_dir)
-    lines, reports = raw.customer_orders.where("order_id <> 4"), raw.runner_orders.where("order_id < 5")
+    lines = raw.customer_orders.where("order_id <> 4")
+    reports = raw.runner_orders.where("order_id < 5")
     statuses = OrderStatuses(spark, str(tmp_path))
     assert statuses.merge_lines(lines.where("extras <=> ''"), 1)
     assert statuses.merge_reports(reports, 2)

@@ -83,7 +83,8 @@ def test_lapse_risk_ranks_and_is_calibrated_without_seeing_later_visits(spark, m
     assert ((result.risk - result.lapsed) ** 2).mean() <= 0.7 * result.lapsed.var(ddof=0)
 
     past = Tables(spark, medium_dir).purchases.where("order_date < '2021-05-01'")
-    assert np.allclose(frame_of(customers.predict_customer_lapse(past)).risk, result.risk, atol=1e-4)
+    again = frame_of(customers.predict_customer_lapse(past))
+    assert np.allclose(again.risk, result.risk, atol=1e-4)
 
 
 def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, medium_dir):
@@ -110,7 +111,8 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, medium_dir):
     bought = "SELECT DISTINCT customer_id, product_id, order_date < '2021-05-01' FROM dated_items"
     for customer, product, is_past in exact(medium_dir, bought):
         (before if is_past else after)[customer].add(product)
-    for customer, place, product in sorted(rows_of(MODELS["recommend_products"](spark, medium_dir))):
+    recommended = rows_of(MODELS["recommend_products"](spark, medium_dir))
+    for customer, place, product in sorted(recommended):
         picks[customer].append(product)
         assert place == len(picks[customer])
     known = sorted(set().union(*before.values()))
@@ -183,7 +185,8 @@ def test_the_membership_effect_is_recovered_although_keen_customers_join(
                 purchases.append((customer, day, 2))
     menu = [(1, "soup", 10), (2, "members' lunch", true_effect // 4)]
     data_dir = write_tables(tmp_path, purchases=purchases, members=members, menu=menu)
-    overall = MODELS["membership_causal_effect"](spark, data_dir).where("join_month IS NULL").first()
+    estimates = MODELS["membership_causal_effect"](spark, data_dir)
+    overall = estimates.where("join_month IS NULL").first()
     assert overall.matched_members >= 0.95 * overall.members > 400
     assert overall.member_spend_before == pytest.approx(overall.matched_spend_before, rel=0.03)
     assert 0.5 < overall.standard_error < 2

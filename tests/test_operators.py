@@ -38,9 +38,9 @@ def odd_keys(spark):
 
 
 def test_hot_keys_are_found_with_their_shares(spark):
-    shares = joins.hot_keys(skewed_facts(spark), "key")
+    shares = dict(joins.hot_keys(skewed_facts(spark), "key"))
     assert shares == pytest.approx({7: 1 / 3, None: 1 / 6}, abs=0.05)
-    assert joins.hot_keys(skewed_facts(spark), "id") == {}
+    assert joins.hot_keys(skewed_facts(spark), "id") == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -71,7 +71,7 @@ def test_looking_up_arrays_in_short_and_long_catalogues(spark, entries):
     catalogue = spark.range(entries).select("id", F.when(F.col("id") != 4, -F.col("id")))
     rows = spark.createDataFrame(list(enumerate(arrays)), "row int, keys array<bigint>")
     known = set(range(entries)) - {4}
-    expected = [(at, sorted(-key for key in keys if key in known)) for at, keys in enumerate(arrays)]
+    expected = enumerate(sorted(-key for key in keys if key in known) for keys in arrays)
     assert_same_rows(rows_of(operators.look_up_each(rows, catalogue, "keys")), expected)
 
 
@@ -128,7 +128,9 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 @pytest.fixture
 def baskets(spark):
     draw = random.Random(0)
-    rows = [(sorted(draw.sample(range(7), draw.randrange(7))), draw.randint(1, 3)) for _ in range(60)]
+    rows = [
+        (sorted(draw.sample(range(7), draw.randrange(7))), draw.randint(1, 3)) for _ in range(60)
+    ]
     return rows, spark.createDataFrame(rows, "basket array<bigint>, weight bigint")
 
 

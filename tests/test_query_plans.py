@@ -41,7 +41,7 @@ def test_only_the_needed_columns_are_read(plan, name, columns):
 
 
 def test_salting_a_join_does_not_stop_column_pruning(plan, monkeypatch):
-    monkeypatch.setattr(joins, "hot_keys", lambda facts, key: {7: 0.3})
+    monkeypatch.setattr(joins, "hot_keys", lambda facts, key: [(7, 0.3)])
     salted = plan("prep_time_by_order")
     assert "order_id, salt" in shuffle_keys(salted)
     assert columns_read(salted) == {"order_id", "order_time", "pickup_time"}

@@ -23,7 +23,8 @@ def test_columns_match_in_any_case_and_order(spark, tmp_path):
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"product_id": ["1"], "price": [3]}), tmp_path / "menu.parquet")
-    with pytest.raises(SourceError, match="product_id is string, not bigint.*product_name is missing"):
+    faults = "product_id is string, not bigint.*product_name is missing"
+    with pytest.raises(SourceError, match=faults):
         read_table(spark, str(tmp_path), "menu")
 
 
@@ -39,7 +40,7 @@ def test_csv_carries_any_text_and_time_unchanged(spark, tmp_path):
     texts = [None, "", *marks, *("".join(draw.choices(marks, k=n % 4 + 2)) for n in range(400))]
     texts += ['""', "x" * 100_000, "a\0b"]
     times = [None, "2021-03-14 02:30:00.000001", "1500-01-01 00:00:00"]
-    lines = [(at, None, 1, text, draw.choice(texts), times[at % 3]) for at, text in enumerate(texts)]
+    lines = [(n, None, 1, text, draw.choice(texts), times[n % 3]) for n, text in enumerate(texts)]
     original = Tables(spark, write_tables(tmp_path, customer_orders=lines)).customer_orders
     write_csv(original, str(tmp_path / "export"))
     loaded = read_csv(spark, str(tmp_path / "export"), original.schema)
@@ -48,7 +49,8 @@ def test_csv_carries_any_text_and_time_unchanged(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
     folder = scratch.scratch_folder(spark, "trial")
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+    shared = configured or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(shared) and folder != scratch.scratch_folder(spark, "trial")
 
 
@@ -74,8 +76,8 @@ def table(spark, tmp_path):
 
 def changes(spark, **values):
     """Rows like `k1=5`; a value of None removes its key."""
-    rows = ", ".join(f"({key[1:]}L, {value or 0}L, {value is None})" for key, value in values.items())
-    return spark.sql(f"VALUES {rows} AS changes(key, value, removed)")
+    rows = [f"({key[1:]}L, {value or 0}L, {value is None})" for key, value in values.items()]
+    return spark.sql(f"VALUES {', '.join(rows)} AS changes(key, value, removed)")
 
 
 def test_upserts_and_removals_across_snapshots(spark, table, monkeypatch):

@@ -59,7 +59,7 @@ def test_shuffled_arrivals_with_a_stop_on_either_side_of_a_commit(shop, power_cu
     assert_matches_sql(shop.catch_up(job), STATEMENTS[f"stream_{name}"], shop.data_dir)
 
 
-def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, small_dir, tmp_path):
+def test_a_replay_takes_several_batches_and_leaves_the_settings_alone(spark, small_dir, tmp_path):
     settings = spark.conf.getAll
     jobs.overdue_orders(jobs.replaying(spark, small_dir), str(tmp_path)).catch_up()
     assert len([*(tmp_path / "rows").iterdir()]) == 3

@@ -113,12 +113,15 @@ def test_preparation_line_is_null_only_where_undefined(spark, tmp_path, sizes, m
         for order, size in enumerate(sizes)
         for _ in range(size)
     ]
-    reports = [(order, 1, f"2021-01-01 12:{wait:02}:00", "", "") for order, wait in enumerate(minutes)]
+    reports = [
+        (order, 1, f"2021-01-01 12:{wait:02}:00", "", "") for order, wait in enumerate(minutes)
+    ]
     data_dir = write_tables(tmp_path, customer_orders=lines, runner_orders=reports)
     assert_same_rows(rows_of(ANALYSES["prep_time_relationship"](spark, data_dir)), [expected])
 
 
 def test_a_ride_of_absurd_length_stays_under_way(spark, tmp_path):
     reports = [(1, 1, "2021-01-01 12:00:00", "", "9" * 40), (2, 1, "2031-01-01 12:00:00", "", "5")]
-    peaks = ANALYSES["peak_deliveries_under_way"](spark, write_tables(tmp_path, runner_orders=reports))
-    assert dict(rows_of(peaks.select("pickup_date", "peak"))) == {january(1): 1, date(2031, 1, 1): 2}
+    data_dir = write_tables(tmp_path, runner_orders=reports)
+    peaks = ANALYSES["peak_deliveries_under_way"](spark, data_dir).select("pickup_date", "peak")
+    assert dict(rows_of(peaks)) == {january(1): 1, date(2031, 1, 1): 2}
