@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.functions import NULL_TEXT, first_number, parse_timestamp, seconds_between
-from tallyplate.operators import join_many_to_one
+from tallyplate.operators import having_key_in, join_many_to_one
 
 
 def is_delivered() -> Column:
@@ -58,8 +58,7 @@ def courier_trips(runner_orders: DataFrame) -> DataFrame:
 
 def delivered_lines(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """The order lines whose order was delivered."""
-    delivered = runner_orders.where(is_delivered()).select("order_id").distinct()
-    return join_many_to_one(customer_orders, delivered, "order_id", "left_semi")
+    return having_key_in(customer_orders, runner_orders.where(is_delivered()), "order_id")
 
 
 def reported_lines(customer_orders: DataFrame, typed_reports: DataFrame) -> DataFrame:

@@ -3,7 +3,13 @@
 from tallyplate.operators.components import connected_components
 from tallyplate.operators.intervals import daily_peaks, merge_intervals
 from tallyplate.operators.itemsets import co_occurrences, frequent_itemsets
-from tallyplate.operators.joins import join_catalogue, join_many_to_one, look_up_each
+from tallyplate.operators.joins import (
+    having_key_in,
+    join_catalogue,
+    join_many_to_one,
+    look_up_each,
+    within_range_of,
+)
 from tallyplate.operators.quantiles import cut_points
 from tallyplate.operators.ranking import number_rows, repeat_rows, top_per_group
 
@@ -13,6 +19,7 @@ __all__ = [
     "cut_points",
     "daily_peaks",
     "frequent_itemsets",
+    "having_key_in",
     "join_catalogue",
     "join_many_to_one",
     "look_up_each",
@@ -20,4 +27,5 @@ __all__ = [
     "number_rows",
     "repeat_rows",
     "top_per_group",
+    "within_range_of",
 ]

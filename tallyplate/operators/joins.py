@@ -2,13 +2,14 @@
 
 import json
 import math
-import re
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyplate.operators import planning
+
 CATALOGUE_BYTES_SETTING = "spark.tallyplate.maxCatalogueBytes"
 _DEFAULT_CATALOGUE_BYTES = 4 << 20
 
@@ -45,28 +46,33 @@ def join_many_to_one(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    settings = facts.sparkSession._jconf
-    is_broadcast = _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
-    hot = [] if is_broadcast else hot_keys(facts, key)
+    hot = [] if planning.is_broadcast(lookup) else hot_keys(facts, key)
     if not hot:
         return facts.join(lookup, key, how)
-    salts = _salt_count(F.col(key), hot, settings.numShufflePartitions())
+    salts = _salt_count(F.col(key), hot, planning.shuffle_partitions(facts))
     # Unlike a random salt, the input partition is the same when a lost task runs again.
     dealt = facts.withColumn("salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "salt"], how).drop("salt")
 
 
+def having_key_in(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The facts whose key occurs in another table, however often."""
+    keys = others.select(key)
+    if planning.is_broadcast(keys):
+        return facts.join(keys, key, "left_semi")
+    return join_many_to_one(facts, keys.distinct(), key, "left_semi")
+
+
 def hot_keys(facts: DataFrame, key: str) -> list[tuple[Any, float]]:
     """The keys, null included, that would each fill a shuffle partition, and their share of rows.
 
     They are estimated from a sample of the key column. The estimate only picks the route that a
     row takes through a join, never whether it gets there.
     """
-    if _estimated_bytes(facts) < _MIN_PROBED_BYTES:
+    if planning.estimated_bytes(facts) < _MIN_PROBED_BYTES:
         return []
-    partitions = facts.sparkSession._jconf.numShufflePartitions()
-    most = min(max(partitions, _MIN_HOT_KEYS), _MAX_HOT_KEYS)
+    most = min(max(planning.shuffle_partitions(facts), _MIN_HOT_KEYS), _MAX_HOT_KEYS)
     counts = (
         facts.select(key)
         .sample(_PROBE_FRACTION, seed=0)
@@ -105,16 +111,11 @@ def look_up_each(rows: DataFrame, catalogue: DataFrame, *columns: str) -> DataFr
     inline = F.map_from_entries(F.from_json(F.lit(as_text), ArrayType(entries.schema)))
     for column in columns:
         values = F.transform(column, lambda key: F.try_element_at(inline, key))
-        rows = rows.withColumn(column, F.sort_array(F.array_compact(values)))
+        known = F.sort_array(F.array_compact(values))
+        rows = rows.withColumn(column, F.when(F.size(column) == 0, F.array()).otherwise(known))
     return rows
 
 
-def shuffles(rows: DataFrame) -> bool:
-    """Whether Spark plans any shuffle for these rows, which would undo an earlier sort."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return re.search(r"\bExchange\b", plan) is not None
-
-
 def _look_up_by_join(rows: DataFrame, entries: DataFrame, column: str) -> DataFrame:
     tagged = rows.withColumn("spelling", F.to_json(column))
     keys = tagged.select("spelling", column).distinct()
@@ -139,9 +140,4 @@ def _salt_count(key: Column, hot: list[tuple[Any, float]], partitions: int) -> C
 def _is_small(catalogue: DataFrame) -> bool:
     """Whether a catalogue is within the size up to which every executor may hold a copy."""
     limit = catalogue.sparkSession.conf.get(CATALOGUE_BYTES_SETTING, str(_DEFAULT_CATALOGUE_BYTES))
-    return _estimated_bytes(catalogue) <= int(limit)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself goes by when it picks a join strategy."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return planning.estimated_bytes(catalogue) <= int(limit)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyplate.plans.concurrency import for_each_name
 from tallyplate.quality import profiling, validation
-from tallyplate.sources import SCHEMAS, Tables, read_table, scratch_folder
+from tallyplate.sources import SCHEMAS, Tables, read_table, scratch_folder, store
 from tallyplate.sources.csv_exports import BAD_RECORD, read_csv
 from tallyplate.sources.files import child, qualified
 from tallyplate.sources.tables import table_path
 
 
-class Sorted(NamedTuple):
+class Outcomes(NamedTuple):
     """The stored rows that passed validation, and those that were set aside."""
 
     clean: DataFrame
@@ -48,11 +48,11 @@ def load_source_tables(
 
 def load_order_lines_csv(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None
-) -> Sorted:
+) -> Outcomes:
     """Load CSV exports of order lines, setting aside the raw text of records that do not parse."""
     records = read_csv(spark, csv_dir, SCHEMAS["customer_orders"])
     folder = child(output_dir or scratch_folder(spark, "csv-load"), "order_lines")
-    return _store_sorted(records, F.isnull(BAD_RECORD), [BAD_RECORD], folder)
+    return _store_apart(records, F.isnull(BAD_RECORD), [BAD_RECORD], folder)
 
 
 def clean_order_lines(
@@ -77,13 +77,13 @@ def clean_deliveries(
 
 
 def _clean(validated: DataFrame, raw_text: Sequence[str], folder: str) -> DataFrame:
-    stored = _store_sorted(validated, F.isnull("problem"), raw_text, folder)
+    stored = _store_apart(validated, F.isnull("problem"), raw_text, folder)
     return stored.clean.unionByName(stored.quarantine.drop(*raw_text))
 
 
-def _store_sorted(
+def _store_apart(
     rows: DataFrame, is_clean: Column, raw_text: Sequence[str], folder: str
-) -> Sorted:
+) -> Outcomes:
     """Write the folders `outcome=clean` and `outcome=quarantine`; only the latter keeps raw text.
 
     One partitioned write parses the input once and replaces both folders together, even if one
@@ -91,11 +91,8 @@ def _store_sorted(
     """
     outcome = F.when(is_clean, "clean").otherwise("quarantine")
     evidence = {column: F.when(~is_clean, F.col(column)) for column in raw_text}
-    rows = rows.withColumns({"outcome": outcome, **evidence})
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy="outcome")
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return Sorted(
+    stored = store(rows.withColumns({"outcome": outcome, **evidence}), folder, ["outcome"])
+    return Outcomes(
         clean=stored.where(F.col("outcome") == "clean").drop("outcome", *raw_text),
         quarantine=stored.where(F.col("outcome") == "quarantine").drop("outcome"),
     )

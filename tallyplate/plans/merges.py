@@ -7,7 +7,7 @@ from tallyplate.delivery.reports import dispatches
 from tallyplate.functions import total
 from tallyplate.loyalty import items
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
-from tallyplate.operators.joins import within_range_of
+from tallyplate.operators import within_range_of
 from tallyplate.orders.lines import order_summaries
 from tallyplate.sources import KeyedTable
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.functions import LIST_SEPARATOR, digit_pieces, sorted_set_text, verbatim_pieces
 from tallyplate.operators import join_catalogue, look_up_each, number_rows
-from tallyplate.operators.joins import shuffles
+from tallyplate.operators.planning import shuffles
 from tallyplate.recipes.catalogue import named_toppings, parsed_recipes
 
 _LISTS = ("exclusions", "extras")

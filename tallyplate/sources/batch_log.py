@@ -1,18 +1,28 @@
 """Exactly-once appends to plain Parquet folders, for jobs that receive their input in batches."""
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyplate.sources import files
 
 
+class _Commit(NamedTuple):
+    """The parts of a marker file's name."""
+
+    version: str
+    batch_id: str
+    attempt: str
+
+
 class BatchLog:
     """A stored table that grows by whole batches, each stored at most once.
 
-    A batch is written to a folder of its own and then marked as finished by an empty file. Readers
-    open only marked folders. So a stopped write leaves the earlier rows readable, a restart writes
-    the same folder again, and a replay is recognised by its marker. There is one writer at a time.
+    Every attempt at a batch writes a new folder, and then creates an empty marker file that names
+    it. Readers open only marked folders. So a stopped write leaves the earlier rows readable, and
+    a replay is recognised by its marker. There is one writer at a time.
     """
 
     def __init__(
@@ -26,29 +36,35 @@ class BatchLog:
 
     def batch_ids(self) -> list[int]:
         """The finished batches in the order of writing; a batch's place here is its version."""
-        markers = files.list_names(self._spark, self._markers)
-        return [int(marker.partition(".batch=")[2]) for marker in markers]
+        return [int(commit.batch_id) for commit in self._commits()]
+
+    def folders(self) -> list[str]:
+        """Where the rows of each version lie."""
+        return [self._folder(commit) for commit in self._commits()]
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch. Returns False, having changed nothing, if it was stored before."""
         finished = self.batch_ids()
         if batch_id in finished:
             return False
-        version = len(finished)
-        rows.write.mode("overwrite").partitionBy(self._partition_by).parquet(self.folder(version))
-        marker = files.child(self._markers, f"{version:012d}.batch={batch_id}")
-        files.create_marker(self._spark, marker)
+        commit = _Commit(f"{len(finished):012d}", str(batch_id), uuid.uuid4().hex)
+        rows.write.partitionBy(self._partition_by).parquet(self._folder(commit))
+        files.create_marker(self._spark, files.child(self._markers, ".".join(commit)))
         return True
 
     def read(self, versions: range | None = None) -> DataFrame:
         """The rows of all finished batches, or of the given ones, each with its `version`."""
-        if versions is None:
-            versions = range(len(self.batch_ids()))
-        reader = self._spark.read.schema(f"{self._schema}, version bigint")
-        if versions:
+        folders = self.folders()
+        if versions is not None:
+            folders = [folders[version] for version in versions]
+        reader = self._spark.read.schema(f"{self._schema}, version bigint, attempt string")
+        if folders:
             reader = reader.option("basePath", self._rows)
-        return reader.parquet(*map(self.folder, versions))
+        return reader.parquet(*folders).drop("attempt")
+
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*name.split(".")) for name in files.list_names(self._spark, self._markers)]
 
-    def folder(self, version: int) -> str:
-        """Where the rows of one version lie."""
-        return files.child(self._rows, f"version={version}")
+    def _folder(self, commit: _Commit) -> str:
+        version, attempt = f"version={int(commit.version)}", f"attempt={commit.attempt}"
+        return files.child(self._rows, version, attempt)

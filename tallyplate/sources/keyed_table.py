@@ -82,7 +82,7 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders from before the last snapshot, which new readers no longer open."""
-        return [self._log.folder(version) for version in range(self._live_versions().start)]
+        return self._log.folders()[: self._live_versions().start]
 
     def _live_versions(self) -> range:
         count = len(self._log.batch_ids())

@@ -1,11 +1,16 @@
 """Raw Parquet tables, read against their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyplate.sources import files
 from tallyplate.sources.schemas import SCHEMAS
 
+# How the names of Spark's data files, markers and working folders begin.
+_WRITTEN_NAMES = ("part-", "_", ".spark-staging")
+
 
 class SourceError(ValueError):
     """A raw table is missing or does not have its declared columns."""
@@ -31,10 +36,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].fieldNames())
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as the Parquet table at `path`, replacing an earlier one, and read them back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as the Parquet table at `path`, replacing an earlier one, and read them back.
+
+    A path that holds anything but what such a write leaves behind is refused.
+    """
+    spark = rows.sparkSession
+    own_names = (*_WRITTEN_NAMES, *[f"{column}=" for column in partition_by])
+    foreign = [name for name in files.list_names(spark, path) if not name.startswith(own_names)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a stored result: it holds {foreign[0]}")
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(list(partition_by))
+    writer.parquet(path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Tables:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyplate.session import is_local
 from tallyplate.sources.files import child
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -43,7 +44,7 @@ class LiveJob:
             .foreachBatch(self._handle)
         )
         spark = self.updates.sparkSession
-        with _unless_set(spark, self._default_settings(spark)):
+        with _configured(spark, self._settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -56,22 +57,27 @@ class LiveJob:
             # Spark saves a batch's state only as the batch is read, even one that is stored.
             batch.write.format("noop").mode("append").save()
 
-    def _default_settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = dict(_STATE_ON_DISK) if self.state_per_order else {}
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        defaults = _STATE_ON_DISK if self.state_per_order else {}
+        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
         if is_local(spark):
             # State partitions are never coalesced, and each one commits files in every batch.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            cores = spark.sparkContext.defaultParallelism
+            settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
         return settings
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a query starts, which is when it takes its copy of them."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings only while a query starts, which is when it takes its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.delivery.reports import typed_columns
 from tallyplate.functions import seconds_between
-from tallyplate.operators.joins import join_many_to_one, within_range_of
+from tallyplate.operators import join_many_to_one, within_range_of
 from tallyplate.orders.lines import PICKUP_DEADLINE, timed
 from tallyplate.sources import BatchLog, KeyedTable, cached
 from tallyplate.sources.keyed_table import REMOVED

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyplate import operators
-from tallyplate.operators import joins
+from tallyplate.operators import joins, planning
 from tests.support import assert_same_rows, rows_of
 
 ROWS = 120_000
@@ -60,9 +60,9 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
 
 def test_a_catalogue_is_broadcast_only_up_to_the_limit(spark, configure, large_facts):
     facts, catalogue = skewed_facts(spark), odd_keys(spark)
-    assert not joins.shuffles(operators.join_catalogue(facts, catalogue, "key"))
+    assert not planning.shuffles(operators.join_catalogue(facts, catalogue, "key"))
     configure({joins.CATALOGUE_BYTES_SETTING: "1000"})
-    assert joins.shuffles(operators.join_catalogue(facts, catalogue, "key"))
+    assert planning.shuffles(operators.join_catalogue(facts, catalogue, "key"))
 
 
 @pytest.mark.parametrize("entries", [0, 10, 2000])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyplate.sources import KeyedTable, SourceError, Tables, read_table, scratch, staged
+from tallyplate.sources import KeyedTable, SourceError, Tables, read_table, scratch, staged, store
 from tallyplate.sources.csv_exports import BAD_RECORD, read_csv, write_csv
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -33,6 +33,14 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "members")
 
 
+def test_storing_refuses_a_folder_that_holds_other_files(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    for path in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
+            store(spark.range(1), str(path))
+    assert (tmp_path / "thesis.txt").read_text() == "the only copy"
+
+
 def test_csv_carries_any_text_and_time_unchanged(spark, tmp_path):
     # Made-up text built from everything that CSV gives a meaning to.
     marks = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "\\N", "#", "null", "﻿", "é🌶", "'"]
