@@ -11,9 +11,14 @@ from tallyplate.functions import hour_of_day, merge_group, rounded_ratio, second
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
-def pickup_minutes_by_courier(lines: DataFrame) -> DataFrame:
-    """Each courier's mean wait in minutes. The mean is over pizzas, so large orders weigh more."""
-    return lines.groupBy("runner_id").agg(_mean_minutes("wait_seconds"))
+def pickup_minutes_by_courier(lines: DataFrame, per_order: bool = False) -> DataFrame:
+    """Each courier's mean wait in minutes, over pizzas, so that large orders weigh more.
+
+    With `per_order`, the pizzas of an order that waited together count once.
+    """
+    waits = lines.select("order_id", "runner_id", "wait_seconds")
+    counted = waits.distinct() if per_order else waits
+    return counted.groupBy("runner_id").agg(_mean_minutes("wait_seconds"))
 
 
 def prep_time_by_order(lines: DataFrame) -> DataFrame:
@@ -36,11 +41,14 @@ def prep_time_relationship(orders: DataFrame, deliveries: DataFrame) -> DataFram
     minutes = seconds_between(F.col("ordered_at"), F.col("pickup_at")) / 60
     points = orders.join(deliveries, "order_id").select("items", minutes.alias("minutes")).dropna()
     spread = F.sqrt(F.regr_sxx("minutes", "items") * F.regr_syy("minutes", "items"))
+    correlation = F.try_divide(F.regr_sxy("minutes", "items"), spread)
+    # Merged partial variances of a constant can come out just above 0, so ranges are compared.
+    sizes_vary, waits_vary = (F.min(column) < F.max(column) for column in ("items", "minutes"))
     return points.agg(
         F.count("*").alias("orders"),
-        F.regr_slope("minutes", "items").alias("minutes_per_pizza"),
-        F.regr_intercept("minutes", "items").alias("base_minutes"),
-        F.try_divide(F.regr_sxy("minutes", "items"), spread).alias("correlation"),
+        F.when(sizes_vary, F.regr_slope("minutes", "items")).alias("minutes_per_pizza"),
+        F.when(sizes_vary, F.regr_intercept("minutes", "items")).alias("base_minutes"),
+        F.when(sizes_vary & waits_vary, correlation).alias("correlation"),
     )
 
 

@@ -1,7 +1,7 @@
 """Many-to-one joins that broadcast only what is known to be small and never pile up a hot key."""
 
 import json
-import math
+from collections import defaultdict
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +16,14 @@ _DEFAULT_CATALOGUE_BYTES = 4 << 20
 # Spark searches a map entry by entry, so a longer table is faster as a join.
 _MAX_INLINE_ENTRIES = 1000
 
+# One task copes with a table or a key that is too small to reach these.
 _MIN_PROBED_BYTES = 256 << 10
-_PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
+_PROBE_FRACTION = 0.01
+
+# Whatever the number of partitions, one row in 20 makes a key hot and one in 10,000 does not.
 _MIN_HOT_KEYS, _MAX_HOT_KEYS = 20, 10_000
-_SALTS_PER_PARTITION = 8
+_SALTS_PER_PARTITION = 4
 
 
 def join_catalogue(
@@ -89,7 +92,7 @@ def hot_keys(facts: DataFrame, key: str) -> list[tuple[Any, float]]:
 def within_range_of(batch: DataFrame, key: str) -> Column:
     """A filter for the stored rows that could join a batch, which Parquet answers per file.
 
-    Where keys grow with time, as order ids do, a recent batch so skips nearly all of history.
+    Where keys grow with time, as order ids do, this spares a recent batch most of history.
     """
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     return F.col(key).between(F.lit(lowest), F.lit(highest))
@@ -129,11 +132,17 @@ def _look_up_by_join(rows: DataFrame, entries: DataFrame, column: str) -> DataFr
 
 
 def _salt_count(key: Column, hot: list[tuple[Any, float]], partitions: int) -> Column:
-    """Enough salts for each hot key that one holds a fraction of a partition; 1 for the others."""
-    needed = [
-        F.when(key.eqNullSafe(F.lit(value)), math.ceil(share * partitions * _SALTS_PER_PARTITION))
-        for value, share in hot
-    ]
+    """Enough salts for each hot key that one holds a fraction of a partition; 1 for the others.
+
+    Counts are powers of two, so a row is tested against a few sets however many keys are hot.
+    """
+    tiers = defaultdict(list)
+    for value, share in hot:
+        tiers[2 ** int(share * partitions * _SALTS_PER_PARTITION).bit_length()].append(value)
+    needed = []
+    for salts, values in tiers.items():
+        is_listed = key.isin([F.lit(value) for value in values])
+        needed.append(F.when(is_listed | key.isNull() if None in values else is_listed, salts))
     return F.coalesce(*needed, F.lit(1))
 
 

@@ -46,9 +46,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors within a `with` block; lost blocks are recomputed."""
+    """Compute rows once and keep them, partitioned as they are, within a `with` block.
+
+    They stay on the executors with their lineage, so a lost block is computed again.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -40,11 +40,10 @@ def order_pickups(
             return False
         with cached(batch):
             earlier = log.read().where(within_range_of(batch, "order_id"))
-            with cached(_known_pickups(batch, earlier)) as pickups:
-                new_pickups = pickups.where("is_new").select(*_PICKUP, _kind("pickup"))
-                outcomes = _line_outcomes(batch, earlier, pickups, max_wait)
-                entries = outcomes.unionByName(new_pickups, allowMissingColumns=True)
-                return log.append(entries, batch_id)
+            pickups = _known_pickups(batch, earlier)
+            new_pickups = pickups.where("is_new").select(*_PICKUP, _kind("pickup"))
+            outcomes = _line_outcomes(batch, earlier, pickups, max_wait)
+            return log.append(outcomes.unionByName(new_pickups, allowMissingColumns=True), batch_id)
 
     def read() -> DataFrame:
         return _of_kind(log.read(), "match").drop("kind", "version")

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyplate.operators.joins import CATALOGUE_BYTES_SETTING
 from tallyplate.sources import files
 from tests import samples
 from tests.support import write_tables
@@ -15,6 +14,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -50,12 +50,6 @@ def large_facts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-@pytest.fixture
-def large_catalogues(configure, large_facts):
-    """Plan as if not even the menu could be broadcast."""
-    configure({CATALOGUE_BYTES_SETTING: "-1"})
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

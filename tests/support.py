@@ -1,9 +1,7 @@
 """Building folders of raw tables, and comparing results."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,9 +57,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """A result's physical plan, with the details of every operator."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered=False) -> None:

@@ -1,11 +1,14 @@
 """Every analysis that has an exact answer, against its plain SQL statement."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from tallyplate import cross_checks
-from tallyplate.registry import ANALYSES, BACKFILLS, JOBS
+from tallyplate.operators.joins import CATALOGUE_BYTES_SETTING
+from tallyplate.registry import ANALYSES, BACKFILLS, JOBS, QUERIES
 from tests.support import assert_matches_sql, plan_of
 
 STATEMENTS = cross_checks.statements()
@@ -32,37 +35,65 @@ SENSITIVE_TO_EMPTY = [
     "member_cohort_retention",
     "prep_time_relationship",
 ]
-USING_TOPPING_LOOKUPS = ["order_labels", "ingredient_lists", "ingredient_lists_as_written"]
+SENSITIVE_TO_CATALOGUE_SIZE = [
+    "order_labels",
+    "ingredient_lists",
+    "ingredient_lists_as_written",
+    "ingredient_usage",
+    "frequent_extra_sets",
+    "purchase_ranks",
+]
+
+# Settings that make Spark plan small tables the way it would plan large ones.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+PLANNING = {
+    "usual": {},
+    "large_facts": NO_BROADCASTS,
+    "large_catalogues": NO_BROADCASTS | {CATALOGUE_BYTES_SETTING: "-1"},
+}
 
 
-def check(spark, name, data_dir):
-    result = ANALYSES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in SORTED)
+class Case(NamedTuple):
+    name: str
+    tables: str
+    planning: str = "usual"
 
 
-def test_every_statement_belongs_to_something_that_can_be_run():
-    assert set(STATEMENTS) <= {*ANALYSES, *BACKFILLS, *JOBS}
+CASES = [
+    *(Case(name, "small_dir") for name in [*BACKFILLS, *EXACT]),
+    *(Case(name, "awkward_dir", "large_facts") for name in EXACT),
+    *(Case(name, "awkward_dir", "large_catalogues") for name in SENSITIVE_TO_CATALOGUE_SIZE),
+    *(Case(name, "empty_dir") for name in SENSITIVE_TO_EMPTY),
+]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_realistic_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def check(spark, case, data_dir):
+    for key, value in PLANNING[case.planning].items():
+        spark.conf.set(key, value)
+    result = QUERIES[case.name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[case.name], data_dir, ordered=case.name in SORTED)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_shuffled_joins(spark, awkward_dir, large_facts, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, run side by side, since on tables this small each uses one core."""
+    tests = [item for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        case: pool.submit(check, spark.newSession(), case, request.getfixturevalue(case.tables))
+        for case in (test.callspec.params["case"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_matches_its_statement(checks, case):
+    checks[case].result()
 
 
-@pytest.mark.parametrize("name", [*USING_TOPPING_LOOKUPS, "purchase_ranks", "ingredient_usage"])
-def test_with_catalogues_too_large_to_broadcast(spark, awkward_dir, large_catalogues, name):
-    check(spark, name, awkward_dir)
+def test_every_statement_belongs_to_something_that_can_be_run():
+    assert set(STATEMENTS) <= {*QUERIES, *JOBS}
 
 
 def test_restatements_are_the_differences_between_each_pair_of_statements(spark, awkward_dir):

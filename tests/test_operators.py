@@ -176,6 +176,6 @@ def test_daily_peaks_carry_over_midnight_and_exclude_ends(spark):
 
 def test_intervals_merge_below_the_gap_but_not_at_it(spark):
     spans = spans_frame(spark, [(0, 100), (5, 10), (109, 109), (109, 109), (119, 130)])
-    merged = operators.merge_intervals(spans, "key", "start", "end", "n", gap_seconds=600)
+    merged = operators.merge_intervals(spans, ["key"], "start", "end", "n", gap_seconds=600)
     expected = [(1, at_minute(0), at_minute(109), 4), (1, at_minute(119), at_minute(130), 1)]
     assert_same_rows(rows_of(merged), expected)

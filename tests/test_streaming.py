@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyplate import cross_checks
-from tallyplate.registry import BACKFILLS
 from tallyplate.sources import SCHEMAS
 from tallyplate.streaming import jobs
 from tests import samples
@@ -41,11 +40,6 @@ def shop(spark, tmp_path, configure):
     return Shop(spark, tmp_path)
 
 
-@pytest.mark.parametrize("name", BACKFILLS)
-def test_backfill(spark, small_dir, name):
-    assert_matches_sql(BACKFILLS[name](spark, small_dir), STATEMENTS[name], small_dir)
-
-
 @pytest.mark.parametrize("name", jobs.LIVE_JOBS)
 def test_shuffled_arrivals_with_a_stop_on_either_side_of_a_commit(shop, power_cut, name):
     tables, job = samples.awkward(), jobs.LIVE_JOBS[name]

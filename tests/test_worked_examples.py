@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tallyplate.delivery import couriers
+from tallyplate.delivery import couriers, reports, waits
 from tallyplate.loyalty import items, points
 from tallyplate.loyalty.rules import PointsRule
 from tallyplate.registry import ANALYSES
@@ -94,6 +94,13 @@ def test_another_points_rule_and_cutoff(spark, worked_dir):
     assert rows_of(earned) == [(1, 10 + 3 * 4 + 3 * 7 + 3 * 10 + 7)]
 
 
+def test_waits_can_be_averaged_per_order(spark, worked_dir):
+    raw = Tables(spark, worked_dir)
+    lines = reports.reported_lines(raw.customer_orders, reports.deliveries(raw.runner_orders))
+    means = waits.pickup_minutes_by_courier(lines, per_order=True)
+    assert_same_rows(rows_of(means), [(1, 15.5), (2, 9.0)])
+
+
 def test_weeks_can_start_on_any_day(spark, worked_dir):
     weeks = couriers.weekly_signups(Tables(spark, worked_dir).runners, anchor=january(4))
     assert_same_rows(rows_of(weeks), [(date(2020, 12, 28), 1), (january(4), 2)])
