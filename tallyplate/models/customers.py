@@ -43,13 +43,16 @@ def customer_segments(
     if latest is None:
         return customers.withColumn("segment", F.lit(0).cast("bigint"))
 
-    logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in customers.columns[1:]]
+    measures = ["days_since_visit", "visit_days", "total_spent"]
+    logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in measures]
     scales = customers.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, scales)]
-    points = customers.select("*", as_vector(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # Equal customers train as one weighted point, so the solver's many passes read far fewer rows.
+    points = customers.groupBy(measures).count().select("count", as_vector(scaled))
+    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01).fit(points)
     segment = F.col("prediction").cast("bigint").alias("segment")
-    return model.transform(points).select(*customers.columns, segment)
+    assigned = model.transform(customers.select("*", as_vector(scaled)))
+    return assigned.select(*customers.columns, segment)
 
 
 def _histories(purchases: DataFrame, dates: list[date], horizon_days: int) -> DataFrame:

@@ -30,10 +30,14 @@ def order_labels_as_written(
     Those reports skipped lines with null exclusions, matched only exactly spelt ids, and printed
     `Exlude`.
     """
-    pieces = [verbatim_pieces(F.col(column)).alias(column) for column in _LISTS]
-    kept = lines.where(F.col("exclusions").isNotNull()).select("order_id", "pizza_id", *pieces)
-    changes = kept.select("*", F.posexplode_outer(F.concat(*_LISTS)).alias("at", "piece"))
-    excluded, name = F.col("at") < F.size("exclusions"), F.col("topping_name")
+    excluded_pieces, added_pieces = (verbatim_pieces(F.col(column)) for column in _LISTS)
+    pieces = F.posexplode_outer(F.concat(excluded_pieces, added_pieces)).alias("at", "piece")
+    changes = (
+        lines.where(F.col("exclusions").isNotNull())
+        .withColumn("first_extra", F.size(excluded_pieces))
+        .select("order_id", "pizza_id", "first_extra", pieces)
+    )
+    excluded, name = F.col("at") < F.col("first_extra"), F.col("topping_name")
     merged = (
         join_catalogue(changes, _spelt_toppings(pizza_toppings), "piece", "left")
         .groupBy("order_id", "pizza_id")

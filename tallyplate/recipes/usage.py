@@ -95,9 +95,10 @@ def _count_requests(lines: DataFrame, *by: str) -> DataFrame:
     # Position 0 stands for the pizza itself; its exclusions and then its extras follow.
     requests = F.concat(F.array(F.lit(None).cast("bigint")), "excluded", "added")
     at = F.col("at")
-    kind = F.when(at == 0, _PIZZA).when(at <= F.size("excluded"), _EXCLUSION).otherwise(_EXTRA)
+    kind = F.when(at == 0, _PIZZA).when(at <= F.col("left_off"), _EXCLUSION).otherwise(_EXTRA)
     return (
-        parsed.select("*", F.posexplode(requests).alias("at", "topping_id"))
+        parsed.withColumn("left_off", F.size("excluded"))
+        .select(*by, "pizza_id", "left_off", F.posexplode(requests).alias("at", "topping_id"))
         .groupBy(*by, "pizza_id", kind.alias("kind"), "topping_id")
         .count()
     )

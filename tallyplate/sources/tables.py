@@ -22,10 +22,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table with exactly its declared columns, whose names match in any case.
+    """Check a raw table and read exactly its declared columns, in their declared order."""
+    check_table(spark, data_dir, name)
+    stored = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return stored.select(SCHEMAS[name].fieldNames())
 
-    Spark would fill a missing column with nulls and notice a wrong type only in mid-scan, so
-    the stored schema is checked first.
+
+def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise `SourceError` unless a raw table has its declared columns, named in any case.
+
+    Spark itself would fill a missing column with nulls, and notice a wrong type only in mid-scan.
     """
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
@@ -33,7 +39,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     mismatches = _mismatches(spark.read.parquet(path).schema, SCHEMAS[name])
     if mismatches:
         raise SourceError(f"table {name} at {path}: {'; '.join(mismatches)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].fieldNames())
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

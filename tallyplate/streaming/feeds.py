@@ -5,9 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyplate.sources import SCHEMAS, read_table, scratch_folder
-from tallyplate.sources.files import child
-from tallyplate.sources.tables import table_path
+from tallyplate.sources import SCHEMAS, SourceError, files, read_table, scratch_folder
+from tallyplate.sources.tables import check_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -15,13 +14,14 @@ MAX_FILES_PER_BATCH = 10_000
 _MIN_ROWS_PER_FILE = 25_000
 
 
-def watch(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """Stream the Parquet files of one raw table as they land in a folder."""
-    # By default Spark would skip a file that was written a week before the newest one.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+def watch(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Stream a raw table's files as they land in its folder, which may be empty so far."""
+    folder = table_path(data_dir, table)
+    if not files.is_folder(spark, folder):
+        raise SourceError(f"table {table} cannot be followed: {folder} is not a folder")
+    if any(not name.startswith(("_", ".")) for name in files.list_names(spark, folder)):
+        check_table(spark, data_dir, table)
+    return _stream(spark, folder, table, MAX_FILES_PER_BATCH)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
@@ -33,9 +33,9 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     rows = read_table(spark, data_dir, table)
     folder, file_count = table_path(data_dir, table), len(rows.inputFiles())
     if file_count < batches:
-        folder = child(scratch_folder(spark, "replay"), table)
+        folder = files.child(scratch_folder(spark, "replay"), table)
         file_count = _cut_into_files(rows, folder, batches)
-    return watch(spark, folder, table, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))
+    return _stream(spark, folder, table, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -54,6 +54,12 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
+def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+    # By default Spark would skip a file that was written a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+
+
 def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> int:
     spark = rows.sparkSession
     per_batch = max(math.ceil(rows.count() / batches), 1)

@@ -1,12 +1,12 @@
 """The live jobs with their standard settings, wired to the raw tables of a folder."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyplate.sources import Tables
-from tallyplate.sources.tables import table_path
 from tallyplate.streaming import couriers, feeds, pickups, totals
 from tallyplate.streaming.live_job import LiveJob
 
@@ -20,16 +20,12 @@ class Sources(NamedTuple):
 
 def following(spark: SparkSession, data_dir: str) -> Sources:
     """Sources that take up each file as it lands in the folder of its table."""
-
-    def stream(table: str) -> DataFrame:
-        return feeds.watch(spark, table_path(data_dir, table), table)
-
-    return Sources(stream, Tables(spark, data_dir))
+    return Sources(partial(feeds.watch, spark, data_dir), Tables(spark, data_dir))
 
 
 def replaying(spark: SparkSession, data_dir: str) -> Sources:
     """Sources that play back the tables as they are now, over several batches."""
-    return Sources(lambda table: feeds.replay(spark, data_dir, table), Tables(spark, data_dir))
+    return Sources(partial(feeds.replay, spark, data_dir), Tables(spark, data_dir))
 
 
 def hourly_volume(sources: Sources, output_dir: str) -> LiveJob:

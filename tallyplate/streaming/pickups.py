@@ -1,6 +1,6 @@
 """Live jobs that bring a stream of order lines together with a stream of courier reports."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +62,9 @@ def overdue_orders(
 ) -> LiveJob:
     """Keep an alert for every order that has no readable pickup within `deadline` of its start.
 
-    Both streams fold into one small summary per order. Whenever that changes the order is judged
-    again, so a late report withdraws an alert and a late, earlier line can raise one.
+    Both streams fold into one small summary per order. Whenever that changes the order is checked
+    again, so a late report withdraws an alert and a late, earlier line can raise one. The stored
+    verdicts depend on no clock; `alerts_due` hides those whose order still has time.
     """
     schema = "order_id bigint, ordered_at timestamp_ntz, runner_id bigint, reason string"
     table = KeyedTable(lines.sparkSession, output_dir, schema, ["order_id"])
@@ -91,6 +92,14 @@ def overdue_orders(
     return LiveJob(verdicts, table.upsert, table.read, output_dir, state_per_order=True)
 
 
+def alerts_due(
+    alerts: DataFrame, now: datetime, deadline: timedelta = PICKUP_DEADLINE
+) -> DataFrame:
+    """The alerts to act on at a local time: all but unreported orders whose deadline lies ahead."""
+    has_time = F.col("ordered_at") + F.lit(deadline) >= F.lit(now.isoformat()).cast("timestamp_ntz")
+    return alerts.where(~(has_time & (F.col("reason") == "no_report")))
+
+
 def _known_pickups(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """One pickup per order so far, and whether it `is_new` in this batch."""
     return (

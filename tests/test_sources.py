@@ -21,6 +21,12 @@ def test_columns_match_in_any_case_and_order(spark, tmp_path):
     assert (names.columns, rows_of(names)) == (["pizza_id", "pizza_name"], [(1, "Garden")])
 
 
+def test_a_table_may_be_partitioned_by_date(spark, worked_dir, tmp_path):
+    purchases = Tables(spark, worked_dir).purchases
+    purchases.write.partitionBy("order_date").parquet(str(tmp_path / "purchases.parquet"))
+    assert_same_rows(rows_of(Tables(spark, str(tmp_path)).purchases), rows_of(purchases))
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"product_id": ["1"], "price": [3]}), tmp_path / "menu.parquet")
     faults = "product_id is string, not bigint.*product_name is missing"

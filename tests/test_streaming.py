@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyplate import cross_checks
-from tallyplate.sources import SCHEMAS
-from tallyplate.streaming import jobs
+from tallyplate.sources import SCHEMAS, SourceError
+from tallyplate.streaming import jobs, pickups
 from tests import samples
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
 
@@ -88,3 +88,25 @@ def test_an_alert_is_withdrawn_by_a_late_report_and_raised_again_by_an_earlier_l
     assert reasons() == []
     shop.land(customer_orders=[line(1, "09:59")])
     assert reasons() == ["late"]
+
+
+def test_an_unreported_order_is_due_only_after_its_deadline(shop):
+    lines = [line(1, "10:00"), line(2, "10:01"), line(3, "10:40")]
+    shop.land(customer_orders=lines, runner_orders=[(3, 1, "null", "null", "null")])
+    due = pickups.alerts_due(shop.catch_up(jobs.overdue_orders), datetime(2021, 1, 1, 10, 46))
+    assert dict(rows_of(due.select("order_id", "reason"))) == {1: "no_report", 3: "failed"}
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, shop, monkeypatch):
+    monkeypatch.delattr(jobs.feeds, "_cut_into_files")
+    for order in range(7):
+        shop.land(customer_orders=[line(order, "10:30")])
+    counts = jobs.hourly_volume(jobs.replaying(spark, shop.data_dir), shop.output_dir).catch_up()
+    assert rows_of(counts) == [(datetime(2021, 1, 1, 10), 7, 0)]
+
+
+def test_files_without_a_declared_column_are_not_followed(shop):
+    lines = arrow_table("customer_orders", [line(1, "10:00")]).drop_columns("extras")
+    pq.write_table(lines, f"{shop.data_dir}/customer_orders.parquet/0.parquet")
+    with pytest.raises(SourceError, match="extras is missing"):
+        shop.catch_up(jobs.hourly_volume)
