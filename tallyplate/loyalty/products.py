@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyplate.functions import total
 from tallyplate.loyalty import items
 from tallyplate.operators import co_occurrences, top_per_group
+from tallyplate.sources import materialize
 
 
 def best_seller_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -53,6 +54,7 @@ def product_affinity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         .groupBy("basket")
         .agg(F.count("*").alias("weight"))
     )
+    baskets = materialize(baskets, "baskets")
     all_visits = baskets.agg(total("weight")).scalar()
     columns = ["product_a", "product_b", "visits_both", "visits_a", "visits_b"]
     pairs = co_occurrences(baskets).toDF(*columns).where(F.col("product_a") < F.col("product_b"))

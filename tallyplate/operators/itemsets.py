@@ -14,14 +14,17 @@ from tallyplate.operators.joins import join_catalogue
 from tallyplate.sources.scratch import materialize
 
 
-def co_occurrences(baskets: DataFrame) -> DataFrame:
+def co_occurrences(baskets: DataFrame, long_basket: int = 1000) -> DataFrame:
     """The summed weight, `together`, of the baskets that hold `item_a` and `item_b` >= `item_a`.
 
     An item paired with itself gives its own count, which each pair carries as `count_a` and
     `count_b`. Pairs are summed within each task as they are made, so only one partial count per
-    pair of items is ever shuffled.
+    pair of items is ever shuffled. A very long basket is dealt out over the cluster item by item.
     """
-    firsts = baskets.select("basket", "weight", F.posexplode("basket").alias("at", "item_a"))
+    items = baskets.select("basket", "weight", F.posexplode("basket").alias("at", "item_a"))
+    is_long = F.size("basket") > long_basket
+    dealt = items.where(is_long).repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+    firsts = items.where(~is_long).unionByName(dealt)
     partners = F.slice("basket", F.col("at") + 1, F.size("basket"))
     own_count = F.max(F.when(F.col("item_a") == F.col("item_b"), F.col("together")))
     return (

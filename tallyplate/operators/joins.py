@@ -17,13 +17,13 @@ _DEFAULT_CATALOGUE_BYTES = 4 << 20
 _MAX_INLINE_ENTRIES = 1000
 
 # One task copes with a table or a key that is too small to reach these.
-_MIN_PROBED_BYTES = 256 << 10
+_MIN_PROBED_BYTES = 32 << 10
 _MIN_PROBE_HITS = 20
 _PROBE_FRACTION = 0.01
 
 # Whatever the number of partitions, one row in 20 makes a key hot and one in 10,000 does not.
 _MIN_HOT_KEYS, _MAX_HOT_KEYS = 20, 10_000
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 8
 
 
 def join_catalogue(
@@ -53,8 +53,7 @@ def join_many_to_one(
     if not hot:
         return facts.join(lookup, key, how)
     salts = _salt_count(F.col(key), hot, planning.shuffle_partitions(facts))
-    # Unlike a random salt, the input partition is the same when a lost task runs again.
-    dealt = facts.withColumn("salt", F.spark_partition_id() % salts)
+    dealt = facts.withColumn("salt", F.pmod(F.hash(planning.origin(facts)), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "salt"], how).drop("salt")
 

@@ -2,7 +2,10 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_LOG2_RUN_LENGTH = 6
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,5 +25,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def shuffles(rows: DataFrame) -> bool:
     """Whether computing the rows takes any shuffle, which would undo an earlier sort."""
+    return _has_step(rows, "Exchange")
+
+
+def origin(rows: DataFrame) -> Column:
+    """A number that tells equal rows apart by where they were read, for dealing them out.
+
+    Unlike a random number it is the same when a lost task runs again, so no row is then sent
+    twice or not at all. Files yield their rows in a fixed order, which allows a number per short
+    run of rows. Of other sources only the partition is certain.
+    """
+    if _has_step(rows, "Exchange|ExistingRDD") or not _has_step(rows, "FileScan"):
+        return F.spark_partition_id()
+    return F.shiftright(F.monotonically_increasing_id(), _LOG2_RUN_LENGTH)
+
+
+def _has_step(rows: DataFrame, names: str) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    return re.search(r"\bExchange\b", plan) is not None
+    return re.search(rf"\b({names})\b", plan) is not None

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyplate.operators import planning
 from tallyplate.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
@@ -44,10 +45,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
 
     The rows are sorted in ranges, and each range starts counting where the ones before it end.
     Range bounds are sampled anew on every evaluation, so the sorted rows are checkpointed
-    before they are counted. Equal rows from different input partitions may fall in different
-    ranges, which spreads a large group of copies.
+    before they are counted. Equal rows are ordered by where they were read, which spreads a large
+    group of copies over several ranges.
     """
-    ranged = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin")
+    ranged = rows.withColumn("origin", planning.origin(rows)).orderBy(*order, "origin")
     ranged = checkpoint(ranged.drop("origin"))
     sizes = dict(ranged.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)

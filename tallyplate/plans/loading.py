@@ -11,7 +11,7 @@ from tallyplate.quality import profiling, validation
 from tallyplate.sources import SCHEMAS, Tables, read_table, scratch_folder, store
 from tallyplate.sources.csv_exports import BAD_RECORD, read_csv
 from tallyplate.sources.files import child, qualified
-from tallyplate.sources.tables import table_path
+from tallyplate.sources.tables import check_replaceable, table_path
 
 
 class Outcomes(NamedTuple):
@@ -40,6 +40,7 @@ def load_source_tables(
 
     def load(name: str) -> DataFrame:
         table, path = f"{database}.{name}", table_path(folder, name)
+        check_replaceable(spark, path)
         sources[name].write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
         return spark.table(table)
 

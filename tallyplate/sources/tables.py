@@ -42,18 +42,20 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as the Parquet table at `path`, replacing an earlier one, and read them back.
-
-    A path that holds anything but what such a write leaves behind is refused.
-    """
+    """Write rows as the Parquet table at `path`, replacing an earlier one, and read them back."""
     spark = rows.sparkSession
+    check_replaceable(spark, path, partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(list(partition_by))
+    writer.parquet(path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse a path that holds anything but what an earlier write of a table leaves behind."""
     own_names = (*_WRITTEN_NAMES, *[f"{column}=" for column in partition_by])
     foreign = [name for name in files.list_names(spark, path) if not name.startswith(own_names)]
     if foreign:
         raise FileExistsError(f"{path} is not a stored result: it holds {foreign[0]}")
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(list(partition_by))
-    writer.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Tables:

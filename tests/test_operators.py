@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyplate import operators
 from tallyplate.operators import joins, planning
+from tallyplate.sources import store
 from tests.support import assert_same_rows, rows_of
 
 ROWS = 120_000
@@ -53,6 +54,17 @@ def test_salted_join_equals_a_plain_one_but_is_balanced(spark, fixed_partitions,
     assert largest_share(salted) < 0.2 < 0.33 < largest_share(plain)
 
 
+def test_a_hot_key_is_spread_even_if_it_lies_in_one_file(spark, fixed_partitions, tmp_path):
+    facts = store(skewed_facts(spark).coalesce(1), str(tmp_path))
+    assert largest_share(operators.join_many_to_one(facts, odd_keys(spark), "key", "left")) < 0.15
+    assert largest_share(operators.number_rows(facts, [F.asc("key")], "n")) < 0.15
+
+
+def test_shuffled_rows_are_told_apart_by_partition_only(spark, tmp_path):
+    shuffled = store(spark.range(10_000), str(tmp_path)).repartition(3)
+    assert shuffled.select(planning.origin(shuffled)).distinct().count() == 3
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         operators.join_many_to_one(skewed_facts(spark), odd_keys(spark), "key", "full")
@@ -138,14 +150,15 @@ def weight_of(rows, *items):
     return sum(weight for basket, weight in rows if set(items) <= set(basket))
 
 
-def test_co_occurrences(baskets):
+@pytest.mark.parametrize("long_basket", [3, 1000])
+def test_co_occurrences(baskets, long_basket):
     rows, frame = baskets
     expected = [
         (a, b, weight_of(rows, a, b), weight_of(rows, a), weight_of(rows, b))
         for a in range(7)
         for b in range(a, 7)
     ]
-    assert_same_rows(rows_of(operators.co_occurrences(frame)), expected)
+    assert_same_rows(rows_of(operators.co_occurrences(frame, long_basket)), expected)
 
 
 def test_frequent_itemsets_survive_a_basket_with_countless_subsets(spark, baskets):
