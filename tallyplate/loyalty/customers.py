@@ -1,4 +1,7 @@
-"""What each customer spends, when they come and what they like."""
+"""What each customer spends, when they come and what they like.
+
+`sales` are `items.priced` rows or, where those have been summed already, `items.customer_days`.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +12,9 @@ from tallyplate.operators import cut_points, join_many_to_one, repeat_rows, top_
 from tallyplate.sources import materialize
 
 
-def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def customer_spend(sales: DataFrame) -> DataFrame:
     """`total_spent` per customer at menu prices; null if none of their items has a price."""
-    by_customer = items.menu_items(purchases, menu).groupBy("customer_id")
-    return by_customer.agg(F.sum("price").alias("total_spent"))
+    return sales.groupBy("customer_id").agg(F.sum("spent").alias("total_spent"))
 
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:
@@ -20,10 +22,10 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_days"))
 
 
-def first_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def first_purchases(purchases: DataFrame, menu: DataFrame, sales: DataFrame) -> DataFrame:
     """Every menu item of each customer's first day. Undated items count as the last day."""
-    by_customer = items.menu_items(purchases, menu).groupBy("customer_id")
-    first_days = materialize(by_customer.agg(F.min("order_date").alias("first_day")), "first-days")
+    first_days = sales.groupBy("customer_id").agg(F.min("order_date").alias("first_day"))
+    first_days = materialize(first_days, "first-days")
     # Items without a customer count as one customer's, whose null id no join would match.
     anonymous = first_days.where(F.isnull("customer_id")).select("first_day").scalar()
     first_day = F.when(F.isnull("customer_id"), anonymous).otherwise(F.col("first_day"))

@@ -23,31 +23,38 @@ def attributable(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
 
 
+def priced(purchases: DataFrame, menu: DataFrame, rule: PointsRule = STANDARD_RULE) -> DataFrame:
+    """The `menu_items` with what was `spent` on each and its `everyday_points`, or nulls."""
+    figures = {"spent": F.col("price"), "everyday_points": rule.everyday_points()}
+    return menu_items(purchases, menu).withColumns(figures)
+
+
 def customer_days(
     purchases: DataFrame, menu: DataFrame, rule: PointsRule = STANDARD_RULE
 ) -> DataFrame:
-    """Per customer and day: menu `items`, `named_items`, what was `spent` and `everyday_points`.
-
-    The last two are null if no item of the day has a price.
-    """
+    """The `priced` items summed per customer and day, with the counts `items` and `named_items`."""
     return (
-        menu_items(purchases, menu)
+        priced(purchases, menu, rule)
         .groupBy("customer_id", "order_date")
         .agg(
             F.count("*").alias("items"),
             F.count("product_name").alias("named_items"),
-            F.sum("price").alias("spent"),
-            F.sum(rule.everyday_points()).alias("everyday_points"),
+            F.sum("spent").alias("spent"),
+            F.sum("everyday_points").alias("everyday_points"),
         )
     )
 
 
+def of_members(days: DataFrame, members: DataFrame, rule: PointsRule = STANDARD_RULE) -> DataFrame:
+    """The `customer_days` of members, before joining too, with `join_date` and all `points`."""
+    return days.join(members, "customer_id").withColumn("points", rule.day_points())
+
+
 def member_days(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, rule: PointsRule = STANDARD_RULE
 ) -> DataFrame:
-    """The `customer_days` of members, before joining too, with `join_date` and all `points`."""
-    days = customer_days(purchases, menu, rule).join(members, "customer_id")
-    return days.withColumn("points", rule.day_points())
+    """The days `of_members`, straight from the raw tables."""
+    return of_members(customer_days(purchases, menu, rule), members, rule)
 
 
 def customer_activity(purchases: DataFrame, menu: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Balances of loyalty points. `member_days` are those of `items.member_days`."""
+"""Balances of loyalty points.
+
+`sales` are `items.priced` rows or `items.customer_days`, and `member_days` are `items.member_days`.
+"""
 
 from datetime import date
 
@@ -12,12 +15,9 @@ from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
 PROMOTION_CUTOFF = date(2021, 2, 1)
 
 
-def loyalty_points(
-    purchases: DataFrame, menu: DataFrame, rule: PointsRule = STANDARD_RULE
-) -> DataFrame:
+def loyalty_points(sales: DataFrame) -> DataFrame:
     """Every customer's points without the promotion; null if none of their items has a price."""
-    by_customer = items.menu_items(purchases, menu).groupBy("customer_id")
-    return by_customer.agg(F.sum(rule.everyday_points()).alias("points"))
+    return sales.groupBy("customer_id").agg(F.sum("everyday_points").alias("points"))
 
 
 def promotion_points(member_days: DataFrame, before: date = PROMOTION_CUTOFF) -> DataFrame:

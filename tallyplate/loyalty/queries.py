@@ -9,7 +9,7 @@ from tallyplate.sources import Tables
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer has spent in all."""
     raw = Tables(spark, data_dir)
-    return customers.customer_spend(raw.purchases, raw.menu)
+    return customers.customer_spend(items.priced(raw.purchases, raw.menu))
 
 
 def customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer bought on their first day."""
     raw = Tables(spark, data_dir)
-    return customers.first_purchases(raw.purchases, raw.menu)
+    return customers.first_purchases(raw.purchases, raw.menu, items.priced(raw.purchases, raw.menu))
 
 
 def customer_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def return_visit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's points under the everyday rule."""
     raw = Tables(spark, data_dir)
-    return points.loyalty_points(raw.purchases, raw.menu)
+    return points.loyalty_points(items.priced(raw.purchases, raw.menu))
 
 
 def promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,28 +29,37 @@ class Result(NamedTuple):
 
 
 def loyalty_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the eleven customer and loyalty results, summing members' days only once."""
+    """Store the eleven customer and loyalty results, summing customers' days only once."""
     raw = Tables(spark, data_dir)
-    sales = raw.purchases, raw.menu
-    with cached(items.member_days(*sales, raw.members)) as days:
+    bought, members = (raw.purchases, raw.menu), raw.members
+    with (
+        cached(items.customer_days(*bought).repartition("customer_id")) as days,
+        cached(items.of_members(days, members)) as member_days,
+    ):
         results = {
-            "membership_timeline": Result(membership.membership_timeline(*sales, days), "ranking"),
-            "customer_spend": Result(customers.customer_spend(*sales), "total_spent"),
+            "membership_timeline": Result(
+                membership.membership_timeline(*bought, member_days), "ranking"
+            ),
+            "customer_spend": Result(customers.customer_spend(days), "total_spent"),
             "customer_visit_days": Result(
                 customers.customer_visit_days(raw.purchases), "visit_days"
             ),
-            "first_purchases": Result(customers.first_purchases(*sales)),
+            "first_purchases": Result(customers.first_purchases(*bought, days)),
             "best_seller_by_customer": Result(
-                products.best_seller_by_customer(*sales), "purchases"
+                products.best_seller_by_customer(*bought), "purchases"
+            ),
+            "customer_favorites": Result(customers.customer_favorites(*bought)),
+            "first_purchases_as_member": Result(
+                membership.first_purchases_as_member(*bought, member_days)
             ),
-            "customer_favorites": Result(customers.customer_favorites(*sales)),
-            "first_purchases_as_member": Result(membership.first_purchases_as_member(*sales, days)),
             "last_purchases_before_joining": Result(
-                membership.last_purchases_before_joining(*sales, days)
+                membership.last_purchases_before_joining(*bought, member_days)
+            ),
+            "spend_before_joining": Result(
+                membership.spend_before_joining(member_days), "total_spent"
             ),
-            "spend_before_joining": Result(membership.spend_before_joining(days), "total_spent"),
-            "loyalty_points": Result(points.loyalty_points(*sales), "points"),
-            "promotion_points": Result(points.promotion_points(days), "points"),
+            "loyalty_points": Result(points.loyalty_points(days), "points"),
+            "promotion_points": Result(points.promotion_points(member_days), "points"),
         }
         return publish(spark, results, output_dir)
 

@@ -6,12 +6,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.session import is_local
+from tallyplate.session import configured, is_local
 from tallyplate.sources import files
 from tallyplate.sources.tables import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a cached table and all that is written from it keep every tiny shuffle partition.
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until this Spark application exits."""
@@ -50,7 +53,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They stay on the executors with their lineage, so a lost block is computed again.
     """
-    rows.persist()
+    with configured(rows.sparkSession, {_COALESCE_CACHED_SETTING: "true"}):
+        rows.persist()
     try:
         rows.count()
         yield rows

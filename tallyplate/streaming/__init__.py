@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows can arrive weeks late and must still count, so no job sets a watermark. Each keeps only a
-small summary per key, and its result does not depend on arrival order, batch sizes or restarts.
+Rows can arrive weeks late and must still count, so none is ever dropped as too old. A job keeps
+a small summary per key, and its result does not depend on arrival order, batch sizes or restarts.
 """

@@ -1,4 +1,7 @@
-"""Live figures on couriers, from a stream of reports that may be sent more than once."""
+"""Live figures on couriers, from a stream of reports that may be sent more than once.
+
+Copies are recognised however late they come, or within a `resend_window`; see `first_sightings`.
+"""
 
 from datetime import timedelta
 
@@ -20,7 +23,9 @@ _SHIFT_SCHEMA = (
 )
 
 
-def courier_success(runner_orders: DataFrame, output_dir: str) -> LiveJob:
+def courier_success(
+    runner_orders: DataFrame, output_dir: str, resend_window: timedelta | None = None
+) -> LiveJob:
     """Keep each known courier's assigned and delivered orders, read with their success rate."""
     schema = "runner_id bigint, assigned bigint, delivered bigint"
     table = KeyedTable(runner_orders.sparkSession, output_dir, schema, ["runner_id"])
@@ -32,12 +37,15 @@ def courier_success(runner_orders: DataFrame, output_dir: str) -> LiveJob:
     def read() -> DataFrame:
         return with_success_rate(table.read())
 
-    reports = _new_reports(runner_orders, "delivered")
+    reports = first_sightings(_reported(runner_orders, "delivered"), resend_window)
     return LiveJob(reports, store_batch, read, output_dir, state_per_order=True)
 
 
 def courier_shifts(
-    runner_orders: DataFrame, output_dir: str, gap: timedelta = timedelta(minutes=120)
+    runner_orders: DataFrame,
+    output_dir: str,
+    gap: timedelta = timedelta(minutes=120),
+    resend_window: timedelta | None = None,
 ) -> LiveJob:
     """Keep each courier's shifts: runs of pickups that follow each other within less than `gap`.
 
@@ -53,14 +61,14 @@ def courier_shifts(
             nearby = _shifts_near(spells, table, gap_seconds)
             return table.upsert(_shift_changes(nearby, spells, gap_seconds), batch_id)
 
-    pickups = _new_reports(runner_orders, "pickup_at")
+    pickups = first_sightings(_reported(runner_orders, "pickup_at"), resend_window)
     return LiveJob(pickups, store_batch, table.read, output_dir, state_per_order=True)
 
 
-def _new_reports(runner_orders: DataFrame, column: str) -> DataFrame:
-    """Each order with a courier and a value in one typed column, when it is first reported."""
+def _reported(runner_orders: DataFrame, column: str) -> DataFrame:
+    """Order, courier and one typed column, of the reports that have all three."""
     typed = runner_orders.select("order_id", "runner_id", *typed_columns())
-    return first_sightings(typed.select("order_id", "runner_id", column).dropna())
+    return typed.select("order_id", "runner_id", column).dropna()
 
 
 def _spells(pickups: DataFrame, gap_seconds: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Raw tables as streams."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +39,22 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     return _stream(spark, folder, table, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
+def first_sightings(stream: DataFrame, resend_window: timedelta | None = None) -> DataFrame:
     """Each different row of a stream once, in the batch that first brings it; for update mode.
 
     Unlike a streaming `dropDuplicates`, an aggregate combines copies ahead of the shuffle, so a
     flood of one resent row reaches no single task. The clock stands still during a batch, which
     makes a row new exactly if its first sighting is also its latest.
+
+    Rows are remembered for ever. Where a sender guarantees that all copies arrive within a
+    `resend_window`, they are forgotten after it instead, which bounds the state.
     """
-    return (
-        stream.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    sightings = stream.withColumn("seen_at", F.current_timestamp())
+    if resend_window is not None:
+        expiring = sightings.withWatermark("seen_at", f"{resend_window.total_seconds()} seconds")
+        return expiring.dropDuplicatesWithinWatermark(stream.columns).drop("seen_at")
+    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+    return sightings.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
 
 
 def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:

@@ -1,13 +1,12 @@
 """Starting, resuming and reading a streaming job."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyplate.session import is_local
+from tallyplate.session import configured, is_local
 from tallyplate.sources.files import child
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -44,7 +43,8 @@ class LiveJob:
             .foreachBatch(self._handle)
         )
         spark = self.updates.sparkSession
-        with _configured(spark, self._settings(spark)):
+        # A query takes its own copy of the settings as it starts.
+        with configured(spark, self._settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -65,19 +65,3 @@ class LiveJob:
             cores = spark.sparkContext.defaultParallelism
             settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
         return settings
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings only while a query starts, which is when it takes its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

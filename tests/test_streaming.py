@@ -1,6 +1,6 @@
 """Live jobs end at the batch answer, whatever the arrival order and wherever they are stopped."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyplate import cross_checks
 from tallyplate.sources import SCHEMAS, SourceError
-from tallyplate.streaming import jobs, pickups
+from tallyplate.streaming import couriers, feeds, jobs, pickups
 from tests import samples
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
 
@@ -78,6 +78,17 @@ def test_a_late_pickup_welds_two_shifts_and_a_copy_changes_nothing(shop):
         assert rows_of(shop.catch_up(jobs.courier_shifts)) == [(1, ten, noon, 3)]
 
 
+@pytest.mark.parametrize(("window", "assigned"), [(timedelta(days=3), 2), (timedelta(0), 3)])
+def test_a_copy_is_recognised_only_within_a_resend_window(shop, window, assigned):
+    def job(sources, output_dir):
+        return couriers.courier_success(sources.stream("runner_orders"), output_dir, window)
+
+    for order in (1, 2, 1):
+        shop.land(runner_orders=[report(order, "10:00")] * 2)
+        figures = shop.catch_up(job)
+    assert rows_of(figures) == [(1, assigned, assigned, 1.0)]
+
+
 def test_an_alert_is_withdrawn_by_a_late_report_and_raised_again_by_an_earlier_line(shop):
     def reasons():
         return [alert.reason for alert in shop.catch_up(jobs.overdue_orders).collect()]
@@ -98,7 +109,7 @@ def test_an_unreported_order_is_due_only_after_its_deadline(shop):
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, shop, monkeypatch):
-    monkeypatch.delattr(jobs.feeds, "_cut_into_files")
+    monkeypatch.delattr(feeds, "_cut_into_files")
     for order in range(7):
         shop.land(customer_orders=[line(order, "10:30")])
     counts = jobs.hourly_volume(jobs.replaying(spark, shop.data_dir), shop.output_dir).catch_up()
