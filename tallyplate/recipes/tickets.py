@@ -61,8 +61,7 @@ def ingredient_lists(
     parsed = numbered.withColumns({column: digit_pieces(F.col(column)) for column in _LISTS})
     recipe = F.coalesce("recipe", F.array())
     kept = F.filter(recipe, lambda entry: F.array_position("exclusions", entry.topping_id) == 0)
-    has_changes = F.size("exclusions") + F.size("extras") > 0
-    own_toppings = F.when(has_changes, F.sort_array(F.concat(kept.topping_name, "extras")))
+    own_toppings = F.when(_has_changes(), F.sort_array(F.concat(kept.topping_name, "extras")))
     listing = F.coalesce(_with_multipliers(F.col("own_toppings")), "standard_listing", F.lit(""))
     listed = (
         _with_names(parsed, pizza_toppings, "extras")
@@ -81,22 +80,22 @@ def ingredient_lists_as_written(
     There an extra could only double a topping of the recipe, ids matched only if spelt exactly,
     and a line that excluded its whole recipe was dropped, leaving a gap in the numbers.
     """
-    recipes = pizza_recipes.select("pizza_id", verbatim_pieces(F.col("toppings")).alias("recipe"))
-    numbered = join_catalogue(_numbered(lines, pizza_names), recipes, "pizza_id", "left")
-    recipe = F.coalesce("recipe", F.array())
-    parsed = numbered.withColumns(
-        {
-            "kept": F.array_except(recipe, verbatim_pieces(F.col("exclusions"))),
-            "extras": verbatim_pieces(F.col("extras")),
-        }
-    )
-    split = parsed.where((F.size("kept") > 0) | (F.size(recipe) == 0)).withColumns(
-        {"single": F.array_except("kept", "extras"), "double": F.array_intersect("kept", "extras")}
+    standards = _standard_pizzas_as_written(pizza_recipes, pizza_toppings)
+    numbered = join_catalogue(_numbered(lines, pizza_names), standards, "pizza_id", "left")
+    parsed = numbered.withColumns({column: verbatim_pieces(F.col(column)) for column in _LISTS})
+
+    def written(entry: Column) -> Column:
+        prefix = F.when(F.array_contains("extras", entry.piece), "2x ").otherwise("")
+        is_kept = ~F.array_contains("exclusions", entry.piece)
+        return F.when(is_kept, F.concat(prefix, entry.topping_name))
+
+    is_emptied = F.arrays_overlap("pieces", "exclusions") & (
+        F.size(F.array_except("pieces", "exclusions")) == 0
     )
-    named = look_up_each(split, _spelt_toppings(pizza_toppings), "single", "double")
-    entries = F.concat("single", F.transform("double", lambda name: F.concat(F.lit("2x "), name)))
-    text = F.concat("pizza_name", F.lit(" - "), sorted_set_text(entries))
-    return _in_line_order(named, text)
+    own_listing = F.when(_has_changes(), sorted_set_text(F.transform("recipe", written)))
+    listing = F.coalesce(own_listing, "standard_listing", F.lit(""))
+    remaining = parsed.where(F.isnull("pieces") | ~is_emptied)
+    return _in_line_order(remaining, F.concat("pizza_name", F.lit(" - "), listing))
 
 
 def _standard_pizzas(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
@@ -108,6 +107,20 @@ def _standard_pizzas(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> Dat
     return recipes.withColumn("standard_listing", _with_multipliers(F.col("recipe.topping_name")))
 
 
+def _standard_pizzas_as_written(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """Like `_standard_pizzas` for exactly spelt ids, with all `pieces` of the recipe's text."""
+    spelt = _spelt_toppings(named_toppings(pizza_toppings))
+    entries = spelt.select("piece", F.struct("topping_name", "piece"))
+    pieces = verbatim_pieces(F.col("toppings"))
+    recipes = pizza_recipes.select("pizza_id", pieces.alias("pieces"), pieces.alias("recipe"))
+    recipes = look_up_each(recipes, entries, "recipe")
+    return recipes.withColumn("standard_listing", sorted_set_text(F.col("recipe.topping_name")))
+
+
+def _has_changes() -> Column:
+    return F.size("exclusions") + F.size("extras") > 0
+
+
 def _with_names(rows: DataFrame, pizza_toppings: DataFrame, *columns: str) -> DataFrame:
     return look_up_each(rows, pizza_toppings.select("topping_id", "topping_name"), *columns)
 
