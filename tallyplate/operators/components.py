@@ -16,12 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps, each on a smaller graph than the one before.
     """
     graph = materialize(_simplified(edges.toDF("a", "b")), "graph")
-    labels = graph.toDF("node", "component").where(F.lit(False))
     merges = []
     while not graph.isEmpty():
         merge = materialize(_merge_targets(graph, seed=len(merges)), "merges")
         merges.append(merge)
         graph = materialize(_simplified(_moved(_moved(graph, "a", merge), "b", merge)), "graph")
+    # Composing from the last, smallest step backwards joins each table of merges only once.
+    labels = graph.toDF("node", "component").where(F.lit(False))
     for merge in reversed(merges):
         labels = _moved(merge, "component", labels)
     return labels

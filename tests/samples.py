@@ -73,7 +73,7 @@ def awkward(seed: int = 0) -> dict[str, list[tuple]]:
 
 
 def _restaurant(draw: random.Random) -> dict[str, list[tuple]]:
-    names = ["sushi", "sushi", "Sushi", "sushi ", "café", "café", None, None, "", "～", "🍜"]
+    names = ["sushi", "sushi", "Sushi", "sushi ", "café", "cafe\u0301", None, None, "", "～", "🍜"]
     prices = [10, 12, 5, None, 0, 7, 3, None, -2, 4, 4]
     usual_join_date = date(2021, 1, 25)
     boundaries = (-60, -29, -28, -1, 0, 6, 7, 27, 28, 99)

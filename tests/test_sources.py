@@ -49,7 +49,7 @@ def test_storing_refuses_a_folder_that_holds_other_files(spark, tmp_path):
 
 def test_csv_carries_any_text_and_time_unchanged(spark, tmp_path):
     # Made-up text built from everything that CSV gives a meaning to.
-    marks = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "\\N", "#", "null", "﻿", "é🌶", "'"]
+    marks = [",", '"', "'", "\n", "\r", "\r\n", " ", "\t", "\\", "\\N", "#", "null", "\ufeff", "🌶"]
     draw = random.Random(0)
     texts = [None, "", *marks, *("".join(draw.choices(marks, k=n % 4 + 2)) for n in range(400))]
     texts += ['""', "x" * 100_000, "a\0b"]
