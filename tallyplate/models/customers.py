@@ -49,7 +49,9 @@ def customer_segments(
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, scales)]
     # Equal customers train as one weighted point, so the solver's many passes read far fewer rows.
     points = customers.groupBy(measures).count().select("count", as_vector(scaled))
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01).fit(points)
+    # MLlib's block solver fails if there are fewer different points than segments.
+    k_means = KMeans(k=segments, weightCol="count", solver="row", seed=seed, maxIter=100, tol=0.01)
+    model = k_means.fit(points)
     segment = F.col("prediction").cast("bigint").alias("segment")
     assigned = model.transform(customers.select("*", as_vector(scaled)))
     return assigned.select(*customers.columns, segment)

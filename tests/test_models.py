@@ -208,10 +208,26 @@ def test_awkward_tables_give_figures_in_range(spark, awkward_dir, name, column,
     assert len(figures) and figures.between(lowest, highest).all()
 
 
-def test_fewer_different_customers_than_segments(spark, tmp_path):
-    purchases = [(customer, "2021-01-01", 1) for customer in range(3)]
+@pytest.mark.parametrize("past_orders", [0, 3])
+def test_deliveries_are_scored_with_little_or_no_history(spark, tmp_path, past_orders):
+    april, may = "2021-04-01 12:00:00", "2021-05-01 12:00:00"
+    past = [(1, 1, april, "1km", "5"), (2, 1, april, "9km", "30"), (3, 1, "null", "", "")]
+    data_dir = write_tables(
+        tmp_path,
+        runner_orders=[*past[:past_orders], (4, None, may, "9" * 400, "10")],
+        customer_orders=[(order, 1, 1, "", "", april if order < 4 else may) for order in range(5)],
+    )
+    [(_, _, minutes)] = rows_of(MODELS["predict_delivery_minutes"](spark, data_dir))
+    [(_, _, risk)] = rows_of(MODELS["predict_failed_delivery"](spark, data_dir))
+    assert 0 < minutes < 1e5 and 0 < risk < 1
+
+
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_different_customers_than_segments(spark, tmp_path, kinds):
+    purchases = [(buyer, date(2021, 1, 1 + buyer % kinds), 1) for buyer in range(3 * kinds)]
     data_dir = write_tables(tmp_path, purchases=purchases, menu=[(1, "soup", 4)])
-    assert frame_of(MODELS["customer_segments"](spark, data_dir)).segment.tolist() == [0, 0, 0]
+    segments = frame_of(MODELS["customer_segments"](spark, data_dir)).segment.tolist()
+    assert sorted(segments[:kinds]) == list(range(kinds)) and segments == segments[:kinds] * 3
 
 
 @pytest.mark.parametrize("name", MODELS)
