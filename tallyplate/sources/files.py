@@ -1,6 +1,7 @@
 """The few file system calls that DataFrames lack, on any storage that Hadoop can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, failing if there already is one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 class TemporaryFolder:
     """A new folder with a unique name, removed by `discard` or else when the application exits."""
 
