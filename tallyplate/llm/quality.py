@@ -18,6 +18,7 @@ from tallyplate.llm.tasks import LARGE_BLOCK_BYTES, Columns, per_document, total
 from tallyplate.llm.words import Words
 
 _NONZEROS = 4
+_POOLED_AT_ONCE = 1024
 _STEPS, _RATE, _BATCH_ROWS, _DECAY = 1500, 0.01, 256, 1e-3
 
 # One example in so many is kept from the network, to set the temperature by.
@@ -133,15 +134,21 @@ def index_vectors(buckets: int, dimensions: int) -> np.ndarray:
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """The mean of each text's word vectors, and beside it their standard deviation."""
+    """The mean of each text's word vectors, and the mean size of the steps from one to the next.
+
+    The steps begin at zero. They are small where a text repeats word after word.
+    """
     words = Words.split(texts)
-    features = np.zeros((len(texts), 2, vectors.shape[1]), np.float32)
-    for row, ids in zip(features, np.split(_bucket_of(words, len(vectors)), words.bounds[1:-1])):
-        used, hits = np.unique(ids, return_counts=True)
-        chosen, shares = vectors[used], (hits / len(ids)).astype(np.float32)
-        row[0], row[1] = shares @ chosen, shares @ np.square(chosen)
-    features[:, 1] = np.sqrt(np.maximum(features[:, 1] - features[:, 0] ** 2, 0))
-    return features.reshape(len(texts), -1)
+    totals = np.zeros((len(texts), 2, vectors.shape[1]))
+    for total, ids in zip(totals, np.split(_bucket_of(words, len(vectors)), words.bounds[1:-1])):
+        for start in range(0, len(ids), _POOLED_AT_ONCE):
+            chosen = vectors.take(ids[start : start + _POOLED_AT_ONCE], axis=0)
+            steps, ones = np.empty_like(chosen), np.ones(len(chosen), np.float32)
+            steps[0] = chosen[0] - (vectors[ids[start - 1]] if start else 0)
+            np.subtract(chosen[1:], chosen[:-1], out=steps[1:])
+            total += ones @ chosen, ones @ np.abs(steps, out=steps)
+    means = totals.reshape(len(texts), -1) / np.maximum(words.counts, 1)[:, None]
+    return means.astype(np.float32)
 
 
 def fit_network(features: np.ndarray, is_good: np.ndarray, hidden_units: int) -> Network:
