@@ -27,7 +27,7 @@ _STEM_BYTES = 6
 # Added to a text's length, so that one word of a very short text does not outweigh everything.
 _PRIOR_WORDS = 20
 
-_LASSO, _RIDGE = 1.0, 0.01
+_LASSO, _RIDGE = 0.3, 0.01
 _STEPS, _RATE = 800, 0.2
 
 
@@ -68,7 +68,7 @@ def train_severity_model(
     """Learn from `labels` (`doc_id`, `label`): 0 for a clean text, and higher for a worse one.
 
     At most `max_rows` labelled documents are used, reduced to the `max_terms` terms that go most
-    clearly with a high label. Where labels are mere 0/1 flags, `split_flags_into` ranks the flagged
+    clearly with abuse. Where labels are mere 0/1 flags, `split_flags_into` ranks the flagged
     texts by a first fit and divides them evenly into that many grades; those then tell how dense
     the abuse is, not how a person would judge it. Without examples, every text gets grade 0.
     """
@@ -128,14 +128,16 @@ def _features(texts: pa.Array, vocabulary: np.ndarray) -> _Features:
 
 
 def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int) -> np.ndarray:
-    """The terms whose texts exceed the mean label by the most standard errors."""
-    mean = labels.mean() if len(labels) else 0.0
+    """The terms whose texts are above the lowest label more often than chance would have it."""
+    lowest = min(labels, default=0)
+    share = np.count_nonzero(labels > lowest) / max(len(labels), 1)
 
     def tally(block: pa.RecordBatch) -> Iterator[Columns]:
         hashes, owners = _terms(Words.folded(block["text"]))
         distinct, terms = np.unique(hashes, return_inverse=True)
         terms, owners = np.divmod(np.unique(terms * len(block) + owners), len(block))
-        excess = arrays.sums(terms, block["label"].to_numpy()[owners] - mean, len(distinct))
+        is_above = block["label"].to_numpy() > lowest
+        excess = arrays.sums(terms, is_above[owners] - share, len(distinct))
         yield {"term": distinct.view(np.int64), "texts": np.bincount(terms), "excess": excess}
 
     best = (
