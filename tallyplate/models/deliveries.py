@@ -18,22 +18,30 @@ from tallyplate.sources import materialize
 _PRIOR_TRIPS = 3
 _PRIOR_FAILURES = 4
 
-# Measures beyond this factor either way are typing errors, and are clamped to keep sums finite.
-_LOG_LIMIT = math.log(1e4)
 
-
-def predict_delivery_minutes(trips: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_delivery_minutes(
+    trips: DataFrame, cutoff: date = TRAINING_CUTOFF, largest_measure: float = 1e4
+) -> DataFrame:
     """True and `predicted_minutes` of the trips picked up from `cutoff` on.
 
     Log minutes are fitted on distance and pickup hour. Taking logs blunts the odd overlong ride
     and makes the prediction a typical rather than a mean duration.
+
+    Kilometres or minutes above `largest_measure`, or below its inverse, are typing errors. The
+    model takes them, and its own predictions, to be at that limit, which keeps its sums finite.
+    Every trip is still used, and its true minutes are returned as reported.
     """
+    limit = math.log(largest_measure)
+
+    def clamped(logarithm: Column) -> Column:
+        return F.greatest(F.least(logarithm, F.lit(limit)), F.lit(-limit))
+
     trips = trips.select(
         "order_id",
         "runner_id",
         "minutes",
-        _clamped(F.log("minutes")).alias("log_minutes"),
-        _clamped(F.log1p("km")).alias("log_km"),
+        clamped(F.log("minutes")).alias("log_minutes"),
+        clamped(F.log1p("km")).alias("log_km"),
         F.hour("pickup_at").alias("hour"),
         (F.to_date("pickup_at") < cutoff).alias("is_past"),
     )
@@ -43,7 +51,7 @@ def predict_delivery_minutes(trips: DataFrame, cutoff: date = TRAINING_CUTOFF) -
     expected = fit_mean(past.select("log_km", "hour", "log_minutes"), features, "log_minutes")
     slowness = F.sum(F.col("log_minutes") - expected) / (F.count("*") + _PRIOR_TRIPS)
     scored = _with_courier_correction(trips.where(~F.col("is_past")), past, slowness)
-    predicted = F.exp(_clamped(expected + F.col("correction")))
+    predicted = F.exp(clamped(expected + F.col("correction")))
     return scored.select("order_id", "minutes", predicted.alias("predicted_minutes"))
 
 
@@ -79,7 +87,3 @@ def predict_failed_delivery(
 def _with_courier_correction(rows: DataFrame, past: DataFrame, correction: Column) -> DataFrame:
     corrections = past.groupBy("runner_id").agg(correction.alias("correction"))
     return join_many_to_one(rows, corrections, "runner_id", "left").fillna({"correction": 0.0})
-
-
-def _clamped(logarithm: Column) -> Column:
-    return F.greatest(F.least(logarithm, F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))

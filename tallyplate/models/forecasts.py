@@ -11,18 +11,15 @@ FORECAST_START = date(2021, 6, 1)
 
 
 def forecast_ingredient_demand(
-    daily_portions: DataFrame,
-    start: date = FORECAST_START,
-    horizon_days: int = 28,
-    history_days: int = 182,
+    daily_portions: DataFrame, start: date = FORECAST_START, horizon_days: int = 28
 ) -> DataFrame:
     """True `portions` and their `forecast`, per day from `start` and topping used before it.
 
-    Each topping follows its own straight trend through the last `history_days`. The weekly
+    Each topping follows its own straight trend through the whole of its history. The weekly
     rhythm is learned from all toppings together, since a rare one shows too little of it.
     """
     daily = materialize(daily_portions, "daily-portions")
-    days = _calendar(daily, start, horizon_days, history_days)
+    days = _calendar(daily, start, horizon_days)
     day = F.datediff("order_date", F.lit(start))
     seen = F.when(day < 0, F.col("portions"))
     topping = Window.partitionBy("topping_name")
@@ -39,11 +36,10 @@ def forecast_ingredient_demand(
     )
 
 
-def _calendar(daily: DataFrame, start: date, horizon_days: int, history_days: int) -> DataFrame:
+def _calendar(daily: DataFrame, start: date, horizon_days: int) -> DataFrame:
     """Every day of history and horizon for each topping used so far, with 0 on idle days."""
     past = daily.where(F.col("order_date") < start)
-    opening_day = past.agg(F.min("order_date")).scalar()
-    first = F.greatest(opening_day, F.lit(start - timedelta(days=history_days)))
+    first = past.agg(F.min("order_date")).scalar()
     last = F.lit(start + timedelta(days=horizon_days - 1))
     return (
         past.select("topping_name")

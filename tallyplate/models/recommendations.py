@@ -52,7 +52,7 @@ def _pulls(tastes: DataFrame) -> DataFrame:
             F.floor(pull * _PULL_SCALE).alias("pull"),
         )
 
-    pairs = co_occurrences(tastes.withColumn("weight", F.lit(1)))
+    pairs = co_occurrences(tastes.groupBy("basket").agg(F.count("*").alias("weight")))
     return pairs.select(F.inline(F.array_distinct(F.array(toward("a", "b"), toward("b", "a")))))
 
 
@@ -84,6 +84,7 @@ def _score_in_tasks(tastes: DataFrame, pulls: DataFrame, k: int) -> DataFrame:
 def _score_by_join(tastes: DataFrame, pulls: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """The same picks for a menu of any length.
 
+    A product's pulls are joined as one array, so that the buyers of a best seller can be salted.
     A customer who owns n products is also offered the n + k lowest ids at no pull, which is
     enough to fill the places that no related product takes.
     """
@@ -91,8 +92,10 @@ def _score_by_join(tastes: DataFrame, pulls: DataFrame, products: DataFrame, k:
     ranks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.size("basket") + k)).alias("rank")
     by_id = number_rows(products, [F.asc("product_id")], "rank")
     fillers = join_many_to_one(tastes.select("customer_id", ranks), by_id, "rank")
+    toward = F.collect_list(F.struct("product_id", "pull")).alias("pulls")
     scores = (
-        owned.join(pulls, "owned")
+        join_many_to_one(owned, pulls.groupBy("owned").agg(toward), "owned")
+        .select("customer_id", "owned", F.inline("pulls"))
         .unionByName(fillers.withColumn("pull", F.lit(0)), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(

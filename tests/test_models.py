@@ -1,6 +1,7 @@
 """The models: accuracy on held-out rows, blindness to the future, and sense on odd input."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from tallyplate import cross_checks
 from tallyplate.delivery import reports
 from tallyplate.models import customers, deliveries, forecasts, recommendations
+from tallyplate.operators import joins
 from tallyplate.orders.lines import order_summaries
 from tallyplate.registry import MODELS
 from tallyplate.sources import Tables
-from tests.support import assert_same_rows, connect, rows_of, write_tables
+from tests.support import assert_same_rows, connect, plan_of, rows_of, write_tables
 
 
 def exact(data_dir, sql):
@@ -134,6 +136,28 @@ def test_a_long_menu_gets_the_same_recommendations_by_joins(spark, request, monk
     assert_same_rows(rows_of(MODELS["recommend_products"](spark, data_dir)), in_tasks)
 
 
+def test_the_buyers_of_a_best_seller_are_salted(spark, large_facts, monkeypatch, tmp_path):
+    menu = [(product, "dish", 5) for product in range(12)]
+    bought = [(n, "2021-01-01", product) for n in range(6000) for product in (0, n % 11, n % 7)]
+    data_dir = write_tables(tmp_path, menu=menu, purchases=bought)
+    in_tasks = rows_of(MODELS["recommend_products"](spark, data_dir))
+    monkeypatch.setattr(recommendations, "MAX_MATRIX_PRODUCTS", 0)
+    monkeypatch.setattr(joins, "_MIN_PROBED_BYTES", 0)
+    by_join = MODELS["recommend_products"](spark, data_dir)
+    assert re.search(r"hashpartitioning\(owned#\w+, salt#", plan_of(by_join))
+    assert_same_rows(rows_of(by_join), in_tasks)
+
+
+def test_the_earliest_day_bears_on_the_forecast(spark):
+    def forecast(first_portions):
+        rows = [(date(2021, 5, 31) - timedelta(ago), "Egg", 100) for ago in range(400)]
+        rows.append((date(2021, 5, 31) - timedelta(400), "Egg", first_portions))
+        daily = spark.createDataFrame(rows, ["order_date", "topping_name", "portions"])
+        return frame_of(forecasts.forecast_ingredient_demand(daily)).forecast
+
+    assert np.allclose(forecast(100), 100) and not np.allclose(forecast(900), 100)
+
+
 def test_the_forecast_beats_last_months_mean(spark, medium_dir):
     result = frame_of(MODELS["forecast_ingredient_demand"](spark, medium_dir))
     daily = exact(
