@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from tallyplate.registry import JOBS, QUERIES
+from tallyplate.registry import BACKFILLS, JOBS, QUERIES
 from tallyplate.session import get_session
 from tallyplate.sources import SourceError, store
 from tallyplate.sources.files import child
@@ -54,8 +54,8 @@ def _list() -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     folder = child(options.output, options.name) if options.output else None
-    if options.name in JOBS:
-        result = JOBS[options.name](spark, options.data_dir, folder)
+    if job := (JOBS | BACKFILLS).get(options.name):
+        result = job(spark, options.data_dir, folder)
     else:
         result = QUERIES[options.name](spark, options.data_dir)
         result = store(result, folder) if folder else result

@@ -8,7 +8,6 @@ from tallyplate.operators.joins import (
     join_catalogue,
     join_many_to_one,
     look_up_each,
-    within_range_of,
 )
 from tallyplate.operators.quantiles import cut_points
 from tallyplate.operators.ranking import number_rows, repeat_rows, top_per_group
@@ -27,5 +26,4 @@ __all__ = [
     "number_rows",
     "repeat_rows",
     "top_per_group",
-    "within_range_of",
 ]

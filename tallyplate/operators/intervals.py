@@ -11,10 +11,10 @@ from tallyplate.functions import add_seconds
 def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Per `day` on which intervals start: their number, and the most that are open at once.
 
-    An interval includes its start and excludes its end. The result has `starts`, `peak` and
-    `peak_at`, the earliest start that reaches the peak. Starts and ends are netted per moment
-    and swept one day at a time. What is still open from earlier days is added afterwards, by a
-    running sum over one row per calendar day.
+    An interval includes its start and excludes its end, which is null if it never comes. The
+    result has `starts`, `peak` and `peak_at`, the earliest start that reaches the peak. Starts and
+    ends are netted per moment and swept one day at a time. What is still open from earlier days
+    is added afterwards, by a running sum over one row per calendar day.
     """
     edges = F.array(
         F.struct(F.col(start).alias("moment"), F.lit(1).alias("step")),
@@ -22,6 +22,7 @@ def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:
     )
     moments = (
         intervals.select(F.inline(edges))
+        .where(F.col("moment").isNotNull())
         .groupBy("moment")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
         .withColumn("day", F.to_date("moment"))
@@ -43,7 +44,7 @@ def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, weight: str, gap_seconds: int
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, *weights: str, gap_seconds: int
 ) -> DataFrame:
     """Merge each key's intervals wherever less than the gap lies between them, adding weights.
 
@@ -52,10 +53,11 @@ def merge_intervals(
     in_order = Window.partitionBy(*keys).orderBy(start, end)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col(start) >= add_seconds(reach, gap_seconds), F.lit(True))
+    sums = [F.sum(weight).alias(weight) for weight in weights]
     return (
         intervals.withColumn("opens", opens)
         .withColumn("stretch", F.count_if("opens").over(in_order))
         .groupBy(*keys, "stretch")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(weight).alias(weight))
+        .agg(F.min(start).alias(start), F.max(end).alias(end), *sums)
         .drop("stretch")
     )

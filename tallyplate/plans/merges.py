@@ -7,9 +7,8 @@ from tallyplate.delivery.reports import dispatches
 from tallyplate.functions import total
 from tallyplate.loyalty import items
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
-from tallyplate.operators import within_range_of
 from tallyplate.orders.lines import order_summaries
-from tallyplate.sources import KeyedTable
+from tallyplate.sources import KeyedTable, within_ranges_of
 
 
 class PointsBalances:
@@ -71,6 +70,7 @@ class OrderStatuses:
 
     def merge_lines(self, lines: DataFrame, batch_id: int) -> bool:
         """Insert new orders and add further lines to known ones. Returns False for a replay."""
+        version = self._table.next_version()
         if self._table.has_batch(batch_id):
             return False
         merged = self._beside_stored(order_summaries(lines), lines).select(
@@ -82,13 +82,14 @@ class OrderStatuses:
             "old.runner_id",
             "old.pickup_at",
         )
-        return self._table.upsert(merged, batch_id)
+        return self._table.upsert(merged, batch_id, version)
 
     def merge_reports(self, runner_orders: DataFrame, batch_id: int) -> bool:
         """Settle the reported orders, inserting unknown ones. Returns False for a replay.
 
         A report that is sent again in a later batch finds its order settled and writes nothing.
         """
+        version = self._table.next_version()
         if self._table.has_batch(batch_id):
             return False
         unsettled = F.isnull("old.status") | (F.col("old.status") == "placed")
@@ -102,8 +103,8 @@ class OrderStatuses:
             "new.runner_id",
             "new.pickup_at",
         )
-        return self._table.upsert(merged, batch_id)
+        return self._table.upsert(merged, batch_id, version)
 
     def _beside_stored(self, per_order: DataFrame, batch: DataFrame) -> DataFrame:
-        stored = self._table.read(among=within_range_of(batch, "order_id"))
+        stored = self._table.read(among=within_ranges_of(batch, "order_id"))
         return per_order.alias("new").join(stored.alias("old"), "order_id", "left")

@@ -1,6 +1,7 @@
 """Reading and storing tables: declared schemas, CSV exports, scratch space and keyed tables."""
 
-from tallyplate.sources.batch_log import BatchLog
+from tallyplate.sources.batch_log import BatchLog, ConcurrentWriteError
+from tallyplate.sources.key_ranges import within_ranges_of
 from tallyplate.sources.keyed_table import KeyedTable
 from tallyplate.sources.schemas import SCHEMAS
 from tallyplate.sources.scratch import cached, materialize, scratch_folder, staged
@@ -9,6 +10,7 @@ from tallyplate.sources.tables import SourceError, Tables, read_table, store
 __all__ = [
     "SCHEMAS",
     "BatchLog",
+    "ConcurrentWriteError",
     "KeyedTable",
     "SourceError",
     "Tables",
@@ -18,4 +20,5 @@ __all__ = [
     "scratch_folder",
     "staged",
     "store",
+    "within_ranges_of",
 ]

@@ -1,28 +1,38 @@
 """Exactly-once appends to plain Parquet folders, for jobs that receive their input in batches."""
 
+import json
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyplate.sources import files
 
+# A job that keeps state in a log writes all of it with every so-many-th version.
+SNAPSHOT_EVERY = 32
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer stored a different batch meanwhile. The batch may be offered again."""
+
 
 class _Commit(NamedTuple):
-    """The parts of a marker file's name."""
+    """What a marker holds. `finished` has the ids of all batches so far, as inclusive ranges."""
 
-    version: str
-    batch_id: str
+    batch_id: int
     attempt: str
+    finished: list[list[int]]
+    note: Any
 
 
 class BatchLog:
     """A stored table that grows by whole batches, each stored at most once.
 
-    Every attempt at a batch writes a new folder, and then creates an empty marker file that names
-    it. Readers open only marked folders. So a stopped write leaves the earlier rows readable, and
-    a replay is recognised by its marker. There is one writer at a time.
+    Every attempt at a batch writes a new folder, and then publishes a marker file that names it.
+    Readers open only marked folders, so a stopped write leaves the earlier rows readable. A marker
+    is named by its version alone, so of two writers that race for a version only one succeeds.
     """
 
     def __init__(
@@ -33,38 +43,87 @@ class BatchLog:
         self._markers = files.child(path, "commits")
         self._schema = schema
         self._partition_by = list(partition_by)
+        self._known_versions = 0
+        self._commit = lru_cache(2 * SNAPSHOT_EVERY)(self._read_marker)
+
+    def next_version(self) -> int:
+        """The number of finished batches, found without listing them."""
+        count, step = self._known_versions, 1
+        while step:
+            found = files.exists(self._spark, self._marker(count + step - 1))
+            count, step = (count + step, step * 2) if found else (count, step // 2)
+        self._known_versions = count
+        return count
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch has been stored."""
+        return any(low <= batch_id <= high for low, high in self._finished(self.next_version()))
+
+    def append(self, rows: DataFrame, batch_id: int, version: int, note: Any = None) -> bool:
+        """Store a batch. Returns False, having changed nothing, if it was stored before.
+
+        `version` is the `next_version` from before any stored row was read to compute the batch.
+        """
+        if self.has_batch(batch_id):
+            return False
+        finished = _with_id(self._finished(version), batch_id)
+        commit = _Commit(batch_id, uuid.uuid4().hex, finished, note)
+        rows.write.partitionBy(self._partition_by).parquet(self._folder(version, commit))
+        if files.publish(self._spark, self._marker(version), json.dumps(commit._asdict())):
+            return True
+        if self.has_batch(batch_id):
+            return False
+        raise ConcurrentWriteError(f"version {version} of {self._rows} went to another batch")
 
-    def batch_ids(self) -> list[int]:
-        """The finished batches in the order of writing; a batch's place here is its version."""
-        return [int(commit.batch_id) for commit in self._commits()]
-
-    def folders(self) -> list[str]:
-        """Where the rows of each version lie."""
-        return [self._folder(commit) for commit in self._commits()]
+    def note(self, version: int) -> Any:
+        """What the writer of a version noted with it."""
+        return self._commit(version).note
 
-    def append(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store a batch. Returns False, having changed nothing, if it was stored before."""
-        finished = self.batch_ids()
-        if batch_id in finished:
-            return False
-        commit = _Commit(f"{len(finished):012d}", str(batch_id), uuid.uuid4().hex)
-        rows.write.partitionBy(self._partition_by).parquet(self._folder(commit))
-        files.create_marker(self._spark, files.child(self._markers, ".".join(commit)))
-        return True
+    def folder(self, version: int) -> str:
+        """Where the rows of a version lie."""
+        return self._folder(version, self._commit(version))
 
     def read(self, versions: range | None = None) -> DataFrame:
         """The rows of all finished batches, or of the given ones, each with its `version`."""
-        folders = self.folders()
-        if versions is not None:
-            folders = [folders[version] for version in versions]
+        versions = range(self.next_version()) if versions is None else versions
+        return self.read_folders(map(self.folder, versions))
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """Like `read`, for folders of versions or of their partitions."""
+        folders = list(folders)
         reader = self._spark.read.schema(f"{self._schema}, version bigint, attempt string")
         if folders:
             reader = reader.option("basePath", self._rows)
         return reader.parquet(*folders).drop("attempt")
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in files.list_names(self._spark, self._markers)]
+    def _finished(self, versions: int) -> list[list[int]]:
+        return self._commit(versions - 1).finished if versions else []
+
+    def _read_marker(self, version: int) -> _Commit:
+        return _Commit(**json.loads(files.read_text(self._spark, self._marker(version))))
+
+    def _marker(self, version: int) -> str:
+        return files.child(self._markers, f"{version:012d}")
+
+    def _folder(self, version: int, commit: _Commit) -> str:
+        return files.child(self._rows, f"version={version}", f"attempt={commit.attempt}")
+
+
+def is_snapshot(version: int) -> bool:
+    """Whether a version holds all of a job's state."""
+    return version % SNAPSHOT_EVERY == 0
+
+
+def since_snapshot(next_version: int) -> range:
+    """The versions that make up a job's state: the last snapshot and the few after it."""
+    return range(max(next_version - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, next_version)
+
 
-    def _folder(self, commit: _Commit) -> str:
-        version, attempt = f"version={int(commit.version)}", f"attempt={commit.attempt}"
-        return files.child(self._rows, version, attempt)
+def _with_id(ranges: list[list[int]], batch_id: int) -> list[list[int]]:
+    merged: list[list[int]] = []
+    for low, high in sorted([*ranges, [batch_id, batch_id]]):
+        if merged and merged[-1][1] + 1 >= low:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    return merged

@@ -1,5 +1,6 @@
 """The few file system calls that DataFrames lack, on any storage that Hadoop can reach."""
 
+import os
 import uuid
 from contextlib import closing
 
@@ -37,10 +38,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if there already is one."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Make a small file appear at once and whole. Returns False if there already is one.
+
+    Of several callers only one succeeds, wherever renaming is atomic, as it is on HDFS.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_new(spark, draft, text.encode())
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    try:
+        if file_system.getUri().getScheme() != "file":
+            return not file_system.exists(target) and file_system.rename(source, target)
+        # A local rename would replace the other file, whereas a link fails.
+        os.link(*(file_system.makeQualified(end).toUri().getPath() for end in (source, target)))
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        file_system.delete(source, False)
 
 
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:

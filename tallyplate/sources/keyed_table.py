@@ -1,12 +1,14 @@
 """Exactly-once upserts into plain Parquet folders, for jobs that keep a table current."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyplate.sources.batch_log import BatchLog
+from tallyplate.sources.batch_log import BatchLog, is_snapshot, since_snapshot
+from tallyplate.sources.key_ranges import within_ranges_of
 from tallyplate.sources.scratch import staged
 
 REMOVED = "removed"
@@ -16,12 +18,10 @@ class KeyedTable:
     """A stored table with one row per non-null key, changed batch by batch.
 
     A batch appends only its changed rows to a `BatchLog`, and readers take each key's newest row.
-    Every `SNAPSHOT_EVERY`-th batch writes the table whole instead, which bounds the number of
-    folders to combine. Nothing is ever deleted; `superseded_folders` tells what may be.
+    Every so often a batch writes the table whole instead, which bounds the number of folders to
+    combine. Files are sorted by key. Nothing is deleted; `superseded_folders` tells what may be.
     """
 
-    SNAPSHOT_EVERY = 32
-
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._log = BatchLog(spark, path, f"{schema}, {REMOVED} boolean")
         self._keys = list(keys)
@@ -33,7 +33,7 @@ class KeyedTable:
         `among` filters the files before versions are compared, so that most are skipped. Once it
         holds for a key's row it must hold for all later ones, as any test of the key itself does.
         """
-        live = self._live_versions()
+        live = since_snapshot(self.next_version())
         wanted = F.lit(True) if among is None else among
         snapshot = self._log.read(live[:1]).where(wanted).select(*self._columns)
         if len(live) <= 1:
@@ -45,48 +45,59 @@ class KeyedTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch has been applied."""
-        return batch_id in self._log.batch_ids()
+        return self._log.has_batch(batch_id)
+
+    def next_version(self) -> int:
+        """The number of batches that have been applied."""
+        return self._log.next_version()
+
+    def last_note(self) -> Any:
+        """What was noted with the last batch, if anything."""
+        applied = self.next_version()
+        return self._log.note(applied - 1) if applied else None
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> bool:
+    def upsert(
+        self, changes: DataFrame, batch_id: int, version: int | None = None, note: Any = None
+    ) -> bool:
         """Insert or replace rows, at most one per key; a true `REMOVED` column deletes the key.
 
-        Returns False, having changed nothing, if the batch was applied before.
+        Returns False, having changed nothing, if the batch was applied before. For changes that
+        are computed from the table itself, pass the `next_version` from before it was read.
         """
+        version = self.next_version() if version is None else version
         removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
         rows = changes.select(*self._columns, removed.alias(REMOVED))
-        live = self._live_versions()
-        if not live:
+        if version == 0:
             rows = rows.where(~F.col(REMOVED))
-        elif live.stop % self.SNAPSHOT_EVERY == 0:
-            rows = self._log.read(live).unionByName(rows.withColumn("version", F.lit(live.stop)))
-            rows = self._newest(rows).withColumn(REMOVED, F.lit(False))
-        return self._log.append(rows, batch_id)
+        elif is_snapshot(version):
+            stored = self._log.read(since_snapshot(version))
+            rows = self._newest(stored.unionByName(rows.withColumn("version", F.lit(version))))
+            rows = rows.withColumn(REMOVED, F.lit(False)).repartitionByRange(*self._keys)
+        return self._log.append(rows.sortWithinPartitions(*self._keys), batch_id, version, note)
 
     def accumulate(
         self, increments: DataFrame, batch_id: int, combine: Mapping[str, Callable[[str], Column]]
     ) -> bool:
         """Fold one batch's figures, a row per key, into the stored ones by an aggregate each.
 
-        Only the stored rows of the batch's own keys are shuffled and written again.
+        Only the pages near the batch's keys are read, and only those keys are written again.
         """
-        applied = self._log.batch_ids()
-        if batch_id in applied:
+        version = self.next_version()
+        if self.has_batch(batch_id):
             return False
-        if not applied:
-            return self.upsert(increments, batch_id)
+        if version == 0:
+            return self.upsert(increments, batch_id, version)
         with staged(increments, "increments") as new:
-            versions = self._log.read(self._live_versions()).join(new, self._keys, "left_semi")
+            near = within_ranges_of(new, self._keys[0])
+            stored = self._log.read(since_snapshot(version)).where(near)
+            current = self._newest(stored.join(new, self._keys, "left_semi"))
             folded = [fold(column).alias(column) for column, fold in combine.items()]
-            merged = self._newest(versions).unionByName(new).groupBy(*self._keys).agg(*folded)
-            return self.upsert(merged, batch_id)
+            merged = current.unionByName(new).groupBy(*self._keys).agg(*folded)
+            return self.upsert(merged, batch_id, version)
 
     def superseded_folders(self) -> list[str]:
         """The folders from before the last snapshot, which new readers no longer open."""
-        return self._log.folders()[: self._live_versions().start]
-
-    def _live_versions(self) -> range:
-        count = len(self._log.batch_ids())
-        return range(max(count - 1, 0) // self.SNAPSHOT_EVERY * self.SNAPSHOT_EVERY, count)
+        return list(map(self._log.folder, range(since_snapshot(self.next_version()).start)))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("version")))

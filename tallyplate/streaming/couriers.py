@@ -1,6 +1,6 @@
 """Live figures on couriers, from a stream of reports that may be sent more than once.
 
-Copies are recognised however late they come, or within a `resend_window`; see `first_sightings`.
+Copies are recognised however late they come; see `first_sightings`.
 """
 
 from datetime import timedelta
@@ -23,9 +23,7 @@ _SHIFT_SCHEMA = (
 )
 
 
-def courier_success(
-    runner_orders: DataFrame, output_dir: str, resend_window: timedelta | None = None
-) -> LiveJob:
+def courier_success(runner_orders: DataFrame, output_dir: str) -> LiveJob:
     """Keep each known courier's assigned and delivered orders, read with their success rate."""
     schema = "runner_id bigint, assigned bigint, delivered bigint"
     table = KeyedTable(runner_orders.sparkSession, output_dir, schema, ["runner_id"])
@@ -37,15 +35,12 @@ def courier_success(
     def read() -> DataFrame:
         return with_success_rate(table.read())
 
-    reports = first_sightings(_reported(runner_orders, "delivered"), resend_window)
+    reports = first_sightings(_reported(runner_orders, "delivered"))
     return LiveJob(reports, store_batch, read, output_dir, state_per_order=True)
 
 
 def courier_shifts(
-    runner_orders: DataFrame,
-    output_dir: str,
-    gap: timedelta = timedelta(minutes=120),
-    resend_window: timedelta | None = None,
+    runner_orders: DataFrame, output_dir: str, gap: timedelta = timedelta(minutes=120)
 ) -> LiveJob:
     """Keep each courier's shifts: runs of pickups that follow each other within less than `gap`.
 
@@ -55,13 +50,14 @@ def courier_shifts(
     gap_seconds = int(gap.total_seconds())
 
     def store_batch(batch: DataFrame, batch_id: int) -> bool:
+        version = table.next_version()
         if table.has_batch(batch_id):
             return False
         with staged(_spells(batch, gap_seconds), "spells") as spells:
             nearby = _shifts_near(spells, table, gap_seconds)
-            return table.upsert(_shift_changes(nearby, spells, gap_seconds), batch_id)
+            return table.upsert(_shift_changes(nearby, spells, gap_seconds), batch_id, version)
 
-    pickups = first_sightings(_reported(runner_orders, "pickup_at"), resend_window)
+    pickups = first_sightings(_reported(runner_orders, "pickup_at"))
     return LiveJob(pickups, store_batch, table.read, output_dir, state_per_order=True)
 
 
@@ -106,7 +102,7 @@ def _shift_changes(stored: DataFrame, spells: DataFrame, gap_seconds: int) -> Da
     """The merged shifts, and a removal for each stored one that no longer opens a shift."""
     pieces = stored.unionByName(spells)
     shifts = merge_intervals(
-        pieces, ["runner_id"], "first_pickup", "last_pickup", "deliveries", gap_seconds
+        pieces, ["runner_id"], "first_pickup", "last_pickup", "deliveries", gap_seconds=gap_seconds
     )
     return (
         shifts.withColumn(REMOVED, F.lit(False))

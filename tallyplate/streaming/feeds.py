@@ -1,12 +1,12 @@
 """Raw tables as streams."""
 
 import math
-from datetime import timedelta
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyplate.sources import SCHEMAS, SourceError, files, read_table, scratch_folder
+from tallyplate.sources import SCHEMAS, SourceError, files, read_table
 from tallyplate.sources.tables import check_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
@@ -25,34 +25,37 @@ def watch(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _stream(spark, folder, table, MAX_FILES_PER_BATCH)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, output_dir: str, batches: int = 3
+) -> DataFrame:
     """Stream a whole stored table in about that many batches or more, to backfill a live job.
 
     A table of many files is streamed where it lies. A stream cannot stop within a file, so a
-    table of too few is first copied, in its own row order, into smaller ones.
+    table of too few is first copied, in its own row order, into smaller ones. Those are written
+    once, below the job's `output_dir`, where a restart finds the files that its progress names.
     """
     rows = read_table(spark, data_dir, table)
-    folder, file_count = table_path(data_dir, table), len(rows.inputFiles())
-    if file_count < batches:
-        folder = files.child(scratch_folder(spark, "replay"), table)
-        file_count = _cut_into_files(rows, folder, batches)
-    return _stream(spark, folder, table, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))
-
-
-def first_sightings(stream: DataFrame, resend_window: timedelta | None = None) -> DataFrame:
+    folder, copies = table_path(data_dir, table), files.child(output_dir, "replay", table)
+    marker = files.child(copies, "complete")
+    if len(rows.inputFiles()) < batches and not files.exists(spark, marker):
+        attempt = uuid.uuid4().hex
+        _cut_into_files(rows, files.child(copies, attempt), batches)
+        files.publish(spark, marker, attempt)
+    if files.exists(spark, marker):
+        folder = files.child(copies, files.read_text(spark, marker))
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return _stream(spark, folder, table, min(files_per_batch, MAX_FILES_PER_BATCH))
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
     """Each different row of a stream once, in the batch that first brings it; for update mode.
 
     Unlike a streaming `dropDuplicates`, an aggregate combines copies ahead of the shuffle, so a
     flood of one resent row reaches no single task. The clock stands still during a batch, which
-    makes a row new exactly if its first sighting is also its latest.
-
-    Rows are remembered for ever. Where a sender guarantees that all copies arrive within a
-    `resend_window`, they are forgotten after it instead, which bounds the state.
+    makes a row new exactly if its first sighting is also its latest. Rows are remembered for ever.
     """
     sightings = stream.withColumn("seen_at", F.current_timestamp())
-    if resend_window is not None:
-        expiring = sightings.withWatermark("seen_at", f"{resend_window.total_seconds()} seconds")
-        return expiring.dropDuplicatesWithinWatermark(stream.columns).drop("seen_at")
     is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
     return sightings.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
 
@@ -63,9 +66,8 @@ def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int)
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
-def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> int:
+def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> None:
     spark = rows.sparkSession
     per_batch = max(math.ceil(rows.count() / batches), 1)
     tasks = min(math.ceil(per_batch / _MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
     rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(folder)
-    return len(spark.read.schema(rows.schema).parquet(folder).inputFiles())

@@ -1,6 +1,7 @@
 """The live jobs with their standard settings, wired to the raw tables of a folder."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -12,15 +13,23 @@ from tallyplate.streaming.live_job import LiveJob
 
 
 class Sources(NamedTuple):
-    """How a live job gets a growing table as a stream, and the tables that it takes as fixed."""
+    """How a live job gets a growing table as a stream, and the tables that it takes as fixed.
 
-    stream: Callable[[str], DataFrame]
+    `stream` takes the table's name and the job's output folder. `clock` tells the local time; a
+    backfill has none, since all that it plays back is over.
+    """
+
+    stream: Callable[[str, str], DataFrame]
     fixed: Tables
+    clock: Callable[[], datetime] | None = None
 
 
-def following(spark: SparkSession, data_dir: str) -> Sources:
+def following(
+    spark: SparkSession, data_dir: str, clock: Callable[[], datetime] = datetime.now
+) -> Sources:
     """Sources that take up each file as it lands in the folder of its table."""
-    return Sources(partial(feeds.watch, spark, data_dir), Tables(spark, data_dir))
+    fixed = Tables(spark, data_dir)
+    return Sources(lambda table, _: feeds.watch(spark, data_dir, table), fixed, clock)
 
 
 def replaying(spark: SparkSession, data_dir: str) -> Sources:
@@ -30,41 +39,43 @@ def replaying(spark: SparkSession, data_dir: str) -> Sources:
 
 def hourly_volume(sources: Sources, output_dir: str) -> LiveJob:
     """Pizzas ordered and customised per clock hour."""
-    return totals.hourly_volume(sources.stream("customer_orders"), output_dir)
+    return totals.hourly_volume(sources.stream("customer_orders", output_dir), output_dir)
 
 
 def ingredient_demand(sources: Sources, output_dir: str) -> LiveJob:
     """Portions ordered per ingredient over sliding 24-hour windows."""
-    lines, fixed = sources.stream("customer_orders"), sources.fixed
+    lines, fixed = sources.stream("customer_orders", output_dir), sources.fixed
     return totals.ingredient_demand(lines, fixed.pizza_recipes, fixed.pizza_toppings, output_dir)
 
 
 def loyalty_points(sources: Sources, output_dir: str) -> LiveJob:
     """Each customer's points balance."""
-    purchases, fixed = sources.stream("purchases"), sources.fixed
+    purchases, fixed = sources.stream("purchases", output_dir), sources.fixed
     return totals.loyalty_points(purchases, fixed.menu, fixed.members, output_dir)
 
 
 def courier_success(sources: Sources, output_dir: str) -> LiveJob:
     """Each courier's share of delivered orders."""
-    return couriers.courier_success(sources.stream("runner_orders"), output_dir)
+    return couriers.courier_success(sources.stream("runner_orders", output_dir), output_dir)
 
 
 def courier_shifts(sources: Sources, output_dir: str) -> LiveJob:
     """Each courier's working shifts."""
-    return couriers.courier_shifts(sources.stream("runner_orders"), output_dir)
+    return couriers.courier_shifts(sources.stream("runner_orders", output_dir), output_dir)
 
 
 def order_pickups(sources: Sources, output_dir: str) -> LiveJob:
     """Each pizza's wait for its pickup."""
-    lines, reports = sources.stream("customer_orders"), sources.stream("runner_orders")
+    lines = sources.stream("customer_orders", output_dir)
+    reports = sources.stream("runner_orders", output_dir)
     return pickups.order_pickups(lines, reports, output_dir)
 
 
 def overdue_orders(sources: Sources, output_dir: str) -> LiveJob:
     """Alerts for orders that were not picked up in time."""
-    lines, reports = sources.stream("customer_orders"), sources.stream("runner_orders")
-    return pickups.overdue_orders(lines, reports, output_dir)
+    lines = sources.stream("customer_orders", output_dir)
+    reports = sources.stream("runner_orders", output_dir)
+    return pickups.overdue_orders(lines, reports, output_dir, clock=sources.clock)
 
 
 LIVE_JOBS: dict[str, Callable[[Sources, str], LiveJob]] = {

@@ -1,5 +1,6 @@
 """Live jobs that bring a stream of order lines together with a stream of courier reports."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyplate.delivery.reports import typed_columns
 from tallyplate.functions import seconds_between
-from tallyplate.operators import join_many_to_one, within_range_of
+from tallyplate.operators import join_many_to_one
 from tallyplate.orders.lines import PICKUP_DEADLINE, timed
-from tallyplate.sources import BatchLog, KeyedTable, cached
+from tallyplate.sources import BatchLog, KeyedTable, cached, within_ranges_of
+from tallyplate.sources.batch_log import is_snapshot, since_snapshot
 from tallyplate.sources.keyed_table import REMOVED
 from tallyplate.streaming.live_job import LiveJob
 
@@ -32,18 +34,27 @@ def order_pickups(
     Either side may come first and arbitrarily late. A stream-to-stream join would therefore hold
     every line in executor state for ever, and a large order's lines in one task. Here only the
     pickups and the lines that found none are kept, as Parquet in the same commit as the matches.
+    Every so often they are gathered into a snapshot in ranges of ids, less the lines that have
+    matched since. So a batch opens few folders, and reads only the pages near its own ids.
     """
     log = BatchLog(lines.sparkSession, output_dir, _MATCH_LOG_SCHEMA, partition_by=["kind"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> bool:
-        if batch_id in log.batch_ids():
+        version = log.next_version()
+        if log.has_batch(batch_id):
             return False
+        earlier, whole = log.read(since_snapshot(version)), is_snapshot(version)
         with cached(batch):
-            earlier = log.read().where(within_range_of(batch, "order_id"))
+            earlier = earlier if whole else earlier.where(within_ranges_of(batch, "order_id"))
             pickups = _known_pickups(batch, earlier)
-            new_pickups = pickups.where("is_new").select(*_PICKUP, _kind("pickup"))
-            outcomes = _line_outcomes(batch, earlier, pickups, max_wait)
-            return log.append(outcomes.unionByName(new_pickups, allowMissingColumns=True), batch_id)
+            kept = pickups.where(F.col("is_new") | whole).select(*_PICKUP, _kind("pickup"))
+            outcomes = _line_outcomes(batch, earlier, pickups, max_wait, whole)
+            entries = outcomes.unionByName(kept, allowMissingColumns=True)
+            if whole and version:
+                # The last key spreads the lines of a very large order over several ranges.
+                entries = entries.withColumn("origin", F.spark_partition_id())
+                entries = entries.repartitionByRange("kind", "order_id", "origin").drop("origin")
+            return log.append(entries.sortWithinPartitions("kind", "order_id"), batch_id, version)
 
     def read() -> DataFrame:
         return _of_kind(log.read(), "match").drop("kind", "version")
@@ -59,12 +70,13 @@ def overdue_orders(
     runner_orders: DataFrame,
     output_dir: str,
     deadline: timedelta = PICKUP_DEADLINE,
+    clock: Callable[[], datetime] | None = None,
 ) -> LiveJob:
     """Keep an alert for every order that has no readable pickup within `deadline` of its start.
 
     Both streams fold into one small summary per order. Whenever that changes the order is checked
     again, so a late report withdraws an alert and a late, earlier line can raise one. The stored
-    verdicts depend on no clock; `alerts_due` hides those whose order still has time.
+    verdicts depend on no clock. Given one, reading hides the orders that still have time.
     """
     schema = "order_id bigint, ordered_at timestamp_ntz, runner_id bigint, reason string"
     table = KeyedTable(lines.sparkSession, output_dir, schema, ["order_id"])
@@ -89,7 +101,22 @@ def overdue_orders(
         .select("order_id", "ordered_at", "runner_id", reason.alias("reason"))
         .withColumn(REMOVED, F.isnull("reason"))
     )
-    return LiveJob(verdicts, table.upsert, table.read, output_dir, state_per_order=True)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> bool:
+        version = table.next_version()
+        if table.has_batch(batch_id):
+            return False
+        with cached(batch):
+            cleared = batch.where(REMOVED)
+            standing = table.read(among=within_ranges_of(cleared, "order_id"))
+            withdrawn = cleared.join(standing, "order_id", "left_semi")
+            changes = batch.where(~F.col(REMOVED)).unionByName(withdrawn)
+            return table.upsert(changes, batch_id, version)
+
+    def read() -> DataFrame:
+        return table.read() if clock is None else alerts_due(table.read(), clock(), deadline)
+
+    return LiveJob(verdicts, store_batch, read, output_dir, state_per_order=True)
 
 
 def alerts_due(
@@ -114,13 +141,13 @@ def _known_pickups(batch: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _line_outcomes(
-    batch: DataFrame, earlier: DataFrame, pickups: DataFrame, max_wait: timedelta
+    batch: DataFrame, earlier: DataFrame, pickups: DataFrame, max_wait: timedelta, whole: bool
 ) -> DataFrame:
-    """The matches that this batch completes, and those of its lines that have to wait."""
+    """The matches that this batch completes, and its waiting lines; all of those if `whole`."""
     lines = join_many_to_one(_so_far(batch, earlier, "line", _LINE), pickups, "order_id", "left")
     ordered, picked_up = F.col("order_time"), F.col("pickup_at")
     just_met = F.col("in_batch") | F.col("is_new")
-    kind = F.when(picked_up.isNull() & F.col("in_batch"), "line").when(
+    kind = F.when(picked_up.isNull() & (F.col("in_batch") | whole), "line").when(
         just_met & picked_up.between(ordered, ordered + F.lit(max_wait)), "match"
     )
     wait = seconds_between(ordered, picked_up).alias("wait_seconds")

@@ -1,4 +1,8 @@
-"""Backfills: each live job run over the whole of a folder of raw tables, to its final result."""
+"""Backfills: each live job run over the whole of a folder of raw tables, to its final result.
+
+The result and the job's progress are kept in `output_dir`. Run again with the same folder, a
+backfill goes on where it stopped. Without one it works in scratch space that ends with the session.
+"""
 
 from collections.abc import Callable
 
@@ -9,42 +13,60 @@ from tallyplate.streaming import jobs
 from tallyplate.streaming.live_job import LiveJob
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_volume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pizzas ordered and customised in every clock hour."""
-    return _backfill(jobs.hourly_volume, spark, data_dir)
+    return _backfill(jobs.hourly_volume, spark, data_dir, output_dir)
 
 
-def stream_ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingredient_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Portions of each ingredient ordered in 24-hour windows that start every six hours."""
-    return _backfill(jobs.ingredient_demand, spark, data_dir)
+    return _backfill(jobs.ingredient_demand, spark, data_dir, output_dir)
 
 
-def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loyalty_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every customer's points balance, with the first-week promotion for members."""
-    return _backfill(jobs.loyalty_points, spark, data_dir)
+    return _backfill(jobs.loyalty_points, spark, data_dir, output_dir)
 
 
-def stream_courier_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_courier_success(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every courier's success rate, each order counted once however often it is reported."""
-    return _backfill(jobs.courier_success, spark, data_dir)
+    return _backfill(jobs.courier_success, spark, data_dir, output_dir)
 
 
-def stream_courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_courier_shifts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every courier's working shifts, which a pause of two hours separates."""
-    return _backfill(jobs.courier_shifts, spark, data_dir)
+    return _backfill(jobs.courier_shifts, spark, data_dir, output_dir)
 
 
-def stream_order_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_pickups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every pizza that was picked up within three hours, with its courier and its wait."""
-    return _backfill(jobs.order_pickups, spark, data_dir)
+    return _backfill(jobs.order_pickups, spark, data_dir, output_dir)
 
 
-def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every order that was not picked up within 45 minutes, and why."""
-    return _backfill(jobs.overdue_orders, spark, data_dir)
+    return _backfill(jobs.overdue_orders, spark, data_dir, output_dir)
 
 
 def _backfill(
-    job: Callable[[jobs.Sources, str], LiveJob], spark: SparkSession, data_dir: str
+    job: Callable[[jobs.Sources, str], LiveJob],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
 ) -> DataFrame:
-    return job(jobs.replaying(spark, data_dir), scratch_folder(spark, job.__name__)).catch_up()
+    folder = output_dir or scratch_folder(spark, job.__name__)
+    return job(jobs.replaying(spark, data_dir), folder).catch_up()

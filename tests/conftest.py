@@ -68,16 +68,20 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def power_cut(monkeypatch):
-    """Make the next stored batch fail, either just before or just after it is marked finished."""
-    create_marker = files.create_marker
+    """Make a coming commit fail, either just before or just after its marker is published."""
+    publish = files.publish
 
-    def arm(after_commit):
-        def fail_once(spark, path):
-            monkeypatch.setattr(files, "create_marker", create_marker)
+    def arm(after_commit, spared=0, marker="/commits/"):
+        countdown = iter(range(spared, -1, -1))
+
+        def fail_once(spark, path, text=""):
+            if marker not in path or next(countdown):
+                return publish(spark, path, text)
+            monkeypatch.setattr(files, "publish", publish)
             if after_commit:
-                create_marker(spark, path)
+                publish(spark, path, text)
             raise OSError("power cut")
 
-        monkeypatch.setattr(files, "create_marker", fail_once)
+        monkeypatch.setattr(files, "publish", fail_once)
 
     return arm

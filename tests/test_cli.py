@@ -29,6 +29,11 @@ def test_a_job_stores_its_own_tables(worked_dir, tmp_path):
     assert len(pq.read_table(tmp_path / "clean_deliveries" / "typed_deliveries")) == 5
 
 
+def test_a_backfill_keeps_its_progress_in_the_output_folder(worked_dir, tmp_path):
+    cli.main(["run", "stream_hourly_volume", worked_dir, "--output", str(tmp_path)])
+    assert (tmp_path / "stream_hourly_volume" / "progress" / "offsets" / "2").exists()
+
+
 def test_following_catches_up_with_what_has_landed(tmp_path, capsys):
     landing = tmp_path / "customer_orders.parquet"
     landing.mkdir()

@@ -1,6 +1,9 @@
 """Schema checks, CSV exports, scratch space and exactly-once tables."""
 
 import random
+import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,9 +12,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyplate.sources import KeyedTable, SourceError, Tables, read_table, scratch, staged, store
+from tallyplate.sources import (
+    BatchLog,
+    ConcurrentWriteError,
+    KeyedTable,
+    SourceError,
+    Tables,
+    batch_log,
+    files,
+    read_table,
+    scratch,
+    staged,
+    store,
+    within_ranges_of,
+)
 from tallyplate.sources.csv_exports import BAD_RECORD, read_csv, write_csv
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, write_tables
 
 
 def test_columns_match_in_any_case_and_order(spark, tmp_path):
@@ -95,7 +111,7 @@ def changes(spark, **values):
 
 
 def test_upserts_and_removals_across_snapshots(spark, table, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(batch_log, "SNAPSHOT_EVERY", 3)
     batches = [
         {"k1": 1, "k2": 2, "k3": None},
         {"k1": None, "k3": 3},
@@ -132,3 +148,50 @@ def test_a_failed_write_leaves_the_earlier_table_and_can_be_repeated(spark, tabl
     assert rows_of(table.read()) == [(1, 1)]
     assert table.upsert(changes(spark, k1=2), 1)
     assert rows_of(table.read()) == [(1, 2)]
+
+
+def test_of_two_writers_that_race_for_a_batch_only_one_commits(spark, tmp_path, monkeypatch):
+    both_written, publish = threading.Barrier(2, timeout=60), files.publish
+
+    def publish_together(*marker):
+        both_written.wait()
+        return publish(*marker)
+
+    monkeypatch.setattr(files, "publish", publish_together)
+    logs = [BatchLog(spark, str(tmp_path), "id bigint") for _ in range(2)]
+    with ThreadPoolExecutor(2) as pool:
+        stored = list(pool.map(lambda log: log.append(spark.range(5), 0, version=0), logs))
+    assert sorted(stored) == [False, True]
+    assert logs[0].read().count() == 5
+
+
+def test_changes_that_were_computed_from_an_outdated_table_are_refused(spark, table):
+    version = table.next_version()
+    table.upsert(changes(spark, k1=1), 7)
+    with pytest.raises(ConcurrentWriteError):
+        table.upsert(changes(spark, k1=2), 8, version)
+    assert rows_of(table.read()) == [(1, 1)] and not table.has_batch(8)
+
+
+def test_a_batch_reads_only_the_stored_keys_near_its_own(spark, table, monkeypatch):
+    table.upsert(spark.range(10_000).selectExpr("id AS key", "id AS value"), 0)
+    plans = []
+    monkeypatch.setattr(table, "upsert", lambda rows, *_: plans.append(plan_of(rows)))
+    table.accumulate(changes(spark, k5=1, k8=1, k9000=1).drop("removed"), 1, {"value": F.sum})
+    pushed = " ".join(re.findall("PushedFilters: .*", plans[0]))
+    assert "And(GreaterThanOrEqual(key,5),LessThanOrEqual(key,8))" in pushed
+    assert "And(GreaterThanOrEqual(key,9000),LessThanOrEqual(key,9000))" in pushed
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [
+        "(-9223372036854775808), (9223372036854775806), (9223372036854775807)",
+        "(7)",
+        "(TIMESTAMP_NTZ '2021-03-14 02:30:00'), (TIMESTAMP_NTZ '1500-01-01 00:00:00.000001')",
+    ],
+)
+def test_every_key_of_a_batch_passes_its_ranges(spark, keys):
+    batch = spark.sql(f"VALUES {keys} AS batch(key)")
+    assert batch.where(within_ranges_of(batch, "key")).count() == batch.count()
+    assert batch.where(within_ranges_of(batch.limit(0), "key")).isEmpty()

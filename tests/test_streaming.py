@@ -1,14 +1,15 @@
 """Live jobs end at the batch answer, whatever the arrival order and wherever they are stopped."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyplate import cross_checks
-from tallyplate.sources import SCHEMAS, SourceError
-from tallyplate.streaming import couriers, feeds, jobs, pickups
+from tallyplate.registry import BACKFILLS
+from tallyplate.sources import SCHEMAS, BatchLog, SourceError, batch_log
+from tallyplate.streaming import feeds, jobs
 from tests import samples
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
 
@@ -30,8 +31,8 @@ class Shop:
             folder = self.folder / "raw" / f"{table}.parquet"
             pq.write_table(arrow_table(table, rows), folder / f"{len([*folder.iterdir()])}.parquet")
 
-    def catch_up(self, job):
-        return job(jobs.following(self.spark, self.data_dir), self.output_dir).catch_up()
+    def catch_up(self, job, clock=datetime.now):
+        return job(jobs.following(self.spark, self.data_dir, clock), self.output_dir).catch_up()
 
 
 @pytest.fixture
@@ -53,6 +54,23 @@ def test_shuffled_arrivals_with_a_stop_on_either_side_of_a_commit(shop, power_cu
     assert_matches_sql(shop.catch_up(job), STATEMENTS[f"stream_{name}"], shop.data_dir)
 
 
+@pytest.mark.parametrize("name", BACKFILLS)
+def test_a_backfill_of_single_files_goes_on_where_it_stopped(shop, awkward_dir, power_cut, name):
+    def run():
+        return BACKFILLS[name](shop.spark, awkward_dir, shop.output_dir)
+
+    def written():
+        return sorted(path.parent.name for path in shop.folder.glob("out/rows/*/attempt=*"))
+
+    for after_commit, spared in ((False, 1), (True, 0)):
+        power_cut(after_commit, spared)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            run()
+    for _ in range(2):
+        assert_matches_sql(run(), STATEMENTS[name], awkward_dir)
+        assert written() == ["version=0", "version=1", "version=1", "version=2"]
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_settings_alone(spark, small_dir, tmp_path):
     settings = spark.conf.getAll
     jobs.overdue_orders(jobs.replaying(spark, small_dir), str(tmp_path)).catch_up()
@@ -78,15 +96,41 @@ def test_a_late_pickup_welds_two_shifts_and_a_copy_changes_nothing(shop):
         assert rows_of(shop.catch_up(jobs.courier_shifts)) == [(1, ten, noon, 3)]
 
 
-@pytest.mark.parametrize(("window", "assigned"), [(timedelta(days=3), 2), (timedelta(0), 3)])
-def test_a_copy_is_recognised_only_within_a_resend_window(shop, window, assigned):
-    def job(sources, output_dir):
-        return couriers.courier_success(sources.stream("runner_orders"), output_dir, window)
-
+def test_a_copy_is_recognised_however_late_it_comes(shop):
     for order in (1, 2, 1):
         shop.land(runner_orders=[report(order, "10:00")] * 2)
-        figures = shop.catch_up(job)
-    assert rows_of(figures) == [(1, assigned, assigned, 1.0)]
+        figures = shop.catch_up(jobs.courier_success)
+    assert rows_of(figures) == [(1, 2, 2, 1.0)]
+
+
+def test_matching_opens_few_folders_and_forgets_lines_that_have_matched(shop, monkeypatch):
+    opened, append = [], BatchLog.append
+
+    def counting_append(log, rows, *commit):
+        opened.append(len({file.split("/attempt=")[0] for file in rows.inputFiles()}))
+        return append(log, rows, *commit)
+
+    monkeypatch.setattr(BatchLog, "append", counting_append)
+    monkeypatch.setattr(batch_log, "SNAPSHOT_EVERY", 2)
+    shop.land(**dict.fromkeys(SCHEMAS, []))
+    for ordered, reported in [(1, 5), (2, 1), (3, 9), (4, 3), (5, 2)]:
+        lines, reports = [line(ordered, "10:00")] * 2, [report(reported, "10:20")]
+        shop.land(customer_orders=lines, runner_orders=reports)
+        matches = shop.catch_up(jobs.order_pickups)
+    assert_matches_sql(matches, STATEMENTS["stream_order_pickups"], shop.data_dir)
+    assert opened == [0, 1, 2, 1, 2]
+    [waiting] = shop.folder.glob("out/rows/version=4/*/kind=line")
+    assert pq.read_table(waiting)["order_id"].to_pylist() == [4, 4]
+
+
+def test_an_order_that_never_had_an_alert_writes_no_removal(shop):
+    shop.land(customer_orders=[line(1, "10:00")])
+    shop.catch_up(jobs.overdue_orders)
+    reports = [report(1, "10:10"), report(2, "10:10")]
+    shop.land(customer_orders=[line(2, "10:00")], runner_orders=reports)
+    assert shop.catch_up(jobs.overdue_orders).isEmpty()
+    written = pq.read_table(shop.folder / "out/rows/version=1", columns=["order_id", "removed"])
+    assert written.to_pylist() == [{"order_id": 1, "removed": True}]
 
 
 def test_an_alert_is_withdrawn_by_a_late_report_and_raised_again_by_an_earlier_line(shop):
@@ -104,7 +148,7 @@ def test_an_alert_is_withdrawn_by_a_late_report_and_raised_again_by_an_earlier_l
 def test_an_unreported_order_is_due_only_after_its_deadline(shop):
     lines = [line(1, "10:00"), line(2, "10:01"), line(3, "10:40")]
     shop.land(customer_orders=lines, runner_orders=[(3, 1, "null", "null", "null")])
-    due = pickups.alerts_due(shop.catch_up(jobs.overdue_orders), datetime(2021, 1, 1, 10, 46))
+    due = shop.catch_up(jobs.overdue_orders, clock=lambda: datetime(2021, 1, 1, 10, 46))
     assert dict(rows_of(due.select("order_id", "reason"))) == {1: "no_report", 3: "failed"}
 
 
