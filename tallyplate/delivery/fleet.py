@@ -13,8 +13,10 @@ from tallyplate.operators import (
 )
 from tallyplate.sources import materialize
 
-# A ride this long outlasts every four-digit year, and its end still fits in a timestamp.
-_ENDLESS_MINUTES = 10_000 * 366 * 24 * 60
+_MINUTES_PER_DAY = 24 * 60
+
+# No pickup can be later, since a readable one has a four-digit year.
+_END_OF_TIME = "9999-12-31 23:59:59"
 
 
 def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
@@ -22,29 +24,48 @@ def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
 
     A ride lasts its reported whole minutes, and counts on every day that it reaches into.
     """
-    peaks = daily_peaks(_rides(runner_orders), "pickup_at", "arrival_at")
+    pickup, seconds = F.col("pickup_at"), F.col("minutes") * 60
+    ever_ends = seconds <= seconds_between(pickup, F.lit(_END_OF_TIME).cast("timestamp_ntz"))
+    arrival = F.when(ever_ends, add_seconds(pickup, seconds.cast("bigint")))
+    rides = _rides(runner_orders).withColumn("arrival_at", arrival)
+    peaks = daily_peaks(rides, "pickup_at", "arrival_at")
     return peaks.withColumnsRenamed({"day": "pickup_date", "starts": "rides"})
 
 
-def courier_utilisation(runner_orders: DataFrame) -> DataFrame:
-    """Per courier and day of pickup: `rides`, time with any order on board, and time without.
+def courier_utilisation(
+    runner_orders: DataFrame, longest_ride_minutes: int = _MINUTES_PER_DAY
+) -> DataFrame:
+    """Per courier and `work_date`: `rides` begun, time with any order on board, and time without.
 
-    Overlapping rides count once toward `busy_minutes`. `idle_minutes` are the gaps between the
-    day's first pickup and its last arrival.
+    A ride past midnight gives each day its own part. Overlapping rides count once toward
+    `busy_minutes`, and `idle_minutes` are the gaps between the day's first and last moment on the
+    road. A duration above `longest_ride_minutes` is a typing error: that ride is counted, also in
+    `implausible_rides`, but nothing is known of it beyond its pickup.
     """
-    keys = ["runner_id", "pickup_date"]
+    keys, day = ["runner_id", "work_date"], F.col("work_date")
+    is_implausible = F.col("minutes") > longest_ride_minutes
+    length = F.when(is_implausible, 0).otherwise(F.col("minutes")).cast("bigint") * 60
+    last_day = F.to_date(F.greatest("pickup_at", add_seconds(F.col("arrival_at"), -1)))
+    begins = F.col("start") == F.col("pickup_at")
     # Pickups have whole seconds, which bounds a courier's day however many orders it has.
-    departures = (
+    legs = (
         _rides(runner_orders.where(F.col("runner_id").isNotNull()))
-        .groupBy("runner_id", "pickup_at")
-        .agg(F.max("arrival_at").alias("arrival_at"), F.count("*").alias("rides"))
-        .withColumn("pickup_date", F.to_date("pickup_at"))
+        .withColumn("arrival_at", add_seconds(F.col("pickup_at"), length))
+        .withColumn("work_date", F.explode(F.sequence(F.to_date("pickup_at"), last_day)))
+        .withColumn("start", F.greatest("pickup_at", day.cast("timestamp_ntz")))
+        .groupBy(*keys, "start")
+        .agg(
+            F.max(F.least("arrival_at", F.date_add(day, 1).cast("timestamp_ntz"))).alias("end"),
+            F.count_if(begins).alias("rides"),
+            F.count_if(begins & is_implausible).alias("implausible_rides"),
+        )
     )
-    outings = merge_intervals(departures, keys, "pickup_at", "arrival_at", "rides", gap_seconds=0)
-    busy = F.sum(seconds_between(F.col("pickup_at"), F.col("arrival_at")))
-    on_duty = seconds_between(F.min("pickup_at"), F.max("arrival_at"))
+    counts = ["rides", "implausible_rides"]
+    outings = merge_intervals(legs, keys, "start", "end", *counts, gap_seconds=0)
+    busy = F.sum(seconds_between(F.col("start"), F.col("end")))
+    on_duty = seconds_between(F.min("start"), F.max("end"))
     return outings.groupBy(*keys).agg(
-        F.sum("rides").alias("rides"),
+        *[F.sum(count).alias(count) for count in counts],
         (busy / 60).alias("busy_minutes"),
         ((on_duty - busy) / 60).alias("idle_minutes"),
     )
@@ -85,11 +106,9 @@ def delivery_service_areas(customer_orders: DataFrame, deliveries: DataFrame) ->
 
 
 def _rides(runner_orders: DataFrame) -> DataFrame:
-    """Each order with a readable pickup and a minute or more on the road, and its `arrival_at`."""
-    rides = reports.one_per_order(
+    """Each order with a readable pickup and one or more whole `minutes` on the road."""
+    return reports.one_per_order(
         runner_orders.where(reports.is_delivered()),
         parse_timestamp(F.col("pickup_time")).alias("pickup_at"),
         first_whole_number(F.col("duration")).alias("minutes"),
     ).where(F.col("pickup_at").isNotNull() & (F.col("minutes") > 0))
-    seconds = F.least("minutes", F.lit(_ENDLESS_MINUTES)).cast("bigint") * 60
-    return rides.withColumn("arrival_at", add_seconds(F.col("pickup_at"), seconds))

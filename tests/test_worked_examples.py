@@ -132,3 +132,28 @@ def test_a_ride_of_absurd_length_stays_under_way(spark, tmp_path):
     data_dir = write_tables(tmp_path, runner_orders=reports)
     peaks = ANALYSES["peak_deliveries_under_way"](spark, data_dir).select("pickup_date", "peak")
     assert dict(rows_of(peaks)) == {january(1): 1, date(2031, 1, 1): 2}
+
+
+def test_rides_that_overlap_across_midnight_count_once(spark, tmp_path):
+    # The last duration is a made-up typing error.
+    rides = [
+        (1, "01 23:50", 60),
+        (1, "02 00:10", 20),
+        (2, "01 12:00", 1440),
+        (2, "02 00:00", 1440),
+        (3, "01 09:00", 30),
+        (3, "01 10:00", 10**30),
+    ]
+    sent = [
+        (order, courier, f"2021-01-{time}:00", "1km", f"{minutes} min")
+        for order, (courier, time, minutes) in enumerate(rides)
+    ]
+    days = ANALYSES["courier_utilisation"](spark, write_tables(tmp_path, runner_orders=sent))
+    first, second = january(1), january(2)
+    assert sorted(rows_of(days)) == [
+        (1, first, 1, 0, 10, 0),
+        (1, second, 1, 0, 50, 0),
+        (2, first, 1, 0, 720, 0),
+        (2, second, 1, 0, 1440, 0),
+        (3, first, 2, 1, 30, 30),
+    ]
