@@ -13,6 +13,8 @@ from tallyplate.sources.csv_exports import BAD_RECORD, read_csv
 from tallyplate.sources.files import child, qualified
 from tallyplate.sources.tables import check_replaceable, table_path
 
+DATABASE, TRIAL_DATABASE = "tallyplate", "tallyplate_trial"
+
 
 class Outcomes(NamedTuple):
     """The stored rows that passed validation, and those that were set aside."""
@@ -22,13 +24,17 @@ class Outcomes(NamedTuple):
 
 
 def load_source_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "tallyplate"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Load the nine raw tables unchanged into a database and report their missing values.
 
     All are checked against their schemas before the first is replaced. The stored files are laid
-    out like the raw ones, so `output_dir` can serve as the `data_dir` of any analysis.
+    out like the raw ones, so `output_dir` can serve as the `data_dir` of any analysis. Without
+    one, this is a trial in scratch space, which has its own database and leaves the real one alone.
     """
+    if database and not output_dir:
+        raise ValueError(f"the tables of {database} need a lasting output folder")
+    database = database or (DATABASE if output_dir else TRIAL_DATABASE)
     sources = for_each_name(spark, SCHEMAS, lambda name: read_table(spark, data_dir, name))
     folder = qualified(spark, output_dir or scratch_folder(spark, "source-tables"))
     if folder == qualified(spark, data_dir):

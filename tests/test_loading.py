@@ -28,6 +28,15 @@ def test_tables_are_loaded_by_name_profiled_and_replaced(spark, awkward_dir, wor
     assert_same_rows(rows_of(Tables(spark, str(tmp_path)).customer_orders), lines)
 
 
+def test_a_trial_load_leaves_the_lasting_tables_alone(spark, worked_dir, empty_dir, tmp_path):
+    loading.load_source_tables(spark, worked_dir, str(tmp_path))
+    loading.load_source_tables(spark, empty_dir)
+    assert spark.table("tallyplate.menu").count() == 3
+    assert spark.table("tallyplate_trial.menu").count() == 0
+    with pytest.raises(ValueError, match="lasting"):
+        loading.load_source_tables(spark, empty_dir, database="tallyplate")
+
+
 def test_loading_tables_onto_themselves_is_refused(spark, worked_dir):
     with pytest.raises(ValueError, match="raw tables"):
         loading.load_source_tables(spark, worked_dir, f"{worked_dir}/")
