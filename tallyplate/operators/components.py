@@ -1,10 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyplate.operators.joins import join_many_to_one
-from tallyplate.sources.scratch import materialize
+from tallyplate.operators import planning
+from tallyplate.operators.joins import hot_keys, join_many_to_one
+from tallyplate.sources.scratch import materialize, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,16 +18,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes whatever the shape of the graph, so even a long chain takes a logarithmic number of
     steps, each on a smaller graph than the one before.
     """
-    graph = materialize(_simplified(edges.toDF("a", "b")), "graph")
-    merges = []
-    while not graph.isEmpty():
-        merge = materialize(_merge_targets(graph, seed=len(merges)), "merges")
-        merges.append(merge)
-        graph = materialize(_simplified(_moved(_moved(graph, "a", merge), "b", merge)), "graph")
+    steps = []
+    remaining = edges.toDF("a", "b")
+    labels = edges.toDF("node", "component").limit(0)
+    with ExitStack() as earlier_graph, ExitStack() as newest_graph:
+        while True:
+            graph = newest_graph.enter_context(staged(_simplified(remaining), "graph"))
+            earlier_graph.close()
+            earlier_graph.push(newest_graph.pop_all())
+            if graph.isEmpty():
+                break
+            merge = materialize(_merge_targets(graph, seed=len(steps)), "merges")
+            # Only a node of many edges can be a hot key in any of a step's three joins.
+            ends = graph.select(F.explode(F.array("a", "b")).alias("node"))
+            hubs = [] if planning.is_broadcast(merge) else hot_keys(ends, "node")
+            steps.append((merge, hubs))
+            remaining = _moved(_moved(graph, "a", merge, hubs), "b", merge, hubs)
     # Composing from the last, smallest step backwards joins each table of merges only once.
-    labels = graph.toDF("node", "component").where(F.lit(False))
-    for merge in reversed(merges):
-        labels = _moved(merge, "component", labels)
+    for merge, hubs in reversed(steps):
+        labels = _moved(merge, "component", labels, hubs)
     return labels
 
 
@@ -43,8 +55,8 @@ def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("winner", "draw").alias("component"))
 
 
-def _moved(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _moved(rows: DataFrame, column: str, merge: DataFrame, hubs: list) -> DataFrame:
     """Replace the ids in a column by those that they merged into, if they did."""
     targets = merge.select(F.col("node").alias(column), F.col("component").alias("target"))
-    joined = join_many_to_one(rows, targets, column, "left")
+    joined = join_many_to_one(rows, targets, column, "left", hubs)
     return joined.withColumn(column, F.coalesce("target", column)).select(*rows.columns)

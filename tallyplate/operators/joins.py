@@ -27,29 +27,41 @@ _SALTS_PER_PARTITION = 8
 
 
 def join_catalogue(
-    facts: DataFrame, catalogue: DataFrame, key: str, how: str = "inner"
+    facts: DataFrame,
+    catalogue: DataFrame,
+    key: str,
+    how: str = "inner",
+    sorted_by: str | None = None,
 ) -> DataFrame:
     """Join a table that does not grow with trade, such as the menu, without moving the facts.
 
-    A catalogue that turns out to be large is joined like any other table.
+    A catalogue that turns out to be large is joined like any other table. Facts that are said to
+    be `sorted_by` a column are then sorted again.
     """
     if _is_small(catalogue):
         return facts.join(F.broadcast(catalogue), key, how)
-    return join_many_to_one(facts, catalogue, key, how)
+    joined = join_many_to_one(facts, catalogue, key, how)
+    return joined.orderBy(sorted_by) if sorted_by else joined
 
 
 def join_many_to_one(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: list[tuple[Any, float]] | None = None,
 ) -> DataFrame:
     """Join facts to a table of any size that has at most one row per key.
 
     The facts of a hot key are dealt out over several salts, and only that key's lookup row is
     repeated for each. Without hot keys this is a plain join, which keeps its partitioning by key.
     If Spark is going to broadcast the lookup anyway, nothing can pile up and no keys are probed.
+    Nor are they if the caller passes the `hot_keys` that it has found already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    hot = [] if planning.is_broadcast(lookup) else hot_keys(facts, key)
+    if hot is None:
+        hot = [] if planning.is_broadcast(lookup) else hot_keys(facts, key)
     if not hot:
         return facts.join(lookup, key, how)
     salts = _salt_count(F.col(key), hot, planning.shuffle_partitions(facts))
@@ -88,27 +100,21 @@ def hot_keys(facts: DataFrame, key: str) -> list[tuple[Any, float]]:
     return [(row[key], row.hits / sampled) for row in hot]
 
 
-def within_range_of(batch: DataFrame, key: str) -> Column:
-    """A filter for the stored rows that could join a batch, which Parquet answers per file.
-
-    Where keys grow with time, as order ids do, this spares a recent batch most of history.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(F.lit(lowest), F.lit(highest))
-
-
-def look_up_each(rows: DataFrame, catalogue: DataFrame, *columns: str) -> DataFrame:
+def look_up_each(
+    rows: DataFrame, catalogue: DataFrame, *columns: str, sorted_by: str | None = None
+) -> DataFrame:
     """Replace the keys in array columns by their values in a two-column catalogue.
 
     Values come sorted and keep their repeats. Unknown keys and null values are left out. A short
-    catalogue becomes a map in the plan; a long one is joined once per different array.
+    catalogue becomes a map in the plan; a long one is joined once per different array. Rows that
+    are said to be `sorted_by` a column still are afterwards.
     """
     entries = catalogue.toDF("key", "value").dropna()
     listed = entries.take(_MAX_INLINE_ENTRIES + 1) if _is_small(entries) else None
     if listed is None or len(listed) > _MAX_INLINE_ENTRIES:
         for column in columns:
             rows = _look_up_by_join(rows, entries, column)
-        return rows
+        return rows.orderBy(sorted_by) if sorted_by else rows
     as_text = json.dumps([entry.asDict(recursive=True) for entry in listed])
     inline = F.map_from_entries(F.from_json(F.lit(as_text), ArrayType(entries.schema)))
     for column in columns:

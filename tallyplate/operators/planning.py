@@ -1,11 +1,10 @@
 """What Spark intends to do with a DataFrame. PySpark offers no public way to ask."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOG2_RUN_LENGTH = 6
+_ORDER_KEEPING_STEPS = ("Project", "Filter", "Generate")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,11 +22,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 
 
-def shuffles(rows: DataFrame) -> bool:
-    """Whether computing the rows takes any shuffle, which would undo an earlier sort."""
-    return _has_step(rows, "Exchange")
-
-
 def origin(rows: DataFrame) -> Column:
     """A number that tells equal rows apart by where they were read, for dealing them out.
 
@@ -35,11 +29,14 @@ def origin(rows: DataFrame) -> Column:
     twice or not at all. Files yield their rows in a fixed order, which allows a number per short
     run of rows. Of other sources only the partition is certain.
     """
-    if _has_step(rows, "Exchange|ExistingRDD") or not _has_step(rows, "FileScan"):
+    if not _comes_straight_from_files(rows):
         return F.spark_partition_id()
     return F.shiftright(F.monotonically_increasing_id(), _LOG2_RUN_LENGTH)
 
 
-def _has_step(rows: DataFrame, names: str) -> bool:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return re.search(rf"\b({names})\b", plan) is not None
+def _comes_straight_from_files(rows: DataFrame) -> bool:
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in _ORDER_KEEPING_STEPS:
+        step = step.child()
+    is_table = step.nodeName() == "LogicalRelation"
+    return is_table and step.relation().getClass().getSimpleName() == "HadoopFsRelation"

@@ -26,18 +26,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Column, k: int =
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row `count` times, numbering its repeats from 0 in a column `copy`.
 
-    This undoes a tally of identical rows. A count above `chunk` is cut into chunks that are
-    dealt out over the cluster first, so no task builds a huge array or emits a huge group.
+    This undoes a tally of identical rows. Counts are cut into chunks that are dealt out over the
+    cluster first, so no task builds a huge array or emits a huge group.
     """
     times = F.col(count)
-    few = rows.where(times.between(1, chunk)).withColumn("first_copy", F.lit(0).cast("bigint"))
-    many = (
-        rows.where(times > chunk)
+    chunks = (
+        rows.where(times > 0)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(0), times - 1, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(planning.shuffle_partitions(rows), *rows.columns, "first_copy")
     )
     copies = F.sequence("first_copy", F.least(F.col("first_copy") + chunk, times) - 1)
-    return few.unionByName(many).withColumn("copy", F.explode(copies)).drop("first_copy")
+    return chunks.withColumn("copy", F.explode(copies)).drop("first_copy")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyplate.functions import LIST_SEPARATOR, digit_pieces, sorted_set_text, verbatim_pieces
 from tallyplate.operators import join_catalogue, look_up_each, number_rows
-from tallyplate.operators.planning import shuffles
 from tallyplate.recipes.catalogue import named_toppings, parsed_recipes
 
 _LISTS = ("exclusions", "extras")
@@ -18,7 +17,8 @@ _LINE_ORDER = ("order_id", "pizza_id", *_LISTS)
 def order_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """A label for every line, such as `Garden - Exclude Kale - Extra Egg, Fig`."""
     ids = [digit_pieces(F.col(column)).alias(column) for column in _LISTS]
-    named = _with_names(lines.select("order_id", "pizza_id", *ids), pizza_toppings, *_LISTS)
+    parsed = lines.select("order_id", "pizza_id", *ids)
+    named = look_up_each(parsed, _names(pizza_toppings), *_LISTS)
     return _labelled(named, pizza_names, "Exclude")
 
 
@@ -57,19 +57,19 @@ def ingredient_lists(
     Each recipe is named and written out once. Only a line with changes gets a text of its own.
     """
     standards = _standard_pizzas(pizza_recipes, pizza_toppings)
-    numbered = join_catalogue(_numbered(lines, pizza_names), standards, "pizza_id", "left")
+    numbered = _numbered(lines, pizza_names, standards)
     parsed = numbered.withColumns({column: digit_pieces(F.col(column)) for column in _LISTS})
     recipe = F.coalesce("recipe", F.array())
     kept = F.filter(recipe, lambda entry: F.array_position("exclusions", entry.topping_id) == 0)
     own_toppings = F.when(_has_changes(), F.sort_array(F.concat(kept.topping_name, "extras")))
     listing = F.coalesce(_with_multipliers(F.col("own_toppings")), "standard_listing", F.lit(""))
     listed = (
-        _with_names(parsed, pizza_toppings, "extras")
+        look_up_each(parsed, _names(pizza_toppings), "extras", sorted_by="rn")
         .withColumn("own_toppings", own_toppings)
         .withColumn("listing", listing)
     )
     text = F.concat("pizza_name", _section(": ", F.col("listing")))
-    return _in_line_order(listed, text)
+    return _with_text(listed, text)
 
 
 def ingredient_lists_as_written(
@@ -81,7 +81,7 @@ def ingredient_lists_as_written(
     and a line that excluded its whole recipe was dropped, leaving a gap in the numbers.
     """
     standards = _standard_pizzas_as_written(pizza_recipes, pizza_toppings)
-    numbered = join_catalogue(_numbered(lines, pizza_names), standards, "pizza_id", "left")
+    numbered = _numbered(lines, pizza_names, standards)
     parsed = numbered.withColumns({column: verbatim_pieces(F.col(column)) for column in _LISTS})
 
     def written(entry: Column) -> Column:
@@ -95,7 +95,7 @@ def ingredient_lists_as_written(
     own_listing = F.when(_has_changes(), sorted_set_text(F.transform("recipe", written)))
     listing = F.coalesce(own_listing, "standard_listing", F.lit(""))
     remaining = parsed.where(F.isnull("pieces") | ~is_emptied)
-    return _in_line_order(remaining, F.concat("pizza_name", F.lit(" - "), listing))
+    return _with_text(remaining, F.concat("pizza_name", F.lit(" - "), listing))
 
 
 def _standard_pizzas(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
@@ -121,8 +121,8 @@ def _has_changes() -> Column:
     return F.size("exclusions") + F.size("extras") > 0
 
 
-def _with_names(rows: DataFrame, pizza_toppings: DataFrame, *columns: str) -> DataFrame:
-    return look_up_each(rows, pizza_toppings.select("topping_id", "topping_name"), *columns)
+def _names(pizza_toppings: DataFrame) -> DataFrame:
+    return pizza_toppings.select("topping_id", "topping_name")
 
 
 def _spelt_toppings(pizza_toppings: DataFrame) -> DataFrame:
@@ -157,14 +157,14 @@ def _with_multipliers(names: Column) -> Column:
     return F.array_join(entries.otherwise(names), LIST_SEPARATOR)
 
 
-def _numbered(lines: DataFrame, pizza_names: DataFrame) -> DataFrame:
+def _numbered(lines: DataFrame, *catalogues: DataFrame) -> DataFrame:
     """Number the lines while they are still narrow; the text is built after the sort."""
     order = [F.asc_nulls_last(column) for column in _LINE_ORDER]
     numbered = number_rows(lines.select(*_LINE_ORDER), order, "rn")
-    return join_catalogue(numbered, pizza_names, "pizza_id", "left")
+    for catalogue in catalogues:
+        numbered = join_catalogue(numbered, catalogue, "pizza_id", "left", sorted_by="rn")
+    return numbered
 
 
-def _in_line_order(rows: DataFrame, text: Column) -> DataFrame:
-    """The numbered lines are still sorted, unless a large catalogue made a join shuffle them."""
-    listed = rows.select("rn", "order_id", "pizza_id", text.alias("ingredient_list"))
-    return listed.orderBy("rn") if shuffles(listed) else listed
+def _with_text(numbered: DataFrame, text: Column) -> DataFrame:
+    return numbered.select("rn", "order_id", "pizza_id", text.alias("ingredient_list"))

@@ -1,6 +1,7 @@
 """Building folders of raw tables, and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -61,6 +62,11 @@ def plan_of(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def steps_of(result: DataFrame) -> list[str]:
+    """The names of the operators in a result's physical plan."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered=False) -> None:
     """Compare two bags, or sequences, of rows. Fractions may differ in their last digits."""
     actual, expected = list(actual), list(expected)

@@ -4,14 +4,16 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations, pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyplate import operators
-from tallyplate.operators import joins, planning
-from tallyplate.sources import store
-from tests.support import assert_same_rows, rows_of
+from tallyplate.operators import components, joins, planning
+from tallyplate.sources import scratch_folder, store
+from tests.support import assert_same_rows, rows_of, steps_of
 
 ROWS = 120_000
 
@@ -65,6 +67,11 @@ def test_shuffled_rows_are_told_apart_by_partition_only(spark, tmp_path):
     assert shuffled.select(planning.origin(shuffled)).distinct().count() == 3
 
 
+def test_the_name_of_a_folder_does_not_change_how_rows_are_told_apart(spark, tmp_path):
+    stored = store(spark.range(10_000, numPartitions=1), str(tmp_path / "Exchange"))
+    assert stored.select(planning.origin(stored)).distinct().count() > 100
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         operators.join_many_to_one(skewed_facts(spark), odd_keys(spark), "key", "full")
@@ -72,9 +79,9 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
 
 def test_a_catalogue_is_broadcast_only_up_to_the_limit(spark, configure, large_facts):
     facts, catalogue = skewed_facts(spark), odd_keys(spark)
-    assert not planning.shuffles(operators.join_catalogue(facts, catalogue, "key"))
+    assert "Exchange" not in steps_of(operators.join_catalogue(facts, catalogue, "key"))
     configure({joins.CATALOGUE_BYTES_SETTING: "1000"})
-    assert planning.shuffles(operators.join_catalogue(facts, catalogue, "key"))
+    assert "Exchange" in steps_of(operators.join_catalogue(facts, catalogue, "key"))
 
 
 @pytest.mark.parametrize("entries", [0, 10, 2000])
@@ -137,6 +144,21 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert sorted(nodes for _, nodes in rows_of(members)) == [[*star], [*chain], [*cycle]]
 
 
+def test_components_probe_once_per_step_and_free_each_graph(spark, large_facts, monkeypatch):
+    scratch = Path(urlparse(scratch_folder(spark, "trial")).path).parent
+    earlier_steps, graphs_at_probe = len([*scratch.glob("merges-*")]), []
+
+    def hub_only(ends, key):
+        graphs_at_probe.append(len([*scratch.glob("graph-*")]))
+        return [(0, 0.5)]
+
+    monkeypatch.setattr(components, "hot_keys", hub_only)
+    labels = operators.connected_components(spark.range(1, 500).select("id", F.col("id") * 0))
+    assert [size for _, size in rows_of(labels.groupBy("component").count())] == [500]
+    assert graphs_at_probe == [1] * (len([*scratch.glob("merges-*")]) - earlier_steps)
+    assert not [*scratch.glob("graph-*")]
+
+
 @pytest.fixture
 def baskets(spark):
     draw = random.Random(0)
