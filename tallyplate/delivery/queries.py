@@ -49,17 +49,17 @@ def courier_activation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_minutes_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long pizzas wait for each courier on average."""
-    return waits.pickup_minutes_by_courier(_waiting_lines(Tables(spark, data_dir)))
+    return waits.pickup_minutes_by_courier(_waiting(Tables(spark, data_dir)))
 
 
 def prep_time_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each delivered order and its seconds until pickup."""
-    return waits.prep_time_by_order(_waiting_lines(Tables(spark, data_dir)))
+    return waits.prep_time_by_order(_waiting(Tables(spark, data_dir)))
 
 
 def prep_time_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders of each size take to prepare."""
-    return waits.prep_time_by_order_size(_waiting_lines(Tables(spark, data_dir)))
+    return waits.prep_time_by_order_size(_waiting(Tables(spark, data_dir)))
 
 
 def prep_time_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +71,17 @@ def prep_time_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pickup_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst waits for a pickup at each hour of the day."""
-    return waits.approx_pickup_quantiles(_waiting_lines(Tables(spark, data_dir)))
+    raw = Tables(spark, data_dir)
+    lines = reports.reported_lines(raw.customer_orders, reports.deliveries(raw.runner_orders))
+    return waits.approx_pickup_quantiles(lines)
 
 
 def distance_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each customer's orders travel on average."""
     raw = Tables(spark, data_dir)
-    lines = reports.reported_lines(raw.customer_orders, reports.dispatches(raw.runner_orders))
-    return speed.distance_by_customer(lines)
+    dispatches = reports.dispatches(raw.runner_orders)
+    orders = reports.reported_tallies(raw.customer_orders, dispatches, "customer_id")
+    return speed.distance_by_customer(orders)
 
 
 def duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +139,7 @@ def delivery_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.delivery_service_areas(raw.customer_orders, reports.deliveries(raw.runner_orders))
 
 
-def _waiting_lines(raw: Tables) -> DataFrame:
-    return reports.reported_lines(raw.customer_orders, reports.deliveries(raw.runner_orders))
+def _waiting(raw: Tables) -> DataFrame:
+    delivered = reports.deliveries(raw.runner_orders)
+    tallies = reports.reported_tallies(raw.customer_orders, delivered, "order_time")
+    return reports.with_waits(tallies)

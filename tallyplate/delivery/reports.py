@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyplate.functions import NULL_TEXT, first_number, parse_timestamp, seconds_between
 from tallyplate.operators import having_key_in, join_many_to_one
+from tallyplate.operators.planning import is_broadcast
+from tallyplate.orders.lines import counted, tallied
 
 
 def is_delivered() -> Column:
@@ -62,10 +64,29 @@ def delivered_lines(customer_orders: DataFrame, runner_orders: DataFrame) -> Dat
 
 
 def reported_lines(customer_orders: DataFrame, typed_reports: DataFrame) -> DataFrame:
-    """The lines of the given dispatches or deliveries, each with its report and `wait_seconds`.
+    """The lines of the given dispatches or deliveries, each with its report and `wait_seconds`."""
+    return with_waits(join_many_to_one(customer_orders, typed_reports, "order_id"))
 
-    A wait runs from order to pickup. It may be negative, and is null if either time is unknown.
+
+def delivered_tallies(customer_orders: DataFrame, runner_orders: DataFrame, *by: str) -> DataFrame:
+    """Counts of the delivered lines, in rows that share an order and the given columns."""
+    delivered = runner_orders.where(is_delivered()).select("order_id")
+    if is_broadcast(delivered):
+        return counted(customer_orders).join(delivered, "order_id", "left_semi")
+    return tallied(customer_orders, *by).join(delivered.distinct(), "order_id", "left_semi")
+
+
+def reported_tallies(customer_orders: DataFrame, typed_reports: DataFrame, *by: str) -> DataFrame:
+    """Like `delivered_tallies` for the given dispatches or deliveries, each row with its report.
+
+    Lines that have to be shuffled for the join are tallied first. Others are left as they are.
     """
-    lines = join_many_to_one(customer_orders, typed_reports, "order_id")
+    stay = is_broadcast(typed_reports)
+    lines = counted(customer_orders) if stay else tallied(customer_orders, *by)
+    return lines.join(typed_reports, "order_id")
+
+
+def with_waits(reported: DataFrame) -> DataFrame:
+    """Add `wait_seconds` from order to pickup: maybe negative, and null if a time is unknown."""
     wait = seconds_between(F.col("order_time"), F.col("pickup_at"))
-    return lines.withColumn("wait_seconds", wait)
+    return reported.withColumn("wait_seconds", wait)

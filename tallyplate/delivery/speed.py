@@ -12,9 +12,9 @@ from tallyplate.sources import materialize
 _HOURS = range(24)
 
 
-def distance_by_customer(reported_lines: DataFrame) -> DataFrame:
+def distance_by_customer(reported: DataFrame) -> DataFrame:
     """The mean distance of each customer's reported orders, each order counted once."""
-    orders = reported_lines.dropDuplicates(["order_id", "customer_id"])
+    orders = reported.dropDuplicates(["order_id", "customer_id"])
     return orders.groupBy("customer_id").agg(F.avg("km").alias("avg_km"))
 
 

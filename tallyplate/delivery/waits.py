@@ -1,6 +1,7 @@
 """How long orders wait between being placed and being picked up.
 
 `lines` are the delivered order lines with their waits, as `reports.reported_lines` gives them.
+`tallies` are the same from `reports.reported_tallies`, each row standing for its `items`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,25 +12,26 @@ from tallyplate.functions import hour_of_day, merge_group, rounded_ratio, second
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
-def pickup_minutes_by_courier(lines: DataFrame, per_order: bool = False) -> DataFrame:
+def pickup_minutes_by_courier(tallies: DataFrame, per_order: bool = False) -> DataFrame:
     """Each courier's mean wait in minutes, over pizzas, so that large orders weigh more.
 
     With `per_order`, the pizzas of an order that waited together count once.
     """
-    waits = lines.select("order_id", "runner_id", "wait_seconds")
-    counted = waits.distinct() if per_order else waits
-    return counted.groupBy("runner_id").agg(_mean_minutes("wait_seconds"))
+    if per_order:
+        waits = tallies.select("order_id", "runner_id", "wait_seconds").distinct()
+        tallies = waits.withColumn("items", F.lit(1))
+    return tallies.groupBy("runner_id").agg(_mean_minutes("wait_seconds", F.col("items")))
 
 
-def prep_time_by_order(lines: DataFrame) -> DataFrame:
+def prep_time_by_order(tallies: DataFrame) -> DataFrame:
     """The number of pizzas per order and wait. Lines added later have a row of their own."""
-    batches = lines.groupBy("order_id", F.col("wait_seconds").alias("prep_seconds"))
-    return batches.agg(F.count("*").alias("items"))
+    batches = tallies.groupBy("order_id", F.col("wait_seconds").alias("prep_seconds"))
+    return batches.agg(F.sum("items").alias("items"))
 
 
-def prep_time_by_order_size(lines: DataFrame) -> DataFrame:
+def prep_time_by_order_size(tallies: DataFrame) -> DataFrame:
     """The mean wait in minutes by the number of pizzas that were prepared together."""
-    return prep_time_by_order(lines).groupBy("items").agg(_mean_minutes("prep_seconds"))
+    return prep_time_by_order(tallies).groupBy("items").agg(_mean_minutes("prep_seconds", F.lit(1)))
 
 
 def prep_time_relationship(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -73,5 +75,7 @@ def approx_pickup_quantiles(lines: DataFrame, sketch_size: int = 4000) -> DataFr
     return hours.select("order_hour", "items", *named)
 
 
-def _mean_minutes(seconds: str) -> Column:
-    return rounded_ratio(F.sum(seconds), F.count(seconds) * 60, decimals=1).alias("avg_minutes")
+def _mean_minutes(seconds: str, weight: Column) -> Column:
+    known = F.sum(F.when(F.isnotnull(seconds), weight))
+    mean = rounded_ratio(F.sum(F.col(seconds) * weight), known * 60, decimals=1)
+    return mean.alias("avg_minutes")

@@ -1,6 +1,7 @@
 """What each customer spends, when they come and what they like.
 
 `sales` are `items.priced` rows or, where those have been summed already, `items.customer_days`.
+`tallies` are those of `items.tallies`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.loyalty import items
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
-from tallyplate.operators import cut_points, join_many_to_one, repeat_rows, top_per_group
+from tallyplate.operators import cut_points, top_per_group
 from tallyplate.sources import materialize
 
 
@@ -22,16 +23,10 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_days"))
 
 
-def first_purchases(purchases: DataFrame, menu: DataFrame, sales: DataFrame) -> DataFrame:
+def first_purchases(tallies: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu item of each customer's first day. Undated items count as the last day."""
-    first_days = sales.groupBy("customer_id").agg(F.min("order_date").alias("first_day"))
-    first_days = materialize(first_days, "first-days")
-    # Items without a customer count as one customer's, whose null id no join would match.
-    anonymous = first_days.where(F.isnull("customer_id")).select("first_day").scalar()
-    first_day = F.when(F.isnull("customer_id"), anonymous).otherwise(F.col("first_day"))
-    bought = join_many_to_one(purchases, first_days, "customer_id", "left")
-    firsts = bought.where(F.col("order_date").eqNullSafe(first_day))
-    return items.menu_items(firsts, menu).select("customer_id", "product_name")
+    firsts = top_per_group(tallies, ["customer_id"], F.asc_nulls_last("order_date"))
+    return items.single_items(firsts.drop("place"), menu).select("customer_id", "product_name")
 
 
 def customer_favorites(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -45,7 +40,7 @@ def customer_favorites(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return favorites.select("customer_id", "product_name")
 
 
-def purchase_ranks(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def purchase_ranks(tallies: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu item, ranked by date among its customer's items in three ways.
 
     `date_rank` leaves gaps after a day with several items, `day_number` leaves none, and
@@ -59,15 +54,10 @@ def purchase_ranks(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     earlier_items = F.sum("quantity").over(so_far) - F.col("quantity")
     is_new_day = ~F.lag("order_date").over(in_order).eqNullSafe(F.col("order_date"))
     day_offset = F.when(F.col("is_new_day") | (F.col("earlier_items") == 0), F.col("earlier_items"))
-    ranked = (
-        items.menu_items(purchases, menu)
-        .groupBy("customer_id", "order_date", "product_id")
-        .agg(F.count("*").alias("quantity"))
-        .withColumns({"earlier_items": earlier_items, "is_new_day": is_new_day})
-        .withColumn("date_rank", F.max(day_offset).over(so_far) + 1)
-        .withColumn("day_number", F.count(day_offset).over(so_far))
-    )
-    return items.menu_items(repeat_rows(ranked, "quantity"), menu).select(
+    placed = tallies.withColumns({"earlier_items": earlier_items, "is_new_day": is_new_day})
+    date_rank, day_number = F.max(day_offset).over(so_far) + 1, F.count(day_offset).over(so_far)
+    ranked = placed.withColumns({"date_rank": date_rank, "day_number": day_number})
+    return items.single_items(ranked.drop("is_new_day"), menu).select(
         "customer_id",
         "order_date",
         "product_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.functions import total
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
-from tallyplate.operators import join_catalogue
+from tallyplate.operators import join_catalogue, repeat_rows
 
 
 def menu_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -29,6 +29,19 @@ def priced(purchases: DataFrame, menu: DataFrame, rule: PointsRule = STANDARD_RU
     return menu_items(purchases, menu).withColumns(figures)
 
 
+def tallies(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """The `quantity` of each menu product that each customer bought on each day."""
+    listed = join_catalogue(purchases, menu, "product_id", "left_semi")
+    return listed.groupBy("customer_id", "order_date", "product_id").agg(
+        F.count("*").alias("quantity")
+    )
+
+
+def single_items(tallied: DataFrame, menu: DataFrame) -> DataFrame:
+    """`tallies` as `menu_items` again, with the items of a tally numbered from 0 as `copy`."""
+    return menu_items(repeat_rows(tallied, "quantity"), menu)
+
+
 def customer_days(
     purchases: DataFrame, menu: DataFrame, rule: PointsRule = STANDARD_RULE
 ) -> DataFrame:

@@ -1,28 +1,27 @@
 """Purchases seen from the day of joining, which is itself the first day of membership.
 
-`member_days` are those of `items.member_days`.
+`tallies` and `member_days` are those of the functions of these names in `items`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.loyalty import items
-from tallyplate.operators import join_many_to_one
-from tallyplate.sources import materialize
+from tallyplate.operators import top_per_group
 
 
-def first_purchases_as_member(
-    purchases: DataFrame, menu: DataFrame, member_days: DataFrame
-) -> DataFrame:
+def first_purchases_as_member(tallies: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every item of each member's first day of purchases on or after joining."""
-    return _items_of_day(purchases, menu, member_days.where(_is_member()), F.min("order_date"))
+    since = tallies.join(members, "customer_id").where(_is_member())
+    return _items_of_nearest_day(since, menu, F.asc("order_date"))
 
 
 def last_purchases_before_joining(
-    purchases: DataFrame, menu: DataFrame, member_days: DataFrame
+    tallies: DataFrame, menu: DataFrame, members: DataFrame
 ) -> DataFrame:
     """Every item of each member's last day of purchases before joining."""
-    return _items_of_day(purchases, menu, member_days.where(~_is_member()), F.max("order_date"))
+    before = tallies.join(members, "customer_id").where(~_is_member())
+    return _items_of_nearest_day(before, menu, F.desc("order_date"))
 
 
 def spend_before_joining(member_days: DataFrame) -> DataFrame:
@@ -34,18 +33,17 @@ def spend_before_joining(member_days: DataFrame) -> DataFrame:
     )
 
 
-def membership_timeline(purchases: DataFrame, menu: DataFrame, member_days: DataFrame) -> DataFrame:
+def membership_timeline(tallies: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every menu item, flagged `Y` if its buyer was a member that day and `N` otherwise.
 
-    `ranking` numbers a member's days of purchases since joining, and is null on `N` rows. Each
-    item looks its day up in its buyer's sorted days, of which the calendar allows only so many.
+    `ranking` numbers a member's days of purchases since joining, and is null on `N` rows.
     """
-    days = F.sort_array(F.collect_list("order_date")).alias("days")
-    calendars = member_days.where(_is_member()).groupBy("customer_id").agg(days)
-    ranking = F.nullif(F.array_position("days", F.col("order_date")), F.lit(0))
-    bought = join_many_to_one(purchases, materialize(calendars, "calendars"), "customer_id", "left")
+    as_member = F.when(_is_member(), F.col("order_date"))
+    in_order = Window.partitionBy("customer_id").orderBy(as_member.asc_nulls_last())
+    ranking = F.when(_is_member(), F.dense_rank().over(in_order)).cast("bigint")
+    ranked = tallies.join(members, "customer_id", "left").withColumn("ranking", ranking)
     member = F.when(F.isnull("ranking"), "N").otherwise("Y").alias("member")
-    return items.menu_items(bought.withColumn("ranking", ranking), menu).select(
+    return items.single_items(ranked.drop("join_date"), menu).select(
         "customer_id", "order_date", "product_name", "price", member, "ranking"
     )
 
@@ -128,14 +126,11 @@ def _is_member() -> Column:
     return F.col("order_date") >= F.col("join_date")
 
 
-def _items_of_day(
-    purchases: DataFrame, menu: DataFrame, days: DataFrame, pick: Column
-) -> DataFrame:
-    """An as-of join that keeps ties: all items of the one day that is picked for each member."""
-    picked = days.groupBy("customer_id").agg(pick.alias("picked_day"))
-    bought = join_many_to_one(purchases, materialize(picked, "picked-days"), "customer_id")
-    that_day = bought.where(F.col("order_date") == F.col("picked_day"))
-    return items.menu_items(that_day, menu).select("customer_id", "order_date", "product_name")
+def _items_of_nearest_day(tallies: DataFrame, menu: DataFrame, nearest_first: Column) -> DataFrame:
+    """The second half of an as-of join that keeps ties: all items of one day for each member."""
+    that_day = top_per_group(tallies.drop("join_date"), ["customer_id"], nearest_first)
+    bought = items.single_items(that_day.drop("place"), menu)
+    return bought.select("customer_id", "order_date", "product_name")
 
 
 def _with_cohort(rows: DataFrame) -> DataFrame:

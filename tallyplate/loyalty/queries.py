@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.loyalty import customers, items, membership, points, products
+from tallyplate.loyalty import customers, items, membership, points, products, revenue
 from tallyplate.sources import Tables
 
 
@@ -20,7 +20,7 @@ def customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer bought on their first day."""
     raw = Tables(spark, data_dir)
-    return customers.first_purchases(raw.purchases, raw.menu, items.priced(raw.purchases, raw.menu))
+    return customers.first_purchases(_tallies(raw), raw.menu)
 
 
 def customer_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def customer_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each item stands in its customer's history."""
     raw = Tables(spark, data_dir)
-    return customers.purchase_ranks(raw.purchases, raw.menu)
+    return customers.purchase_ranks(_tallies(raw), raw.menu)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,13 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_purchases_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought first once they had joined."""
     raw = Tables(spark, data_dir)
-    return membership.first_purchases_as_member(raw.purchases, raw.menu, _member_days(raw))
+    return membership.first_purchases_as_member(_tallies(raw), raw.menu, raw.members)
 
 
 def last_purchases_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought last before they joined."""
     raw = Tables(spark, data_dir)
-    return membership.last_purchases_before_joining(raw.purchases, raw.menu, _member_days(raw))
+    return membership.last_purchases_before_joining(_tallies(raw), raw.menu, raw.members)
 
 
 def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
 def membership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with its price, its buyer's membership that day, and the day's rank."""
     raw = Tables(spark, data_dir)
-    return membership.membership_timeline(raw.purchases, raw.menu, _member_days(raw))
+    return membership.membership_timeline(_tallies(raw), raw.menu, raw.members)
 
 
 def membership_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,5 +127,15 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_affinity(raw.purchases, raw.menu)
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customers each month's change in revenue is owed to: new, lost, growing and so on."""
+    raw = Tables(spark, data_dir)
+    return revenue.monthly_revenue_bridge(items.menu_items(raw.purchases, raw.menu))
+
+
+def _tallies(raw: Tables) -> DataFrame:
+    return items.tallies(raw.purchases, raw.menu)
+
+
 def _member_days(raw: Tables) -> DataFrame:
     return items.member_days(raw.purchases, raw.menu, raw.members)

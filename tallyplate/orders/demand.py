@@ -1,6 +1,6 @@
 """When orders come in, and from how many customers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.functions import hour_of_day, total
@@ -32,24 +32,64 @@ def demand_subtotals(lines: DataFrame) -> DataFrame:
     A cube with two distinct counts would copy every line twelve times ahead of the shuffle.
     Instead each order and each customer is reduced to the set of hours of the week in which it
     appears, at most 168, and only the different sets are spread over the cells that they touch.
+    Pizzas are counted per hour of the week in the same pass.
     """
     slot = F.weekday("order_time") * _WEEKDAY + F.hour("order_time")
     slot = F.coalesce(slot, F.lit(_NO_WEEKDAY + _NO_HOUR))
-    slots = F.sort_array(F.collect_set(slot)).alias("slots")
-    appearances = {
-        "items": lines.select(F.array(slot).alias("slots")),
-        "orders": lines.groupBy("order_id").agg(slots),
-        "customers": lines.dropna(subset="customer_id").groupBy("customer_id").agg(slots),
-    }
-    # Starting from the bare total keeps that row even if there are no lines.
+    subjects = {"items": "slot", "orders": "order_id", "customers": "customer_id"}
+    subject = F.posexplode(F.array(*subjects.values())).alias("figure", "subject")
+    slots = F.sort_array(F.collect_set("slot")).alias("slots")
+    weight = F.when(F.col("figure") == 0, F.count("*")).otherwise(1).alias("weight")
+    cell = F.explode(F.array_distinct(F.flatten(F.transform("slots", _cells_of)))).alias("cell")
+    counts = (
+        lines.withColumn("slot", slot)
+        .select("slot", subject)
+        .dropna()
+        .groupBy("figure", "subject")
+        .agg(slots, weight)
+        .groupBy("figure", "slots")
+        .agg(F.sum("weight").alias("weight"))
+        .select(cell, "figure", "weight")
+    )
+    # Adding the bare total keeps that row even if there are no lines.
     grand_total = _cells_of(F.lit(0))[_LEVELS.index("total")]
-    counts = lines.sparkSession.range(1, numPartitions=1).select(grand_total.alias("cell"))
-    for figure, rows in appearances.items():
-        patterns = rows.groupBy("slots").agg(F.count("*").alias(figure))
-        cell = F.explode(F.array_distinct(F.flatten(F.transform("slots", _cells_of)))).alias("cell")
-        counts = counts.unionByName(patterns.select(cell, figure), allowMissingColumns=True)
-    cells = counts.groupBy("cell").agg(*[total(figure).alias(figure) for figure in appearances])
-    return cells.select(*_cell_labels(F.col("cell")), *appearances)
+    bare = lines.sparkSession.range(1, numPartitions=1).select(grand_total.alias("cell"))
+    figures = [
+        total(F.when(F.col("figure") == number, F.col("weight"))).alias(name)
+        for number, name in enumerate(subjects)
+    ]
+    cells = counts.unionByName(bare, allowMissingColumns=True).groupBy("cell").agg(*figures)
+    return cells.select(*_cell_labels(F.col("cell")), *subjects)
+
+
+def unusual_days(
+    orders: DataFrame, weeks: int = 5, low: float = 0.5, high: float = 1.5
+) -> DataFrame:
+    """The `orders` of every date from the first to the last, with a `verdict` on their number.
+
+    `orders` comes from `order_summaries`. `usual` is the median of the same weekday over an odd
+    number of earlier `weeks`, so one freak day does not move it. A date is `high` above, and `low`
+    below, those multiples of it. Dates without that much history have no verdict.
+    """
+    if weeks % 2 != 1:
+        raise ValueError("the median is a whole number only for an odd number of weeks")
+    # These windows see one row per calendar day.
+    by_date, day = Window.orderBy("order_date"), F.col("order_date")
+    until = F.coalesce(F.date_sub(F.lead(day).over(by_date), 1), day)
+    calendar = (
+        orders.where(F.col("ordered_at").isNotNull())
+        .groupBy(F.to_date("ordered_at").alias("order_date"))
+        .count()
+        .withColumn("dates", F.sequence(day, until))
+        .select("count", F.posexplode("dates").alias("days_later", "order_date"))
+        .select(day, F.when(F.col("days_later") == 0, F.col("count")).otherwise(0).alias("orders"))
+    )
+    earlier = [F.lag("orders", 7 * week).over(by_date) for week in range(1, weeks + 1)]
+    median = F.when(earlier[-1].isNotNull(), F.sort_array(F.array(*earlier))[weeks // 2])
+    count, usual = F.col("orders"), F.col("usual")
+    verdict = F.when(count > high * usual, "high").when(count < low * usual, "low")
+    judged = calendar.withColumn("usual", median)
+    return judged.withColumn("verdict", verdict.when(usual.isNotNull(), "normal"))
 
 
 def daily_customer_sketches(lines: DataFrame, log2_buckets: int = 14) -> DataFrame:

@@ -20,6 +20,20 @@ def timed(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("order_time").isNotNull())
 
 
+def counted(lines: DataFrame) -> DataFrame:
+    """The lines, each with the counts of a tally of one."""
+    return lines.withColumns(_counts())
+
+
+def tallied(lines: DataFrame, *by: str) -> DataFrame:
+    """Per order and further columns: the `items`, and how many of them are customised in what way.
+
+    Even a catering order shrinks to a few such rows, so they can be joined without any salt.
+    """
+    sums = [F.sum(count).alias(name) for name, count in _counts().items()]
+    return lines.groupBy("order_id", *by).agg(*sums)
+
+
 def order_summaries(lines: DataFrame) -> DataFrame:
     """One row per order: its customer, when it was first `ordered_at`, and its `items`.
 
@@ -30,3 +44,13 @@ def order_summaries(lines: DataFrame) -> DataFrame:
         F.min("order_time").alias("ordered_at"),
         F.count("*").alias("items"),
     )
+
+
+def _counts() -> dict[str, Column]:
+    tests = {
+        "items": F.lit(True),
+        "changed": is_changed(),
+        "changed_as_written": is_changed() | F.col("exclusions").isNull(),
+        "with_both_changes": ~is_blank(F.col("exclusions")) & ~is_blank(F.col("extras")),
+    }
+    return {name: test.cast("bigint") for name, test in tests.items()}

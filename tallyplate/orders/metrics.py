@@ -1,13 +1,15 @@
-"""Counts of pizzas and orders. Pass all lines or only the delivered ones, as the question asks."""
+"""Counts of pizzas and orders. Pass all lines or only the delivered ones, as the question asks.
+
+`tallies` are lines that are `counted` one by one, or `tallied` by the columns that matter.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplate.functions import is_blank
 from tallyplate.operators import join_catalogue
-from tallyplate.orders.lines import PICKUP_DEADLINE, is_changed
+from tallyplate.orders.lines import PICKUP_DEADLINE
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -20,32 +22,31 @@ def distinct_orders(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_distinct("order_id").alias("orders"))
 
 
-def items_by_product(lines: DataFrame, pizza_names: DataFrame, *by: str) -> DataFrame:
+def items_by_product(tallies: DataFrame, pizza_names: DataFrame, *by: str) -> DataFrame:
     """Listed pizzas per name and any further columns. Ids that share a name count together."""
-    named = join_catalogue(lines, pizza_names, "pizza_id")
-    return named.groupBy(*by, "pizza_name").agg(F.count("*").alias("items"))
+    named = join_catalogue(tallies, pizza_names, "pizza_id")
+    return named.groupBy(*by, "pizza_name").agg(F.sum("items").alias("items"))
 
 
-def largest_orders(lines: DataFrame, k: int = 1) -> DataFrame:
+def largest_orders(tallies: DataFrame, k: int = 1) -> DataFrame:
     """The `k` orders with the most pizzas; a tie goes to the lowest order id."""
-    sizes = lines.groupBy("order_id").agg(F.count("*").alias("items"))
+    sizes = tallies.groupBy("order_id").agg(F.sum("items").alias("items"))
     return sizes.orderBy(F.desc("items"), "order_id").limit(k)
 
 
-def changed_vs_unchanged(lines: DataFrame) -> DataFrame:
+def changed_vs_unchanged(tallies: DataFrame) -> DataFrame:
     """Per customer, the pizzas with any exclusion or extra and the pizzas with neither."""
-    return _count_either_way(lines, is_changed())
+    return _count_either_way(tallies, F.col("changed"))
 
 
-def changed_vs_unchanged_as_written(lines: DataFrame) -> DataFrame:
+def changed_vs_unchanged_as_written(tallies: DataFrame) -> DataFrame:
     """The split as earlier reports gave it, where null exclusions count as a change."""
-    return _count_either_way(lines, is_changed() | F.col("exclusions").isNull())
+    return _count_either_way(tallies, F.col("changed_as_written"))
 
 
-def items_with_both_changes(lines: DataFrame) -> DataFrame:
+def items_with_both_changes(tallies: DataFrame) -> DataFrame:
     """The number of pizzas with both exclusions and extras; null if there are no lines at all."""
-    both = ~is_blank(F.col("exclusions")) & ~is_blank(F.col("extras"))
-    return lines.agg(F.sum(both.cast("bigint")).alias("items"))
+    return tallies.agg(F.sum("with_both_changes").alias("items"))
 
 
 def order_funnel(
@@ -65,7 +66,7 @@ def order_funnel(
     )
 
 
-def _count_either_way(lines: DataFrame, changed: Column) -> DataFrame:
-    return lines.groupBy("customer_id").agg(
-        F.count_if(changed).alias("changed"), F.count_if(~changed).alias("unchanged")
+def _count_either_way(tallies: DataFrame, changed: Column) -> DataFrame:
+    return tallies.groupBy("customer_id").agg(
+        F.sum(changed).alias("changed"), F.sum(F.col("items") - changed).alias("unchanged")
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.delivery.reports import delivered_lines, dispatches
+from tallyplate.delivery.reports import delivered_tallies, dispatches
 from tallyplate.orders import demand, metrics
-from tallyplate.orders.lines import order_summaries
+from tallyplate.orders.lines import counted, order_summaries
 from tallyplate.sources import Tables, scratch_folder, store
 from tallyplate.sources.files import child
 
@@ -22,13 +22,13 @@ def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each pizza were delivered."""
     raw = Tables(spark, data_dir)
-    return metrics.items_by_product(_delivered(raw), raw.pizza_names)
+    return metrics.items_by_product(_delivered(raw, "pizza_id"), raw.pizza_names)
 
 
 def ordered_by_customer_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each pizza each customer ordered."""
     raw = Tables(spark, data_dir)
-    return metrics.items_by_product(raw.customer_orders, raw.pizza_names, "customer_id")
+    return metrics.items_by_product(counted(raw.customer_orders), raw.pizza_names, "customer_id")
 
 
 def largest_delivered_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,13 @@ def largest_delivered_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_vs_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each customer's delivered pizzas were customised, and how many were not."""
-    return metrics.changed_vs_unchanged(_delivered(Tables(spark, data_dir)))
+    return metrics.changed_vs_unchanged(_delivered(Tables(spark, data_dir), "customer_id"))
 
 
 def changed_vs_unchanged_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of earlier reports, which took null exclusions for a change."""
-    return metrics.changed_vs_unchanged_as_written(_delivered(Tables(spark, data_dir)))
+    raw = Tables(spark, data_dir)
+    return metrics.changed_vs_unchanged_as_written(_delivered(raw, "customer_id"))
 
 
 def delivered_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +82,10 @@ def approx_active_customers(
     return demand.active_customers(store(sketches, child(output_dir, "daily_customer_sketches")))
 
 
-def _delivered(raw: Tables) -> DataFrame:
-    return delivered_lines(raw.customer_orders, raw.runner_orders)
+def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with far more or fewer orders than usual: peaks, closures or lost data."""
+    return demand.unusual_days(order_summaries(Tables(spark, data_dir).customer_orders))
+
+
+def _delivered(raw: Tables, *by: str) -> DataFrame:
+    return delivered_tallies(raw.customer_orders, raw.runner_orders, *by)

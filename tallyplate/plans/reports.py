@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.delivery import couriers, speed, waits
-from tallyplate.delivery.reports import delivered_lines, deliveries, dispatches, reported_lines
+from tallyplate.delivery.reports import delivered_lines, deliveries, dispatches, with_waits
 from tallyplate.loyalty import customers, items, membership, points, products
 from tallyplate.orders import demand, metrics
+from tallyplate.orders.lines import counted, tallied
 from tallyplate.plans.concurrency import for_each_name
 from tallyplate.recipes import catalogue, changes, tickets, usage
 from tallyplate.sources import Tables, cached, scratch_folder, store
@@ -35,25 +36,26 @@ def loyalty_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     with (
         cached(items.customer_days(*bought).repartition("customer_id")) as days,
         cached(items.of_members(days, members)) as member_days,
+        cached(items.tallies(*bought).repartition("customer_id")) as tallies,
     ):
         results = {
             "membership_timeline": Result(
-                membership.membership_timeline(*bought, member_days), "ranking"
+                membership.membership_timeline(tallies, raw.menu, members), "ranking"
             ),
             "customer_spend": Result(customers.customer_spend(days), "total_spent"),
             "customer_visit_days": Result(
                 customers.customer_visit_days(raw.purchases), "visit_days"
             ),
-            "first_purchases": Result(customers.first_purchases(*bought, days)),
+            "first_purchases": Result(customers.first_purchases(tallies, raw.menu)),
             "best_seller_by_customer": Result(
                 products.best_seller_by_customer(*bought), "purchases"
             ),
             "customer_favorites": Result(customers.customer_favorites(*bought)),
             "first_purchases_as_member": Result(
-                membership.first_purchases_as_member(*bought, member_days)
+                membership.first_purchases_as_member(tallies, raw.menu, members)
             ),
             "last_purchases_before_joining": Result(
-                membership.last_purchases_before_joining(*bought, member_days)
+                membership.last_purchases_before_joining(tallies, raw.menu, members)
             ),
             "spend_before_joining": Result(
                 membership.spend_before_joining(member_days), "total_spent"
@@ -67,19 +69,21 @@ def loyalty_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def order_metrics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the ten order results, matching lines with courier reports only once."""
+    """Store the ten order results, finding and tallying the delivered orders only once."""
     raw = Tables(spark, data_dir)
     lines, names = raw.customer_orders, raw.pizza_names
-    with cached(delivered_lines(lines.drop("order_time"), raw.runner_orders)) as delivered:
+    with (
+        cached(deliveries(raw.runner_orders).select("order_id", "runner_id")) as carried,
+        cached(tallied(lines, "customer_id").join(carried, "order_id", "left_semi")) as delivered,
+    ):
+        pizzas = tallied(lines, "pizza_id").join(carried, "order_id", "left_semi")
         results = {
             "items_ordered": Result(metrics.items_ordered(lines), "items"),
             "distinct_orders": Result(metrics.distinct_orders(lines), "orders"),
-            "deliveries_by_courier": Result(
-                couriers.deliveries_by_courier(deliveries(raw.runner_orders)), "delivered"
-            ),
-            "delivered_by_product": Result(metrics.items_by_product(delivered, names), "items"),
+            "deliveries_by_courier": Result(couriers.deliveries_by_courier(carried), "delivered"),
+            "delivered_by_product": Result(metrics.items_by_product(pizzas, names), "items"),
             "ordered_by_customer_product": Result(
-                metrics.items_by_product(lines, names, "customer_id"), "items"
+                metrics.items_by_product(counted(lines), names, "customer_id"), "items"
             ),
             "largest_delivered_order": Result(metrics.largest_orders(delivered), "items"),
             "changed_vs_unchanged": Result(metrics.changed_vs_unchanged(delivered), "changed"),
@@ -96,12 +100,13 @@ def delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the eight delivery results, parsing the reports and joining the lines only once."""
     raw = Tables(spark, data_dir)
     runners = raw.runners
-    needed = ["order_id", "customer_id", "runner_id", "delivered", "km", "wait_seconds"]
+    needed = ["order_id", "customer_id", "items", "runner_id", "delivered", "km", "wait_seconds"]
+    tallies = tallied(raw.customer_orders, "customer_id", "order_time")
     with (
         cached(dispatches(raw.runner_orders)) as orders,
-        cached(reported_lines(raw.customer_orders, orders).select(*needed)) as lines,
+        cached(with_waits(tallies.join(orders, "order_id")).select(*needed)) as reported,
     ):
-        delivered, waited = orders.where("delivered"), lines.where("delivered")
+        delivered, waited = orders.where("delivered"), reported.where("delivered")
         results = {
             "weekly_signups": Result(couriers.weekly_signups(runners), "signups"),
             "pickup_minutes_by_courier": Result(
@@ -109,7 +114,7 @@ def delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None =
             ),
             "prep_time_by_order": Result(waits.prep_time_by_order(waited), "prep_seconds"),
             "prep_time_by_order_size": Result(waits.prep_time_by_order_size(waited), "avg_minutes"),
-            "distance_by_customer": Result(speed.distance_by_customer(lines), "avg_km"),
+            "distance_by_customer": Result(speed.distance_by_customer(reported), "avg_km"),
             "duration_range": Result(speed.duration_range(orders), "range_minutes"),
             "delivery_speed": Result(speed.delivery_speed(delivered), "km_per_minute"),
             "courier_success_rate": Result(couriers.courier_success_rate(orders), "delivered"),

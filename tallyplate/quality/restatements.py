@@ -13,7 +13,7 @@ from tallyplate.sources import Tables
 
 def rule_change_impact(raw: Tables) -> DataFrame:
     """One `compare` row for each numeric result that also has an as-written variant."""
-    lines = reports.delivered_lines(raw.customer_orders, raw.runner_orders)
+    lines = reports.delivered_tallies(raw.customer_orders, raw.runner_orders, "customer_id")
     comparisons = {
         "changed_vs_unchanged": compare(
             metrics.changed_vs_unchanged_as_written(lines),

@@ -33,7 +33,9 @@ SENSITIVE_TO_EMPTY = [
     "ingredient_lists",
     "items_ordered",
     "member_cohort_retention",
+    "monthly_revenue_bridge",
     "prep_time_relationship",
+    "unusual_demand_days",
 ]
 SENSITIVE_TO_CATALOGUE_SIZE = [
     "order_labels",

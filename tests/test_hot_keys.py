@@ -39,11 +39,18 @@ def probe_tables_of_any_size(large_facts, monkeypatch):
         "first_purchases_as_member",
         "membership_timeline",
         "changed_vs_unchanged",
+        "delivered_by_product",
+        "largest_delivered_order",
         "prep_time_by_order",
         "distance_by_customer",
-        "ingredient_usage",
     ],
 )
+def test_tallied_rows_need_no_probe_and_results_stay_whole(spark, skewed_dir, monkeypatch, name):
+    monkeypatch.delattr(joins, "hot_keys")
+    assert_matches_sql(QUERIES[name](spark, skewed_dir), STATEMENTS[name], skewed_dir)
+
+
+@pytest.mark.parametrize("name", ["ingredient_usage", "wasted_ingredients"])
 def test_joins_are_salted_and_results_stay_whole(spark, skewed_dir, name):
     result = QUERIES[name](spark, skewed_dir)
     assert "salt#" in plan_of(result)

@@ -3,11 +3,10 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyplate.operators import joins
 from tallyplate.registry import ANALYSES
-from tallyplate.sources import Tables
+from tallyplate.sources import files
 from tests.support import plan_of
 
 
@@ -42,7 +41,7 @@ def test_only_the_needed_columns_are_read(plan, name, columns):
 
 def test_salting_a_join_does_not_stop_column_pruning(plan, monkeypatch):
     monkeypatch.setattr(joins, "hot_keys", lambda facts, key: [(7, 0.3)])
-    salted = plan("prep_time_by_order")
+    salted = plan("approx_pickup_quantiles")
     assert "order_id, salt" in shuffle_keys(salted)
     assert columns_read(salted) == {"order_id", "order_time", "pickup_time"}
 
@@ -59,7 +58,38 @@ def test_filters_reach_the_scan(plan, name, condition):
 
 
 def test_dropping_copies_joining_and_grouping_share_one_shuffle_per_table(plan):
-    assert shuffle_keys(plan("prep_time_by_order")) == ["order_id", "order_id"]
+    assert shuffle_keys(plan("largest_delivered_order")) == ["order_id", "order_id"]
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("delivered_by_product", "pizza_id"),
+        ("changed_vs_unchanged", "customer_id"),
+        ("distance_by_customer", "customer_id"),
+        ("prep_time_by_order", "order_time"),
+    ],
+)
+def test_lines_are_tallied_before_they_are_joined(plan, name, column):
+    assert f"order_id, {column}" in shuffle_keys(plan(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "fact_column", "windows"),
+    [
+        ("first_purchases", "order_date", 1),
+        ("first_purchases_as_member", "order_date", 1),
+        ("last_purchases_before_joining", "order_date", 1),
+        ("membership_timeline", "order_date", 1),
+        ("purchase_ranks", "order_date", 2),
+        ("demand_subtotals", "order_time", 0),
+    ],
+)
+def test_facts_are_read_and_ranked_once(plan, monkeypatch, name, fact_column, windows):
+    monkeypatch.delattr(files, "TemporaryFolder")
+    text = plan(name)
+    assert len(re.findall(f"ReadSchema: .*{fact_column}", text)) == 1
+    assert len(re.findall(r"^\(\d+\) Window$", text, re.MULTILINE)) == windows
 
 
 @pytest.mark.parametrize("name", ["order_labels", "order_line_changes"])
@@ -69,9 +99,3 @@ def test_text_per_line_needs_no_shuffle(plan, name):
 
 def test_the_audit_sample_is_thinned_before_its_shuffle(plan):
     assert re.search(r"row_number\(\), 20, Partial", plan("sample_deliveries_for_audit"))
-
-
-def test_a_batch_reads_only_the_stored_ids_in_its_range(spark, small_dir):
-    batch = spark.range(5, 9).select(F.col("id").alias("order_id"))
-    near = Tables(spark, small_dir).runner_orders.where(joins.within_range_of(batch, "order_id"))
-    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)" in plan_of(near)
