@@ -1,7 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(ordered_at)::DATE, max(ordered_at)::DATE, INTERVAL 1 DAY))::DATE
-        AS order_date
-    FROM order_heads
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS order_date
+    FROM (SELECT ordered_at::DATE AS day FROM order_heads)
 ), days AS (
     SELECT order_date, count(order_id) AS orders
     FROM calendar LEFT JOIN order_heads ON ordered_at::DATE = order_date GROUP BY order_date

@@ -1,65 +1,110 @@
-"""Forgetting who long-inactive customers were, while keeping every sale."""
+"""Forgetting who long-inactive customers were, while keeping every sale.
 
+The stored `purchases` and `members` lie together in one folder per version. A new version takes
+the place of the last at once, when its marker is published, so a stop never loses a row.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.operators import join_many_to_one
-from tallyplate.sources import Tables, files, read_table, staged, store
-from tallyplate.sources.tables import check_replaceable, table_path
+from tallyplate.sources import ConcurrentWriteError, SourceError, Tables, files, staged
+from tallyplate.sources.tables import table_path
 
 RETENTION_CUTOFF = date(2021, 1, 1)
-TABLES = ("purchases", "members")
+
+_VERSION_LABEL = "tables"
+_made_in_this_run: dict[str, files.TemporaryFolder] = {}
+
+
+class ErasurePendingError(RuntimeError):
+    """The tables are replaced, but earlier runs left `folders` that may hold forgotten ids."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"remove these outdated copies to finish: {', '.join(folders)}")
+        self.folders = folders
+
+
+def store_tables(purchases: DataFrame, members: DataFrame, store_dir: str) -> None:
+    """Make these rows the stored tables."""
+    spark = purchases.sparkSession
+    marker = files.child(store_dir, "commits", f"{len(_markers(spark, store_dir)):012d}")
+    folder = files.TemporaryFolder(spark, store_dir, _VERSION_LABEL)
+    _made_in_this_run[folder.name] = folder
+    purchases.write.parquet(table_path(folder.path, "purchases"))
+    members.write.parquet(table_path(folder.path, "members"))
+    folder.keep()
+    if not files.publish(spark, marker, folder.name):
+        raise ConcurrentWriteError(f"another job replaced the tables in {store_dir} first")
+
+
+def stored_tables(spark: SparkSession, store_dir: str) -> Tables:
+    """The `purchases` and `members` that were stored last."""
+    return Tables(spark, files.child(store_dir, _current_name(spark, store_dir)))
 
 
 def forget_inactive_customers(
-    spark: SparkSession, tables_dir: str, cutoff: date = RETENTION_CUTOFF
+    spark: SparkSession,
+    store_dir: str,
+    cutoff: date = RETENTION_CUTOFF,
+    erase: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Forget every customer without a purchase or a joining on or after `cutoff`.
 
-    Their `members` row goes, and their `purchases` lose the customer id. The tables must be ones
-    that Spark stored, as `load_source_tables` does. Returns all rows that they hold afterwards.
+    Their `members` row goes, and their `purchases` lose the customer id. Returns all rows of the
+    stored tables, once no earlier version of those is left.
 
-    The new tables are first prepared in a subfolder, where they stay until the next run replaces
-    them, and only then written over the old ones. A stop in between is made good by the next run.
-    Nothing else may read or write the tables until then.
+    The job itself removes only the versions that this process wrote. It hands the folder of any
+    other to `erase`, or without that raises `ErasurePendingError`, which names them.
     """
-    work = files.child(tables_dir, "retention")
-    for table in TABLES:
-        check_replaceable(spark, table_path(tables_dir, table))
-    run = sum(name.endswith(".finished") for name in files.list_names(spark, work))
-    if files.exists(spark, files.child(work, f"{run}.prepared")):
-        _put_in_place(spark, work, tables_dir, run)
-        run += 1
-    _prepare(Tables(spark, tables_dir), work, cutoff)
-    files.publish(spark, files.child(work, f"{run}.prepared"))
-    _put_in_place(spark, work, tables_dir, run)
-    return _all_rows(Tables(spark, tables_dir))
-
-
-def _prepare(stored: Tables, work: str, cutoff: date) -> None:
-    """No file written here, not even in scratch space, holds the id of a forgotten customer."""
+    stored = stored_tables(spark, store_dir)
     buyers = stored.purchases.where(F.col("order_date") >= cutoff).select("customer_id")
     joiners = stored.members.where(F.col("join_date") >= cutoff).select("customer_id")
     with staged(buyers.union(joiners).distinct().withColumn("kept", F.lit(True)), "kept") as kept:
         flagged = join_many_to_one(stored.purchases, kept, "customer_id", "left")
         purchases = flagged.withColumn("customer_id", F.when(F.col("kept"), F.col("customer_id")))
-        store(purchases.select(stored.purchases.columns), table_path(work, "purchases"))
-        store(stored.members.join(kept, "customer_id", "left_semi"), table_path(work, "members"))
+        members = stored.members.join(kept, "customer_id", "left_semi")
+        store_tables(purchases.select(stored.purchases.columns), members, store_dir)
+    _retire_versions(spark, store_dir, erase)
+    return _all_rows(stored_tables(spark, store_dir))
+
+
+def _retire_versions(
+    spark: SparkSession, store_dir: str, erase: Callable[[str], None] | None
+) -> None:
+    current, pending = _current_name(spark, store_dir), []
+    for name in files.list_names(spark, store_dir):
+        if name == current or not name.startswith(f"{_VERSION_LABEL}-"):
+            continue
+        path = files.child(store_dir, name)
+        if name in _made_in_this_run:
+            _made_in_this_run.pop(name).discard()
+        elif erase:
+            erase(path)
+        if files.exists(spark, path):
+            pending.append(path)
+    if pending:
+        raise ErasurePendingError(pending)
 
 
-def _put_in_place(spark: SparkSession, work: str, tables_dir: str, run: int) -> None:
-    for table in TABLES:
-        store(read_table(spark, work, table), table_path(tables_dir, table))
-    files.publish(spark, files.child(work, f"{run}.finished"))
+def _markers(spark: SparkSession, store_dir: str) -> list[str]:
+    return list(filter(str.isdigit, files.list_names(spark, files.child(store_dir, "commits"))))
+
+
+def _current_name(spark: SparkSession, store_dir: str) -> str:
+    markers = _markers(spark, store_dir)
+    if not markers:
+        raise SourceError(f"no tables have been stored in {store_dir}")
+    return files.read_text(spark, files.child(store_dir, "commits", markers[-1]))
 
 
 def _all_rows(stored: Tables) -> DataFrame:
-    purchases, members = (
-        rows.select(F.lit(table).alias("table_name"), "*").withColumnRenamed(day, "row_date")
-        for table, rows, day in zip(
-            TABLES, (stored.purchases, stored.members), ("order_date", "join_date")
-        )
-    )
+    def labelled(table: str, day: str) -> DataFrame:
+        rows = getattr(stored, table).withColumnRenamed(day, "row_date")
+        return rows.select(F.lit(table).alias("table_name"), "*")
+
+    purchases, members = labelled("purchases", "order_date"), labelled("members", "join_date")
     return purchases.unionByName(members, allowMissingColumns=True)

@@ -76,11 +76,16 @@ class TemporaryFolder:
     """A new folder with a unique name, removed by `discard` or else when the application exits."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = child(parent, f"{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = child(parent, self.name)
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        """Let the folder outlast the application, unless it is discarded."""
+        self._file_system.cancelDeleteOnExit(self._location)
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)

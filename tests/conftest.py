@@ -71,11 +71,11 @@ def power_cut(monkeypatch):
     """Make a coming commit fail, either just before or just after its marker is published."""
     publish = files.publish
 
-    def arm(after_commit, spared=0, marker="/commits/"):
+    def arm(after_commit, spared=0):
         countdown = iter(range(spared, -1, -1))
 
         def fail_once(spark, path, text=""):
-            if marker not in path or next(countdown):
+            if "/commits/" not in path or next(countdown):
                 return publish(spark, path, text)
             monkeypatch.setattr(files, "publish", publish)
             if after_commit:

@@ -1,5 +1,6 @@
 """Jobs that keep stored tables right over time: refreshes, retention and status history."""
 
+import shutil
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -8,8 +9,7 @@ import pytest
 from tallyplate import cross_checks
 from tallyplate.plans import daily_sales, retention
 from tallyplate.plans.status_history import StatusHistory
-from tallyplate.sources import Tables, read_table, store
-from tallyplate.sources.tables import table_path
+from tallyplate.sources import Tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 
@@ -19,7 +19,8 @@ def day(number):
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 def test_refreshed_sales_equal_those_of_one_run(spark, request, tables):
-    data_dir, sql = request.getfixturevalue(tables), cross_checks.statements()["daily_sales_refresh"]
+    data_dir = request.getfixturevalue(tables)
+    sql = cross_checks.statements()["daily_sales_refresh"]
     assert_matches_sql(daily_sales.daily_sales_refresh(spark, data_dir), sql, data_dir)
 
 
@@ -47,41 +48,45 @@ def test_a_refresh_replaces_its_span_at_once_and_touches_no_file(spark, tmp_path
 
 
 PURCHASES = [(1, day(1), 1), (1, None, 2), (2, day(0), 1), (2, None, 1), (3, day(-9), 1)] * 2
+PURCHASES += [(None, day(5), 1)]
 MEMBERS = [(1, day(-50)), (2, day(0)), (3, day(1)), (4, None)]
 
 
-def test_a_stopped_retention_run_loses_nothing_and_leaves_no_forgotten_id(
-    spark, tmp_path, monkeypatch
-):
-    raw = write_tables(tmp_path / "raw", purchases=[*PURCHASES, (None, day(5), 1)], members=MEMBERS)
-    folder = str(tmp_path / "stored")
-    for table in retention.TABLES:
-        store(read_table(spark, raw, table), table_path(folder, table))
+@pytest.fixture
+def store_dir(spark, tmp_path):
+    raw = Tables(spark, write_tables(tmp_path / "raw", purchases=PURCHASES, members=MEMBERS))
+    retention.store_tables(raw.purchases, raw.members, str(tmp_path / "stored"))
+    return tmp_path / "stored"
 
-    def torn_write(rows, path):
-        is_final = path == table_path(folder, "purchases")
-        store(rows.limit(1) if is_final else rows, path)
-        if is_final:
-            raise OSError("power cut")
 
-    with monkeypatch.context() as patches, pytest.raises(OSError, match="power cut"):
-        patches.setattr(retention, "store", torn_write)
-        retention.forget_inactive_customers(spark, folder)
+def ids_in_files(folder):
+    written = [pq.read_table(path) for path in folder.glob("**/part-*")]
+    return {customer for table in written for customer in table["customer_id"].to_pylist()}
 
-    expected = [("purchases", None if who == 2 else who, *rest) for who, *rest in PURCHASES]
-    expected += [("purchases", None, day(5), 1)]
-    expected += [("members", 1, day(-50), None), ("members", 3, day(1), None)]
-    for _ in range(2):
-        assert_same_rows(rows_of(retention.forget_inactive_customers(spark, folder)), expected)
-        written = [pq.read_table(path) for path in tmp_path.glob("stored/**/part-*")]
-        assert {who for table in written for who in table["customer_id"].to_pylist()} == {1, 3, None}
 
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_stopped_retention_run_loses_nothing_and_a_restart_leaves_no_forgotten_id(
+    spark, store_dir, power_cut, after_commit
+):
+    power_cut(after_commit)
+    with pytest.raises(OSError, match="power cut"):
+        retention.forget_inactive_customers(spark, str(store_dir))
+    assert retention.stored_tables(spark, str(store_dir)).purchases.count() == len(PURCHASES)
 
-def test_retention_refuses_tables_that_spark_did_not_store(spark, tmp_path):
-    raw = write_tables(tmp_path, purchases=PURCHASES, members=MEMBERS)
-    with pytest.raises(FileExistsError):
-        retention.forget_inactive_customers(spark, raw)
-    assert_same_rows(rows_of(Tables(spark, raw).members), MEMBERS)
+    expected = [("purchases", None if who == 2 else who, *rest) for who, *rest in PURCHASES]
+    expected += [("members", 1, day(-50), None), ("members", 3, day(1), None)]
+    assert_same_rows(rows_of(retention.forget_inactive_customers(spark, str(store_dir))), expected)
+    assert ids_in_files(store_dir) == {1, 3, None}
+
+
+def test_copies_from_an_earlier_run_are_left_for_the_caller_to_erase(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(retention, "_made_in_this_run", {})
+    [first_copy] = store_dir.glob("tables-*")
+    with pytest.raises(retention.ErasurePendingError) as unfinished:
+        retention.forget_inactive_customers(spark, str(store_dir))
+    assert unfinished.value.folders == [str(first_copy)] and 2 in ids_in_files(first_copy)
+    retention.forget_inactive_customers(spark, str(store_dir), erase=shutil.rmtree)
+    assert ids_in_files(store_dir) == {1, 3, None}
 
 
 def test_periods_are_closed_by_time_and_welded_by_a_late_visit(spark, tmp_path, power_cut):
