@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyplate.sources import SCHEMAS
@@ -67,6 +67,12 @@ def steps_of(result: DataFrame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
 
 
+def lose_all_shuffle_output(spark: SparkSession) -> None:
+    """What the loss of every executor does: unfinished tasks have their input computed again."""
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered=False) -> None:
     """Compare two bags, or sequences, of rows. Fractions may differ in their last digits."""
     actual, expected = list(actual), list(expected)

@@ -8,7 +8,14 @@ from tallyplate import cross_checks
 from tallyplate.operators import joins
 from tallyplate.registry import QUERIES
 from tests import samples
-from tests.support import assert_matches_sql, assert_same_rows, connect, plan_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    lose_all_shuffle_output,
+    plan_of,
+    write_tables,
+)
 
 STATEMENTS = cross_checks.statements()
 COPIES = 12_000
@@ -62,12 +69,6 @@ def test_large_groups_of_copies_stay_whole(spark, skewed_dir, name):
     assert_matches_sql(QUERIES[name](spark, skewed_dir), STATEMENTS[name], skewed_dir)
 
 
-def lose_all_shuffle_output(spark):
-    """What the loss of every executor does: unfinished tasks have their input computed again."""
-    environment = spark.sparkContext._jsc.env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 @pytest.mark.parametrize("name", ["membership_timeline", "purchase_ranks", "ingredient_lists"])
 def test_rows_are_neither_lost_nor_doubled_when_work_is_redone(spark, configure, skewed_dir, name):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
