@@ -4,6 +4,8 @@ Every stage takes all that the one before it kept. All but the last return their
 whatever those are beyond `doc_id`, `text`, `lang` and `n_chars`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from tallyplate.llm.language_id import UNDETERMINED, identify_language, train_pr
 from tallyplate.llm.queries import read_corpus_table, standard_vocabulary
 from tallyplate.llm.simhash import drop_near_duplicates
 from tallyplate.llm.substring_dedup import remove_repeats
-from tallyplate.sources import files, scratch_folder, store
+from tallyplate.session import get_session
+from tallyplate.sources import files, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -71,11 +74,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` of a folder, and return the last one's result.
 
-    Each result is stored as Parquet under its stage's name, in `output_dir` or else in scratch
-    space, and read again by the next stage. A rerun replaces them.
+    Each result is written as Parquet under its stage's name, and read again by the next stage.
+    They go to scratch space, or to an `output_dir` that does not hold such results yet.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), files.child(folder, name))
+        stage(spark, docs, sf_dir).write.parquet(files.child(folder, name))
+        docs = spark.read.parquet(files.child(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds the documents and the benchmark")
+    parser.add_argument("output_dir", help="a new folder for the result of every stage")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data_dir, options.output_dir)
