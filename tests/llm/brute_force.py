@@ -40,7 +40,8 @@ def closest_passage(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -58,6 +59,11 @@ def groups(size: int, are_linked: Callable[[int, int], bool]) -> tuple[list[int]
     return [len(others) for others in links], [lowest[node] for node in range(size)]
 
 
+def stored_documents(data_dir: str) -> list[tuple[int, str]]:
+    """The id and text of every document of a folder, in order of id."""
+    return sql_rows("SELECT doc_id, text FROM documents ORDER BY doc_id", data_dir, "documents")
+
+
 def sql_rows(sql: str, data_dir: str, table: str) -> list[tuple]:
     """The rows of a DuckDB statement over one corpus table."""
     with duckdb.connect() as connection:

@@ -27,7 +27,8 @@ CLASHING_NAMES = (
 
 def prose(draw: random.Random, words: int, letters: str = "aeioklmnrst", longest: int = 8) -> str:
     """Random words over some letters."""
-    return " ".join("".join(draw.choices(letters, k=draw.randint(2, longest))) for _ in range(words))
+    spelled = ("".join(draw.choices(letters, k=draw.randint(2, longest))) for _ in range(words))
+    return " ".join(spelled)
 
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None) -> DataFrame:

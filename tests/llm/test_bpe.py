@@ -76,7 +76,7 @@ def test_characters_from_all_over_unicode_encode_as_in_the_library(vocabulary, l
 
 def test_digests_of_whole_documents(spark, small_dir, library):
     expected = []
-    for doc_id, text in brute_force.sql_rows("SELECT doc_id, text FROM documents", small_dir, "documents"):
+    for doc_id, text in brute_force.stored_documents(small_dir):
         [ids] = library_ids(library, [text])
         forms = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), *(sha256(form.encode()).hexdigest() for form in forms)))

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows_of
 
 MARKS = ["<|im_start|>", "<|im_end|>", "<", "|", "\\", "n", "\n", "assistant", "a", "b", "🌶"]
 hostile = st.lists(st.sampled_from(MARKS), max_size=6).map("".join)
-TALK = [Turn("user", " a "), Turn("assistant", "hm|b]"), Turn("user", ""), Turn("assistant", "so|c")]
+TALK = list(map(Turn, ["user", "assistant"] * 2, [" a ", "hm|b]", "", "so|c"]))
 
 
 def bracketed(turns):

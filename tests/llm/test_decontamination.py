@@ -45,7 +45,8 @@ def test_every_copy_within_the_budget_is_found_and_no_other(spark, error_rate, b
         near = [(far, n, end) for n, (far, end) in closest if far <= len(items[n]) * error_rate]
         expected.append(sorted(near))
     listed = benchmark(spark, [(n, " ".join(item)) for n, item in enumerate(items)])
-    found = find_benchmark_items(samples.documents(spark, texts), listed, error_rate, broadcast_bytes)
+    documents = samples.documents(spark, texts)
+    found = find_benchmark_items(documents, listed, error_rate, broadcast_bytes)
     assert matches_of(found) == expected
 
 
@@ -54,7 +55,8 @@ def test_case_and_punctuation_do_not_hide_an_item_and_neighbours_do_not_make_one
     item = (1, "How many moons has the planet Quib, if seven left?")
     texts = ["so: HOW many moons\nhas the planet quib -- if seven left!"]
     texts += ["how many moons has the", "planet quib if seven left"]
-    found = find_benchmark_items(samples.documents(spark, texts).coalesce(1), benchmark(spark, [item] * 2))
+    documents = samples.documents(spark, texts).coalesce(1)
+    found = find_benchmark_items(documents, benchmark(spark, [item] * 2))
     assert matches_of(found) == [[(0, 1, 11)], [], []]
 
 
@@ -68,7 +70,7 @@ def test_odd_rows_are_clean_and_kept_whole(spark, items):
 
 def test_the_documents_that_quote_an_item_are_contaminated(spark, medium_dir):
     items = brute_force.sql_rows("SELECT text FROM benchmark", medium_dir, "benchmark")
-    texts = brute_force.sql_rows("SELECT doc_id, text FROM documents", medium_dir, "documents")
+    texts = brute_force.stored_documents(medium_dir)
     quoting = {doc_id for doc_id, text in texts if any(item in text for (item,) in items)}
     found = queries.benchmark_contamination(spark, medium_dir).where("contaminated")
     assert quoting and {row.doc_id for row in found.collect()} == quoting

@@ -35,7 +35,8 @@ def plain_counts(rows, learns):
     total, by_id = counts.total(), {}
     for (doc_id, _), own in zip(rows, tokens):
         by_id.setdefault(doc_id, []).extend(counts[token] for token in own)
-    add_one = {n: np.log10(np.add(seen, 1) / (total + len(counts) + 1)) for n, seen in by_id.items()}
+    divisor = total + len(counts) + 1
+    add_one = {n: np.log10(np.add(seen, 1) / divisor) for n, seen in by_id.items()}
     return [
         (n, len(seen), np.count_nonzero(seen), total, float(add_one[n].sum()))
         for n, seen in by_id.items()
@@ -97,7 +98,7 @@ def test_counts_stay_exact_when_frequent_contexts_and_pairs_are_split(spark):
 def test_held_out_documents_are_likelier_than_by_word_frequencies(spark, medium_dir):
     result = queries.language_model_scores(spark, medium_dir)
     scores = result.toPandas()
-    rows = brute_force.sql_rows("SELECT doc_id, text FROM documents", medium_dir, "documents")
+    rows = brute_force.stored_documents(medium_dir)
     expected = plain_counts(rows, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 7 != 2)
     counted = scores[["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]]
     assert_same_rows(counted.itertuples(index=False), expected)

@@ -61,8 +61,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
 
 
 def test_odd_rows_get_a_score_and_are_kept_whole(spark):
-    documents = samples.odd_documents(spark)
-    model = quality.train_quality_model(documents, samples.labels(spark, [0, 1, None] * 4), buckets=64)
+    documents, labels = samples.odd_documents(spark), samples.labels(spark, [0, 1, None] * 4)
+    model = quality.train_quality_model(documents, labels, buckets=64)
     scored = quality.score_quality(documents, model).where("score BETWEEN 0 AND 1")
     assert_same_rows(rows_of(scored.select("document.*")), rows_of(documents))
 

@@ -29,7 +29,7 @@ def assert_all_pairs_found(spark, codes, distance, **options):
 
 @pytest.mark.parametrize("shingle_words", [1, 3, 5])
 def test_fingerprints_of_odd_and_ordinary_texts(shingle_words):
-    texts = [*samples.ODD_TEXTS, *(samples.prose(random.Random(n), n, "aBç", 20) for n in range(30))]
+    texts = samples.ODD_TEXTS + [samples.prose(random.Random(n), n, "aBç", 20) for n in range(30)]
     found = simhash.fingerprints(pa.array(texts), shingle_words).view(np.uint64)
     assert found.tolist() == [brute_force.simhash(text, shingle_words) for text in texts]
 
@@ -39,7 +39,8 @@ def test_the_allocation_is_the_cheapest_of_all_that_are_exact():
     thresholds, least = hamming_join.allocate(costs)
     splits = [split for split in product(range(5), repeat=3) if sum(split) == 4]
     assert np.allclose(least, np.min([costs[range(3), split].sum(axis=0) for split in splits], 0))
-    assert np.allclose(least, np.take_along_axis(costs, thresholds[:, None] + 1, 1).sum(axis=(0, 1)))
+    chosen = np.take_along_axis(costs, thresholds[:, None] + 1, axis=1)
+    assert np.allclose(least, chosen.sum(axis=(0, 1)))
     assert (thresholds.sum(axis=0) == 3 - (3 - 1)).all()
 
 
@@ -71,7 +72,7 @@ def test_crowded_buckets_lose_no_pair(spark):
 
 
 def test_groups_of_whole_documents(spark, medium_dir):
-    rows = brute_force.sql_rows("SELECT doc_id, text FROM documents ORDER BY 1", medium_dir, "documents")
+    rows = brute_force.stored_documents(medium_dir)
     codes = [brute_force.simhash(text) for _, text in rows]
     _, lowest = brute_force.groups(len(rows), lambda a, b: (codes[a] ^ codes[b]).bit_count() <= 2)
     expected = [(rows[n][0], f"{codes[n]:016x}", rows[low][0]) for n, low in enumerate(lowest)]
