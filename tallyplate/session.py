@@ -13,10 +13,13 @@ SQL_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
 }
 
+# Noting the Python line of every expression, for error messages, slows building a plan by a third.
+_CALL_SITES_SETTING = "spark.python.sql.dataFrameDebugging.enabled"
+
 
 def get_session(app_name: str = "tallyplate", conf: SparkConf | None = None) -> SparkSession:
     """Return the session, adding `SQL_DEFAULTS` wherever the deployment has set nothing."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config(_CALL_SITES_SETTING, "false")
     if conf is not None:
         builder = builder.config(conf=conf)
     spark = builder.getOrCreate()

@@ -1,10 +1,17 @@
 """The few file system calls that DataFrames lack, on any storage that Hadoop can reach."""
 
+import json
 import os
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+_FOOTER_READER = "org.apache.parquet.hadoop.ParquetFileReader"
+_SCHEMA_CONVERTER = (
+    "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
+)
 
 
 def child(folder: str, *names: str) -> str:
@@ -38,6 +45,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def parquet_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema that Spark infers for a table. That of a single file is read without a job."""
+    if is_folder(spark, path):
+        return spark.read.parquet(path).schema
+    file_system, location = _locate(spark, path)
+    footer = getattr(spark._jvm, _FOOTER_READER).readFooter(file_system.getConf(), location)
+    converter = getattr(spark._jvm, _SCHEMA_CONVERTER)(spark._jconf)
+    schema = converter.convert(footer.getFileMetaData().getSchema())
+    return StructType.fromJson(json.loads(schema.json()))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)
@@ -93,5 +111,5 @@ class TemporaryFolder:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -36,7 +36,7 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise SourceError(f"table {name} is missing: there is nothing at {path}")
-    mismatches = _mismatches(spark.read.parquet(path).schema, SCHEMAS[name])
+    mismatches = _mismatches(files.parquet_schema(spark, path), SCHEMAS[name])
     if mismatches:
         raise SourceError(f"table {name} at {path}: {'; '.join(mismatches)}")
 
