@@ -1,7 +1,6 @@
 """Turning texts into token ids and back, with a word-level byte-pair vocabulary."""
 
 import json
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +24,13 @@ _NORMALIZERS = [
 ]
 
 # All versions of Unicode agree on these characters: none is white space or changes under NFC.
-_PLAIN = regex.compile("[!-~¡-ɏ]+")
+_PLAIN = "^[!-~¡-ɏ]+ $"
+
+# No word holds this. It ends the words of a stretch, and marks a special token among them.
+_GAP = " "
+
+_IDS = pa.list_(pa.int32())
+_MAX_REMEMBERED_WORDS = 600_000
 
 
 class Vocabulary:
@@ -43,12 +48,14 @@ class Vocabulary:
             raise ValueError(f"{path} is not a lower-casing BPE vocabulary with word ends")
         steps = Tokenizer.from_str(description)
         self._normalizer, self._pre_tokenizer = steps.normalizer, steps.pre_tokenizer
-        self._word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        word = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._word_or_gap = regex.compile(f"{_GAP}|{word}")
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._special = regex.compile(r"(\L<specials>)", specials=list(self._specials) or [" "])
-        self._byte_of = {ord(char): byte for byte, char in enumerate(_byte_characters())}
-        alphabet = {chr(byte): ids[chr(char)] for char, byte in self._byte_of.items()}
-        alphabet |= {chr(256 + byte): ids[chr(c) + suffix] for c, byte in self._byte_of.items()}
+        self._special = regex.compile(f"({'|'.join(map(regex.escape, self._specials)) or '$.'})")
+        fixed = {_GAP: []} | {_GAP + name: [token] for name, token in self._specials.items()}
+        self._known_words, self._known_ids = pa.array([*fixed]), pa.array([*fixed.values()], _IDS)
+        singles = [char + ending for ending in ("", suffix) for char in _byte_characters()]
+        alphabet = {chr(symbol): ids[name] for symbol, name in enumerate(singles)}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self._encoder = TrieEncoder(alphabet, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         names = {token: name for name, token in (ids | self._specials).items()}
@@ -56,15 +63,13 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        words = Words.split(texts)
-        places, stretches = words.distinct()
-        pieces = [self._pieces(stretch[:-1]) for stretch in strings(stretches)]
-        distinct = set(chain.from_iterable(pieces)).difference(self._specials.values())
-        known = self._encoder.encode_all(distinct)
-        known.update((token, [token]) for token in self._specials.values())
-        encoded = [[token for piece in row for token in known[piece]] for row in pieces]
-        in_order = pa.array(encoded, pa.list_(pa.int32())).take(places)
-        return arrays.lists(in_order.offsets.to_numpy()[words.bounds], in_order.values)
+        spaced = Words.split(texts)
+        places, stretches = spaced.distinct()
+        words, order = self._words(stretches)
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        gaps = np.flatnonzero(words.indices.to_numpy() == words.dictionary.index(_GAP).as_py())
+        by_stretch = _concatenated(ids, np.append(0, gaps + 1))
+        return _concatenated(by_stretch.take(np.argsort(order)[places]), spaced.bounds)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Each list of ids as its tokens' names with a space between. Unknown ids are skipped."""
@@ -74,22 +79,35 @@ class Vocabulary:
         bounds = arrays.offsets(names.is_valid().to_numpy(zero_copy_only=False))[listed]
         return pc.binary_join(arrays.lists(bounds, names.drop_null()), " ")
 
-    def _pieces(self, stretch: str) -> list[str | int]:
-        """The special tokens of a stretch as ids, and its words with a symbol for each byte."""
-        if self._special.search(stretch) is None:
-            return self._words(stretch)
-        parts = self._special.split(stretch)
-        found = ([self._specials[p]] if p in self._specials else self._words(p) for p in parts)
-        return list(chain.from_iterable(found))
-
-    def _words(self, text: str) -> list[str]:
-        if _PLAIN.fullmatch(text):
-            words = [word.encode().decode("latin-1") for word in self._word.findall(text.lower())]
-        else:
-            # Beyond those, only the file's own library has the Unicode tables that it relies on.
-            split = self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(text))
-            words = [word.translate(self._byte_of) for word, _ in split]
-        return [word[:-1] + chr(256 + ord(word[-1])) for word in words]
+    def _words(self, stretches: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of the stretches, with a gap after each one's, and the stretches' order."""
+        text = stretches.view(pa.large_string())
+        has_special = pc.match_substring_regex(text, self._special.pattern)
+        is_plain = pc.and_not(pc.match_substring_regex(text, _PLAIN), has_special)
+        words = self._word_or_gap.findall("".join(text.filter(is_plain).to_pylist()).lower())
+        for stretch in strings(stretches.filter(pc.invert(is_plain))):
+            for part in self._special.split(stretch):
+                words += [_GAP + part] if part in self._specials else self._unusual_words(part)
+            words.append(_GAP)
+        order = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.array(words, pa.string()).dictionary_encode(), order
+
+    def _unusual_words(self, text: str) -> list[str]:
+        """Only the file's own library has the very Unicode tables that the file relies on."""
+        normal = self._normalizer.normalize_str(text)
+        return [normal[a:b] for _, (a, b) in self._pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Only the words that this worker does not remember from earlier blocks enter the trie."""
+        places = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        spelled = list(map(_symbols, new.to_pylist()))
+        encoded = self._encoder.encode_all(spelled)
+        ids = pa.concat_arrays([self._known_ids, pa.array(map(encoded.get, spelled), _IDS)])
+        if len(ids) <= _MAX_REMEMBERED_WORDS:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
@@ -122,6 +140,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return tasks.map_blocks(rows, work, "doc_id bigint, decoded string")
 
 
+def _symbols(word: str) -> str:
+    """A character for each byte of a word, that of the last being raised by 256."""
+    raw = word.encode()
+    return raw[:-1].decode("latin-1") + chr(256 + raw[-1])
+
+
+def _concatenated(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return arrays.lists(lists.offsets.to_numpy()[bounds], lists.values)
+
+
 def _byte_characters() -> list[str]:
     """How vocabulary files write each byte: as itself if printable, or else from U+0100 on."""
     substitutes = map(chr, range(256, 512))

@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -56,13 +57,15 @@ def per_text(
     """A column function that gives `work` blocks of texts, and of further columns beside them."""
     fields = _arrow_schema(spark, schema)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        blocks = _slices(columns[0], block_bytes)
-        results = (work(*(column[block] for column in columns)) for block in blocks)
-        return pa.concat_arrays([_as_batch(result, fields).to_struct_array() for result in results])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in map(pa.StructArray.flatten, batches):
+            for block in _slices(columns[0], block_bytes):
+                result = work(*(column[block] for column in columns))
+                yield _as_batch(result, fields).to_struct_array()
 
     # Otherwise Spark would run the function a second time for a filter on its result.
-    return F.arrow_udf(apply, schema).asNondeterministic()
+    function = F.arrow_udf(apply, schema).asNondeterministic()
+    return lambda *columns: function(F.struct(*columns))
 
 
 def map_blocks(
@@ -233,7 +236,7 @@ def _equip_executors(spark: SparkSession) -> None:
                 for module in package.rglob("*.py"):
                     name = module.relative_to(package.parent).as_posix()
                     sources.writestr(name, module.read_bytes())
-            path = files.child(scratch_folder(spark, "code"), "tallyplate-tasks.zip")
+            path = files.child(scratch_folder(spark, "code"), f"tallyplate-{uuid.uuid4().hex}.zip")
             files.write_new(spark, path, archive.getvalue())
             spark.sparkContext.addPyFile(files.qualified(spark, path))
         _equipped.add(spark.sparkContext)
