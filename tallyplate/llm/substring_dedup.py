@@ -25,8 +25,10 @@ from tallyplate.llm.hashing import scrambled, shard_of
 from tallyplate.llm.suffix_trees import Anchors, equal_windows, find_anchors
 from tallyplate.llm.tasks import Columns
 from tallyplate.llm.words import Words, is_word_byte
+from tallyplate.session import configured
 from tallyplate.sources import materialize
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LONGEST_PREFIX = 8
 
 # A prefix counts as frequent when its suffixes would fill this share of a subtree.
@@ -84,7 +86,9 @@ def _repeated_spans(texts: DataFrame, window: int, subtree_leaves: int) -> DataF
     job = _Job(window, depth, subtrees, threshold, shared)
 
     leaves = tasks.map_blocks(texts, job.deal, _LEAVES, tasks.LARGE_BLOCK_BYTES)
-    finds = materialize(tasks.map_groups(leaves, ["subtree"], job.search, _FINDS), "repeats")
+    # The leaves take more room than the corpus. Left to itself, Spark frees them only by chance.
+    with configured(texts.sparkSession, {_FREE_SHUFFLES_SETTING: "true"}):
+        finds = materialize(tasks.map_groups(leaves, ["subtree"], job.search, _FINDS), "repeats")
     across = (
         finds.where(F.isnotnull("digest"))
         .withColumn("subtrees", F.count("*").over(Window.partitionBy("digest")))
