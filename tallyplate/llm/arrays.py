@@ -1,5 +1,6 @@
 """Small NumPy idioms that several operators use within their tasks."""
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,7 +8,10 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 
-_COMPRESSOR = zstandard.ZstdCompressor(level=1)
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+# The type of the packed numbers, whether they are steps, and their rows if they form a matrix.
+_HEADER = struct.Struct("<3s?H")
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
@@ -61,37 +65,30 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
-def pack(values: np.ndarray, rising: bool = False) -> bytes:
-    """Numbers as one compressed value for a shuffle, where a row each would cost many times more.
+def pack(values: np.ndarray) -> bytes:
+    """One or more rows of numbers as a single compressed value.
 
     Bytes of the same significance are put side by side, so that unused high bytes cost nothing.
-    Of integers that are mostly `rising`, only the steps are kept.
+    Of 64-bit integers that hardly ever fall, only the steps are kept.
     """
-    values = values.flatten()
+    rows, values = len(values) if values.ndim > 1 else 0, values.flatten()
+    is_wide = values.dtype in (np.int64, np.uint64)
+    rising = is_wide and np.count_nonzero(values[1:] < values[:-1]) <= len(values) // 64
     if rising:
         values[1:] -= values[:-1]
     if values.dtype.kind == "i":
         widest = min(~values.max(initial=0), values.min(initial=0))
         values = values.astype(np.min_scalar_type(widest))
     planes = values.reshape(-1, 1).view(np.uint8).T.tobytes()
-    return values.dtype.str.encode() + bytes([rising]) + _COMPRESSOR.compress(planes)
+    return _HEADER.pack(values.dtype.str.encode(), rising, rows) + _COMPRESSOR.compress(planes)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The flat array of numbers that `pack` was given, with signed integers in 64 bits."""
-    kind, rising = np.dtype(packed[:3].decode()), packed[3]
-    planes = np.frombuffer(zstandard.decompress(packed[4:]), np.uint8).reshape(kind.itemsize, -1)
-    values = np.stack(planes, axis=1).view(kind).ravel()
+    """The numbers that `pack` was given, with signed integers in 64 bits."""
+    kind, rising, rows = _HEADER.unpack_from(packed)
+    kind = np.dtype(kind.decode())
+    planes = np.frombuffer(_DECOMPRESSOR.decompress(packed[_HEADER.size :]), np.uint8)
+    values = np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).ravel()
     values = values.astype(np.int64) if kind.kind == "i" else values
-    return np.cumsum(values) if rising else values
-
-
-def unpack_all(column: pa.ChunkedArray) -> list[np.ndarray]:
-    """The arrays in a column of packed values."""
-    return [unpack(value.as_py()) for value in column]
-
-
-def rebased(indices: list[np.ndarray], indexed: list[np.ndarray]) -> np.ndarray:
-    """Positions in several arrays as positions in their concatenation."""
-    starts = offsets([len(array) for array in indexed])
-    return np.concatenate([positions + start for positions, start in zip(indices, starts)])
+    values = np.cumsum(values) if rising else values
+    return values.reshape(rows, -1) if rows else values

@@ -21,9 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplate.llm import arrays, tasks
-from tallyplate.llm.arrays import pack, unpack, unpack_all
+from tallyplate.llm import arrays, parcels, tasks
 from tallyplate.llm.hashing import extended, scrambled, shard_of
+from tallyplate.llm.parcels import Records, Route
 from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables
 from tallyplate.llm.restaurants import Restaurants, Seating
 from tallyplate.llm.tasks import Columns
@@ -36,17 +36,6 @@ _NO_ID = -(1 << 63)
 # A context or pair counts as frequent when it would fill this share of a shard.
 _FREQUENT_SHARE = 1 / 8
 
-_GRAMS = (
-    "shard int, words binary, grams array<binary>, doc_ids binary, docs binary, "
-    "trained binary, scored binary"
-)
-_COUNTS = "shard int, owner int, counts binary, seatings array<array<binary>>"
-_REPORTS = f"{_COUNTS}, keys binary"
-_REPLIES = f"{_COUNTS}, totals array<bigint>"
-_PARTS = (
-    "owner int, shard int, doc_id binary, n_tokens binary, n_unknown binary, base_score binary, "
-    "score binary, train_tokens bigint"
-)
 _SCORES = (
     "doc_id bigint, n_tokens bigint, n_unknown bigint, train_tokens bigint, base_score double, "
     "score double"
@@ -67,8 +56,7 @@ def score_with_language_model(
     `base_score` is its log10 probability under add-one word frequencies. Rows that share an id,
     null included, are summed as the texts of one document. No other column is read or returned.
 
-    A task holds about `shard_tokens` tokens, at some 150 bytes each. Every shard sends a row to
-    every other, so raise it as far as memory allows for a very large corpus.
+    A task holds about `shard_tokens` tokens, at some 150 bytes each.
     """
     spark = documents.sparkSession
     rows = documents.select(
@@ -79,18 +67,18 @@ def score_with_language_model(
     threshold = math.ceil(shard_tokens * _FREQUENT_SHARE)
     frequent = tasks.frequent_keys(rows.select("text"), _contexts_and_pairs, threshold)
     shards = max(math.ceil(frequent.total / 2 / shard_tokens), 1)
-    job = _Job(sampler, shards, spark.sparkContext.broadcast(frequent))
-
-    grams = tasks.map_blocks(rows, job.deal, _GRAMS, tasks.LARGE_BLOCK_BYTES)
-    reports = tasks.map_groups(grams, ["shard"], job.open, _REPORTS)
-    for round_number in range(sampler.rounds):
-        replies = tasks.map_groups(reports, ["owner"], partial(job.settle, round_number), _REPLIES)
-        reseat = partial(job.reseat, round_number)
-        reports = tasks.map_cogroups(grams, replies, "shard", reseat, _REPORTS)
-    replies = tasks.map_groups(reports, ["owner"], partial(job.settle, sampler.rounds), _REPLIES)
-    parts = tasks.map_cogroups(grams, replies, "shard", job.score, _PARTS)
-
-    return tasks.map_groups(parts, ["owner"], _add_parts, _SCORES).select(
+    routes = Route.to(shards, _shrink_grams, _expand_grams), Route.to(shards)
+    job = _Job(sampler, shards, *routes, spark.sparkContext.broadcast(frequent))
+
+    # The steps form one plan, in which Spark shuffles the n-grams once and reads them each time.
+    dealt = tasks.map_blocks(rows, job.deal, parcels.SCHEMA, tasks.LARGE_BLOCK_BYTES)
+    grams = job.gram_route.deliver(dealt)
+    sent = tasks.map_groups(grams, ["shard"], job.open, parcels.SCHEMA)
+    for cycle in range(sampler.cycles + 1):
+        step = partial(job.reseat, cycle) if cycle < sampler.cycles else job.score
+        sent = tasks.map_cogroups(grams, _replies(job, cycle, sent), "shard", step, parcels.SCHEMA)
+
+    return tasks.map_groups(job.route.deliver(sent), ["shard"], _add_parts, _SCORES).select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
         "n_tokens",
         (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
@@ -101,6 +89,28 @@ def score_with_language_model(
     )
 
 
+def _replies(job: "_Job", cycle: int, reports: DataFrame) -> DataFrame:
+    """The owners' answers to some reports, each beside the `totals` of the whole root."""
+    reports = job.route.deliver(reports)
+    parts = tasks.map_groups(reports, ["shard"], partial(job.total, cycle), "place int, part long")
+    sums = parts.groupBy("place").agg(F.sum("part").alias("total"))
+    totals = sums.agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"]).scalar()
+    replies = tasks.map_groups(reports, ["shard"], partial(job.answer, cycle), parcels.SCHEMA)
+    return job.route.deliver(replies).withColumn("totals", totals)
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A shard's restaurants. The last three have an entry for each of its n-grams."""
+
+    number: int
+    restaurants: Restaurants
+    doc_ids: np.ndarray
+    docs: np.ndarray
+    trained: np.ndarray
+    scored: np.ndarray
+
+
 @dataclass(frozen=True)
 class _News:
     """What a shard learns from the owners. The last three have an entry for each sample."""
@@ -119,133 +129,132 @@ class _Job:
 
     sampler: Sampler
     shards: int
+    gram_route: Route
+    route: Route
     frequent: Broadcast
 
     def deal(self, block: pa.RecordBatch) -> Iterator[Columns]:
-        """Make one parcel of a block's n-grams for each shard."""
+        """Send each of a block's n-grams toward its shard."""
         grams, docs = _grams(block["text"], len(self.sampler.priors))
         doc_ids, counts_of = block["doc_id"].to_numpy(), self.frequent.value.counts_of
         trained = block["learn"].to_numpy(zero_copy_only=False)[docs].astype(np.int32)
         pairs, split = extended(grams[1], grams[0]), counts_of(grams[1]) > 0
-        route = np.where(split, np.where(counts_of(grams[0]) > 0, pairs, grams[0]), grams[1])
+        home = np.where(split, np.where(counts_of(grams[0]) > 0, pairs, grams[0]), grams[1])
 
         spread = np.flatnonzero(split & (counts_of(pairs) > 0))
-        arriving = np.vstack([grams[:, spread], route[spread]])[:, trained[spread] > 0]
+        arriving = np.vstack([grams[:, spread], home[spread]])[:, trained[spread] > 0]
         seated, customers = np.unique(arriving, axis=1, return_counts=True)
-        route[spread] = scrambled(pairs[spread] + doc_ids[docs[spread]].view(np.uint64))
+        home[spread] = scrambled(pairs[spread] + doc_ids[docs[spread]].view(np.uint64))
         trained[spread] = 0
 
-        scored = np.arange(len(docs) + len(customers)) < len(docs)
-        grams, route = np.hstack([grams, seated[:-1]]), np.append(route, seated[-1])
-        docs, trained = np.append(docs, np.zeros_like(customers)), np.append(trained, customers)
-        yield [
-            _parcel(shard, grams[:, rows], doc_ids, docs[rows], trained[rows], scored[rows])
-            for shard, rows in arrays.groups(shard_of(route, self.shards))
-        ]
-
-    def open(self, parcels: pa.Table) -> Columns:
-        """Report the common counts of the seating that the chain starts from."""
-        restaurants, trained = self._restaurants(parcels)
-        return self._reports(parcels, restaurants, trained, [restaurants.first_seating()])
-
-    def settle(self, round_number: int, reports: pa.Table) -> Columns:
-        """Sum an owner's common counts, seat the root's customers, and answer every shard."""
-        owner, asked = reports["owner"][0].as_py(), unpack_all(reports["keys"])
-        keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-        height = 1 + 2 * (self.sampler.samples if round_number else 1)
-        reported = np.hstack([part.reshape(height, -1) for part in unpack_all(reports["counts"])])
-        counts = arrays.sums(places, reported, len(keys))
-        words = np.flatnonzero(counts[0])
-        random = np.random.default_rng([self.sampler.seed, round_number, owner, 0])
-        for customers, tables in zip(counts[1::2], counts[2::2]):
-            tables[words] = self._seat_root(customers[words], random)
-        totals = [len(words), *counts[:, words].sum(axis=1).tolist()]
-        answers = np.split(places, arrays.offsets([len(part) for part in asked])[1:-1])
-        return {
-            "shard": reports["shard"].combine_chunks(),
-            "owner": [owner] * len(asked),
-            "counts": [pack(counts[:, chosen]) for chosen in answers],
-            "totals": [totals] * len(asked),
-            "seatings": reports["seatings"].combine_chunks(),
+        records = {
+            "grams": np.hstack([grams, seated[:-1]]),
+            "doc_id": doc_ids[np.append(docs, np.zeros_like(customers))],
+            "trained": np.append(trained, customers),
+            "scored": np.arange(len(docs) + len(customers)) < len(docs),
         }
+        yield self.gram_route.parcels(shard_of(np.append(home, seated[-1]), self.shards), records)
 
-    def reseat(self, round_number: int, parcels: pa.Table, replies: pa.Table) -> Columns:
-        """Run a round of Gibbs sweeps over a shard, and report the seatings that it keeps."""
-        restaurants, trained = self._restaurants(parcels)
-        news, sampler = self._news(restaurants, replies), self.sampler
-        random = np.random.default_rng([sampler.seed, round_number, parcels["shard"][0].as_py(), 1])
+    def open(self, dealt: pa.Table) -> Columns:
+        """Report the common counts of the seating that the chain starts from."""
+        shard = self._shard(dealt)
+        return self._reports(shard, [shard.restaurants.first_seating()])
+
+    def total(self, cycle: int, reports: pa.Table) -> Columns:
+        """An owner's number of known words, and the sum of each row of their counts."""
+        if not (reported := parcels.opened(reports)):
+            return []
+        counts, _ = self._settled(cycle, reports["shard"][0].as_py(), parcels.joined(reported))
+        parts = np.append(np.count_nonzero(counts[0]), counts[:, counts[0] > 0].sum(axis=1))
+        return {"place": np.arange(len(parts)), "part": parts}
+
+    def answer(self, cycle: int, reports: pa.Table) -> Columns:
+        """Tell every shard the sums of the counts that it reported to an owner."""
+        if not (reported := parcels.opened(reports)):
+            return parcels.memos(reports)
+        reported = parcels.joined(reported)
+        counts, columns = self._settled(cycle, reports["shard"][0].as_py(), reported)
+        answers = {"place": reported["place"], "counts": counts[:, columns]}
+        return self.route.parcels(reported["sender"], answers) + parcels.memos(reports)
+
+    def reseat(self, cycle: int, dealt: pa.Table, replies: pa.Table) -> Columns:
+        """Run a cycle of Gibbs sweeps over a shard, and report the seatings that it keeps."""
+        shard, sampler = self._shard(dealt), self.sampler
+        news = self._news(shard.restaurants, replies)
+        random = np.random.default_rng([sampler.seed, cycle, shard.number, 1])
         given = (news.elsewhere[-1], news.root[-1], sampler.priors, random)
         kept = deque(news.seatings, maxlen=sampler.samples)
         for _ in range(sampler.burn_in + sampler.samples):
-            kept.append(restaurants.sweep(kept[-1], *given))
-        return self._reports(parcels, restaurants, trained, list(kept))
+            kept.append(shard.restaurants.sweep(kept[-1], *given))
+        return self._reports(shard, list(kept))
 
-    def score(self, parcels: pa.Table, replies: pa.Table) -> Columns:
+    def score(self, dealt: pa.Table, replies: pa.Table) -> Columns:
         """Score a shard's tokens by their mean probability, and sum the scores per document."""
-        restaurants, _ = self._restaurants(parcels)
+        shard = self._shard(dealt)
+        restaurants, doc_ids = shard.restaurants, shard.doc_ids
         news = self._news(restaurants, replies)
         predicted = sum(
-            restaurants.probabilities(*sample, self.sampler.priors)[0][-1] / len(news.seatings)
+            restaurants.probabilities(*sample, self.sampler.priors) / len(news.seatings)
             for sample in zip(news.seatings, news.elsewhere, news.root)
         )
         add_one = (news.word_counts + 1) / (news.train_tokens + news.vocabulary + 1)
-        listed = unpack_all(parcels["doc_ids"])
-        doc_ids, places = np.unique(np.concatenate(listed), return_inverse=True)
-        docs = places[arrays.rebased(unpack_all(parcels["docs"]), listed)]
-        scored = np.concatenate(unpack_all(parcels["scored"]))
 
         def per_document(values: np.ndarray | int) -> np.ndarray:
-            return arrays.sums(docs, scored * values, len(doc_ids))
+            return arrays.sums(shard.docs, shard.scored * values, len(doc_ids))
 
-        sums = {
+        parts = {
+            "doc_id": doc_ids,
+            "train_tokens": np.full(len(doc_ids), news.train_tokens),
             "n_tokens": per_document(1),
             "n_unknown": per_document((news.word_counts == 0)[restaurants.root_dish]),
             "base_score": per_document(np.log10(add_one)[restaurants.root_dish]),
             "score": per_document(np.log10(predicted)[restaurants.longest_dish]).astype(np.float32),
         }
-        sender = {"shard": parcels["shard"][0].as_py(), "train_tokens": news.train_tokens}
-        return [
-            {"owner": owner, "doc_id": pack(doc_ids[rows], rising=True), **sender}
-            | {name: pack(values[rows]) for name, values in sums.items()}
-            for owner, rows in arrays.groups(shard_of(scrambled(doc_ids), self.shards))
-        ]
-
-    def _restaurants(self, parcels: pa.Table) -> tuple[Restaurants, np.ndarray]:
-        listed = unpack_all(parcels["words"])
-        words, places = np.unique(np.concatenate(listed), return_inverse=True)
-        columns = (pc.list_element(parcels["grams"], k) for k in range(len(self.sampler.priors)))
-        grams = np.stack([places[arrays.rebased(unpack_all(part), listed)] for part in columns])
-        trained = np.concatenate(unpack_all(parcels["trained"]))
-        return Restaurants(words, grams, trained, self.frequent.value), trained
-
-    def _reports(
-        self,
-        parcels: pa.Table,
-        restaurants: Restaurants,
-        trained: np.ndarray,
-        seatings: list[Seating],
-    ) -> Columns:
-        """A row for every owner. One of them also carries the seatings, to be handed back."""
-        shard, keys = parcels["shard"][0].as_py(), restaurants.common_keys
-        word_counts = arrays.sums(restaurants.root_dish, trained, len(keys))
-        counts = np.vstack([word_counts, *map(restaurants.common_counts, seatings)])
-        owned = dict(arrays.groups(shard_of(keys, self.shards)))
-        reports = []
-        for owner in range(self.shards):
-            rows = owned.get(owner, [])
-            packed = {"keys": pack(keys[rows], rising=True), "counts": pack(counts[:, rows])}
-            reports.append({"owner": owner, "shard": shard, **packed})
-        reports[shard]["seatings"] = [list(map(pack, seating)) for seating in seatings]
-        return reports
+        return self.route.parcels(shard_of(scrambled(doc_ids), self.shards), parts)
+
+    def _shard(self, dealt: pa.Table) -> _Shard:
+        got = parcels.joined(parcels.opened(dealt), token="words", context="words", docs="doc_ids")
+        words, word_places = np.unique(got["words"], return_inverse=True)
+        grams = word_places[np.vstack([got.pop("token"), got.pop("context")])]
+        restaurants = Restaurants(words, grams, got["trained"], self.frequent.value)
+        doc_ids, doc_places = np.unique(got["doc_ids"], return_inverse=True)
+        tokens = doc_places[got["docs"]], got["trained"], got["scored"]
+        return _Shard(dealt["shard"][0].as_py(), restaurants, doc_ids, *tokens)
+
+    def _reports(self, shard: _Shard, seatings: list[Seating]) -> Columns:
+        """The common counts for their owners, and a memo of the seatings for the shard itself."""
+        restaurants, keys = shard.restaurants, shard.restaurants.common_keys
+        word_counts = arrays.sums(restaurants.root_dish, shard.trained, len(keys))
+        reports = {
+            "key": keys,
+            "counts": np.vstack([word_counts, *map(restaurants.common_counts, seatings)]),
+            "sender": np.full(len(keys), shard.number),
+            "place": np.arange(len(keys)),
+        }
+        levels = {str(depth): np.stack(tables) for depth, tables in enumerate(zip(*seatings))}
+        to_owners = self.route.parcels(shard_of(keys, self.shards), reports)
+        return [*to_owners, parcels.memo(shard.number, levels)]
+
+    def _settled(self, cycle: int, owner: int, reported: Records) -> tuple[np.ndarray, np.ndarray]:
+        """A column of sums per key, with the root's customers seated, and each report's column.
+
+        The first row counts a word's tokens. Customers and tables follow for each sample.
+        """
+        keys, columns = np.unique(reported["key"], return_inverse=True)
+        counts = arrays.sums(columns, reported["counts"], len(keys))
+        words = np.flatnonzero(counts[0])
+        random = np.random.default_rng([self.sampler.seed, cycle, owner, 0])
+        for customers, tables in zip(counts[1::2], counts[2::2]):
+            tables[words] = self._seat_root(customers[words], random)
+        return counts, columns
 
     def _news(self, restaurants: Restaurants, replies: pa.Table) -> _News:
-        replies = replies.sort_by("owner")
-        seatings = [list(map(unpack, kept)) for kept in replies["seatings"].drop_null()[0].as_py()]
-        vocabulary, *totals = np.sum(replies["totals"].to_pylist(), axis=0).tolist()
-        counts = np.empty((len(totals), len(restaurants.common_keys)), np.int64)
-        as_sent = np.argsort(shard_of(restaurants.common_keys, self.shards), kind="stable")
-        parts = unpack_all(replies["counts"])
-        counts[:, as_sent] = np.hstack([part.reshape(len(totals), -1) for part in parts])
+        [kept] = parcels.memos(replies)
+        seatings = list(map(list, zip(*parcels.contents_of(kept).values())))
+        vocabulary, *totals = kept["totals"]
+        answers = parcels.joined(parcels.opened(replies))
+        counts = np.empty_like(answers["counts"])
+        counts[:, answers["place"]] = answers["counts"]
         words, prior = slice(restaurants.root_size), self.sampler.priors[0]
         elsewhere, root = [], []
         for row, seating in zip(range(1, len(totals), 2), seatings):
@@ -279,35 +288,24 @@ def _contexts_and_pairs(block: pa.RecordBatch) -> np.ndarray:
     return np.append(previous, extended(previous, tokens))
 
 
-def _parcel(
-    shard: int,
-    grams: np.ndarray,
-    doc_ids: np.ndarray,
-    docs: np.ndarray,
-    trained: np.ndarray,
-    scored: np.ndarray,
-) -> dict:
+def _shrink_grams(records: Records) -> Records:
     """Each hash and id is sent once, and the n-grams in an order in which they compress well."""
-    words, grams = np.unique(grams, return_inverse=True)
-    present, docs = np.unique(docs, return_inverse=True)
+    words, grams = np.unique(records.pop("grams"), return_inverse=True)
+    doc_ids, docs = np.unique(records.pop("doc_id"), return_inverse=True)
     order = np.argsort(grams[0] * len(words) + grams[1])
-    return {
-        "shard": shard,
-        "words": pack(words, rising=True),
-        "grams": [pack(row[order], rising=back == 0) for back, row in enumerate(grams)],
-        "doc_ids": pack(doc_ids[present], rising=True),
-        "docs": pack(docs[order]),
-        "trained": pack(trained[order]),
-        "scored": pack(scored[order]),
-    }
-
-
-def _add_parts(parts: pa.Table) -> Columns:
-    parts = parts.sort_by("shard")
-    doc_ids, docs = np.unique(np.concatenate(unpack_all(parts["doc_id"])), return_inverse=True)
-    sums = {
-        name: arrays.sums(docs, np.concatenate(unpack_all(parts[name])), len(doc_ids))
-        for name in ("n_tokens", "n_unknown", "base_score", "score")
-    }
-    train_tokens = pa.repeat(parts["train_tokens"][0], len(doc_ids))
-    return {"doc_id": doc_ids, "train_tokens": train_tokens, **sums}
+    columns = records | {"token": grams[0], "context": grams[1:], "docs": docs}
+    ordered = {name: values.take(order, axis=-1) for name, values in columns.items()}
+    return {"words": words, "doc_ids": doc_ids, **ordered}
+
+
+def _expand_grams(shrunk: Records) -> Records:
+    grams = shrunk.pop("words")[np.vstack([shrunk.pop("token"), shrunk.pop("context")])]
+    doc_ids = shrunk.pop("doc_ids")[shrunk.pop("docs")]
+    return shrunk | {"grams": grams, "doc_id": doc_ids}
+
+
+def _add_parts(rows: pa.Table) -> Columns:
+    parts = parcels.joined(parcels.opened(rows))
+    doc_ids, docs = np.unique(parts.pop("doc_id"), return_inverse=True)
+    known = {"doc_id": doc_ids, "train_tokens": parts.pop("train_tokens")[: len(doc_ids)]}
+    return known | {name: arrays.sums(docs, values, len(doc_ids)) for name, values in parts.items()}

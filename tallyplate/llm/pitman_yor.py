@@ -38,19 +38,19 @@ class Prior(NamedTuple):
 class Sampler:
     """The model's priors, from the empty context to the longest, and the length of its chain.
 
-    The number of priors is the n-gram order. Each of the `rounds` makes `burn_in` Gibbs sweeps
-    and then keeps the seatings of `samples` more. Those of the last round are averaged over.
+    The number of priors is the n-gram order. Each of the `cycles` makes `burn_in` Gibbs sweeps
+    and then keeps the seatings of `samples` more. Those of the last cycle are averaged over.
     """
 
     priors: tuple[Prior, ...] = (Prior(0.7, 100.0), Prior(0.85, 20.0))
-    rounds: int = 1
+    cycles: int = 1
     burn_in: int = 4
     samples: int = 3
     seed: int = 0
 
     def __post_init__(self):
-        if len(self.priors) < 2 or self.rounds < 1 or self.samples < 1:
-            raise ValueError("a sampler needs two priors, a round and a sample at least")
+        if len(self.priors) < 2 or self.cycles < 1 or self.samples < 1:
+            raise ValueError("a sampler needs two priors, a cycle and a sample at least")
         if not all(0 < discount < 1 and strength > 0 for discount, strength in self.priors):
             raise ValueError("discounts must lie between 0 and 1, and strengths above 0")
 

@@ -27,6 +27,11 @@ class _Level(NamedTuple):
     common_dishes: np.ndarray
 
 
+class _Counts(NamedTuple):
+    dishes: np.ndarray
+    restaurants: np.ndarray
+
+
 class Restaurants:
     """All restaurants and dishes of some n-grams.
 
@@ -76,21 +81,12 @@ class Restaurants:
 
     def probabilities(
         self, seating: Seating, elsewhere: np.ndarray, root: np.ndarray, priors: tuple[Prior, ...]
-    ) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The probability of every dish from the root on, and the tables of every restaurant.
+    ) -> np.ndarray:
+        """The probability of every dish of the longest contexts, given those of the root's.
 
         `elsewhere` is the other shards' part of the common counts.
         """
-        others = np.split(elsewhere, self._sections, axis=1)
-        predicted, tables = [root], []
-        for depth, (dishes, restaurants) in enumerate(self._own_counts(seating), 1):
-            level = self._levels[depth - 1]
-            restaurants[:, level.common_restaurants] += others[2 * depth - 1]
-            dishes[:, level.common_dishes] += others[2 * depth]
-            hosts, parents = restaurants[:, level.restaurant], predicted[-1][level.parent]
-            predicted.append(priors[depth].predict(dishes, hosts, parents))
-            tables.append(restaurants[1])
-        return predicted, tables
+        return self._predictions(self._all_counts(seating, elsewhere), root, priors)[-1]
 
     def sweep(
         self,
@@ -101,17 +97,35 @@ class Restaurants:
         random: np.random.Generator,
     ) -> Seating:
         """One Gibbs sweep: reseat each level given its parents' predictions, the longest first."""
-        predicted, tables = self.probabilities(seating, elsewhere, root, priors)
+        counts = self._all_counts(seating, elsewhere)
+        predicted = self._predictions(counts[:-1], root, priors)
         reseated, customers = [], self._arrivals
         for depth, level in reversed(list(enumerate(self._levels))):
-            prior = priors[depth + 1]
-            weights = prior.new_table_weights(tables[depth], random)[level.restaurant]
+            prior, (_, tables) = priors[depth + 1], counts[depth].restaurants
+            weights = prior.new_table_weights(tables, random)[level.restaurant]
             weights *= predicted[depth][level.parent]
             reseated.insert(0, draw_tables(customers, weights, prior.discount, random))
             customers = arrays.sums(level.parent, reseated[0], 0)
         return reseated
 
-    def _own_counts(self, seating: Seating) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _predictions(
+        self, counts: list[_Counts], root: np.ndarray, priors: tuple[Prior, ...]
+    ) -> list[np.ndarray]:
+        predicted = [root]
+        for level, prior, (dishes, restaurants) in zip(self._levels, priors[1:], counts):
+            hosts = restaurants.take(level.restaurant, axis=1)
+            predicted.append(prior.predict(dishes, hosts, predicted[-1][level.parent]))
+        return predicted
+
+    def _all_counts(self, seating: Seating, elsewhere: np.ndarray) -> list[_Counts]:
+        others = iter(np.split(elsewhere, self._sections, axis=1)[1:])
+        counts = self._own_counts(seating)
+        for level, (dishes, restaurants) in zip(self._levels, counts):
+            restaurants[:, level.common_restaurants] += next(others)
+            dishes[:, level.common_dishes] += next(others)
+        return counts
+
+    def _own_counts(self, seating: Seating) -> list[_Counts]:
         """For each level, the counts of its dishes and of its restaurants within this shard."""
         counts = []
         for depth, level in enumerate(self._levels, 1):
@@ -120,7 +134,8 @@ class Restaurants:
             else:
                 customers = self._arrivals
             dishes = np.stack([customers, seating[depth - 1]])
-            counts.append((dishes, arrays.sums(level.restaurant, dishes, level.restaurant_count)))
+            restaurants = arrays.sums(level.restaurant, dishes, level.restaurant_count)
+            counts.append(_Counts(dishes, restaurants))
         return counts
 
 

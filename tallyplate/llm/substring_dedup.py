@@ -11,6 +11,7 @@ subtrees, whose different windows are then compared once more, by a 128-bit dige
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyplate.llm import arrays, tasks
-from tallyplate.llm.arrays import pack, unpack_all
+from tallyplate.llm import arrays, parcels, tasks
 from tallyplate.llm.hashing import scrambled, shard_of
+from tallyplate.llm.parcels import Records, Route
 from tallyplate.llm.suffix_trees import Anchors, equal_windows, find_anchors
-from tallyplate.llm.tasks import Columns
+from tallyplate.llm.tasks import LARGE_BLOCK_BYTES, Columns
 from tallyplate.llm.words import Words, is_word_byte
 from tallyplate.session import configured
 from tallyplate.sources import materialize
@@ -35,10 +36,8 @@ _LONGEST_PREFIX = 8
 _FREQUENT_SHARE = 1 / 8
 
 _DOCUMENT = ["id", "text_hash"]
-_LEAVES = (
-    "subtree int, words binary, before binary, after binary, crowded binary, "
-    "leaf binary, id binary, text_hash binary, position binary"
-)
+_OCCURRENCE = [*_DOCUMENT, "position"]
+_LEAF = ["before", "after", "crowded"]
 _FINDS = "id bigint, text_hash bigint, start bigint, end bigint, digest binary"
 _CUT = (
     "text string, n_words bigint, n_removed bigint, "
@@ -83,12 +82,13 @@ def _repeated_spans(texts: DataFrame, window: int, subtree_leaves: int) -> DataF
     frequent = tasks.frequent_keys(texts.select("text"), prefixes, threshold)
     subtrees = max(math.ceil(frequent.total / depth / subtree_leaves), 1)
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
-    job = _Job(window, depth, subtrees, threshold, shared)
+    route = Route.to(subtrees, _share_leaves, _unshare_leaves)
+    job = _Job(window, depth, subtrees, route, threshold, shared)
 
-    leaves = tasks.map_blocks(texts, job.deal, _LEAVES, tasks.LARGE_BLOCK_BYTES)
+    leaves = route.deliver(tasks.map_blocks(texts, job.deal, parcels.SCHEMA, LARGE_BLOCK_BYTES))
     # The leaves take more room than the corpus. Left to itself, Spark frees them only by chance.
     with configured(texts.sparkSession, {_FREE_SHUFFLES_SETTING: "true"}):
-        finds = materialize(tasks.map_groups(leaves, ["subtree"], job.search, _FINDS), "repeats")
+        finds = materialize(tasks.map_groups(leaves, ["shard"], job.search, _FINDS), "repeats")
     across = (
         finds.where(F.isnotnull("digest"))
         .withColumn("subtrees", F.count("*").over(Window.partitionBy("digest")))
@@ -102,42 +102,38 @@ class _Job:
     window: int
     depth: int
     subtrees: int
+    route: Route
     threshold: int
     frequent: Broadcast
 
     def deal(self, block: pa.RecordBatch) -> Iterator[Columns]:
-        """One parcel per subtree, in which equal suffixes share a leaf and their words."""
+        """Send each of a block's suffixes toward its subtree, with the words of its windows."""
         words = Words.split(block["text"])
         anchors = find_anchors(words, self.window, self.depth)
         texts = np.searchsorted(words.bounds, anchors.positions, side="right") - 1
-        occurrences = {name: block[name].to_numpy()[texts] for name in _DOCUMENT}
-        occurrences["position"] = anchors.positions - words.bounds[texts]
-        subtrees, crowded = self._route(anchors, occurrences["id"] ^ occurrences["text_hash"])
-        starts = words.edges[anchors.positions - anchors.before]
-        ends = words.edges[anchors.positions + anchors.after]
-        spelling, parcels = words.data.tobytes(), []
-        for subtree, rows in arrays.groups(subtrees):
-            known: dict[bytes, int] = {}
-            ranges = zip(starts[rows].tolist(), ends[rows].tolist())
-            leaves = np.array([known.setdefault(spelling[a:b], len(known)) for a, b in ranges])
-            first = rows[np.unique(leaves, return_index=True)[1]]
-            contents = {name: values[rows] for name, values in occurrences.items()} | {
-                "leaf": leaves,
-                "words": np.frombuffer(b"".join(known), np.uint8),
-                "before": anchors.before[first],
-                "after": anchors.after[first],
-                "crowded": crowded[first],
-            }
-            parcels.append({"subtree": subtree} | {name: pack(v) for name, v in contents.items()})
-        yield parcels
-
-    def search(self, parcels: pa.Table) -> Columns:
+        ids, text_hashes = (block[name].to_numpy()[texts] for name in _DOCUMENT)
+        subtrees, crowded = self._assign(anchors, ids ^ text_hashes)
+        starts = words.edges[anchors.positions - anchors.before].tolist()
+        ends = words.edges[anchors.positions + anchors.after].tolist()
+        # Equal spellings share one object, since a text that stutters has one for every word.
+        spelled, shared = words.data.tobytes(), {}
+        spellings = (shared.setdefault(own := spelled[a:b], own) for a, b in zip(starts, ends))
+        suffixes = {
+            "id": ids,
+            "text_hash": text_hashes,
+            "position": anchors.positions - words.bounds[texts],
+            "words": np.fromiter(spellings, object),
+            "before": anchors.before,
+            "after": anchors.after,
+            "crowded": crowded,
+        }
+        yield self.route.parcels(subtrees, suffixes)
+
+    def search(self, dealt: pa.Table) -> Columns:
         """The repeats in a subtree, and a digest of each different window of a crowded prefix."""
-        data, before, after, crowded, ids, text_hashes, positions = (
-            np.concatenate(unpack_all(parcels[name]))
-            for name in ("words", "before", "after", "crowded", *_DOCUMENT, "position")
-        )
-        leaves = arrays.rebased(unpack_all(parcels["leaf"]), unpack_all(parcels["before"]))
+        got = parcels.joined(parcels.opened(dealt), leaf="before")
+        data, before, after, crowded = (got[name] for name in ("words", *_LEAF))
+        leaves, ids, text_hashes, positions = (got[name] for name in ("leaf", *_OCCURRENCE))
         _, example, copies = np.unique(leaves, return_index=True, return_counts=True)
         words = Words.of_spaced(data, arrays.offsets(before + after))
         anchors, wanted = words.bounds[:-1] + before, crowded | (copies > 1)
@@ -175,7 +171,7 @@ class _Job:
             "digest": [None] * len(starts) + digests,
         }
 
-    def _route(self, anchors: Anchors, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _assign(self, anchors: Anchors, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The subtree of each suffix, and whether its prefix is crowded."""
         prefix, counts = anchors.prefixes[0], np.ones(len(documents), np.int64)
         for longer in anchors.prefixes:
@@ -185,6 +181,23 @@ class _Job:
         return shard_of(scrambled(prefix + salt), self.subtrees), counts > 0
 
 
+def _share_leaves(suffixes: Records) -> Records:
+    """Make equal suffixes the occurrences of one leaf, and put the leaves' words end to end."""
+    known: dict[bytes, int] = {}
+    leaves = np.array([known.setdefault(spelling, len(known)) for spelling in suffixes["words"]])
+    first = np.unique(leaves, return_index=True)[1]
+    shared = {"leaf": leaves, "words": np.frombuffer(b"".join(known), np.uint8)}
+    return suffixes | shared | {name: suffixes[name][first] for name in _LEAF}
+
+
+def _unshare_leaves(shared: Records) -> Records:
+    words = Words.of_spaced(shared["words"], arrays.offsets(shared["before"] + shared["after"]))
+    spellings = (words.data[a:b].tobytes() for a, b in pairwise(words.edges[words.bounds].tolist()))
+    leaves = {name: shared[name] for name in _LEAF} | {"words": np.fromiter(spellings, object)}
+    leaf = shared.pop("leaf")
+    return shared | {name: values[leaf] for name, values in leaves.items()}
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
     starts, ends = (bounds.to_numpy() for bounds in spans.flatten().flatten())
     owners = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0))

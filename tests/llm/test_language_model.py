@@ -9,13 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyplate.llm import queries
+from tallyplate.llm import parcels, queries
 from tallyplate.llm.language_model import score_with_language_model
 from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables
 from tallyplate.llm.restaurants import Restaurants
 from tallyplate.llm.tasks import FrequentKeys
 from tests.llm import brute_force, samples
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def seatings(customers, discount, new_table_weight):
@@ -76,35 +76,51 @@ def test_probabilities_sum_to_one_however_the_model_is_split(spark, order, shard
     draw = random.Random(0)
     training = [" ".join("a" * draw.choice([0, 1, 1, 2, 2, 3])) for _ in range(300)]
     documents = samples.documents(spark, [" ".join("a" * size) for size in range(25)] + training)
-    sampler = Sampler((Prior(1e-9, 1e-9), *[Prior(0.6, 30.0)] * (order - 1)), rounds=order - 1)
+    sampler = Sampler((Prior(1e-9, 1e-9), *[Prior(0.6, 30.0)] * (order - 1)), cycles=order - 1)
     scores = score_with_language_model(documents, F.col("doc_id") >= 25, sampler, shard_tokens)
     chances = 10 ** scores.orderBy("doc_id").toPandas().score[:25]
     assert chances.sum() == pytest.approx(1, abs=1e-5)
     assert chances[0] == pytest.approx(training.count("") / 300, abs=0.05)
 
 
-def test_counts_stay_exact_when_frequent_contexts_and_pairs_are_split(spark):
+def test_counts_stay_exact_when_frequent_contexts_and_pairs_are_split(spark, monkeypatch):
     draw = random.Random(0)
     texts = [f"Hot pair {samples.prose(draw, 4, 'abc', 2)} hot PAIR" for _ in range(300)]
     documents, learn = samples.documents(spark, texts), F.col("doc_id") % 4 > 0
-    whole, split = (
-        sorted(rows_of(score_with_language_model(documents, learn, Sampler(samples=60), size)))
-        for size in (10**6, 200)
-    )
+
+    def scores(size):
+        scored = score_with_language_model(documents, learn, Sampler(samples=60), size)
+        return sorted(rows_of(scored))
+
+    whole, split = scores(10**6), scores(200)
     assert_same_rows([row[:5] for row in split], plain_counts([*enumerate(texts)], lambda n: n % 4))
     assert np.allclose([row[5] for row in split], [row[5] for row in whole], rtol=0.05)
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    assert_same_rows(scores(200), split)
 
 
 def test_held_out_documents_are_likelier_than_by_word_frequencies(spark, medium_dir):
-    result = queries.language_model_scores(spark, medium_dir)
-    scores = result.toPandas()
+    scores = queries.language_model_scores(spark, medium_dir).toPandas()
     rows = brute_force.stored_documents(medium_dir)
     expected = plain_counts(rows, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 7 != 2)
     counted = scores[["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]]
     assert_same_rows(counted.itertuples(index=False), expected)
     assert (scores.score > scores.base_score)[scores.held_out].mean() >= 0.9
     assert np.allclose(scores.perplexity, 10 ** (-scores.score / scores.n_tokens))
-    assert plan_of(result).count(") ReusedExchange") == 2
+
+
+def test_the_texts_are_read_once_to_count_and_once_to_deal(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    documents = samples.documents(spark, ["a b"] * 10).select("doc_id", "text")
+    watched = documents.mapInArrow(counting, documents.schema)
+    assert len(rows_of(score_with_language_model(watched, F.lit(True)))) == 10
+    assert read.value == 2 * 10
 
 
 @pytest.mark.parametrize("learns", [True, None])

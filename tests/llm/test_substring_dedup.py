@@ -1,12 +1,12 @@
 """Suffix-tree search against counting every window."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from tallyplate.llm import cross_checks, queries, tasks
-from tallyplate.llm.arrays import unpack
+from tallyplate.llm import cross_checks, parcels, queries, tasks
 from tallyplate.llm.substring_dedup import remove_repeats
 from tallyplate.llm.suffix_trees import Tree
 from tests.llm import brute_force, samples
@@ -39,7 +39,8 @@ def test_texts_of_few_words_in_many_small_subtrees(spark, window, letters):
     assert_matches_brute_force(samples.documents(spark, texts), window, subtree_leaves=60)
 
 
-def test_overlapping_quotations_around_the_length_of_a_window(spark):
+def test_overlapping_quotations_around_the_length_of_a_window(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
     draw = random.Random(0)
     source, texts = samples.prose(draw, 1500).split(), []
     for _ in range(150):
@@ -50,12 +51,12 @@ def test_overlapping_quotations_around_the_length_of_a_window(spark):
 
 
 def test_a_passage_in_most_documents_is_spread_over_subtrees(spark, monkeypatch):
-    draw, map_groups, loads = random.Random(1), tasks.map_groups, {}
+    draw, map_groups, loads = random.Random(1), tasks.map_groups, Counter()
 
-    def measured(parcels, *step):
-        for subtree, leaves in rows_of(parcels.select("subtree", "leaf")):
-            loads[subtree] = loads.get(subtree, 0) + len(unpack(leaves))
-        return map_groups(parcels, *step)
+    def measured(dealt, *step):
+        for row in dealt.toArrow().to_pylist():
+            loads[row["shard"]] += len(parcels.contents_of(row)["leaf"])
+        return map_groups(dealt, *step)
 
     monkeypatch.setattr(tasks, "map_groups", measured)
     passage, endings = samples.prose(draw, 34), samples.prose(draw, 600).split()

@@ -1,10 +1,8 @@
 """Ordinal regression of severity. The abusive words of these tests are made up."""
 
 import random
-from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -46,13 +44,14 @@ def test_the_end_of_a_long_text_counts(model):
 
 def test_flags_are_spread_over_grades_and_found_in_held_out_documents(spark, medium_dir):
     documents = queries.read_corpus_table(spark, medium_dir, "documents")
-    flags = queries.read_corpus_table(spark, medium_dir, "labels").selectExpr("doc_id", "toxic label")
+    labels = queries.read_corpus_table(spark, medium_dir, "labels")
+    flags = labels.selectExpr("doc_id", "toxic AS label")
     model = train_severity_model(documents, flags.where(~queries.held_out()), split_flags_into=3)
     scored = score_toxicity(documents.where(queries.held_out()), model).select("doc_id", "toxic")
-    judged = scored.toPandas().merge(pd.read_parquet(Path(medium_dir, "labels.parquet")), on="doc_id")
+    judged = scored.join(flags, "doc_id").toPandas()
     assert model.grades.tolist() == [0, 1, 2, 3]
-    assert judged.toxic_x[judged.toxic_y == 1].mean() >= 0.7
-    assert judged.toxic_x[judged.toxic_y == 0].mean() <= 0.03
+    assert judged.toxic[judged.label == 1].mean() >= 0.7
+    assert judged.toxic[judged.label == 0].mean() <= 0.03
 
 
 def test_odd_rows_are_scored_as_clean_and_kept_whole(spark, model):
