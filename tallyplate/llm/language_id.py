@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.llm import arrays
 from tallyplate.llm.hashing import scrambled, xxh64
+from tallyplate.llm.learning import top_rows
 from tallyplate.llm.tasks import LARGE_BLOCK_BYTES, Columns, map_blocks, per_document
 from tallyplate.llm.words import SPACE, Words
 from tallyplate.operators import join_catalogue
@@ -85,7 +86,7 @@ def train_profiles(
     sizes = sorted(totals.collect(), key=lambda row: (-row.totals[_WHOLE_WORD], row.lang))
     languages = [row.lang for row in sizes]
     frequency = F.col("hits") / F.col("totals")[F.col("length")]
-    kept = (
+    candidates = (
         join_catalogue(counts, totals, "lang")
         .withColumn("frequency", frequency)
         .groupBy("feature")
@@ -93,11 +94,9 @@ def train_profiles(
             F.max("frequency").alias("peak"),
             F.collect_list(F.struct("lang", "length", "frequency")).alias("cells"),
         )
-        .orderBy(F.desc("peak"), "feature")
-        .limit(max_weights // max(len(languages), 1))
-        .select("feature", F.inline("cells"))
-        .toArrow()
     )
+    best = top_rows(candidates, F.col("peak"), "feature", max_weights // max(len(languages), 1))
+    kept = best.select("feature", F.inline("cells")).toArrow()
     features, columns = np.unique(kept["feature"].to_numpy().view(np.uint64), return_inverse=True)
     rows = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
     largest = np.max([row.totals for row in sizes] or [[1]], axis=0)

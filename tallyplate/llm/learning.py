@@ -1,11 +1,14 @@
-"""What the two text classifiers share: drawing labelled examples and descending a gradient."""
+"""What the text classifiers share: bounding what they learn from, and descending a gradient."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyplate.sources import materialize
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_rows` documents, drawn evenly and repeatably.
@@ -13,19 +16,31 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     Null ids and labels are left out. An id that comes twice counts once, with its highest label
     and its last text in sort order. Only the drawn labels move, so the documents stay in place.
     """
-    drawn = (
+    labelled = (
         labels.select("doc_id", F.col("label").cast("int"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    drawn = top_rows(labelled, 1 / (F.xxhash64("doc_id") + 2.0**63 + 1), "doc_id", max_rows)
     examples = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def top_rows(rows: DataFrame, weight: Column, tie_breaker: str, count: int) -> DataFrame:
+    """So many rows with the highest positive weight.
+
+    A plain top-k would send that many rows from every partition to one task. Counting the rows in
+    bands of weight first shows which of them need not be sent at all.
+    """
+    rows, band = materialize(rows, "candidates"), F.floor(4 * F.log2(weight))
+    sizes = sorted(rows.groupBy(band).count().collect(), reverse=True)
+    reached = zip(sizes, accumulate(size for _, size in sizes))
+    needed = next((band >= lowest for (lowest, _), total in reached if total >= count), F.lit(True))
+    return rows.where(needed).orderBy(weight.desc(), tie_breaker).limit(count)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -values))
