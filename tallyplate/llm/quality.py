@@ -67,8 +67,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all texts, and the network from `labels` (`doc_id`, `label`).
 
-    Label 1 marks a good text. The network sees at most `max_rows` labelled documents. Words are
-    hashed into `buckets`, which fixes the model's size. Without examples, every text scores 0.5.
+    Label 1 marks a good text. The network sees at most `max_rows` labelled documents, and none
+    without words. Words are hashed into `buckets`, which fixes the model's size. Without examples,
+    every text that has words scores 0.5.
     """
     vectors = word_vectors(documents, buckets, dimensions)
     shared = documents.sparkSession.sparkContext.broadcast(vectors)
@@ -80,6 +81,7 @@ def train_quality_model(
     examples = (
         per_document(sample, describe, "features array<float>")
         .select(F.xxhash64("doc_id").alias("draw"), "features", "document.label")
+        .where(F.array_max("features") > 0)
         .toArrow()
         .sort_by("draw")
     )
@@ -92,13 +94,13 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Give each whole text a `score`: the probability that it is good.
 
-    A null or empty text pools to zeros, and gets whatever the network makes of those.
+    A null text, or any other without words, scores 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> Columns:
         features = pooled(texts, shared.value.word_vectors)
-        return {"score": shared.value.network.probabilities(features)}
+        return {"score": shared.value.network.probabilities(features) * features.any(axis=1)}
 
     return per_document(documents, score, "score double")
 
@@ -167,10 +169,13 @@ def fit_network(features: np.ndarray, is_good: np.ndarray, hidden_units: int) ->
     )
     if not learnable:
         return network
+    # With few rows, noise makes the network trust only what many of its inputs agree on.
+    blur = network.spread * min(3 * np.sqrt(width / len(rows)), 1)
 
     def gradients() -> list[np.ndarray]:
         batch = random.integers(len(rows), size=_BATCH_ROWS)
-        inputs, hidden, log_odds = network.layers(rows[batch])
+        noise = random.normal(0, blur, (_BATCH_ROWS, width))
+        inputs, hidden, log_odds = network.layers(rows[batch] + noise)
         error = (sigmoid(log_odds) - targets[batch]) / _BATCH_ROWS
         blame = np.outer(error, network.output_weights) * (hidden > 0)
         return [

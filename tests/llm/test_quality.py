@@ -67,8 +67,9 @@ def test_odd_rows_get_a_score_and_are_kept_whole(spark):
     assert_same_rows(rows_of(scored.select("document.*")), rows_of(documents))
 
 
-def test_without_examples_every_text_is_a_toss_up(spark):
+def test_without_examples_every_text_with_words_is_a_toss_up(spark):
     nothing = samples.documents(spark, [])
     model = quality.train_quality_model(nothing, samples.labels(spark, []), buckets=64)
     assert quality.score_quality(nothing, model).isEmpty()
-    assert quality.score_quality(samples.documents(spark, ["a b"]), model).first().score == 0.5
+    scored = quality.score_quality(samples.documents(spark, ["a b", " ", None]), model)
+    assert rows_of(scored.select("score")) == [(0.5,), (0,), (0,)]
