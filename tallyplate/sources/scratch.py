@@ -1,5 +1,6 @@
 """Working storage that outlives any executor, in the folder named by `spark.checkpoint.dir`."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -69,5 +70,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyplate-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="tallyplate-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
