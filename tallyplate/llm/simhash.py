@@ -41,8 +41,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each component: that of the smallest id, or one of them."""
     _, groups = _rows_and_groups(documents, shingle_words, max_distance)
-    leaders = groups.where(F.col("claim") == F.col("leader")).select("claim")
-    rows = documents.select(_claim(), F.struct("*").alias("document"))
+    # As text the key has one type on both sides, so the window and the join share a shuffle.
+    leading = groups.where(F.col("claim") == F.col("leader"))
+    leaders = leading.select(F.col("claim").cast("string"))
+    rows = documents.select(_claim().cast("string").alias("claim"), F.struct("*").alias("document"))
     copy = F.row_number().over(Window.partitionBy("claim").orderBy("claim"))
     once = rows.withColumn("copy", copy).where(F.col("copy") == 1)
     return once.join(leaders, "claim", "left_semi").select("document.*")

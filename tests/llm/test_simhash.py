@@ -1,6 +1,7 @@
 """Fingerprints and the pigeonhole search against comparing every pair."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from tallyplate.llm import hamming_join, queries, simhash
 from tests.llm import brute_force, samples
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def flipped(draw, code, bits, times):
@@ -90,3 +91,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert simhash.group_near_duplicates(samples.documents(spark, [])).isEmpty()
+
+
+def test_the_texts_are_shuffled_only_once(spark, small_dir, large_facts):
+    kept = simhash.drop_near_duplicates(queries.read_corpus_table(spark, small_dir, "documents"))
+    assert len(re.findall(r"\) Exchange\nInput .*document", plan_of(kept))) == 1
