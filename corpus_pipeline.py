@@ -57,9 +57,17 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `n_tokens` and token `ids`; none for a null or empty text."""
-    encoded = bpe.encode(docs, standard_vocabulary())
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """Each `doc_id` with its token `ids`, none for a null or empty text, and their number.
+
+    `decoded_sha256` digests their decoding, by which a reader can tell that it has the same
+    vocabulary.
+    """
+    return bpe.encode(docs, standard_vocabulary(), decode_again=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
