@@ -30,6 +30,7 @@ _PLAIN = "^[!-~¡-ɏ]+ $"
 _GAP = " "
 
 _IDS = pa.list_(pa.int32())
+_BLOCK_BYTES = 4 << 20
 _MAX_REMEMBERED_WORDS = 600_000
 
 
@@ -123,7 +124,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, decode_again: bool = Fa
         return {"ids": ids, "decoded": shared.value.decode(ids) if decode_again else None}
 
     schema = "ids array<int>, decoded string" if decode_again else "ids array<int>"
-    return tasks.per_document(documents, work, schema, tasks.LARGE_BLOCK_BYTES)
+    return tasks.per_document(documents, work, schema, _BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

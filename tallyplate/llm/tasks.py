@@ -1,6 +1,8 @@
 """Running array code in Spark tasks, on blocks of rows whose size bounds a worker's memory."""
 
+import ctypes
 import io
+import platform
 import threading
 import uuid
 import weakref
@@ -35,6 +37,8 @@ _COUNTS_PER_THRESHOLD = 32
 _SUM_SLICES = 64
 _ROWS_PER_BATCH = 128
 
+_GLIBC = ctypes.CDLL(None) if platform.libc_ver()[0] == "glibc" else None
+
 _equipped = weakref.WeakSet()
 _equipping = threading.Lock()
 
@@ -62,6 +66,7 @@ def per_text(
             for block in _slices(columns[0], block_bytes):
                 result = work(*(column[block] for column in columns))
                 yield _as_batch(result, fields).to_struct_array()
+            _give_back_memory()
 
     # Otherwise Spark would run the function a second time for a filter on its result.
     function = F.arrow_udf(apply, schema).asNondeterministic()
@@ -205,6 +210,7 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def _as_table(columns: Columns, fields: pa.Schema) -> pa.Table:
+    _give_back_memory()
     return pa.Table.from_batches([_as_batch(columns, fields)])
 
 
@@ -214,6 +220,14 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
             yield from (batch[block] for block in _slices(batch["text"], block_bytes))
         else:
             yield batch
+        _give_back_memory()
+
+
+def _give_back_memory() -> None:
+    """Arrow and NumPy each keep what they free, so a reused worker would hold both their peaks."""
+    pa.default_memory_pool().release_unused()
+    if _GLIBC:
+        _GLIBC.malloc_trim(0)
 
 
 def _slices(texts: pa.Array, block_bytes: int) -> list[slice]:
