@@ -19,7 +19,9 @@ _MAX_INLINE_ENTRIES = 1000
 # One task copes with a table or a key that is too small to reach these.
 _MIN_PROBED_BYTES = 32 << 10
 _MIN_PROBE_HITS = 20
-_PROBE_FRACTION = 0.01
+
+# A probe reads this share of a table, or so many bytes' worth of a small one.
+_PROBE_FRACTION, _MIN_SAMPLE_BYTES = 0.01, 64 << 10
 
 # Whatever the number of partitions, one row in 20 makes a key hot and one in 10,000 does not.
 _MIN_HOT_KEYS, _MAX_HOT_KEYS = 20, 10_000
@@ -84,12 +86,14 @@ def hot_keys(facts: DataFrame, key: str) -> list[tuple[Any, float]]:
     They are estimated from a sample of the key column. The estimate only picks the route that a
     row takes through a join, never whether it gets there.
     """
-    if planning.estimated_bytes(facts) < _MIN_PROBED_BYTES:
+    size = planning.estimated_bytes(facts)
+    if size < _MIN_PROBED_BYTES:
         return []
+    fraction = max(_MIN_SAMPLE_BYTES / max(size, _MIN_SAMPLE_BYTES), _PROBE_FRACTION)
     most = min(max(planning.shuffle_partitions(facts), _MIN_HOT_KEYS), _MAX_HOT_KEYS)
     counts = (
         facts.select(key)
-        .sample(_PROBE_FRACTION, seed=0)
+        .sample(fraction, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
         .where(F.col("hits") >= _MIN_PROBE_HITS)
