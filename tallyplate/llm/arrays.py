@@ -34,6 +34,40 @@ def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(narrow[members[0]]), members
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """The positions of non-negative 64-bit integers from least to greatest, ties in their order.
+
+    Where a value and its position fit in one word, sorting those words beats an indirect sort.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
+    keyed = values << bits | np.arange(len(values))
+    keyed.sort()
+    return keyed & (1 << bits) - 1
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each non-negative integer's rank among the different ones, and one position of each rank."""
+    span = int(values.max(initial=-1)) + 1
+    if span <= 2 * len(values):
+        example = np.full(span, -1)
+        example[values] = np.arange(len(values))
+        return (np.cumsum(example >= 0) - 1)[values], example[example >= 0]
+    order, ranks = sort_order(values), np.empty(len(values), np.int64)
+    is_new = np.diff(values[order], prepend=-1) != 0
+    ranks[order] = np.cumsum(is_new) - 1
+    return ranks, order[is_new]
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and each value's place among them. Repeats are not sorted."""
+    places, different = pd.factorize(values.ravel())
+    order, ranks = np.argsort(different), np.empty(len(different), np.int64)
+    ranks[order] = np.arange(len(order))
+    return different[order], ranks[places].reshape(values.shape)
+
+
 def sums(labels: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """The total of the values, or of each row of them, for every label below `size`."""
     if values.ndim > 1:
@@ -79,7 +113,7 @@ def pack(values: np.ndarray) -> bytes:
     if values.dtype.kind == "i":
         widest = min(~values.max(initial=0), values.min(initial=0))
         values = values.astype(np.min_scalar_type(widest))
-    planes = values.reshape(-1, 1).view(np.uint8).T.tobytes()
+    planes = values.reshape(-1, 1).view(np.uint8).T.ravel()
     return _HEADER.pack(values.dtype.str.encode(), rising, rows) + _COMPRESSOR.compress(planes)
 
 

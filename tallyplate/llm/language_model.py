@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyplate.llm import arrays, parcels, tasks
 from tallyplate.llm.hashing import extended, scrambled, shard_of
 from tallyplate.llm.parcels import Records, Route
-from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables
+from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables_alike
 from tallyplate.llm.restaurants import Restaurants, Seating
 from tallyplate.llm.tasks import Columns
 from tallyplate.llm.words import Words
@@ -214,10 +214,10 @@ class _Job:
 
     def _shard(self, dealt: pa.Table) -> _Shard:
         got = parcels.joined(parcels.opened(dealt), token="words", context="words", docs="doc_ids")
-        words, word_places = np.unique(got["words"], return_inverse=True)
+        words, word_places = arrays.distinct(got["words"])
         grams = word_places[np.vstack([got.pop("token"), got.pop("context")])]
         restaurants = Restaurants(words, grams, got["trained"], self.frequent.value)
-        doc_ids, doc_places = np.unique(got["doc_ids"], return_inverse=True)
+        doc_ids, doc_places = arrays.distinct(got["doc_ids"])
         tokens = doc_places[got["docs"]], got["trained"], got["scored"]
         return _Shard(dealt["shard"][0].as_py(), restaurants, doc_ids, *tokens)
 
@@ -240,7 +240,7 @@ class _Job:
 
         The first row counts a word's tokens. Customers and tables follow for each sample.
         """
-        keys, columns = np.unique(reported["key"], return_inverse=True)
+        keys, columns = arrays.distinct(reported["key"])
         counts = arrays.sums(columns, reported["counts"], len(keys))
         words = np.flatnonzero(counts[0])
         random = np.random.default_rng([self.sampler.seed, cycle, owner, 0])
@@ -269,7 +269,7 @@ class _Job:
         share, tables = Prior(discount, strength / self.shards), np.ones_like(customers)
         for _ in range(self.sampler.burn_in + 1):
             weight = share.new_table_weights(tables.sum(), random) / (len(customers) + 1)
-            tables = draw_tables(customers, np.full(len(customers), weight), discount, random)
+            tables = draw_tables_alike(customers, weight, discount, random)
         return tables
 
 
@@ -290,9 +290,9 @@ def _contexts_and_pairs(block: pa.RecordBatch) -> np.ndarray:
 
 def _shrink_grams(records: Records) -> Records:
     """Each hash and id is sent once, and the n-grams in an order in which they compress well."""
-    words, grams = np.unique(records.pop("grams"), return_inverse=True)
-    doc_ids, docs = np.unique(records.pop("doc_id"), return_inverse=True)
-    order = np.argsort(grams[0] * len(words) + grams[1])
+    words, grams = arrays.distinct(records.pop("grams"))
+    doc_ids, docs = arrays.distinct(records.pop("doc_id"))
+    order = arrays.sort_order(grams[0] * len(words) + grams[1])
     columns = records | {"token": grams[0], "context": grams[1:], "docs": docs}
     ordered = {name: values.take(order, axis=-1) for name, values in columns.items()}
     return {"words": words, "doc_ids": doc_ids, **ordered}
@@ -306,6 +306,6 @@ def _expand_grams(shrunk: Records) -> Records:
 
 def _add_parts(rows: pa.Table) -> Columns:
     parts = parcels.joined(parcels.opened(rows))
-    doc_ids, docs = np.unique(parts.pop("doc_id"), return_inverse=True)
+    doc_ids, docs = arrays.distinct(parts.pop("doc_id"))
     known = {"doc_id": doc_ids, "train_tokens": parts.pop("train_tokens")[: len(doc_ids)]}
     return known | {name: arrays.sums(docs, values, len(doc_ids)) for name, values in parts.items()}

@@ -77,8 +77,26 @@ def draw_tables(
     return tables
 
 
+def draw_tables_alike(
+    customers: np.ndarray, weight: float, discount: float, random: np.random.Generator
+) -> np.ndarray:
+    """Like `draw_tables` for dishes of one weight, which share a distribution for each count."""
+    steps = np.arange(_TABULATED_CUSTOMERS)
+    log_odds = _log_stirling(discount)[1:, 1:] + steps * np.log(weight)
+    reached = np.cumsum(np.exp(log_odds - log_odds.max(axis=1, keepdims=True)), axis=1)
+    # Lifting each count's distribution above the one before lets one search serve all.
+    ladder = (reached / reached[:, -1:] + steps[:, None]).ravel()
+    tables, crowds = np.minimum(customers, 1), customers > _TABULATED_CUSTOMERS
+    shared = np.flatnonzero((customers > 1) & ~crowds)
+    rows = customers[shared] - 1
+    passed = np.searchsorted(ladder, rows + random.random(len(rows)), side="right")
+    tables[shared] = 1 + np.minimum(passed - rows * len(steps), rows)
+    tables[crowds] = _draw_for_crowds(customers[crowds], weight, discount, random)
+    return tables
+
+
 def _draw_for_crowds(
-    customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
+    customers: np.ndarray, weights: np.ndarray | float, discount: float, random: np.random.Generator
 ) -> np.ndarray:
     """Draw around the mean that the saddle point of the Stirling numbers' series gives."""
     low, high = np.full(len(customers), -700.0), np.zeros(len(customers))

@@ -42,22 +42,23 @@ class Restaurants:
     def __init__(
         self, words: np.ndarray, grams: np.ndarray, trained: np.ndarray, frequent: FrequentKeys
     ):
-        self.root_dish, example = _numbered(grams[0])
+        self.root_dish, example = arrays.numbered(grams[0])
         self.root_size = len(example)
         keys = [words[grams[0, example]]]
         self._levels = []
         dish, context, context_keys = self.root_dish, np.zeros_like(grams[0]), np.ones(1, np.uint64)
         for earlier in grams[1:]:
             shorter, parent = context, dish
-            context, host = _numbered(shorter * len(words) + earlier)
+            context, host = arrays.numbered(shorter * len(words) + earlier)
             context_keys = scrambled(extended(context_keys[shorter[host]], words[earlier[host]]))
-            split = np.flatnonzero(frequent.counts_of(words[grams[1, host]]))
-            dish, example = _numbered(context * len(words) + grams[0])
-            served, previous = words[grams[:2, example]]
-            spread = np.flatnonzero(frequent.counts_of(extended(previous, served)))
-            self._levels.append(_Level(context[example], parent[example], len(host), split, spread))
+            previous = words[grams[1][host]]
+            split = np.flatnonzero(frequent.counts_of(previous))
+            dish, example = arrays.numbered(context * len(words) + grams[0])
+            restaurant, served = context[example], words[grams[0][example]]
+            spread = np.flatnonzero(frequent.counts_of(extended(previous[restaurant], served)))
+            self._levels.append(_Level(restaurant, parent[example], len(host), split, spread))
             keys.append(context_keys[split])
-            keys.append(extended(context_keys[context[example[spread]]], served[spread]))
+            keys.append(extended(context_keys[restaurant[spread]], served[spread]))
         self.common_keys = np.concatenate(keys)
         self._sections = arrays.offsets([len(section) for section in keys])[1:-1]
         self.longest_dish = dish
@@ -137,11 +138,3 @@ class Restaurants:
             restaurants = arrays.sums(level.restaurant, dishes, level.restaurant_count)
             counts.append(_Counts(dishes, restaurants))
         return counts
-
-
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rank of each value among the different ones, and one position of each rank."""
-    distinct, ranks = np.unique(values, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[ranks] = np.arange(len(values))
-    return ranks, example

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.llm import parcels, queries
 from tallyplate.llm.language_model import score_with_language_model
-from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables
+from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables, draw_tables_alike
 from tallyplate.llm.restaurants import Restaurants
 from tallyplate.llm.tasks import FrequentKeys
 from tests.llm import brute_force, samples
@@ -51,6 +51,19 @@ def test_tables_are_drawn_from_their_exact_distribution(customers, weight):
     assert np.allclose(shares, seatings(customers, 0.6, lambda _: weight), atol=0.01)
 
 
+@pytest.mark.parametrize("weight", [1e-9, 0.3, 9.0, 1e9])
+def test_dishes_of_one_weight_are_seated_by_the_same_distribution(weight):
+    counts = [0, 1, 2, 7, 128, 2000]
+    drawn = draw_tables_alike(np.tile(counts, 50_000), weight, 0.6, np.random.default_rng(0))
+    empty, *tabulated, crowded = drawn.reshape(-1, len(counts)).T
+    assert not empty.any()
+    for customers, tables in zip(counts[1:], tabulated):
+        shares = np.bincount(tables, minlength=customers + 1) / len(tables)
+        assert np.allclose(shares, seatings(customers, 0.6, lambda _: weight), atol=0.01)
+    exact = seatings(2000, 0.6, lambda _: weight) @ np.arange(2001)
+    assert crowded.mean() == pytest.approx(exact, rel=0.03)
+
+
 @pytest.mark.parametrize("weight", [0.01, 5.0, 400.0])
 def test_a_crowd_sits_at_about_the_right_number_of_tables(weight):
     tables = draw_tables(np.full(9000, 2000), np.full(9000, weight), 0.8, np.random.default_rng(0))
