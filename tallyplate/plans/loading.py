@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyplate.plans.concurrency import for_each_name
 from tallyplate.quality import profiling, validation
-from tallyplate.sources import SCHEMAS, Tables, read_table, scratch_folder, store
+from tallyplate.sources import SCHEMAS, Tables, VersionedFolder, read_table, scratch_folder, store
 from tallyplate.sources.csv_exports import BAD_RECORD, read_csv
 from tallyplate.sources.files import child, qualified
-from tallyplate.sources.tables import check_replaceable, table_path
+from tallyplate.sources.tables import table_path
 
 DATABASE, TRIAL_DATABASE = "tallyplate", "tallyplate_trial"
 
@@ -28,9 +28,10 @@ def load_source_tables(
 ) -> DataFrame:
     """Load the nine raw tables unchanged into a database and report their missing values.
 
-    All are checked against their schemas before the first is replaced. The stored files are laid
-    out like the raw ones, so `output_dir` can serve as the `data_dir` of any analysis. Without
-    one, this is a trial in scratch space, which has its own database and leaves the real one alone.
+    All are checked and written before the first name is pointed at its new files. Those are laid
+    out like the raw ones, so the `current_version` of `output_dir` can serve as the `data_dir` of
+    any analysis. Without an `output_dir`, this is a trial in scratch space, which has its own
+    database and leaves the real one alone.
     """
     if database and not output_dir:
         raise ValueError(f"the tables of {database} need a lasting output folder")
@@ -38,19 +39,25 @@ def load_source_tables(
     sources = for_each_name(spark, SCHEMAS, lambda name: read_table(spark, data_dir, name))
     folder = qualified(spark, output_dir or scratch_folder(spark, "source-tables"))
     if folder == qualified(spark, data_dir):
-        raise ValueError(f"loading into {folder} would overwrite the raw tables")
+        raise ValueError(f"loading into {folder} would put copies among the raw tables")
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
         {"database": database, "folder": folder},
     )
+    for name in sources:
+        _check_loadable(spark, f"{database}.{name}", sources[name])
+    versions = VersionedFolder(spark, folder)
+    with versions.new_version() as copies:
 
-    def load(name: str) -> DataFrame:
-        table, path = f"{database}.{name}", table_path(folder, name)
-        check_replaceable(spark, path)
-        sources[name].write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
-        return spark.table(table)
+        def copy(name: str) -> DataFrame:
+            sources[name].write.parquet(table_path(copies, name))
+            return read_table(spark, copies, name)
 
-    return profiling.missing_values(for_each_name(spark, sources, load))
+        loaded = for_each_name(spark, sources, copy)
+    for name, rows in loaded.items():
+        _point_at(f"{database}.{name}", table_path(copies, name), rows)
+    versions.discard_own_outdated()
+    return profiling.missing_values({name: spark.table(f"{database}.{name}") for name in loaded})
 
 
 def load_order_lines_csv(
@@ -83,6 +90,23 @@ def clean_deliveries(
     return _clean(reports, ["pickup_time", "distance", "duration"], folder)
 
 
+def _check_loadable(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Refuse to take the name of a table that no earlier load can have made."""
+    if not spark.catalog.tableExists(table):
+        return
+    is_external = spark.catalog.getTable(table).tableType == "EXTERNAL"
+    if not is_external or spark.table(table).dtypes != rows.dtypes:
+        raise ValueError(f"{table} exists and is not the table of an earlier load")
+
+
+def _point_at(table: str, path: str, rows: DataFrame) -> None:
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": table, "path": path})
+    else:
+        spark.catalog.createTable(table, path, "parquet", rows.schema)
+
+
 def _clean(validated: DataFrame, raw_text: Sequence[str], folder: str) -> DataFrame:
     stored = _store_apart(validated, F.isnull("problem"), raw_text, folder)
     return stored.clean.unionByName(stored.quarantine.drop(*raw_text))

@@ -1,7 +1,7 @@
 """The four standing reports. Each stores a family of results and returns their control totals.
 
-A report does the costly step that its results share only once. Every result replaces the folder
-of its own name, so a rerun, or a restart after a stop, leaves each complete and none doubled.
+A report does the costly step that its results share only once. Every result becomes the current
+version in the folder of its own name, so a stop or a rerun leaves each complete and none doubled.
 """
 
 from collections.abc import Mapping

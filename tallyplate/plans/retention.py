@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.operators import join_many_to_one
-from tallyplate.sources import ConcurrentWriteError, SourceError, Tables, files, staged
+from tallyplate.sources import Tables, VersionedFolder, staged
 from tallyplate.sources.tables import table_path
 
 RETENTION_CUTOFF = date(2021, 1, 1)
 
-_VERSION_LABEL = "tables"
-_made_in_this_run: dict[str, files.TemporaryFolder] = {}
-
 
 class ErasurePendingError(RuntimeError):
     """The tables are replaced, but earlier runs left `folders` that may hold forgotten ids."""
@@ -30,20 +27,14 @@ class ErasurePendingError(RuntimeError):
 
 def store_tables(purchases: DataFrame, members: DataFrame, store_dir: str) -> None:
     """Make these rows the stored tables."""
-    spark = purchases.sparkSession
-    marker = files.child(store_dir, "commits", f"{len(_markers(spark, store_dir)):012d}")
-    folder = files.TemporaryFolder(spark, store_dir, _VERSION_LABEL)
-    _made_in_this_run[folder.name] = folder
-    purchases.write.parquet(table_path(folder.path, "purchases"))
-    members.write.parquet(table_path(folder.path, "members"))
-    folder.keep()
-    if not files.publish(spark, marker, folder.name):
-        raise ConcurrentWriteError(f"another job replaced the tables in {store_dir} first")
+    with _versions(purchases.sparkSession, store_dir).new_version() as folder:
+        purchases.write.parquet(table_path(folder, "purchases"))
+        members.write.parquet(table_path(folder, "members"))
 
 
 def stored_tables(spark: SparkSession, store_dir: str) -> Tables:
     """The `purchases` and `members` that were stored last."""
-    return Tables(spark, files.child(store_dir, _current_name(spark, store_dir)))
+    return Tables(spark, _versions(spark, store_dir).current())
 
 
 def forget_inactive_customers(
@@ -68,37 +59,21 @@ def forget_inactive_customers(
         purchases = flagged.withColumn("customer_id", F.when(F.col("kept"), F.col("customer_id")))
         members = stored.members.join(kept, "customer_id", "left_semi")
         store_tables(purchases.select(stored.purchases.columns), members, store_dir)
-    _retire_versions(spark, store_dir, erase)
+    _retire(_versions(spark, store_dir), erase)
     return _all_rows(stored_tables(spark, store_dir))
 
 
-def _retire_versions(
-    spark: SparkSession, store_dir: str, erase: Callable[[str], None] | None
-) -> None:
-    current, pending = _current_name(spark, store_dir), []
-    for name in files.list_names(spark, store_dir):
-        if name == current or not name.startswith(f"{_VERSION_LABEL}-"):
-            continue
-        path = files.child(store_dir, name)
-        if name in _made_in_this_run:
-            _made_in_this_run.pop(name).discard()
-        elif erase:
-            erase(path)
-        if files.exists(spark, path):
-            pending.append(path)
-    if pending:
-        raise ErasurePendingError(pending)
-
+def _versions(spark: SparkSession, store_dir: str) -> VersionedFolder:
+    return VersionedFolder(spark, store_dir, "tables")
 
-def _markers(spark: SparkSession, store_dir: str) -> list[str]:
-    return list(filter(str.isdigit, files.list_names(spark, files.child(store_dir, "commits"))))
 
-
-def _current_name(spark: SparkSession, store_dir: str) -> str:
-    markers = _markers(spark, store_dir)
-    if not markers:
-        raise SourceError(f"no tables have been stored in {store_dir}")
-    return files.read_text(spark, files.child(store_dir, "commits", markers[-1]))
+def _retire(versions: VersionedFolder, erase: Callable[[str], None] | None) -> None:
+    versions.discard_own_outdated()
+    if erase:
+        for folder in versions.outdated():
+            erase(folder)
+    if pending := versions.outdated():
+        raise ErasurePendingError(pending)
 
 
 def _all_rows(stored: Tables) -> DataFrame:

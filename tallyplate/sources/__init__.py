@@ -5,7 +5,8 @@ from tallyplate.sources.key_ranges import within_ranges_of
 from tallyplate.sources.keyed_table import KeyedTable
 from tallyplate.sources.schemas import SCHEMAS
 from tallyplate.sources.scratch import cached, materialize, scratch_folder, staged
-from tallyplate.sources.tables import SourceError, Tables, read_table, store
+from tallyplate.sources.tables import SourceError, Tables, read_table
+from tallyplate.sources.versions import VersionedFolder, current_version, store
 
 __all__ = [
     "SCHEMAS",
@@ -14,7 +15,9 @@ __all__ = [
     "KeyedTable",
     "SourceError",
     "Tables",
+    "VersionedFolder",
     "cached",
+    "current_version",
     "materialize",
     "read_table",
     "scratch_folder",

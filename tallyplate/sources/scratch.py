@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyplate.session import configured, is_local
 from tallyplate.sources import files
-from tallyplate.sources.tables import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +26,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Later steps can prune its columns, and Spark plans their joins from its true size.
     """
-    return store(rows, files.child(scratch_folder(rows.sparkSession, label), "rows"))
+    return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
@@ -35,7 +34,7 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `materialize` for the length of a `with` block, so that streams leave no litter."""
     folder = files.TemporaryFolder(rows.sparkSession, _shared_folder(rows.sparkSession), label)
     try:
-        yield store(rows, files.child(folder.path, "rows"))
+        yield _written(rows, folder.path)
     finally:
         folder.discard()
 
@@ -63,6 +62,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = files.child(folder, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,16 +1,11 @@
 """Raw Parquet tables, read against their declared schemas."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyplate.sources import files
 from tallyplate.sources.schemas import SCHEMAS
 
-# How the names of Spark's data files, markers and working folders begin.
-_WRITTEN_NAMES = ("part-", "_", ".spark-staging")
-
 
 class SourceError(ValueError):
     """A raw table is missing or does not have its declared columns."""
@@ -41,23 +36,6 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
         raise SourceError(f"table {name} at {path}: {'; '.join(mismatches)}")
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as the Parquet table at `path`, replacing an earlier one, and read them back."""
-    spark = rows.sparkSession
-    check_replaceable(spark, path, partition_by)
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(list(partition_by))
-    writer.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Refuse a path that holds anything but what an earlier write of a table leaves behind."""
-    own_names = (*_WRITTEN_NAMES, *[f"{column}=" for column in partition_by])
-    foreign = [name for name in files.list_names(spark, path) if not name.startswith(own_names)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a stored result: it holds {foreign[0]}")
-
-
 class Tables:
     """The raw tables of one folder, as attributes that are read and checked on first use."""
 

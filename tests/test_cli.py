@@ -5,6 +5,7 @@ import pytest
 
 from tallyplate import cli
 from tallyplate.registry import JOBS, QUERIES
+from tallyplate.sources import current_version
 from tests import samples
 from tests.support import arrow_table
 
@@ -19,14 +20,16 @@ def test_everything_is_listed(capsys):
     assert {*QUERIES, *JOBS, "overdue_orders"} <= set(capsys.readouterr().out.split())
 
 
-def test_a_query_is_stored_under_its_name(worked_dir, tmp_path):
+def test_a_query_is_stored_under_its_name(spark, worked_dir, tmp_path):
     cli.main(["run", "items_ordered", worked_dir, "--output", str(tmp_path)])
-    assert pq.read_table(tmp_path / "items_ordered").to_pylist() == [{"items": 6}]
+    stored = current_version(spark, tmp_path / "items_ordered")
+    assert pq.read_table(stored).to_pylist() == [{"items": 6}]
 
 
-def test_a_job_stores_its_own_tables(worked_dir, tmp_path):
+def test_a_job_stores_its_own_tables(spark, worked_dir, tmp_path):
     cli.main(["run", "clean_deliveries", worked_dir, "--output", str(tmp_path)])
-    assert len(pq.read_table(tmp_path / "clean_deliveries" / "typed_deliveries")) == 5
+    stored = current_version(spark, tmp_path / "clean_deliveries" / "typed_deliveries")
+    assert len(pq.read_table(stored)) == 5
 
 
 def test_a_backfill_keeps_its_progress_in_the_output_folder(worked_dir, tmp_path):

@@ -14,7 +14,7 @@ from tallyplate.orders import demand
 from tallyplate.quality import audit
 from tallyplate.recipes import changes
 from tallyplate.registry import ANALYSES
-from tallyplate.sources import Tables
+from tallyplate.sources import Tables, current_version
 from tests.support import assert_same_rows, connect, rows_of, write_tables
 
 
@@ -42,7 +42,7 @@ def test_active_customers_come_from_stored_sketches(spark, data_dir, tmp_path):
         assert items == len(buyers[day])
         assert customers == pytest.approx(len(set(buyers[day])), rel=0.03, abs=2)
         assert customers_28d == pytest.approx(len(recent), rel=0.03, abs=2)
-    sketches = spark.read.parquet(str(tmp_path / "daily_customer_sketches"))
+    sketches = spark.read.parquet(current_version(spark, tmp_path / "daily_customer_sketches"))
     assert demand.active_customers(sketches, days=7).count() == len(buyers)
 
 

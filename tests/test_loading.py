@@ -7,7 +7,7 @@ import pytest
 
 from tallyplate import cross_checks
 from tallyplate.plans import loading
-from tallyplate.sources import SCHEMAS, Tables
+from tallyplate.sources import SCHEMAS, Tables, current_version
 from tests import samples
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -25,7 +25,7 @@ def test_tables_are_loaded_by_name_profiled_and_replaced(spark, awkward_dir, wor
     assert_same_rows(rows_of(profile), expected)
     lines = rows_of(Tables(spark, awkward_dir).customer_orders)
     assert_same_rows(rows_of(spark.sql("SELECT * FROM shop.customer_orders")), lines)
-    assert_same_rows(rows_of(Tables(spark, str(tmp_path)).customer_orders), lines)
+    assert_same_rows(rows_of(Tables(spark, current_version(spark, tmp_path)).customer_orders), lines)
 
 
 def test_a_trial_load_leaves_the_lasting_tables_alone(spark, worked_dir, empty_dir, tmp_path):
@@ -37,6 +37,14 @@ def test_a_trial_load_leaves_the_lasting_tables_alone(spark, worked_dir, empty_d
         loading.load_source_tables(spark, empty_dir, database="tallyplate")
 
 
+def test_a_load_does_not_take_the_name_of_another_table(spark, worked_dir, tmp_path):
+    spark.sql("CREATE DATABASE canteen")
+    spark.range(4).write.saveAsTable("canteen.menu")
+    with pytest.raises(ValueError, match="canteen.menu exists"):
+        loading.load_source_tables(spark, worked_dir, str(tmp_path), database="canteen")
+    assert spark.table("canteen.menu").count() == 4
+
+
 def test_loading_tables_onto_themselves_is_refused(spark, worked_dir):
     with pytest.raises(ValueError, match="raw tables"):
         loading.load_source_tables(spark, worked_dir, f"{worked_dir}/")
@@ -55,8 +63,9 @@ def test_faulty_rows_are_quarantined_and_a_rerun_replaces_them(
 ):
     sql = STATEMENTS[job.__name__]
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
-    clean = pq.read_table(tmp_path / folder / "outcome=clean")
-    quarantine = pq.read_table(tmp_path / folder / "outcome=quarantine")
+    stored = current_version(spark, tmp_path / folder)
+    clean = pq.read_table(f"{stored}/outcome=clean")
+    quarantine = pq.read_table(f"{stored}/outcome=quarantine")
     assert set(clean["problem"].to_pylist()) == {None}
     assert len(set(quarantine["problem"].to_pylist()) - {None}) == 4
     assert quarantine["problem"].null_count == 0 and any(quarantine[raw_column].to_pylist())

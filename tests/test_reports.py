@@ -1,11 +1,13 @@
 """The standing reports: what they store, what they return, and running them again."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallyplate import cross_checks
 from tallyplate.plans import reports
-from tallyplate.sources import SourceError
+from tallyplate.sources import SourceError, current_version
 from tests import samples
 from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of, write_tables
 
@@ -65,7 +67,8 @@ def test_every_result_is_stored_and_totalled(spark, awkward_dir, tmp_path, repor
     assert totals.dtypes[1:] == [("row_count", "bigint"), ("control_total", control_type)]
     expected = []
     for name, control in CONTROLS[report].items():
-        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), STATEMENTS[name], awkward_dir)
+        stored = spark.read.parquet(current_version(spark, tmp_path / name))
+        assert_matches_sql(stored, STATEMENTS[name], awkward_dir)
         figures = f"SELECT '{name}', count(*), sum({control}) FROM ({STATEMENTS[name]})"
         with connect(awkward_dir) as connection:
             expected += connection.sql(figures).fetchall()
@@ -74,9 +77,10 @@ def test_every_result_is_stored_and_totalled(spark, awkward_dir, tmp_path, repor
 
 def test_a_restart_repairs_half_written_results_and_spares_other_files(spark, worked_dir, tmp_path):
     first = rows_of(reports.order_metrics_report(spark, worked_dir, str(tmp_path)))
-    written = next((tmp_path / "volume_by_hour").glob("*.parquet"))
+    written = next(Path(current_version(spark, tmp_path / "volume_by_hour")).glob("*.parquet"))
     written.with_name("part-left-over.parquet").write_bytes(written.read_bytes())
-    (tmp_path / "items_ordered" / "part-torn.parquet").write_bytes(b"PAR1")
+    torn = Path(current_version(spark, tmp_path / "items_ordered"), "part-torn.parquet")
+    torn.write_bytes(b"PAR1")
     (tmp_path / "notes.txt").write_text("not the report's")
     assert_same_rows(rows_of(reports.order_metrics_report(spark, worked_dir, str(tmp_path))), first)
     assert (tmp_path / "notes.txt").exists()

@@ -19,11 +19,13 @@ from tallyplate.sources import (
     SourceError,
     Tables,
     batch_log,
+    current_version,
     files,
     read_table,
     scratch,
     staged,
     store,
+    versions,
     within_ranges_of,
 )
 from tallyplate.sources.csv_exports import BAD_RECORD, read_csv, write_csv
@@ -63,6 +65,40 @@ def test_storing_refuses_a_folder_that_holds_other_files(spark, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "the only copy"
 
 
+def stored_rows(spark, path):
+    return spark.read.parquet(current_version(spark, path)).count()
+
+
+def test_replacing_a_result_removes_only_what_this_run_wrote(spark, tmp_path, monkeypatch):
+    store(spark.range(1), str(tmp_path))
+    of_earlier_run = current_version(spark, tmp_path)
+    monkeypatch.setattr(versions, "_made_in_this_run", {})
+    for size in (2, 3):
+        store(spark.range(size), str(tmp_path))
+    assert stored_rows(spark, tmp_path) == 3
+    assert versions.VersionedFolder(spark, str(tmp_path)).outdated() == [of_earlier_run]
+    assert spark.read.parquet(of_earlier_run).count() == 1
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_stopped_replacement_leaves_a_whole_result(spark, tmp_path, power_cut, after_commit):
+    store(spark.range(1), str(tmp_path))
+    power_cut(after_commit)
+    with pytest.raises(OSError, match="power cut"):
+        store(spark.range(2), str(tmp_path))
+    assert stored_rows(spark, tmp_path) == (2 if after_commit else 1)
+    store(spark.range(3), str(tmp_path))
+    assert stored_rows(spark, tmp_path) == 3 and len(list(tmp_path.glob("version-*"))) == 1
+
+
+def test_of_two_overlapping_replacements_the_later_to_finish_fails(spark, tmp_path):
+    slow = versions.VersionedFolder(spark, str(tmp_path))
+    with pytest.raises(ConcurrentWriteError), slow.new_version() as unfinished:
+        store(spark.range(2), str(tmp_path))
+        assert Path(unfinished).exists()
+    assert stored_rows(spark, tmp_path) == 2 and slow.outdated() == []
+
+
 def test_csv_carries_any_text_and_time_unchanged(spark, tmp_path):
     # Made-up text built from everything that CSV gives a meaning to.
     marks = [",", '"', "'", "\n", "\r", "\r\n", " ", "\t", "\\", "\\N", "#", "null", "\ufeff", "🌶"]

@@ -9,7 +9,7 @@ import pytest
 from tallyplate import cross_checks
 from tallyplate.plans import daily_sales, retention
 from tallyplate.plans.status_history import StatusHistory
-from tallyplate.sources import Tables
+from tallyplate.sources import Tables, versions
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 
@@ -80,7 +80,7 @@ def test_a_stopped_retention_run_loses_nothing_and_a_restart_leaves_no_forgotten
 
 
 def test_copies_from_an_earlier_run_are_left_for_the_caller_to_erase(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(retention, "_made_in_this_run", {})
+    monkeypatch.setattr(versions, "_made_in_this_run", {})
     [first_copy] = store_dir.glob("tables-*")
     with pytest.raises(retention.ErasurePendingError) as unfinished:
         retention.forget_inactive_customers(spark, str(store_dir))
