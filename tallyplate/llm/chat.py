@@ -7,14 +7,14 @@ rewrites history, and texts are located in the final output instead.
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.llm.tasks import map_rows
-from tallyplate.operators import join_catalogue
+from tallyplate.operators import join_catalogue, number_rows
 from tallyplate.sources import materialize
 
 
@@ -45,8 +45,9 @@ class Rendering(NamedTuple):
 
 Template = Callable[[Sequence[Turn]], str]
 
+_ROW_ORDER = ["turn", "role", "text"]
 _SCHEMA = (
-    "conv_id bigint, part struct<section: bigint, piece: int>, text string, "
+    "conv_id bigint, part bigint, text string, "
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, "
     "loss_spans array<struct<start: int, end: int>>, rewrites_history boolean"
 )
@@ -68,24 +69,23 @@ def format_conversations(
 
     Rows are taken by turn, null first, and ties by role and text. Repeated rows each count, null
     roles and texts are empty, and null ids form one conversation. A conversation of more than
-    `part_turns` rows comes in several parts, which different tasks render. In order of `part`
-    they add up to the whole output, if the template renders each turn by itself.
+    `part_turns` rows is cut into parts of that many, which different tasks render. In order of
+    `part`, from 0, they add up to the whole output, if the template renders each turn by itself.
     """
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, section), members in groupby(rows, lambda row: row[:2]):
-            turns = (Turn(role or "", text or "") for _, _, role, text in members)
-            for piece, part in enumerate(_chunks(turns, part_turns)):
-                text, spans, rewrites = locate_turns(part, template, continues=section + piece > 0)
-                loss = [(s.text_start, s.text_end) for s in spans if s.role in loss_roles]
-                yield conv_id, (section, piece), text, spans, loss, rewrites
+        for (conv_id, part), members in groupby(rows, lambda row: row[:2]):
+            turns = [Turn(role or "", text or "") for _, _, role, text in members]
+            text, spans, rewrites = locate_turns(turns, template, continues=part > 0)
+            loss = [(span.text_start, span.text_end) for span in spans if span.role in loss_roles]
+            yield conv_id, part, text, spans, loss, rewrites
 
     ordered = (
-        _in_sections(conversations.select("conv_id", "turn", "role", "text"), part_turns)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+        _in_parts(conversations.select("conv_id", *_ROW_ORDER), part_turns)
+        .repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "part", *_ROW_ORDER)
     )
-    return map_rows(ordered.select("conv_id", "section", "role", "text"), render, _SCHEMA)
+    return map_rows(ordered.select("conv_id", "part", "role", "text"), render, _SCHEMA)
 
 
 def locate_turns(turns: Sequence[Turn], template: Template, continues: bool = False) -> Rendering:
@@ -136,20 +136,21 @@ def _shared_length(one: str, other: str) -> int:
     return bisect_left(lengths, True, key=lambda length: one[:length] != other[:length])
 
 
-def _chunks(turns: Iterator[Turn], size: int) -> Iterator[list[Turn]]:
-    while chunk := list(islice(turns, size)):
-        yield chunk
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add each row's `part`, for which only the rows of long conversations have to be sorted.
 
-
-def _in_sections(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Cut the turn numbers of each long conversation into even ranges; `section` 0 comes first."""
-    long = (
-        rows.groupBy("conv_id")
-        .agg(F.min("turn").alias("lowest"), F.max("turn").alias("highest"), F.count("*").alias("n"))
-        .where(F.col("n") > part_turns)
-    )
-    lowest = F.col("lowest").cast("double")
-    progress = (F.col("turn") - lowest) / (F.col("highest") - lowest + 1)
-    section = F.coalesce(F.floor(progress * F.ceil(F.col("n") / part_turns)), F.lit(0))
-    sized = join_catalogue(rows, materialize(long, "conversations"), "conv_id", "left")
-    return sized.select(*rows.columns, section.alias("section"))
+    Going by a row's place, not by its turn number, keeps parts even where those tie or leap.
+    """
+    keyed = rows.withColumn("key", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
+    sizes = keyed.groupBy("key").count()
+    long = materialize(sizes.where(F.col("count") > part_turns).select("key"), "conversations")
+    only_part = F.lit(0).cast("bigint")
+    if long.isEmpty():
+        return rows.withColumn("part", only_part)
+    order = [F.asc(column) for column in ("key", *_ROW_ORDER)]
+    placed = number_rows(join_catalogue(keyed, long, "key", "left_semi"), order, "place")
+    starts = materialize(placed.groupBy("key").agg(F.min("place").alias("start")), "starts")
+    part = F.floor((F.col("place") - F.col("start")) / part_turns).alias("part")
+    cut = join_catalogue(placed, starts, "key").select(*rows.columns, part)
+    whole = join_catalogue(keyed, long, "key", "left_anti").select(*rows.columns, only_part)
+    return cut.union(whole)

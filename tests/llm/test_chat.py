@@ -93,3 +93,19 @@ def test_a_long_conversation_is_rendered_in_parts_that_add_up(spark, configure):
     assert "".join(texts) == with_preamble(turns)
     assert max(sizes) == 50 and len(set(partitions)) > 3
     assert rows_of(queries.conversation_digests(rows)) == [digests(7, turns)]
+
+
+def test_parts_are_even_whatever_the_ids_and_turn_numbers(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = [Turn("user", f"line {n:03d}") for n in range(205)]
+    numbers = {None: range(205), 1: [None] * 205, 2: [*range(204), 2**62], 3: range(10)}
+    rows = [(conv_id, n, *turn) for conv_id, own in numbers.items() for n, turn in zip(own, turns)]
+    backwards = conversations(spark, rows[::-1])
+    parts = format_conversations(backwards, chat_markup.render, part_turns=10)
+    parts = parts.select("conv_id", "part", "text", F.spark_partition_id()).collect()
+    expected = [chat_markup.render(turns[start : start + 10]) for start in range(0, 205, 10)]
+    assert [row[1:3] for row in parts if row.conv_id == 3] == [(0, expected[0])]
+    for conv_id in (None, 1, 2):
+        places, texts, partitions = zip(*sorted(row[1:] for row in parts if row.conv_id == conv_id))
+        assert list(zip(places, texts)) == list(enumerate(expected))
+        assert len(set(partitions)) > 3
