@@ -25,7 +25,8 @@ def test_tables_are_loaded_by_name_profiled_and_replaced(spark, awkward_dir, wor
     assert_same_rows(rows_of(profile), expected)
     lines = rows_of(Tables(spark, awkward_dir).customer_orders)
     assert_same_rows(rows_of(spark.sql("SELECT * FROM shop.customer_orders")), lines)
-    assert_same_rows(rows_of(Tables(spark, current_version(spark, tmp_path)).customer_orders), lines)
+    loaded = Tables(spark, current_version(spark, tmp_path))
+    assert_same_rows(rows_of(loaded.customer_orders), lines)
 
 
 def test_a_trial_load_leaves_the_lasting_tables_alone(spark, worked_dir, empty_dir, tmp_path):
