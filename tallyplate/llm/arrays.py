@@ -99,6 +99,19 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def binaries(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    """An Arrow column whose rows are the bytes between consecutive bounds."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an Arrow column of strings or binaries without nulls, and their bounds."""
+    _, bounds, data = values.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def pack(values: np.ndarray) -> bytes:
     """One or more rows of numbers as a single compressed value.
 

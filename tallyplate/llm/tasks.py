@@ -78,12 +78,13 @@ def map_blocks(
     work: Callable[[pa.RecordBatch], Iterable[Columns]],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    sized_by: str = "text",
 ) -> DataFrame:
-    """All rows that `work` yields for each block of rows."""
+    """All rows that `work` yields for each block of rows, as measured by one of its columns."""
     fields = _arrow_schema(rows.sparkSession, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_bytes):
+        for block in _blocks(batches, block_bytes, sized_by):
             yield from (_as_batch(result, fields) for result in work(block))
 
     return rows.mapInArrow(apply, schema)
@@ -214,10 +215,12 @@ def _as_table(columns: Columns, fields: pa.Schema) -> pa.Table:
     return pa.Table.from_batches([_as_batch(columns, fields)])
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, sized_by: str = "text"
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if "text" in batch.schema.names:
-            yield from (batch[block] for block in _slices(batch["text"], block_bytes))
+        if sized_by in batch.schema.names:
+            yield from (batch[block] for block in _slices(batch[sized_by], block_bytes))
         else:
             yield batch
         _give_back_memory()
@@ -230,9 +233,13 @@ def _give_back_memory() -> None:
         _GLIBC.malloc_trim(0)
 
 
-def _slices(texts: pa.Array, block_bytes: int) -> list[slice]:
-    """Runs of whole texts of about equal size, above `block_bytes` by no more than one text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
+def _slices(values: pa.Array, block_bytes: int) -> list[slice]:
+    """Even runs of whole texts or lists of numbers, above `block_bytes` by no more than one."""
+    if pa.types.is_list(values.type):
+        lengths, width = values.value_lengths(), values.type.value_type.byte_width
+    else:
+        lengths, width = pc.binary_length(values), 1
+    sizes = lengths.fill_null(0).to_numpy().astype(np.int64) * width + 1
     filled = np.cumsum(sizes) - sizes
     marks = np.linspace(0, sizes.sum(), sizes.sum() // block_bytes + 2)
     cuts = np.unique(np.searchsorted(filled, marks)).tolist()
