@@ -55,7 +55,7 @@ class Vocabulary:
         self._special = regex.compile(f"({'|'.join(map(regex.escape, self._specials)) or '$.'})")
         fixed = {_GAP: []} | {_GAP + name: [token] for name, token in self._specials.items()}
         self._known_words, self._known_ids = pa.array([*fixed]), pa.array([*fixed.values()], _IDS)
-        singles = [char + ending for ending in ("", suffix) for char in _byte_characters()]
+        singles = [char + ending for ending in ("", suffix) for char in byte_characters()]
         alphabet = {chr(symbol): ids[name] for symbol, name in enumerate(singles)}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self._encoder = TrieEncoder(alphabet, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
@@ -151,7 +151,7 @@ def _concatenated(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     return arrays.lists(lists.offsets.to_numpy()[bounds], lists.values)
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """How vocabulary files write each byte: as itself if printable, or else from U+0100 on."""
     substitutes = map(chr, range(256, 512))
     own = (chr(byte) for byte in range(256))

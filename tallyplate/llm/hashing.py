@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SEED = 42
 
@@ -18,6 +20,11 @@ _P5 = np.uint64(0x27D4EB2F165667C5)
 _STRIPE = 32
 
 
+def digest(value: Column | str) -> Column:
+    """128 bits, as text, that stand for a long value in joins. Null has a digest of its own."""
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), value)) for seed in range(2)))
+
+
 def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The unsigned XXH64 of each range of bytes; the same bits as Spark's `xxhash64` gives."""
     lengths = np.minimum(ends - starts, _STRIPE).astype(np.uint8)

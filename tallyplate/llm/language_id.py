@@ -95,6 +95,7 @@ def train_profiles(
             F.collect_list(F.struct("lang", "length", "frequency")).alias("cells"),
         )
     )
+    candidates = materialize(candidates, "candidates")
     best = top_rows(candidates, F.col("peak"), "feature", max_weights // max(len(languages), 1))
     kept = best.select("feature", F.inline("cells")).toArrow()
     features, columns = np.unique(kept["feature"].to_numpy().view(np.uint64), return_inverse=True)

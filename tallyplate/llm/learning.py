@@ -23,18 +23,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
         .agg(F.max("label").alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
     )
-    drawn = top_rows(labelled, 1 / (F.xxhash64("doc_id") + 2.0**63 + 1), "doc_id", max_rows)
+    luck = 1 / (F.xxhash64("doc_id") + 2.0**63 + 1)
+    drawn = top_rows(materialize(labelled, "labels"), luck, "doc_id", max_rows)
     examples = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
 def top_rows(rows: DataFrame, weight: Column, tie_breaker: str, count: int) -> DataFrame:
-    """So many rows with the highest positive weight.
+    """So many rows with the highest positive weight. Pass stored rows, as they are read twice.
 
     A plain top-k would send that many rows from every partition to one task. Counting the rows in
     bands of weight first shows which of them need not be sent at all.
     """
-    rows, band = materialize(rows, "candidates"), F.floor(4 * F.log2(weight))
+    band = F.floor(4 * F.log2(weight))
     sizes = sorted(rows.groupBy(band).count().collect(), reverse=True)
     reached = zip(sizes, accumulate(size for _, size in sizes))
     needed = next((band >= lowest for (lowest, _), total in reached if total >= count), F.lit(True))
