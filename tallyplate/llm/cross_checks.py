@@ -39,3 +39,39 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS
 FROM reach
 GROUP BY vec_id
 """
+
+LETTER_RUNS_SQL = """
+SELECT doc_id, translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')) AS run FROM documents)
+"""
+
+# Reads a table `occurrences`. Near words are equal once a character is taken from one or both.
+SPELLING_GROUPS_SQL = """
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), shortened AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened
+), rivals AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS most,
+           first(other ORDER BY n DESC, other) AS best
+    FROM near JOIN words ON other = words.word
+    GROUP BY near.word
+), forms AS MATERIALIZED (
+    SELECT word, if(most >= 2 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(most >= 2 * n, most, NULL) AS form_n
+    FROM words LEFT JOIN rivals USING (word)
+), roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN roots ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
+
+SPELLING_VARIANTS_SQL = f"WITH occurrences AS ({LETTER_RUNS_SQL}) FROM ({SPELLING_GROUPS_SQL})"
