@@ -5,7 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyplate.llm import bpe, chat_markup
+from tallyplate.llm import bpe, chat_markup, sentence_pieces
+from tallyplate.llm.alignment import TokenizerPair, align_tokens
+from tallyplate.llm.byte_level import ByteVocabulary
 from tallyplate.llm.chat import format_conversations
 from tallyplate.llm.decontamination import find_benchmark_items
 from tallyplate.llm.embedding_dedup import group_similar_vectors
@@ -13,12 +15,17 @@ from tallyplate.llm.language_id import identify_language, train_profiles
 from tallyplate.llm.language_model import score_with_language_model
 from tallyplate.llm.quality import score_quality, train_quality_model
 from tallyplate.llm.simhash import group_near_duplicates
+from tallyplate.llm.spelling import group_spellings, letter_runs
 from tallyplate.llm.substring_dedup import remove_repeats
+from tallyplate.llm.token_links import count_links, summarize_alignments
 from tallyplate.llm.toxicity import score_toxicity, train_severity_model
 from tallyplate.sources.tables import table_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 QUALITY_CUTOFF = 0.3
+SHORTEST_SPELLING = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,8 +35,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The vocabulary in a folder, by default the one that `TOKENIZER_DIR` names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return bpe.Vocabulary(os.path.join(folder, VOCABULARY_FILE))
+    return bpe.Vocabulary(_tokenizer_path(tokenizer_dir, VOCABULARY_FILE))
+
+
+def standard_piece_model(tokenizer_dir: str | None = None) -> sentence_pieces.PieceModel:
+    """The SentencePiece model in a folder, by default the one that `TOKENIZER_DIR` names."""
+    return sentence_pieces.PieceModel(_tokenizer_path(tokenizer_dir, PIECE_MODEL_FILE))
+
+
+def standard_tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The byte-level vocabulary and the SentencePiece model in a folder, as sides A and B."""
+    byte_level = ByteVocabulary(_tokenizer_path(tokenizer_dir, BYTE_VOCABULARY_FILE))
+    return TokenizerPair(byte_level, standard_piece_model(tokenizer_dir))
 
 
 def held_out(folds: int = 5, fold: int = 0) -> Column:
@@ -95,12 +112,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, with digests of their ids and of their decoding."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return bpe.encode(documents, standard_vocabulary(), decode_again=True).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _digested(bpe.encode(documents, standard_vocabulary(), decode_again=True), " ")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +131,38 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual that is."""
+    tokenizers = standard_tokenizer_pair()
+    alignments = align_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizers)
+    return summarize_alignments(alignments, count_links(alignments, tokenizers), tokenizers)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the documents, each with the usual spelling of which it may be a variant."""
+    words = letter_runs(read_corpus_table(spark, data_dir, "documents"), SHORTEST_SPELLING)
+    return group_spellings(words, SHORTEST_SPELLING)
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of pieces of each document, with digests of their ids and of their decoding."""
+    documents, model = read_corpus_table(spark, data_dir, "documents"), standard_piece_model()
+    return _digested(sentence_pieces.encode(documents, model, decode_again=True), ",")
+
+
+def _digested(encoded: DataFrame, separator: str) -> DataFrame:
+    written_ids = F.array_join(F.col("ids").cast("array<string>"), separator)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(written_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
