@@ -6,8 +6,10 @@ from tallyplate.operators.itemsets import co_occurrences, frequent_itemsets
 from tallyplate.operators.joins import (
     having_key_in,
     join_catalogue,
+    join_few,
     join_many_to_one,
     look_up_each,
+    sift,
 )
 from tallyplate.operators.quantiles import cut_points
 from tallyplate.operators.ranking import number_rows, repeat_rows, top_per_group
@@ -20,10 +22,12 @@ __all__ = [
     "frequent_itemsets",
     "having_key_in",
     "join_catalogue",
+    "join_few",
     "join_many_to_one",
     "look_up_each",
     "merge_intervals",
     "number_rows",
     "repeat_rows",
+    "sift",
     "top_per_group",
 ]

@@ -27,6 +27,9 @@ _PROBE_FRACTION, _MIN_SAMPLE_BYTES = 0.01, 64 << 10
 _MIN_HOT_KEYS, _MAX_HOT_KEYS = 20, 10_000
 _SALTS_PER_PARTITION = 8
 
+# A sieve lets through about one fact in as many as it has bits per key.
+_BITS_PER_KEY, _MIN_BITS_PER_KEY, _MAX_SIEVE_BITS = 64, 3, 1 << 26
+
 
 def join_catalogue(
     facts: DataFrame,
@@ -72,6 +75,41 @@ def join_many_to_one(
     return dealt.join(repeated, [key, "salt"], how).drop("salt")
 
 
+def join_few(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: list[tuple[Any, float]] | None = None,
+) -> DataFrame:
+    """Like `join_many_to_one` for a stored lookup that few facts match. The others stay put."""
+    if planning.is_broadcast(lookup):
+        return facts.join(lookup, key, how)
+    likely, others = sift(facts, lookup, key)
+    joined = join_many_to_one(likely, lookup, key, how, hot)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def sift(facts: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The facts that may have one of some stored keys, and those that surely do not.
+
+    Both parts scan the facts against a broadcast bitmap of the keys' hashes, and shuffle nothing.
+    Where the keys are too many for a bitmap of bounded size, every fact may have one.
+    """
+    count = keys.count()
+    if count * _MIN_BITS_PER_KEY > _MAX_SIEVE_BITS:
+        return facts, facts.limit(0)
+    bit = F.pmod(F.xxhash64(key), F.lit(min(count * _BITS_PER_KEY + 1, _MAX_SIEVE_BITS)))
+    slot, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bitmap = keys.groupBy(slot).agg(mask).toDF("sieve_slot", "sieve_mask")
+    marked = facts.join(F.broadcast(bitmap), slot == F.col("sieve_slot"), "left")
+    passes = F.bit_get(F.zeroifnull("sieve_mask"), place) == 1
+    return marked.where(passes).drop(*bitmap.columns), marked.where(~passes).drop(*bitmap.columns)
+
+
 def having_key_in(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The facts whose key occurs in another table, however often."""
     keys = others.select(key)
@@ -104,38 +142,52 @@ def hot_keys(facts: DataFrame, key: str) -> list[tuple[Any, float]]:
     return [(row[key], row.hits / sampled) for row in hot]
 
 
+def is_among(key: Column, values: list) -> Column:
+    """Whether a key is one of some values, null being a value like any other."""
+    known = [F.lit(value) for value in values if value is not None]
+    is_listed = key.isNotNull() & key.isin(known) if known else F.lit(False)
+    return is_listed | key.isNull() if None in values else is_listed
+
+
 def look_up_each(
-    rows: DataFrame, catalogue: DataFrame, *columns: str, sorted_by: str | None = None
+    rows: DataFrame,
+    catalogue: DataFrame,
+    *columns: str,
+    sorted_by: str | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Replace the keys in array columns by their values in a two-column catalogue.
 
-    Values come sorted and keep their repeats. Unknown keys and null values are left out. A short
-    catalogue becomes a map in the plan; a long one is joined once per different array. Rows that
-    are said to be `sorted_by` a column still are afterwards.
+    Values come sorted, unless told to `keep_order`, and keep their repeats. Unknown keys and null
+    values are left out. A short catalogue becomes a map in the plan; a long one is joined once per
+    different array. Rows that are said to be `sorted_by` a column still are afterwards.
     """
     entries = catalogue.toDF("key", "value").dropna()
     listed = entries.take(_MAX_INLINE_ENTRIES + 1) if _is_small(entries) else None
     if listed is None or len(listed) > _MAX_INLINE_ENTRIES:
         for column in columns:
-            rows = _look_up_by_join(rows, entries, column)
+            rows = _look_up_by_join(rows, entries, column, keep_order)
         return rows.orderBy(sorted_by) if sorted_by else rows
     as_text = json.dumps([entry.asDict(recursive=True) for entry in listed])
     inline = F.map_from_entries(F.from_json(F.lit(as_text), ArrayType(entries.schema)))
     for column in columns:
-        values = F.transform(column, lambda key: F.try_element_at(inline, key))
-        known = F.sort_array(F.array_compact(values))
+        values = F.array_compact(F.transform(column, lambda key: F.try_element_at(inline, key)))
+        known = values if keep_order else F.sort_array(values)
         rows = rows.withColumn(column, F.when(F.size(column) == 0, F.array()).otherwise(known))
     return rows
 
 
-def _look_up_by_join(rows: DataFrame, entries: DataFrame, column: str) -> DataFrame:
+def _look_up_by_join(
+    rows: DataFrame, entries: DataFrame, column: str, keep_order: bool
+) -> DataFrame:
     tagged = rows.withColumn("spelling", F.to_json(column))
     keys = tagged.select("spelling", column).distinct()
-    keys = keys.select("spelling", F.explode_outer(column).alias("key"))
+    keys = keys.select("spelling", F.posexplode_outer(column).alias("at", "key"))
+    found = F.when(F.isnotnull("value"), F.struct(["at", "value"] if keep_order else ["value"]))
     values = (
         join_many_to_one(keys, entries, "key", "left")
         .groupBy("spelling")
-        .agg(F.sort_array(F.collect_list("value")).alias(column))
+        .agg(F.sort_array(F.collect_list(found))["value"].alias(column))
     )
     return join_many_to_one(tagged.drop(column), values, "spelling", "left").select(*rows.columns)
 
@@ -148,10 +200,7 @@ def _salt_count(key: Column, hot: list[tuple[Any, float]], partitions: int) -> C
     tiers = defaultdict(list)
     for value, share in hot:
         tiers[2 ** int(share * partitions * _SALTS_PER_PARTITION).bit_length()].append(value)
-    needed = []
-    for salts, values in tiers.items():
-        is_listed = key.isin([F.lit(value) for value in values])
-        needed.append(F.when(is_listed | key.isNull() if None in values else is_listed, salts))
+    needed = (F.when(is_among(key, values), salts) for salts, values in tiers.items())
     return F.coalesce(*needed, F.lit(1))
 
 

@@ -45,6 +45,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """A line that names a file or folder, and changes when files are added to it or replaced."""
+    file_system, location = _locate(spark, path)
+    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    figures = content.getFileCount(), content.getLength(), status.getModificationTime()
+    return " ".join([qualified(spark, path), *map(str, figures)])
+
+
 def parquet_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that Spark infers for a table. That of a single file is read without a job."""
     if is_folder(spark, path):

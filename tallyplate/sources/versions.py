@@ -37,13 +37,20 @@ class VersionedFolder:
         finally:
             _made_in_this_run[folder.name] = folder
 
+    def has_version(self) -> bool:
+        """Whether any version has been finished."""
+        return bool(self._markers())
+
+    def finished(self) -> list[str]:
+        """The folders of all versions that were ever current, whether or not they still exist."""
+        return list(map(self._folder_of, self._markers()))
+
     def current(self) -> str:
         """The folder of the version that was finished last."""
         markers = self._markers()
         if not markers:
             raise SourceError(f"nothing has been stored in {self._path}")
-        name = files.read_text(self._spark, files.child(self._path, _MARKERS, markers[-1]))
-        return files.child(self._path, name)
+        return self._folder_of(markers[-1])
 
     def outdated(self) -> list[str]:
         """The folders of all other versions, finished or not."""
@@ -58,24 +65,45 @@ class VersionedFolder:
             if folder := _made_in_this_run.pop(ended[path], None):
                 folder.discard()
 
+    def _folder_of(self, marker: str) -> str:
+        name = files.read_text(self._spark, files.child(self._path, _MARKERS, marker))
+        return files.child(self._path, name)
+
     def _markers(self) -> list[str]:
         names = files.list_names(self._spark, files.child(self._path, _MARKERS))
         return list(filter(str.isdigit, names))
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make these rows the result at `path`, in place of any earlier one, and read them back."""
-    spark = rows.sparkSession
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An empty folder that takes the place of the result at `path` if the block ends well."""
     for name in files.list_names(spark, path):
         if name != _MARKERS and not name.startswith(f"{_LABEL}-"):
             raise FileExistsError(f"{path} is not a stored result: it holds {name}")
     versions = VersionedFolder(spark, path)
     with versions.new_version() as folder:
-        rows.write.partitionBy(list(partition_by)).parquet(folder, mode="append")
+        yield folder
     versions.discard_own_outdated()
-    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make these rows the result at `path`, in place of any earlier one, and read them back."""
+    with replacing(rows.sparkSession, path) as folder:
+        rows.write.partitionBy(list(partition_by)).parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The plain Parquet folder of the result that was last stored at `path`."""
     return VersionedFolder(spark, path).current()
+
+
+def stored_results(spark: SparkSession, folder: str) -> list[VersionedFolder]:
+    """The results that were stored at a path or directly below it."""
+    paths = [folder, *(files.child(folder, name) for name in files.list_names(spark, folder))]
+    listed = ((VersionedFolder(spark, path), files.list_names(spark, path)) for path in paths)
+    return [
+        result
+        for result, names in listed
+        if any(name.startswith(f"{_LABEL}-") for name in names) and result.has_version()
+    ]
