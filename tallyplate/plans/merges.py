@@ -8,7 +8,7 @@ from tallyplate.functions import total
 from tallyplate.loyalty import items
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
 from tallyplate.orders.lines import order_summaries
-from tallyplate.sources import KeyedTable, within_ranges_of
+from tallyplate.sources import KeyedTable, RunningTotals, within_ranges_of
 
 
 class PointsBalances:
@@ -18,7 +18,7 @@ class PointsBalances:
         "customer_id bigint, items bigint, points bigint, last_order_date date, "
         "first_batch bigint, last_batch bigint"
     )
-    _COMBINE = {
+    _FOLDS = {
         "items": F.sum,
         "points": F.sum,
         "last_order_date": F.max,
@@ -27,7 +27,7 @@ class PointsBalances:
     }
 
     def __init__(self, spark: SparkSession, path: str, rule: PointsRule = STANDARD_RULE):
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["customer_id"])
+        self._table = RunningTotals(spark, path, self._SCHEMA, self._FOLDS)
         self._rule = rule
 
     def read(self) -> DataFrame:
@@ -47,7 +47,7 @@ class PointsBalances:
             )
             .withColumns({"first_batch": batch, "last_batch": batch})
         )
-        return self._table.accumulate(earned, batch_id, self._COMBINE)
+        return self._table.add(earned, batch_id)
 
 
 class OrderStatuses:

@@ -12,7 +12,7 @@ from tallyplate.delivery.couriers import courier_outcomes, with_success_rate
 from tallyplate.delivery.reports import typed_columns
 from tallyplate.functions import add_seconds, seconds_between
 from tallyplate.operators import merge_intervals
-from tallyplate.sources import KeyedTable, staged
+from tallyplate.sources import KeyedTable, RunningTotals, staged
 from tallyplate.sources.keyed_table import REMOVED
 from tallyplate.streaming.feeds import first_sightings
 from tallyplate.streaming.live_job import LiveJob
@@ -26,11 +26,11 @@ _SHIFT_SCHEMA = (
 def courier_success(runner_orders: DataFrame, output_dir: str) -> LiveJob:
     """Keep each known courier's assigned and delivered orders, read with their success rate."""
     schema = "runner_id bigint, assigned bigint, delivered bigint"
-    table = KeyedTable(runner_orders.sparkSession, output_dir, schema, ["runner_id"])
+    sums = {"assigned": F.sum, "delivered": F.sum}
+    table = RunningTotals(runner_orders.sparkSession, output_dir, schema, sums)
 
     def store_batch(batch: DataFrame, batch_id: int) -> bool:
-        sums = {"assigned": F.sum, "delivered": F.sum}
-        return table.accumulate(courier_outcomes(batch), batch_id, sums)
+        return table.add(courier_outcomes(batch), batch_id)
 
     def read() -> DataFrame:
         return with_success_rate(table.read())

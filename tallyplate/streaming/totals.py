@@ -8,7 +8,7 @@ from tallyplate.loyalty.points import points_earned
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
 from tallyplate.orders.lines import is_changed, timed
 from tallyplate.recipes.usage import portions
-from tallyplate.sources import KeyedTable
+from tallyplate.sources import KeyedTable, RunningTotals
 from tallyplate.streaming.live_job import LiveJob
 
 
@@ -38,7 +38,7 @@ def ingredient_demand(
     """
     keys = ["window_start", "topping_name"]
     schema = "window_start timestamp_ntz, topping_name string, portions bigint"
-    table = KeyedTable(lines.sparkSession, output_dir, schema, keys)
+    table = RunningTotals(lines.sparkSession, output_dir, schema, {"portions": F.sum})
     slide_seconds = slide_hours * 3600
     starts = [add_seconds(F.col("slide"), -n * slide_seconds) for n in range(slides_per_window)]
 
@@ -49,7 +49,7 @@ def ingredient_demand(
             .groupBy(*keys)
             .agg(F.sum("portions").alias("portions"))
         )
-        return table.accumulate(windows, batch_id, {"portions": F.sum})
+        return table.add(windows, batch_id)
 
     slotted = timed(lines).select(
         slot_start(F.col("order_time"), slide_hours).alias("slide"),
@@ -69,10 +69,10 @@ def loyalty_points(
 ) -> LiveJob:
     """Keep every known customer's items and points. The stored balances are the only state."""
     schema = "customer_id bigint, items bigint, points bigint"
-    table = KeyedTable(purchases.sparkSession, output_dir, schema, ["customer_id"])
+    sums = {"items": F.sum, "points": F.sum}
+    table = RunningTotals(purchases.sparkSession, output_dir, schema, sums)
 
     def store_batch(batch: DataFrame, batch_id: int) -> bool:
-        earned = points_earned(batch, menu, members, rule)
-        return table.accumulate(earned, batch_id, {"items": F.sum, "points": F.sum})
+        return table.add(points_earned(batch, menu, members, rule), batch_id)
 
     return LiveJob(purchases, store_batch, table.read, output_dir)

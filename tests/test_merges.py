@@ -28,6 +28,21 @@ def test_balances_survive_a_stop_and_ignore_a_replay(spark, worked_dir, tmp_path
     assert_same_rows(rows_of(restarted.read()), [updated, inserted, untouched])
 
 
+def test_an_ordinary_batch_reads_no_stored_balance(spark, worked_dir, tmp_path):
+    menu, balances = Tables(spark, worked_dir).menu, PointsBalances(spark, str(tmp_path))
+    soup = ["id AS customer_id", "DATE '2021-01-05' AS order_date", "2L AS product_id"]
+    balances.merge_purchases(spark.range(10_000).selectExpr(*soup), menu, 1)
+    stored = {path: path.read_bytes() for path in tmp_path.glob("**/*.parquet")}
+    # The files are corrupted on purpose, so that any attempt to read them would fail.
+    for path in stored:
+        path.write_bytes(b"not Parquet")
+    assert balances.merge_purchases(spark.range(0, 10_000, 20).selectExpr(*soup), menu, 2)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert spark.read.parquet(str(tmp_path / "rows" / "version=1")).count() == 500
+    assert_same_rows(rows_of(balances.read().groupBy("points").count()), [(40, 9500), (80, 500)])
+
+
 def test_statuses_are_the_same_whichever_side_comes_first(spark, worked_dir, tmp_path):
     raw = Tables(spark, worked_dir)
     lines = raw.customer_orders.where("order_id <> 4")

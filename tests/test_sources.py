@@ -16,6 +16,7 @@ from tallyplate.sources import (
     BatchLog,
     ConcurrentWriteError,
     KeyedTable,
+    RunningTotals,
     SourceError,
     Tables,
     batch_log,
@@ -166,11 +167,36 @@ def test_upserts_and_removals_across_snapshots(spark, table, monkeypatch):
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
-def test_batches_count_once_in_any_order(spark, table):
-    batch = changes(spark, k1=10).drop("removed")
-    applied = [table.accumulate(batch, batch_id, {"value": F.sum}) for batch_id in (5, 2, 5, 2)]
+@pytest.fixture
+def totals(spark, tmp_path):
+    return RunningTotals(spark, str(tmp_path), "key bigint, value bigint", {"value": F.sum})
+
+
+def test_batches_count_once_in_any_order(spark, totals):
+    applied = [totals.add(changes(spark, k1=10), batch_id) for batch_id in (5, 2, 5, 2)]
     assert applied == [True, True, False, False]
-    assert rows_of(table.read()) == [(1, 20)]
+    assert rows_of(totals.read()) == [(1, 20)]
+
+
+def test_increments_are_folded_on_reading_and_at_snapshots(spark, totals, monkeypatch, power_cut):
+    monkeypatch.setattr(batch_log, "SNAPSHOT_EVERY", 3)
+    assert rows_of(totals.read()) == []
+    for batch_id in range(5):
+        batch = changes(spark, k9=1, **{f"k{batch_id}": 7})
+        power_cut(after_commit=batch_id % 2 == 0)
+        with pytest.raises(OSError, match="power cut"):
+            totals.add(batch, batch_id)
+        totals.add(batch, batch_id)
+        expected = [(9, batch_id + 1), *((key, 7) for key in range(batch_id + 1))]
+        assert_same_rows(rows_of(totals.read()), expected)
+    assert len(totals.superseded_folders()) == 3 and len(totals.read().inputFiles()) == 2
+    assert "EqualTo(key,9)" in plan_of(totals.read().where("key = 9"))
+
+
+def test_rows_that_replace_each_other_are_never_added_up(spark, table, totals):
+    table.upsert(changes(spark, k1=1), 0)
+    with pytest.raises(SourceError, match="not increments"):
+        totals.read()
 
 
 def test_a_failed_write_leaves_the_earlier_table_and_can_be_repeated(spark, table):
@@ -209,12 +235,10 @@ def test_changes_that_were_computed_from_an_outdated_table_are_refused(spark, ta
     assert rows_of(table.read()) == [(1, 1)] and not table.has_batch(8)
 
 
-def test_a_batch_reads_only_the_stored_keys_near_its_own(spark, table, monkeypatch):
+def test_a_batch_reads_only_the_stored_keys_near_its_own(spark, table):
     table.upsert(spark.range(10_000).selectExpr("id AS key", "id AS value"), 0)
-    plans = []
-    monkeypatch.setattr(table, "upsert", lambda rows, *_: plans.append(plan_of(rows)))
-    table.accumulate(changes(spark, k5=1, k8=1, k9000=1).drop("removed"), 1, {"value": F.sum})
-    pushed = " ".join(re.findall("PushedFilters: .*", plans[0]))
+    near = table.read(among=within_ranges_of(changes(spark, k5=1, k8=1, k9000=1), "key"))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(near)))
     assert "And(GreaterThanOrEqual(key,5),LessThanOrEqual(key,8))" in pushed
     assert "And(GreaterThanOrEqual(key,9000),LessThanOrEqual(key,9000))" in pushed
 
