@@ -1,25 +1,28 @@
-"""Toxicity by cumulative-link ordinal regression (McCullagh, 1980).
+"""Grading toxicity by ordinal regression on the densities of a text's words and stems.
 
-A text has one latent severity: a weighted sum of the densities of its terms. Ordered thresholds
-cut that scale into grades, with P(grade > k) = sigmoid(severity - threshold k), so that all grades
-share the same weights.
+Every term of the examples may get a weight, of either sign, and the elastic net decides which do.
+The matrix of densities is a table with a row per term. Tasks work out the slope of the misfit for
+all terms, and only those whose slope outweighs the penalty are fetched and fitted. Once there are
+no more of those, the fit is the best one over the whole vocabulary.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyplate.llm import arrays
+from tallyplate.llm import ordinal
 from tallyplate.llm.hashing import scrambled, xxh64
-from tallyplate.llm.learning import descend, labelled_sample, sigmoid
+from tallyplate.llm.learning import labelled_sample
+from tallyplate.llm.ordinal import Features, Penalty
 from tallyplate.llm.tasks import Columns, map_blocks, per_document
 from tallyplate.llm.words import Words
-from tallyplate.sources import materialize
+from tallyplate.sources import staged
 
 # A longer word also counts under its first bytes, which its inflected forms share.
 _STEM_BYTES = 6
@@ -27,19 +30,8 @@ _STEM_BYTES = 6
 # Added to a text's length, so that one word of a very short text does not outweigh everything.
 _PRIOR_WORDS = 20
 
-_LASSO, _RIDGE = 0.3, 0.01
-_STEPS, _RATE = 800, 0.2
-
-
-class _Features(NamedTuple):
-    """A sparse matrix of texts by vocabulary terms, with each term's hits per hundred words."""
-
-    texts: np.ndarray
-    terms: np.ndarray
-    densities: np.ndarray
-
-    def times(self, weights: np.ndarray, text_count: int) -> np.ndarray:
-        return arrays.sums(self.texts, self.densities * weights[self.terms], text_count)
+# A round of fitting takes in this many new terms at most, or as many as it has already.
+_FIRST_ROUND_TERMS = 1024
 
 
 @dataclass(frozen=True)
@@ -53,47 +45,55 @@ class SeverityModel:
 
     def grade_probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text, with the probability of each grade."""
-        severity = _features(texts, self.terms).times(self.weights, len(texts))
-        above = sigmoid(severity[:, None] - self.thresholds)
-        return np.abs(np.diff(above, axis=1, prepend=1.0, append=0.0))
+        words = Words.folded(texts)
+        hashes, owners = _terms(words)
+        features = _densities(words, owners, self._index.get_indexer(hashes))
+        return ordinal.rank_probabilities(features.times(self.weights, len(texts)), self.thresholds)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.terms)
 
 
 def train_severity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 1024,
     split_flags_into: int = 1,
+    penalty: Penalty = Penalty(),
 ) -> SeverityModel:
     """Learn from `labels` (`doc_id`, `label`): 0 for a clean text, and higher for a worse one.
 
-    At most `max_rows` labelled documents are used, reduced to the `max_terms` terms that go most
-    clearly with abuse. Where labels are mere 0/1 flags, `split_flags_into` ranks the flagged
-    texts by a first fit and divides them evenly into that many grades; those then tell how dense
-    the abuse is, not how a person would judge it. Without examples, every text gets grade 0.
+    At most `max_rows` labelled documents are used, whole and with all their terms; see
+    `labelled_sample` for null and repeated ids. Where labels are mere 0/1 flags,
+    `split_flags_into` ranks the flagged texts by a first fit and divides them evenly into that
+    many grades; those then tell how dense the abuse is, not how a person would judge it. Without
+    examples, every text gets grade 0.
     """
-    examples = materialize(labelled_sample(documents, labels, max_rows), "examples")
-    listed = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
-    terms = _telling_terms(examples, listed["label"].to_numpy(), max_terms)
-    features = _collect_features(examples, listed["doc_id"].to_numpy(), terms)
-    grades, ranks = np.unique(listed["label"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return SeverityModel(terms, np.zeros(len(terms)), np.zeros(0), np.append(grades, 0)[:1])
-    weights, thresholds = _fit(features, ranks, len(terms))
-    if split_flags_into > 1 and grades.tolist() == [0, 1]:
-        severity = features.times(weights, len(ranks))
-        cuts = np.quantile(severity[ranks == 1], np.arange(1, split_flags_into) / split_flags_into)
-        split = ranks * (1 + np.searchsorted(cuts, severity))
-        grades, ranks = np.unique(split, return_inverse=True)
-        weights, thresholds = _fit(features, ranks, len(terms))
-    return SeverityModel(terms, weights, thresholds, grades)
+    if min(penalty) <= 0:
+        raise ValueError("both parts of the penalty must be above 0")
+    with staged(labelled_sample(documents, labels, max_rows), "examples") as examples:
+        listed = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
+        given = listed["label"].to_numpy()
+        if len(grades := np.unique(given)) < 2:
+            no_terms = np.zeros(0, np.uint64), np.zeros(0)
+            return SeverityModel(*no_terms, np.zeros(0), np.append(grades, 0)[:1])
+        with staged(_term_table(examples, listed["doc_id"].to_numpy()), "terms") as table:
+            fitting = _Fitting(table, penalty)
+            model = fitting.fit(given)
+            if split_flags_into > 1 and grades.tolist() == [0, 1]:
+                severity, shares = fitting.severity(len(given)), np.arange(1, split_flags_into)
+                cuts = np.quantile(severity[given == 1], shares / split_flags_into)
+                model = fitting.fit(given * (1 + np.searchsorted(cuts, severity)))
+            return model
 
 
 def score_toxicity(documents: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
-    """Give each whole text its `expected_severity` and its likeliest `grade`.
+    """Give each whole text, however long, its `expected_severity` and its likeliest `grade`.
 
-    `score` is the probability of any grade above 0, and `toxic` says that it reaches `cutoff`.
-    Null and empty texts have no terms, and score like any other text without a telling one.
+    `score` is the probability of any grade above 0, and `toxic` says that it reaches `cutoff`. Of
+    two grades that tie, the lower wins. Null and empty texts have no terms, and score like any
+    other text without a telling one. Each repeated row is scored, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -111,6 +111,53 @@ def score_toxicity(documents: DataFrame, model: SeverityModel, cutoff: float = 0
     return per_document(documents, score, schema)
 
 
+class _Fitting:
+    """The terms that have been fetched so far and their weights, from which the next fit starts."""
+
+    def __init__(self, table: DataFrame, penalty: Penalty):
+        self._table, self._penalty = table, penalty
+        self._terms, self._weights = np.zeros(0, np.int64), np.zeros(0)
+        self._features = Features(self._terms, self._terms, self._weights)
+
+    def severity(self, text_count: int) -> np.ndarray:
+        """The latent severity of each example."""
+        return self._features.times(self._weights, text_count)
+
+    def fit(self, labels: np.ndarray) -> SeverityModel:
+        """Fit and fetch in turn, until no other term would leave zero."""
+        grades, ranks = np.unique(labels, return_inverse=True)
+        thresholds = ordinal.first_thresholds(ranks)
+        while True:
+            start = self._weights, thresholds
+            self._weights, thresholds = ordinal.fit(self._features, ranks, *start, self._penalty)
+            slopes = ordinal.misfit(self.severity(len(ranks)), thresholds, ranks).by_severity
+            if not self._fetch_steepest(slopes):
+                used = self._weights != 0
+                terms = self._terms[used].view(np.uint64)
+                return SeverityModel(terms, self._weights[used], thresholds, grades)
+
+    def _fetch_steepest(self, by_severity: np.ndarray) -> int:
+        fetched, bar = self._terms, self._penalty.lasso + ordinal.TOLERANCE
+
+        def steep(block: pa.RecordBatch) -> Iterator[Columns]:
+            by_term = _as_features(block["cells"]).transposed()
+            slopes = np.abs(by_term.times(by_severity, len(block)))
+            chosen = np.flatnonzero(slopes > bar)
+            chosen = chosen[~np.isin(block["term"].take(chosen), fetched)]
+            terms, cells = block.take(chosen).columns
+            yield {"term": terms, "cells": cells, "slope": slopes[chosen]}
+
+        found = map_blocks(self._table, steep, f"{self._table.schema.toDDL()}, slope double")
+        wanted = max(len(fetched), _FIRST_ROUND_TERMS)
+        new = found.orderBy(F.desc("slope"), "term").limit(wanted).toArrow()
+        rows, columns, values = _as_features(new["cells"].combine_chunks())
+        more = rows, columns + len(fetched), values
+        self._features = Features(*map(np.append, self._features, more))
+        self._terms = np.append(fetched, new["term"].to_numpy())
+        self._weights = np.append(self._weights, np.zeros(len(new)))
+        return len(new)
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and stem, and the text that it stands in."""
     long = np.flatnonzero(np.diff(words.edges) > _STEM_BYTES + 1)
@@ -118,72 +165,29 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.append(words.hashes(), stems), np.append(words.owners, words.owners[long])
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> _Features:
-    words = Words.folded(texts)
-    hashes, owners = _terms(words)
-    terms = arrays.positions_in(vocabulary, hashes)
-    cells, hits = np.unique((owners * len(vocabulary) + terms)[terms >= 0], return_counts=True)
-    owners, terms = np.divmod(cells, len(vocabulary))
-    return _Features(owners, terms, 100 * hits / (words.counts[owners] + _PRIOR_WORDS))
-
-
-def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int) -> np.ndarray:
-    """The terms whose texts are above the lowest label more often than chance would have it."""
-    lowest = min(labels, default=0)
-    share = np.count_nonzero(labels > lowest) / max(len(labels), 1)
-
-    def tally(block: pa.RecordBatch) -> Iterator[Columns]:
-        hashes, owners = _terms(Words.folded(block["text"]))
-        distinct, terms = np.unique(hashes, return_inverse=True)
-        terms, owners = np.divmod(np.unique(terms * len(block) + owners), len(block))
-        is_above = block["label"].to_numpy() > lowest
-        excess = arrays.sums(terms, is_above[owners] - share, len(distinct))
-        yield {"term": distinct.view(np.int64), "texts": np.bincount(terms), "excess": excess}
-
-    best = (
-        map_blocks(examples, tally, "term bigint, texts bigint, excess double")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.round(F.sum("excess"), 6).alias("excess"))
-        .where((F.col("texts") > 1) & (F.col("excess") > 0))
-        .orderBy(F.desc(F.col("excess") / F.sqrt(F.col("texts") + 1)), "term")
-        .limit(max_terms)
-    )
-    return best.toArrow()["term"].to_numpy().view(np.uint64)
-
-
-def _collect_features(examples: DataFrame, ids: np.ndarray, vocabulary: np.ndarray) -> _Features:
-    def cells(block: pa.RecordBatch) -> Iterator[Columns]:
-        texts, terms, densities = _features(block["text"], vocabulary)
-        yield {"doc_id": block["doc_id"].take(texts), "term": terms, "density": densities}
+def _densities(words: Words, owners: np.ndarray, terms: np.ndarray) -> Features:
+    """Texts by numbered terms, with each term's hits per hundred words. Number -1 is skipped."""
+    cells, hits = np.unique((terms * len(words.counts) + owners)[terms >= 0], return_counts=True)
+    terms, owners = np.divmod(cells, len(words.counts))
+    return Features(owners, terms, 100 * hits / (words.counts[owners] + _PRIOR_WORDS))
+
 
-    found = map_blocks(examples, cells, "doc_id bigint, term int, density double").toArrow()
-    doc_ids, terms, densities = (column.to_numpy() for column in found.sort_by("doc_id").columns)
-    return _Features(np.searchsorted(ids, doc_ids), terms, densities)
+def _term_table(examples: DataFrame, ids: np.ndarray) -> DataFrame:
+    """Each `term` with its `cells`, of which it has at most one per example."""
 
+    def cells(block: pa.RecordBatch) -> Iterator[Columns]:
+        words = Words.folded(block["text"])
+        hashes, owners = _terms(words)
+        numbers, distinct = pd.factorize(hashes.view(np.int64))
+        texts, terms, densities = _densities(words, owners, numbers)
+        places = np.searchsorted(ids, block["doc_id"].to_numpy())
+        yield {"term": distinct[terms], "place": places[texts], "density": densities}
 
-def _fit(features: _Features, ranks: np.ndarray, term_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest likelihood under an elastic-net penalty.
+    found = map_blocks(examples, cells, "term bigint, place int, density double")
+    listed = F.sort_array(F.collect_list(F.struct("place", "density")))
+    return found.repartition("term").groupBy("term").agg(listed.alias("cells"))
 
-    Thresholds are learned as the first one and the logarithms of the gaps, so they stay in order.
-    """
-    weights, first, log_gaps = np.zeros(term_count), np.zeros(1), np.zeros(ranks.max() - 1)
-
-    def thresholds() -> np.ndarray:
-        return np.cumsum(np.append(first, np.exp(log_gaps)))
-
-    def gradients() -> list[np.ndarray]:
-        severity = features.times(weights, len(ranks))
-        cuts = np.concatenate([[-np.inf], thresholds(), [np.inf]])
-        reaches, passes = sigmoid(severity - cuts[ranks]), sigmoid(severity - cuts[ranks + 1])
-        width = cuts[ranks + 1] - cuts[ranks]
-        squeeze = np.exp(-width) / -np.expm1(-width)
-        by_cut = arrays.sums(ranks, 1 - reaches + squeeze, len(cuts))
-        by_cut -= arrays.sums(ranks + 1, passes + squeeze, len(cuts))
-        from_here_up = np.cumsum(by_cut[-2:0:-1])[::-1]
-        pull = features.densities * (reaches + passes - 1)[features.texts]
-        penalty = _LASSO * np.tanh(weights / 0.05) + _RIDGE * weights
-        by_weight = arrays.sums(features.terms, pull, term_count) + penalty
-        return [by_weight, from_here_up[:1], from_here_up[1:] * np.exp(log_gaps)]
-
-    descend([weights, first, log_gaps], gradients, _STEPS, _RATE)
-    return weights, thresholds()
+
+def _as_features(cells: pa.Array) -> Features:
+    places, densities = (column.to_numpy() for column in cells.flatten().flatten())
+    return Features(places, np.repeat(np.arange(len(cells)), cells.value_lengths()), densities)

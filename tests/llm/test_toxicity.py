@@ -1,12 +1,17 @@
 """Ordinal regression of severity. The abusive words of these tests are made up."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from tallyplate.llm import queries
+from tallyplate.llm import ordinal, queries, toxicity
+from tallyplate.llm.hashing import scrambled
 from tallyplate.llm.toxicity import score_toxicity, train_severity_model
 from tests.llm import samples
 from tests.support import assert_same_rows, rows_of
@@ -20,6 +25,25 @@ def graded_texts(seed, count):
     return [f"{samples.prose(draw, 30)} {INSULTS[grade]}" for grade in grades], grades
 
 
+def plain_densities(text):
+    """The hits per hundred words of each hashed word and stem, for a text of plain letters."""
+    words = text.lower().replace("!", "").encode().split()
+    stems = [xxhash.xxh64_intdigest(word[:6], 42) for word in words if len(word) > 6]
+    terms = [xxhash.xxh64_intdigest(word, 42) for word in words]
+    terms += scrambled(np.array(stems, np.uint64)).tolist()
+    return {term: 100 * hits / (len(words) + 20) for term, hits in Counter(terms).items()}
+
+
+def plain_chances(severity, thresholds):
+    above = [1, *(1 / (1 + math.exp(threshold - severity)) for threshold in thresholds), 0]
+    return [reaches - passes for reaches, passes in pairwise(above)]
+
+
+def plain_severity(model, text):
+    weights = dict(zip(model.terms.tolist(), model.weights))
+    return sum(weights.get(term, 0) * density for term, density in plain_densities(text).items())
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts, grades = graded_texts(0, 400)
@@ -36,6 +60,65 @@ def test_held_out_grades_follow_from_one_scale_and_ordered_thresholds(spark, mod
     assert np.allclose(model.grade_probabilities(pa.array(texts)).sum(axis=1), 1)
 
 
+def test_grades_and_expected_severity_equal_a_plain_computation(spark, model):
+    texts, _ = graded_texts(3, 40)
+    expected = []
+    for text in texts:
+        chances = plain_chances(plain_severity(model, text), model.thresholds)
+        severity = sum(grade * chance for grade, chance in enumerate(chances))
+        expected.append((chances[0] <= 0.5, 1 - chances[0], severity, np.argmax(chances)))
+    scored = score_toxicity(samples.documents(spark, texts), model).drop("doc_id", "document")
+    assert_same_rows(rows_of(scored), expected, ordered=True)
+
+
+def test_the_slopes_of_the_misfit_equal_finite_differences():
+    ranks = np.array([0, 1, 2, 3, 3, 0])
+    point = np.append(np.random.default_rng(0).normal(0, 2, len(ranks)), [-1.0, 0.5, 0.8])
+
+    def loss(at):
+        return -sum(math.log(plain_chances(s, at[-3:])[rank]) for s, rank in zip(at, ranks))
+
+    found = ordinal.misfit(point[:-3], point[-3:], ranks)
+    differences = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(9)]
+    assert found.loss == pytest.approx(loss(point))
+    assert [*found.by_severity, *found.by_threshold] == pytest.approx(differences, abs=1e-6)
+
+
+def test_no_term_of_the_whole_vocabulary_could_improve_the_fit(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_FIRST_ROUND_TERMS", 8)
+    texts, grades = graded_texts(4, 150)
+    texts, grades = [*texts, *["vexxoth quoted"] * 5], [*grades[:130], *[1, 0] * 10, *[0] * 5]
+    model = train_severity_model(samples.documents(spark, texts), samples.labels(spark, grades))
+    severity = np.array([plain_severity(model, text) for text in texts])
+    by_text = ordinal.misfit(severity, model.thresholds, np.array(grades)).by_severity
+    slopes, weights = Counter(), dict(zip(model.terms.tolist(), model.weights))
+    for text, slope in zip(texts, by_text):
+        slopes.update({term: slope * density for term, density in plain_densities(text).items()})
+    lasso, ridge = ordinal.Penalty()
+    for term, slope in slopes.items():
+        weight = weights.get(term, 0)
+        pull = abs(slope + ridge * weight + lasso * np.sign(weight)) - lasso * (weight == 0)
+        assert pull <= 2 * ordinal.TOLERANCE
+    assert model.weights.min() < 0 and len(weights) < len(slopes) / 4
+
+
+def test_thousands_of_rare_abusive_words_are_all_learned(spark):
+    draw = random.Random(0)
+    common = samples.prose(draw, 300).split()
+    abusive = ["".join(draw.choices("bgvxz", k=12)) for _ in range(3000)]
+
+    def corpus(rounds):
+        endings = [*abusive, *[""] * len(abusive)] * rounds
+        texts = [" ".join([*draw.choices(common, k=30), ending]) for ending in endings]
+        return samples.documents(spark, texts), np.array(endings) != ""
+
+    documents, flags = corpus(3)
+    model = train_severity_model(documents, samples.labels(spark, flags.astype(np.int32)))
+    documents, flags = corpus(1)
+    found = score_toxicity(documents, model).select("toxic").toPandas().toxic
+    assert found[flags].mean() >= 0.95 and found[~flags].mean() <= 0.01
+
+
 def test_the_end_of_a_long_text_counts(model):
     clean = samples.prose(random.Random(2), 20_000)
     chances = model.grade_probabilities(pa.array([clean, clean + " grubzug" * 500]))
