@@ -1,182 +1,252 @@
 """Language identification by word-first backoff (Jauhiainen, Lindén and Jauhiainen, 2016).
 
-A word that the model knows scores its log frequency in each language. Any other word scores the
+A word that the profiles know scores its log frequency in each language. Any other word scores the
 mean over its known character n-grams of the greatest length at which it has some.
+
+The profiles grow with the corpus, so only their most frequent part travels to the texts. The words
+that it lacks are set aside as *pending*, and are joined with the whole table.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.llm import arrays
-from tallyplate.llm.hashing import scrambled, xxh64
-from tallyplate.llm.learning import top_rows
-from tallyplate.llm.tasks import LARGE_BLOCK_BYTES, Columns, map_blocks, per_document
-from tallyplate.llm.words import SPACE, Words
-from tallyplate.operators import join_catalogue
+from tallyplate.llm.hashing import digest
+from tallyplate.llm.language_profiles import (
+    GAIN_PER_NAT,
+    WHOLE_WORD,
+    LanguageProfiles,
+    features_of,
+    letter_words,
+)
+from tallyplate.llm.learning import heaviest_within
+from tallyplate.llm.tasks import Columns, map_blocks, per_text
+from tallyplate.llm.words import Words
+from tallyplate.operators import join_few, join_many_to_one
 from tallyplate.sources import materialize
 
 UNDETERMINED = "und"
 
-_LETTERS_AND_MARKS = "LM"
+_TALLY = (
+    "n_words bigint, gains array<bigint>, votes array<bigint>, "
+    "pending array<struct<feature: bigint, text: binary, hits: bigint>>"
+)
+
+# A word yields many n-grams, so fewer bytes of words than of texts are taken at once.
+_WORD_BLOCK_BYTES = 1 << 18
+
+
+def judge_languages(
+    documents: DataFrame, profiles: LanguageProfiles, broadcast_weights: int = 1_000_000
+) -> DataFrame:
+    """Give each row its `doc_id`, the `digest` of its text, and that whole text's language.
 
-# Whole words are counted as the n-grams of this length.
-_WHOLE_WORD = 0
+    `lang_pred` is the likeliest language and `score` its probability, which nears 1 for almost any
+    long text. `agreement` does not: it is the share of the words that score best in that language.
+
+    A null text or one without a letter is `und` with zeros, as is every text if no language was
+    learned. Ties go to the commonest language, so a text in an unknown script gets that one, with
+    a score of one over the number of languages and no agreement. Each repeated row is judged, and
+    an empty table gives no rows. Executors hold at most `broadcast_weights` cells of the profiles;
+    the result is the same whatever that number.
+    """
+    spark, held = documents.sparkSession, _HeldProfiles.of(profiles, broadcast_weights)
+    shared = spark.sparkContext.broadcast(held)
+    tally = per_text(spark, lambda texts: shared.value.tally(texts), _TALLY)("text").alias("tally")
+    rows = documents.select("doc_id", digest("text").alias("digest"), tally)
+    rows = rows.select("doc_id", "digest", "tally.*")
+    if not held.is_complete:
+        rows = _with_pending_words(rows, profiles, shared)
+
+    highest, is_judged = F.array_max("gains"), F.col("n_words") > 0
+    best = F.array_position("gains", highest).cast("int") - 1
+    odds = F.transform("gains", lambda gain: F.exp((gain - highest) / GAIN_PER_NAT))
+    score = 1 / F.aggregate(odds, F.lit(0.0), lambda total, odd: total + odd)
+    language = F.get(F.lit(profiles.languages).cast("array<string>"), best)
+    return rows.select(
+        "doc_id",
+        "digest",
+        F.when(is_judged, language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(is_judged, score).otherwise(0.0).alias("score"),
+        F.zeroifnull(F.try_divide(F.get("votes", best), "n_words")).alias("agreement"),
+    )
 
-_WORD_COUNTS = "lang string, text binary, hits bigint"
-_FEATURE_COUNTS = "lang string, length int, feature bigint, hits bigint"
+
+def identify_language(
+    documents: DataFrame, profiles: LanguageProfiles, broadcast_weights: int = 1_000_000
+) -> DataFrame:
+    """Like `judge_languages`, with each whole row as `document`. This may shuffle the texts."""
+    verdicts = _by_digest(judge_languages(documents, profiles, broadcast_weights))
+    judged = join_many_to_one(_with_digests(documents), verdicts, "digest")
+    return judged.select("document.doc_id", "lang_pred", "score", "agreement", "document")
+
+
+def drop_unknown_languages(
+    documents: DataFrame, profiles: LanguageProfiles, min_agreement: float
+) -> DataFrame:
+    """The rows whose `agreement` reaches a share above 0, with a null `lang` filled in.
+
+    Only the texts that are dropped or filled in are shuffled. Profiles without a language can tell
+    nothing apart, so then a warning is given and every text with a letter stays as it is.
+    """
+    if not profiles.languages:
+        lettered = documents.where(F.col("text").rlike(r"\p{L}"))
+        if not lettered.isEmpty():
+            warnings.warn("no language was learned, so no text is dropped for its language")
+        return lettered
+    verdicts, rows = _by_digest(judge_languages(documents, profiles)), _with_digests(documents)
+    is_known = (F.col("agreement") > 0) & (F.col("agreement") >= min_agreement)
+    rejected = materialize(verdicts.where(~is_known).select("digest"), "rejected")
+    labelled = join_few(rows.where(F.isnotnull("document.lang")), rejected, "digest", "left_anti")
+    unlabelled = rows.where(F.isnull("document.lang"))
+    filled = join_many_to_one(unlabelled, verdicts.where(is_known), "digest").select(
+        F.col("document").withField("lang", F.col("lang_pred")).alias("document")
+    )
+    return labelled.select("document").union(filled).select("document.*")
 
 
 @dataclass(frozen=True)
-class LanguageProfiles:
-    """The log frequency of each hashed word and n-gram, in a row per language, commonest first."""
+class _HeldProfiles:
+    """The features that every executor holds. Feature i has the cells from `bounds[i]` on."""
 
-    languages: list[str]
     features: pd.Index
-    log_frequencies: np.ndarray
-    longest_gram: int
-
-    def word_scores(self, words: Words) -> np.ndarray:
-        """A column of scores for each word, all zero if not even one of its letters is known."""
-        scores = np.zeros((len(self.languages), len(words)), np.float32)
+    bounds: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+    language_count: int
+    backoff: list[int]
+    is_complete: bool
+
+    @classmethod
+    def of(cls, profiles: LanguageProfiles, budget: int) -> "_HeldProfiles":
+        size = F.size("cells")
+        rows, is_complete = heaviest_within(profiles.table, "hits", "feature", budget, size)
+        rows = rows.select("feature", "cells").toArrow()
+        cells = rows["cells"].combine_chunks()
+        bounds = arrays.offsets(cells.value_lengths().to_numpy())
+        columns = (np.asarray(column, np.int32) for column in (bounds, *cells.flatten().flatten()))
+        features = pd.Index(rows["feature"].to_numpy())
+        return cls(features, *columns, len(profiles.languages), profiles.backoff, is_complete)
+
+    def tally(self, texts: pa.Array) -> Columns:
+        """Sum the gains and votes of each text's words per language, but for the pending words."""
+        words, count = letter_words(texts), self.language_count
+        ids, spellings = words.distinct()
+        distinct = Words.split(spellings)
+        by_word, waiting = self._word_gains(distinct)
+        gains = [arrays.sums(words.owners, row[ids], len(texts)) for row in by_word]
+        # A word without any gain falls to the extra first row, and so votes for no language.
+        choices = np.vstack([np.zeros(len(distinct), np.int32), by_word]).argmax(axis=0)
+        ballots = words.owners * (count + 1) + choices[ids]
+        votes = np.bincount(ballots, minlength=len(texts) * (count + 1)).reshape(len(texts), -1)
+
+        waiting = waiting[:0] if self.is_complete else waiting
+        numbers = np.full(len(distinct), -1)
+        numbers[waiting] = np.arange(len(waiting))
+        uses = (words.owners * len(waiting) + numbers[ids])[numbers[ids] >= 0]
+        uses, hits = np.unique(uses, return_counts=True)
+        owners, used = np.divmod(uses, len(waiting))
+        features = features_of(distinct, waiting, WHOLE_WORD)[0][used]
+        pending = features, spellings.take(waiting[used]).cast(pa.binary()), hits
+        pending = pa.StructArray.from_arrays(pending, ["feature", "text", "hits"])
+
+        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        by_text = np.arange(len(texts) + 1) * count
+        return {
+            "n_words": pc.if_else(has_letter, words.counts * (count > 0), 0),
+            "gains": arrays.lists(by_text, np.array(gains, np.int64).T.ravel()),
+            "votes": arrays.lists(by_text, votes[:, 1:].ravel()),
+            "pending": arrays.lists(np.searchsorted(owners, np.arange(len(texts) + 1)), pending),
+        }
+
+    def needed_grams(self, block: pa.RecordBatch) -> Iterator[Columns]:
+        """The n-grams of unknown words, down to the first length at which one is surely known."""
+        words, waiting = Words.split(block["text"]), np.arange(len(block))
+        for length in self.backoff:
+            grams, owners = features_of(words, waiting, length)
+            yield {"word": block["feature"].take(waiting[owners]), "feature": grams}
+            waiting = np.delete(waiting, owners[self.features.get_indexer(grams) >= 0])
+
+    def _word_gains(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """A column of gains for each word, and the words for which nothing was found."""
+        gains = np.zeros((self.language_count, len(words)), np.int32)
         waiting = np.arange(len(words))
-        for length in (_WHOLE_WORD, *range(self.longest_gram, 0, -1)):
-            hashes, owners = _features(words, waiting, length)
+        for length in [WHOLE_WORD, *self.backoff] if self.is_complete else [WHOLE_WORD]:
+            hashes, owners = features_of(words, waiting, length)
             found = self.features.get_indexer(hashes)
             found, owners = found[found >= 0], owners[found >= 0]
+            sizes = self.bounds[found + 1] - self.bounds[found]
+            cells = arrays.ranges(self.bounds[found], sizes)
             hits = np.bincount(owners, minlength=len(waiting))
-            for row, profile in zip(scores, self.log_frequencies):
-                row[waiting] = arrays.sums(owners, profile[found], len(hits)) / np.maximum(hits, 1)
+            places = self.languages[cells] * np.int64(len(waiting)) + np.repeat(owners, sizes)
+            totals = arrays.sums(places, self.gains[cells], len(gains) * len(waiting))
+            gains[:, waiting] = totals.reshape(len(gains), len(waiting)) // np.maximum(hits, 1)
             waiting = waiting[hits == 0]
-        return scores
+        return gains, waiting
+
+
+def _with_pending_words(rows: DataFrame, profiles: LanguageProfiles, held: Broadcast) -> DataFrame:
+    """Add the pending words' part to each row's `gains` and `votes`."""
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "tallies")
+    words = profiles.table.where(F.col("length") == WHOLE_WORD).select("feature", "cells")
+    uses = join_many_to_one(rows.select("row", F.inline("pending")), words, "feature", "left")
+    uses = materialize(uses.withColumn("text", F.when(F.isnull("cells"), F.col("text"))), "pending")
+    unknown = uses.where(F.isnotnull("text")).drop("cells")
+    backed_off = _backed_off(unknown.select("feature", "text").distinct(), profiles, held)
+    known = uses.where(F.isnull("text"))
+    scored = known.unionByName(join_many_to_one(unknown, backed_off, "feature"))
+
+    highest = F.array_max("cells.gain")
+    choice = F.array_min(F.filter("cells", lambda cell: cell.gain == highest).language)
+    votes = F.when(F.col("language") == F.col("choice"), F.col("hits"))
+    added = (
+        scored.select("row", "hits", choice.alias("choice"), F.inline("cells"))
+        .groupBy("row", "language")
+        .agg(F.sum(F.col("hits") * F.col("gain")).alias("gains"), F.sum(votes).alias("votes"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("language", F.struct("gains", "votes"))).alias("added"))
+        .withColumn("added", F.map_from_entries("added"))
+    )
 
+    def total(name: str) -> Column:
+        return F.transform(name, lambda own, at: own + F.zeroifnull(F.col("added")[at][name]))
 
-def train_profiles(
-    examples: DataFrame, longest_gram: int = 5, max_weights: int = 1_000_000
-) -> LanguageProfiles:
-    """Count the words and n-grams of every `text` by its `lang`; rows without one are skipped.
+    return rows.join(added, "row", "left").withColumns({n: total(n) for n in ("gains", "votes")})
 
-    The profiles hold at most `max_weights` numbers, for the features that reach the highest
-    frequency in any language. Rarer words are left to the backoff. A feature that a language lacks
-    counts as half an occurrence in the largest language.
-    """
-    labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
-    words = (
-        map_blocks(labelled, _count_words, _WORD_COUNTS, LARGE_BLOCK_BYTES)
-        .groupBy("lang", "text")
-        .agg(F.sum("hits").alias("hits"))
-    )
-    counts = materialize(
-        map_blocks(words, partial(_count_features, longest_gram), _FEATURE_COUNTS)
-        .groupBy("lang", "length", "feature")
-        .agg(F.sum("hits").alias("hits")),
-        "profiles",
-    )
-    totals = counts.groupBy("lang").agg(
-        F.array(*[_hits_of(length) for length in range(longest_gram + 1)]).alias("totals")
-    )
-    totals = materialize(totals, "languages")
-    sizes = sorted(totals.collect(), key=lambda row: (-row.totals[_WHOLE_WORD], row.lang))
-    languages = [row.lang for row in sizes]
-    frequency = F.col("hits") / F.col("totals")[F.col("length")]
-    candidates = (
-        join_catalogue(counts, totals, "lang")
-        .withColumn("frequency", frequency)
-        .groupBy("feature")
-        .agg(
-            F.max("frequency").alias("peak"),
-            F.collect_list(F.struct("lang", "length", "frequency")).alias("cells"),
-        )
+
+def _backed_off(words: DataFrame, profiles: LanguageProfiles, held: Broadcast) -> DataFrame:
+    """The `cells` of unknown words: their mean gains at the greatest length with a known n-gram."""
+
+    def needed(block: pa.RecordBatch) -> Iterator[Columns]:
+        return held.value.needed_grams(block)
+
+    grams = map_blocks(words, needed, "word bigint, feature bigint", _WORD_BLOCK_BYTES)
+    known = join_many_to_one(grams, profiles.table.where(F.col("length") != WHOLE_WORD), "feature")
+    longest_first = Window.partitionBy("word").orderBy(F.desc("length"))
+    ranked = {"rank": F.rank().over(longest_first), "grams": F.count("*").over(longest_first)}
+    return (
+        known.withColumns(ranked)
+        .where(F.col("rank") == 1)
+        .select("word", "grams", F.inline("cells"))
+        .groupBy("word", "grams", "language")
+        .agg(F.expr("sum(gain) DIV grams").alias("gain"))
+        .groupBy(F.col("word").alias("feature"))
+        .agg(F.collect_list(F.struct("language", "gain")).alias("cells"))
     )
-    candidates = materialize(candidates, "candidates")
-    best = top_rows(candidates, F.col("peak"), "feature", max_weights // max(len(languages), 1))
-    kept = best.select("feature", F.inline("cells")).toArrow()
-    features, columns = np.unique(kept["feature"].to_numpy().view(np.uint64), return_inverse=True)
-    rows = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
-    largest = np.max([row.totals for row in sizes] or [[1]], axis=0)
-    table = np.empty((len(languages), len(features)), np.float32)
-    table[:, columns] = np.log(0.5 / largest[kept["length"].to_numpy()])
-    table[rows, columns] = np.log(kept["frequency"].to_numpy())
-    return LanguageProfiles(languages, pd.Index(features), table, longest_gram)
-
-
-def identify_language(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Give each whole text its likeliest language as `lang_pred`, and that one's share as `score`.
-
-    A null text or one without a letter is `und` with score 0, as is every text if no language was
-    learned. Ties go to the commonest language, so a text in an unknown script gets that one, with
-    a score of one over the number of languages.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(profiles)
-    schema = "lang_pred string, score double"
-    return per_document(documents, lambda texts: _identify(texts, shared.value), schema)
 
 
-def _identify(texts: pa.Array, profiles: LanguageProfiles) -> Columns:
-    if not profiles.languages:
-        return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-    words = Words.folded(texts, _LETTERS_AND_MARKS)
-    ids, distinct = words.distinct()
-    by_word = profiles.word_scores(Words.split(distinct))
-    scores = np.array([arrays.sums(words.owners, row[ids], len(texts)) for row in by_word])
-    share = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-    best = pa.array(profiles.languages).take(scores.argmax(axis=0))
-    return {
-        "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
-        "score": pc.if_else(has_letter, share, 0.0),
-    }
-
-
-def _features(words: Words, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed features of one length in the chosen words, and which of those each is from.
-
-    N-grams of two or more characters include the spaces around the word.
-    """
-    starts, ends = words.edges[chosen], words.edges[chosen + 1]
-    if length == _WHOLE_WORD:
-        return scrambled(xxh64(words.data, starts, ends - 1)), np.arange(len(chosen))
-    data = np.append(np.uint8(SPACE), words.data)
-    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    margin = int(length == 1)
-    first = np.searchsorted(characters, starts) + margin
-    sizes = np.maximum(np.searchsorted(characters, ends) - margin - first + 2 - length, 0)
-    grams = arrays.ranges(first, sizes)
-    hashes = xxh64(data, characters[grams], characters[grams + length])
-    return hashes, np.repeat(np.arange(len(chosen)), sizes)
-
-
-def _count_words(block: pa.RecordBatch) -> Iterator[Columns]:
-    for language, rows in _by_language(block):
-        ids, words = Words.folded(rows["text"], _LETTERS_AND_MARKS).distinct()
-        yield {"lang": pa.repeat(language, len(words)), "text": words, "hits": np.bincount(ids)}
-
-
-def _count_features(longest_gram: int, block: pa.RecordBatch) -> Iterator[Columns]:
-    for language, rows in _by_language(block):
-        words = Words.split(rows["text"])
-        for length in range(longest_gram + 1):
-            hashes, owners = _features(words, np.arange(len(words)), length)
-            ids, distinct = pd.factorize(hashes)
-            yield {
-                "lang": pa.repeat(language, len(distinct)),
-                "length": np.full(len(distinct), length),
-                "feature": distinct.view(np.int64),
-                "hits": arrays.sums(ids, rows["hits"].to_numpy()[owners], len(distinct)),
-            }
-
-
-def _by_language(block: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
-    for language in block["lang"].unique():
-        yield language, block.filter(pc.equal(block["lang"], language))
-
-
-def _hits_of(length: int) -> Column:
-    return F.sum(F.when(F.col("length") == length, F.col("hits")).otherwise(0))
+def _by_digest(judged: DataFrame) -> DataFrame:
+    return materialize(judged.drop("doc_id").distinct(), "languages")
+
+
+def _with_digests(documents: DataFrame) -> DataFrame:
+    return documents.select(digest("text").alias("digest"), F.struct("*").alias("document"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyplate.sources import materialize
 
+_SPLITS = 16
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_rows` documents, drawn evenly and repeatably.
@@ -42,6 +44,20 @@ def top_rows(rows: DataFrame, weight: Column, tie_breaker: str, count: int) -> D
     return rows.where(needed).orderBy(weight.desc(), tie_breaker).limit(count)
 
 
+def heaviest_within(
+    rows: DataFrame, weight: str, key: str, budget: int, size: Column | int = 1
+) -> tuple[DataFrame, bool]:
+    """About the heaviest stored rows, whose sizes sum to `budget` at most; and if they are all.
+
+    Rows are taken in whole bands of weight, each split by key, so that none has to be sorted.
+    """
+    band = F.floor(4 * F.log2(weight)) * _SPLITS + F.pmod(F.xxhash64(key), F.lit(_SPLITS))
+    sizes = sorted(rows.groupBy(band).agg(F.sum(F.lit(size))).collect(), reverse=True)
+    reached = zip(sizes, accumulate(total for _, total in sizes))
+    beyond = next((number for (number, _), total in reached if total > budget), None)
+    return (rows, True) if beyond is None else (rows.where(band > beyond), False)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -values))

@@ -11,8 +11,9 @@ from tallyplate.llm.byte_level import ByteVocabulary
 from tallyplate.llm.chat import format_conversations
 from tallyplate.llm.decontamination import find_benchmark_items
 from tallyplate.llm.embedding_dedup import group_similar_vectors
-from tallyplate.llm.language_id import identify_language, train_profiles
+from tallyplate.llm.language_id import judge_languages
 from tallyplate.llm.language_model import score_with_language_model
+from tallyplate.llm.language_profiles import train_profiles
 from tallyplate.llm.quality import score_quality, train_quality_model
 from tallyplate.llm.simhash import group_near_duplicates
 from tallyplate.llm.spelling import group_spellings, letter_runs
@@ -99,14 +100,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Digests of each conversation's turns and loss mask, read back from its formatted text."""
-    return chat_markup.audit(format_conversations(conversations, chat_markup.render))
+    return chat_markup.audit(format_conversations(conversations, chat_markup.render, turnwise=True))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of each document."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    identified = identify_language(documents, train_profiles(documents.where(~held_out())))
-    return identified.select("doc_id", held_out(), "lang_pred", "score")
+    judged = judge_languages(documents, train_profiles(documents.where(~held_out())))
+    return judged.select("doc_id", held_out(), "lang_pred", "score", "agreement")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

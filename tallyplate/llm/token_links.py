@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyplate.llm import arrays, tasks
 from tallyplate.llm.alignment import TokenizerPair
 from tallyplate.llm.fragments import Tokens, overlaps
-from tallyplate.llm.learning import top_rows
+from tallyplate.llm.learning import heaviest_within
 from tallyplate.llm.tasks import Columns
 from tallyplate.operators import join_many_to_one
 from tallyplate.sources import materialize
@@ -72,13 +72,14 @@ def summarize_alignments(
     `groups_sha256` digests the groups written as `a1,a2|b1;a3|b2,b3`. A row without tokens has
     zeros and an empty digest.
 
-    The commonest `broadcast_pairs` counts travel to the rows, and any other links to their counts.
-    The result is the same whatever that number.
+    At most `broadcast_pairs` of the highest counts travel to the rows, and any other links to
+    their counts. The result is the same whatever that number.
     """
     pair = F.shiftleft(F.col("a_id").cast("bigint"), _ID_BITS) + F.col("b_id")
     counts = link_counts.select(pair.alias("pair"), "documents", F.col("is_best").cast("bigint"))
     counts = materialize(counts, "links")
-    common = top_rows(counts, F.col("documents"), "pair", broadcast_pairs).toArrow()
+    common, is_complete = heaviest_within(counts, "documents", "pair", broadcast_pairs)
+    common = common.toArrow()
     figures = {name: np.append(common[name].to_numpy(), 0) for name in ("documents", "is_best")}
     index, sizes = pd.Index(common["pair"].to_numpy()), _token_sizes(tokenizers)
     shared = alignments.sparkSession.sparkContext.broadcast((index, figures))
@@ -100,7 +101,6 @@ def summarize_alignments(
         }
 
     described = tasks.map_blocks(alignments, describe, _SUMMARY, sized_by="a_ids")
-    is_complete = len(common) == counts.count()
     return (described if is_complete else _with_rare_pairs(described, counts)).drop("rare_pairs")
 
 

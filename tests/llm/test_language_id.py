@@ -6,9 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyplate.llm import queries
-from tallyplate.llm.language_id import identify_language, train_profiles
+from tallyplate.llm import language_id, queries
+from tallyplate.llm.language_id import identify_language, judge_languages
+from tallyplate.llm.language_profiles import train_profiles
 from tests.llm import samples
 from tests.support import assert_same_rows, rows_of
 
@@ -58,13 +60,32 @@ def profiles(examples):
     return train_profiles(examples)
 
 
-def test_words_come_first_and_then_ever_shorter_n_grams(spark, profiles):
+@pytest.mark.parametrize("budget", [10**6, 1500, 50, 0])
+def test_words_come_first_and_then_ever_shorter_n_grams(spark, profiles, large_facts, budget):
     texts = [samples.prose(random.Random(n), 1 + n % 3, "abcéжz", 7) for n in range(40)]
-    found = identify_language(samples.documents(spark, texts), profiles)
-    for text, (language, score) in zip(texts, rows_of(found.select("lang_pred", "score"))):
-        scores = plain_scores(text)
+    texts += [*TRAINING["aa"].split()[:20], *TRAINING["bb"].split()[:20], "zz zz zaz zaz жж"]
+    found = judge_languages(samples.documents(spark, texts), profiles, budget).drop("digest")
+    for text, (_, language, score, agreement) in zip(texts, sorted(rows_of(found)), strict=True):
+        scores, by_word = plain_scores(text), list(map(plain_scores, text.split()))
         assert language == [*TRAINING][scores.argmax()]
-        assert score == pytest.approx(1 / np.exp(scores - scores.max()).sum(), abs=1e-4)
+        assert score == pytest.approx(1 / np.exp(scores - scores.max()).sum(), abs=1e-5)
+        votes = [own.any() and own.argmax() == scores.argmax() for own in by_word]
+        assert agreement == np.mean(votes)
+
+
+def test_the_budget_changes_no_result_on_real_documents(spark, small_dir):
+    documents = queries.read_corpus_table(spark, small_dir, "documents")
+    profiles = train_profiles(documents.where(~queries.held_out()))
+    whole, joined = (sorted(rows_of(judge_languages(documents, profiles, n))) for n in (10**7, 999))
+    assert whole == joined
+
+
+def test_the_languages_of_held_out_documents_change_nothing(spark, small_dir, tmp_path):
+    documents = queries.read_corpus_table(spark, small_dir, "documents")
+    wrong = F.when(queries.held_out(), "zz").otherwise(F.col("lang"))
+    documents.withColumn("lang", wrong).write.parquet(str(tmp_path / "documents.parquet"))
+    given, changed = (queries.document_languages(spark, str(at)) for at in (small_dir, tmp_path))
+    assert sorted(rows_of(given)) == sorted(rows_of(changed))
 
 
 def test_held_out_documents_are_identified(spark, medium_dir):
@@ -75,17 +96,20 @@ def test_held_out_documents_are_identified(spark, medium_dir):
 
 def test_texts_without_a_letter_are_undetermined_and_strange_scripts_a_tie(spark, profiles):
     found = identify_language(samples.documents(spark, [None, "", "4 + ́", "漢字"]), profiles)
-    assert rows_of(found.select("lang_pred", "score")) == [("und", 0)] * 3 + [("aa", 0.5)]
+    verdicts = found.orderBy("doc_id").select("lang_pred", "score", "agreement")
+    assert rows_of(verdicts) == [("und", 0, 0)] * 3 + [("aa", 0.5, 0)]
 
 
-def test_odd_rows_get_a_score_and_are_kept_whole(spark, profiles):
+@pytest.mark.parametrize("budget", [10**6, 50])
+def test_odd_rows_get_a_score_and_are_kept_whole(spark, profiles, budget):
     documents = samples.odd_documents(spark)
-    found = identify_language(documents, profiles).where("score BETWEEN 0 AND 1")
+    found = identify_language(documents, profiles, budget).where("score BETWEEN 0 AND 1")
     assert_same_rows(rows_of(found.select("document.*")), rows_of(documents))
 
 
-def test_profiles_stay_within_their_bound(examples):
-    assert train_profiles(examples, max_weights=50).log_frequencies.shape == (2, 25)
+def test_what_executors_hold_stays_within_its_bound(profiles):
+    held = language_id._HeldProfiles.of(profiles, 50)
+    assert 25 < len(held.gains) <= 50 and not held.is_complete
 
 
 def test_without_examples_everything_is_undetermined(spark, examples):
