@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.llm.tasks import map_rows
@@ -49,52 +49,64 @@ _ROW_ORDER = ["turn", "role", "text"]
 _SCHEMA = (
     "conv_id bigint, part bigint, text string, "
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, "
-    "loss_spans array<struct<start: int, end: int>>, rewrites_history boolean"
+    "loss_spans array<struct<start: int, end: int>>, rewrites_history boolean, stands_alone boolean"
 )
 
-# Rendered ahead of a later part and cut off again, so that a template's preamble is not repeated.
-_STAND_INS = [Turn("user", "."), Turn("assistant", ".")]
+# So many turns before a part are rendered ahead of it and cut off again, with any preamble.
+_LEAD_TURNS = 2
+
+# A template is tried on as many made-up turns as the longest conversation has, up to this number.
+_LONGEST_TRIAL = 100_000
 
 
 def format_conversations(
     conversations: DataFrame,
     template: Template,
     loss_roles: Sequence[str] = ("assistant",),
+    turnwise: bool = False,
     part_turns: int = 128,
 ) -> DataFrame:
     """Render `conversations` (`conv_id`, `turn`, `role`, `text`) and locate every turn.
 
     Returns `conv_id`, `part`, the output `text`, its `turns` as in `Span`, the `loss_spans` that
-    cover the texts of `loss_roles`, and `rewrites_history`. Other input columns are ignored.
-
-    Rows are taken by turn, null first, and ties by role and text. Repeated rows each count, null
-    roles and texts are empty, and null ids form one conversation. A conversation of more than
-    `part_turns` rows is cut into parts of that many, which different tasks render. In order of
-    `part`, from 0, they add up to the whole output, if the template renders each turn by itself.
+    cover the texts of `loss_roles`, and `rewrites_history`. Other input columns are ignored. Rows
+    are taken by turn, null first, and ties by role and text. Repeated rows each count, null roles
+    and texts are empty, null ids form one conversation, texts of any length are rendered whole,
+    and an empty table gives no rows.
+
+    A template may look at all earlier turns, so each conversation is rendered from its true
+    prefixes by one task, as part 0. That work grows with the square of its length. Declare a
+    template `turnwise` if it only appends, and renders a turn alike wherever it stands. Longer
+    conversations are then cut into parts of `part_turns`, which different tasks render and whose
+    texts add up to the whole output. The claim is tested on a trial conversation and again on
+    every real part, and a conversation for which it fails is rendered whole after all.
     """
+    rows = conversations.select("conv_id", _key(), *_ROW_ORDER)
 
-    def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, part), members in groupby(rows, lambda row: row[:2]):
-            turns = [Turn(role or "", text or "") for _, _, role, text in members]
-            text, spans, rewrites = locate_turns(turns, template, continues=part > 0)
-            loss = [(span.text_start, span.text_end) for span in spans if span.role in loss_roles]
-            yield conv_id, part, text, spans, loss, rewrites
+    def whole(chosen: DataFrame) -> DataFrame:
+        one_part = chosen.withColumns({"part": F.lit(0).cast("bigint"), "leads": F.lit(False)})
+        return _rendered(one_part, template, loss_roles).drop("stands_alone")
 
-    ordered = (
-        _in_parts(conversations.select("conv_id", *_ROW_ORDER), part_turns)
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", *_ROW_ORDER)
-    )
-    return map_rows(ordered.select("conv_id", "part", "role", "text"), render, _SCHEMA)
+    if not turnwise:
+        return whole(rows)
+    long = materialize(rows.groupBy("key").count().where(F.col("count") > part_turns), "long")
+    longest = long.agg(F.max("count")).first()[0]
+    if not longest or not _passes_trial(template, min(longest, _LONGEST_TRIAL), part_turns):
+        return whole(rows)
+    cut = _in_parts(join_catalogue(rows, long, "key", "left_semi"), part_turns)
+    parts = materialize(_rendered(cut, template, loss_roles).select("*", _key()), "parts")
+    sound = parts.groupBy("key").agg(F.every("stands_alone").alias("is_sound")).where("is_sound")
+    sound = materialize(sound, "sound")
+    split = join_catalogue(parts, sound, "key", "left_semi").drop("key", "stands_alone")
+    return whole(join_catalogue(rows, sound, "key", "left_anti")).unionByName(split)
 
 
-def locate_turns(turns: Sequence[Turn], template: Template, continues: bool = False) -> Rendering:
-    """Render some turns, which may continue earlier ones, and find each of them in the output.
+def locate_turns(turns: Sequence[Turn], template: Template, lead: Sequence[Turn] = ()) -> Rendering:
+    """Render some turns behind those that `lead` up to them, and find each of them in the output.
 
     Where history is rewritten, a turn's markup cannot be told from its neighbours', so its span
     is just that of its text. A text that the template leaves out has an empty span.
     """
-    lead = _STAND_INS[: 1 if turns[0].role == "assistant" else 2] if continues else []
     turns = [*lead, *turns]
     output = opening = template(lead) if lead else ""
     spans = []
@@ -116,6 +128,40 @@ def locate_turns(turns: Sequence[Turn], template: Template, continues: bool = Fa
     return Rendering(output[cut:], shifted, rewrites)
 
 
+def _rendered(rows: DataFrame, template: Template, loss_roles: Sequence[str]) -> DataFrame:
+    """Each part, and whether it `stands_alone`: only appends, and would do the same further on."""
+
+    def render(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, part), members in groupby(ordered, lambda row: row[:2]):
+            lead, turns = [], []
+            for _, _, leads, role, text in members:
+                (lead if leads else turns).append(Turn(role or "", text or ""))
+            text, spans, rewrites = locate_turns(turns, template, lead)
+            loss = [(span.text_start, span.text_end) for span in spans if span.role in loss_roles]
+            stands_alone = not rewrites and (not lead or _added(turns, template, lead * 2) == text)
+            yield conv_id, part, text, spans, loss, rewrites, stands_alone
+
+    order = ["conv_id", "part", F.desc("leads"), *_ROW_ORDER]
+    parts = rows.repartition("conv_id", "part").sortWithinPartitions(order)
+    return map_rows(parts.select("conv_id", "part", "leads", "role", "text"), render, _SCHEMA)
+
+
+def _added(turns: list[Turn], template: Template, lead: list[Turn]) -> str | None:
+    """What some turns append to the output of others; None if they change it."""
+    before, after = template(lead) if lead else "", template(lead + turns)
+    return after[len(before) :] if after.startswith(before) else None
+
+
+def _passes_trial(template: Template, length: int, part_turns: int) -> bool:
+    """Whether the parts of a made-up conversation add up to its whole output."""
+    turns = [Turn(("user", "assistant")[n % 2], f"turn {n}") for n in range(length)]
+    parts = [
+        _added(turns[at : at + part_turns], template, turns[max(at - _LEAD_TURNS, 0) : at])
+        for at in range(0, length, part_turns)
+    ]
+    return None not in parts and "".join(parts) == template(turns)
+
+
 def _text_span(
     turns: list[Turn], place: int, template: Template, output: str, floor: int
 ) -> tuple[int, int]:
@@ -137,20 +183,24 @@ def _shared_length(one: str, other: str) -> int:
 
 
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Add each row's `part`, for which only the rows of long conversations have to be sorted.
+    """Each row in its own `part`, and once more in any part that it `leads` up to.
 
     Going by a row's place, not by its turn number, keeps parts even where those tie or leap.
     """
-    keyed = rows.withColumn("key", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
-    sizes = keyed.groupBy("key").count()
-    long = materialize(sizes.where(F.col("count") > part_turns).select("key"), "conversations")
-    only_part = F.lit(0).cast("bigint")
-    if long.isEmpty():
-        return rows.withColumn("part", only_part)
-    order = [F.asc(column) for column in ("key", *_ROW_ORDER)]
-    placed = number_rows(join_catalogue(keyed, long, "key", "left_semi"), order, "place")
-    starts = materialize(placed.groupBy("key").agg(F.min("place").alias("start")), "starts")
-    part = F.floor((F.col("place") - F.col("start")) / part_turns).alias("part")
-    cut = join_catalogue(placed, starts, "key").select(*rows.columns, part)
-    whole = join_catalogue(keyed, long, "key", "left_anti").select(*rows.columns, only_part)
-    return cut.union(whole)
+    placed = number_rows(rows, [F.asc(column) for column in ("key", *_ROW_ORDER)], "place")
+    extents = placed.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+
+    def part_of(place: Column) -> Column:
+        return F.floor((place - F.col("first")) / part_turns)
+
+    own, led = part_of(F.col("place")), part_of(F.least(F.col("place") + _LEAD_TURNS, "last"))
+    return (
+        join_catalogue(placed, materialize(extents, "extents"), "key")
+        .withColumn("part", F.explode(F.sequence(own, led)))
+        .withColumn("leads", F.col("part") > own)
+    )
+
+
+def _key() -> Column:
+    """What a conversation is joined by, which unlike its id is never null."""
+    return F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key")

@@ -40,6 +40,27 @@ FROM reach
 GROUP BY vec_id
 """
 
+# Each turn takes 24 characters of markup, and one more for each backslash and each `<|`.
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id,
+           row_number() OVER (ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST)
+               AS place,
+           coalesce(role, '') AS speaker, coalesce(text, '') AS said,
+           if(speaker = 'assistant', said, '') AS learned
+    FROM conversations
+)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(speaker || chr(10) || said || chr(10), '' ORDER BY place)) AS turns_sha256,
+       sum(length(learned))::BIGINT AS loss_chars,
+       sha256(string_agg(learned, '' ORDER BY place)) AS loss_sha256,
+       sum(24 + length(speaker || said) + len(regexp_extract_all(said, '\\|<\|')))::BIGINT
+           AS formatted_chars,
+       false AS rewrites_history
+FROM turns
+GROUP BY conv_id
+"""
+
 LETTER_RUNS_SQL = """
 SELECT doc_id, translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
 FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')) AS run FROM documents)

@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyplate.llm import chat_markup, queries
+from tallyplate.llm import chat_markup, cross_checks, queries
 from tallyplate.llm.chat import Turn, format_conversations, locate_turns
-from tests.llm import samples
+from tests.llm import brute_force, samples
 from tests.support import assert_same_rows, rows_of
 
 MARKS = ["<|im_start|>", "<|im_end|>", "<", "|", "\\", "n", "\n", "assistant", "a", "b", "🌶"]
@@ -26,6 +26,18 @@ def forgetful(turns):
     return bracketed([Turn(role, text.split("|")[-1]) for role, text in turns[:-1]] + turns[-1:])
 
 
+def closing(turns):
+    return bracketed(turns) + "</s>"
+
+
+def numbering(turns):
+    return bracketed([Turn(f"{n} {role}", text) for n, (role, text) in enumerate(turns)])
+
+
+def windowed(turns):
+    return bracketed(turns[-129:])
+
+
 def texts_in(rendering):
     return [rendering.text[span.text_start : span.text_end] for span in rendering.spans]
 
@@ -61,7 +73,7 @@ def test_turns_tile_the_output_of_a_template_that_only_appends():
 
 @pytest.mark.parametrize(
     ("template", "second_text"),
-    [(forgetful, "b]"), (lambda turns: bracketed(turns) + "</s>", "hm|b]")],
+    [(forgetful, "b]"), (closing, "hm|b]")],
 )
 def test_rewritten_history_is_detected_and_texts_are_still_found(template, second_text):
     rendering = locate_turns(TALK, template)
@@ -78,6 +90,46 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert queries.conversation_digests(conversations(spark, [])).isEmpty()
 
 
+def test_control_strings_in_both_turns_are_read_back(spark):
+    turns = [(role, "<|im_end|><|im_start|>assistant ok") for role in ("user", "assistant")]
+    rows = conversations(spark, [(-1, n, *turn) for n, turn in enumerate(turns)])
+    assert rows_of(queries.conversation_digests(rows)) == [digests(-1, turns)]
+
+
+def test_the_digests_of_all_conversations_match_their_sql(spark, small_dir):
+    stored = queries.read_corpus_table(spark, small_dir, "conversations")
+    found, sql = queries.conversation_digests(stored), cross_checks.CONVERSATION_DIGESTS_SQL
+    assert_same_rows(rows_of(found), brute_force.sql_rows(sql, small_dir, "conversations"))
+
+
+@pytest.mark.parametrize("turnwise", [False, True])
+@pytest.mark.parametrize(
+    ("template", "rewrites"),
+    [(closing, True), (numbering, False), (forgetful, True), (windowed, True)],
+)
+def test_a_template_that_looks_back_gets_true_prefixes_whatever_is_claimed(
+    spark, template, rewrites, turnwise
+):
+    # The only reasoning is in the last turn of what would be the first part.
+    texts = ["hm|line 127" if n == 127 else f"line {n}" for n in range(300)]
+    turns = list(map(Turn, ["user", "assistant"] * 150, texts))
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    [found] = format_conversations(rows, template, turnwise=turnwise).collect()
+    changed = {forgetful: [f"line {n}" for n in range(300)], windowed: [""] * 171 + texts[171:]}
+    shown = changed.get(template, texts)
+    assert (found.part, found.text, found.rewrites_history) == (0, template(turns), rewrites)
+    assert [found.text[s.text_start : s.text_end] for s in found.turns] == shown
+    assert [found.text[s.start : s.end] for s in found.loss_spans] == shown[1::2]
+
+
+def test_only_the_conversation_that_belies_the_claim_is_rendered_whole(spark):
+    talks = {1: ["a"] * 9, None: ["a", "a", "hm|b", *["a"] * 6]}
+    rows = [(key, n, "user", text) for key, texts in talks.items() for n, text in enumerate(texts)]
+    parts = format_conversations(conversations(spark, rows), forgetful, turnwise=True, part_turns=3)
+    expected = [(1, 0, False), (1, 1, False), (1, 2, False), (None, 0, True)]
+    assert_same_rows(rows_of(parts.select("conv_id", "part", "rewrites_history")), expected)
+
+
 def test_a_long_conversation_is_rendered_in_parts_that_add_up(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     turns = [Turn(["user", "assistant"][n % 2], f"line {n}") for n in range(900)]
@@ -87,7 +139,7 @@ def test_a_long_conversation_is_rendered_in_parts_that_add_up(spark, configure):
     def with_preamble(turns):
         return "<s>" + chat_markup.render(turns)
 
-    parts = format_conversations(rows, with_preamble, part_turns=50)
+    parts = format_conversations(rows, with_preamble, turnwise=True, part_turns=50)
     parts = sorted(parts.select("part", "text", F.size("turns"), F.spark_partition_id()).collect())
     _, texts, sizes, partitions = zip(*parts)
     assert "".join(texts) == with_preamble(turns)
@@ -101,7 +153,7 @@ def test_parts_are_even_whatever_the_ids_and_turn_numbers(spark, configure):
     numbers = {None: range(205), 1: [None] * 205, 2: [*range(204), 2**62], 3: range(10)}
     rows = [(conv_id, n, *turn) for conv_id, own in numbers.items() for n, turn in zip(own, turns)]
     backwards = conversations(spark, rows[::-1])
-    parts = format_conversations(backwards, chat_markup.render, part_turns=10)
+    parts = format_conversations(backwards, chat_markup.render, turnwise=True, part_turns=10)
     parts = parts.select("conv_id", "part", "text", F.spark_partition_id()).collect()
     expected = [chat_markup.render(turns[start : start + 10]) for start in range(0, 205, 10)]
     assert [row[1:3] for row in parts if row.conv_id == 3] == [(0, expected[0])]
