@@ -28,6 +28,7 @@ from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables_alike
 from tallyplate.llm.restaurants import Restaurants, Seating
 from tallyplate.llm.tasks import Columns
 from tallyplate.llm.words import Words
+from tallyplate.operators.planning import shuffle_partitions
 
 # Stands for the end of a text, and for every place before its first word.
 _BOUNDARY = np.uint64(0x5BD1E9955BD1E995)
@@ -54,9 +55,11 @@ def score_with_language_model(
     text has. Returns one row per `doc_id`: its `n_tokens`, the `n_known` of them that occur among
     the `train_tokens`, its log10 probability as `score` and the `perplexity`. For comparison,
     `base_score` is its log10 probability under add-one word frequencies. Rows that share an id,
-    null included, are summed as the texts of one document. No other column is read or returned.
+    null included, are summed as the texts of one document. No other column is read or returned,
+    and an empty table gives no rows.
 
-    A task holds about `shard_tokens` tokens, at some 150 bytes each.
+    A shard holds about `shard_tokens` tokens, at some 150 bytes each, and there are at least as
+    many tasks as shards. The tokens of a very long text are spread over them like any others.
     """
     spark = documents.sparkSession
     rows = documents.select(
@@ -73,6 +76,8 @@ def score_with_language_model(
     # The steps form one plan, in which Spark shuffles the n-grams once and reads them each time.
     dealt = tasks.map_blocks(rows, job.deal, parcels.SCHEMA, tasks.LARGE_BLOCK_BYTES)
     grams = job.gram_route.deliver(dealt)
+    if shards > shuffle_partitions(grams):
+        grams = grams.repartition(shards, "shard")
     sent = tasks.map_groups(grams, ["shard"], job.open, parcels.SCHEMA)
     for cycle in range(sampler.cycles + 1):
         step = partial(job.reseat, cycle) if cycle < sampler.cycles else job.score

@@ -6,15 +6,18 @@ the number of tables per dish bears on predictions, so that is all a seating rec
 """
 
 from dataclasses import dataclass
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
 from tallyplate.llm import arrays
+from tallyplate.llm.stirling import log_stirling, stirling_table
 
-# Up to this many customers of a dish, its tables are drawn from their exact distribution.
-_TABULATED_CUSTOMERS = 128
+# Up to this many customers, listing the chance of every number of tables is the faster exact draw.
+_LISTED_CUSTOMERS = 128
+
+# A piece of an envelope that would not fall is raised, and made to fall this slowly.
+_LEAST_RATE = 1e-12
 
 
 class Prior(NamedTuple):
@@ -65,13 +68,13 @@ def draw_tables(
     """
     tables = np.minimum(customers, 1)
     shared = np.flatnonzero(customers > 1)
-    for count, members in arrays.groups(np.minimum(customers[shared], _TABULATED_CUSTOMERS + 1)):
+    for count, members in arrays.groups(np.minimum(customers[shared], _LISTED_CUSTOMERS + 1)):
         dishes = shared[members]
-        if count > _TABULATED_CUSTOMERS:
+        if count > _LISTED_CUSTOMERS:
             tables[dishes] = _draw_for_crowds(customers[dishes], weights[dishes], discount, random)
             continue
         log_odds = np.outer(np.arange(count), np.log(weights[dishes]))
-        log_odds += _log_stirling(discount)[count, 1 : count + 1, None]
+        log_odds += stirling_table(discount)[count, 1 : count + 1, None]
         reached = np.cumsum(np.exp(log_odds - log_odds.max(axis=0)), axis=0)
         tables[dishes] = 1 + (reached < reached[-1] * random.random(len(dishes))).sum(axis=0)
     return tables
@@ -81,40 +84,74 @@ def draw_tables_alike(
     customers: np.ndarray, weight: float, discount: float, random: np.random.Generator
 ) -> np.ndarray:
     """Like `draw_tables` for dishes of one weight, which share a distribution for each count."""
-    steps = np.arange(_TABULATED_CUSTOMERS)
-    log_odds = _log_stirling(discount)[1:, 1:] + steps * np.log(weight)
+    steps = np.arange(_LISTED_CUSTOMERS)
+    log_odds = stirling_table(discount)[np.ix_(steps + 1, steps + 1)] + steps * np.log(weight)
     reached = np.cumsum(np.exp(log_odds - log_odds.max(axis=1, keepdims=True)), axis=1)
     # Lifting each count's distribution above the one before lets one search serve all.
     ladder = (reached / reached[:, -1:] + steps[:, None]).ravel()
-    tables, crowds = np.minimum(customers, 1), customers > _TABULATED_CUSTOMERS
+    tables, crowds = np.minimum(customers, 1), customers > _LISTED_CUSTOMERS
     shared = np.flatnonzero((customers > 1) & ~crowds)
     rows = customers[shared] - 1
     passed = np.searchsorted(ladder, rows + random.random(len(rows)), side="right")
     tables[shared] = 1 + np.minimum(passed - rows * len(steps), rows)
-    tables[crowds] = _draw_for_crowds(customers[crowds], weight, discount, random)
+    weights = np.full(np.count_nonzero(crowds), weight)
+    tables[crowds] = _draw_for_crowds(customers[crowds], weights, discount, random)
     return tables
 
 
 def _draw_for_crowds(
-    customers: np.ndarray, weights: np.ndarray | float, discount: float, random: np.random.Generator
+    customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """Draw around the mean that the saddle point of the Stirling numbers' series gives."""
-    low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
-    for _ in range(40):
-        middle = (low + high) / 2
-        too_many = weights * -np.expm1(middle) > customers * np.exp((1 - discount) * middle)
-        low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-    mean = weights / discount * -np.expm1(discount * low)
-    return 1 + random.binomial(customers - 1, np.minimum(mean / customers, 1))
-
-
-@cache
-def _log_stirling(discount: float) -> np.ndarray:
-    table = np.full((_TABULATED_CUSTOMERS + 1,) * 2, -np.inf)
-    table[1, 1] = 0.0
-    for seated in range(1, _TABULATED_CUSTOMERS):
-        tables = np.arange(1, seated + 1)
-        joins = table[seated, tables] + np.log(seated - discount * tables)
-        table[seated + 1, tables] = np.logaddexp(joins, table[seated, tables - 1])
-        table[seated + 1, seated + 1] = 0.0
-    return table
+    """Draw by rejection, at a cost that does not grow with the number of customers.
+
+    The log probability is concave in the number of tables (Kurtz, 1972), so the line through any
+    two neighbouring values lies above all others. Such lines on both sides of the mode make an
+    envelope of two geometric pieces. A poor guess of the mode costs time, but never accuracy.
+    """
+
+    def log_odds(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        seated = np.broadcast_to(customers[dishes], tables.shape)
+        return log_stirling(seated, tables, discount) + tables * np.log(weights[dishes])
+
+    guess = _likely_tables(customers, weights, discount)
+    reach = np.sqrt(guess * np.abs(1 - guess / customers)) + 0.5
+    anchors, heights, slopes = np.empty((3, 2, len(customers)))
+    loose, outward = np.arange(len(customers)), np.array([[-1], [1]])
+    while len(loose):
+        limits = np.stack([np.ones_like(loose), customers[loose] - 1])
+        at = np.clip(guess[loose] + outward * reach[loose], *limits).astype(np.int64)
+        here, following = log_odds(loose, np.stack([at, at + 1]))
+        anchors[:, loose], heights[:, loose], slopes[:, loose] = at, here, following - here
+        falls_away = outward * (following - here) * reach[loose] < -0.25
+        loose = loose[~(falls_away | (at == limits)).all(axis=0)]
+        reach[loose] *= 2
+
+    # Each piece runs outward from where the lines cross, to one table or to one per customer.
+    gap = heights[1] - slopes[1] * (anchors[1] - anchors[0]) - heights[0]
+    crossing = anchors[0] + gap / np.maximum(slopes[0] - slopes[1], _LEAST_RATE)
+    border = np.floor(np.clip(crossing, *anchors))
+    firsts, sizes = np.stack([border, border + 1]), np.stack([border, customers - border])
+    tops, rates = heights + slopes * (firsts - anchors), outward * slopes
+    tops += np.maximum(rates + _LEAST_RATE, 0) * (sizes - 1)
+    rates = np.minimum(rates, -_LEAST_RATE)
+    masses = np.exp(tops - tops.max(axis=0)) * np.expm1(rates * sizes) / np.expm1(rates)
+
+    tables, waiting = np.zeros_like(customers), np.arange(len(customers))
+    while len(waiting):
+        which, where, whether = random.random((3, len(waiting)))
+        side = (which * masses[:, waiting].sum(axis=0) >= masses[0, waiting]).astype(int)
+        first, size, top, rate = (part[side, waiting] for part in (firsts, sizes, tops, rates))
+        steps = np.minimum(np.log1p(where * np.expm1(rate * size)) // rate, size - 1)
+        tables[waiting] = first + outward[side, 0] * steps
+        share_of_envelope = np.exp(log_odds(waiting, tables[waiting]) - top - rate * steps)
+        waiting = waiting[whether >= share_of_envelope]
+    return tables
+
+
+def _likely_tables(customers: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:
+    """The number of tables at the saddle point of the Stirling numbers' series."""
+    point, step = np.full(len(customers), -256.0), 128.0
+    while step > 1e-7:
+        too_many = weights * -np.expm1(point) > customers * np.exp((1 - discount) * point)
+        point, step = point + np.where(too_many, step, -step), step / 2
+    return np.clip(1 + weights / discount * -np.expm1(discount * point), 1, customers)

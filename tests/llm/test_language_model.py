@@ -3,13 +3,14 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyplate.llm import parcels, queries
+from tallyplate.llm import parcels, queries, stirling
 from tallyplate.llm.language_model import score_with_language_model
 from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables, draw_tables_alike
 from tallyplate.llm.restaurants import Restaurants
@@ -43,6 +44,52 @@ def plain_counts(rows, learns):
     ]
 
 
+def plain_gibbs_scores(training, texts, priors, sweeps):
+    """Bigram scores from a chain that takes out and seats again one customer at a time."""
+    draw, rooms = random.Random(0), defaultdict(lambda: defaultdict(list))
+    customers = [pair for text in training for pair in pairwise(["", *text.split(), ""])]
+    uniform = 1 / (len({word for _, word in customers}) + 1)
+
+    def choices(context, word):
+        """The weight of each table that serves the word, and last that of a new one."""
+        (discount, strength), room = priors[len(context)], rooms[context]
+        parent = chance(context[1:], word) if context else uniform
+        opening = (strength + discount * sum(map(len, room.values()))) * parent
+        return [*(size - discount for size in room[word]), opening]
+
+    def chance(context, word):
+        seated = sum(map(sum, rooms[context].values()))
+        return sum(choices(context, word)) / (priors[len(context)].strength + seated)
+
+    def seat(context, word):
+        tables, weights = rooms[context][word], choices(context, word)
+        [at] = draw.choices(range(len(weights)), weights)
+        if at == len(tables):
+            tables.append(0)
+            if context:
+                seat(context[1:], word)
+        tables[at] += 1
+
+    def unseat(context, word):
+        tables = rooms[context][word]
+        [at] = draw.choices(range(len(tables)), tables)
+        tables[at] -= 1
+        if not tables[at]:
+            del tables[at]
+            if context:
+                unseat(context[1:], word)
+
+    wanted, means = [list(pairwise(["", *text.split(), ""])) for text in texts], Counter()
+    for sweep in range(-50, sweeps):
+        for before, word in customers:
+            if sweep > -50:
+                unseat((before,), word)
+            seat((before,), word)
+        for before, word in {pair for pairs in wanted for pair in pairs} if sweep >= 0 else []:
+            means[before, word] += chance((before,), word) / sweeps
+    return [sum(math.log10(means[pair]) for pair in pairs) for pairs in wanted]
+
+
 @pytest.mark.parametrize(("customers", "weight"), [(2, 0.3), (7, 2.0), (128, 9.0)])
 def test_tables_are_drawn_from_their_exact_distribution(customers, weight):
     draw = np.random.default_rng(0)
@@ -71,6 +118,44 @@ def test_a_crowd_sits_at_about_the_right_number_of_tables(weight):
     assert tables.mean() == pytest.approx(exact, rel=0.03)
 
 
+@pytest.mark.parametrize("customers", [129, 2000])
+@pytest.mark.parametrize("weight", [0.01, 3.0, 50.0, 400.0, 30_000.0])
+def test_the_whole_distribution_of_a_crowd_matches_enumeration(customers, weight):
+    draws, exact = 8000, seatings(customers, 0.85, lambda _: weight)
+    given = np.full(draws, customers), np.full(draws, weight)
+    tables = draw_tables(*given, 0.85, np.random.default_rng(0))
+    shares, counts = np.bincount(tables, minlength=len(exact)) / draws, np.arange(len(exact))
+    # By Kolmogorov's bound, true draws stray this far once in a thousand times.
+    assert np.abs(np.cumsum(shares - exact)).max() < 1.95 / math.sqrt(draws)
+    variance = exact @ (counts - exact @ counts) ** 2
+    assert tables.var() == pytest.approx(variance, rel=0.06, abs=0.005)
+
+
+@pytest.mark.parametrize("discount", [1e-9, 0.5, 0.85, 0.99])
+def test_the_contour_integral_equals_the_recurrence(discount):
+    customers = stirling.TABULATED
+    found = stirling.by_contour(np.full(customers, customers), np.arange(customers) + 1, discount)
+    assert np.abs(found - stirling.stirling_table(discount)[customers, 1:]).max() < 1e-8
+
+
+def test_the_numbers_of_a_billion_customers_obey_the_recurrence():
+    customers, tables = np.full(5, 10**9), np.array([2, 300, 10**5, 2 * 10**6, 10**7])
+    opens, joins = (stirling.log_stirling(customers, tables - less, 0.7) for less in (1, 0))
+    expected = np.logaddexp(opens, joins + np.log(customers - 0.7 * tables)) - np.log(customers)
+    assert np.abs(stirling.log_stirling(customers + 1, tables, 0.7) - expected).max() < 1e-6
+
+
+def test_scores_agree_with_seating_one_customer_at_a_time(spark):
+    draw, priors = random.Random(0), (Prior(0.5, 2.0), Prior(0.6, 1.0))
+    words = [draw.choices("abcdef", [9, 5, 3, 2, 1, 1], k=draw.randrange(6)) for _ in range(40)]
+    texts = [*map(" ".join, words), "a unseen b"]
+    sampler, learn = Sampler(priors, cycles=3, samples=300), F.col("doc_id") < 30
+    found = score_with_language_model(samples.documents(spark, texts), learn, sampler)
+    found = found.toPandas().sort_values("doc_id")
+    errors = (found.score - plain_gibbs_scores(texts[:30], texts, priors, 1500)) / found.n_tokens
+    assert errors.abs().max() < 0.02
+
+
 def test_gibbs_sweeps_settle_on_the_posterior_of_a_restaurant():
     prior, root, draw = Prior(0.5, 1.5), np.array([0.4]), np.random.default_rng(0)
     none = FrequentKeys(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0)
