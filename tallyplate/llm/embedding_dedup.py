@@ -3,7 +3,8 @@
 Unit vectors with a cosine of at least c lie within epsilon = sqrt(2 - 2c) of each other. They are
 sorted by their cells in a grid of that width on the leading principal axes. Two intervals of that
 order are joined by joining their parts, unless their bounding boxes are more than epsilon apart.
-Spark carries this recursion down to pairs of blocks, and each task goes on within its pair.
+Spark carries this recursion down to pairs of block numbers. The order is stored once, on shared
+storage, and a task reads the two blocks of each of its pairs from there and goes on within them.
 
 The join is exact. How much it can skip depends on how much the leading axes tell: for vectors that
 are spread evenly in all directions, its work grows with the square of their number.
@@ -22,11 +23,15 @@ from pyspark.sql import functions as F
 
 from tallyplate.llm import arrays, tasks
 from tallyplate.llm.components import merge_into, with_leaders
+from tallyplate.llm.hashing import digest
+from tallyplate.llm.shelves import Shelf, shelve
 from tallyplate.llm.tasks import Columns
 from tallyplate.operators import join_many_to_one, number_rows
+from tallyplate.operators.planning import shuffle_partitions
 from tallyplate.sources import materialize
 
 _FAN_OUT = 16
+_PAIRS_PER_TASK = 1024
 
 # Intervals of at most this many vectors are compared by one matrix product.
 _LEAF_ROWS = 256
@@ -46,7 +51,8 @@ def group_similar_vectors(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Vectors of different lengths never link. Rows with null or repeated ids each count, and a
     component of only null ids is named null. Exact copies are joined as one vector, and links are
-    counted where they are found, so a dense group is never written out as pairs.
+    counted where they are found, so a dense group is never written out as pairs. An empty table
+    gives no rows. A task holds two blocks of `block_rows` vectors, of whatever length.
     """
     rows = embeddings.select("vec_id", _digest(F.col("embedding")).alias("digest"), "embedding")
     distinct = (
@@ -61,13 +67,18 @@ def group_similar_vectors(
     radius = math.sqrt(max(2 - 2 * min_cosine, 0) + _SLACK)
     ordered = _in_grid_order(materialize(distinct, "vectors"), axes, radius)
     ordered = ordered.withColumn("block", F.floor((F.col("node") - 1) / block_rows))
+    ordered, shelf = shelve(ordered, "block")
+
+    pairs = materialize(_near_blocks(ordered, axes, radius), "pairs")
+    # A pair is a tiny row but much work, so Spark must not size the tasks by their bytes.
+    count = pairs.count()
+    spread = max(min(count, shuffle_partitions(pairs)), math.ceil(count / _PAIRS_PER_TASK), 1)
+
+    def join(listed: pa.RecordBatch) -> Iterator[Columns]:
+        return (_join_blocks(shelf, min_cosine, radius, **pair) for pair in listed.to_pylist())
 
-    sides = F.explode(F.array_distinct(F.array("left", "right")))
-    needed = _near_blocks(ordered, axes, radius).withColumn("block", sides)
-    members = ordered.select("block", "node", "copies", "embedding", "coordinates")
-    join = partial(_join_blocks, min_cosine, radius)
     schema = "node bigint, root bigint, links bigint"
-    found = tasks.map_groups(needed.join(members, "block"), ["left", "right"], join, schema)
+    found = tasks.map_blocks(pairs.repartition(spread, "left", "right"), join, schema)
     found = materialize(found, "neighbours")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -86,8 +97,7 @@ def _digest(vector: Column) -> Column:
     """128 bits that stand for a vector, or null if it has no direction."""
     is_finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
     is_usable = is_finite & F.exists(vector, lambda number: number != 0)
-    halves = (F.hex(F.xxhash64(F.lit(seed), vector)) for seed in range(2))
-    return F.when(is_usable, F.concat_ws(":", *halves))
+    return F.when(is_usable, digest(vector))
 
 
 def _in_grid_order(vectors: DataFrame, axes: int, radius: float) -> DataFrame:
@@ -155,17 +165,18 @@ def _near_blocks(ordered: DataFrame, axes: int, radius: float) -> DataFrame:
     return pairs
 
 
-def _join_blocks(min_cosine: float, radius: float, members: pa.Table) -> Columns:
+def _join_blocks(shelf: Shelf, min_cosine: float, radius: float, left: int, right: int) -> Columns:
     """For each vector with links in a pair of blocks: their number, and the root they lead to."""
-    members = members.sort_by("node").combine_chunks().to_batches()[0]
+    columns = ["node", "copies", "embedding", "coordinates"]
+    blocks = [shelf.read(block, columns) for block in sorted({left, right})]
+    members = pa.concat_tables(blocks).sort_by("node").combine_chunks().to_batches()[0]
     nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
     coordinates = members["coordinates"].flatten().to_numpy().reshape(len(nodes), -1)
-    in_left = members["block"].to_numpy() == members["left"][0].as_py()
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for rows, unit in _unit_vectors(members["embedding"]):
-        left = range(in_left[rows].sum())
-        right = left if in_left.all() else range(len(left), len(rows))
-        for one, other in near_intervals(coordinates[rows], left, right, radius):
+        in_left = range(np.searchsorted(rows, len(blocks[0])))
+        in_right = in_left if left == right else range(len(in_left), len(rows))
+        for one, other in near_intervals(coordinates[rows], in_left, in_right, radius):
             cosines = unit[one.start : one.stop] @ unit[other.start : other.stop].T
             first, second = np.divmod(np.flatnonzero(cosines >= min_cosine), len(other))
             first, second = rows[first + one.start], rows[second + other.start]

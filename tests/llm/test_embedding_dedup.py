@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyplate.llm import cross_checks, queries
+from tallyplate.llm import cross_checks, embedding_dedup, queries
 from tallyplate.llm.embedding_dedup import group_similar_vectors, near_intervals
 from tests.llm import brute_force, samples
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def table(vectors, ids=None):
@@ -23,7 +23,14 @@ def clustered(count, width, noise):
     return centres[draw.integers(len(centres), size=count)] + draw.normal(0, noise, (count, width))
 
 
-def test_many_small_blocks_lose_no_link(spark):
+def test_many_small_blocks_lose_no_link_and_pair_up_as_mere_numbers(spark, monkeypatch):
+    plans, materialize = {}, embedding_dedup.materialize
+
+    def watched(rows, label):
+        plans[label] = plan_of(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(embedding_dedup, "materialize", watched)
     vectors = clustered(400, 5, 0.15)
     vectors[::3] = vectors[1]
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -32,6 +39,7 @@ def test_many_small_blocks_lose_no_link(spark):
     found = group_similar_vectors(spark.createDataFrame(table(list(vectors))), 0.98, block_rows=12)
     expected = [(n, links[n], low, n == low) for n, low in enumerate(lowest)]
     assert_same_rows(rows_of(found), expected)
+    assert "embedding#" not in plans["neighbours"]
 
 
 def test_distant_intervals_are_skipped_and_near_ones_met_once():
