@@ -76,11 +76,6 @@ def sums(labels: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return totals.astype(np.float64 if values.dtype.kind == "f" else np.int64, copy=False)
 
 
-def positions_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands among distinct keys, or -1."""
-    return pd.Index(keys).get_indexer(wanted)
-
-
 def merged_spans(
     labels: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

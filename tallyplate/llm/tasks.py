@@ -5,14 +5,18 @@ import io
 import platform
 import threading
 import uuid
+import warnings
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 from pathlib import Path
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tallyplate
-from tallyplate.llm.arrays import pack, positions_in, unpack
+from tallyplate.llm.arrays import pack, unpack
 from tallyplate.sources import files, scratch_folder
 
 # What a task returns: arrays by column name, or a list of rows that each map names to values.
@@ -156,7 +160,8 @@ def total_of(
     return np.concatenate([unpack(bytes(row["values"])) for row in slices]) if slices else None
 
 
-class FrequentKeys(NamedTuple):
+@dataclass(frozen=True)
+class FrequentKeys:
     """The keys that occur too often for one task, about how often, and the number of all keys."""
 
     keys: np.ndarray
@@ -165,7 +170,12 @@ class FrequentKeys(NamedTuple):
 
     def counts_of(self, keys: np.ndarray) -> np.ndarray:
         """About how often each key occurs, or 0 if it is not frequent."""
-        return np.append(self.counts, 0)[positions_in(self.keys, keys)]
+        index, counts = self._lookup
+        return counts[index.get_indexer(keys)]
+
+    @cached_property
+    def _lookup(self) -> tuple[pd.Index, np.ndarray]:
+        return pd.Index(self.keys), np.append(self.counts, 0)
 
 
 def frequent_keys(
@@ -174,8 +184,9 @@ def frequent_keys(
     """Count the 64-bit keys of all blocks and return those that reach a threshold.
 
     A block rounds its counts, without bias, to a small fraction of the threshold, so most rare
-    keys are never shuffled. The heaviest `MAX_FREQUENT_KEYS` are returned at most. Use them only
-    to choose where rows go, never whether they count.
+    keys are never shuffled. Use the result only to choose where rows go, never whether they count.
+    It holds the heaviest `MAX_FREQUENT_KEYS` at most, and a warning tells if any others reach the
+    threshold, and how heavy those are.
     """
     step = max(threshold // _COUNTS_PER_THRESHOLD, 1)
 
@@ -191,9 +202,15 @@ def frequent_keys(
         .agg(F.sum("hits").alias("hits"))
         .where(F.isnull("key") | (F.col("hits") >= threshold))
         .orderBy(F.isnotnull("key"), F.desc("hits"), "key")
-        .limit(MAX_FREQUENT_KEYS + 1)
+        .limit(MAX_FREQUENT_KEYS + 2)
         .toArrow()
     )
+    if len(found) > MAX_FREQUENT_KEYS + 1:
+        warnings.warn(
+            f"over {MAX_FREQUENT_KEYS} keys occur {threshold} times or more; those that occur up "
+            f"to about {found['hits'][-1]} times are not split, so their tasks need more memory"
+        )
+        found = found[:-1]
     keys, hits = found["key"][1:].to_numpy(), found["hits"].to_numpy()
     return FrequentKeys(keys.view(np.uint64), hits[1:], int(hits[:1].sum()))
 
