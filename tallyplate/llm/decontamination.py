@@ -14,16 +14,22 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.llm import arrays
-from tallyplate.llm.hashing import runs
-from tallyplate.llm.tasks import per_document
+from tallyplate.llm.hashing import digest, runs
+from tallyplate.llm.tasks import Columns, per_document, per_text
 from tallyplate.llm.words import Words
-from tallyplate.operators import join_many_to_one
+from tallyplate.operators import join_few, join_many_to_one, sift
+from tallyplate.sources import materialize
 
-_MATCHES = "matches array<struct<distance: int, item_id: bigint, end_word: bigint>>"
+_FINDS = (
+    "matches array<struct<distance: int, item_id: bigint, end_word: bigint>>, "
+    "passages array<struct<start: bigint, end: bigint>>"
+)
+_LISTS = ("matches", "passages")
 
 # A longer piece is looked for by its first words, which misses nothing and takes fewer passes.
 _LONGEST_PROBE = 8
@@ -39,28 +45,52 @@ def find_benchmark_items(
 
     An item of m words matches where some passage is within floor(m * `error_rate`) inserted,
     deleted or replaced words of it. A match has the least `distance` in the document, the
-    `item_id`, and the number of words up to the end of the first such passage, `end_word`. A
-    document with any is `contaminated`. Null texts and texts without words match nothing, and a
-    repeated item counts once.
+    `item_id`, by which ties are ordered, and the number of words up to the end of the first such
+    passage, `end_word`. A document with any is `contaminated`, and `passages` has the half-open
+    range of words of every copy in it. Texts of any length are searched whole, and null texts and
+    those without words match nothing. A repeated item counts once, each repeated document is
+    returned, and an empty table gives no rows.
 
     The items travel to the documents. A benchmark above `max_broadcast_bytes` goes in slices of
-    that size, each of which takes its own pass over the documents.
+    that size, each of which takes its own pass over the documents and is freed before the next.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    slices = math.ceil(size / max_broadcast_bytes)
-    slice_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
-    passes = [_search(documents, items.where(slice_of == n), error_rate) for n in range(slices)]
-    found = passes[0] if slices == 1 else _combined(documents, passes)
+    if (slices := math.ceil(size / max_broadcast_bytes)) == 1:
+        found = _search(documents, _shared_index(items, error_rate))
+    else:
+        found = _search_in_slices(documents, items, error_rate, slices)
     contaminated = (F.size("matches") > 0).alias("contaminated")
-    closest_first = F.array_sort("matches").alias("matches")
-    return found.select("doc_id", contaminated, closest_first, "document")
+    in_order = [F.sort_array(F.array_distinct(name)).alias(name) for name in _LISTS]
+    return found.select("doc_id", contaminated, *in_order, "document")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, originals: DataFrame | None = None, **settings
+) -> DataFrame:
+    """The unchanged rows in which `find_benchmark_items`, with any of its settings, finds nothing.
+
+    Cutting words out of a text can break a copy up so that it no longer matches. Pass the uncut
+    `originals` to drop also the documents that still hold any word of a copy in their original.
+    One whose copies were cut out completely stays. Originals are found by `doc_id`, null included;
+    an id under which different ones are contaminated cannot be traced, and is judged by its text.
+    """
+    if originals is not None:
+        quoting = find_benchmark_items(originals, benchmark, **settings).where("contaminated")
+        documents = _without_remnants(documents, quoting)
+    found = find_benchmark_items(documents, benchmark, **settings)
+    return found.where(~F.col("contaminated")).select("document.*")
 
 
 def closest_passage(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, int]:
-    """The least edit distance between a pattern and any passage of a text, and where that ends.
+    """The least edit distance between a pattern and any passage of a text, and where that ends."""
+    return min((distance, end) for end, distance in enumerate(_distances(pattern, text)))
+
+
+def _distances(pattern: Sequence[int], text: Iterable[int]) -> Iterator[int]:
+    """For each end from 0 on, the least edit distance between a pattern and a passage up to it.
 
     One column of the edit table is held as two bit sets: where it rises and where it falls.
     """
@@ -69,16 +99,25 @@ def closest_passage(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, i
         places[symbol] |= 1 << place
     every_row, last_row = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
     rises, falls, distance = every_row, 0, len(pattern)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, 1):
+    yield distance
+    for symbol in text:
         equal = places.get(symbol, 0) | falls
         level = (((equal & rises) + rises) ^ rises) | equal
         gains, losses = falls | ~(level | rises), rises & level
         distance += bool(gains & last_row) - bool(losses & last_row)
         falls = (gains << 1) & level & every_row
         rises = ((losses << 1) | ~((gains << 1) | level)) & every_row
-        best = min(best, (distance, end))
-    return best
+        yield distance
+
+
+def _copies(pattern: list[int], text: list[int], budget: int) -> Iterator[tuple[int, int, int]]:
+    """Distance, start and end of each passage within the budget that no nearby end improves on."""
+    distances = [*_distances(pattern, text), math.inf]
+    for end, distance in enumerate(distances):
+        if distance <= budget and distance <= min(distances[end - 1], distances[end + 1]):
+            backwards = reversed(text[max(end - len(pattern) - distance, 0) : end])
+            length = closest_passage(pattern[::-1], backwards)[1] if distance else len(pattern)
+            yield distance, end - length, end
 
 
 class _PieceIndex:
@@ -104,18 +143,19 @@ class _PieceIndex:
                 keys, copies = np.unique(run[starts[pieces]], return_counts=True)
                 self.by_length[length] = (pd.Index(keys), arrays.offsets(copies), pieces)
 
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the distance, id and end of the closest copy of every item in it."""
+    def finds(self, texts: pa.Array) -> Columns:
+        """For each text, the closest copy of every item in it, and where all copies lie."""
         words = Words.folded(texts)
         hashes = words.hashes()
-        best = [{} for _ in range(len(texts))]
-        for text, item, start, end in self._regions(words, hashes):
-            pattern = self.hashes[self.bounds[item] : self.bounds[item + 1]]
-            distance, length = closest_passage(pattern.tolist(), hashes[start:end].tolist())
-            if distance < best[text].get(item, [self.budgets[item] + 1])[0]:
-                end_word = start + length - words.bounds[text]
-                best[text][item] = (distance, self.item_ids[item], end_word)
-        return [list(found.values()) for found in best]
+        best, passages = [{} for _ in range(len(texts))], [[] for _ in range(len(texts))]
+        for text, item, first, beyond in self._regions(words, hashes):
+            pattern = self.hashes[self.bounds[item] : self.bounds[item + 1]].tolist()
+            region, shift = hashes[first:beyond].tolist(), first - words.bounds[text]
+            for distance, start, end in _copies(pattern, region, int(self.budgets[item])):
+                passages[text].append((shift + start, shift + end))
+                if distance < best[text].get(item, [math.inf])[0]:
+                    best[text][item] = (distance, self.item_ids[item], shift + end)
+        return {"matches": [list(found.values()) for found in best], "passages": passages}
 
     def _regions(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, item and the range of words around its hits, overlapping ranges merged."""
@@ -140,20 +180,60 @@ class _PieceIndex:
         return np.concatenate(hits, axis=1)
 
 
-def _search(documents: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
-    index = documents.sparkSession.sparkContext.broadcast(_PieceIndex(items.toArrow(), error_rate))
-    return per_document(documents, lambda texts: {"matches": index.value.matches(texts)}, _MATCHES)
+def _shared_index(items: DataFrame, error_rate: float) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(_PieceIndex(items.toArrow(), error_rate))
 
 
-def _combined(documents: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """Bring the matches of several passes together. Equal texts have equal matches."""
-    digest = F.sha2(F.col("document.text"), 256).alias("digest")
-    found = (
-        reduce(DataFrame.unionByName, passes)
-        .select(digest, F.explode("matches").alias("match"))
-        .groupBy("digest")
-        .agg(F.collect_set("match").alias("matches"))
+def _search(documents: DataFrame, index: Broadcast) -> DataFrame:
+    return per_document(documents, lambda texts: index.value.finds(texts), _FINDS)
+
+
+def _search_in_slices(
+    documents: DataFrame, items: DataFrame, error_rate: float, slices: int
+) -> DataFrame:
+    """Store the finds of each pass, and then bring them together. Equal texts share them."""
+    items, passes = materialize(items, "items"), []
+    slice_of, key = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)), digest("document.text")
+    for number in range(slices):
+        index = _shared_index(items.where(slice_of == number), error_rate)
+        found = _search(documents, index).where(F.size("matches") > 0)
+        passes.append(materialize(found.select(key.alias("digest"), *_LISTS).distinct(), "finds"))
+        index.destroy()
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in _LISTS]
+    found = reduce(DataFrame.unionByName, passes).groupBy("digest").agg(*gathered)
+    rows = documents.select("doc_id", F.struct("*").alias("document")).withColumn("digest", key)
+    joined = join_few(rows, materialize(found, "finds"), "digest")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in _LISTS})
+
+
+def _without_remnants(documents: DataFrame, quoting: DataFrame) -> DataFrame:
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
+    source = F.struct(F.col("document.text").alias("original"), "passages")
+    traceable = (
+        quoting.groupBy(key)
+        .agg(F.min(source).alias("source"), F.max(source).alias("other"))
+        .where(F.col("source") == F.col("other"))
     )
-    rows = documents.select("doc_id", F.struct("*").alias("document")).select("*", digest)
-    joined = join_many_to_one(rows, found, "digest", "left")
-    return joined.withColumn("matches", F.coalesce("matches", F.array()))
+    sources = materialize(traceable.select("key", "source.*"), "originals")
+    likely, others = sift(documents.select(key, F.struct("*").alias("document")), sources, "key")
+    judge = per_text(documents.sparkSession, _remnants, "has_remnant boolean")
+    has_remnant = judge("original", "passages", "document.text")["has_remnant"]
+    cleared = join_many_to_one(likely, sources, "key", "left").where(~has_remnant)
+    return cleared.select(others.columns).union(others).select("document.*")
+
+
+def _remnants(originals: pa.Array, passages: pa.Array, texts: pa.Array) -> Columns:
+    """Whether each text can be had by cutting its original, but not by cutting out all copies."""
+    both = Words.folded(originals), Words.folded(texts)
+    before, after = (np.split(words.hashes(), words.bounds[1:-1]) for words in both)
+    verdicts = np.zeros(len(texts), bool)
+    for row, copies in enumerate(passages.to_pylist()):
+        if copies and _is_subsequence(after[row], before[row]):
+            copied = np.concatenate([np.arange(copy["start"], copy["end"]) for copy in copies])
+            verdicts[row] = not _is_subsequence(after[row], np.delete(before[row], copied))
+    return {"has_remnant": verdicts}
+
+
+def _is_subsequence(part: np.ndarray, whole: np.ndarray) -> bool:
+    remaining = iter(whole.tolist())
+    return all(word in remaining for word in part.tolist())

@@ -5,9 +5,10 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from tallyplate.llm import queries
-from tallyplate.llm.decontamination import closest_passage, find_benchmark_items
+from tallyplate.llm.decontamination import closest_passage, drop_contaminated, find_benchmark_items
 from tests.llm import brute_force, samples
 from tests.support import assert_same_rows, rows_of
 
@@ -68,6 +69,35 @@ def test_odd_rows_are_clean_and_kept_whole(spark, items):
     assert find_benchmark_items(documents.limit(0), benchmark(spark, items)).isEmpty()
 
 
+def test_slices_find_the_same_in_odd_rows_and_are_each_freed(spark, large_facts, monkeypatch):
+    freed, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda index: freed.append(destroy(index)))
+    items = benchmark(spark, [(None, "no id at all"), (1, None), *[(2, "one")] * 2, (3, "again")])
+    documents = samples.odd_documents(spark)
+    whole, sliced = (
+        sorted(rows_of(find_benchmark_items(documents, items, 0.2, size)), key=str)
+        for size in (1000, 8)
+    )
+    assert sliced == whole and sum(contaminated for _, contaminated, *_ in whole) == 5
+    assert len(freed) == 3
+
+
+def test_every_copy_is_located(spark):
+    item = "a b c d e f g h i j"
+    text = f"x {item} x x a b c e f g h x i j x"
+    found = find_benchmark_items(samples.documents(spark, [text]), benchmark(spark, [(1, item)]))
+    assert found.first().passages == [(1, 11), (13, 23)]
+
+
+def test_what_a_cut_leaves_of_a_copy_is_traced_to_its_original(spark, large_facts):
+    item, ids = "a b c d e f g h i j", [0, 1, 2, None, 4, 4]
+    originals = samples.documents(spark, [f"own {item} words"] * 5 + [item], ids)
+    texts = ["own j words", "own words", "not cut from it", "own a b", "own j", None]
+    documents = samples.documents(spark, texts * 2, ids * 2)
+    kept = drop_contaminated(documents, benchmark(spark, [(1, item)]), originals.union(originals))
+    assert_same_rows(rows_of(kept), rows_of(documents.where("doc_id > 0")))
+
+
 def test_the_documents_that_quote_an_item_are_contaminated(spark, medium_dir):
     items = brute_force.sql_rows("SELECT text FROM benchmark", medium_dir, "benchmark")
     texts = brute_force.stored_documents(medium_dir)
