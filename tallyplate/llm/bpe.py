@@ -116,6 +116,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, decode_again: bool = Fa
 
     The ids are those of the `tokenizers` library when it adds no special tokens, so a special
     token's string within a text becomes that token. A null text has no ids, like an empty one.
+    Each repeated row is encoded, however long its text, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -94,7 +94,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Give each whole text a `score`: the probability that it is good.
 
-    A null text, or any other without words, scores 0.
+    A null text, or any other without words, scores 0. Each repeated row is scored, however long
+    its text, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

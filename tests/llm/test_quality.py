@@ -1,11 +1,13 @@
 """Random-indexing word vectors, the network on top of them, and its calibration."""
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tallyplate.llm import quality, queries
 from tallyplate.llm.learning import labelled_sample, sigmoid
@@ -38,6 +40,27 @@ def test_the_network_learns_what_no_straight_line_separates():
     assert ((network.probabilities(points[2000:]) > 0.5) == is_good[2000:]).mean() >= 0.95
 
 
+def test_the_network_equals_a_plain_version_of_it():
+    points = np.random.default_rng(0).normal(size=(200, 3))
+    network = quality.fit_network(points, points[:, 0] > points[:, 1] ** 2, hidden_units=4)
+    for point, found in zip(points.tolist(), network.probabilities(points)):
+        inputs = [(x - mean) / size for x, mean, size in zip(point, network.centre, network.spread)]
+        log_odds = network.output_bias[0]
+        for unit, bias in enumerate(network.hidden_bias):
+            total = bias + sum(x * row[unit] for x, row in zip(inputs, network.hidden_weights))
+            log_odds += max(total, 0) * network.output_weights[unit]
+        assert found == pytest.approx((1 + math.tanh(log_odds / network.temperature / 2)) / 2)
+
+
+def test_held_out_labels_change_nothing(spark, small_dir, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
+    flipped = F.when(queries.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = queries.read_corpus_table(spark, small_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    given, changed = (queries.quality_scores(spark, str(path)) for path in (small_dir, tmp_path))
+    assert_same_rows(rows_of(changed), rows_of(given))
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     log_odds = draw.normal(0, 2, 5000)
