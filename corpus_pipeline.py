@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate and encode.
 
-Every stage takes all that the one before it kept. All but the last return their input's columns,
-whatever those are beyond `doc_id`, `text`, `lang` and `n_chars`.
+Every stage takes all that the one before it kept, works on whole texts of any length, and makes an
+empty table of an empty one. All but the last return their input's columns, whatever those are
+beyond `doc_id`, `text`, `lang` and `n_chars`.
 """
 
 import argparse
@@ -10,37 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.llm import bpe
-from tallyplate.llm.decontamination import find_benchmark_items
-from tallyplate.llm.language_id import UNDETERMINED, identify_language, train_profiles
+from tallyplate.llm.decontamination import drop_contaminated
+from tallyplate.llm.language_id import drop_unknown_languages
+from tallyplate.llm.language_profiles import train_profiles
 from tallyplate.llm.queries import read_corpus_table, standard_vocabulary
 from tallyplate.llm.simhash import drop_near_duplicates
 from tallyplate.llm.substring_dedup import remove_repeats
 from tallyplate.session import get_session
-from tallyplate.sources import files, scratch_folder
+from tallyplate.sources import VersionedFolder, current_version, files, scratch_folder, store
+from tallyplate.sources.tables import table_path
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_AGREEMENT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, null ones too, and those that no language claims by a majority.
+    """Drop texts without letters, null ones too, and those of which no language has half the words.
 
-    The languages are learned from the documents that name theirs. A null `lang` is filled in.
+    The languages are learned from the documents that name theirs, and a null `lang` is filled in.
+    If none does, a warning is given and all texts with a letter stay. Repeated rows all stay or go.
     """
-    identified = identify_language(docs, train_profiles(docs))
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") > MIN_LANGUAGE_SCORE)
-    document = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
-    return identified.where(is_known).select(document.alias("document")).select("document.*")
+    return drop_unknown_languages(docs, train_profiles(docs), MIN_LANGUAGE_AGREEMENT)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, and a repeated row once."""
+    """Keep the document with the smallest id of each SimHash group, and a repeated row once.
+
+    A null id comes last. Null and empty texts are all of one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all repeats of 35 words or more, and drop the documents that consist of nothing else.
 
-    `n_chars` follows a text that is cut. Every other document, even an empty one, stays as it is.
+    A repeated row of that length therefore goes. `n_chars` follows a text that is cut. Every other
+    document, even one whose text is null or empty, stays as it is.
     """
     cut = remove_repeats(docs, window=35)
     is_whole = F.col("n_removed") == 0
@@ -51,16 +56,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, or nearly. Texts without words stay."""
-    found = find_benchmark_items(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select("document.*")
+    """Drop the documents that hold a benchmark item, or nearly, or what a cut has left of one.
+
+    For the last, items are also looked for in the folder's uncut documents. Null and empty texts
+    stay, and repeated rows all stay or go.
+    """
+    originals = read_corpus_table(spark, sf_dir, "documents")
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), originals)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each `doc_id` with its token `ids`, none for a null or empty text, and their number.
+    """Each row's `doc_id` with its token `ids`, none for a null or empty text, and their number.
 
     `decoded_sha256` digests their decoding, by which a reader can tell that it has the same
-    vocabulary.
+    vocabulary. A repeated row is encoded each time.
     """
     return bpe.encode(docs, standard_vocabulary(), decode_again=True).select(
         "doc_id",
@@ -82,20 +91,38 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` of a folder, and return the last one's result.
 
-    Each result is written as Parquet under its stage's name, and read again by the next stage.
-    They go to scratch space, or to an `output_dir` that does not hold such results yet.
+    Each result is stored as Parquet under its stage's name, in scratch space or in `output_dir`,
+    and is read again by the next stage. A run on an `output_dir` that was used before goes on
+    after the last stage that was finished there. It refuses to if the input has changed since.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, is_resuming = read_corpus_table(spark, sf_dir, "documents"), bool(output_dir)
+    if output_dir:
+        _tie_to_input(spark, sf_dir, output_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(files.child(folder, name))
-        docs = spark.read.parquet(files.child(folder, name))
+        path = files.child(folder, name)
+        is_resuming = is_resuming and VersionedFolder(spark, path).has_version()
+        if not is_resuming:
+            store(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(current_version(spark, path))
     return docs
 
 
+def _tie_to_input(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    tables = (table_path(sf_dir, name) for name in ("documents", "benchmark"))
+    signatures = "".join(f"{files.signature(spark, table)}\n" for table in tables)
+    record = files.child(output_dir, "input.txt")
+    files.publish(spark, record, signatures)
+    if files.read_text(spark, record) != signatures:
+        raise FileExistsError(f"{output_dir} holds the stages of other input; see {record}")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder that holds the documents and the benchmark")
-    parser.add_argument("output_dir", help="a new folder for the result of every stage")
+    parser.add_argument("output_dir", help="where every stage is stored, and resumed from")
     options = parser.parse_args()
-    run(get_session("corpus pipeline"), options.data_dir, options.output_dir)
+    session = get_session("corpus pipeline")
+    run(session, options.data_dir, options.output_dir)
+    for stage_name, _ in STAGES:
+        print(current_version(session, files.child(options.output_dir, stage_name)))

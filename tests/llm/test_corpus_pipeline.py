@@ -8,8 +8,9 @@ import pytest
 
 import corpus_pipeline
 from tallyplate.llm import queries
+from tallyplate.sources import current_version
 from tests.llm import samples
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 DRAW = random.Random(0)
 LONG, PASSAGE, ITEM, *OWN = (samples.prose(DRAW, size) for size in (9000, 60, 20, 9, 9, 9, 9))
@@ -27,11 +28,11 @@ TEXTS = {
 }
 
 
-def write_corpus(folder, rows):
+def write_corpus(folder, rows, item=ITEM):
     fields = [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string())]
     fields += [("n_chars", pa.int64()), *((name, pa.string()) for name in samples.CLASHING_NAMES)]
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), folder / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [item]}), folder / "benchmark.parquet")
     return str(folder)
 
 
@@ -45,7 +46,8 @@ def stored(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [row(doc_id, text, None if doc_id == 9 else "xx") for doc_id, text in TEXTS.items()]
     corpus_pipeline.run(spark, write_corpus(folder, [*rows, rows[0]]), str(folder / "out"))
-    return [pq.read_table(folder / "out" / name) for name, _ in corpus_pipeline.STAGES]
+    paths = [current_version(spark, folder / "out" / name) for name, _ in corpus_pipeline.STAGES]
+    return list(map(pq.read_table, paths))
 
 
 def test_each_stage_drops_what_it_should(stored):
@@ -72,3 +74,82 @@ def test_what_is_left_is_encoded(stored):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
+
+
+def test_an_item_that_cutting_repeats_breaks_up_leaves_no_word_behind(spark, tmp_path):
+    item = samples.prose(random.Random(1), 59)
+    rows = [row(1, f"{OWN[0]} {item}"), row(2, " ".join([OWN[1], *item.split()[:36]]))]
+    encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, item))
+    own_words = queries.standard_vocabulary().encode(pa.array([OWN[1]])).to_pylist()
+    assert rows_of(encoded.select("doc_id", "ids")) == [(2, *own_words)]
+
+
+def run_stage(spark, folder, name, rows):
+    data_dir = write_corpus(folder, rows)
+    documents = queries.read_corpus_table(spark, data_dir, "documents")
+    return dict(corpus_pipeline.STAGES)[name](spark, documents, data_dir)
+
+
+def test_an_unlabelled_corpus_is_not_emptied(spark, tmp_path):
+    rows = [row(n, text, None) for n, text in enumerate([*OWN, "42", None])]
+    with pytest.warns(UserWarning, match="no language was learned"):
+        assert run_stage(spark, tmp_path, "language_id", rows).toArrow().to_pylist() == rows[:-2]
+
+
+def test_a_text_of_mostly_foreign_words_goes_however_sure_its_score(spark, tmp_path):
+    rows = [row(1, OWN[0]), row(2, "zyzzy wuzzy", "yy"), row(3, OWN[0] + " 漢字" * 40, None)]
+    kept = run_stage(spark, tmp_path, "language_id", [*rows, row(4, f"{OWN[0]} 漢字", None)])
+    assert_same_rows(rows_of(kept.select("doc_id", "lang")), [(1, "xx"), (2, "yy"), (4, "xx")])
+
+
+# Nine odd texts, a repeated row, a repeated id, a null id and a repeated row of 60 words.
+ODD_ROWS = [row(*pair) for pair in enumerate(samples.ODD_TEXTS)]
+ODD_ROWS += [ODD_ROWS[3], row(3, OWN[0]), row(None, OWN[1]) | {"n_chars": None}]
+ODD_ROWS += [row(9, PASSAGE)] * 2
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", {0, 1, 2, 6}),
+        ("simhash_near_dedup", {1, 2, 9, 13}),
+        ("substring_dedup", {8, 12, 13}),
+        ("benchmark_decontamination", set()),
+    ],
+)
+def test_each_filter_on_odd_rows(spark, tmp_path, large_facts, name, dropped):
+    expected = [tuple(kept.values()) for n, kept in enumerate(ODD_ROWS) if n not in dropped]
+    assert_same_rows(rows_of(run_stage(spark, tmp_path, name, ODD_ROWS)), expected)
+
+
+def test_every_odd_row_is_encoded(spark, tmp_path):
+    encoded = run_stage(spark, tmp_path, "bpe_encoding", ODD_ROWS).select("doc_id", "ids")
+    ids = queries.standard_vocabulary().encode(pa.array([odd["text"] for odd in ODD_ROWS]))
+    assert_same_rows(rows_of(encoded), zip([odd["doc_id"] for odd in ODD_ROWS], ids.to_pylist()))
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_stopped_run_redoes_no_finished_stage(
+    spark, tmp_path, monkeypatch, power_cut, after_commit
+):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(3))))
+    folders = write_corpus(tmp_path, [row(n, "text") for n in range(4)]), str(tmp_path / "out")
+    power_cut(after_commit, spared=1)
+    with pytest.raises(OSError, match="power cut"):
+        corpus_pipeline.run(spark, *folders)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, *folders).select("doc_id")) == [(3,)]
+    assert started == ([0, 1, 2] if after_commit else [0, 1, 1, 2])
+
+    write_corpus(tmp_path, [row(9, "other input")])
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.run(spark, *folders)
