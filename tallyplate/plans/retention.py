@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.operators import join_many_to_one
-from tallyplate.sources import Tables, VersionedFolder, staged
+from tallyplate.sources import SourceError, Tables, VersionedFolder, staged
 from tallyplate.sources.tables import table_path
 
 RETENTION_CUTOFF = date(2021, 1, 1)
@@ -46,20 +46,24 @@ def forget_inactive_customers(
     """Forget every customer without a purchase or a joining on or after `cutoff`.
 
     Their `members` row goes, and their `purchases` lose the customer id. Returns all rows of the
-    stored tables, once no earlier version of those is left.
+    stored tables, once no earlier version is left that holds a forgotten id. If there is nobody
+    to forget, nothing is written. That is judged from the rows, so it holds across processes.
 
-    The job itself removes only the versions that this process wrote. It hands the folder of any
-    other to `erase`, or without that raises `ErasurePendingError`, which names them.
+    The job itself removes only the versions that this process wrote. Any other that holds a
+    forgotten id, or was never finished, is handed to `erase`; without that the job raises
+    `ErasurePendingError`, which names those folders.
     """
     stored = stored_tables(spark, store_dir)
     buyers = stored.purchases.where(F.col("order_date") >= cutoff).select("customer_id")
     joiners = stored.members.where(F.col("join_date") >= cutoff).select("customer_id")
     with staged(buyers.union(joiners).distinct().withColumn("kept", F.lit(True)), "kept") as kept:
-        flagged = join_many_to_one(stored.purchases, kept, "customer_id", "left")
-        purchases = flagged.withColumn("customer_id", F.when(F.col("kept"), F.col("customer_id")))
-        members = stored.members.join(kept, "customer_id", "left_semi")
-        store_tables(purchases.select(stored.purchases.columns), members, store_dir)
-    _retire(_versions(spark, store_dir), erase)
+        if _names_others(stored, kept):
+            flagged = join_many_to_one(stored.purchases, kept, "customer_id", "left")
+            known_as = F.when(F.col("kept"), F.col("customer_id"))
+            purchases = flagged.withColumn("customer_id", known_as)
+            members = stored.members.join(kept, "customer_id", "left_semi")
+            store_tables(purchases.select(stored.purchases.columns), members, store_dir)
+        _retire(_versions(spark, store_dir), kept, erase)
     return _all_rows(stored_tables(spark, store_dir))
 
 
@@ -67,12 +71,29 @@ def _versions(spark: SparkSession, store_dir: str) -> VersionedFolder:
     return VersionedFolder(spark, store_dir, "tables")
 
 
-def _retire(versions: VersionedFolder, erase: Callable[[str], None] | None) -> None:
+def _names_others(tables: Tables, kept: DataFrame) -> bool:
+    """Whether a version of the tables holds the id of anyone but the kept customers."""
+    ids = tables.purchases.select("customer_id").union(tables.members.select("customer_id"))
+    return not ids.dropna().distinct().join(kept, "customer_id", "left_anti").isEmpty()
+
+
+def _retire(
+    versions: VersionedFolder, kept: DataFrame, erase: Callable[[str], None] | None
+) -> None:
     versions.discard_own_outdated()
-    if erase:
-        for folder in versions.outdated():
-            erase(folder)
-    if pending := versions.outdated():
+    finished = versions.finished()
+
+    def is_clean(folder: str) -> bool:
+        try:
+            return folder in finished and not _names_others(Tables(kept.sparkSession, folder), kept)
+        except SourceError:
+            # An erasure was stopped halfway, and what it left cannot be vouched for.
+            return False
+
+    tainted = {folder for folder in versions.outdated() if not is_clean(folder)}
+    for folder in sorted(tainted) if erase else []:
+        erase(folder)
+    if pending := sorted(tainted.intersection(versions.outdated())):
         raise ErasurePendingError(pending)
 
 

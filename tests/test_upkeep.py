@@ -1,7 +1,10 @@
 """Jobs that keep stored tables right over time: refreshes, retention and status history."""
 
 import shutil
+import subprocess
+import sys
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,6 +92,59 @@ def test_copies_from_an_earlier_run_are_left_for_the_caller_to_erase(spark, stor
     assert ids_in_files(store_dir) == {1, 3, None}
 
 
+# Finishes one store, and dies in the middle of another, between its commit and its clean-up.
+OTHER_PROCESS = """
+import os, sys
+from pyspark.sql import SparkSession
+from tallyplate.plans import retention
+from tallyplate.sources import Tables
+
+builder = SparkSession.builder.master("local[2]").config("spark.sql.shuffle.partitions", "2")
+spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+raw, finished, stopped = Tables(spark, sys.argv[1]), *sys.argv[2:]
+for folder in (finished, stopped):
+    retention.store_tables(raw.purchases, raw.members, folder)
+retention.forget_inactive_customers(spark, finished)
+retention._retire = lambda *_: os._exit(7)
+retention.forget_inactive_customers(spark, stopped)
+"""
+
+
+def contents(folder):
+    return {path: path.is_file() and path.read_bytes() for path in folder.glob("**/*")}
+
+
+def test_a_new_process_changes_nothing_after_a_finished_run_and_ends_a_stopped_one(spark, tmp_path):
+    raw_dir = write_tables(tmp_path / "raw", purchases=PURCHASES, members=MEMBERS)
+    finished, stopped = tmp_path / "finished", tmp_path / "stopped"
+    command = [sys.executable, "-c", OTHER_PROCESS, raw_dir, finished, stopped]
+    assert subprocess.run(command, cwd=Path(__file__).parents[1], timeout=600).returncode == 7
+
+    before = contents(finished)
+    rows = rows_of(retention.forget_inactive_customers(spark, str(finished)))
+    assert contents(finished) == before and ids_in_files(finished) == {1, 3, None}
+
+    assert 2 in ids_in_files(stopped)
+    completed = retention.forget_inactive_customers(spark, str(stopped), erase=shutil.rmtree)
+    assert_same_rows(rows_of(completed), rows)
+    assert ids_in_files(stopped) == {1, 3, None} and len([*stopped.glob("commits/0*")]) == 2
+
+
+def test_an_earlier_copy_is_in_the_way_only_once_it_holds_a_forgotten_id(
+    spark, store_dir, monkeypatch
+):
+    retention.forget_inactive_customers(spark, str(store_dir))
+    clean = retention.stored_tables(spark, str(store_dir))
+    retention.store_tables(clean.purchases, clean.members, str(store_dir))
+    monkeypatch.setattr(versions, "_made_in_this_run", {})
+    before = contents(store_dir)
+    retention.forget_inactive_customers(spark, str(store_dir))
+    assert contents(store_dir) == before
+    with pytest.raises(retention.ErasurePendingError) as unfinished:
+        retention.forget_inactive_customers(spark, str(store_dir), cutoff=day(2))
+    assert len(unfinished.value.folders) == 2
+
+
 def test_periods_are_closed_by_time_and_welded_by_a_late_visit(spark, tmp_path, power_cut):
     history = StatusHistory(spark, str(tmp_path / "history"))
 
