@@ -10,6 +10,7 @@ from tallyplate.registry import BACKFILLS, JOBS, QUERIES
 from tallyplate.session import get_session
 from tallyplate.sources import SourceError, store
 from tallyplate.sources.files import child
+from tallyplate.sources.versions import stored_results
 from tallyplate.streaming.jobs import LIVE_JOBS, following
 
 
@@ -60,6 +61,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result = QUERIES[options.name](spark, options.data_dir)
         result = store(result, folder) if folder else result
     result.show(40, truncate=60)
+    for stored in stored_results(spark, folder) if folder else []:
+        print(f"current:  {stored.current()}")
+        for outdated in stored.outdated():
+            print(f"outdated: {outdated}")
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -5,7 +5,7 @@ import pytest
 
 from tallyplate import cli
 from tallyplate.registry import JOBS, QUERIES
-from tallyplate.sources import current_version
+from tallyplate.sources import current_version, versions
 from tests import samples
 from tests.support import arrow_table
 
@@ -26,10 +26,21 @@ def test_a_query_is_stored_under_its_name(spark, worked_dir, tmp_path):
     assert pq.read_table(stored).to_pylist() == [{"items": 6}]
 
 
-def test_a_job_stores_its_own_tables(spark, worked_dir, tmp_path):
+def test_the_current_and_outdated_folders_are_printed(worked_dir, tmp_path, monkeypatch, capsys):
+    command = ["run", "items_ordered", worked_dir, "--output", str(tmp_path)]
+    cli.main(command)
+    [first] = tmp_path.glob("items_ordered/version-*")
+    monkeypatch.setattr(versions, "_made_in_this_run", {})
+    cli.main(command)
+    [second] = {*tmp_path.glob("items_ordered/version-*")} - {first}
+    printed = capsys.readouterr().out.split()
+    assert printed[-4:] == ["current:", str(second), "outdated:", str(first)]
+
+
+def test_a_job_stores_its_own_tables(spark, worked_dir, tmp_path, capsys):
     cli.main(["run", "clean_deliveries", worked_dir, "--output", str(tmp_path)])
     stored = current_version(spark, tmp_path / "clean_deliveries" / "typed_deliveries")
-    assert len(pq.read_table(stored)) == 5
+    assert len(pq.read_table(stored)) == 5 and stored in capsys.readouterr().out
 
 
 def test_a_backfill_keeps_its_progress_in_the_output_folder(worked_dir, tmp_path):
