@@ -25,7 +25,7 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
 
 def first_purchases(tallies: DataFrame, menu: DataFrame) -> DataFrame:
     """Every menu item of each customer's first day. Undated items count as the last day."""
-    firsts = top_per_group(tallies, ["customer_id"], F.asc_nulls_last("order_date"))
+    firsts = top_per_group(tallies, items.PER_CUSTOMER, F.asc_nulls_last("order_date"))
     return items.single_items(firsts.drop("place"), menu).select("customer_id", "product_name")
 
 
@@ -47,7 +47,7 @@ def purchase_ranks(tallies: DataFrame, menu: DataFrame) -> DataFrame:
     `position` is unique, going by product within a day. All three follow from running sums of
     tallied quantities, so single items never pass through a window.
     """
-    in_order = Window.partitionBy("customer_id").orderBy(
+    in_order = Window.partitionBy(*items.PER_CUSTOMER).orderBy(
         F.asc_nulls_last("order_date"), "product_id"
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

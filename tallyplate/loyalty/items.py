@@ -5,12 +5,18 @@ large share of them. So single items never pass through a window: they are first
 or to days and products, of which even that account has few.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.functions import total
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
-from tallyplate.operators import join_catalogue, repeat_rows
+from tallyplate.operators import join_catalogue, joins, planning, repeat_rows
+
+# What windows over `tallies` are partitioned by. The flag adds nothing to the customer, but lets
+# Spark part bulk accounts from the others at the scan, so that no row is ranked twice.
+PER_CUSTOMER = ("customer_id", "is_bulk")
+
+_MAX_BYTES_FOR_ONE_TASK = 4 << 20
 
 
 def menu_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -30,16 +36,22 @@ def priced(purchases: DataFrame, menu: DataFrame, rule: PointsRule = STANDARD_RU
 
 
 def tallies(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """The `quantity` of each menu product that each customer bought on each day."""
+    """The `quantity` of each menu product that each customer bought on each day.
+
+    `is_bulk` marks the accounts with too many items for one task to write out again.
+    """
     listed = join_catalogue(purchases, menu, "product_id", "left_semi")
     return listed.groupBy("customer_id", "order_date", "product_id").agg(
-        F.count("*").alias("quantity")
+        F.count("*").alias("quantity"), _is_bulk(purchases).alias("is_bulk")
     )
 
 
 def single_items(tallied: DataFrame, menu: DataFrame) -> DataFrame:
-    """`tallies` as `menu_items` again, with the items of a tally numbered from 0 as `copy`."""
-    return menu_items(repeat_rows(tallied, "quantity"), menu)
+    """`tallies` as `menu_items` again, with the items of a tally numbered from 0 as `copy`.
+
+    Only the tallies of bulk accounts are shuffled for this.
+    """
+    return menu_items(repeat_rows(tallied, "quantity", deal_out=F.col("is_bulk")), menu)
 
 
 def customer_days(
@@ -81,3 +93,9 @@ def customer_activity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             total("spent").alias("total_spent"),
         )
     )
+
+
+def _is_bulk(purchases: DataFrame) -> Column:
+    is_large = planning.estimated_bytes(purchases) > _MAX_BYTES_FOR_ONE_TASK
+    accounts = joins.hot_keys(purchases, "customer_id") if is_large else []
+    return joins.is_among(F.col("customer_id"), [account for account, _ in accounts])

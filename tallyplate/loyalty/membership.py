@@ -39,7 +39,7 @@ def membership_timeline(tallies: DataFrame, menu: DataFrame, members: DataFrame)
     `ranking` numbers a member's days of purchases since joining, and is null on `N` rows.
     """
     as_member = F.when(_is_member(), F.col("order_date"))
-    in_order = Window.partitionBy("customer_id").orderBy(as_member.asc_nulls_last())
+    in_order = Window.partitionBy(*items.PER_CUSTOMER).orderBy(as_member.asc_nulls_last())
     ranking = F.when(_is_member(), F.dense_rank().over(in_order)).cast("bigint")
     ranked = tallies.join(members, "customer_id", "left").withColumn("ranking", ranking)
     member = F.when(F.isnull("ranking"), "N").otherwise("Y").alias("member")
@@ -128,7 +128,7 @@ def _is_member() -> Column:
 
 def _items_of_nearest_day(tallies: DataFrame, menu: DataFrame, nearest_first: Column) -> DataFrame:
     """The second half of an as-of join that keeps ties: all items of one day for each member."""
-    that_day = top_per_group(tallies.drop("join_date"), ["customer_id"], nearest_first)
+    that_day = top_per_group(tallies.drop("join_date"), items.PER_CUSTOMER, nearest_first)
     bought = items.single_items(that_day.drop("place"), menu)
     return bought.select("customer_id", "order_date", "product_name")
 

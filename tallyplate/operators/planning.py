@@ -22,6 +22,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Run the shuffles of the rows now, and keep to the partitions that come of them.
+
+    Otherwise range bounds are sampled, and small partitions merged, anew for every action. Unlike
+    a checkpoint this writes nothing and keeps the lineage, by which lost output is made again.
+    """
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def origin(rows: DataFrame) -> Column:
     """A number that tells equal rows apart by where they were read, for dealing them out.
 

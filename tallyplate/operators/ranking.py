@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.operators import planning
-from tallyplate.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -23,34 +22,36 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Column, k: int =
     return best.withColumn("place", F.col("place").cast("bigint"))
 
 
-def repeat_rows(rows: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, count: str, chunk: int = 10_000, deal_out: Column | bool = True
+) -> DataFrame:
     """Repeat each row `count` times, numbering its repeats from 0 in a column `copy`.
 
-    This undoes a tally of identical rows. Counts are cut into chunks that are dealt out over the
-    cluster first, so no task builds a huge array or emits a huge group.
+    This undoes a tally of identical rows. Counts are cut into chunks, so no task builds a huge
+    array. The chunks of the rows to `deal_out` are spread over the cluster first, so that no task
+    emits a huge group either. All other rows are repeated where they are.
     """
-    times = F.col(count)
-    chunks = (
-        rows.where(times > 0)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), times - 1, F.lit(chunk))))
-        .repartition(planning.shuffle_partitions(rows), *rows.columns, "first_copy")
-    )
+    times, moves = F.col(count), F.lit(deal_out)
+    starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(chunk)))
+    chunks = rows.where(times > 0).withColumn("first_copy", starts)
+    dealt = chunks.where(moves).repartition(planning.shuffle_partitions(rows), *chunks.columns)
     copies = F.sequence("first_copy", F.least(F.col("first_copy") + chunk, times) - 1)
-    return chunks.withColumn("copy", F.explode(copies)).drop("first_copy")
+    spread = chunks.where(moves.isNull() | ~moves).union(dealt)
+    return spread.withColumn("copy", F.explode(copies)).drop("first_copy")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort all rows and number them from 1 in a new first column, without a single-task window.
 
-    The rows are sorted in ranges, and each range starts counting where the ones before it end.
-    Range bounds are sampled anew on every evaluation, so the sorted rows are checkpointed
-    before they are counted. Equal rows are ordered by where they were read, which spreads a large
-    group of copies over several ranges.
+    The rows are shuffled into ranges, and each range starts counting where the ones before it end.
+    That one shuffle serves both to count and to sort, so nothing is stored. Rows that tie in the
+    `order` should be equal. They are ordered by where they were read, which spreads a large group
+    of copies over several ranges.
     """
-    ranged = rows.withColumn("origin", planning.origin(rows)).orderBy(*order, "origin")
-    ranged = checkpoint(ranged.drop("origin"))
+    keyed = rows.withColumn("origin", planning.origin(rows))
+    ranged = planning.pinned(keyed.repartitionByRange(*order, "origin").drop("origin"))
     sizes = dict(ranged.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.spark_partition_id()]
     number = start + F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return ranged.select(number.alias(name), *rows.columns)
+    return ranged.sortWithinPartitions(*order).select(number.alias(name), *rows.columns)

@@ -39,14 +39,6 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for when the partitions and the order within them must stay fixed."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once and keep them, partitioned as they are, within a `with` block.

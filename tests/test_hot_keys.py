@@ -3,8 +3,10 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyplate import cross_checks
+from tallyplate.loyalty import items
 from tallyplate.operators import joins
 from tallyplate.registry import QUERIES
 from tests import samples
@@ -57,6 +59,19 @@ def test_tallied_rows_need_no_probe_and_results_stay_whole(spark, skewed_dir, mo
     assert_matches_sql(QUERIES[name](spark, skewed_dir), STATEMENTS[name], skewed_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["first_purchases", "first_purchases_as_member", "membership_timeline", "purchase_ranks"],
+)
+def test_the_items_of_a_bulk_account_are_dealt_out(spark, configure, skewed_dir, monkeypatch, name):
+    configure({"spark.sql.shuffle.partitions": "31"})
+    monkeypatch.setattr(items, "_MAX_BYTES_FOR_ONE_TASK", 0)
+    result = QUERIES[name](spark, skewed_dir)
+    assert_matches_sql(result, STATEMENTS[name], skewed_dir)
+    places = result.select("customer_id", F.spark_partition_id()).distinct().collect()
+    assert sum(customer == 777 for customer, _ in places) > 1
+
+
 @pytest.mark.parametrize("name", ["ingredient_usage", "wasted_ingredients"])
 def test_joins_are_salted_and_results_stay_whole(spark, skewed_dir, name):
     result = QUERIES[name](spark, skewed_dir)

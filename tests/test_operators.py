@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyplate import operators
 from tallyplate.operators import components, joins, planning
 from tallyplate.sources import scratch_folder, store
-from tests.support import assert_same_rows, rows_of, steps_of
+from tests.support import assert_same_rows, lose_all_shuffle_output, rows_of, steps_of
 
 ROWS = 120_000
 
@@ -77,6 +77,23 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
         operators.join_many_to_one(skewed_facts(spark), odd_keys(spark), "key", "full")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_joining_few_facts_equals_a_plain_join(spark, large_facts, how):
+    facts, lookup = skewed_facts(spark).where("id < 9000"), odd_keys(spark).where("key < 200")
+    plain, sifted = facts.join(lookup, "key", how), operators.join_few(facts, lookup, "key", how)
+    assert sifted.columns == plain.columns
+    assert Counter(rows_of(sifted)) == Counter(rows_of(plain))
+
+
+def test_a_sieve_passes_few_other_facts_and_is_of_bounded_size(spark, monkeypatch):
+    facts = spark.range(100_000).toDF("key")
+    likely, others = operators.sift(facts, odd_keys(spark), "key")
+    assert 2500 <= likely.count() == 100_000 - others.count() < 5000
+    assert operators.sift(facts, odd_keys(spark).limit(0), "key")[0].isEmpty()
+    monkeypatch.setattr(joins, "_MAX_SIEVE_BITS", 1000)
+    assert [part.count() for part in operators.sift(facts, odd_keys(spark), "key")] == [100_000, 0]
+
+
 def test_a_catalogue_is_broadcast_only_up_to_the_limit(spark, configure, large_facts):
     facts, catalogue = skewed_facts(spark), odd_keys(spark)
     assert "Exchange" not in steps_of(operators.join_catalogue(facts, catalogue, "key"))
@@ -92,6 +109,9 @@ def test_looking_up_arrays_in_short_and_long_catalogues(spark, entries):
     known = set(range(entries)) - {4}
     expected = enumerate(sorted(-key for key in keys if key in known) for keys in arrays)
     assert_same_rows(rows_of(operators.look_up_each(rows, catalogue, "keys")), expected)
+    as_written = enumerate([-key for key in keys if key in known] for keys in arrays)
+    in_order = operators.look_up_each(rows, catalogue, "keys", keep_order=True)
+    assert_same_rows(rows_of(in_order), as_written)
 
 
 def test_rows_are_numbered_in_order_and_copies_are_spread(spark, fixed_partitions):
@@ -102,6 +122,15 @@ def test_rows_are_numbered_in_order_and_copies_are_spread(spark, fixed_partition
     assert largest_share(numbered) < 0.2
 
 
+def test_numbering_stores_nothing_and_outlasts_its_shuffle(spark, fixed_partitions):
+    shared = Path(urlparse(scratch_folder(spark, "trial")).path).parent
+    before = set(shared.iterdir())
+    numbered = operators.number_rows(spark.range(ROWS), [F.desc("id")], "n")
+    lose_all_shuffle_output(spark)
+    assert numbered.where(F.col("n") + F.col("id") == ROWS).count() == ROWS
+    assert set(shared.iterdir()) == before
+
+
 def test_repeats_are_numbered_and_a_large_count_is_spread(spark):
     counts = [0, 1, 9, 10, 11, 20, 1000]
     rows = spark.createDataFrame([(count,) for count in counts], "times bigint").coalesce(1)

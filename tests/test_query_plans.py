@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyplate.loyalty import items
 from tallyplate.operators import joins
 from tallyplate.registry import ANALYSES
 from tallyplate.sources import files
@@ -92,6 +93,20 @@ def test_facts_are_read_and_ranked_once(plan, monkeypatch, name, fact_column, wi
     assert len(re.findall(r"^\(\d+\) Window$", text, re.MULTILINE)) == windows
 
 
+@pytest.mark.parametrize("name", ["first_purchases", "purchase_ranks"])
+def test_ordinary_purchases_pass_two_shuffles(plan, name):
+    assert len(shuffle_keys(plan(name))) == 2
+
+
+@pytest.mark.parametrize("name", ["first_purchases", "membership_timeline", "purchase_ranks"])
+def test_bulk_accounts_are_parted_from_the_others_at_the_scan(plan, monkeypatch, name):
+    monkeypatch.setattr(items, "_MAX_BYTES_FOR_ONE_TASK", 0)
+    monkeypatch.setattr(joins, "hot_keys", lambda facts, key: [(7, 0.3)])
+    text = plan(name)
+    assert re.search(r"PushedFilters: .*EqualTo\(customer_id,7\)", text)
+    assert re.search(r"NOT \(customer_id#\d+L = 7\)", text[: text.index(") HashAggregate")])
+
+
 @pytest.mark.parametrize("name", ["order_labels", "order_line_changes"])
 def test_text_per_line_needs_no_shuffle(plan, name):
     assert shuffle_keys(plan(name)) == []
