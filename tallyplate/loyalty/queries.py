@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyplate.loyalty import customers, items, membership, points, products, revenue
+from tallyplate.loyalty import customers, items, membership, points, products, revenue, short_menu
 from tallyplate.sources import Tables
 
 
@@ -127,6 +127,12 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_affinity(raw.purchases, raw.menu)
 
 
+def choose_short_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products that together reach the most customers, to keep when the menu is cut."""
+    raw = Tables(spark, data_dir)
+    return short_menu.choose_short_menu(raw.purchases, raw.menu, size=10)
+
+
 def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customers each month's change in revenue is owed to: new, lost, growing and so on."""
     raw = Tables(spark, data_dir)

@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, plan_of
 STATEMENTS = cross_checks.statements()
 EXACT = [name for name in ANALYSES if name in STATEMENTS]
 SORTED = {
+    "choose_short_menu",
     "recipe_ingredients",
     "ingredient_lists",
     "ingredient_lists_as_written",
@@ -22,6 +23,7 @@ SORTED = {
 
 # These return a row, take a figure from the data or loop, and so could trip over an empty table.
 SENSITIVE_TO_EMPTY = [
+    "choose_short_menu",
     "courier_adjusted_speed",
     "customer_value_scores",
     "delivered_with_both_changes",

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallyplate.delivery import couriers, reports, waits
-from tallyplate.loyalty import items, points
+from tallyplate.loyalty import items, points, short_menu
 from tallyplate.loyalty.rules import PointsRule
 from tallyplate.registry import ANALYSES
 from tallyplate.sources import Tables
@@ -157,3 +157,13 @@ def test_rides_that_overlap_across_midnight_count_once(spark, tmp_path):
         (2, second, 1, 0, 1440, 0),
         (3, first, 2, 1, 30, 30),
     ]
+
+
+def test_a_short_menu_passes_over_a_popular_product_that_adds_nobody(spark, tmp_path):
+    buyers = {1: [1, 2, 3], 2: [1, 2, 3, 4, 4, None], 3: [5], 4: [4, 5], 5: [6], 9: [7]}
+    bought = [(customer, None, product) for product in buyers for customer in buyers[product]]
+    menu = [(product, None if product == 3 else "tea", 1) for product in range(1, 6)]
+    raw = Tables(spark, write_tables(tmp_path, purchases=bought, menu=menu))
+    expected = [(1, 2, "tea", 4, 4, 4 / 6), (2, 3, None, 1, 1, 5 / 6), (3, 5, "tea", 1, 1, 1.0)]
+    assert rows_of(short_menu.choose_short_menu(raw.purchases, raw.menu)) == expected
+    assert rows_of(short_menu.choose_short_menu(raw.purchases, raw.menu, size=2)) == expected[:2]
