@@ -10,7 +10,7 @@ from tallyplate.delivery import queries as delivery
 from tallyplate.loyalty import queries as loyalty
 from tallyplate.models import queries as models
 from tallyplate.orders import queries as orders
-from tallyplate.plans import daily_sales, loading, reports
+from tallyplate.plans import daily_sales, loading, order_export, recall, reports
 from tallyplate.quality import queries as quality
 from tallyplate.recipes import queries as recipes
 from tallyplate.streaming import queries as streaming
@@ -45,5 +45,7 @@ JOBS: dict[str, Job] = {
         loading.clean_order_lines,
         loading.clean_deliveries,
         daily_sales.daily_sales_refresh,
+        order_export.export_order_documents,
+        recall.trace_ingredient_recall,
     )
 }

@@ -15,13 +15,11 @@ from tallyplate.sources import SCHEMAS
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
-    "BIGINT[]": "array<bigint>",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DOUBLE": "double",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
-    "VARCHAR[]": "array<string>",
 }
 
 
@@ -88,12 +86,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered=False
     """Compare a result's column names, types and rows with those of a DuckDB statement."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-        wanted = list(zip(expected.columns, types))
+        wanted = list(zip(expected.columns, map(_spark_type, expected.types)))
         assert result.dtypes == wanted, f"{result.dtypes} != {wanted}"
         assert_same_rows(rows_of(result), expected.fetchall(), ordered)
 
 
+def _spark_type(kind) -> str:
+    if kind.id == "list":
+        return f"array<{_spark_type(kind.child)}>"
+    if kind.id == "struct":
+        return f"struct<{','.join(f'{name}:{_spark_type(part)}' for name, part in kind.children)}>"
+    return _SPARK_TYPES[str(kind)]
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [(0,) if value is None else (1, value) for value in row]
 
