@@ -189,7 +189,8 @@ def test_increments_are_folded_on_reading_and_at_snapshots(spark, totals, monkey
         totals.add(batch, batch_id)
         expected = [(9, batch_id + 1), *((key, 7) for key in range(batch_id + 1))]
         assert_same_rows(rows_of(totals.read()), expected)
-    assert len(totals.superseded_folders()) == 3 and len(totals.read().inputFiles()) == 2
+    opened = {re.search("version=(.)", file)[1] for file in totals.read().inputFiles()}
+    assert len(totals.superseded_folders()) == 3 and opened == {"3", "4"}
     assert "EqualTo(key,9)" in plan_of(totals.read().where("key = 9"))
 
 
