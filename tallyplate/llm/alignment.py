@@ -4,6 +4,7 @@ Every byte range of a text yields a `Fragment`. A short text is a single range,
 it is read. A long one is dealt out in ranges, whose fragments a tree of tasks then composes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,17 +24,16 @@ from tallyplate.llm.hashing import digest
 from tallyplate.llm.sentence_pieces import PieceModel
 from tallyplate.llm.tasks import Columns
 from tallyplate.llm.words import SPACE
+from tallyplate.operators import repeat_rows
 from tallyplate.sources import materialize
 
-_ALIGNED = (
-    "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-)
+_GROUPS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 # What all ranges of a long row share: its identity, how often it is repeated, and their number.
 _SHARED = ["doc_id", "digest", "copies", "ranges"]
 _RANGE = "doc_id bigint, digest string, ranges int, place int"
 _CHUNKS = f"{_RANGE}, text string, start int, end int"
-_FRAGMENTS = f"{_RANGE}, copies bigint, parts array<binary>"
+_FRAGMENTS = f"{_RANGE}, copies bigint, alignment binary"
 _COPIES_PER_TASK = 64
 
 
@@ -65,13 +65,12 @@ class TokenizerPair:
 def align_tokens(
     documents: DataFrame, tokenizers: TokenizerPair, chunk_bytes: int = 1 << 16, fan_in: int = 16
 ) -> DataFrame:
-    """Give each row its `doc_id`, both sides' ids, and the groups into which those fall.
+    """Give each row its `doc_id` and its `alignment`: both sides' ids, and how they are grouped.
 
-    A group is a shortest run of `a_ids` and of `b_ids` that spell the same bytes. `a_sizes` and
-    `b_sizes` say how many ids of each side the successive groups take. All four are empty for a
-    null or empty text, and for one that a side does not spell back, such as one with U+2581 or
-    with malformed bytes. Ids may be null or repeated, a repeated row comes as often as it was
-    given, other columns are ignored, and an empty table gives no rows.
+    An alignment is a packed `Fragment`, which `token_groups` opens. It has no tokens for a null or
+    empty text, and for one that a side does not spell back, such as one with U+2581 or with
+    malformed bytes. Ids may be null or repeated, a repeated row comes as often as it was given,
+    other columns are ignored, and an empty table gives no rows.
 
     A text above `chunk_bytes` is aligned by several tasks, and `fan_in` fragments are composed at a
     time. Neither setting changes the result.
@@ -84,13 +83,35 @@ def align_tokens(
 
     def align(block: pa.RecordBatch) -> Iterator[Columns]:
         a_ids, b_ids = shared.value.encode(block["text"])
-        sizes = Fragment.of(*shared.value.laid_out(a_ids, b_ids)).group_sizes
-        bounds = np.searchsorted(arrays.offsets(sizes[0]), a_ids.offsets.to_numpy())
-        yield _aligned(block["doc_id"], a_ids, b_ids, *(arrays.lists(bounds, row) for row in sizes))
+        a, b, sizes = Fragment.of(*shared.value.laid_out(a_ids, b_ids))
+        bounds = [ids.offsets.to_numpy() for ids in (a_ids, b_ids)]
+        # Every text ends at a cut, so the block's fragment is split by giving each an empty suffix.
+        runs = np.searchsorted(arrays.offsets(sizes[0]), bounds[0])
+        sizes, runs = np.insert(sizes, runs[1:-1], 0, axis=1), runs + np.arange(len(runs))
+        parts = (np.split(whole, at[1:-1], -1) for whole, at in zip((a, b, sizes), (*bounds, runs)))
+        packed = [fragment.packed() for fragment in map(Fragment, *parts)]
+        yield {"doc_id": block["doc_id"], "alignment": packed}
+
+    short = tasks.map_blocks(rows.where(~is_long), align, "doc_id bigint, alignment binary")
+    long = _reduced(_fragments(rows.where(is_long), shared, chunk_bytes), fan_in)
+    long = repeat_rows(long, "copies", _COPIES_PER_TASK, F.col("copies") > _COPIES_PER_TASK)
+    return short.union(long.select("doc_id", F.coalesce("alignment", F.lit(EMPTY.packed()))))
+
+
+def token_groups(alignments: DataFrame) -> DataFrame:
+    """The rows of `align_tokens` as `doc_id` and four arrays.
+
+    A group is a shortest run of `a_ids` and of `b_ids` that spell the same bytes. `a_sizes` and
+    `b_sizes` say how many ids of each side the successive groups take.
+    """
 
-    short = tasks.map_blocks(rows.where(~is_long), align, _ALIGNED)
-    fragments = _fragments(rows.where(is_long), shared, chunk_bytes)
-    return short.unionByName(_unpacked(_reduced(fragments, fan_in)))
+    def unpack(packed: pa.Array) -> Columns:
+        wholes = map(Fragment.unpacked, packed.to_pylist())
+        columns = zip(*((whole.a_ids, whole.b_ids, *whole.group_sizes) for whole in wholes))
+        return dict(zip(("a_ids", "b_ids", "a_sizes", "b_sizes"), columns))
+
+    groups = tasks.per_text(alignments.sparkSession, unpack, _GROUPS)("alignment").alias("groups")
+    return alignments.select("doc_id", groups).select("doc_id", "groups.*")
 
 
 def chunks_of(text: bytes, chunk_bytes: int) -> Iterator[tuple[bytes, int, int]]:
@@ -119,7 +140,7 @@ def _spaces_between_words(text: bytes) -> np.ndarray:
 
 
 def _fragments(rows: DataFrame, shared: Broadcast, chunk_bytes: int) -> DataFrame:
-    """The packed `parts` of each range of each different row; null if it is not spelled back."""
+    """The `alignment` of each range of each different row; null if it is not spelled back."""
     may_cut = shared.value.b.restarts_at_words
 
     def cut(block: pa.RecordBatch) -> Iterator[Columns]:
@@ -140,7 +161,7 @@ def _fragments(rows: DataFrame, shared: Broadcast, chunk_bytes: int) -> DataFram
             a, b = shared.value.laid_out(a_ids[row : row + 1], b_ids[row : row + 1])
             fragment = Fragment.of(a.ending_in(*span), b.ending_in(*span))
             parts.append(fragment.packed() if len(a.ids) else None)
-        yield {name: block[name] for name in (*_SHARED, "place")} | {"parts": parts}
+        yield {name: block[name] for name in (*_SHARED, "place")} | {"alignment": parts}
 
     chunks = tasks.map_blocks(rows.withColumn("digest", digest("text")), cut, _CHUNKS)
     dealt = chunks.groupBy(chunks.columns).agg(F.count("*").alias("copies"))
@@ -152,10 +173,10 @@ def _reduced(fragments: DataFrame, fan_in: int) -> DataFrame:
 
     def compose(run: pa.Table) -> Columns:
         [row] = run.select([*_SHARED, "run"])[:1].to_pylist()
-        parts = run.sort_by("place")["parts"].to_pylist()
+        parts = run.sort_by("place")["alignment"].to_pylist()
         whole = None if None in parts else reduce(Fragment.then, map(Fragment.unpacked, parts))
-        ranges = -(-row["ranges"] // fan_in)
-        return [row | {"ranges": ranges, "place": row["run"], "parts": whole and whole.packed()}]
+        one_level_up = {"ranges": math.ceil(row["ranges"] / fan_in), "place": row["run"]}
+        return [row | one_level_up | {"alignment": whole and whole.packed()}]
 
     finished = []
     while not finished or not fragments.isEmpty():
@@ -165,27 +186,3 @@ def _reduced(fragments: DataFrame, fan_in: int) -> DataFrame:
         finished.append(level.where(F.col("ranges") == 1))
         fragments = level.where(F.col("ranges") > 1)
     return reduce(DataFrame.unionByName, finished)
-
-
-def _unpacked(wholes: DataFrame) -> DataFrame:
-    """A row for each copy of each long text. Very many copies are dealt out over several tasks."""
-
-    def unpack(block: pa.RecordBatch) -> Iterator[Columns]:
-        for row in block.to_pylist():
-            whole = Fragment.unpacked(row["parts"]) if row["parts"] else EMPTY
-            columns = [[values] for values in (whole.a_ids, whole.b_ids, *whole.group_sizes)]
-            yield from [_aligned([row["doc_id"]], *columns)] * row["copies"]
-
-    copies, columns = F.col("copies"), ["doc_id", "parts", "copies"]
-    shares = (
-        wholes.where(copies > _COPIES_PER_TASK)
-        .withColumn("copies", F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_TASK))))
-        .repartition("digest", "copies")
-        .withColumn("copies", F.least(copies, F.lit(_COPIES_PER_TASK)))
-    )
-    rows = wholes.where(copies <= _COPIES_PER_TASK).unionByName(shares).select(columns)
-    return tasks.map_blocks(rows, unpack, _ALIGNED)
-
-
-def _aligned(*columns) -> Columns:
-    return dict(zip(("doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"), columns))

@@ -61,14 +61,19 @@ class Fragment(NamedTuple):
         """The groups of whole texts, whose prefix has nothing before it and whose end is a cut."""
         return self.sizes[:, :-1]
 
-    def packed(self) -> list[bytes]:
-        """The form in which a fragment is shuffled."""
-        return list(map(arrays.pack, self))
+    def packed(self) -> bytes:
+        """The compressed form in which a fragment is shuffled and stored."""
+        numbers = np.concatenate([self.sizes.shape[1:], self.sizes.ravel(), self.a_ids, self.b_ids])
+        return arrays.pack(numbers.astype(np.min_scalar_type(numbers.max())))
 
     @classmethod
-    def unpacked(cls, parts: list[bytes]) -> "Fragment":
+    def unpacked(cls, packed: bytes) -> "Fragment":
         """The fragment that was `packed`."""
-        return cls(*(arrays.unpack(part).astype(np.int32) for part in parts))
+        numbers = arrays.unpack(packed).astype(np.int32)
+        ids_start = 1 + 2 * int(numbers[0])
+        sizes, ids = numbers[1:ids_start].reshape(2, -1), numbers[ids_start:]
+        a_count = sizes[0].sum()
+        return cls(ids[:a_count], ids[a_count:], sizes)
 
 
 # The fragment of an empty range, which changes no other.

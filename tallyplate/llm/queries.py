@@ -20,6 +20,7 @@ from tallyplate.llm.spelling import group_spellings, letter_runs
 from tallyplate.llm.substring_dedup import remove_repeats
 from tallyplate.llm.token_links import count_links, summarize_alignments
 from tallyplate.llm.toxicity import score_toxicity, train_severity_model
+from tallyplate.sources import materialize
 from tallyplate.sources.tables import table_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -134,8 +135,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level tokens line up with its pieces, and how usual that is."""
+    documents = read_corpus_table(spark, data_dir, "documents")
     tokenizers = standard_tokenizer_pair()
-    alignments = align_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizers)
+    alignments = materialize(align_tokens(documents, tokenizers), "alignments")
     return summarize_alignments(alignments, count_links(alignments, tokenizers), tokenizers)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.llm import arrays, tasks
 from tallyplate.llm.alignment import TokenizerPair
-from tallyplate.llm.fragments import Tokens, overlaps
+from tallyplate.llm.fragments import Fragment, Tokens, overlaps
 from tallyplate.llm.learning import heaviest_within
 from tallyplate.llm.tasks import Columns
 from tallyplate.operators import join_many_to_one
@@ -42,17 +42,17 @@ def count_links(alignments: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     sizes = _token_sizes(tokenizers)
 
     def count(block: pa.RecordBatch) -> Iterator[Columns]:
-        pairs, bounds = _links(block, sizes)
+        pairs, bounds = _Texts(block).links(sizes)
         held = np.sort(pairs * len(block) + np.repeat(np.arange(len(block)), np.diff(bounds)))
         once_per_row = held[np.diff(held, prepend=-1) > 0] // len(block)
         firsts = np.flatnonzero(np.diff(once_per_row, prepend=-1))
         a_ids, b_ids = np.divmod(once_per_row[firsts], 1 << _ID_BITS)
         yield {"a_id": a_ids, "b_id": b_ids, "documents": np.diff(firsts, append=len(once_per_row))}
 
-    ids, schema = alignments.select("a_ids", "b_ids"), "a_id int, b_id int, documents bigint"
+    schema = "a_id int, b_id int, documents bigint"
     highest = F.max("documents").over(Window.partitionBy("a_id"))
     return (
-        tasks.map_blocks(ids, count, schema, sized_by="a_ids")
+        tasks.map_blocks(alignments.select("alignment"), count, schema, sized_by="alignment")
         .groupBy("a_id", "b_id")
         .agg(F.sum("documents").alias("documents"))
         .withColumn("is_best", F.col("documents") == highest)
@@ -85,22 +85,23 @@ def summarize_alignments(
     shared = alignments.sparkSession.sparkContext.broadcast((index, figures))
 
     def describe(block: pa.RecordBatch) -> Iterator[Columns]:
-        (pairs, bounds), (known, values) = _links(block, sizes), shared.value
+        texts, (known, values) = _Texts(block), shared.value
+        pairs, bounds = texts.links(sizes)
         places = known.get_indexer(pairs)
         rare = np.flatnonzero(places < 0)
         yield {
             "doc_id": block["doc_id"],
-            "n_a": block["a_ids"].value_lengths(),
-            "n_b": block["b_ids"].value_lengths(),
-            "n_groups": block["a_sizes"].value_lengths(),
+            "n_a": texts.a_counts,
+            "n_b": texts.b_counts,
+            "n_groups": texts.group_counts,
             "n_links": np.diff(bounds),
-            "n_best": np.diff(arrays.offsets(values["is_best"][places])[bounds]),
-            "count_sum": np.diff(arrays.offsets(values["documents"][places])[bounds]),
-            "groups_sha256": _group_digests(block, max(map(len, sizes))),
+            "n_best": _sums_between(bounds, values["is_best"][places]),
+            "count_sum": _sums_between(bounds, values["documents"][places]),
+            "groups_sha256": texts.group_digests(max(map(len, sizes))),
             "rare_pairs": arrays.lists(np.searchsorted(rare, bounds), pairs[rare]),
         }
 
-    described = tasks.map_blocks(alignments, describe, _SUMMARY, sized_by="a_ids")
+    described = tasks.map_blocks(alignments, describe, _SUMMARY, sized_by="alignment")
     return (described if is_complete else _with_rare_pairs(described, counts)).drop("rare_pairs")
 
 
@@ -123,29 +124,39 @@ def _token_sizes(tokenizers: TokenizerPair) -> tuple[np.ndarray, np.ndarray]:
     return sizes
 
 
-def _links(
-    block: pa.RecordBatch, token_sizes: tuple[np.ndarray, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pair of ids of every link, and where each row's links start."""
-    sides = (block[name].flatten().to_numpy() for name in ("a_ids", "b_ids"))
-    a, b = map(Tokens.laid_out, sides, token_sizes)
-    a_places, b_places = overlaps(a, b)
-    bounds = np.searchsorted(a_places, arrays.offsets(block["a_ids"].value_lengths().to_numpy()))
-    return a.ids[a_places].astype(np.int64) << _ID_BITS | b.ids[b_places], bounds
-
-
-def _group_digests(block: pa.RecordBatch, id_count: int) -> list[str]:
-    runs = np.stack([block[side].flatten() for side in ("a_sizes", "b_sizes")], axis=1).ravel()
-    is_b, run_edges = np.repeat(np.tile([False, True], len(runs) // 2), runs), arrays.offsets(runs)
-    entries = np.empty(len(is_b), np.int32)
-    entries[np.flatnonzero(~is_b)] = block["a_ids"].flatten()
-    entries[np.flatnonzero(is_b)] = block["b_ids"].flatten()
-    entries[run_edges[1::2] - 1] += id_count * _SEPARATORS.index("|")
-    entries[run_edges[2::2] - 1] += id_count * _SEPARATORS.index(";")
-    data, edges = arrays.bytes_of(_written_ids(id_count).take(entries))
-    bounds = edges[run_edges[2 * arrays.offsets(block["a_sizes"].value_lengths().to_numpy())]]
-    spans = pairwise(bounds.tolist())
-    return [hashlib.sha256(data[a : b - 1]).hexdigest() if a < b else "" for a, b in spans]
+class _Texts:
+    """The ids and groups of a block of alignments end to end, and how many each text has."""
+
+    def __init__(self, block: pa.RecordBatch):
+        wholes = map(Fragment.unpacked, block["alignment"].to_pylist())
+        parts = list(zip(*((whole.a_ids, whole.b_ids, whole.group_sizes.T) for whole in wholes)))
+        self._a_ids, self._b_ids, self._sizes = map(np.concatenate, parts)
+        self.a_counts, self.b_counts, self.group_counts = ([*map(len, part)] for part in parts)
+
+    def links(self, token_sizes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The pair of ids of every link, and where each text's links start."""
+        a, b = map(Tokens.laid_out, (self._a_ids, self._b_ids), token_sizes)
+        a_places, b_places = overlaps(a, b)
+        bounds = np.searchsorted(a_places, arrays.offsets(self.a_counts))
+        return a.ids[a_places].astype(np.int64) << _ID_BITS | b.ids[b_places], bounds
+
+    def group_digests(self, id_count: int) -> list[str]:
+        """The SHA-256 of each text's groups in writing."""
+        runs = self._sizes.ravel()
+        is_b = np.repeat(np.tile([False, True], len(self._sizes)), runs)
+        entries, run_edges = np.empty(len(is_b), np.int32), arrays.offsets(runs)
+        entries[np.flatnonzero(~is_b)], entries[np.flatnonzero(is_b)] = self._a_ids, self._b_ids
+        entries[run_edges[1::2] - 1] += id_count * _SEPARATORS.index("|")
+        entries[run_edges[2::2] - 1] += id_count * _SEPARATORS.index(";")
+        data, edges = arrays.bytes_of(_written_ids(id_count).take(entries))
+        spans = pairwise(edges[run_edges[2 * arrays.offsets(self.group_counts)]].tolist())
+        return [hashlib.sha256(data[a : b - 1]).hexdigest() if a < b else "" for a, b in spans]
+
+
+def _sums_between(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    totals, has_any = np.zeros(len(bounds) - 1, np.int64), np.diff(bounds) > 0
+    totals[has_any] = np.add.reduceat(values, bounds[:-1][has_any])
+    return totals
 
 
 @cache

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyplate.llm import queries
-from tallyplate.llm.alignment import align_tokens, chunks_of
+from tallyplate.llm.alignment import align_tokens, chunks_of, token_groups
 from tallyplate.llm.byte_level import ByteVocabulary
 from tallyplate.llm.fragments import EMPTY, Fragment, Tokens
 from tallyplate.llm.token_links import count_links, summarize_alignments
@@ -139,7 +139,8 @@ def test_groups_survive_the_loss_of_shuffles(spark, tokenizers):
     texts = [samples.prose(random.Random(n), 40 * n) for n in range(1, 5)]
     aligned = align_tokens(samples.documents(spark, texts), tokenizers, chunk_bytes=300, fan_in=2)
     lose_all_shuffle_output(spark)
-    for text, (_, a_ids, b_ids, *sizes) in zip(texts, sorted(rows_of(aligned)), strict=True):
+    opened = sorted(rows_of(token_groups(aligned)))
+    for text, (_, a_ids, b_ids, *sizes) in zip(texts, opened, strict=True):
         bounds = (pairwise(accumulate(side, initial=0)) for side in sizes)
         groups = [(a_ids[slice(*one)], b_ids[slice(*other)]) for one, other in zip(*bounds)]
         assert groups == plain_alignment(text)[0]
@@ -150,7 +151,8 @@ def test_a_malformed_text_has_no_tokens(spark, tokenizers, chunk_bytes):
     # Corrupted on purpose: the byte FF occurs in no UTF-8 text.
     text = F.lit(b"a b \xff c d").cast("string").alias("text")
     documents = spark.range(1).select(F.col("id").alias("doc_id"), text)
-    assert rows_of(align_tokens(documents, tokenizers, chunk_bytes)) == [(0, [], [], [], [])]
+    groups = token_groups(align_tokens(documents, tokenizers, chunk_bytes))
+    assert rows_of(groups) == [(0, [], [], [], [])]
 
 
 def test_an_empty_table(spark, tokenizers):
