@@ -22,7 +22,7 @@ from tallyplate.llm import arrays
 from tallyplate.llm.hashing import digest, runs
 from tallyplate.llm.tasks import Columns, per_document, per_text
 from tallyplate.llm.words import Words
-from tallyplate.operators import join_few, join_many_to_one, sift
+from tallyplate.operators import join_few
 from tallyplate.sources import materialize
 
 _FINDS = (
@@ -215,11 +215,13 @@ def _without_remnants(documents: DataFrame, quoting: DataFrame) -> DataFrame:
         .where(F.col("source") == F.col("other"))
     )
     sources = materialize(traceable.select("key", "source.*"), "originals")
-    likely, others = sift(documents.select(key, F.struct("*").alias("document")), sources, "key")
+    rows = documents.select(key, F.struct("*").alias("document"))
+    rows = rows.withColumn("row", F.concat_ws(" ", "key", digest("document.text")))
     judge = per_text(documents.sparkSession, _remnants, "has_remnant boolean")
     has_remnant = judge("original", "passages", "document.text")["has_remnant"]
-    cleared = join_many_to_one(likely, sources, "key", "left").where(~has_remnant)
-    return cleared.select(others.columns).union(others).select("document.*")
+    # Storing the verdicts also keeps the search that follows from needing a second Python worker.
+    tainted = join_few(rows, sources, "key", "inner").where(has_remnant).select("row").distinct()
+    return join_few(rows, materialize(tainted, "tainted"), "row", "left_anti").select("document.*")
 
 
 def _remnants(originals: pa.Array, passages: pa.Array, texts: pa.Array) -> Columns:
