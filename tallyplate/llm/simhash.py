@@ -12,7 +12,7 @@ from tallyplate.llm.hamming_join import close_pairs
 from tallyplate.llm.hashing import xxh64
 from tallyplate.llm.tasks import Columns, per_text
 from tallyplate.llm.words import Words
-from tallyplate.operators import join_many_to_one
+from tallyplate.operators import join_many_to_one, sift
 from tallyplate.sources import materialize
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
@@ -26,7 +26,8 @@ def group_near_duplicates(
     Fingerprints that differ in at most `max_distance` bits are linked, and a component is named by
     its smallest id; by null if it has only null ids. Texts without words, null ones too, have the
     fingerprint 0 and link like any other. Equal fingerprints are searched for only once, so a
-    group of copies costs no more than one document.
+    group of copies costs no more than one document. All of a very long text counts, each repeated
+    row is returned, and an empty table gives no rows.
     """
     rows, groups = _rows_and_groups(documents, shingle_words, max_distance)
     return join_many_to_one(rows, groups.select("node", "leader"), "node").select(
@@ -39,15 +40,24 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one unchanged row of each component: that of the smallest id, or one of them."""
-    _, groups = _rows_and_groups(documents, shingle_words, max_distance)
+    """Exactly one unchanged row of each component: that of the smallest id, or one of them.
+
+    Mostly it is only the rows that go, and repeated ones, whose texts are shuffled.
+    """
+    claims, groups = _rows_and_groups(documents, shingle_words, max_distance)
     # As text the key has one type on both sides, so the window and the join share a shuffle.
-    leading = groups.where(F.col("claim") == F.col("leader"))
-    leaders = leading.select(F.col("claim").cast("string"))
-    rows = documents.select(_claim().cast("string").alias("claim"), F.struct("*").alias("document"))
-    copy = F.row_number().over(Window.partitionBy("claim").orderBy("claim"))
-    once = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return once.join(leaders, "claim", "left_semi").select("document.*")
+    contested = (
+        join_many_to_one(claims, groups.select("node", "leader"), "node")
+        .groupBy(F.col("claim").cast("string").alias("key"))
+        .agg(F.every(F.col("claim") != F.col("leader")).alias("goes"), F.count("*").alias("copies"))
+        .where(F.col("goes") | (F.col("copies") > 1))
+    )
+    contested = materialize(contested, "contested")
+    rows = documents.select(_claim().cast("string").alias("key"), F.struct("*").alias("document"))
+    likely, others = sift(rows, contested, "key")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    once = likely.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+    return once.join(contested.where("goes"), "key", "left_anti").union(others).select("document.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
