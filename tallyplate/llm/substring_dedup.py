@@ -26,6 +26,7 @@ from tallyplate.llm.parcels import Records, Route
 from tallyplate.llm.suffix_trees import Anchors, equal_windows, find_anchors
 from tallyplate.llm.tasks import LARGE_BLOCK_BYTES, Columns
 from tallyplate.llm.words import Words, is_word_byte
+from tallyplate.operators import join_few
 from tallyplate.session import configured
 from tallyplate.sources import materialize
 
@@ -53,16 +54,22 @@ def remove_repeats(
     Every occurrence goes, also within one document or in a repeated row. Returns what is left as
     `text`, with its own white space, the `n_words` before, the `n_removed`, and the `removed`
     stretches as half-open ranges of words. A text that loses nothing, such as a null or a short
-    one, comes back unchanged. A task holds about `subtree_leaves` suffixes, at some 3 KB each.
+    one, comes back unchanged and mostly without being shuffled. Texts of any length are searched
+    whole, and an empty table gives no rows. A task holds about `subtree_leaves` suffixes, at some
+    3 KB each.
     """
     if window < 1:
         raise ValueError("a window has one word at least")
-    rows = documents.select("doc_id", *_identity(), F.struct("*").alias("document"))
-    spans = _repeated_spans(documents.select(*_identity(), "text"), window, subtree_leaves)
-    gathered = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = tasks.per_text(documents.sparkSession, _cut, _CUT)("document.text", "spans")
-    joined = rows.join(gathered, _DOCUMENT, "left").select("doc_id", cut.alias("cut"), "document")
-    return joined.select("doc_id", "cut.*", "document")
+    rows = documents.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("document"))
+    gathered = (
+        _repeated_spans(documents.select(*_identity(), "text"), window, subtree_leaves)
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .select(F.struct(*_DOCUMENT).alias("key"), "spans")
+    )
+    joined = join_few(rows, materialize(gathered, "spans"), "key", hot=[])
+    cut = tasks.per_text(documents.sparkSession, _cut, _CUT)("document.text", "spans").alias("cut")
+    return joined.select(cut, "document").select("document.doc_id", "cut.*", "document")
 
 
 def _identity() -> list[Column]:
