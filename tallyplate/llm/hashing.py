@@ -19,6 +19,8 @@ _P5 = np.uint64(0x27D4EB2F165667C5)
 # From this length on XXH64 works in stripes. Such ranges are rare and are hashed one by one.
 _STRIPE = 32
 
+_WORDS_PER_SALT = 1024
+
 
 def digest(value: Column | str) -> Column:
     """128 bits, as text, that stand for a long value in joins. Null has a digest of its own."""
@@ -61,6 +63,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
+def salt_of(documents: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A repeatable number to split hot keys by, which changes along a long text too."""
+    return scrambled(scrambled(documents) + (positions // _WORDS_PER_SALT).astype(np.uint64))
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Which of some equal ranges each hash falls in."""
     return ((hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.llm import arrays, parcels, tasks
-from tallyplate.llm.hashing import extended, scrambled, shard_of
+from tallyplate.llm.hashing import extended, salt_of, scrambled, shard_of
 from tallyplate.llm.parcels import Records, Route
 from tallyplate.llm.pitman_yor import Prior, Sampler, draw_tables_alike
 from tallyplate.llm.restaurants import Restaurants, Seating
@@ -149,7 +149,8 @@ class _Job:
         spread = np.flatnonzero(split & (counts_of(pairs) > 0))
         arriving = np.vstack([grams[:, spread], home[spread]])[:, trained[spread] > 0]
         seated, customers = np.unique(arriving, axis=1, return_counts=True)
-        home[spread] = scrambled(pairs[spread] + doc_ids[docs[spread]].view(np.uint64))
+        positions = spread - np.searchsorted(docs, docs[spread])
+        home[spread] = scrambled(pairs[spread] + salt_of(doc_ids[docs[spread]], positions))
         trained[spread] = 0
 
         records = {

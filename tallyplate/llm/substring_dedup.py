@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.llm import arrays, parcels, tasks
-from tallyplate.llm.hashing import scrambled, shard_of
+from tallyplate.llm.hashing import salt_of, scrambled, shard_of
 from tallyplate.llm.parcels import Records, Route
 from tallyplate.llm.suffix_trees import Anchors, equal_windows, find_anchors
 from tallyplate.llm.tasks import LARGE_BLOCK_BYTES, Columns
@@ -119,7 +119,8 @@ class _Job:
         anchors = find_anchors(words, self.window, self.depth)
         texts = np.searchsorted(words.bounds, anchors.positions, side="right") - 1
         ids, text_hashes = (block[name].to_numpy()[texts] for name in _DOCUMENT)
-        subtrees, crowded = self._assign(anchors, ids ^ text_hashes)
+        positions = anchors.positions - words.bounds[texts]
+        subtrees, crowded = self._assign(anchors, salt_of(ids ^ text_hashes, positions))
         starts = words.edges[anchors.positions - anchors.before].tolist()
         ends = words.edges[anchors.positions + anchors.after].tolist()
         # Equal spellings share one object, since a text that stutters has one for every word.
@@ -128,7 +129,7 @@ class _Job:
         suffixes = {
             "id": ids,
             "text_hash": text_hashes,
-            "position": anchors.positions - words.bounds[texts],
+            "position": positions,
             "words": np.fromiter(spellings, object),
             "before": anchors.before,
             "after": anchors.after,
@@ -178,13 +179,13 @@ class _Job:
             "digest": [None] * len(starts) + digests,
         }
 
-    def _assign(self, anchors: Anchors, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _assign(self, anchors: Anchors, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The subtree of each suffix, and whether its prefix is crowded."""
-        prefix, counts = anchors.prefixes[0], np.ones(len(documents), np.int64)
+        prefix, counts = anchors.prefixes[0], np.ones(len(salts), np.int64)
         for longer in anchors.prefixes:
             prefix = np.where(counts > 0, longer, prefix)
             counts = self.frequent.value.counts_of(prefix)
-        salt = scrambled(documents) % (counts // self.threshold + 1).view(np.uint64)
+        salt = salts % (counts // self.threshold + 1).view(np.uint64)
         return shard_of(scrambled(prefix + salt), self.subtrees), counts > 0
 
 

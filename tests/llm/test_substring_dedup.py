@@ -50,7 +50,8 @@ def test_overlapping_quotations_around_the_length_of_a_window(spark, monkeypatch
     assert_matches_brute_force(samples.documents(spark, texts), 35, subtree_leaves=50)
 
 
-def test_a_passage_in_most_documents_is_spread_over_subtrees(spark, monkeypatch):
+@pytest.mark.parametrize("stutters", [False, True])
+def test_a_passage_that_is_everywhere_is_spread_over_subtrees(spark, monkeypatch, stutters):
     draw, map_groups, loads = random.Random(1), tasks.map_groups, Counter()
 
     def measured(dealt, *step):
@@ -61,6 +62,7 @@ def test_a_passage_in_most_documents_is_spread_over_subtrees(spark, monkeypatch)
     monkeypatch.setattr(tasks, "map_groups", measured)
     passage, endings = samples.prose(draw, 34), samples.prose(draw, 600).split()
     texts = [f"{passage} {draw.choice(endings)}" for _ in range(900)]
+    texts += ["again " * 12_000] * stutters
     assert_matches_brute_force(samples.documents(spark, texts), 35, subtree_leaves=80)
     assert max(loads.values()) < 0.25 * sum(loads.values())
 
