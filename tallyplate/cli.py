@@ -1,11 +1,13 @@
-"""The command line: list, run or keep live any of the library's results."""
+"""The command line: list, run or keep live any of the library's results, or trace a recall."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyplate.plans.recall import trace_ingredient_recall
 from tallyplate.registry import BACKFILLS, JOBS, QUERIES
 from tallyplate.session import get_session
 from tallyplate.sources import SourceError, store
@@ -21,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _list()
         return
-    command = _run if options.command == "run" else _follow
+    command = {"run": _run, "follow": _follow, "recall": _recall}[options.command]
     try:
         command(get_session(f"tallyplate {options.name}"), options)
     except SourceError as error:
@@ -43,6 +45,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("data_dir", help="the folder of raw tables, the growing ones as folders")
     follow.add_argument("--output", required=True, help="where the table and its progress are kept")
     follow.add_argument("--every", help="such as '1 minute'; without it, catch up once and stop")
+
+    recall = commands.add_parser("recall", help="list the orders and customers of a food recall")
+    recall.add_argument("ingredient", help="the exact name of the topping")
+    recall.add_argument("first_day", type=date.fromisoformat, help="such as 2021-03-01")
+    recall.add_argument("last_day", type=date.fromisoformat, help="the last day that is included")
+    recall.add_argument("data_dir", help="the folder of raw tables")
+    recall.add_argument("--output", required=True, help="the folder for this recall's lists")
     return parser
 
 
@@ -60,11 +69,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         result = QUERIES[options.name](spark, options.data_dir)
         result = store(result, folder) if folder else result
-    result.show(40, truncate=60)
-    for stored in stored_results(spark, folder) if folder else []:
-        print(f"current:  {stored.current()}")
-        for outdated in stored.outdated():
-            print(f"outdated: {outdated}")
+    _show(result, folder)
+
+
+def _recall(spark: SparkSession, options: argparse.Namespace) -> None:
+    recalled = options.ingredient, options.first_day, options.last_day
+    orders = trace_ingredient_recall(spark, options.data_dir, options.output, *recalled)
+    _show(orders, options.output)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,5 +87,13 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
         job.catch_up().show(40, truncate=60)
 
 
+def _show(result: DataFrame, folder: str | None) -> None:
+    result.show(40, truncate=60)
+    for stored in stored_results(result.sparkSession, folder) if folder else []:
+        print(f"current:  {stored.current()}")
+        for outdated in stored.outdated():
+            print(f"outdated: {outdated}")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -43,6 +43,12 @@ def test_a_job_stores_its_own_tables(spark, worked_dir, tmp_path, capsys):
     assert len(pq.read_table(stored)) == 5 and stored in capsys.readouterr().out
 
 
+def test_any_ingredient_and_span_of_days_can_be_recalled(spark, worked_dir, tmp_path):
+    cli.main(["recall", "Olive", "2021-01-11", "2021-01-13", worked_dir, "--output", str(tmp_path)])
+    notices = pq.read_table(f"{current_version(spark, tmp_path)}/customers_to_notify")
+    assert notices.sort_by("orders").to_pydict() == {"customer_id": [11, 10], "orders": [1, 2]}
+
+
 def test_a_backfill_keeps_its_progress_in_the_output_folder(worked_dir, tmp_path):
     cli.main(["run", "stream_hourly_volume", worked_dir, "--output", str(tmp_path)])
     assert (tmp_path / "stream_hourly_volume" / "progress" / "offsets" / "2").exists()
