@@ -47,6 +47,16 @@ def points_ledger(member_days: DataFrame) -> DataFrame:
     return days.select("customer_id", "order_date", "points", balance.alias("balance"))
 
 
+def promotable_members(
+    purchases: DataFrame, members: DataFrame, rule: PointsRule = STANDARD_RULE
+) -> DataFrame:
+    """The members whose promotion overlaps the span of some purchases. No others earn extra."""
+    day = F.unix_date("order_date")
+    first, last = purchases.agg(F.min(day) - (rule.promotion_days - 1), F.max(day)).first()
+    span = (F.date_from_unix_date(F.lit(end).cast("int")) for end in (first, last))
+    return members.where(F.col("join_date").between(*span))
+
+
 def points_earned(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, rule: PointsRule = STANDARD_RULE
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.functions import add_seconds, slot_start
-from tallyplate.loyalty.points import points_earned
+from tallyplate.loyalty.points import points_earned, promotable_members
 from tallyplate.loyalty.rules import STANDARD_RULE, PointsRule
 from tallyplate.orders.lines import is_changed, timed
 from tallyplate.recipes.usage import portions
@@ -67,12 +67,16 @@ def loyalty_points(
     output_dir: str,
     rule: PointsRule = STANDARD_RULE,
 ) -> LiveJob:
-    """Keep every known customer's items and points. The stored balances are the only state."""
+    """Keep every known customer's items and points. The stored balances are the only state.
+
+    A batch reads no balance, and is joined only to those who became members around its dates.
+    """
     schema = "customer_id bigint, items bigint, points bigint"
     sums = {"items": F.sum, "points": F.sum}
     table = RunningTotals(purchases.sparkSession, output_dir, schema, sums)
 
     def store_batch(batch: DataFrame, batch_id: int) -> bool:
-        return table.add(points_earned(batch, menu, members, rule), batch_id)
+        recent = promotable_members(batch, members, rule)
+        return table.add(points_earned(batch, menu, recent, rule), batch_id)
 
     return LiveJob(purchases, store_batch, table.read, output_dir)

@@ -167,3 +167,10 @@ def test_a_short_menu_passes_over_a_popular_product_that_adds_nobody(spark, tmp_
     expected = [(1, 2, "tea", 4, 4, 4 / 6), (2, 3, None, 1, 1, 5 / 6), (3, 5, "tea", 1, 1, 1.0)]
     assert rows_of(short_menu.choose_short_menu(raw.purchases, raw.menu)) == expected
     assert rows_of(short_menu.choose_short_menu(raw.purchases, raw.menu, size=2)) == expected[:2]
+
+
+@pytest.mark.parametrize(("day", "expected"), [(10, [1]), (16, [1]), (17, []), (25, [])])
+def test_a_batch_needs_only_the_members_in_their_first_week(spark, worked_dir, day, expected):
+    raw = Tables(spark, worked_dir)
+    batch = raw.purchases.where(raw.purchases.order_date == january(day))
+    assert [row[0] for row in rows_of(points.promotable_members(batch, raw.members))] == expected
