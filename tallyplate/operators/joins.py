@@ -98,6 +98,8 @@ def sift(facts: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFr
     Both parts scan the facts against a broadcast bitmap of the keys' hashes, and shuffle nothing.
     Where the keys are too many for a bitmap of bounded size, every fact may have one.
     """
+    if facts.select(key).dtypes != keys.select(key).dtypes:
+        raise ValueError(f"{key} must have one type on both sides, or equal keys would hash apart")
     count = keys.count()
     if count * _MIN_BITS_PER_KEY > _MAX_SIEVE_BITS:
         return facts, facts.limit(0)

@@ -90,6 +90,8 @@ def test_a_sieve_passes_few_other_facts_and_is_of_bounded_size(spark, monkeypatc
     likely, others = operators.sift(facts, odd_keys(spark), "key")
     assert 2500 <= likely.count() == 100_000 - others.count() < 5000
     assert operators.sift(facts, odd_keys(spark).limit(0), "key")[0].isEmpty()
+    with pytest.raises(ValueError, match="one type"):
+        operators.sift(facts, odd_keys(spark).selectExpr("int(key)"), "key")
     monkeypatch.setattr(joins, "_MAX_SIEVE_BITS", 1000)
     assert [part.count() for part in operators.sift(facts, odd_keys(spark), "key")] == [100_000, 0]
 
