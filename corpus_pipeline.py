@@ -1,8 +1,7 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate and encode.
 
-Every stage takes all that the one before it kept, works on whole texts of any length, and makes an
-empty table of an empty one. All but the last return their input's columns, whatever those are
-beyond `doc_id`, `text`, `lang` and `n_chars`.
+Every stage takes all that the one before it kept. All but the last return their input's columns,
+whatever those are beyond `doc_id`, `text`, `lang` and `n_chars`.
 """
 
 import argparse
@@ -29,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents that name theirs, and a null `lang` is filled in.
     If none does, a warning is given and all texts with a letter stay. Repeated rows all stay or go.
+    Every word of a long text counts, ties go to the commonest language, and no rows give no rows.
     """
     return drop_unknown_languages(docs, train_profiles(docs), MIN_LANGUAGE_AGREEMENT)
 
@@ -36,7 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, and a repeated row once.
 
-    A null id comes last. Null and empty texts are all of one group.
+    A null id comes last. Null and empty texts are all of one group. All of a long text counts, and
+    an empty table stays empty.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
@@ -45,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut all repeats of 35 words or more, and drop the documents that consist of nothing else.
 
     A repeated row of that length therefore goes. `n_chars` follows a text that is cut. Every other
-    document, even one whose text is null or empty, stays as it is.
+    document, even one whose text is null or empty, stays as it is. A long text is searched whole,
+    and an empty table stays empty.
     """
     cut = remove_repeats(docs, window=35)
     is_whole = F.col("n_removed") == 0
@@ -59,7 +61,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the documents that hold a benchmark item, or nearly, or what a cut has left of one.
 
     For the last, items are also looked for in the folder's uncut documents. Null and empty texts
-    stay, and repeated rows all stay or go.
+    stay, repeated rows all stay or go, a long text is searched whole, and no rows give no rows.
     """
     originals = read_corpus_table(spark, sf_dir, "documents")
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), originals)
@@ -69,7 +71,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each row's `doc_id` with its token `ids`, none for a null or empty text, and their number.
 
     `decoded_sha256` digests their decoding, by which a reader can tell that it has the same
-    vocabulary. A repeated row is encoded each time.
+    vocabulary. A repeated row is encoded each time and a long text whole. No rows give no rows.
     """
     return bpe.encode(docs, standard_vocabulary(), decode_again=True).select(
         "doc_id",
