@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.operators import join_many_to_one
+from tallyplate.operators.joins import hot_keys
 from tallyplate.sources import materialize
 
 _LETTER = "[A-Za-zÀ-ÿ]"
@@ -23,6 +24,9 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Beside the state proper: the word's count, its direction, and 1 if it looks for shorter words.
 _CARRIED = ["word", "n", "backwards", "spare"]
+_FIRST_STATES = 4
+
+_ROWS_PER_TASK = 100_000
 
 
 def letter_runs(documents: DataFrame, min_length: int = 1) -> DataFrame:
@@ -69,7 +73,8 @@ def group_spellings(
         F.zeroifnull("n_near").alias("n_near"),
         F.when(is_variant, -F.col("best.rarity")).alias("form_n"),
     )
-    return _with_roots(formed).select("word", "form", "root", "n", "n_near", "form_n")
+    rooted = _with_roots(formed, words.count())
+    return rooted.select("word", "form", "root", "n", "n_near", "form_n")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -78,10 +83,14 @@ def near_words(words: DataFrame) -> DataFrame:
     `words` has a row per non-empty `word`, with its count `n`. A word has fewer near ones than
     twice its length, plus one, times the size of the alphabet.
     """
-    frontier, levels = _first_states(words), []
-    while not levels or not frontier.isEmpty():
-        levels.append(materialize(_advanced(frontier, _edges(frontier)), "frontier"))
-        frontier = levels[-1].where(F.isnull("other")).drop("other", "other_n")
+    frontier, states, levels, hot = _first_states(words), _FIRST_STATES * words.count(), [], []
+    while states or not levels:
+        # A node has no more states than its parent, so probing stops once no node is hot.
+        hot = hot_keys(frontier, "node") if hot or not levels else []
+        met = join_many_to_one(frontier, _edges(frontier), "node", hot=hot)
+        level, states = _stored(_advanced(met), states, F.isnull("other"))
+        frontier = level.where(F.isnull("other")).drop("other", "other_n")
+        levels.append(level)
 
     def seen_from(word: str, other: str, other_n: str) -> Column:
         spellings = _facing(F.col(word)).alias("word"), _facing(F.col(other)).alias("other")
@@ -127,8 +136,8 @@ def _edges(frontier: DataFrame) -> DataFrame:
     )
 
 
-def _advanced(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states after one more edge. Those that have reached a neighbour name it as `other`.
+def _advanced(states: DataFrame) -> DataFrame:
+    """The states after one of their `edges`. Those that reach a neighbour name it as `other`.
 
     The edit is spent on the first character that differs: it is replaced, or if the word has one
     to spare, deleted.
@@ -140,8 +149,7 @@ def _advanced(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     is_mended = _after(ahead, fork + 1) == _after(label, fork + 1 - spare)
     child, edited = F.concat("node", label), F.isnotnull(fork).cast("int")
     return (
-        join_many_to_one(frontier, edges, "node")
-        .select(*frontier.columns, F.inline("edges"))
+        states.select("*", F.inline("edges"))
         .withColumn("ahead", F.substr("word", F.col("position") + 1, F.length(label) + spare))
         .withColumn("fork", F.when(~fits & may_edit, _shared_length(ahead, label)))
         .where(F.when(fits, ~is_leaf | (F.col("edits") == 1)).otherwise(is_mended))
@@ -156,21 +164,27 @@ def _advanced(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _with_roots(formed: DataFrame) -> DataFrame:
+def _with_roots(formed: DataFrame, word_count: int) -> DataFrame:
     """Follow forms by pointer doubling. Counts multiply along the way, so a few rounds suffice."""
     start = {"root": F.coalesce("form", "word"), "is_settled": F.isnull("form")}
-    rows = materialize(formed.withColumns(start), "forms")
-    settled, waiting = rows.where("is_settled"), rows.where("NOT is_settled")
-    while not waiting.isEmpty():
+    is_waiting = ~F.col("is_settled")
+    rows, count = _stored(formed.withColumns(start), word_count, is_waiting)
+    settled, waiting = rows.where(~is_waiting), rows.where(is_waiting)
+    while count:
         onward = F.struct("root", "is_settled").alias("onward")
         pointers = settled.unionByName(waiting).select(F.col("word").alias("root"), onward)
         moved = join_many_to_one(waiting, pointers, "root").select(*formed.columns, "onward.*")
-        rows = materialize(moved, "roots")
-        settled = settled.unionByName(rows.where("is_settled"))
-        waiting = rows.where("NOT is_settled")
+        rows, count = _stored(moved, word_count, is_waiting)
+        settled, waiting = settled.unionByName(rows.where(~is_waiting)), rows.where(is_waiting)
     return settled
 
 
+def _stored(rows: DataFrame, rows_read: int, is_open: Column) -> tuple[DataFrame, int]:
+    """Store a round's result by no more tasks than its input needs, and count its open rows."""
+    stored = materialize(rows.coalesce(rows_read // _ROWS_PER_TASK + 1), "spellings")
+    return stored, stored.where(is_open).count()
+
+
 def _shared_length(one: Column, other: Column) -> Column:
     """The length of the common prefix of two different texts."""
     agreement = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
