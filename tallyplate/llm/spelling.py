@@ -59,7 +59,9 @@ def group_spellings(
     if min_ratio <= 1:
         raise ValueError("min_ratio must be above 1, or forms could lead in circles")
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
-    is_word = (F.length("word") >= max(min_length, 1)) & (F.col("n") >= min_count)
+    # As two conditions, that on the length would be pushed down and tested for every occurrence.
+    length = F.zeroifnull(F.length("word"))
+    is_word = F.least(length - max(min_length, 1), F.col("n") - min_count) >= 0
     words = materialize(counts.where(is_word), "words")
 
     rival = F.struct((-F.col("other_n")).alias("rarity"), "other")
