@@ -169,7 +169,7 @@ def _fragments(rows: DataFrame, shared: Broadcast, chunk_bytes: int) -> DataFram
 
 
 def _reduced(fragments: DataFrame, fan_in: int) -> DataFrame:
-    """Compose runs of neighbours, level by level. A text leaves the tree once it is in one piece."""
+    """Compose runs of neighbours, level by level. A text leaves the tree once it is whole."""
 
     def compose(run: pa.Table) -> Columns:
         [row] = run.select([*_SHARED, "run"])[:1].to_pylist()

@@ -5,7 +5,6 @@ from collections import Counter
 from os.path import commonprefix
 
 import pyarrow as pa
-import pytest
 
 from tallyplate.llm import cross_checks, queries
 from tallyplate.llm.spelling import group_spellings, letter_runs
