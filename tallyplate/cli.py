@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     recall.add_argument("last_day", type=date.fromisoformat, help="the last day that is included")
     recall.add_argument("data_dir", help="the folder of raw tables")
     recall.add_argument("--output", required=True, help="the folder for this recall's lists")
+    recall.set_defaults(name="recall")
     return parser
 
 
