@@ -12,7 +12,7 @@ are spread evenly in all directions, its work grows with the square of their num
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial, reduce
+from functools import cache, lru_cache, partial, reduce
 from itertools import product
 from operator import add
 
@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from tallyplate.llm import arrays, tasks
 from tallyplate.llm.components import merge_into, with_leaders
 from tallyplate.llm.hashing import digest
-from tallyplate.llm.shelves import Shelf, shelve
+from tallyplate.llm.shelves import shelve
 from tallyplate.llm.tasks import Columns
 from tallyplate.operators import join_many_to_one, number_rows
 from tallyplate.operators.planning import shuffle_partitions
 from tallyplate.sources import materialize
 
 _FAN_OUT = 16
-_PAIRS_PER_TASK = 1024
+_PAIRS_PER_TASK, _WIDEST_TILE = 1024, 4
+_SHELVED = ["node", "copies", "embedding", "coordinates"]
 
 # Intervals of at most this many vectors are compared by one matrix product.
 _LEAF_ROWS = 256
@@ -52,7 +53,7 @@ def group_similar_vectors(
     Vectors of different lengths never link. Rows with null or repeated ids each count, and a
     component of only null ids is named null. Exact copies are joined as one vector, and links are
     counted where they are found, so a dense group is never written out as pairs. An empty table
-    gives no rows. A task holds two blocks of `block_rows` vectors, of whatever length.
+    gives no rows. A task holds up to six blocks of `block_rows` vectors, of whatever length.
     """
     rows = embeddings.select("vec_id", _digest(F.col("embedding")).alias("digest"), "embedding")
     distinct = (
@@ -70,16 +71,14 @@ def group_similar_vectors(
     ordered, shelf = shelve(ordered, "block")
 
     pairs = materialize(_near_blocks(ordered, axes, radius), "pairs")
-    # A pair is a tiny row but much work, so Spark must not size the tasks by their bytes.
-    count = pairs.count()
-    spread = max(min(count, shuffle_partitions(pairs)), math.ceil(count / _PAIRS_PER_TASK), 1)
 
     def join(listed: pa.RecordBatch) -> Iterator[Columns]:
-        return (_join_blocks(shelf, min_cosine, radius, **pair) for pair in listed.to_pylist())
+        read = lru_cache(_WIDEST_TILE + 2)(partial(shelf.read, columns=_SHELVED))
+        for pair in listed.to_pylist():
+            yield _join_blocks(min_cosine, radius, *map(read, sorted({*pair.values()})))
 
     schema = "node bigint, root bigint, links bigint"
-    found = tasks.map_blocks(pairs.repartition(spread, "left", "right"), join, schema)
-    found = materialize(found, "neighbours")
+    found = materialize(tasks.map_blocks(_in_tiles(pairs), join, schema), "neighbours")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = ordered.select("node", "digest", "claim", "copies").join(degrees, "node", "left")
@@ -165,17 +164,27 @@ def _near_blocks(ordered: DataFrame, axes: int, radius: float) -> DataFrame:
     return pairs
 
 
-def _join_blocks(shelf: Shelf, min_cosine: float, radius: float, left: int, right: int) -> Columns:
-    """For each vector with links in a pair of blocks: their number, and the root they lead to."""
-    columns = ["node", "copies", "embedding", "coordinates"]
-    blocks = [shelf.read(block, columns) for block in sorted({left, right})]
+def _in_tiles(pairs: DataFrame) -> DataFrame:
+    """Deal the pairs out in small squares, within which a block has to be read only once.
+
+    A pair is a tiny row but much work, so tasks are sized by their number and not by their bytes.
+    """
+    count = pairs.count()
+    spread = max(min(count, shuffle_partitions(pairs)), math.ceil(count / _PAIRS_PER_TASK), 1)
+    width = min(max(math.isqrt(count // spread) // 2, 1), _WIDEST_TILE)
+    tile = [F.floor(F.col(side) / width) for side in pairs.columns]
+    return pairs.repartition(spread, *tile).sortWithinPartitions(*tile, *pairs.columns)
+
+
+def _join_blocks(min_cosine: float, radius: float, *blocks: pa.Table) -> Columns:
+    """Each vector's links within a block or between two: their number, and the root they reach."""
     members = pa.concat_tables(blocks).sort_by("node").combine_chunks().to_batches()[0]
     nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
     coordinates = members["coordinates"].flatten().to_numpy().reshape(len(nodes), -1)
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for rows, unit in _unit_vectors(members["embedding"]):
         in_left = range(np.searchsorted(rows, len(blocks[0])))
-        in_right = in_left if left == right else range(len(in_left), len(rows))
+        in_right = in_left if len(blocks) == 1 else range(len(in_left), len(rows))
         for one, other in near_intervals(coordinates[rows], in_left, in_right, radius):
             cosines = unit[one.start : one.stop] @ unit[other.start : other.stop].T
             first, second = np.divmod(np.flatnonzero(cosines >= min_cosine), len(other))
