@@ -5,7 +5,7 @@ into ranks, with P(rank > k) = sigmoid(severity - threshold k), so all ranks sha
 """
 
 from collections import deque
-from collections.abc import Callable
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ from tallyplate.llm.learning import sigmoid
 # A fit is finished when no parameter's slope, penalty included, is steeper than this.
 TOLERANCE = 0.005
 
-_REMEMBERED_STEPS = 10
+_REMEMBERED_STEPS, _STEPS_PER_SCALING = 30, 5
 _SHORTEST_STEP = 1e-10
 
 
@@ -31,6 +31,11 @@ class Features(NamedTuple):
         """The weighted sum of each row."""
         return arrays.sums(self.rows, self.values * weights[self.columns], row_count)
 
+    def of_columns(self, is_kept: np.ndarray) -> "Features":
+        """The matrix of some columns only."""
+        rows, columns, values = (part[is_kept[self.columns]] for part in self)
+        return Features(rows, (np.cumsum(is_kept) - 1)[columns], values)
+
     def transposed(self) -> "Features":
         """The same cells, with rows for columns."""
         return Features(self.columns, self.rows, self.values)
@@ -83,50 +88,85 @@ def fit(
     weights: np.ndarray,
     thresholds: np.ndarray,
     penalty: Penalty,
+    tolerance: float = TOLERANCE,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of least penalised misfit, starting from the given ones."""
-    by_column, count = features.transposed(), len(weights)
-    squares = by_column._replace(values=by_column.values**2)
-
-    def smooth_part(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        own, cuts = np.split(point, [count])
-        if (np.diff(cuts) <= 0).any():
-            return np.inf, point, point
-        bad = misfit(features.times(own, len(ranks)), cuts, ranks)
-        slopes = by_column.times(bad.by_severity, count) + penalty.ridge * own
-        bends = np.append(squares.times(bad.curvature, count), [bad.curvature.sum()] * len(cuts))
-        loss = bad.loss + penalty.ridge * (own**2).sum() / 2
-        return loss, np.append(slopes, bad.by_threshold), bends + penalty.ridge
+    """The weights and thresholds of least penalised misfit, starting from the given ones.
 
-    lasso = np.append(np.full(count, penalty.lasso), np.zeros(len(thresholds)))
-    return tuple(np.split(_minimize(smooth_part, np.append(weights, thresholds), lasso), [count]))
+    The cells must come column by column. Columns whose weight would stay at zero are set aside
+    until the others have moved, so that a step passes over fewer cells.
+    """
+    weights, is_fitted = weights.copy(), False
+    while True:
+        by_severity = misfit(features.times(weights, len(ranks)), thresholds, ranks).by_severity
+        slopes = features.transposed().times(by_severity, len(weights))
+        would_move = (weights == 0) & (np.abs(slopes) > penalty.lasso + tolerance)
+        if is_fitted and not would_move.any():
+            return weights, thresholds
+        active = (weights != 0) | would_move
+        objective = _Objective(features.of_columns(active), ranks, penalty.ridge)
+        lasso = np.append(np.full(active.sum(), penalty.lasso), np.zeros(len(thresholds)))
+        start = np.append(weights[active], thresholds)
+        if (best := _minimize(objective, start, lasso, tolerance)) is start:
+            return weights, thresholds
+        (weights[active], thresholds), is_fitted = np.split(best, [active.sum()]), True
+
+
+class _Objective:
+    """The misfit and the ridge, at a point that lists the weights and then the thresholds."""
+
+    def __init__(self, features: Features, ranks: np.ndarray, ridge: float):
+        self._features, self._ranks, self._ridge = features, ranks, ridge
+        self._starts = np.flatnonzero(np.diff(features.columns, prepend=-1))
+        self._cells, self._curvature = np.empty(len(features.values)), np.zeros(len(ranks))
+
+    def at(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        """The value and its gradient."""
+        weights, thresholds = np.split(point, [len(self._starts)])
+        if (np.diff(thresholds) <= 0).any():
+            return np.inf, point
+        rows, columns, values = self._features
+        severity = arrays.sums(rows, self._products(weights, columns, values), len(self._ranks))
+        loss, by_severity, by_threshold, self._curvature = misfit(severity, thresholds, self._ranks)
+        slopes = np.add.reduceat(self._products(by_severity, rows, values), self._starts)
+        gradient = np.append(slopes + self._ridge * weights, by_threshold)
+        return loss + self._ridge * (weights**2).sum() / 2, gradient
+
+    def bends(self) -> np.ndarray:
+        """About the curvature in each parameter, at the point that was evaluated last."""
+        rows, _, values = self._features
+        by_weight = np.add.reduceat(self._products(self._curvature, rows, values**2), self._starts)
+        return np.append(by_weight, [self._curvature.sum()] * self._ranks.max()) + self._ridge
+
+    def _products(self, numbers: np.ndarray, places: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        numbers.take(places, out=self._cells, mode="clip")
+        return np.multiply(self._cells, factors, out=self._cells)
 
 
 def _minimize(
-    smooth_part: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]],
-    point: np.ndarray,
-    lasso: np.ndarray,
+    objective: _Objective, point: np.ndarray, lasso: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Orthant-wise L-BFGS (Andrew and Gao, 2007), given a value, its gradient and its curvatures.
+    """Orthant-wise L-BFGS (Andrew and Gao, 2007), of an objective plus a lasso on each parameter.
 
     A step never carries a penalised parameter across zero, so useless ones end at exactly zero.
     """
-    (loss, gradient, bends), history = smooth_part(point), deque(maxlen=_REMEMBERED_STEPS)
-    while True:
+    (loss, gradient), history = objective.at(point), deque(maxlen=_REMEMBERED_STEPS)
+    for step in count():
+        if step % _STEPS_PER_SCALING == 0:
+            bends = objective.bends()
         at_zero = gradient - np.clip(gradient, -lasso, lasso)
         slope = np.where(point == 0, at_zero, gradient + lasso * np.sign(point))
-        if np.abs(slope).max() <= TOLERANCE:
+        if np.abs(slope).max() <= tolerance:
             return point
         orthant = np.sign(np.where(point == 0, -slope, point))
         direction, length = -_scaled(slope, bends, history, orthant != 0), 1.0
         while True:
             trial = point + length * direction
             trial[(np.sign(trial) != orthant) & (lasso > 0)] = 0
-            reached = smooth_part(trial)
+            reached = objective.at(trial)
             gain = loss - reached[0] + (lasso * (np.abs(point) - np.abs(trial))).sum()
             if gain > 1e-4 * abs((slope * (trial - point)).sum()):
                 history.append((trial - point, reached[1] - gradient))
-                point, (loss, gradient, bends) = trial, reached
+                point, (loss, gradient) = trial, reached
                 break
             if (length := length / 2) < _SHORTEST_STEP:
                 if not history:

@@ -32,6 +32,7 @@ _PRIOR_WORDS = 20
 
 # A round of fitting takes in this many new terms at most, or as many as it has already.
 _FIRST_ROUND_TERMS = 1024
+_ROUGHEST_TOLERANCE = 1.0
 
 
 @dataclass(frozen=True)
@@ -124,19 +125,26 @@ class _Fitting:
         return self._features.times(self._weights, text_count)
 
     def fit(self, labels: np.ndarray) -> SeverityModel:
-        """Fit and fetch in turn, until no other term would leave zero."""
+        """Fit and fetch in turn, until no other term would leave zero.
+
+        A fit is only as fine as the steepest slope that was still found makes worthwhile.
+        """
         grades, ranks = np.unique(labels, return_inverse=True)
-        thresholds = ordinal.first_thresholds(ranks)
+        thresholds, tolerance = ordinal.first_thresholds(ranks), _ROUGHEST_TOLERANCE
         while True:
-            start = self._weights, thresholds
-            self._weights, thresholds = ordinal.fit(self._features, ranks, *start, self._penalty)
+            self._weights, thresholds = ordinal.fit(
+                self._features, ranks, self._weights, thresholds, self._penalty, tolerance
+            )
             slopes = ordinal.misfit(self.severity(len(ranks)), thresholds, ranks).by_severity
-            if not self._fetch_steepest(slopes):
+            excess = self._fetch_steepest(slopes) - self._penalty.lasso
+            if excess <= 0 and tolerance == ordinal.TOLERANCE:
                 used = self._weights != 0
                 terms = self._terms[used].view(np.uint64)
                 return SeverityModel(terms, self._weights[used], thresholds, grades)
+            tolerance = np.clip(excess / 10, ordinal.TOLERANCE, _ROUGHEST_TOLERANCE)
 
-    def _fetch_steepest(self, by_severity: np.ndarray) -> int:
+    def _fetch_steepest(self, by_severity: np.ndarray) -> float:
+        """Take in new terms whose slopes outweigh the lasso, and return the steepest or 0."""
         fetched, bar = self._terms, self._penalty.lasso + ordinal.TOLERANCE
 
         def steep(block: pa.RecordBatch) -> Iterator[Columns]:
@@ -155,7 +163,7 @@ class _Fitting:
         self._features = Features(*map(np.append, self._features, more))
         self._terms = np.append(fetched, new["term"].to_numpy())
         self._weights = np.append(self._weights, np.zeros(len(new)))
-        return len(new)
+        return new["slope"].to_numpy().max(initial=0)
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
