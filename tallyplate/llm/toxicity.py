@@ -30,6 +30,9 @@ _STEM_BYTES = 6
 # Added to a text's length, so that one word of a very short text does not outweigh everything.
 _PRIOR_WORDS = 20
 
+# Densities level off toward this, or a text that stutters would blow up the slightest weight.
+_SATURATION = 10
+
 # A round of fitting takes in this many new terms at most, or as many as it has already.
 _FIRST_ROUND_TERMS = 1024
 _ROUGHEST_TOLERANCE = 1.0
@@ -177,7 +180,8 @@ def _densities(words: Words, owners: np.ndarray, terms: np.ndarray) -> Features:
     """Texts by numbered terms, with each term's hits per hundred words. Number -1 is skipped."""
     cells, hits = np.unique((terms * len(words.counts) + owners)[terms >= 0], return_counts=True)
     terms, owners = np.divmod(cells, len(words.counts))
-    return Features(owners, terms, 100 * hits / (words.counts[owners] + _PRIOR_WORDS))
+    densities = 100 * hits / (words.counts[owners] + _PRIOR_WORDS)
+    return Features(owners, terms, densities / (1 + densities / _SATURATION))
 
 
 def _term_table(examples: DataFrame, ids: np.ndarray) -> DataFrame:

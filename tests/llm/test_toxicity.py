@@ -26,12 +26,13 @@ def graded_texts(seed, count):
 
 
 def plain_densities(text):
-    """The hits per hundred words of each hashed word and stem, for a text of plain letters."""
+    """The saturated density of each hashed word and stem, for a text of plain letters."""
     words = text.lower().replace("!", "").encode().split()
     stems = [xxhash.xxh64_intdigest(word[:6], 42) for word in words if len(word) > 6]
     terms = [xxhash.xxh64_intdigest(word, 42) for word in words]
     terms += scrambled(np.array(stems, np.uint64)).tolist()
-    return {term: 100 * hits / (len(words) + 20) for term, hits in Counter(terms).items()}
+    raw = {term: 100 * hits / (len(words) + 20) for term, hits in Counter(terms).items()}
+    return {term: 10 * density / (10 + density) for term, density in raw.items()}
 
 
 def plain_chances(severity, thresholds):
