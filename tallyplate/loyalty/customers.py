@@ -1,7 +1,7 @@
 """What each customer spends, when they come and what they like.
 
 `sales` are `items.priced` rows or, where those have been summed already, `items.customer_days`.
-`tallies` are those of `items.tallies`.
+`tallies` are those of `items.tallies`; for `first_purchases`, `items.loose_tallies` will do.
 """
 
 from pyspark.sql import Column, DataFrame, Window

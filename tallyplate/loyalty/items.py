@@ -1,8 +1,8 @@
 """The forms of `purchases` that the loyalty analyses start from.
 
 A purchases row is one item, and identical rows each count. A walk-in counter account can hold a
-large share of them. So single items never pass through a window: they are first reduced to days,
-or to days and products, of which even that account has few.
+large share of them. So its single items never pass through a window: they are first reduced to
+days, or to days and products, of which even that account has few.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from tallyplate.operators import join_catalogue, joins, planning, repeat_rows
 # Spark part bulk accounts from the others at the scan, so that no row is ranked twice.
 PER_CUSTOMER = ("customer_id", "is_bulk")
 
+_TALLY_KEYS = ("customer_id", "order_date", "product_id")
 _MAX_BYTES_FOR_ONE_TASK = 4 << 20
 
 
@@ -41,9 +42,20 @@ def tallies(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     `is_bulk` marks the accounts with too many items for one task to write out again.
     """
     listed = join_catalogue(purchases, menu, "product_id", "left_semi")
-    return listed.groupBy("customer_id", "order_date", "product_id").agg(
-        F.count("*").alias("quantity"), _is_bulk(purchases).alias("is_bulk")
-    )
+    return _tallied(listed, _is_bulk(purchases))
+
+
+def loose_tallies(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Like `tallies`, but every item of an ordinary account stays a tally of its own.
+
+    Such accounts seldom buy a product twice in a day, so counting would cost a shuffle and save few
+    rows. This serves any analysis that ranks days rather than items.
+    """
+    listed = join_catalogue(purchases, menu, "product_id", "left_semi")
+    is_bulk = _is_bulk(purchases)
+    alone = F.lit(1).cast("bigint").alias("quantity"), F.lit(False).alias("is_bulk")
+    ordinary = listed.where(~is_bulk).select(*_TALLY_KEYS, *alone)
+    return ordinary.unionByName(_tallied(listed.where(is_bulk), F.lit(True)))
 
 
 def single_items(tallied: DataFrame, menu: DataFrame) -> DataFrame:
@@ -95,6 +107,11 @@ def customer_activity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def _tallied(listed: DataFrame, is_bulk: Column) -> DataFrame:
+    figures = F.count("*").alias("quantity"), is_bulk.alias("is_bulk")
+    return listed.groupBy(*_TALLY_KEYS).agg(*figures)
+
+
 def _is_bulk(purchases: DataFrame) -> Column:
     is_large = planning.estimated_bytes(purchases) > _MAX_BYTES_FOR_ONE_TASK
     accounts = joins.hot_keys(purchases, "customer_id") if is_large else []

@@ -1,6 +1,6 @@
 """Purchases seen from the day of joining, which is itself the first day of membership.
 
-`tallies` and `member_days` are those of the functions of these names in `items`.
+`tallies`, which may be loose ones, and `member_days` are those of the functions in `items`.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -32,7 +32,7 @@ def customer_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each item stands in its customer's history."""
     raw = Tables(spark, data_dir)
-    return customers.purchase_ranks(_tallies(raw), raw.menu)
+    return customers.purchase_ranks(items.tallies(raw.purchases, raw.menu), raw.menu)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tallies(raw: Tables) -> DataFrame:
-    return items.tallies(raw.purchases, raw.menu)
+    return items.loose_tallies(raw.purchases, raw.menu)
 
 
 def _member_days(raw: Tables) -> DataFrame:

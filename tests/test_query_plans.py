@@ -93,9 +93,22 @@ def test_facts_are_read_and_ranked_once(plan, monkeypatch, name, fact_column, wi
     assert len(re.findall(r"^\(\d+\) Window$", text, re.MULTILINE)) == windows
 
 
-@pytest.mark.parametrize("name", ["first_purchases", "purchase_ranks"])
-def test_ordinary_purchases_pass_two_shuffles(plan, name):
-    assert len(shuffle_keys(plan(name))) == 2
+def test_ranking_ordinary_items_takes_two_shuffles(plan):
+    assert len(shuffle_keys(plan("purchase_ranks"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("first_purchases", 1),
+        ("first_purchases_as_member", 2),
+        ("last_purchases_before_joining", 2),
+        ("membership_timeline", 2),
+    ],
+)
+def test_ranking_ordinary_days_takes_one_shuffle_per_table(plan, name, tables):
+    keys = [key.removesuffix(", is_bulk") for key in shuffle_keys(plan(name))]
+    assert keys == ["customer_id"] * tables
 
 
 @pytest.mark.parametrize("name", ["first_purchases", "membership_timeline", "purchase_ranks"])
