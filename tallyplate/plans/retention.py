@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.operators import join_many_to_one
-from tallyplate.sources import SourceError, Tables, VersionedFolder, staged
-from tallyplate.sources.tables import table_path
+from tallyplate.sources import ConcurrentWriteError, SourceError, Tables, VersionedFolder, staged
+from tallyplate.sources.tables import check_table, table_path
 
 RETENTION_CUTOFF = date(2021, 1, 1)
 
+_TABLES = ("purchases", "members")
+
 
 class ErasurePendingError(RuntimeError):
     """The tables are replaced, but earlier runs left `folders` that may hold forgotten ids."""
@@ -25,11 +27,26 @@ class ErasurePendingError(RuntimeError):
         self.folders = folders
 
 
-def store_tables(purchases: DataFrame, members: DataFrame, store_dir: str) -> None:
-    """Make these rows the stored tables."""
-    with _versions(purchases.sparkSession, store_dir).new_version() as folder:
-        purchases.write.parquet(table_path(folder, "purchases"))
-        members.write.parquet(table_path(folder, "members"))
+def store_tables(
+    purchases: DataFrame, members: DataFrame, store_dir: str, made_from: str | None = None
+) -> None:
+    """Make these rows the stored tables.
+
+    Rows that were `made_from` the folder of one version are refused once there is a newer one.
+    """
+    versions = _versions(purchases.sparkSession, store_dir)
+    with versions.new_version() as folder:
+        if made_from and made_from != versions.current():
+            raise ConcurrentWriteError(f"another job replaced {store_dir} first")
+        for name, rows in zip(_TABLES, (purchases, members)):
+            rows.write.parquet(table_path(folder, name))
+
+
+def store_copies(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Make copies of a folder's `purchases` and `members`, with all columns, the stored tables."""
+    for name in _TABLES:
+        check_table(spark, data_dir, name)
+    store_tables(*_with_all_columns(spark, data_dir), store_dir)
 
 
 def stored_tables(spark: SparkSession, store_dir: str) -> Tables:
@@ -45,25 +62,27 @@ def forget_inactive_customers(
 ) -> DataFrame:
     """Forget every customer without a purchase or a joining on or after `cutoff`.
 
-    Their `members` row goes, and their `purchases` lose the customer id. Returns all rows of the
-    stored tables, once no earlier version is left that holds a forgotten id. If there is nobody
-    to forget, nothing is written. That is judged from the rows, so it holds across processes.
+    Their `members` row goes, and their `purchases` lose the customer id. Any further columns of
+    the tables stay as they are, whatever they tell of a customer. Returns all rows of the stored
+    tables, once no earlier version is left that holds a forgotten id. If there is nobody to
+    forget, nothing is written. That is judged from the rows, so it holds across processes. If
+    another job stores tables meanwhile, this one fails rather than undo that, and can be rerun.
 
     The job itself removes only the versions that this process wrote. Any other that holds a
     forgotten id, or was never finished, is handed to `erase`; without that the job raises
     `ErasurePendingError`, which names those folders.
     """
-    stored = stored_tables(spark, store_dir)
+    versions = _versions(spark, store_dir)
+    source = versions.current()
+    stored = Tables(spark, source)
     buyers = stored.purchases.where(F.col("order_date") >= cutoff).select("customer_id")
     joiners = stored.members.where(F.col("join_date") >= cutoff).select("customer_id")
     with staged(buyers.union(joiners).distinct().withColumn("kept", F.lit(True)), "kept") as kept:
         if _names_others(stored, kept):
-            flagged = join_many_to_one(stored.purchases, kept, "customer_id", "left")
-            known_as = F.when(F.col("kept"), F.col("customer_id"))
-            purchases = flagged.withColumn("customer_id", known_as)
-            members = stored.members.join(kept, "customer_id", "left_semi")
-            store_tables(purchases.select(stored.purchases.columns), members, store_dir)
-        _retire(_versions(spark, store_dir), kept, erase)
+            purchases, members = _with_all_columns(spark, source)
+            members = members.join(kept, members["customer_id"] == kept["customer_id"], "left_semi")
+            store_tables(_naming_only(purchases, kept), members, store_dir, made_from=source)
+        _retire(versions, kept, erase)
     return _all_rows(stored_tables(spark, store_dir))
 
 
@@ -71,6 +90,18 @@ def _versions(spark: SparkSession, store_dir: str) -> VersionedFolder:
     return VersionedFolder(spark, store_dir, "tables")
 
 
+def _with_all_columns(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [spark.read.parquet(table_path(folder, name)) for name in _TABLES]
+
+
+def _naming_only(purchases: DataFrame, kept: DataFrame) -> DataFrame:
+    """Each row passes the join as one struct, so that none of its columns can clash by name."""
+    rows = purchases.select("customer_id", F.struct("*").alias("row"))
+    flagged = join_many_to_one(rows, kept, "customer_id", "left")
+    row = F.col("row").withField("customer_id", F.when(F.col("kept"), F.col("customer_id")))
+    return flagged.select(row.alias("row")).select("row.*")
+
+
 def _names_others(tables: Tables, kept: DataFrame) -> bool:
     """Whether a version of the tables holds the id of anyone but the kept customers."""
     ids = tables.purchases.select("customer_id").union(tables.members.select("customer_id"))

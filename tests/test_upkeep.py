@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyplate import cross_checks
 from tallyplate.plans import daily_sales, retention
 from tallyplate.plans.status_history import StatusHistory
-from tallyplate.sources import Tables, versions
+from tallyplate.sources import ConcurrentWriteError, Tables, versions
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 
@@ -92,6 +93,31 @@ def test_copies_from_an_earlier_run_are_left_for_the_caller_to_erase(spark, stor
     assert ids_in_files(store_dir) == {1, 3, None}
 
 
+def test_further_columns_outlast_the_forgetting(spark, tmp_path):
+    raw = Tables(spark, write_tables(tmp_path / "raw", purchases=PURCHASES, members=MEMBERS))
+    further = {name: f"own {name}" for name in ("kept", "row", "salt", "till.number")}
+    added = [F.lit(value).alias(name) for name, value in further.items()]
+    given = {name: getattr(raw, name).select(*added, "*") for name in ("purchases", "members")}
+    retention.store_tables(*given.values(), str(tmp_path / "stored"))
+    retention.forget_inactive_customers(spark, str(tmp_path / "stored"))
+    assert ids_in_files(tmp_path / "stored") == {1, 3, None}
+    for name, rows in given.items():
+        [table] = map(pq.read_table, tmp_path.glob(f"stored/*/{name}.parquet"))
+        assert table.column_names == rows.columns
+        assert all(further.items() <= row.items() for row in table.to_pylist())
+
+
+def test_tables_that_are_stored_during_a_run_are_not_undone(spark, store_dir, monkeypatch):
+    def another_job_adds_sales(tables, kept):
+        retention.store_tables(tables.purchases.union(tables.purchases), tables.members, store_dir)
+        return True
+
+    monkeypatch.setattr(retention, "_names_others", another_job_adds_sales)
+    with pytest.raises(ConcurrentWriteError):
+        retention.forget_inactive_customers(spark, str(store_dir))
+    assert retention.stored_tables(spark, str(store_dir)).purchases.count() == 2 * len(PURCHASES)
+
+
 # Finishes one store, and dies in the middle of another, between its commit and its clean-up.
 OTHER_PROCESS = """
 import os, sys
