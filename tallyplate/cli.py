@@ -1,4 +1,4 @@
-"""The command line: list, run or keep live any of the library's results, or trace a recall."""
+"""The command line: run or follow any result, trace a recall, and keep stored tables right."""
 
 import argparse
 import inspect
@@ -7,10 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyplate.plans import retention
+from tallyplate.plans.merges import OrderStatuses, PointsBalances
 from tallyplate.plans.recall import trace_ingredient_recall
 from tallyplate.registry import BACKFILLS, JOBS, QUERIES
 from tallyplate.session import get_session
-from tallyplate.sources import SourceError, store
+from tallyplate.sources import ConcurrentWriteError, SourceError, Tables, store
 from tallyplate.sources.files import child
 from tallyplate.sources.versions import stored_results
 from tallyplate.streaming.jobs import LIVE_JOBS, following
@@ -23,10 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _list()
         return
-    command = {"run": _run, "follow": _follow, "recall": _recall}[options.command]
     try:
-        command(get_session(f"tallyplate {options.name}"), options)
-    except SourceError as error:
+        options.action(get_session(f"tallyplate {options.name}"), options)
+    except (SourceError, ConcurrentWriteError, retention.ErasurePendingError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -39,12 +40,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=[*QUERIES, *JOBS], metavar="NAME")
     run.add_argument("data_dir", help="the folder of raw tables")
     run.add_argument("--output", help="store the result in a folder of its name below this one")
+    run.set_defaults(action=_run)
 
     follow = commands.add_parser("follow", help="keep a stored table current as raw files land")
     follow.add_argument("name", choices=LIVE_JOBS, metavar="NAME")
     follow.add_argument("data_dir", help="the folder of raw tables, the growing ones as folders")
     follow.add_argument("--output", required=True, help="where the table and its progress are kept")
     follow.add_argument("--every", help="such as '1 minute'; without it, catch up once and stop")
+    follow.set_defaults(action=_follow)
 
     recall = commands.add_parser("recall", help="list the orders and customers of a food recall")
     recall.add_argument("ingredient", help="the exact name of the topping")
@@ -52,7 +55,20 @@ def _parser() -> argparse.ArgumentParser:
     recall.add_argument("last_day", type=date.fromisoformat, help="the last day that is included")
     recall.add_argument("data_dir", help="the folder of raw tables")
     recall.add_argument("--output", required=True, help="the folder for this recall's lists")
-    recall.set_defaults(name="recall")
+    recall.set_defaults(name="recall", action=_recall)
+
+    merge = commands.add_parser("merge", help="add a batch to stored balances or order statuses")
+    merge.add_argument("table", choices=["purchases", "customer_orders", "runner_orders"])
+    merge.add_argument("batch_id", type=int, help="a batch that was merged before is skipped")
+    merge.add_argument("data_dir", help="the folder of the batch; purchases need the menu too")
+    merge.add_argument("--output", required=True, help="the merged tables lie below this folder")
+    merge.set_defaults(name="merge", action=_merge)
+
+    forget = commands.add_parser("forget", help="take inactive customers out of stored tables")
+    forget.add_argument("cutoff", type=date.fromisoformat, help="keep those seen from this day on")
+    forget.add_argument("store_dir", help="the folder of the stored purchases and members")
+    forget.add_argument("--load", metavar="DATA_DIR", help="first store copies of these raw tables")
+    forget.set_defaults(name="forget", action=_forget)
     return parser
 
 
@@ -79,6 +95,27 @@ def _recall(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(orders, options.output)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    batch = Tables(spark, options.data_dir)
+    rows = getattr(batch, options.table)
+    if options.table == "purchases":
+        stored = PointsBalances(spark, child(options.output, "points_balances"))
+        is_new = stored.merge_purchases(rows, batch.menu, options.batch_id)
+    else:
+        stored = OrderStatuses(spark, child(options.output, "order_statuses"))
+        merge = stored.merge_lines if options.table == "customer_orders" else stored.merge_reports
+        is_new = merge(rows, options.batch_id)
+    # Showing the table would read all of it, which merging a batch does not.
+    print(f"batch {options.batch_id}: {'merged' if is_new else 'skipped, as it was merged before'}")
+
+
+def _forget(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.load:
+        retention.store_copies(spark, options.load, options.store_dir)
+    retention.forget_inactive_customers(spark, options.store_dir, options.cutoff)
+    print(f"{options.store_dir} holds no id of a customer last seen before {options.cutoff}")
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     sources = following(spark, options.data_dir)
     job = LIVE_JOBS[options.name](sources, child(options.output, options.name))

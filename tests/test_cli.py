@@ -1,13 +1,17 @@
 """The command line."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallyplate import cli
+from tallyplate.plans import retention
+from tallyplate.plans.merges import OrderStatuses, PointsBalances
 from tallyplate.registry import JOBS, QUERIES
 from tallyplate.sources import current_version, versions
 from tests import samples
-from tests.support import arrow_table
+from tests.support import arrow_table, assert_same_rows, rows_of, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -49,6 +53,39 @@ def test_any_ingredient_and_span_of_days_can_be_recalled(spark, worked_dir, tmp_
     assert notices.sort_by("orders").to_pydict() == {"customer_id": [11, 10], "orders": [1, 2]}
 
 
+def test_a_batch_of_purchases_is_merged_once(spark, tmp_path, capsys):
+    batch = write_tables(tmp_path / "raw", menu=[(1, "tea", 3)], purchases=[(7, "2021-01-05", 1)])
+    for batch_id in "122":
+        cli.main(["merge", "purchases", batch_id, batch, "--output", str(tmp_path)])
+    assert capsys.readouterr().out.count("skipped") == 1
+    balances = PointsBalances(spark, str(tmp_path / "points_balances")).read()
+    assert rows_of(balances.select("customer_id", "items", "points")) == [(7, 2, 60)]
+
+
+def test_lines_and_reports_are_merged_into_one_table(spark, tmp_path):
+    line, report = (4, 7, 1, "", "", "2021-01-05 12:00:00"), (4, 2, "null", "", "")
+    batch = write_tables(tmp_path / "raw", customer_orders=[line], runner_orders=[report])
+    for batch_id, table in enumerate(["customer_orders", "runner_orders"]):
+        cli.main(["merge", table, str(batch_id), batch, "--output", str(tmp_path)])
+    statuses = OrderStatuses(spark, str(tmp_path / "order_statuses")).read()
+    assert rows_of(statuses.select("order_id", "items", "status")) == [(4, 1, "failed")]
+
+
+def test_forgetting_names_the_copies_to_remove_and_then_ends(spark, tmp_path, monkeypatch, capsys):
+    raw = write_tables(tmp_path / "raw", purchases=[(n, f"2021-0{n}-15", 1) for n in (1, 2, 3)])
+    store_dir = str(tmp_path / "stored")
+    cli.main(["forget", "2021-02-01", store_dir, "--load", raw])
+    [earlier_copy] = tmp_path.glob("stored/tables-*")
+    monkeypatch.setattr(versions, "_made_in_this_run", {})
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["forget", "2021-03-01", store_dir])
+    assert str(earlier_copy) in capsys.readouterr().err
+    shutil.rmtree(earlier_copy)
+    cli.main(["forget", "2021-03-01", store_dir])
+    buyers = retention.stored_tables(spark, store_dir).purchases.select("customer_id")
+    assert_same_rows(rows_of(buyers), [(None,), (None,), (3,)])
+
+
 def test_a_backfill_keeps_its_progress_in_the_output_folder(worked_dir, tmp_path):
     cli.main(["run", "stream_hourly_volume", worked_dir, "--output", str(tmp_path)])
     assert (tmp_path / "stream_hourly_volume" / "progress" / "offsets" / "2").exists()
