@@ -45,11 +45,15 @@ class Rendering(NamedTuple):
 
 Template = Callable[[Sequence[Turn]], str]
 
+# The errors by which a template turns down some turns, such as roles that do not alternate.
+Refusals = tuple[type[Exception], ...]
+
 _ROW_ORDER = ["turn", "role", "text"]
 _SCHEMA = (
     "conv_id bigint, part bigint, text string, "
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, "
-    "loss_spans array<struct<start: int, end: int>>, rewrites_history boolean, stands_alone boolean"
+    "loss_spans array<struct<start: int, end: int>>, rewrites_history boolean, refusal string, "
+    "stands_alone boolean"
 )
 
 # So many turns before a part are rendered ahead of it and cut off again, with any preamble.
@@ -65,6 +69,7 @@ def format_conversations(
     loss_roles: Sequence[str] = ("assistant",),
     turnwise: bool = False,
     part_turns: int = 128,
+    refusals: Refusals = (),
 ) -> DataFrame:
     """Render `conversations` (`conv_id`, `turn`, `role`, `text`) and locate every turn.
 
@@ -74,6 +79,9 @@ def format_conversations(
     and texts are empty, null ids form one conversation, texts of any length are rendered whole,
     and an empty table gives no rows.
 
+    A conversation for which the template raises one of the `refusals` has that error as `refusal`,
+    a null text and no spans. Any other error fails the job.
+
     A template may look at all earlier turns, so each conversation is rendered from its true
     prefixes by one task, as part 0. That work grows with the square of its length. Declare a
     template `turnwise` if it only appends, and renders a turn alike wherever it stands. Longer
@@ -85,61 +93,72 @@ def format_conversations(
 
     def whole(chosen: DataFrame) -> DataFrame:
         one_part = chosen.withColumns({"part": F.lit(0).cast("bigint"), "leads": F.lit(False)})
-        return _rendered(one_part, template, loss_roles).drop("stands_alone")
+        return _rendered(one_part, template, loss_roles, refusals).drop("stands_alone")
 
     if not turnwise:
         return whole(rows)
     long = materialize(rows.groupBy("key").count().where(F.col("count") > part_turns), "long")
-    longest = long.agg(F.max("count")).first()[0]
-    if not longest or not _passes_trial(template, min(longest, _LONGEST_TRIAL), part_turns):
+    trial_turns = min(long.agg(F.max("count")).first()[0] or 0, _LONGEST_TRIAL)
+    if not trial_turns or not _passes_trial(template, trial_turns, part_turns, refusals):
         return whole(rows)
     cut = _in_parts(join_catalogue(rows, long, "key", "left_semi"), part_turns)
-    parts = materialize(_rendered(cut, template, loss_roles).select("*", _key()), "parts")
+    parts = materialize(_rendered(cut, template, loss_roles, refusals).select("*", _key()), "parts")
     sound = parts.groupBy("key").agg(F.every("stands_alone").alias("is_sound")).where("is_sound")
     sound = materialize(sound, "sound")
     split = join_catalogue(parts, sound, "key", "left_semi").drop("key", "stands_alone")
     return whole(join_catalogue(rows, sound, "key", "left_anti")).unionByName(split)
 
 
-def locate_turns(turns: Sequence[Turn], template: Template, lead: Sequence[Turn] = ()) -> Rendering:
+def locate_turns(
+    turns: Sequence[Turn], template: Template, lead: Sequence[Turn] = (), refusals: Refusals = ()
+) -> Rendering:
     """Render some turns behind those that `lead` up to them, and find each of them in the output.
 
     Where history is rewritten, a turn's markup cannot be told from its neighbours', so its span
-    is just that of its text. A text that the template leaves out has an empty span.
+    is just that of its text. So it is for a turn that the template holds back, or refuses to end
+    on, until a later one comes. A text that the template leaves out has an empty span.
     """
     turns = [*lead, *turns]
-    output = opening = template(lead) if lead else ""
-    spans = []
-    for place in range(len(lead), len(turns)):
-        earlier, output = output, template(turns[: place + 1])
+    opening, whole = (template(some) if some else "" for some in (lead, turns))
+    earlier, spans = opening, []
+    for end in range(len(lead) + 1, len(turns) + 1):
+        try:
+            output = template(turns[:end]) if end < len(turns) else whole
+        except refusals:
+            continue
         if not output.startswith(earlier):
             break
-        text = _text_span(turns[: place + 1], place, template, output, len(earlier))
-        spans.append(Span(turns[place].role, len(earlier), len(output), *text))
-    rewrites = len(lead) + len(spans) < len(turns)
-    output = template(turns) if rewrites else output
-    cut = _shared_length(opening, output)
+        if len(output) > len(earlier) or end == len(turns):
+            first_unplaced = len(lead) + len(spans)
+            spans += _text_spans(turns[:end], first_unplaced, template, output, len(earlier))
+            spans[-1], earlier = spans[-1]._replace(start=len(earlier), end=len(output)), output
+    rewrites, cut = len(lead) + len(spans) < len(turns), _shared_length(opening, whole)
     if rewrites:
-        spans = []
-        for place in range(len(lead), len(turns)):
-            text = _text_span(turns, place, template, output, cut)
-            spans.append(Span(turns[place].role, *text, *text))
+        spans = _text_spans(turns, len(lead), template, whole, cut)
     shifted = [Span(role, *(bound - cut for bound in bounds)) for role, *bounds in spans]
-    return Rendering(output[cut:], shifted, rewrites)
+    return Rendering(whole[cut:], shifted, rewrites)
 
 
-def _rendered(rows: DataFrame, template: Template, loss_roles: Sequence[str]) -> DataFrame:
+def _rendered(
+    rows: DataFrame, template: Template, loss_roles: Sequence[str], refusals: Refusals
+) -> DataFrame:
     """Each part, and whether it `stands_alone`: only appends, and would do the same further on."""
 
+    def describe(turns: list[Turn], lead: list[Turn]) -> tuple:
+        try:
+            text, spans, rewrites = locate_turns(turns, template, lead, refusals)
+            stands_alone = not rewrites and (not lead or _added(turns, template, lead * 2) == text)
+        except refusals as error:
+            return None, [], [], False, repr(error), False
+        loss = [(span.text_start, span.text_end) for span in spans if span.role in loss_roles]
+        return text, spans, loss, rewrites, None, stands_alone
+
     def render(ordered: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, part), members in groupby(ordered, lambda row: row[:2]):
             lead, turns = [], []
             for _, _, leads, role, text in members:
                 (lead if leads else turns).append(Turn(role or "", text or ""))
-            text, spans, rewrites = locate_turns(turns, template, lead)
-            loss = [(span.text_start, span.text_end) for span in spans if span.role in loss_roles]
-            stands_alone = not rewrites and (not lead or _added(turns, template, lead * 2) == text)
-            yield conv_id, part, text, spans, loss, rewrites, stands_alone
+            yield conv_id, part, *describe(turns, lead)
 
     order = ["conv_id", "part", F.desc("leads"), *_ROW_ORDER]
     parts = rows.repartition("conv_id", "part").sortWithinPartitions(order)
@@ -152,28 +171,50 @@ def _added(turns: list[Turn], template: Template, lead: list[Turn]) -> str | Non
     return after[len(before) :] if after.startswith(before) else None
 
 
-def _passes_trial(template: Template, length: int, part_turns: int) -> bool:
+def _passes_trial(template: Template, length: int, part_turns: int, refusals: Refusals) -> bool:
     """Whether the parts of a made-up conversation add up to its whole output."""
     turns = [Turn(("user", "assistant")[n % 2], f"turn {n}") for n in range(length)]
-    parts = [
-        _added(turns[at : at + part_turns], template, turns[max(at - _LEAD_TURNS, 0) : at])
-        for at in range(0, length, part_turns)
-    ]
-    return None not in parts and "".join(parts) == template(turns)
+    try:
+        parts = [
+            _added(turns[at : at + part_turns], template, turns[max(at - _LEAD_TURNS, 0) : at])
+            for at in range(0, length, part_turns)
+        ]
+        return None not in parts and "".join(parts) == template(turns)
+    except refusals:
+        return False
+
+
+def _text_spans(
+    turns: list[Turn], first: int, template: Template, output: str, floor: int
+) -> list[Span]:
+    """Each turn from the `first` on with the span of just its text, which lies beyond `floor`."""
+    texts = (_text_span(turns, at, template, output, floor) for at in range(first, len(turns)))
+    return [Span(turn.role, *text, *text) for turn, text in zip(turns[first:], texts)]
 
 
 def _text_span(
     turns: list[Turn], place: int, template: Template, output: str, floor: int
 ) -> tuple[int, int]:
-    """A turn's text lies between what two outputs with other texts in its place have in common."""
+    """A turn's text lies between what two outputs with other texts in its place have in common.
+
+    Markup may follow the text, as a stated length or an added block of reasoning does. The text is
+    then looked for where the real output differs, and failing that all of that stands for it.
+    """
+    (role, text), real = turns[place], output[floor:]
     one, other = (
-        template([*turns[:place], Turn(turns[place].role, probe), *turns[place + 1 :]])[floor:]
-        for probe in "ab"
+        template([*turns[:place], Turn(role, probe), *turns[place + 1 :]])[floor:] for probe in "ab"
     )
     if one == other:
         return floor, floor
-    start = min(floor + _shared_length(one, other), len(output))
-    return start, max(len(output) - _shared_length(one[::-1], other[::-1]), start)
+    before = one[: _shared_length(one, other)]
+    after = one[len(one) - _shared_length(one[::-1], other[::-1]) :]
+    start, end = len(before), len(real) - len(after)
+    if not (real.startswith(before) and real.endswith(after)):
+        start = _shared_length(before, real)
+        end = max(len(real) - _shared_length(after[::-1], real[::-1]), start)
+        if (found := real.rfind(text, max(start - len(text), 0), end + len(text))) >= 0:
+            start, end = found, found + len(text)
+    return floor + start, floor + max(start, end)
 
 
 def _shared_length(one: str, other: str) -> int:

@@ -38,6 +38,28 @@ def windowed(turns):
     return bracketed(turns[-129:])
 
 
+def measuring(turns):
+    return "".join(f"[{role} {len(text)}: {text}]" for role, text in turns if text)
+
+
+def thoughtful(turns):
+    """Gives an answer that comes without a block of reasoning an empty one."""
+    fills = ("<think></think>" * (r == "assistant" and "<think>" not in t) for r, t in turns)
+    return bracketed([Turn(role, fill + text) for fill, (role, text) in zip(fills, turns)])
+
+
+def briefed(turns):
+    """Writes the system turn only as a part of the turn after it."""
+    (_, briefing), *talk = turns
+    return bracketed([Turn(f"{briefing}/{role}", text) for role, text in talk[:1]] + talk[1:])[3:]
+
+
+def strict(turns):
+    if [role for role, _ in turns] != ["user", "assistant"] * (len(turns) // 2):
+        raise ValueError("every question needs its answer")
+    return bracketed(turns)
+
+
 def texts_in(rendering):
     return [rendering.text[span.text_start : span.text_end] for span in rendering.spans]
 
@@ -81,6 +103,39 @@ def test_rewritten_history_is_detected_and_texts_are_still_found(template, secon
     assert texts_in(rendering) == ["a", second_text, "", "so|c"]
 
 
+@pytest.mark.parametrize("ending", ["", "</s>"])
+@pytest.mark.parametrize("template", [measuring, thoughtful, briefed, strict])
+def test_texts_are_found_where_markup_follows_them_or_they_are_held_back(template, ending):
+    texts = ["be brief", "<think>two and two</think>four", "", "it is still four", "a", "1"]
+    turns = list(map(Turn, ["user", "assistant"] * 3, texts))
+    rendering = locate_turns(turns, lambda some: template(some) + ending, refusals=(ValueError,))
+    assert (rendering.text, rendering.rewrites_history) == (template(turns) + ending, bool(ending))
+    assert texts_in(rendering) == texts
+
+
+@settings(deadline=None)
+@given(st.lists(st.builds(Turn, hostile, st.text("ab1: ]", max_size=12)), min_size=1, max_size=4))
+def test_no_text_is_mistaken_for_its_stated_length(turns):
+    assert texts_in(locate_turns(turns, measuring)) == [turn.text for turn in turns]
+
+
+def test_an_error_that_is_no_declared_refusal_is_raised():
+    with pytest.raises(ValueError, match="needs its answer"):
+        locate_turns(TALK, strict, refusals=(KeyError,))
+
+
+@pytest.mark.parametrize("part_turns", [3, 4])
+def test_a_refused_conversation_is_reported_and_spoils_no_other(spark, part_turns):
+    roles = {1: ["user", "assistant"] * 4, 2: ["user", "assistant"] * 3 + ["user"] * 2}
+    rows = [(key, n, role, str(n)) for key, own in roles.items() for n, role in enumerate(own)]
+    options = {"turnwise": True, "part_turns": part_turns, "refusals": (ValueError,)}
+    formatted = format_conversations(conversations(spark, rows), strict, **options)
+    *parts, refused = sorted(formatted.collect())
+    assert "".join(part.text for part in parts) == strict([Turn(*row[2:]) for row in rows[:8]])
+    assert [part.refusal for part in parts] == [None] * (2 if part_turns == 4 else 1)
+    assert refused == (2, 0, None, [], [], False, "ValueError('every question needs its answer')")
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, 1, "user", "z"), (1, None, None, "first"), (1, 1, "assistant", None)]
     rows += [(1, 2, "assistant", "<|im_end|>é")] * 2 + [(None, 0, "assistant", "x" * 50_000)]
