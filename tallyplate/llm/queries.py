@@ -35,19 +35,24 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    """A file in a folder of tokenizers, or else in the one that `TOKENIZER_DIR` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The vocabulary in a folder, by default the one that `TOKENIZER_DIR` names."""
-    return bpe.Vocabulary(_tokenizer_path(tokenizer_dir, VOCABULARY_FILE))
+    return bpe.Vocabulary(tokenizer_path(tokenizer_dir, VOCABULARY_FILE))
 
 
 def standard_piece_model(tokenizer_dir: str | None = None) -> sentence_pieces.PieceModel:
     """The SentencePiece model in a folder, by default the one that `TOKENIZER_DIR` names."""
-    return sentence_pieces.PieceModel(_tokenizer_path(tokenizer_dir, PIECE_MODEL_FILE))
+    return sentence_pieces.PieceModel(tokenizer_path(tokenizer_dir, PIECE_MODEL_FILE))
 
 
 def standard_tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
     """The byte-level vocabulary and the SentencePiece model in a folder, as sides A and B."""
-    byte_level = ByteVocabulary(_tokenizer_path(tokenizer_dir, BYTE_VOCABULARY_FILE))
+    byte_level = ByteVocabulary(tokenizer_path(tokenizer_dir, BYTE_VOCABULARY_FILE))
     return TokenizerPair(byte_level, standard_piece_model(tokenizer_dir))
 
 
@@ -163,9 +168,5 @@ def _digested(encoded: DataFrame, separator: str) -> DataFrame:
     )
 
 
-def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
