@@ -5,6 +5,9 @@ whatever those are beyond `doc_id`, `text`, `lang` and `n_chars`.
 """
 
 import argparse
+import hashlib
+import json
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +16,24 @@ from tallyplate.llm import bpe
 from tallyplate.llm.decontamination import drop_contaminated
 from tallyplate.llm.language_id import drop_unknown_languages
 from tallyplate.llm.language_profiles import train_profiles
-from tallyplate.llm.queries import read_corpus_table, standard_vocabulary
+from tallyplate.llm.queries import (
+    VOCABULARY_FILE,
+    read_corpus_table,
+    standard_vocabulary,
+    tokenizer_path,
+)
 from tallyplate.llm.simhash import drop_near_duplicates
 from tallyplate.llm.substring_dedup import remove_repeats
 from tallyplate.session import get_session
-from tallyplate.sources import VersionedFolder, current_version, files, scratch_folder, store
+from tallyplate.sources import VersionedFolder, current_version, files, replacing, scratch_folder
 from tallyplate.sources.tables import table_path
 
 MIN_LANGUAGE_AGREEMENT = 0.5
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
+REPEAT_WORDS = 35
+
+# Lies among a stage's Parquet files, and says from what and how they were made.
+_RECIPE_FILE = "_recipe.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +52,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     A null id comes last. Null and empty texts are all of one group. All of a long text counts, and
     an empty table stays empty.
     """
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     document, even one whose text is null or empty, stays as it is. A long text is searched whole,
     and an empty table stays empty.
     """
-    cut = remove_repeats(docs, window=35)
+    cut = remove_repeats(docs, window=REPEAT_WORDS)
     is_whole = F.col("n_removed") == 0
     n_chars = F.when(is_whole, F.col("document.n_chars")).otherwise(F.length("text"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -95,21 +108,44 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is stored as Parquet under its stage's name, in scratch space or in `output_dir`,
     and is read again by the next stage. A run on an `output_dir` that was used before goes on
-    after the last stage that was finished there. It refuses to if the input has changed since.
+    after the last stage that was finished there with the present settings, so another vocabulary
+    costs only the encoding. It refuses to if the input has changed since.
     """
-    folder = output_dir or scratch_folder(spark, "corpus")
-    docs, is_resuming = read_corpus_table(spark, sf_dir, "documents"), bool(output_dir)
+    folder, settings = output_dir or scratch_folder(spark, "corpus"), _settings()
+    docs, last_version = read_corpus_table(spark, sf_dir, "documents"), None
     if output_dir:
         _tie_to_input(spark, sf_dir, output_dir)
     for name, stage in STAGES:
         path = files.child(folder, name)
-        is_resuming = is_resuming and VersionedFolder(spark, path).has_version()
-        if not is_resuming:
-            store(stage(spark, docs, sf_dir), path)
-        docs = spark.read.parquet(current_version(spark, path))
+        recipe = json.dumps({"input": last_version, "settings": settings.get(name)})
+        if _stored_recipe(spark, path) != recipe:
+            result = stage(spark, docs, sf_dir)
+            with replacing(spark, path) as version:
+                result.write.parquet(version, mode="append")
+                files.write_new(spark, files.child(version, _RECIPE_FILE), recipe.encode())
+        version = current_version(spark, path)
+        docs, last_version = spark.read.parquet(version), version.rpartition("/")[2]
     return docs
 
 
+def _settings() -> dict[str, dict]:
+    """What the stages' results depend on, other than their input."""
+    vocabulary = Path(tokenizer_path(None, VOCABULARY_FILE)).read_bytes()
+    return {
+        "language_id": {"min_agreement": MIN_LANGUAGE_AGREEMENT},
+        "simhash_near_dedup": {"shingle_words": SHINGLE_WORDS, "max_distance": MAX_BIT_DISTANCE},
+        "substring_dedup": {"window": REPEAT_WORDS},
+        "bpe_encoding": {"vocabulary_sha256": hashlib.sha256(vocabulary).hexdigest()},
+    }
+
+
+def _stored_recipe(spark: SparkSession, path: str) -> str | None:
+    if not VersionedFolder(spark, path).has_version():
+        return None
+    record = files.child(current_version(spark, path), _RECIPE_FILE)
+    return files.read_text(spark, record) if files.exists(spark, record) else None
+
+
 def _tie_to_input(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
     tables = (table_path(sf_dir, name) for name in ("documents", "benchmark"))
     signatures = "".join(f"{files.signature(spark, table)}\n" for table in tables)
