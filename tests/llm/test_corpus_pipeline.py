@@ -128,10 +128,9 @@ def test_every_odd_row_is_encoded(spark, tmp_path):
     assert_same_rows(rows_of(encoded), zip([odd["doc_id"] for odd in ODD_ROWS], ids.to_pylist()))
 
 
-@pytest.mark.parametrize("after_commit", [False, True])
-def test_a_stopped_run_redoes_no_finished_stage(
-    spark, tmp_path, monkeypatch, power_cut, after_commit
-):
+@pytest.fixture
+def started(monkeypatch):
+    """Make the stages three that each drop one document, and list those that are started."""
     started = []
 
     def dropping(doc_id):
@@ -142,6 +141,33 @@ def test_a_stopped_run_redoes_no_finished_stage(
         return f"without_{doc_id}", stage
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(3))))
+    return started
+
+
+def test_a_changed_setting_redoes_its_stage_and_the_later_ones_even_after_a_stop(
+    spark, tmp_path, monkeypatch, power_cut, started
+):
+    folders = write_corpus(tmp_path, [row(n, "text") for n in range(4)]), str(tmp_path / "out")
+    corpus_pipeline.run(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "_settings", lambda: {"without_1": {"window": 2}})
+    power_cut(after_commit=True)
+    with pytest.raises(OSError, match="power cut"):
+        corpus_pipeline.run(spark, *folders)
+    assert rows_of(corpus_pipeline.run(spark, *folders).select("doc_id")) == [(3,)]
+    assert started == [0, 1, 2, 1, 2]
+
+
+def test_another_vocabulary_changes_only_the_settings_of_the_encoding(tmp_path, monkeypatch):
+    before = corpus_pipeline._settings()
+    (tmp_path / queries.VOCABULARY_FILE).write_text("{}")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    after, names = corpus_pipeline._settings(), [name for name, _ in corpus_pipeline.STAGES]
+    assert after.keys() <= {*names}
+    assert [name for name in names if before.get(name) != after.get(name)] == ["bpe_encoding"]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_stopped_run_redoes_no_finished_stage(spark, tmp_path, power_cut, started, after_commit):
     folders = write_corpus(tmp_path, [row(n, "text") for n in range(4)]), str(tmp_path / "out")
     power_cut(after_commit, spared=1)
     with pytest.raises(OSError, match="power cut"):
