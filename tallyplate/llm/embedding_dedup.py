@@ -13,7 +13,7 @@ are spread evenly in all directions, its work grows with the square of their num
 import math
 from collections.abc import Iterator
 from functools import cache, lru_cache, partial, reduce
-from itertools import product
+from itertools import pairwise, product
 from operator import add
 
 import numpy as np
@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplate.llm import arrays, tasks
-from tallyplate.llm.components import merge_into, with_leaders
+from tallyplate.llm import arrays, link_tallies, tasks
+from tallyplate.llm.components import with_leaders
 from tallyplate.llm.hashing import digest
 from tallyplate.llm.shelves import shelve
 from tallyplate.llm.tasks import Columns
@@ -52,8 +52,8 @@ def group_similar_vectors(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Vectors of different lengths never link. Rows with null or repeated ids each count, and a
     component of only null ids is named null. Exact copies are joined as one vector, and links are
-    counted where they are found, so a dense group is never written out as pairs. An empty table
-    gives no rows. A task holds up to six blocks of `block_rows` vectors, of whatever length.
+    counted where they are found, so a dense group is stored as about one row per vector. An empty
+    table gives no rows. A task holds up to six blocks of `block_rows` vectors, of whatever length.
     """
     rows = embeddings.select("vec_id", _digest(F.col("embedding")).alias("digest"), "embedding")
     distinct = (
@@ -75,10 +75,13 @@ def group_similar_vectors(
     def join(listed: pa.RecordBatch) -> Iterator[Columns]:
         read = lru_cache(_WIDEST_TILE + 2)(partial(shelf.read, columns=_SHELVED))
         for pair in listed.to_pylist():
-            yield _join_blocks(min_cosine, radius, *map(read, sorted({*pair.values()})))
+            blocks = sorted({*pair.values()})
+            for block, tally in zip(blocks, _join_blocks(min_cosine, radius, *map(read, blocks))):
+                if tally.size:
+                    yield [{"block": block, "tally": arrays.pack(tally)}]
 
-    schema = "node bigint, root bigint, links bigint"
-    found = materialize(tasks.map_blocks(_in_tiles(pairs), join, schema), "neighbours")
+    tallies = tasks.map_blocks(_in_tiles(pairs), join, link_tallies.PACKED_SCHEMA)
+    found = materialize(link_tallies.summed(tallies), "neighbours")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = ordered.select("node", "digest", "claim", "copies").join(degrees, "node", "left")
@@ -176,24 +179,21 @@ def _in_tiles(pairs: DataFrame) -> DataFrame:
     return pairs.repartition(spread, *tile).sortWithinPartitions(*tile, *pairs.columns)
 
 
-def _join_blocks(min_cosine: float, radius: float, *blocks: pa.Table) -> Columns:
-    """Each vector's links within a block or between two: their number, and the root they reach."""
+def _join_blocks(min_cosine: float, radius: float, *blocks: pa.Table) -> list[np.ndarray]:
+    """The tally of the links within a block, or that of each side for the links between two."""
     members = pa.concat_tables(blocks).sort_by("node").combine_chunks().to_batches()[0]
-    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-    coordinates = members["coordinates"].flatten().to_numpy().reshape(len(nodes), -1)
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    counter = link_tallies.LinkCounter(members["node"].to_numpy(), members["copies"].to_numpy())
+    coordinates = members["coordinates"].flatten().to_numpy().reshape(len(members), -1)
     for rows, unit in _unit_vectors(members["embedding"]):
         in_left = range(np.searchsorted(rows, len(blocks[0])))
         in_right = in_left if len(blocks) == 1 else range(len(in_left), len(rows))
-        for one, other in near_intervals(coordinates[rows], in_left, in_right, radius):
-            cosines = unit[one.start : one.stop] @ unit[other.start : other.stop].T
-            first, second = np.divmod(np.flatnonzero(cosines >= min_cosine), len(other))
-            first, second = rows[first + one.start], rows[second + other.start]
-            first, second = first[first < second], second[first < second]
-            np.add.at(links, first, copies[second])
-            np.add.at(links, second, copies[first])
-            merge_into(roots, first, second)
-    return {"node": nodes[links > 0], "root": nodes[roots][links > 0], "links": links[links > 0]}
+        for intervals in near_intervals(coordinates[rows], in_left, in_right, radius):
+            one, other = (slice(interval.start, interval.stop) for interval in intervals)
+            is_linked = unit[one] @ unit[other].T >= min_cosine
+            is_linked = np.triu(is_linked, 1) if one == other else is_linked
+            counter.add(rows[one], rows[other], is_linked)
+    sides = pairwise(arrays.offsets([len(block) for block in blocks]))
+    return [counter.tally(slice(*side)) for side in sides]
 
 
 def near_intervals(

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from tallyplate.llm import cross_checks, embedding_dedup, queries
+from tallyplate.llm import cross_checks, embedding_dedup, link_tallies, queries
 from tallyplate.llm.embedding_dedup import group_similar_vectors, near_intervals
 from tests.llm import brute_force, samples
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -23,23 +24,59 @@ def clustered(count, width, noise):
     return centres[draw.integers(len(centres), size=count)] + draw.normal(0, noise, (count, width))
 
 
-def test_many_small_blocks_lose_no_link_and_pair_up_as_mere_numbers(spark, monkeypatch):
-    plans, materialize = {}, embedding_dedup.materialize
+def plain_groups(vectors, min_cosine):
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    links, lowest = brute_force.groups(len(unit), lambda a, b: cosines[a, b] >= min_cosine)
+    return [(n, links[n], low, n == low) for n, low in enumerate(lowest)]
+
+
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The plan and the stored rows of each table that the join writes, by its label."""
+    steps, materialize = {}, embedding_dedup.materialize
 
     def watched(rows, label):
-        plans[label] = plan_of(rows)
-        return materialize(rows, label)
+        steps[label] = plan_of(rows), materialize(rows, label)
+        return steps[label][1]
 
     monkeypatch.setattr(embedding_dedup, "materialize", watched)
+    return steps
+
+
+def test_many_small_blocks_lose_no_link_and_pair_up_as_mere_numbers(spark, stored_steps):
     vectors = clustered(400, 5, 0.15)
     vectors[::3] = vectors[1]
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = unit @ unit.T
-    links, lowest = brute_force.groups(len(unit), lambda a, b: cosines[a, b] >= 0.98)
     found = group_similar_vectors(spark.createDataFrame(table(list(vectors))), 0.98, block_rows=12)
-    expected = [(n, links[n], low, n == low) for n, low in enumerate(lowest)]
-    assert_same_rows(rows_of(found), expected)
-    assert "embedding#" not in plans["neighbours"]
+    assert_same_rows(rows_of(found), plain_groups(vectors, 0.98))
+    assert "embedding#" not in stored_steps["neighbours"][0]
+
+
+def test_near_copies_over_many_blocks_are_stored_about_once_each(spark, stored_steps):
+    vectors = np.random.default_rng(0).normal(size=(900, 16))
+    vectors[::3] = vectors[1] + 0.08 * vectors[::3]
+    found = group_similar_vectors(spark.createDataFrame(table(list(vectors))), block_rows=40)
+    assert_same_rows(rows_of(found), plain_groups(vectors, 0.95))
+    assert 300 <= stored_steps["neighbours"][1].count() < 400
+
+
+@pytest.mark.parametrize("held_entries", [10, 150, 10_000])
+@pytest.mark.parametrize("density", [0, 0.01, 0.03, 0.9])
+def test_the_tallies_of_a_graphs_parts_add_up_to_the_whole(monkeypatch, density, held_entries):
+    monkeypatch.setattr(link_tallies, "_HELD_ENTRIES", held_entries)
+    draw, nodes = np.random.default_rng(0), np.arange(60)
+    is_linked, copies = np.triu(draw.random((60, 60)) < density, 1), draw.integers(1, 2**40, 60)
+    tallies = []
+    for part in np.split(nodes, 6):
+        counter = link_tallies.LinkCounter(nodes, copies)
+        counter.add(part, nodes, is_linked[part])
+        tallies.append(counter.tally())
+    node, root, links = np.hstack(list(link_tallies.partial_sums(tallies)))
+    is_linked |= is_linked.T
+    assert np.array_equal(np.bincount(node, links, 60), is_linked @ copies)
+    stars = {*zip(node, root), *zip(root, node)}
+    _, lowest = brute_force.groups(60, lambda a, b: is_linked[a, b])
+    assert brute_force.groups(60, lambda a, b: (a, b) in stars)[1] == lowest
 
 
 def test_distant_intervals_are_skipped_and_near_ones_met_once():
