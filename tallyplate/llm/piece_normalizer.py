@@ -1,9 +1,11 @@
 """SentencePiece normalisation that remembers where every byte of its output came from.
 
 A model's rules are compiled into a double-array trie. At each place the longest rule that matches
-is applied, and all that it writes is traced to the first byte that it read.
+is applied, and all that it writes is traced to the first byte that it read. A user-defined piece
+goes before every rule, and is left as it is.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyplate.llm import arrays, utf8
+from tallyplate.llm.literals import Literals, leftmost
 from tallyplate.llm.words import SPACE
 
 # Ends each text of a block. UTF-8 has no such byte, so no rule and no piece reaches across it.
@@ -33,21 +36,37 @@ class Normalized(NamedTuple):
 
 
 class CharacterMap:
-    """Compiled rules: the size of a trie, the trie, and the replacements, each ended by a zero."""
+    """Compiled rules: the size of a trie, the trie, and the replacements, each ended by a zero.
 
-    def __init__(self, compiled: bytes):
+    Each of the `protected` strings is its own replacement.
+    """
+
+    def __init__(self, compiled: bytes, protected: Sequence[bytes] = ()):
         trie_end = 4 + int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled[4:trie_end], "<u4").astype(np.int64)
         # The fields of a unit in the Darts-clone layout.
         self._labels, self._values = units & 0x800000FF, units & 0x7FFFFFFF
         self._ends_rule = (units & 0x100) > 0
         self._children = np.arange(len(units)) ^ (units >> 10 << ((units & 0x200) >> 6))
-        self.for_malformed = len(compiled[trie_end:])
-        self.replacements = np.frombuffer(compiled[trie_end:] + "�\0".encode(), np.uint8)
+        pool = [compiled[trie_end:], *(text + b"\0" for text in ("�".encode(), *protected))]
+        places = arrays.offsets([len(part) for part in pool])
+        self.for_malformed, self._for_protected = int(places[1]), places[2:]
+        self._protected = Literals(protected)
+        self.replacements = np.frombuffer(b"".join(pool), np.uint8)
         self._zeros = np.flatnonzero(self.replacements == 0)
 
     def matches(self, data: np.ndarray, may_start: np.ndarray) -> np.ndarray:
         """Three rows, for the rules that a scan from the left applies: start, end, replacement."""
+        kept = self._protected.longest(data, may_start)
+        kept[2] = self._for_protected[kept[2]]
+        found = np.hstack([kept, self._longest_rules(data, may_start)])
+        return leftmost(found[:, np.unique(found[0], return_index=True)[1]])
+
+    def sizes_of(self, replacements: np.ndarray) -> np.ndarray:
+        """The number of bytes of each replacement."""
+        return self._zeros[np.searchsorted(self._zeros, replacements)] - replacements
+
+    def _longest_rules(self, data: np.ndarray, may_start: np.ndarray) -> np.ndarray:
         if not len(self._labels):
             return np.zeros((3, 0), np.int64)
         starts = np.flatnonzero(may_start)
@@ -61,12 +80,7 @@ class CharacterMap:
             at_rule = self._ends_rule[nodes]
             ends[walkers[at_rule]] = starts[walkers[at_rule]] + depth
             values[walkers[at_rule]] = self._values[self._children[nodes[at_rule]]]
-        found = np.stack([starts, ends, values])[:, ends > starts]
-        return found[:, _leftmost(*found[:2])]
-
-    def sizes_of(self, replacements: np.ndarray) -> np.ndarray:
-        """The number of bytes of each replacement."""
-        return self._zeros[np.searchsorted(self._zeros, replacements)] - replacements
+        return np.stack([starts, ends, values])[:, ends > starts]
 
 
 @dataclass(frozen=True)
@@ -133,15 +147,6 @@ class Normalizer:
         return text.without(spaces[~stays])
 
 
-def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether each of some ordered matches starts outside all the earlier ones that are applied."""
-    applied, following = np.ones(len(starts), bool), np.searchsorted(starts, ends)
-    for match in np.flatnonzero(ends[:-1] > starts[1:]):
-        if applied[match]:
-            applied[match + 1 : following[match]] = False
-    return applied
-
-
 def _marks_as_spaces(text: Normalized) -> Normalized:
     marks = utf8.occurrences(text.data, SPACE_MARK)
     data = text.data.copy()

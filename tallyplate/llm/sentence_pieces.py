@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.llm import arrays, tasks, utf8
+from tallyplate.llm.literals import Literals, leftmost
 from tallyplate.llm.pair_merging import PairMerger
 from tallyplate.llm.piece_normalizer import END, SPACE_MARK, CharacterMap, Normalizer
 from tallyplate.llm.tasks import Columns
@@ -23,18 +24,22 @@ from tallyplate.llm.words import SPACE
 # Field numbers in a model file: of the model, a piece, the trainer's and the normaliser's settings.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _NAME, _SCORE, _KIND = 1, 2, 3
-_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
+_ALGORITHM, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _ADDS_SPACE, _TRIMS_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 
 # Values of the algorithm, and of a piece's kind.
 _BPE = 2
-_KINDS = _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_KINDS = _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 
 _ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
 
 class PieceModel:
-    """A SentencePiece model file of the BPE kind with byte fallback. Others are refused.
+    """A SentencePiece model file of the BPE kind. Others are refused.
+
+    A user-defined piece, such as the mark of a chat turn, is neither normalised nor split nor
+    merged. Characters without a piece fall back on their bytes if the model has pieces for those,
+    and otherwise each run of them is one unknown piece.
 
     `token_bytes` has what each id stands for, with real spaces, and `token_sizes` their lengths.
     """
@@ -47,28 +52,39 @@ class PieceModel:
             for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         kinds = np.array([piece.get(_KIND, _NORMAL) for piece in pieces])
+        self._whole_ids = np.flatnonzero(kinds == _USER_DEFINED).astype(np.int32)
+        protected = [pieces[token][_NAME] for token in self._whole_ids]
         needs = {
             "be of the BPE kind": trainer.get(_ALGORITHM) == _BPE,
-            "fall back on bytes": trainer.get(_BYTE_FALLBACK),
             "mark its spaces": normalizer.get(_MARKS_SPACES, True),
+            "mark them in user-defined pieces too": not any(b" " in name for name in protected),
             "put spaces before words": not trainer.get(_SPACE_AS_SUFFIX),
             "have no rules for decoding": not denormalizer.get(_CHARACTER_MAP),
-            "have no user-defined or unused pieces": {*kinds} <= {*_KINDS},
+            "have no unused pieces": {*kinds} <= {*_KINDS},
         }
         if unmet := [need for need, is_met in needs.items() if not is_met]:
             raise ValueError(f"{path} must {' and '.join(unmet)}")
 
         flags = (bool(normalizer.get(flag, True)) for flag in (_ADDS_SPACE, _TRIMS_SPACES))
-        self.normalizer = Normalizer(CharacterMap(normalizer.get(_CHARACTER_MAP, b"")), *flags)
+        rules = CharacterMap(normalizer.get(_CHARACTER_MAP, b""), protected)
+        self.normalizer = Normalizer(rules, *flags)
         unknown = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
         surfaces = [_surface(piece[_NAME], kind, unknown) for piece, kind in zip(pieces, kinds)]
         self.token_bytes = pa.array(surfaces, pa.binary())
         self.token_sizes = pc.binary_length(self.token_bytes).to_numpy()
-        self._opens_word = (kinds == _NORMAL) & [surface[:1] == b" " for surface in surfaces]
-        self._byte_ids = np.array(sorted(np.flatnonzero(kinds == _BYTE), key=surfaces.__getitem__))
+        is_text = np.isin(kinds, [_NORMAL, _USER_DEFINED])
+        self._opens_word = is_text & [surface[:1] == b" " for surface in surfaces]
+        self._wholes = Literals([surfaces[token] for token in self._whole_ids])
+        self._may_join = _adjacent_bytes([surfaces[token] for token in np.flatnonzero(is_text)])
+
+        # Without pieces of their own, bytes go by numbers beyond all ids until the merging is done.
+        own_bytes = sorted(np.flatnonzero(kinds == _BYTE), key=surfaces.__getitem__)
+        self._byte_ids = np.array(own_bytes or range(len(pieces), len(pieces) + 256))
+        self._symbol_sizes = np.append(self.token_sizes, np.ones(256, np.int32))
+        self._unknown_id = None if own_bytes else int(np.argmax(kinds == _UNKNOWN))
 
         ids = {surfaces[token].decode(): token for token in np.flatnonzero(kinds == _NORMAL)}
-        if not {*"".join(ids)} <= ids.keys():
+        if not {*"".join(ids)} <= {surfaces[token].decode() for token in np.flatnonzero(is_text)}:
             raise ValueError(f"{path} has pieces with characters that are no pieces themselves")
         characters = {ord(name): token for name, token in ids.items() if len(name) == 1}
         self._character_ids = np.full(max(characters) + 2, -1, np.int32)
@@ -80,7 +96,6 @@ class PieceModel:
             for cut in range(1, len(name))
             if name[:cut] in ids and name[cut:] in ids
         )
-        self._may_join = _adjacent_bytes([name.encode() for name in ids])
 
     @property
     def restarts_at_words(self) -> bool:
@@ -91,10 +106,13 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
         """For each text, the lists of its pieces' `ids`, `starts` and `ends`."""
         data, origins = self.normalizer.normalize(texts)
-        # Nothing merges across two bytes that stand side by side in no piece.
-        stretches = np.flatnonzero(~self._may_join[_byte_pairs(np.roll(data, 1), data)])
-        tokens = self._merger.encode(data, stretches, self._first_symbols).flatten().to_numpy()
-        borders = origins[arrays.offsets(self.token_sizes[tokens])[:-1]]
+        merged = self._merger.encode(data, self._stretches(data), self._first_symbols)
+        tokens = merged.flatten().to_numpy()
+        borders = origins[arrays.offsets(self._symbol_sizes[tokens])[:-1]]
+        if self._unknown_id is not None:
+            is_unknown = (tokens >= len(self.token_sizes)) & (tokens != self._byte_ids[END])
+            stays = ~(is_unknown & np.roll(is_unknown, 1))
+            tokens, borders = np.where(is_unknown, self._unknown_id, tokens)[stays], borders[stays]
         is_piece = tokens != self._byte_ids[END]
         bounds = np.append(0, np.flatnonzero(~is_piece) - np.arange(len(texts)))
         columns = {"ids": tokens, "starts": borders, "ends": np.roll(borders, -1)}
@@ -117,7 +135,24 @@ class PieceModel:
         data = np.delete(data, arrays.ranges(edges[:-1], unwanted))
         return arrays.binaries(edges - arrays.offsets(unwanted), data).view(pa.string())
 
+    def _stretches(self, data: np.ndarray) -> np.ndarray:
+        """Where the stretches start that are merged apart. Each user-defined piece is one."""
+        # Nothing merges across two bytes that stand side by side in no piece.
+        is_start = ~self._may_join[_byte_pairs(np.roll(data, 1), data)]
+        starts, ends, _ = leftmost(self._wholes.longest(data))
+        is_start[arrays.ranges(starts, ends - starts)] = False
+        is_start[starts] = is_start[ends] = True
+        return np.flatnonzero(is_start)
+
     def _first_symbols(self, stretches: pa.Array) -> pa.Array:
+        """The user-defined piece that a stretch spells, or else the symbols of its characters."""
+        spelled = pc.index_in(stretches, self.token_bytes.take(self._whole_ids))
+        alone = arrays.lists(np.arange(len(self._whole_ids) + 1), self._whole_ids)
+        symbols = self._character_symbols(stretches)
+        is_plain = spelled.null_count == len(spelled)
+        return symbols if is_plain else pc.coalesce(alone.take(spelled), symbols)
+
+    def _character_symbols(self, stretches: pa.Array) -> pa.Array:
         """The piece of each character, or those of its bytes if it has none."""
         data, bounds = arrays.bytes_of(stretches)
         starts = np.flatnonzero(utf8.starts_character(data))

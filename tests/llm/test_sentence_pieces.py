@@ -2,7 +2,9 @@
 
 import os
 import random
+import re
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +22,10 @@ from tests.support import assert_same_rows, rows_of, steps_of
 # Texts that normalisation widens, narrows, joins, deletes or turns into white space.
 TRICKY = [*"aAe t▁\t\n\r\x00\x01\xa0　​�ﬁ㍿½¨ẹ́́ｶﾞ한한漢🌶"]
 TRICKY += ["   ", " the", "ing", "<s>", "<0x41>"]
+
+# Made-up pieces that overlap, begin alike, hold spaces, or would be changed by normalisation.
+USER_DEFINED = ["<turn>", "<turn>user", ">u", "\n", "\n\n", "▁<b▁", "½A", "<fi>", "🌶🌶"]
+TRICKY += [*USER_DEFINED, " <b ", "<tur", "<TURN>", "<ﬁ>", "user"]
 tricky_texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join)
 
 # The name of a character map, whether a space is added, and whether needless ones are removed.
@@ -36,17 +42,44 @@ def model_path():
     return Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE)
 
 
-def with_settings(folder, field, settings_message):
+def field(number, message):
+    """A message as a field of a protocol buffer."""
+    size = len(message)
+    return bytes([number << 3 | 2, size & 127 | 128, size >> 7 & 127 | 128, size >> 14]) + message
+
+
+def as_given(model):
+    return model
+
+
+def with_user_defined_pieces(model):
+    kind = bytes([3 << 3, 4])
+    return model + b"".join(field(1, field(1, name.encode()) + kind) for name in USER_DEFINED)
+
+
+def without_byte_fallback(model):
+    """The pieces of bytes are made control pieces, and the trainer's flag is cleared."""
+    changed, count = re.subn(rb"(?s)(<0x..>\x15....\x18)\x06", b"\\1\x03", model)
+    assert count == 256
+    return changed + field(2, b"\x98\x02\x00")
+
+
+def with_settings(folder, number, settings_message, change=as_given):
     """A copy of the model with a message appended, whose values override the earlier ones."""
-    size = len(settings_message)
-    header = bytes([field << 3 | 2, size & 127 | 128, size >> 7 & 127 | 128, size >> 14])
-    (folder / "changed.model").write_bytes(model_path().read_bytes() + header + settings_message)
+    changed = change(model_path().read_bytes()) + field(number, settings_message)
+    (folder / "changed.model").write_bytes(changed)
     return str(folder / "changed.model")
 
 
-@pytest.fixture(scope="module", params=NORMALIZERS, ids=str)
+MODELS = [
+    *product(NORMALIZERS, [as_given]),
+    *product(NORMALIZERS[::2], [with_user_defined_pieces, without_byte_fallback]),
+]
+
+
+@pytest.fixture(scope="module", params=MODELS, ids=lambda model: f"{model[0]}-{model[1].__name__}")
 def both(request, tmp_path_factory):
-    rules, adds, trims = request.param
+    (rules, adds, trims), change = request.param
     normalizer = sentencepiece.SentencePieceNormalizer(
         rule_name=rules,
         add_dummy_prefix=adds,
@@ -54,7 +87,7 @@ def both(request, tmp_path_factory):
         escape_whitespaces=True,
     )
     folder = tmp_path_factory.mktemp("model")
-    path = with_settings(folder, 3, normalizer.serialized_normalizer_spec())
+    path = with_settings(folder, 3, normalizer.serialized_normalizer_spec(), change)
     return PieceModel(path), sentencepiece.SentencePieceProcessor(model_file=path)
 
 
@@ -88,6 +121,14 @@ def test_any_ids_decode_as_in_the_library(both, lists):
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
 
 
+def test_every_pair_of_tricky_texts_is_encoded_and_decoded_as_in_the_library(both):
+    own, library = both
+    texts = [one + other for one, other in product(TRICKY, repeat=2)]
+    ids = own.encode(pa.array(texts))["ids"]
+    assert ids.to_pylist() == library.encode(texts)
+    assert own.decode(ids).to_pylist() == library.decode(ids.to_pylist())
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=6), max_size=4))
 def test_malformed_bytes_are_encoded_as_in_the_library(both, texts):
