@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate and encode.
 
 Every stage takes all that the one before it kept. All but the last return their input's columns,
-whatever those are beyond `doc_id`, `text`, `lang` and `n_chars`.
+whatever those are beyond `doc_id`, `text`, `lang` and `n_chars`. Each can be run alone, and so each
+sees to it that the session hands texts to Python in small batches.
 """
 
 import argparse
@@ -24,6 +25,7 @@ from tallyplate.llm.queries import (
 )
 from tallyplate.llm.simhash import drop_near_duplicates
 from tallyplate.llm.substring_dedup import remove_repeats
+from tallyplate.llm.tasks import limit_batches
 from tallyplate.session import get_session
 from tallyplate.sources import VersionedFolder, current_version, files, replacing, scratch_folder
 from tallyplate.sources.tables import table_path
@@ -43,6 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     If none does, a warning is given and all texts with a letter stay. Repeated rows all stay or go.
     Every word of a long text counts, ties go to the commonest language, and no rows give no rows.
     """
+    limit_batches(spark)
     return drop_unknown_languages(docs, train_profiles(docs), MIN_LANGUAGE_AGREEMENT)
 
 
@@ -52,6 +55,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     A null id comes last. Null and empty texts are all of one group. All of a long text counts, and
     an empty table stays empty.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
 
 
@@ -62,6 +66,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     document, even one whose text is null or empty, stays as it is. A long text is searched whole,
     and an empty table stays empty.
     """
+    limit_batches(spark)
     cut = remove_repeats(docs, window=REPEAT_WORDS)
     is_whole = F.col("n_removed") == 0
     n_chars = F.when(is_whole, F.col("document.n_chars")).otherwise(F.length("text"))
@@ -76,6 +81,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     For the last, items are also looked for in the folder's uncut documents. Null and empty texts
     stay, repeated rows all stay or go, a long text is searched whole, and no rows give no rows.
     """
+    limit_batches(spark)
     originals = read_corpus_table(spark, sf_dir, "documents")
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), originals)
 
@@ -86,6 +92,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     `decoded_sha256` digests their decoding, by which a reader can tell that it has the same
     vocabulary. A repeated row is encoded each time and a long text whole. No rows give no rows.
     """
+    limit_batches(spark)
     return bpe.encode(docs, standard_vocabulary(), decode_again=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

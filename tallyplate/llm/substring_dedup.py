@@ -33,6 +33,9 @@ from tallyplate.sources import materialize
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LONGEST_PREFIX = 8
 
+# Finding anchors takes a hash per word and length of prefix, some 25 times the room of the text.
+_HASHED_BYTES = 1 << 20
+
 # A prefix counts as frequent when its suffixes would fill this share of a subtree.
 _FREQUENT_SHARE = 1 / 8
 
@@ -115,6 +118,10 @@ class _Job:
 
     def deal(self, block: pa.RecordBatch) -> Iterator[Columns]:
         """Send each of a block's suffixes toward its subtree, with the words of its windows."""
+        suffixes = parcels.joined(list(map(self._suffixes, tasks.pieces(block, _HASHED_BYTES))))
+        yield self.route.parcels(suffixes.pop("subtree"), suffixes)
+
+    def _suffixes(self, block: pa.RecordBatch) -> Records:
         words = Words.split(block["text"])
         anchors = find_anchors(words, self.window, self.depth)
         texts = np.searchsorted(words.bounds, anchors.positions, side="right") - 1
@@ -126,7 +133,8 @@ class _Job:
         # Equal spellings share one object, since a text that stutters has one for every word.
         spelled, shared = words.data.tobytes(), {}
         spellings = (shared.setdefault(own := spelled[a:b], own) for a, b in zip(starts, ends))
-        suffixes = {
+        return {
+            "subtree": subtrees,
             "id": ids,
             "text_hash": text_hashes,
             "position": positions,
@@ -135,7 +143,6 @@ class _Job:
             "after": anchors.after,
             "crowded": crowded,
         }
-        yield self.route.parcels(subtrees, suffixes)
 
     def search(self, dealt: pa.Table) -> Columns:
         """The repeats in a subtree, and a digest of each different window of a crowded prefix."""

@@ -36,6 +36,10 @@ BLOCK_BYTES = 2 << 20
 # For work that gains from seeing many repeats of a word at once.
 LARGE_BLOCK_BYTES = 8 << 20
 
+# Spark ends a batch only after it has passed this size, and it should still be one large block.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = LARGE_BLOCK_BYTES * 15 // 16
+
 MAX_FREQUENT_KEYS = 1 << 20
 _COUNTS_PER_THRESHOLD = 32
 _SUM_SLICES = 64
@@ -47,6 +51,21 @@ _equipped = weakref.WeakSet()
 _equipping = threading.Lock()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on hand Python a large block at a time, unless the deployment has set a size.
+
+    Spark's own batches have up to 64 MB. The JVM holds each twice outside its heap, and the worker
+    once more, however small the blocks are that it is cut into.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
+def pieces(block: pa.RecordBatch, piece_bytes: int) -> list[pa.RecordBatch]:
+    """A block in runs of whole texts, for a step that needs many times the room of its text."""
+    return [block[piece] for piece in _slices(block["text"], piece_bytes)]
+
+
 def per_document(
     documents: DataFrame,
     work: Callable[[pa.Array], Columns],

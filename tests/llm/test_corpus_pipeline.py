@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tallyplate.llm import queries
+from tallyplate.llm import queries, tasks
 from tallyplate.sources import current_version
 from tests.llm import samples
 from tests.support import assert_same_rows, rows_of
@@ -128,6 +128,18 @@ def test_every_odd_row_is_encoded(spark, tmp_path):
     assert_same_rows(rows_of(encoded), zip([odd["doc_id"] for odd in ODD_ROWS], ids.to_pylist()))
 
 
+@pytest.mark.parametrize(("own_limit", "most"), [(None, tasks.LARGE_BLOCK_BYTES), ("1m", 2 << 20)])
+def test_python_gets_a_large_block_at_a_time_or_what_the_deployment_has_set(spark, own_limit, most):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(tasks.BATCH_BYTES_SETTING, own_limit)
+    docs = session.range(5000, numPartitions=1).selectExpr("id doc_id", "repeat('a ', 2000) text")
+    corpus_pipeline.encode_tokens(session, docs, "")
+    batches = tasks.map_blocks(docs, lambda batch: [{"n": [batch.nbytes]}], "n bigint", 1 << 30)
+    sizes = [size for (size,) in rows_of(batches)]
+    assert max(sizes) <= most and sum(sizes) >= 5000 * 4000
+
+
 @pytest.fixture
 def started(monkeypatch):
     """Make the stages three that each drop one document, and list those that are started."""

@@ -1,12 +1,15 @@
 """Suffix-tree search against counting every window."""
 
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyplate.llm import cross_checks, parcels, queries, tasks
+from tallyplate.llm import cross_checks, parcels, queries, substring_dedup, tasks
 from tallyplate.llm.substring_dedup import remove_repeats
 from tallyplate.llm.suffix_trees import Tree
 from tests.llm import brute_force, samples
@@ -67,6 +70,25 @@ def test_a_passage_that_is_everywhere_is_spread_over_subtrees(spark, monkeypatch
     assert max(loads.values()) < 0.25 * sum(loads.values())
 
 
+def test_dealing_a_large_block_takes_little_memory_and_loses_no_suffix(monkeypatch):
+    draw = random.Random(2)
+    words, ids = samples.prose(draw, 5000).split(), np.arange(2000)
+    texts = [" ".join(draw.choices(words, k=600)) for _ in ids]
+    block = pa.record_batch({"id": ids, "text_hash": ids, "text": texts})
+    frequent = tasks.FrequentKeys(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0)
+    route = parcels.Route.to(50, substring_dedup._share_leaves)
+    job = substring_dedup._Job(35, 8, 50, route, 5000, SimpleNamespace(value=frequent))
+    tracemalloc.start()
+    try:
+        dealt = list(job.deal(block))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 15 * block.nbytes
+    monkeypatch.setattr(substring_dedup, "_HASHED_BYTES", 2 * block.nbytes)
+    assert dealt == list(job.deal(block))
+
+
 def test_what_is_left_keeps_its_white_space(spark):
     texts = ["  keep\tthis a b c\n\nand  this\n", "start\n a b c ", "a  b\nc"]
     cut = remove_repeats(samples.documents(spark, texts), window=3).orderBy("doc_id").collect()
