@@ -13,6 +13,7 @@ from tallyplate.operators.joins import (
 )
 from tallyplate.operators.quantiles import cut_points
 from tallyplate.operators.ranking import number_rows, repeat_rows, top_per_group
+from tallyplate.operators.spreading import spread_alike
 
 __all__ = [
     "co_occurrences",
@@ -29,5 +30,6 @@ __all__ = [
     "number_rows",
     "repeat_rows",
     "sift",
+    "spread_alike",
     "top_per_group",
 ]

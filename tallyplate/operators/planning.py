@@ -12,6 +12,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are made from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+
+
 def is_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the size that this session broadcasts without being told to."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

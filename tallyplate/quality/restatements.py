@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.delivery import couriers, reports, speed
+from tallyplate.operators import spread_alike
 from tallyplate.orders import metrics
 from tallyplate.sources import Tables
 
@@ -53,6 +54,7 @@ def compare(earlier: DataFrame, current: DataFrame, keys: Sequence[str], figure:
         rows.select(*keys, F.col(figure).cast("double").alias(side))
         for side, rows in {"before": earlier, "after": current}.items()
     )
+    before, after = spread_alike(keys, before, after)
     pairs = (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy(*keys)
