@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.delivery.reports import is_delivered, one_per_order
 from tallyplate.functions import digit_pieces
-from tallyplate.operators import join_catalogue, look_up_each
+from tallyplate.operators import join_catalogue, look_up_each, spread_alike
 
 DOCUMENT_SCHEMA = (
     "order_id bigint, customer_id bigint, ordered_at timestamp_ntz, runner_id bigint, "
@@ -26,8 +26,11 @@ def order_documents(
     report. Lines are sorted by pizza id and by the raw text of both lists, nulls last. Toppings are
     named in the order in which they were written, repeats included, and unknown ones are skipped.
 
-    Equal lines travel as one with a count, and are written out only in the finished record.
+    An order's lines have to meet in one row, so they are brought together once, while they hold
+    only ids. Equal ones then become one with a count, and are written out in the finished record.
     """
+    reports = one_per_order(runner_orders, is_delivered().alias("delivered"))
+    lines, reports = spread_alike(["order_id"], lines.repartition("order_id"), reports)
     heads = [F.min(column).alias(column) for column in ("customer_id", "order_time")]
     place = F.struct(*(part for column in _KIND for part in (F.isnull(column), column)))
     kinds = (
@@ -45,7 +48,6 @@ def order_documents(
         .agg(*heads, F.sort_array(F.collect_list(kind)).alias("kinds"))
     )
     written_out = F.flatten(F.transform("kinds", lambda one: F.array_repeat(one.line, one.copies)))
-    reports = one_per_order(runner_orders, is_delivered().alias("delivered"))
     return orders.join(reports, "order_id", "left").select(
         "order_id",
         "customer_id",

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyplate.operators.planning import source_bytes
 from tallyplate.orders.documents import DOCUMENT_SCHEMA, order_documents
 from tallyplate.sources import Tables, current_version, replacing, scratch_folder
 
@@ -13,13 +14,19 @@ UNDATED = "undated"
 
 _DAY = "order_date"
 
+# As plain JSON, the documents take some 14 times the room of the raw order lines.
+_MAX_PLAIN_LINE_BYTES = 32 << 20
+
 
 def export_order_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, codec: str | None = None
 ) -> DataFrame:
     """Publish every order as a JSON document with its pizzas and its delivery, and read them back.
 
     A new export takes the place of the last one in a single step, once it is whole.
+
+    Files are plain `.json` for up to 32 MB of raw order lines, and `.json.gz` for more. Name a
+    `codec`, such as `none` or `gzip`, to get one form at every size.
     """
     raw, path = Tables(spark, data_dir), output_dir or scratch_folder(spark, "order-documents")
     documents = order_documents(
@@ -32,8 +39,12 @@ def export_order_documents(
     }
     # Rebalancing gives a quiet day a single file, and still lets many tasks write a busy one.
     by_day = documents.withColumns(spelled).hint("rebalance", _DAY)
+    if codec is None:
+        codec = "gzip" if source_bytes(raw.customer_orders) > _MAX_PLAIN_LINE_BYTES else "none"
     with replacing(spark, path) as folder:
-        by_day.write.partitionBy(_DAY).json(folder, mode="append", ignoreNullFields=False)
+        by_day.write.partitionBy(_DAY).json(
+            folder, mode="append", compression=codec, ignoreNullFields=False
+        )
     return read_order_documents(spark, path)
 
 

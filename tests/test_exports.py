@@ -1,6 +1,8 @@
 """What is published for others: the orders as JSON documents, and the lists of a food recall."""
 
+import gzip
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,13 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyplate import cross_checks
+from tallyplate.operators import spreading
 from tallyplate.operators.joins import CATALOGUE_BYTES_SETTING
+from tallyplate.orders.documents import order_documents
+from tallyplate.plans import order_export
 from tallyplate.plans.order_export import UNDATED, export_order_documents, read_order_documents
 from tallyplate.plans.recall import read_recall, trace_ingredient_recall
 from tallyplate.registry import JOBS
-from tallyplate.sources import current_version, versions
+from tallyplate.sources import Tables, current_version, versions
 from tests import samples
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, write_tables
 
 STATEMENTS = cross_checks.statements()
 
@@ -75,6 +80,32 @@ def test_a_huge_order_of_equal_pizzas_is_exported_whole(spark, tmp_path):
     assert rows_of(documents.select(F.size("lines"))) == [(40_000,)]
 
 
+def test_lines_are_shuffled_once_and_before_they_are_named(spark, awkward_dir, large_facts):
+    raw = Tables(spark, awkward_dir)
+    documents = order_documents(
+        raw.customer_orders, raw.runner_orders, raw.pizza_names, raw.pizza_toppings
+    )
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(documents))
+    [lines] = [columns for columns in shuffled if "customer_id" in columns or "min" in columns]
+    assert "extras" in lines and "pizza_name" not in lines
+
+
+@pytest.mark.parametrize(("codec", "suffix"), [(None, ".gz"), ("none", ".json")])
+def test_a_large_export_is_compressed_unless_told_otherwise(
+    spark, awkward_dir, tmp_path, large_facts, monkeypatch, codec, suffix
+):
+    monkeypatch.setattr(order_export, "_MAX_PLAIN_LINE_BYTES", 1000)
+    monkeypatch.setattr(spreading, "_SOURCE_BYTES_PER_TASK", 500)
+    documents = export_order_documents(spark, awkward_dir, str(tmp_path), codec)
+    assert_matches_sql(documents, STATEMENTS["export_order_documents"], awkward_dir)
+    parts = list(Path(current_version(spark, str(tmp_path))).glob("order_date=*/part-*"))
+    assert {part.suffix for part in parts} == {suffix}
+    stored = b"".join(part.read_bytes() for part in parts)
+    lines = (stored if codec else gzip.decompress(stored)).splitlines()
+    orders = [(json.loads(line)["order_id"],) for line in lines]
+    assert_same_rows(orders, rows_of(documents.select("order_id")))
+
+
 def test_a_recall_lists_each_customer_once_and_sets_anonymous_orders_apart(spark, tmp_path):
     lines = [
         (1, 10, 1, "", "", "2021-03-01 00:00:00"),
