@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.plans.concurrency import for_each_name
 from tallyplate.quality import profiling, validation
+from tallyplate.session import configured
 from tallyplate.sources import SCHEMAS, Tables, VersionedFolder, read_table, scratch_folder, store
 from tallyplate.sources.csv_exports import BAD_RECORD, read_csv
 from tallyplate.sources.files import child, qualified
@@ -15,6 +16,9 @@ from tallyplate.sources.tables import table_path
 
 DATABASE, TRIAL_DATABASE = "tallyplate", "tallyplate_trial"
 
+# A task sorts its rows by folder unless it may open more files than there are outcomes.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class Outcomes(NamedTuple):
     """The stored rows that passed validation, and those that were set aside."""
@@ -118,11 +122,12 @@ def _store_apart(
     """Write the folders `outcome=clean` and `outcome=quarantine`; only the latter keeps raw text.
 
     One partitioned write parses the input once and replaces both folders together, even if one
-    of them gets no rows this time.
+    of them gets no rows this time. Rows stream into the two open files, so no task holds them all.
     """
     outcome = F.when(is_clean, "clean").otherwise("quarantine")
     evidence = {column: F.when(~is_clean, F.col(column)) for column in raw_text}
-    stored = store(rows.withColumns({"outcome": outcome, **evidence}), folder, ["outcome"])
+    with configured(rows.sparkSession, _UNSORTED_WRITE):
+        stored = store(rows.withColumns({"outcome": outcome, **evidence}), folder, ["outcome"])
     return Outcomes(
         clean=stored.where(F.col("outcome") == "clean").drop("outcome", *raw_text),
         quarantine=stored.where(F.col("outcome") == "quarantine").drop("outcome"),

@@ -74,6 +74,20 @@ def test_faulty_rows_are_quarantined_and_a_rerun_replaces_them(
     assert_matches_sql(job(spark, worked_dir, str(tmp_path)), sql, worked_dir)
 
 
+def test_rows_are_set_apart_without_being_sorted(spark, awkward_dir, monkeypatch):
+    store, plans = loading.store, []
+
+    def explained(rows, folder, partition_by):
+        rows.limit(0).write.partitionBy(partition_by).saveAsTable("outcomes")
+        plans.append(spark.sql("EXPLAIN INSERT INTO outcomes TABLE {rows}", rows=rows).first()[0])
+        return store(rows, folder, partition_by)
+
+    monkeypatch.setattr(loading, "store", explained)
+    lines = loading.clean_order_lines(spark, awkward_dir)
+    assert_matches_sql(lines, STATEMENTS["clean_order_lines"], awkward_dir)
+    assert "WriteFiles" in plans[0] and "Sort [" not in plans[0]
+
+
 def test_csv_records_that_do_not_parse_are_set_aside_with_their_text(spark, tmp_path):
     # The faulty records are made up for the test.
     faulty = ["2,7,unknown,,,2021-01-01 10:00:00", "3,7,1,,,yesterday noon", "4,7"]
