@@ -11,6 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 BAD_RECORD = "bad_record"
 
+# Of order lines, this is some 16 MB.
+_RECORDS_PER_FILE = 250_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -21,8 +24,12 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Export rows to a new folder of CSV files, times to the microsecond."""
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    """Export rows to a new folder of CSV files, times to the microsecond.
+
+    One task has to read a file whole, so more rows make more files rather than longer ones.
+    """
+    writer = rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+    writer.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -114,6 +114,16 @@ def test_csv_carries_any_text_and_time_unchanged(spark, tmp_path):
     assert_same_rows(rows_of(loaded), rows_of(original.withColumn(BAD_RECORD, F.lit(None))))
 
 
+def test_what_one_task_exports_can_be_read_by_several(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    original = spark.range(600_000, numPartitions=1)
+    write_csv(original, str(tmp_path / "export"))
+    loaded = read_csv(spark, str(tmp_path / "export"), original.schema)
+    by_task = loaded.groupBy(F.spark_partition_id()).agg(F.count("id"), F.sum("id"))
+    _, counts, sums = zip(*by_task.collect())
+    assert sorted(counts) == [100_000, 250_000, 250_000] and sum(sums) == sum(range(600_000))
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     folder = scratch.scratch_folder(spark, "trial")
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
