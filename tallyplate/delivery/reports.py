@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.functions import NULL_TEXT, first_number, parse_timestamp, seconds_between
-from tallyplate.operators import having_key_in, join_many_to_one
+from tallyplate.operators import having_key_in, join_many_to_one, spread_alike
 from tallyplate.operators.planning import is_broadcast
 from tallyplate.orders.lines import counted, tallied
 
@@ -68,12 +68,21 @@ def reported_lines(customer_orders: DataFrame, typed_reports: DataFrame) -> Data
     return with_waits(join_many_to_one(customer_orders, typed_reports, "order_id"))
 
 
+def join_tallies(tallies: DataFrame, per_order: DataFrame) -> DataFrame:
+    """Join `tallied` lines to one row per order, in tasks that stay small as both tables grow.
+
+    A semi join would not do, as Spark moves that ahead of the shuffle that sizes the tasks.
+    """
+    tallies, per_order = spread_alike(["order_id"], tallies, per_order)
+    return tallies.join(per_order, "order_id")
+
+
 def delivered_tallies(customer_orders: DataFrame, runner_orders: DataFrame, *by: str) -> DataFrame:
     """Counts of the delivered lines, in rows that share an order and the given columns."""
     delivered = runner_orders.where(is_delivered()).select("order_id")
     if is_broadcast(delivered):
         return counted(customer_orders).join(delivered, "order_id", "left_semi")
-    return tallied(customer_orders, *by).join(delivered.distinct(), "order_id", "left_semi")
+    return join_tallies(tallied(customer_orders, *by), delivered.distinct())
 
 
 def reported_tallies(customer_orders: DataFrame, typed_reports: DataFrame, *by: str) -> DataFrame:
@@ -81,9 +90,9 @@ def reported_tallies(customer_orders: DataFrame, typed_reports: DataFrame, *by:
 
     Lines that have to be shuffled for the join are tallied first. Others are left as they are.
     """
-    stay = is_broadcast(typed_reports)
-    lines = counted(customer_orders) if stay else tallied(customer_orders, *by)
-    return lines.join(typed_reports, "order_id")
+    if is_broadcast(typed_reports):
+        return counted(customer_orders).join(typed_reports, "order_id")
+    return join_tallies(tallied(customer_orders, *by), typed_reports)
 
 
 def with_waits(reported: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.delivery import couriers, speed, waits
-from tallyplate.delivery.reports import delivered_lines, deliveries, dispatches, with_waits
+from tallyplate.delivery.reports import (
+    delivered_lines,
+    deliveries,
+    dispatches,
+    join_tallies,
+    with_waits,
+)
 from tallyplate.loyalty import customers, items, membership, points, products
 from tallyplate.orders import demand, metrics
 from tallyplate.orders.lines import counted, tallied
@@ -74,9 +80,9 @@ def order_metrics_report(
     lines, names = raw.customer_orders, raw.pizza_names
     with (
         cached(deliveries(raw.runner_orders).select("order_id", "runner_id")) as carried,
-        cached(tallied(lines, "customer_id").join(carried, "order_id", "left_semi")) as delivered,
+        cached(join_tallies(tallied(lines, "customer_id"), carried.select("order_id"))) as delivered,
     ):
-        pizzas = tallied(lines, "pizza_id").join(carried, "order_id", "left_semi")
+        pizzas = join_tallies(tallied(lines, "pizza_id"), carried.select("order_id"))
         results = {
             "items_ordered": Result(metrics.items_ordered(lines), "items"),
             "distinct_orders": Result(metrics.distinct_orders(lines), "orders"),
@@ -104,7 +110,7 @@ def delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     tallies = tallied(raw.customer_orders, "customer_id", "order_time")
     with (
         cached(dispatches(raw.runner_orders)) as orders,
-        cached(with_waits(tallies.join(orders, "order_id")).select(*needed)) as reported,
+        cached(with_waits(join_tallies(tallies, orders)).select(*needed)) as reported,
     ):
         delivered, waited = orders.where("delivered"), reported.where("delivered")
         results = {

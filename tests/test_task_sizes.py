@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyplate import cross_checks
 from tallyplate.operators import planning, spread_alike, spreading
 from tallyplate.registry import ANALYSES
 from tallyplate.sources import Tables
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -50,3 +51,15 @@ def test_large_results_are_compared_in_small_tasks(
         assert min(fixed_partitions(spread, key), default=0) >= tasks_for_reports
     monkeypatch.undo()
     assert_same_rows(rows_of(spread), rows_of(ANALYSES["rule_change_impact"](spark, awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    "name", ["largest_delivered_order", "changed_vs_unchanged", "distance_by_customer"]
+)
+def test_large_tallies_meet_their_reports_in_small_tasks(
+    spark, awkward_dir, tasks_for_reports, name
+):
+    result = ANALYSES[name](spark, awkward_dir)
+    of_lines, of_reports = fixed_partitions(result, "order_id")
+    assert of_lines == of_reports > tasks_for_reports
+    assert_matches_sql(result, cross_checks.statements()[name], awkward_dir)
