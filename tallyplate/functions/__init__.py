@@ -16,6 +16,7 @@ from tallyplate.functions.text import (
     first_number,
     first_whole_number,
     is_blank,
+    json_text,
 )
 from tallyplate.functions.times import (
     add_seconds,
@@ -38,6 +39,7 @@ __all__ = [
     "hour_of_day",
     "id_list",
     "is_blank",
+    "json_text",
     "merge_group",
     "parse_timestamp",
     "rounded_ratio",

@@ -26,5 +26,10 @@ def all_digits(text: Column) -> Column:
     return _to_double(F.regexp_replace(text, "[^0-9]+", ""))
 
 
+def json_text(record: Column) -> Column:
+    """A struct as one line of JSON in which null fields are written out too."""
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
 def _to_double(digits: Column) -> Column:
     return F.nullif(digits, F.lit("")).cast("double")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplate.delivery.reports import is_delivered, one_per_order
-from tallyplate.functions import digit_pieces
+from tallyplate.functions import digit_pieces, json_text
 from tallyplate.operators import join_catalogue, look_up_each, spread_alike
 
 DOCUMENT_SCHEMA = (
@@ -18,13 +18,18 @@ _KIND = ("pizza_id", *_LISTS)
 
 
 def order_documents(
-    lines: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame
+    lines: DataFrame,
+    runner_orders: DataFrame,
+    pizza_names: DataFrame,
+    pizza_toppings: DataFrame,
+    lines_as_json: bool = False,
 ) -> DataFrame:
     """One row per order, as in `DOCUMENT_SCHEMA`, with an entry in `lines` for each of its pizzas.
 
     The customer and time are the lowest that any line has. Courier and outcome are null without a
     report. Lines are sorted by pizza id and by the raw text of both lists, nulls last. Toppings are
     named in the order in which they were written, repeats included, and unknown ones are skipped.
+    With `lines_as_json`, each entry of `lines` is the JSON text of its struct.
 
     An order's lines have to meet in one row, so they are brought together once, while they hold
     only ids. Equal ones then become one with a count, and are written out in the finished record.
@@ -41,7 +46,8 @@ def order_documents(
     )
     toppings = pizza_toppings.select("topping_id", "topping_name")
     named = look_up_each(kinds, toppings, *_LISTS, keep_order=True)
-    kind = F.struct("place", "copies", F.struct("pizza_id", "pizza_name", *_LISTS).alias("line"))
+    line = F.struct("pizza_id", "pizza_name", *_LISTS)
+    kind = F.struct("place", "copies", (json_text(line) if lines_as_json else line).alias("line"))
     orders = (
         join_catalogue(named, pizza_names, "pizza_id", "left")
         .groupBy("order_id")

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyplate.functions import json_text
 from tallyplate.operators.planning import source_bytes
 from tallyplate.orders.documents import DOCUMENT_SCHEMA, order_documents
-from tallyplate.sources import Tables, current_version, replacing, scratch_folder
+from tallyplate.session import configured
+from tallyplate.sources import Tables, current_version, files, replacing, scratch_folder
 
 # The day under which orders without any time are filed.
 UNDATED = "undated"
@@ -17,6 +19,9 @@ _DAY = "order_date"
 # As plain JSON, the documents take some 14 times the room of the raw order lines.
 _MAX_PLAIN_LINE_BYTES = 32 << 20
 
+# A task that may keep a file open for each of its days need not hold and sort its documents.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
+
 
 def export_order_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, codec: str | None = None
@@ -29,22 +34,14 @@ def export_order_documents(
     `codec`, such as `none` or `gzip`, to get one form at every size.
     """
     raw, path = Tables(spark, data_dir), output_dir or scratch_folder(spark, "order-documents")
-    documents = order_documents(
-        raw.customer_orders, raw.runner_orders, raw.pizza_names, raw.pizza_toppings
-    )
-    # A cast keeps the microseconds and the era, which the JSON writer's own format would not.
-    spelled = {
-        "ordered_at": F.replace(F.col("ordered_at").cast("string"), F.lit(" "), F.lit("T")),
-        _DAY: F.coalesce(F.to_date("ordered_at").cast("string"), F.lit(UNDATED)),
-    }
-    # Rebalancing gives a quiet day a single file, and still lets many tasks write a busy one.
-    by_day = documents.withColumns(spelled).hint("rebalance", _DAY)
+    tables = raw.customer_orders, raw.runner_orders, raw.pizza_names, raw.pizza_toppings
+    by_day = _texts_by_day(order_documents(*tables, lines_as_json=True))
     if codec is None:
         codec = "gzip" if source_bytes(raw.customer_orders) > _MAX_PLAIN_LINE_BYTES else "none"
-    with replacing(spark, path) as folder:
-        by_day.write.partitionBy(_DAY).json(
-            folder, mode="append", compression=codec, ignoreNullFields=False
-        )
+    with replacing(spark, path) as folder, configured(spark, _OPEN_FILES):
+        by_day.write.mode("append").partitionBy(_DAY).text(folder, compression=codec)
+        # The text writer cannot be given a suffix.
+        files.rename_all(spark, files.child(folder, "*", "part-*"), ".txt", ".json")
     return read_order_documents(spark, path)
 
 
@@ -56,3 +53,22 @@ def read_order_documents(
     stored = spark.read.json(current_version(spark, output_dir), schema, mode="FAILFAST")
     wanted = stored if day is None else stored.where(F.col(_DAY) == str(day))
     return wanted.withColumn("ordered_at", F.col("ordered_at").cast("timestamp_ntz")).drop(_DAY)
+
+
+def _texts_by_day(documents: DataFrame) -> DataFrame:
+    """Each document as a line of JSON, with its day, in partitions that hold few days.
+
+    Nested arrays compress badly in a shuffle, and so do numbers and times that are spelt out. An
+    order's lines therefore travel as one text, and its other fields are spelt only afterwards.
+    """
+    flat = {"lines": F.array_join("lines", ","), _DAY: F.to_date("ordered_at")}
+    # Rebalancing gives a quiet day a single file, and still lets many tasks write a busy one.
+    by_day = documents.withColumns(flat).hint("rebalance", _DAY)
+    # A cast keeps the microseconds and the era, which Spark's own format for JSON would not.
+    spelled = {
+        "ordered_at": F.replace(F.col("ordered_at").cast("string"), F.lit(" "), F.lit("T")),
+        _DAY: F.coalesce(F.col(_DAY).cast("string"), F.lit(UNDATED)),
+    }
+    head = json_text(F.struct(*documents.drop("lines").columns))
+    text = F.concat(F.rtrim(head, F.lit("}")), F.lit(',"lines":['), "lines", F.lit("]}"))
+    return by_day.withColumns(spelled).select(text.alias("document"), _DAY)

@@ -8,6 +8,7 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+_PATH = "org.apache.hadoop.fs.Path"
 _FOOTER_READER = "org.apache.parquet.hadoop.ParquetFileReader"
 _SCHEMA_CONVERTER = (
     "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
@@ -98,6 +99,17 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def rename_all(spark: SparkSession, pattern: str, old: str, new: str) -> None:
+    """Replace `old` by `new` in the name of every file that matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    path_of = getattr(spark._jvm, _PATH)
+    for entry in file_system.globStatus(location):
+        source = entry.getPath()
+        target = path_of(source.getParent(), source.getName().replace(old, new))
+        if not file_system.rename(source, target):
+            raise OSError(f"{source} could not be renamed to {target}")
+
+
 class TemporaryFolder:
     """A new folder with a unique name, removed by `discard` or else when the application exits."""
 
@@ -119,5 +131,5 @@ class TemporaryFolder:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = getattr(spark._jvm, _PATH)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -90,6 +90,41 @@ def test_lines_are_shuffled_once_and_before_they_are_named(spark, awkward_dir, l
     assert "extras" in lines and "pizza_name" not in lines
 
 
+def test_no_nested_arrays_are_shuffled_to_their_day(spark, awkward_dir, monkeypatch):
+    rebalanced, frame = [], type(spark.range(0))
+    hint = frame.hint
+
+    def noting_hint(rows, name, *parameters):
+        if name == "rebalance":
+            rebalanced.append(dict(rows.dtypes))
+        return hint(rows, name, *parameters)
+
+    monkeypatch.setattr(frame, "hint", noting_hint)
+    export_order_documents(spark, awkward_dir)
+    [types] = rebalanced
+    assert (types["lines"], types["ordered_at"]) == ("string", "timestamp_ntz")
+
+
+def test_files_hold_what_the_json_writer_makes_of_the_documents(spark, awkward_dir, tmp_path):
+    def stored(folder):
+        parts = Path(folder).glob("order_date=*/part-*.json")
+        return sorted((part.parent.name, text) for part in parts for text in part.open("rb"))
+
+    raw = Tables(spark, awkward_dir)
+    documents = order_documents(
+        raw.customer_orders, raw.runner_orders, raw.pizza_names, raw.pizza_toppings
+    )
+    spelled = {
+        "ordered_at": F.translate(F.col("ordered_at").cast("string"), " ", "T"),
+        "order_date": F.coalesce(F.to_date("ordered_at").cast("string"), F.lit(UNDATED)),
+    }
+    writer = documents.withColumns(spelled).write.partitionBy("order_date")
+    writer.json(str(tmp_path / "expected"), ignoreNullFields=False)
+    export_order_documents(spark, awkward_dir, str(tmp_path / "export"))
+    exported = stored(current_version(spark, tmp_path / "export"))
+    assert exported == stored(tmp_path / "expected") and len(exported) == documents.count()
+
+
 @pytest.mark.parametrize(("codec", "suffix"), [(None, ".gz"), ("none", ".json")])
 def test_a_large_export_is_compressed_unless_told_otherwise(
     spark, awkward_dir, tmp_path, large_facts, monkeypatch, codec, suffix
