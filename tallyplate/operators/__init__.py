@@ -13,7 +13,7 @@ from tallyplate.operators.joins import (
 )
 from tallyplate.operators.quantiles import cut_points
 from tallyplate.operators.ranking import number_rows, repeat_rows, top_per_group
-from tallyplate.operators.spreading import spread_alike
+from tallyplate.operators.spreading import spread_alike, spread_tasks
 
 __all__ = [
     "co_occurrences",
@@ -31,5 +31,6 @@ __all__ = [
     "repeat_rows",
     "sift",
     "spread_alike",
+    "spread_tasks",
     "top_per_group",
 ]

@@ -18,10 +18,16 @@ def spread_alike(keys: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
     each hash table and sort that they pass. Tables that would not fill a task per core are left as
     they are. All rows of a key go to one task, so tally them first if they may be many.
     """
+    tasks = spread_tasks(*tables)
+    return [rows.repartition(tasks, *keys) if tasks else rows for rows in tables]
+
+
+def spread_tasks(*tables: DataFrame) -> int | None:
+    """How many tasks `spread_alike` gives the tables; None if it leaves them as they are."""
     tasks = math.ceil(sum(map(planning.source_bytes, tables)) / _SOURCE_BYTES_PER_TASK)
     if tasks <= tables[0].sparkSession.sparkContext.defaultParallelism:
-        return list(tables)
+        return None
     # Spark would drop a shuffle that repeats the one before it, and merge that one's partitions.
     if tasks == planning.shuffle_partitions(tables[0]):
         tasks += 1
-    return [rows.repartition(tasks, *keys) for rows in tables]
+    return tasks

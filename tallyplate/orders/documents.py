@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyplate.delivery.reports import is_delivered, one_per_order
 from tallyplate.functions import digit_pieces, json_text
-from tallyplate.operators import join_catalogue, look_up_each, spread_alike
+from tallyplate.operators import join_catalogue, look_up_each, spread_alike, spread_tasks
 
 DOCUMENT_SCHEMA = (
     "order_id bigint, customer_id bigint, ordered_at timestamp_ntz, runner_id bigint, "
@@ -13,6 +13,7 @@ DOCUMENT_SCHEMA = (
     "exclusions: array<string>, extras: array<string>>>"
 )
 
+_HEAD = ("customer_id", "order_time")
 _LISTS = ("exclusions", "extras")
 _KIND = ("pizza_id", *_LISTS)
 
@@ -35,8 +36,13 @@ def order_documents(
     only ids. Equal ones then become one with a count, and are written out in the finished record.
     """
     reports = one_per_order(runner_orders, is_delivered().alias("delivered"))
+    # Side by side, the columns that an order's lines repeat compress better in the shuffle.
+    lines = lines.select("order_id", *_HEAD, *_KIND)
     lines, reports = spread_alike(["order_id"], lines.repartition("order_id"), reports)
-    heads = [F.min(column).alias(column) for column in ("customer_id", "order_time")]
+    if spread_tasks(lines, reports):
+        # A task's share of the reports is then bounded, and hashing it spares sorting the records.
+        reports = reports.hint("shuffle_hash")
+    heads = [F.min(column).alias(column) for column in _HEAD]
     place = F.struct(*(part for column in _KIND for part in (F.isnull(column), column)))
     kinds = (
         lines.groupBy("order_id", *_KIND)

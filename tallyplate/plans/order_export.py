@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplate.functions import json_text
+from tallyplate.operators import spread_tasks
 from tallyplate.operators.planning import source_bytes
 from tallyplate.orders.documents import DOCUMENT_SCHEMA, order_documents
 from tallyplate.session import configured
@@ -38,7 +39,10 @@ def export_order_documents(
     by_day = _texts_by_day(order_documents(*tables, lines_as_json=True))
     if codec is None:
         codec = "gzip" if source_bytes(raw.customer_orders) > _MAX_PLAIN_LINE_BYTES else "none"
-    with replacing(spark, path) as folder, configured(spark, _OPEN_FILES):
+    # With the lines' number of partitions, the shuffle that drops resent reports serves the join.
+    tasks = spread_tasks(raw.customer_orders, raw.runner_orders)
+    partitions = {"spark.sql.shuffle.partitions": str(tasks)} if tasks else {}
+    with replacing(spark, path) as folder, configured(spark, _OPEN_FILES | partitions):
         by_day.write.mode("append").partitionBy(_DAY).text(folder, compression=codec)
         # The text writer cannot be given a suffix.
         files.rename_all(spark, files.child(folder, "*", "part-*"), ".txt", ".json")

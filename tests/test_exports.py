@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyplate import cross_checks
@@ -90,6 +91,42 @@ def test_lines_are_shuffled_once_and_before_they_are_named(spark, awkward_dir, l
     assert "extras" in lines and "pizza_name" not in lines
 
 
+def test_a_large_export_shuffles_its_reports_once_and_sorts_nothing(
+    spark, awkward_dir, large_facts, monkeypatch
+):
+    plans, write, settings = [], DataFrameWriter.text, spark.conf.getAll
+
+    def noting_write(writer, *arguments, **options):
+        writer._df.collect()
+        plans.append(writer._df._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", noting_write)
+    monkeypatch.setattr(spreading, "_SOURCE_BYTES_PER_TASK", 500)
+    export_order_documents(spark, awkward_dir)
+    [plan] = plans
+    by_order = re.findall(r"Exchange hashpartitioning\(order_id.*\n(.*)", plan)
+    assert len(by_order) == 2 and "Sort " not in plan
+    # Resent reports are still thinned before they move, and only the days' partitions are merged.
+    assert any("partial_first(runner_id" in step for step in by_order)
+    assert plan.count("AQEShuffleRead") == 1
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("bytes_per_task", [100, 8 << 20])
+def test_null_ids_and_resent_reports_give_one_document_per_order(
+    spark, tmp_path, large_facts, monkeypatch, bytes_per_task
+):
+    monkeypatch.setattr(spreading, "_SOURCE_BYTES_PER_TASK", bytes_per_task)
+    lines = [(order, None, None, None, None, None) for order in (None, 1, 2, 3)] * 2
+    reports = [(None, 6, "null", "", ""), (1, 7, "picked up", "", ""), (2, None, None, None, None)]
+    data_dir = write_tables(tmp_path, customer_orders=lines, runner_orders=reports * 500)
+    pizzas = [{"pizza_id": None, "pizza_name": None, "exclusions": [], "extras": []}] * 2
+    outcomes = {None: (None, None), 1: (7, True), 2: (None, False), 3: (None, None)}
+    expected = [(order, None, None, *outcome, pizzas) for order, outcome in outcomes.items()]
+    assert_same_rows(rows_of(export_order_documents(spark, data_dir)), expected)
+
+
 def test_no_nested_arrays_are_shuffled_to_their_day(spark, awkward_dir, monkeypatch):
     rebalanced, frame = [], type(spark.range(0))
     hint = frame.hint
