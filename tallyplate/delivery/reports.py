@@ -58,9 +58,11 @@ def courier_trips(runner_orders: DataFrame) -> DataFrame:
     return trips(runner_orders.where(F.col("runner_id").isNotNull()))
 
 
-def delivered_lines(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """The order lines whose order was delivered."""
-    return having_key_in(customer_orders, runner_orders.where(is_delivered()), "order_id")
+def delivered_lines(
+    customer_orders: DataFrame, runner_orders: DataFrame, flag: str | None = None
+) -> DataFrame:
+    """The order lines whose order was delivered; or all, with a `flag` column that tells which."""
+    return having_key_in(customer_orders, runner_orders.where(is_delivered()), "order_id", flag)
 
 
 def reported_lines(customer_orders: DataFrame, typed_reports: DataFrame) -> DataFrame:

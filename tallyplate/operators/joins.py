@@ -112,9 +112,17 @@ def sift(facts: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFr
     return marked.where(passes).drop(*bitmap.columns), marked.where(~passes).drop(*bitmap.columns)
 
 
-def having_key_in(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The facts whose key occurs in another table, however often."""
+def having_key_in(
+    facts: DataFrame, others: DataFrame, key: str, flag: str | None = None
+) -> DataFrame:
+    """The facts whose key occurs in another table, however often.
+
+    Given the name of a `flag` column, all facts are kept, and that column tells which these are.
+    """
     keys = others.select(key)
+    if flag:
+        known = keys.distinct().toDF(key)
+        return join_many_to_one(facts, known, key, "left").withColumn(flag, known[key].isNotNull())
     if planning.is_broadcast(keys):
         return facts.join(keys, key, "left_semi")
     return join_many_to_one(facts, keys.distinct(), key, "left_semi")

@@ -24,7 +24,7 @@ from tallyplate.orders import demand, metrics
 from tallyplate.orders.lines import counted, tallied
 from tallyplate.plans.concurrency import for_each_name
 from tallyplate.recipes import catalogue, changes, tickets, usage
-from tallyplate.sources import Tables, cached, scratch_folder, store
+from tallyplate.sources import Tables, cached, scratch_folder, staged, store
 from tallyplate.sources.files import child
 
 
@@ -131,26 +131,34 @@ def delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingredient_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the six recipe and ingredient results. Text results are controlled by length."""
+    """Store the six recipe and ingredient results, counting requested toppings only once.
+
+    Text results are controlled by length.
+    """
     raw = Tables(spark, data_dir)
     lines, recipes = raw.customer_orders, raw.pizza_recipes
     names, toppings = raw.pizza_names, raw.pizza_toppings
-    delivered = delivered_lines(lines, raw.runner_orders)
-    results = {
-        "ingredient_lists": Result(
-            tickets.ingredient_lists(lines, recipes, names, toppings), F.length("ingredient_list")
-        ),
-        "order_labels": Result(tickets.order_labels(lines, names, toppings), F.length("label")),
-        "ingredient_usage": Result(
-            usage.ingredient_usage(delivered, recipes, toppings), "portions"
-        ),
-        "top_extra": Result(changes.most_requested(lines, toppings, "extras"), "times"),
-        "top_exclusion": Result(changes.most_requested(lines, toppings, "exclusions"), "times"),
-        "recipe_ingredients": Result(
-            catalogue.recipe_ingredients(recipes, names, toppings), F.length("topping_name")
-        ),
-    }
-    return publish(spark, results, output_dir)
+    flagged = delivered_lines(lines, raw.runner_orders, flag="delivered")
+    with staged(usage.Requests.of(flagged, "delivered").counts, "requests") as counts:
+        requests = usage.Requests(counts)
+        results = {
+            "ingredient_lists": Result(
+                tickets.ingredient_lists(lines, recipes, names, toppings),
+                F.length("ingredient_list"),
+            ),
+            "order_labels": Result(tickets.order_labels(lines, names, toppings), F.length("label")),
+            "ingredient_usage": Result(
+                usage.ingredient_usage(requests.where("delivered"), recipes, toppings), "portions"
+            ),
+            "top_extra": Result(changes.most_requested(requests, toppings, "extras"), "times"),
+            "top_exclusion": Result(
+                changes.most_requested(requests, toppings, "exclusions"), "times"
+            ),
+            "recipe_ingredients": Result(
+                catalogue.recipe_ingredients(recipes, names, toppings), F.length("topping_name")
+            ),
+        }
+        return publish(spark, results, output_dir)
 
 
 def publish(

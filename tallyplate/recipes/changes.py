@@ -17,6 +17,7 @@ from tallyplate.functions import (
 from tallyplate.operators import frequent_itemsets, join_catalogue, look_up_each
 from tallyplate.orders.lines import is_changed
 from tallyplate.recipes.catalogue import parsed_recipes, with_topping_name
+from tallyplate.recipes.usage import Requests
 from tallyplate.sources import materialize
 
 # A frequent-items sketch that tracks m items is off by at most 3.5 / m of all rows.
@@ -24,11 +25,14 @@ _SKETCH_ERROR_FACTOR = 3.5
 
 
 def most_requested(
-    lines: DataFrame, pizza_toppings: DataFrame, column: str, k: int = 1
+    lines: DataFrame | Requests, pizza_toppings: DataFrame, column: str, k: int = 1
 ) -> DataFrame:
     """The `k` topping names listed most often in `exclusions` or `extras`; ties go by name."""
-    requested = F.explode(digit_pieces(F.col(column))).alias("topping_id")
-    counts = lines.where(~is_blank(F.col(column))).select(requested).groupBy("topping_id").count()
+    if isinstance(lines, Requests):
+        counts = lines.listed_in(column)
+    else:
+        ids = F.explode(digit_pieces(F.col(column))).alias("topping_id")
+        counts = lines.where(~is_blank(F.col(column))).select(ids).groupBy("topping_id").count()
     return (
         with_topping_name(counts, pizza_toppings)
         .groupBy("topping_name")

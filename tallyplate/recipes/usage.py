@@ -4,7 +4,9 @@ A pizza gets its recipe, less every portion of an excluded topping, plus one por
 Exclusions apply to the recipe only, so a topping that is both excluded and added is used once.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplate.functions import digit_pieces, total
@@ -12,11 +14,35 @@ from tallyplate.operators import join_catalogue
 from tallyplate.orders.lines import timed
 from tallyplate.recipes.catalogue import parsed_recipes, with_topping_name
 
-_PIZZA, _EXCLUSION, _EXTRA = range(3)
+_PIZZA, _EXCLUSION, _REPEATED_EXCLUSION, _EXTRA = range(4)
+_KINDS_IN_LIST = {"exclusions": [_EXCLUSION, _REPEATED_EXCLUSION], "extras": [_EXTRA]}
+
+
+class Requests(NamedTuple):
+    """What some lines ask for, counted per pizza and topping. Analyses can share it as their input.
+
+    The number of `counts` follows that of different ids, not that of lines.
+    """
+
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, *by: str) -> "Requests":
+        """The requests of these lines, counted apart by any further columns."""
+        return cls(_count_requests(lines, *by))
+
+    def where(self, condition: Column | str) -> "Requests":
+        """The requests whose further columns meet a condition."""
+        return Requests(self.counts.where(condition))
+
+    def listed_in(self, column: str) -> DataFrame:
+        """Rows of `topping_id` and `count` that add up to the ids in `exclusions` or `extras`."""
+        is_listed = F.col("kind").isin(_KINDS_IN_LIST[column])
+        return self.counts.where(is_listed).select("topping_id", "count")
 
 
 def portions(
-    lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, *by: str
+    lines: DataFrame | Requests, pizza_recipes: DataFrame, pizza_toppings: DataFrame, *by: str
 ) -> DataFrame:
     """The `portions` of each topping name that the lines use, per any further columns.
 
@@ -27,10 +53,10 @@ def portions(
     affected = (
         F.when(kind == _PIZZA, F.col("recipe"))
         .when(kind == _EXCLUSION, F.filter("recipe", lambda entry: entry == topping))
-        .otherwise(F.array(topping))
+        .when(kind == _EXTRA, F.array(topping))
     )
     change = F.when(kind == _EXCLUSION, -F.col("count")).otherwise(F.col("count"))
-    requests = _count_requests(lines, *by)
+    requests = lines.counts if isinstance(lines, Requests) else _count_requests(lines, *by)
     changes = join_catalogue(requests, parsed_recipes(pizza_recipes), "pizza_id", "left").select(
         *by, change.alias("change"), F.explode(affected).alias("topping_id")
     )
@@ -51,7 +77,7 @@ def daily_portions(
 
 
 def ingredient_usage(
-    lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
+    lines: DataFrame | Requests, pizza_recipes: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
     """Total portions per topping name, the most used first."""
     used = portions(lines, pizza_recipes, pizza_toppings)
@@ -85,20 +111,28 @@ def wasted_ingredients(
 
 
 def _count_requests(lines: DataFrame, *by: str) -> DataFrame:
-    """Per pizza, count its lines, the lines that exclude each topping, and each extra."""
+    """Per pizza, count its lines, the lines that exclude each topping, and each extra.
+
+    Excluding a topping again on the same line takes nothing more off, so that is counted apart.
+    """
     parsed = lines.select(
         *by,
         "pizza_id",
-        F.array_distinct(digit_pieces(F.col("exclusions"))).alias("excluded"),
+        F.sort_array(digit_pieces(F.col("exclusions"))).alias("excluded"),
         digit_pieces(F.col("extras")).alias("added"),
     )
     # Position 0 stands for the pizza itself; its exclusions and then its extras follow.
     requests = F.concat(F.array(F.lit(None).cast("bigint")), "excluded", "added")
     at = F.col("at")
-    kind = F.when(at == 0, _PIZZA).when(at <= F.col("left_off"), _EXCLUSION).otherwise(_EXTRA)
+    previous_exclusion = F.get("excluded", at - 2)
+    kind = (
+        F.when(at == 0, _PIZZA)
+        .when(at > F.size("excluded"), _EXTRA)
+        .when(F.col("topping_id") == previous_exclusion, _REPEATED_EXCLUSION)
+        .otherwise(_EXCLUSION)
+    )
     return (
-        parsed.withColumn("left_off", F.size("excluded"))
-        .select(*by, "pizza_id", "left_off", F.posexplode(requests).alias("at", "topping_id"))
+        parsed.select(*by, "pizza_id", "excluded", F.posexplode(requests).alias("at", "topping_id"))
         .groupBy(*by, "pizza_id", kind.alias("kind"), "topping_id")
         .count()
     )

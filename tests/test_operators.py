@@ -56,6 +56,15 @@ def test_salted_join_equals_a_plain_one_but_is_balanced(spark, fixed_partitions,
     assert largest_share(salted) < 0.2 < 0.33 < largest_share(plain)
 
 
+def test_flagging_keeps_every_fact_once_and_is_balanced(spark, fixed_partitions):
+    facts = skewed_facts(spark)
+    flagged = operators.having_key_in(facts, facts.where("key % 2 = 1"), "key", flag="is_odd")
+    expected = facts.selectExpr("key", "id", "key % 2 <=> 1 AS is_odd")
+    assert flagged.columns == expected.columns
+    assert Counter(rows_of(flagged)) == Counter(rows_of(expected))
+    assert largest_share(flagged.where("is_odd OR key IS NULL")) < 0.2
+
+
 def test_a_hot_key_is_spread_even_if_it_lies_in_one_file(spark, fixed_partitions, tmp_path):
     facts = store(skewed_facts(spark).coalesce(1), str(tmp_path))
     assert largest_share(operators.join_many_to_one(facts, odd_keys(spark), "key", "left")) < 0.15

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyplate import cross_checks
+from tallyplate.operators import joins
 from tallyplate.plans import reports
 from tallyplate.sources import SourceError, current_version
 from tests import samples
@@ -75,6 +76,55 @@ def test_every_result_is_stored_and_totalled(spark, awkward_dir, tmp_path, repor
     assert_same_rows(rows_of(totals), expected)
 
 
+def test_the_topping_totals_share_one_reading_of_the_lines(spark, worked_dir, monkeypatch):
+    scans_lines, store = {}, reports.store
+
+    def noting_store(rows, path):
+        scans_lines[Path(path).name] = any("customer_orders" in file for file in rows.inputFiles())
+        return store(rows, path)
+
+    monkeypatch.setattr(reports, "store", noting_store)
+    reports.ingredient_report(spark, worked_dir)
+    assert scans_lines["order_labels"]
+    assert not any(scans_lines[name] for name in ("top_extra", "top_exclusion", "ingredient_usage"))
+
+
+@pytest.mark.parametrize("hot", [[], [(1, 0.3), (None, 0.2)]])
+def test_favourites_count_every_request_and_usage_only_delivered_portions(
+    spark, tmp_path, large_facts, monkeypatch, hot
+):
+    monkeypatch.setattr(joins, "hot_keys", lambda facts, key: hot)
+    # Made-up lines with repeated, malformed and overlong ids, and with nulls in every column.
+    lines = [
+        *[(1, 1, 1, "1, 3, 01", "2", None)] * 2,
+        (1, 1, 1, None, "x, " + "9" * 30, None),
+        (1, 1, None, f"{'9' * 30}, {'9' * 30}", "null", None),
+        (2, 1, 1, "3", "3, 3", None),
+        (3, 1, 1, "", "3", None),
+        (None, None, 1, "1", "3", None),
+    ]
+    outcomes = [(1, "picked up"), (1, "picked up"), (2, "null"), (None, "picked up")]
+    data_dir = write_tables(
+        tmp_path / "raw",
+        customer_orders=lines,
+        runner_orders=[(order, 7, pickup, "", "") for order, pickup in outcomes],
+        pizza_recipes=[(1, "1, 2")],
+        pizza_toppings=[(1, "Egg"), (2, "Fig"), (3, "Kale")],
+    )
+    reports.ingredient_report(spark, data_dir, str(tmp_path / "out"))
+
+    def stored(name):
+        return rows_of(spark.read.parquet(current_version(spark, tmp_path / "out" / name)))
+
+    assert (stored("top_exclusion"), stored("top_extra")) == ([("Egg", 5)], [("Kale", 4)])
+    assert_same_rows(stored("ingredient_usage"), [("Fig", 5), ("Egg", 1)])
+
+
+def test_empty_tables_give_six_empty_ingredient_results(spark, empty_dir):
+    expected = [(name, 0, None) for name in CONTROLS[reports.ingredient_report]]
+    assert_same_rows(rows_of(reports.ingredient_report(spark, empty_dir)), expected)
+
+
 def test_a_restart_repairs_half_written_results_and_spares_other_files(spark, worked_dir, tmp_path):
     first = rows_of(reports.order_metrics_report(spark, worked_dir, str(tmp_path)))
     written = next(Path(current_version(spark, tmp_path / "volume_by_hour")).glob("*.parquet"))
