stream_overdue_orders: work out each batch and scan the stored changes once

Symptom: Every batch after the first updated its orders' state twice, and each read of the alerts scanned their stored changes twice.
Evidence: The write used the batch in two branches and one missed the cache: on 0.10 GB the two stages that redid the state update took 34 and 40 s, more than any other. The final read scanned the same 1,236,998 changed rows in two stages.
Fix: Use each of these inputs once per plan. One left join picks the new and the withdrawn alerts, and the first batch, with nothing to withdraw, looks none up. Changes too many to broadcast are laid over the snapshot in one join. Saved progress and stored alerts keep their format.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1451 -> 1034 s, shuffle 0.91 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.62 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 248 -> 159 MB; at 6 GB of input CPU 6125 -> 3293 s, shuffle 5.00 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 17.05 -> 14.10 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1481 -> 885 s, shuffle 0.83 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 189 -> 103 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyplate.operators.planning import is_broadcast
 from tallyplate.sources.batch_log import BatchLog, is_snapshot, since_snapshot
 
 REMOVED = "removed"
@@ -25,21 +26,26 @@ class KeyedTable:
         self._keys = list(keys)
         self._columns = StructType.fromDDL(schema).fieldNames()
 
-    def read(self, among: Column | None = None) -> DataFrame:
+    def read(self, among: Column | None = None, one_scan: bool = False) -> DataFrame:
         """The rows as of the last finished batch.
 
         `among` filters the files before versions are compared, so that most are skipped. Once it
         holds for a key's row it must hold for all later ones, as any test of the key itself does.
+
+        With `one_scan`, changes that are too many to broadcast are scanned and shuffled once
+        instead of twice. No filter but `among` then reaches the files.
         """
         live = since_snapshot(self.next_version())
         wanted = F.lit(True) if among is None else among
         snapshot = self._log.read(live[:1]).where(wanted).select(*self._columns)
         if len(live) <= 1:
             return snapshot
-        # The snapshot is most of the table, and stays in place if few keys have changed since.
         changes = self._log.read(live[1:]).where(wanted)
-        changed = self._newest(changes) if len(live) > 2 else self._unremoved(changes)
-        return changed.unionByName(snapshot.join(changes, self._keys, "left_anti"))
+        changed = self._newest(changes) if len(live) > 2 else changes
+        if one_scan and not is_broadcast(changes.select(*self._keys)):
+            return self._unremoved(self._overlaid(snapshot, changed))
+        # The snapshot is most of the table, and stays in place if few keys have changed since.
+        return self._unremoved(changed).unionByName(snapshot.join(changes, self._keys, "left_anti"))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch has been applied."""
@@ -70,7 +76,8 @@ class KeyedTable:
         elif is_snapshot(version):
             stored = self._log.read(since_snapshot(version))
             rows = self._newest(stored.unionByName(rows.withColumn("version", F.lit(version))))
-            rows = rows.withColumn(REMOVED, F.lit(False)).repartitionByRange(*self._keys)
+            rows = self._unremoved(rows).withColumn(REMOVED, F.lit(False))
+            rows = rows.repartitionByRange(*self._keys)
         return self._log.append(rows.sortWithinPartitions(*self._keys), batch_id, version, note)
 
     def superseded_folders(self) -> list[str]:
@@ -79,7 +86,18 @@ class KeyedTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("version")))
-        return self._unremoved(versions.withColumn("age", age).where(F.col("age") == 1))
+        return versions.withColumn("age", age).where(F.col("age") == 1)
+
+    def _overlaid(self, snapshot: DataFrame, changed: DataFrame) -> DataFrame:
+        """Each key's row of `changed`, which may be a removal, or else its row of the snapshot."""
+        is_changed = F.isnotnull("new.version")
+        values = [
+            F.when(is_changed, F.col(f"new.`{name}`")).otherwise(F.col(f"old.`{name}`")).alias(name)
+            for name in self._columns
+        ]
+        same_key = [F.col(f"old.`{key}`") == F.col(f"new.`{key}`") for key in self._keys]
+        both = snapshot.alias("old").join(changed.alias("new"), same_key, "full")
+        return both.select(*values, (is_changed & F.col(REMOVED)).alias(REMOVED))
 
     def _unremoved(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(REMOVED)).select(*self._columns)

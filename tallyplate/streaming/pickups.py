@@ -107,14 +107,18 @@ def overdue_orders(
         if table.has_batch(batch_id):
             return False
         with cached(batch):
-            cleared = batch.where(REMOVED)
-            standing = table.read(among=within_ranges_of(cleared, "order_id"))
-            withdrawn = cleared.join(standing, "order_id", "left_semi")
-            changes = batch.where(~F.col(REMOVED)).unionByName(withdrawn)
-            return table.upsert(changes, batch_id, version)
+            if version == 0:
+                # There is no alert to withdraw yet, so none is looked up.
+                return table.upsert(batch, batch_id, version)
+            near = table.read(within_ranges_of(batch.where(REMOVED), "order_id"), one_scan=True)
+            standing = near.select("order_id", F.lit(True).alias("stands"))
+            # A second use of the batch in this plan would miss the cache and redo the state update.
+            checked = batch.join(standing, "order_id", "left")
+            return table.upsert(checked.where(~F.col(REMOVED) | F.col("stands")), batch_id, version)
 
     def read() -> DataFrame:
-        return table.read() if clock is None else alerts_due(table.read(), clock(), deadline)
+        alerts = table.read(one_scan=True)
+        return alerts if clock is None else alerts_due(alerts, clock(), deadline)
 
     return LiveJob(verdicts, store_batch, read, output_dir, state_per_order=True)
 

@@ -177,6 +177,27 @@ def test_upserts_and_removals_across_snapshots(spark, table, monkeypatch):
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_many_changes_can_be_read_in_one_scan_with_the_same_rows(spark, table, large_facts):
+    batches = [
+        [(1, 1, False), (2, 2, False), (3, 3, False), (4, None, False), (None, 5, False)],
+        [(1, None, False), (2, 2, True), (6, 6, False), (7, 7, True), (None, 8, False)],
+        [],
+        [(2, 9, False), (3, 3, True), (6, 6, True), (None, 10, False)],
+    ]
+    assert rows_of(table.read(one_scan=True)) == []
+    for batch_id, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "key long, value long, removed boolean"), batch_id)
+        for among in (None, F.col("key") < 3):
+            assert_same_rows(rows_of(table.read(among, one_scan=True)), rows_of(table.read(among)))
+    assert plan_of(table.read(one_scan=True)).count("ReadSchema") == 2
+
+
+def test_few_changes_leave_the_snapshot_unshuffled(spark, table):
+    for batch_id in range(2):
+        table.upsert(changes(spark, k1=batch_id + 1), batch_id)
+    assert "hashpartitioning" not in plan_of(table.read(one_scan=True))
+
+
 @pytest.fixture
 def totals(spark, tmp_path):
     return RunningTotals(spark, str(tmp_path), "key bigint, value bigint", {"value": F.sum})

@@ -133,6 +133,33 @@ def test_an_order_that_never_had_an_alert_writes_no_removal(shop):
     assert written.to_pylist() == [{"order_id": 1, "removed": True}]
 
 
+def test_a_batch_updates_the_state_of_each_order_once(shop, large_facts, monkeypatch):
+    monkeypatch.setattr(batch_log, "SNAPSHOT_EVERY", 2)
+    for order in range(3):
+        lines, reports = [line(order, "10:00")], [report(order - 1, "10:10")]
+        shop.land(customer_orders=lines, runner_orders=reports)
+        job = jobs.overdue_orders(jobs.following(shop.spark, shop.data_dir), shop.output_dir)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [2]
+
+
+def test_null_ids_copies_and_untimed_lines_disturb_no_alert(shop, large_facts):
+    # Made-up arrivals; in the last batch no order has a time, so it brings no verdict at all.
+    untimed = (5, None, None, None, None, None)
+    batches = [
+        ([line(order, "10:00") for order in (None, 1, 1, 2, 3)], []),
+        ([line(4, "10:00")], [report(order, "10:10") for order in (None, 1, 1, 4)]),
+        ([line(1, "10:00")], [(2, None, None, None, None)] * 2),
+        ([untimed], [report(5, "23:00")]),
+    ]
+    for lines, reports in batches:
+        shop.land(customer_orders=lines, runner_orders=reports)
+        alerts = shop.catch_up(jobs.overdue_orders)
+    expected = [(None, "no_report"), (2, "failed"), (3, "no_report")]
+    assert_same_rows(rows_of(alerts.select("order_id", "reason")), expected)
+
+
 def test_an_alert_is_withdrawn_by_a_late_report_and_raised_again_by_an_earlier_line(shop):
     def reasons():
         return [alert.reason for alert in shop.catch_up(jobs.overdue_orders).collect()]
